@@ -1,0 +1,77 @@
+"""Dry runs that show what the migration would change in the reports, before switching over."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shopwright.functions.money import total
+from shopwright.functions.sql import literal, named
+from shopwright.plans import facts
+from shopwright.plans.migration.repairs import MIGRATION_TIME
+from shopwright.plans.migration.triage import WRITTEN, triage_model
+from shopwright.plans.reports.publishing import control_totals, run_reports
+from shopwright.runtime import materialize, run_together
+from shopwright.schema.normalized import STRICT
+from shopwright.schema.spec import Table
+from shopwright.sources.shop import Shop, Source, open_shop
+
+_SURVIVES = f"outcome = {literal(WRITTEN)}"
+
+
+def compare_revenue_after_migration(
+    spark: SparkSession, source: Source, now: datetime = MIGRATION_TIME
+) -> DataFrame:
+    """Paid orders and revenue per month in the legacy and in the migrated model, side by side.
+
+    Rejected orders and lines count on the legacy side only, and undated orders move from the null
+    month to the month of the migration. Of the migrated parents, only the ids are kept.
+    """
+    shop = open_shop(spark, source)
+
+    def keep(table: Table, triaged: DataFrame) -> DataFrame:
+        survivors = triaged.where(_SURVIVES)
+        if table.name == "item_pedido":
+            return survivors
+        reported = ("status_id", "dt_pedido") if table.name == "pedido" else ()
+        return materialize(survivors.select(table.id, *reported), table.name)
+
+    migrated = triage_model(spark, shop, STRICT.upstream_of("item_pedido"), now, keep)
+    before = facts.revenue_by_month(shop).selectExpr("*", "false AS after")
+    after = facts.revenue_by_month(migrated).selectExpr("*", "true AS after")
+    return (
+        before.union(after)
+        .groupBy("month")
+        .agg(
+            *named(
+                legacy_orders="sum(IF(after, 0, order_count))",
+                legacy_revenue=total("sum(IF(after, 0, gross_revenue))"),
+                migrated_orders="sum(IF(after, order_count, 0))",
+                migrated_revenue=total("sum(IF(after, gross_revenue, 0))"),
+            )
+        )
+        .selectExpr("*", "migrated_revenue - legacy_revenue AS revenue_change")
+    )
+
+
+def compare_reports_after_migration(
+    spark: SparkSession, source: Source, now: datetime = MIGRATION_TIME
+) -> DataFrame:
+    """Rows and control totals of all ten reports in the legacy and in the migrated model."""
+    shop = open_shop(spark, source)
+
+    def keep(table: Table, triaged: DataFrame) -> DataFrame:
+        without_free_text = [c.name for c in table.columns if c.type != "string" or c.width]
+        return materialize(triaged.where(_SURVIVES).select(*without_free_text), table.name)
+
+    def totals(tables: Shop, side: str) -> DataFrame:
+        reports = run_reports(spark, tables, lambda name, report: materialize(report, name))
+        return control_totals(reports).toDF("report", f"{side}_rows", f"{side}_total")
+
+    before, after = run_together(
+        spark,
+        lambda: totals(shop, "legacy"),
+        lambda: totals(triage_model(spark, shop, STRICT, now, keep), "migrated"),
+    )
+    return before.join(after, "report").selectExpr("*", "migrated_total - legacy_total AS total_change")
