@@ -32,14 +32,14 @@ def insert_coupon_uses_if_absent(
 ) -> DataFrame:
     """Append offered coupon uses to a copy of the stored ones, skipping keys that are there.
 
-    Returns the whole table. An added row carries the first record that offered it.
+    Returns the whole table, one row per key. An added row carries the first record that offered it.
     """
     shop = open_shop(spark, source)
     out = output_folder(spark, target, "coupon-uses", source)
     name, key = COUPON_USES.name, list(COUPON_USES.primary_key)
     schema = f"{COUPON_USES.schema}, id_registro bigint"
     if not out.has(name):
-        out.write(name, shop[name].selectExpr(*key, "bigint(NULL) AS id_registro"))
+        out.write(name, shop[name].distinct().selectExpr(*key, "bigint(NULL) AS id_registro"))
 
     offers = coupon_offers(shop).where(all_set(key))
     first_offers = offers.groupBy(*key).agg(*named(id_registro="min(id_registro)"))

@@ -24,8 +24,8 @@ from shopwright.sources.shop import Shop, Source, open_shop, require_declared_sc
 
 log = logging.getLogger(__name__)
 
-# Unique columns that the legacy database already enforces. A repeat there means a damaged export,
-# and only a person can tell which row is right, so it is reported but rejects nothing.
+# The legacy database already enforces these unique columns and all primary keys. A repeat there
+# means a damaged export, which only a person can settle, so it is reported but rejects nothing.
 _INHERITED_UNIQUE = {("cliente", "email"), ("produto", "sku"), ("cupom_desconto", "codigo")}
 
 
@@ -102,7 +102,8 @@ def _verify(tables: Namespace) -> None:
     report = tables.folder.write("violations", count_violations(written, model).coalesce(1))
     for table, kind, columns, violations in report.where("violations > 0").collect():
         message = f"{violations} migrated rows of {table} break the {kind} rule on {columns}"
-        if kind != "unique" or (table, columns) not in _INHERITED_UNIQUE:
+        inherited = kind == "primary_key" or kind == "unique" and (table, columns) in _INHERITED_UNIQUE
+        if not inherited:
             raise ValidationFailed(message)
         log.warning(message)
 
