@@ -102,6 +102,7 @@ def _proposals(proposing: DataFrame, block_size: int) -> DataFrame:
         .repartition(shuffle_partitions(proposing.sparkSession), *tile)
         .groupBy(*tile)
         .agg(*named(sides="collect_list(held)"))
+        .where("size(sides) = 2")
         .selectExpr("explode(sides[0]) AS one", "sides[1] AS partners")
     )
     inside_blocks = (

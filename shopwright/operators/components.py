@@ -30,7 +30,7 @@ def linked_groups(tokens: DataFrame) -> DataFrame:
     linked = lookup(tokens, shared, "token", "inner", spread_by="node").where("low < node")
     edges = materialize(linked.selectExpr("node AS high", "low").distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        edges = materialize(_small_star(_large_star(edges), high_ends=edges), "edges")
 
     sizes = edges.groupBy("low").agg(*named(group_size="count(*) + 1"))
     members = lookup(edges, sizes, "low", "inner", spread_by="high")
@@ -46,10 +46,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, high_ends: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(*named(lowest="min(low)"))
-    tied = lookup(edges, lowest, "high", "inner", spread_by="low")
+    tied = lookup(edges, lowest, "high", "inner", spread_by="low", keys_from=high_ends)
     return tied.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -32,10 +32,9 @@ def _in_lanes(cells: DataFrame) -> GroupedData:
 def distinct_estimates(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     """Per ``set_id`` with any rows: their exact ``row_count`` and a ``distinct_estimate``."""
     cells = stack(tables, sets)
-    value = f"xxhash64({', '.join(cells.columns)})"
     return (
-        _in_lanes(cells)
-        .agg(*named(rows="count(*)", sketch=distinct_sketch(value)))
+        _in_lanes(cells.selectExpr("set_id", f"xxhash64({', '.join(cells.columns)}) AS hash"))
+        .agg(*named(rows="count(*)", sketch=distinct_sketch("hash")))
         .groupBy("set_id")
         .agg(
             *named(

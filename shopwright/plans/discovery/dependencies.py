@@ -75,7 +75,8 @@ def discover_dependencies(
         repeated = determinant.filled - determinant.distinct_count
         certain_fixes = dependent.distinct_count - determinant.nulls - determinant.distinct_count
         return (
-            repeated > _MIN_REPEATED_SHARE * determinant.filled
+            determinant.distinct_count > 1
+            and repeated > _MIN_REPEATED_SHARE * determinant.filled
             and 2 * max(dependent.top_count, dependent.nulls) <= dependent.row_count
             and certain_fixes <= tolerance * repeated
         )

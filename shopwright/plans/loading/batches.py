@@ -2,7 +2,7 @@
 
 Parquet has no transaction across tables, so every run keeps a journal under ``loads/<number>``:
 
-1. ``records`` holds the screened records, ``quarantine`` those of refused batches, and
+1. ``records`` holds the parsed records, ``quarantine`` those of refused batches, and
    ``rows/<table>`` the finished rows of the others, ids included.
 2. ``batches`` is written after them and commits the load. Until then the store is untouched.
 3. The rows are appended, parents first, and ``row_counts`` closes the load.
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import named
 from shopwright.operators.frames import count_rows, union_all
 from shopwright.operators.skew import lookup
+from shopwright.plans.loading.derivations import with_new_ids
 from shopwright.plans.loading.labels import LABEL_COLUMNS
-from shopwright.plans.loading.rows import NewRows
-from shopwright.plans.loading.screening import screen
+from shopwright.plans.loading.rows import new_rows
+from shopwright.plans.loading.screening import judge, parse_records
 from shopwright.plans.storage.legacy_store import JOURNAL, open_store
-from shopwright.runtime import inline_table, run_each, run_parents_first, run_together
+from shopwright.runtime import inline_table, materialize, run_each, run_parents_first, run_together
 from shopwright.schema.legacy import EXPORT, RAW_FEED
 from shopwright.schema.spec import Table
 from shopwright.sources.feed import RECORD_TYPES
@@ -68,38 +69,45 @@ def load_batches(
 def _stage(load: Folder, records: DataFrame, store: Namespace, earlier: list[Folder]) -> None:
     spark = load.spark
     stored = open_shop(spark, store.folder.path)
-    screened = screen(records, stored)
-    screened = load.write("records", _refuse_latecomers(screened, earlier) if earlier else screened)
-    refused = screened.where("size(reasons) > 0").select("lote_id").distinct()
+    parsed = load.write("records", parse_records(records))
+    verdicts = judge(parsed, stored)
+    verdicts = materialize(_refuse_latecomers(verdicts, parsed, earlier) if earlier else verdicts, "verdicts")
+    refused = verdicts.where("faulty").select("lote_id").distinct()
 
     def quarantine() -> None:
-        held = lookup(screened, refused, "lote_id", "semi", spread_by="id_registro")
-        load.write("quarantine", held.select(*RAW_FEED.column_names, "reasons"))
+        held = lookup(verdicts, refused, "lote_id", "semi", spread_by="id_registro")
+        held = parsed.join(held.select("id_registro", "conflicts"), "id_registro")
+        load.write("quarantine", held.selectExpr(*RAW_FEED.column_names, "flaws || conflicts AS reasons"))
 
     def finish_rows() -> dict[str, DataFrame]:
-        accepted = lookup(screened, refused, "lote_id", "anti", spread_by="id_registro")
-        rows = NewRows(accepted, screened, stored)
-        return run_each(spark, RECORD_TYPES, lambda name: load.write(f"rows/{name}", rows.of(name)))
+        accepted = lookup(verdicts, refused, "lote_id", "anti", spread_by="id_registro")
+        accepted = materialize(with_new_ids(accepted.drop("faulty", "conflicts"), stored), "accepted")
+        return run_each(
+            spark,
+            RECORD_TYPES,
+            lambda table: load.write(f"rows/{table}", new_rows(table, accepted, parsed, stored)),
+        )
 
     _, staged = run_together(spark, quarantine, finish_rows)
-    entries = [
-        screened.selectExpr("lote_id", "size(reasons) > 0 AS faulty"),
-        *(rows.selectExpr("lote_id", "true AS written") for rows in staged.values()),
-    ]
+    written = [rows.selectExpr("lote_id", "true AS written") for rows in staged.values()]
     counts = named(
         records="count(faulty)",
         faulty_records="count_if(faulty)",
         loaded="NOT bool_or(faulty)",
         rows_written="count(written)",
     )
-    load.write("batches", union_all(entries).groupBy(*named(batch_id="lote_id")).agg(*counts))
+    per_batch = union_all([verdicts.select("lote_id", "faulty"), *written]).groupBy("lote_id")
+    load.write("batches", per_batch.agg(*counts).withColumnRenamed("lote_id", "batch_id"))
 
 
-def _refuse_latecomers(screened: DataFrame, earlier: list[Folder]) -> DataFrame:
+def _refuse_latecomers(verdicts: DataFrame, parsed: DataFrame, earlier: list[Folder]) -> DataFrame:
     closed = _batch_report(earlier).selectExpr("batch_id AS lote_id", "true AS late")
-    reasons = F.expr("IF(late, array_append(reasons, 'lote_id: closed'), reasons)")
-    marked = lookup(screened, closed, "lote_id", spread_by="id_registro")
-    return marked.withColumn("reasons", reasons).drop("late")
+    marked = lookup(verdicts, closed, "lote_id", spread_by="id_registro", keys_from=parsed)
+    return marked.selectExpr(
+        "* EXCEPT (late, faulty, conflicts)",
+        "faulty OR late IS TRUE AS faulty",
+        "IF(late, array_append(conflicts, 'lote_id: closed'), conflicts) AS conflicts",
+    )
 
 
 def _append(load: Folder, store: Namespace, resuming: bool) -> None:

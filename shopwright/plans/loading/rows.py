@@ -1,4 +1,4 @@
-"""Building the table rows of records that passed screening."""
+"""Building the table rows of the records that passed screening."""
 
 from __future__ import annotations
 
@@ -8,72 +8,62 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import literal, named
 from shopwright.operators.skew import lookup
 from shopwright.plans import facts
-from shopwright.plans.loading.derivations import first_addresses, with_new_ids
-from shopwright.schema.legacy import COUPON_USES, LINES
-from shopwright.sources import feed
+from shopwright.plans.loading.derivations import first_addresses
+from shopwright.schema.legacy import COUPON_USES
+from shopwright.sources.feed import RECORD_TYPES
 from shopwright.sources.shop import Shop
 
 
-class NewRows:
-    """The rows that accepted records add to each table, each with its ``lote_id``.
+def new_rows(table: str, accepted: DataFrame, parsed: DataFrame, stored: Shop) -> DataFrame:
+    """The rows that a load adds to a table, each with its ``lote_id``.
 
-    ``screened`` is the stored frame that ``accepted`` was selected from. It stands in for it where
-    only the mix of keys matters.
+    ``accepted`` holds the verdicts of the loaded records with their ``new_id``, and ``parsed`` all
+    records with their values.
     """
+    kind = RECORD_TYPES[table]
+    for_table = f"tabela = {literal(table)}"
+    keys = accepted.where(for_table)
+    if "email" in kind.labels:
+        keys = _with_new_customers(keys, accepted)
+    rows = keys.join(parsed.where(for_table).drop("lote_id", "tabela"), "id_registro")
 
-    def __init__(self, accepted: DataFrame, screened: DataFrame, stored: Shop) -> None:
-        self._records = with_new_ids(accepted.drop("dados", "reasons"), stored)
-        self._screened = screened
-        self._stored = stored
+    match table:
+        case "pedido":
+            rows = rows.selectExpr("*", "pedido_id AS id_pedido", "NULL AS endereco_entrega_id")
+        case "pedido_cupom":
+            rows = _unstored_uses(rows, stored)
+        case "endereco_cliente":
+            rows = _with_primary_flag(rows.withColumnRenamed("new_id", "id_endereco"), stored)
+        case "item_pedido":
+            rows = _with_price(rows.withColumnRenamed("new_id", "id_item"), keys, stored)
+        case _:
+            rows = rows.withColumnRenamed("new_id", kind.table.id)
+    return rows.selectExpr(*(column.typed for column in kind.table.columns), "lote_id")
 
-    def of(self, table: str) -> DataFrame:
-        kind = feed.RECORD_TYPES[table]
-        records = self._with_customer(table) if "email" in kind.labels else self._records_of(table)
-        match table:
-            case "endereco_cliente":
-                return self._with_primary_flag(_typed(records, kind, id_endereco="new_id", principal="false"))
-            case "pedido":
-                return _typed(records, kind, id_pedido="pedido_id", endereco_entrega_id="NULL")
-            case "item_pedido":
-                price = f"coalesce({feed.value_of(LINES['preco_unitario'])}, preco_venda)"
-                prices = facts.products(self._stored, "preco_venda")
-                priced = self._lookup(table, prices, "produto_id")
-                return _typed(priced, kind, id_item="new_id", preco_unitario=price)
-            case "pedido_cupom":
-                return self._unstored_uses(records)
-        return _typed(records, kind, **{kind.table.id: "new_id"})
 
-    def _records_of(self, table: str) -> DataFrame:
-        return self._records.where(f"tabela = {literal(table)}")
+def _with_new_customers(keys: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Fill in the customer's new id where the record's own batch creates the customer."""
+    created = accepted.where("tabela = 'tb_cliente'").selectExpr("created_by", "new_id AS created_id")
+    linked = lookup(keys, created, "created_by", spread_by="id_registro")
+    return linked.withColumn("cliente_id", F.expr("coalesce(cliente_id, created_id)"))
 
-    def _lookup(self, table: str, details: DataFrame, key: str) -> DataFrame:
-        alike = self._screened.where(f"tabela = {literal(table)}")
-        return lookup(self._records_of(table), details, key, spread_by="id_registro", keys_from=alike)
 
-    def _with_customer(self, table: str) -> DataFrame:
-        """The table's records, with the new id filled in where their batch creates the customer."""
-        created = self._records_of("tb_cliente").selectExpr("id_registro AS created_by", "new_id AS created_id")
-        customer = F.expr("coalesce(cliente_id, created_id)")
-        return self._lookup(table, created, "created_by").withColumn("cliente_id", customer)
+def _with_primary_flag(addresses: DataFrame, stored: Shop) -> DataFrame:
+    """An address is primary when its customer had none before it."""
+    housed = stored["endereco_cliente"].select("cliente_id").distinct()
+    primary = first_addresses(addresses).join(housed, "cliente_id", "anti").drop("cliente_id")
+    return addresses.join(primary, "id_endereco", "left").selectExpr("*", "is_first IS TRUE AS principal")
 
-    def _with_primary_flag(self, addresses: DataFrame) -> DataFrame:
-        """An address is primary when its customer had none before it."""
-        housed = self._stored["endereco_cliente"].select("cliente_id").distinct()
-        primary = first_addresses(addresses).join(housed, "cliente_id", "anti").drop("cliente_id")
-        flagged = addresses.join(primary, "id_endereco", "left")
-        return flagged.withColumn("principal", F.expr("is_first IS TRUE")).drop("is_first")
 
-    def _unstored_uses(self, offers: DataFrame) -> DataFrame:
-        """Each offered coupon use once, under the batch that offered it first, unless it is stored."""
-        key = list(COUPON_USES.primary_key)
-        first = offers.groupBy(*key).agg(*named(lote_id="min_by(lote_id, id_registro)"))
-        return first.join(self._stored[COUPON_USES.name], key, "anti")
+def _with_price(lines: DataFrame, keys: DataFrame, stored: Shop) -> DataFrame:
+    """A line without a price of its own takes the list price."""
+    prices = facts.products(stored, "preco_venda")
+    priced = lookup(lines, prices, "produto_id", spread_by="id_registro", keys_from=keys)
+    return priced.withColumn("preco_unitario", F.expr("coalesce(preco_unitario, preco_venda)"))
 
 
-def _typed(records: DataFrame, kind: feed.RecordType, **derived: str) -> DataFrame:
-    """Each column of the table: derived, else from the field, else the records' own of that name."""
-    values = {column.name: feed.value_of(column) for column in kind.columns} | derived
-    return records.selectExpr(
-        *(f"CAST({values.get(c.name, c.name)} AS {c.type}) AS {c.name}" for c in kind.table.columns),
-        "lote_id",
-    )
+def _unstored_uses(offers: DataFrame, stored: Shop) -> DataFrame:
+    """Each offered coupon use once, under the batch that offered it first, unless it is stored."""
+    key = list(COUPON_USES.primary_key)
+    first = offers.groupBy(*key).agg(*named(lote_id="min_by(lote_id, id_registro)"))
+    return first.join(stored[COUPON_USES.name], key, "anti")

@@ -1,22 +1,26 @@
-"""Deciding which raw records are faulty, before anything is written."""
+"""Deciding which raw records are faulty, before anything is written to the store.
 
-from __future__ import annotations
+Records are parsed once into columns. Everything that needs a shuffle then works on their ids and
+labels alone, so the wide rows stay where they are.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shopwright.functions.sql import literal, named
+from shopwright.functions.sql import is_in, labels_where, literal, named, unpivot
 from shopwright.operators.frames import union_all
-from shopwright.operators.skew import lookup
+from shopwright.operators.skew import is_small, lookup
 from shopwright.plans.loading.labels import LABEL_COLUMNS, stored_labels
-from shopwright.runtime import materialize
-from shopwright.schema.legacy import ORDERS
 from shopwright.sources import feed
 from shopwright.sources.shop import Shop
 
+_RECORD = ("id_registro", "lote_id", "tabela")
 _LABEL = ["field", "label"]
 
+# The record type that claims each of these fields as a key of its own, rather than naming a row.
+_CLAIMED_BY = {"email": "tb_cliente", "cpf": "tb_cliente", "pedido_id": "pedido"}
+
 # The column that receives the stored id behind each label.
 _ID_COLUMNS = {
     "email": "cliente_id",
@@ -27,58 +31,80 @@ _ID_COLUMNS = {
 }
 
 
-def screen(records: DataFrame, stored: Shop) -> DataFrame:
-    """Distinct feed records with their ``fields``, their labels' ids and their ``reasons``.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Feed records with a typed column per field, and the ``flaws`` that each shows on its own.
 
-    A record is sound if it has no reasons. It gets one for being unreadable, for each value that
-    it lacks or that breaks a type or check, for each label or order that is neither stored nor
-    created in its own batch, and for each key of its own that is stored or that an earlier record
-    claims. ``created_by`` is the record of the same batch that creates its customer.
+    A flaw is being unreadable, lacking a required value, or a value that breaks a type or check.
     """
-    flaws = feed.flaws(feed.lacking, feed.unfitting, feed.failing_checks)
-    parsed = feed.parse(records).selectExpr("*", f"{feed.describe(flaws)} AS own_reasons")
-    parsed = materialize(parsed, "records")
-    return parsed.join(_screen_labels(parsed, stored), "id_registro", "left").selectExpr(
-        "* EXCEPT (own_reasons, label_reasons)",
-        "concat(own_reasons, coalesce(label_reasons, array())) AS reasons",
-    )
-
+    flaws = feed.describe(feed.flaws(feed.lacking, feed.unfitting, feed.failing_checks))
+    return feed.parse(records).select(*records.columns, *named(flaws=flaws, **feed.field_columns()))
 
-def _mentions(kind: feed.RecordType) -> Iterator[str]:
-    """Each identifying value in a record, and whether the record claims it as its own key."""
-    for name in kind.labels:
-        yield f"struct({literal(name)}, {feed.field(name)}, false)"
-    for (name,) in kind.table.unique:
-        yield f"struct({literal(name)}, {feed.field(name)}, true)"
-    if kind.has_order:
-        yield f"struct('pedido_id', string(pedido_id), {literal(kind.table is ORDERS)})"
 
+def judge(parsed: DataFrame, stored: Shop) -> DataFrame:
+    """Per parsed record: whether it is ``faulty``, its ``conflicts``, and its labels' stored ids.
 
-def _screen_labels(parsed: DataFrame, stored: Shop) -> DataFrame:
-    """Look up all identifying values as one narrow frame, so wide records are shuffled only once."""
-    listed = feed.by_record_type(_mentions, "array<struct<field: string, label: string, own: boolean>>")
-    mentions = (
-        parsed.where("fields IS NOT NULL")
-        .selectExpr("id_registro", "lote_id", f"inline({listed})")
-        .where("label IS NOT NULL")
-    )
+    A conflict is a label or order that is neither stored nor created in the record's own batch, or
+    a key of its own that is stored or that an earlier record claims, loaded or not. ``created_by``
+    is the record of the same batch that creates its customer.
+    """
+    mentions = _mentions(parsed)
     claims = mentions.where("own")
-    in_batch = claims.groupBy("lote_id", *_LABEL).agg(*named(batch_claim="min(id_registro)"))
-    mentioned = stored_labels(stored, LABEL_COLUMNS).join(mentions.select(*_LABEL).distinct(), _LABEL, "semi")
     holders = (
-        union_all([mentioned, claims])
+        union_all([_stored_labels(parsed, stored), claims])
         .groupBy(*_LABEL)
         .agg(*named(stored_id="min(stored_id)", first_claim="min(id_registro)"))
     )
-
+    in_batch = claims.groupBy("lote_id", *_LABEL).agg(*named(batch_claim="min(id_registro)"))
     found = lookup(mentions, holders, _LABEL, spread_by="id_registro")
     found = lookup(found, in_batch, ["lote_id", *_LABEL], spread_by="id_registro", keys_from=mentions)
-    problem = """CASE WHEN own AND (stored_id IS NOT NULL OR first_claim < id_registro) THEN 'taken'
-                      WHEN NOT own AND stored_id IS NULL AND batch_claim IS NULL THEN 'unknown' END"""
-    return found.groupBy("id_registro").agg(
-        *named(
-            label_reasons=f"sort_array(collect_list(concat(field, ': ', {problem})))",
-            created_by="max(IF(field = 'email', batch_claim, NULL))",
-            **{name: f"max(IF(field = '{field}', stored_id, NULL))" for field, name in _ID_COLUMNS.items()},
+
+    taken = "own AND (stored_id IS NOT NULL OR first_claim < id_registro)"
+    unknown = "NOT own AND stored_id IS NULL AND batch_claim IS NULL"
+    conflicts = {
+        **{f"{field}: taken": f"bool_or(field = '{field}' AND {taken})" for field in _CLAIMED_BY},
+        **{f"{field}: unknown": f"bool_or(field = '{field}' AND {unknown})" for field in LABEL_COLUMNS},
+    }
+    ids = {name: f"max(IF(field = '{field}', stored_id, NULL))" for field, name in _ID_COLUMNS.items()}
+    return (
+        union_all([parsed.selectExpr(*_RECORD, "size(flaws) > 0 AS flawed"), found])
+        .groupBy(*_RECORD)
+        .agg(
+            *named(
+                faulty=f"bool_or(coalesce(flawed, {taken} OR {unknown}))",
+                conflicts=labels_where(conflicts),
+                created_by="max(IF(field = 'email', batch_claim, NULL))",
+                **ids,
+            )
         )
     )
+
+
+def _mentions(parsed: DataFrame) -> DataFrame:
+    """One row per identifying value in a record; ``own`` if the record claims it as its key."""
+
+    def mention(field: str) -> tuple[str, str, str]:
+        own = f"tabela <=> {literal(_CLAIMED_BY.get(field))}"
+        naming = [
+            table
+            for table, kind in feed.RECORD_TYPES.items()
+            if field in kind.labels or (field == "pedido_id" and kind.has_order)
+        ]
+        return literal(field), f"IF({own} OR {is_in('tabela', naming)}, string({field}), NULL)", own
+
+    return (
+        parsed.where(f"NOT array_contains(flaws, {literal(feed.UNREADABLE)})")
+        .selectExpr(*_RECORD, unpivot(map(mention, LABEL_COLUMNS), (*_LABEL, "own")))
+        .where("label IS NOT NULL")
+    )
+
+
+def _stored_labels(parsed: DataFrame, stored: Shop) -> DataFrame:
+    """The stored labels. For a small load, only those it mentions, so the store isn't shuffled."""
+
+    def labels(field: str) -> DataFrame:
+        every = stored_labels(stored, [field])
+        mentioned = parsed.selectExpr(f"string({field}) AS label")
+        worth_filtering = is_small(mentioned) and not is_small(every)
+        return every.join(mentioned, "label", "semi") if worth_filtering else every
+
+    return union_all(map(labels, LABEL_COLUMNS))

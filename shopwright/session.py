@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job over many tables compiles more than the hundred stages that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -8,6 +8,7 @@ choosing their columns, so that little is shuffled.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,8 +19,10 @@ from shopwright.functions.sql import is_in, literal
 from shopwright.schema import legacy
 from shopwright.schema.spec import Column, Table
 
+UNREADABLE = "dados: unreadable"
+
 _FLAWS = "array<struct<field: string, value: string, problem: string>>"
-_UNREADABLE = "array(named_struct('field', 'dados', 'value', NULL, 'problem', 'unreadable'))"
+_ONLY_FLAW = "array(named_struct('field', 'dados', 'value', NULL, 'problem', 'unreadable'))"
 
 Probe = tuple[str, str, str]
 
@@ -118,6 +121,19 @@ def value_of(column: Column) -> str:
     return f"IF({is_given(column.name)}, {given}, {column.default_at('emitido_em')})"
 
 
+def field_columns() -> dict[str, str]:
+    """One expression per listed field of any record type: a label's text, or the typed value.
+
+    It is null on records of the types that don't list the field.
+    """
+    cases = defaultdict(list)
+    for table, kind in RECORD_TYPES.items():
+        values = {name: field(name) for name in kind.labels} | {c.name: value_of(c) for c in kind.columns}
+        for name, value in values.items():
+            cases[name].append(f"WHEN {literal(table)} THEN {value}")
+    return {name: f"CASE tabela {' '.join(branches)} END" for name, branches in cases.items()}
+
+
 def lacking(kind: RecordType) -> Iterator[Probe]:
     """Probes for required values that are absent or explicitly null."""
     for name in kind.required:
@@ -155,7 +171,7 @@ def flaws(
                 yield f"struct({literal(name)}, string({value}), string({problem}))"
 
     probed = by_record_type(probes, _FLAWS, tables)
-    return f"filter(IF(fields IS NULL, {_UNREADABLE}, {probed}), flaw -> flaw.problem IS NOT NULL)"
+    return f"filter(IF(fields IS NULL, {_ONLY_FLAW}, {probed}), flaw -> flaw.problem IS NOT NULL)"
 
 
 def describe(found: str) -> str:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.functions.dates import day_of
-from shopwright.functions.sql import is_in, named
-from shopwright.runtime import cached
+from shopwright.functions.dates import day_of, month_of
+from shopwright.functions.sql import literal, named
 from shopwright.schema.legacy import RAW_FEED
 from shopwright.sources import feed
 from shopwright.sources.folder import Location, output_folder
@@ -14,8 +13,8 @@ from shopwright.sources.shop import open_stream
 from shopwright.streaming.runner import run_stream
 
 _LANDING = "landing"
-_PARTITIONS = ("destination", "day")
-_LANDED = f"{RAW_FEED.schema}, destination string, day date"
+_PARTITIONS = ("destination", "month")
+_LANDED = f"{RAW_FEED.schema}, destination string, month date"
 
 
 def stream_ingest_feed(
@@ -30,20 +29,26 @@ def stream_ingest_feed(
     Each record type has its own table, ``landing.parquet/destination=<tabela>``; unreadable records
     go to ``destination=quarantine`` with their raw text. A record is written unless it has already
     landed, which covers redelivery and a repeated micro-batch alike. Copies share their time of
-    issue, so only the days that a micro-batch touches are searched.
+    issue, so only the files of the time span that a micro-batch covers are searched.
     """
     out = output_folder(spark, target, "landing", source)
     out.table(_LANDING).create()
 
     def land(batch: DataFrame, _step: int) -> None:
-        with cached(batch.distinct().selectExpr("*", f"{day_of('emitido_em')} AS day")) as records:
-            days = [row.day for row in records.select("day").distinct().collect()]
-            landed = out.read(_LANDING, _LANDED).where(is_in("day", days))
-            new = feed.parse(records.join(landed, "id_registro", "anti")).selectExpr(
-                *RAW_FEED.column_names, "IF(fields IS NULL, 'quarantine', tabela) AS destination", "day"
-            )
-            out.append(_LANDING, new.hint("rebalance", *_PARTITIONS), _PARTITIONS)
+        first, last = map(literal, batch.selectExpr("min(emitido_em)", "max(emitido_em)").first())
+        landed = out.read(_LANDING, _LANDED).where(
+            f"month BETWEEN {month_of(first)} AND {month_of(last)} AND emitido_em BETWEEN {first} AND {last}"
+        )
+        new = feed.parse(batch.distinct().join(landed, "id_registro", "anti")).selectExpr(
+            *RAW_FEED.column_names,
+            "IF(fields IS NULL, 'quarantine', tabela) AS destination",
+            f"{month_of('emitido_em')} AS month",
+        )
+        out.append(_LANDING, new.sortWithinPartitions(*_PARTITIONS, "emitido_em"), _PARTITIONS)
 
     run_stream(open_stream(spark, source, RAW_FEED.name, files_per_trigger), out, land, every)
-    counts = named(records="count(*)", batches="count(DISTINCT lote_id)")
-    return out.read(_LANDING, _LANDED).groupBy(*_PARTITIONS).agg(*counts)
+    return (
+        out.read(_LANDING, _LANDED)
+        .groupBy("destination", *named(day=day_of("emitido_em")))
+        .agg(*named(records="count(*)", batches="count(DISTINCT lote_id)"))
+    )

@@ -27,9 +27,10 @@ def outcome(request, spark):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_statement_does(outcome, name):
+def test_job_returns_what_its_statement_does(outcome, empty, name):
     folder, results = outcome
     columns, rows = results[name].result()
+    assert rows or folder == empty, "two empty results would agree about nothing"
     expected = duckdb_over(folder).execute(STATEMENTS[name])
     assert columns == [column[0] for column in expected.description]
     if "\nORDER BY" in STATEMENTS[name].rpartition(")")[2]:
