@@ -1,25 +1,16 @@
-"""Exact statistics of columns and column sets."""
+"""Exact statistics of single columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.sql import all_set, is_in, named
+from shopwright.functions.sql import is_in, named
 from shopwright.operators.sketches import distinct_estimates
-from shopwright.operators.stacking import (
-    ColumnSet,
-    Tables,
-    session_of,
-    set_names,
-    single_columns,
-    value_counts,
-)
-from shopwright.runtime import inline_table
+from shopwright.operators.stacking import ColumnSet, Tables, set_names, single_columns, value_counts
 from shopwright.schema.spec import INTEGER_TYPES
 
 _SINGLE_SLOTS = {
@@ -50,20 +41,16 @@ class Frequencies:
     def nulls(self) -> int:
         return self.row_count - self.filled
 
+    @property
+    def surplus(self) -> int:
+        """The rows beyond the first of each value."""
+        return self.filled - self.distinct_count
+
     @property
     def repeats(self) -> bool:
         return self.top_count > 1
 
 
-@dataclass(frozen=True)
-class Dependency:
-    """The claim that a table's ``determinant`` columns decide its ``dependent`` column."""
-
-    table: str
-    determinant: tuple[str, ...]
-    dependent: str
-
-
 def _single_value_counts(tables: Tables, columns: Sequence[ColumnSet]) -> DataFrame:
     """Value counts of single columns, with a slot for every family whether it occurs or not."""
     counts = value_counts(tables, columns)
@@ -112,87 +99,6 @@ def frequencies(tables: Tables) -> dict[str, dict[str, Frequencies]]:
     return found
 
 
-def repetition(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
-    """Per set with any rows: its ``counted_rows`` and the ``surplus_rows`` that repeat a value."""
-    return (
-        value_counts(tables, sets)
-        .groupBy("set_id")
-        .agg(*named(counted_rows="sum(rows)", surplus_rows="sum(rows - 1)"))
-        .join(F.broadcast(set_names(tables, sets)), "set_id")
-        .selectExpr("table_name", "column_name AS column_names", "counted_rows", "surplus_rows")
-    )
-
-
-def certain_repeats(first: Frequencies, second: Frequencies) -> int:
-    """A lower bound on the surplus rows of two columns together, by the pigeonhole principle."""
-    return max(
-        0,
-        first.top_count - second.nulls - second.distinct_count,
-        second.top_count - first.nulls - first.distinct_count,
-        first.filled - second.nulls - first.distinct_count * second.distinct_count,
-    )
-
-
-def minimal_keys(tables: Tables) -> DataFrame:
-    """Every minimal set of one or two columns that is unique where it has no null.
-
-    Single columns are measured first. A pair is shuffled only if neither of its columns is unique
-    and their frequencies don't already prove a repeat.
-    """
-    singles, pairs, sizes = [], [], []
-    for table, columns in frequencies(tables).items():
-        sizes.append((table, max(counts.row_count for counts in columns.values())))
-        singles += [(table, name, 1, c.filled) for name, c in columns.items() if c.top_count == 1]
-        repeating = [name for name, counts in columns.items() if counts.repeats]
-        pairs += [
-            ColumnSet.filled(table, first, second)
-            for first, second in combinations(repeating, 2)
-            if not certain_repeats(columns[first], columns[second])
-        ]
-
-    spark = session_of(tables)
-    schema = "table_name string, column_names string, width int, counted_rows bigint"
-    unique_pairs = repetition(tables, pairs).where("surplus_rows = 0")
-    return (
-        inline_table(spark, singles, schema)
-        .union(unique_pairs.selectExpr("table_name", "column_names", "2", "counted_rows"))
-        .join(F.broadcast(inline_table(spark, sizes, "table_name string, size bigint")), "table_name")
-        .selectExpr("* EXCEPT (size)", "counted_rows = size AS primary_candidate")
-    )
-
-
-def measure_dependencies(tables: Tables, candidates: Sequence[Dependency]) -> DataFrame:
-    """How far each candidate dependency holds.
-
-    Rows with a null determinant are skipped, and a null dependent is a value of its own.
-    ``rows_to_fix`` is the least number of rows to change for the dependency to hold.
-    """
-    sets = [
-        ColumnSet(c.table, (c.dependent, *c.determinant), all_set(c.determinant)) for c in candidates
-    ]
-    counts = value_counts(tables, sets)
-    determinant = [slot for slot in counts.columns if slot not in ("rows", *_SINGLE_SLOTS)]
-    measured = (
-        counts.groupBy(*determinant)
-        .agg(*named(variants="count(*)", rows="sum(rows)", agreeing="max(rows)"))
-        .groupBy("set_id")
-        .agg(
-            *named(
-                counted_rows="sum(rows)",
-                group_count="count(*)",
-                violating_groups="count_if(variants > 1)",
-                rows_to_fix="sum(rows - agreeing)",
-            )
-        )
-    )
-    claims = inline_table(
-        counts.sparkSession,
-        [(i, c.table, ",".join(c.determinant), c.dependent) for i, c in enumerate(candidates)],
-        "set_id int, table_name string, determinant string, dependent string",
-    )
-    return claims.join(measured, "set_id", "left").drop("set_id").fillna(0)
-
-
 def small_domains(tables: Tables, max_values: int) -> DataFrame:
     """The values, null included, of each text or integer column with 1 to ``max_values`` of them.
 

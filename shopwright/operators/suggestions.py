@@ -11,14 +11,9 @@ from pyspark.sql import DataFrame
 
 from shopwright.functions.money import percent
 from shopwright.functions.sql import is_in, literal, quote, unpivot
+from shopwright.operators.dependencies import certain_repeats, repetition
 from shopwright.operators.frames import union_all
-from shopwright.operators.profiling import (
-    Frequencies,
-    certain_repeats,
-    frequencies,
-    repetition,
-    small_domains,
-)
+from shopwright.operators.profiling import Frequencies, frequencies, small_domains
 from shopwright.operators.stacking import ColumnSet, Tables, session_of
 from shopwright.runtime import inline_table, run_together
 from shopwright.schema.spec import exactly_one, not_negative, positive

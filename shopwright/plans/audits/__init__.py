@@ -1,7 +1,12 @@
 """Audits of the business rules that the legacy database never wrote down."""
 
 from shopwright.plans.audits.customers import duplicate_customer_groups, reviews_without_purchase
-from shopwright.plans.audits.findings import audit_findings, over_reserved_stock, snapshot_drift
+from shopwright.plans.audits.findings import (
+    audit_findings,
+    audit_timeline,
+    over_reserved_stock,
+    snapshot_drift,
+)
 from shopwright.plans.audits.orders import (
     audit_coupon_uses,
     audit_delivery_addresses,
@@ -11,6 +16,7 @@ from shopwright.plans.audits.orders import (
 
 __all__ = [
     "audit_findings",
+    "audit_timeline",
     "snapshot_drift",
     "over_reserved_stock",
     "order_totals",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.functions.money import percent, total
-from shopwright.functions.sql import is_in, literal, named
+from shopwright.functions.sql import all_set, is_in, literal, named
 from shopwright.operators.frames import union_all
 from shopwright.operators.skew import lookup
 from shopwright.plans import facts
@@ -35,8 +35,32 @@ def audit_findings(spark: SparkSession, source: Source, target: Location | None
         _finding("undated_payments", shop["pagamento"], "dt_pagamento IS NULL"),
         _finding("over_reserved", shop["estoque_produto"], f"{facts.NET_STOCK} < 0"),
     ]
-    summary = union_all(findings).selectExpr("*", f"{percent('affected', 'examined')} AS affected_pct")
-    return output_folder(spark, target, "audit", source).write("findings", summary.coalesce(1))
+    return output_folder(spark, target, "audit", source).write("findings", _summary(findings).coalesce(1))
+
+
+def audit_timeline(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the orders, sales and reviews that are dated before their customer or product existed.
+
+    No key can forbid this, and it shows how far the sign-up and listing dates can be trusted. A row
+    is examined when its parent exists and both are dated.
+    """
+    shop = open_shop(spark, source)
+    lines = shop["item_pedido"]
+    orders = shop["pedido"].selectExpr("id_pedido AS pedido_id", "cliente_id", "dt_pedido AS happened_at")
+    sales = lookup(lines, orders.drop("cliente_id"), "pedido_id", "inner", spread_by="id_item")
+    reviews = shop["avaliacao_produto"].withColumnRenamed("dt_avaliacao", "happened_at")
+    signups = shop["tb_cliente"].selectExpr("id_cliente AS cliente_id", "dt_cadastro")
+    listings = facts.products(shop, "dt_cadastro")
+    events = {
+        "order_before_signup": lookup(orders, signups, "cliente_id", spread_by="pedido_id"),
+        "sale_before_listing": lookup(sales, listings, "produto_id", spread_by="id_item", keys_from=lines),
+        "review_before_signup": lookup(reviews, signups, "cliente_id", spread_by="id_avaliacao"),
+        "review_before_listing": lookup(reviews, listings, "produto_id", spread_by="id_avaliacao"),
+    }
+    both_dated = all_set(["happened_at", "dt_cadastro"])
+    return _summary(
+        [_finding(name, rows.where(both_dated), "happened_at < dt_cadastro") for name, rows in events.items()]
+    )
 
 
 def snapshot_drift(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,3 +105,7 @@ def _finding(name: str, rows: DataFrame, affected: str, weight: str = "1L") -> D
         f"coalesce(sum({weight}), 0) AS examined",
         f"coalesce(sum(IF({affected}, {weight}, 0)), 0) AS affected",
     )
+
+
+def _summary(findings: list[DataFrame]) -> DataFrame:
+    return union_all(findings).selectExpr("*", f"{percent('affected', 'examined')} AS affected_pct")

@@ -10,6 +10,7 @@ from shopwright.plans.discovery.columns import (
     discover_code_columns,
     profile_columns,
     suggest_constraints,
+    table_row_counts,
 )
 from shopwright.plans.discovery.dependencies import (
     check_dependencies,
@@ -25,6 +26,7 @@ from shopwright.plans.discovery.relationships import (
 
 __all__ = [
     "extract_catalog",
+    "table_row_counts",
     "profile_columns",
     "approx_column_distincts",
     "discover_code_columns",

@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwright.operators.dependencies import repetition
 from shopwright.operators.inclusion import KeyUsage
-from shopwright.operators.profiling import Frequencies, frequencies, repetition
+from shopwright.operators.profiling import Frequencies, frequencies
 from shopwright.operators.stacking import ColumnSet, Tables, session_of, single_columns
 from shopwright.plans.discovery.relationships import MIN_COVERAGE_PCT, names_parent
 from shopwright.runtime import inline_table, run_together

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwright.functions.sql import literal
+from shopwright.operators.frames import union_all
 from shopwright.operators.profiling import profile, small_domains
 from shopwright.operators.sketches import distinct_estimates
 from shopwright.operators.stacking import set_names, single_columns
@@ -14,6 +16,18 @@ from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.sources.shop import Source, open_undocumented
 
 
+def table_row_counts(
+    spark: SparkSession, source: Source, tables: Sequence[str] = EXPORTED_TABLES
+) -> DataFrame:
+    """The first look at an export: each table's numbers of rows and columns."""
+    return union_all(
+        frame.selectExpr(
+            f"{literal(name)} AS table_name", "count(*) AS row_count", f"{len(frame.columns)} AS column_count"
+        )
+        for name, frame in open_undocumented(spark, source, tables).items()
+    )
+
+
 def profile_columns(
     spark: SparkSession, source: Source, tables: Sequence[str] = EXPORTED_TABLES
 ) -> DataFrame:

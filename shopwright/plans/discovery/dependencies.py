@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.operators.profiling import (
+from shopwright.operators.dependencies import (
     Dependency,
-    Frequencies,
-    frequencies,
     measure_dependencies,
     minimal_keys,
+    near_dependencies,
 )
 from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.sources.shop import Source, open_undocumented
@@ -30,9 +28,6 @@ SUSPECTED = (
     Dependency("pagamento", ("pedido_id",), "forma_id"),
 )
 
-# A determinant must repeat on this share of its rows, or it is a key with a few stray copies.
-_MIN_REPEATED_SHARE = 0.25
-
 
 def discover_keys(
     spark: SparkSession, source: Source, tables: Sequence[str] = EXPORTED_TABLES
@@ -70,23 +65,4 @@ def discover_dependencies(
     can contradict a dependency, so ``tolerance`` is a share of those. A column that is mostly one
     value would seem to depend on anything, and is not tested.
     """
-
-    def plausible(determinant: Frequencies, dependent: Frequencies) -> bool:
-        repeated = determinant.filled - determinant.distinct_count
-        certain_fixes = dependent.distinct_count - determinant.nulls - determinant.distinct_count
-        return (
-            determinant.distinct_count > 1
-            and repeated > _MIN_REPEATED_SHARE * determinant.filled
-            and 2 * max(dependent.top_count, dependent.nulls) <= dependent.row_count
-            and certain_fixes <= tolerance * repeated
-        )
-
-    frames = open_undocumented(spark, source, tables)
-    candidates = [
-        Dependency(table, (determinant,), dependent)
-        for table, columns in frequencies(frames).items()
-        for determinant, dependent in permutations(columns, 2)
-        if plausible(columns[determinant], columns[dependent])
-    ]
-    measured = measure_dependencies(frames, candidates)
-    return measured.where(f"rows_to_fix <= {tolerance} * (counted_rows - group_count)")
+    return near_dependencies(open_undocumented(spark, source, tables), tolerance)

@@ -56,8 +56,7 @@ def load_batches(
 
     records = open_shop(spark, source)["carga_bruta"].distinct()
     if loads:
-        judged = union_all(load.read("records", "id_registro bigint") for load in loads)
-        records = records.join(judged, "id_registro", "anti")
+        records = records.join(_read_all(loads, "records", "id_registro bigint"), "id_registro", "anti")
     if not loads or not records.isEmpty():
         load = journal / f"{len(loads):06d}"
         _stage(load, records, store, earlier=loads)
@@ -123,8 +122,13 @@ def _append(load: Folder, store: Namespace, resuming: bool) -> None:
     load.write("row_counts", counts.coalesce(1))
 
 
+def _read_all(loads: list[Folder], name: str, schema: str) -> DataFrame:
+    return loads[0].spark.read.schema(schema).parquet(*(load.table(name).path for load in loads))
+
+
 def _batch_report(loads: list[Folder]) -> DataFrame:
-    reports = union_all(load.read("batches", _BATCHES) for load in loads)
+    """One row per batch. Late records make a batch appear in several loads."""
+    reports = _read_all(loads, "batches", _BATCHES)
     if len(loads) == 1:
         return reports
     return reports.groupBy("batch_id").agg(

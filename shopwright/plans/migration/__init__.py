@@ -1,8 +1,9 @@
 """Moving from the legacy model to the normalized one: the single repairs and the whole migration."""
 
-from shopwright.plans.migration.comparison import (
+from shopwright.plans.migration.dry_runs import (
     compare_reports_after_migration,
     compare_revenue_after_migration,
+    preview_rejections,
 )
 from shopwright.plans.migration.migrate import create_normalized_schema, migrate_model
 from shopwright.plans.migration.repairs import (
@@ -21,6 +22,7 @@ __all__ = [
     "dedupe_reviews",
     "backfill_orders",
     "add_payment_recorded_at",
+    "preview_rejections",
     "compare_revenue_after_migration",
     "compare_reports_after_migration",
 ]

@@ -1,4 +1,4 @@
-"""Dry runs that show what the migration would change in the reports, before switching over."""
+"""Dry runs that show what the migration would reject and change, before switching over."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.functions.money import total
 from shopwright.functions.sql import literal, named
+from shopwright.operators.frames import union_all
 from shopwright.plans import facts
 from shopwright.plans.migration.repairs import MIGRATION_TIME
-from shopwright.plans.migration.triage import WRITTEN, triage_model
+from shopwright.plans.migration.triage import REJECTED, WRITTEN, triage_model
 from shopwright.plans.reports.publishing import control_totals, run_reports
 from shopwright.runtime import materialize, run_together
 from shopwright.schema.normalized import STRICT
@@ -20,6 +21,29 @@ from shopwright.sources.shop import Shop, Source, open_shop
 _SURVIVES = f"outcome = {literal(WRITTEN)}"
 
 
+def preview_rejections(spark: SparkSession, source: Source, now: datetime = MIGRATION_TIME) -> DataFrame:
+    """How many rows of each table the migration would reject, for each reason.
+
+    Unlike a validation, this counts after the repairs, and includes rows that fall with a parent.
+    ``sole_cause_rows`` have no other reason, so they would migrate once this one is fixed.
+    """
+    outcomes = []
+
+    def keep(table: Table, triaged: DataFrame) -> DataFrame:
+        judged = materialize(triaged.select(*table.primary_key, "reasons", "outcome"), table.name)
+        outcomes.append(judged.selectExpr(f"{literal(table.name)} AS table_name", "reasons", "outcome"))
+        return judged.where(_SURVIVES)
+
+    triage_model(spark, open_shop(spark, source), STRICT, now, keep)
+    return (
+        union_all(outcomes)
+        .where(f"outcome = {literal(REJECTED)}")
+        .selectExpr("table_name", "reasons", "explode(reasons) AS reason")
+        .groupBy("table_name", "reason")
+        .agg(*named(rejected_rows="count(*)", sole_cause_rows="count_if(size(reasons) = 1)"))
+    )
+
+
 def compare_revenue_after_migration(
     spark: SparkSession, source: Source, now: datetime = MIGRATION_TIME
 ) -> DataFrame:

@@ -8,11 +8,12 @@ from shopwright.functions.dates import day_of, month_of
 from shopwright.functions.sql import literal, named
 from shopwright.schema.legacy import RAW_FEED
 from shopwright.sources import feed
-from shopwright.sources.folder import Location, output_folder
+from shopwright.sources.folder import Folder, Location, output_folder
 from shopwright.sources.shop import open_stream
 from shopwright.streaming.runner import run_stream
 
 _LANDING = "landing"
+_QUARANTINE = "quarantine"
 _PARTITIONS = ("destination", "month")
 _LANDED = f"{RAW_FEED.schema}, destination string, month date"
 
@@ -35,16 +36,13 @@ def stream_ingest_feed(
     out.table(_LANDING).create()
 
     def land(batch: DataFrame, _step: int) -> None:
-        first, last = map(literal, batch.selectExpr("min(emitido_em)", "max(emitido_em)").first())
-        landed = out.read(_LANDING, _LANDED).where(
-            f"month BETWEEN {month_of(first)} AND {month_of(last)} AND emitido_em BETWEEN {first} AND {last}"
-        )
-        new = feed.parse(batch.distinct().join(landed, "id_registro", "anti")).selectExpr(
+        new = batch.distinct().join(_landed_ids(out.table(_LANDING), batch), "id_registro", "anti")
+        routed = feed.parse(new).selectExpr(
             *RAW_FEED.column_names,
-            "IF(fields IS NULL, 'quarantine', tabela) AS destination",
+            f"IF(fields IS NULL, {literal(_QUARANTINE)}, tabela) AS destination",
             f"{month_of('emitido_em')} AS month",
         )
-        out.append(_LANDING, new.sortWithinPartitions(*_PARTITIONS, "emitido_em"), _PARTITIONS)
+        out.append(_LANDING, routed.sortWithinPartitions(*_PARTITIONS, "emitido_em"), _PARTITIONS)
 
     run_stream(open_stream(spark, source, RAW_FEED.name, files_per_trigger), out, land, every)
     return (
@@ -52,3 +50,18 @@ def stream_ingest_feed(
         .groupBy("destination", *named(day=day_of("emitido_em")))
         .agg(*named(records="count(*)", batches="count(DISTINCT lote_id)"))
     )
+
+
+def _landed_ids(landing: Folder, batch: DataFrame) -> DataFrame:
+    """The landed records issued in the micro-batch's time spans. Other months aren't even listed."""
+    per_month = batch.groupBy(*named(month=month_of("emitido_em")))
+    spans = per_month.agg(*named(first="min(emitido_em)", last="max(emitido_em)")).collect()
+    folders = [
+        f"destination={destination}/month={span.month}"
+        for destination in (*feed.RECORD_TYPES, _QUARANTINE)
+        for span in spans
+    ]
+    paths = [(landing / folder).path for folder in folders if landing.contains(folder)]
+    within = [f"emitido_em BETWEEN {literal(span.first)} AND {literal(span.last)}" for span in spans]
+    landed = landing.spark.read.schema(RAW_FEED.schema).parquet(*paths)
+    return landed.where(" OR ".join(within) or "false").select("id_registro")

@@ -95,6 +95,21 @@ def test_the_dry_run_foretells_the_reports_on_the_migrated_tables(spark, source,
     assert bag(compared.select("report", "migrated_rows", "migrated_total")) == bag(after)
 
 
+def test_the_preview_counts_every_reason_and_the_rows_with_no_other(spark, source):
+    assert sorted(rows_of(migration.preview_rejections(spark, source))) == [
+        ("categoria", "cat_pai: foreign_key", 2, 2),
+        ("endereco_cliente", "cliente_id: foreign_key", 1, 1),
+        ("item_pedido", "pedido_id: foreign_key", 1, 1),
+        ("item_pedido", "produto_id: foreign_key", 1, 1),
+        ("pedido", "cliente_id: foreign_key", 1, 0),
+        ("pedido", "endereco_entrega_id: foreign_key", 1, 0),
+        ("pedido", "endereco_entrega_id: not_null", 1, 1),
+        ("produto", "categoria_id: foreign_key", 1, 1),
+        ("tb_cliente", "cpf: unique", 1, 1),
+        ("tb_cliente", "status: foreign_key", 1, 1),
+    ]
+
+
 def test_the_normalized_schema_is_typed_commented_and_left_alone_by_a_rerun(spark, empty, target):
     described = rows_of(migration.create_normalized_schema(spark, empty, target, namespace="fresh"))
     assert (len({row[0] for row in described}), len(described), sum(row[4] for row in described)) == (16, 84, 65)
