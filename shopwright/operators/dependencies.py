@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import all_set, named
 from shopwright.operators.profiling import Frequencies, frequencies
 from shopwright.operators.sketches import distinct_estimates
-from shopwright.operators.stacking import ColumnSet, Tables, session_of, set_names, value_counts
+from shopwright.operators.stacking import (
+    ColumnSet,
+    Tables,
+    packed_counts,
+    session_of,
+    set_names,
+    stack,
+    value_counts,
+)
 from shopwright.runtime import inline_table
 
+_PROBED_HASHES = 2**64 // 32
 # A determinant must repeat on this share of its rows, or it is a key with a few stray copies.
 _MIN_REPEATED_SHARE = 0.25
 # Sixteen standard errors below a sketch's estimate, taken as a sure lower bound of the true count.
@@ -40,12 +49,12 @@ class Dependency:
 
 
 def repetition(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
-    """Per set with any rows: its ``counted_rows`` and the ``surplus_rows`` that repeat a value."""
+    """Per set: its ``counted_rows``, and the ``surplus_rows`` beyond the first of each value."""
+    sums = named(counted_rows="sum(rows)", surplus_rows="sum(rows - distinct_values)")
     return (
-        value_counts(tables, sets)
-        .groupBy("set_id")
-        .agg(*named(counted_rows="sum(rows)", surplus_rows="sum(rows - 1)"))
-        .join(F.broadcast(set_names(tables, sets)), "set_id")
+        set_names(tables, sets)
+        .join(packed_counts(tables, sets).groupBy("set_id").agg(*sums), "set_id", "left")
+        .fillna(0)
         .selectExpr("table_name", "column_name AS column_names", "counted_rows", "surplus_rows")
     )
 
@@ -63,14 +72,14 @@ def certain_repeats(first: Frequencies, second: Frequencies) -> int:
 def minimal_keys(tables: Tables) -> DataFrame:
     """Every minimal set of one or two columns that is unique where it has no null.
 
-    Single columns are measured first. A pair is shuffled only if neither of its columns is unique
-    and their frequencies don't already prove a repeat.
+    Single columns are measured first. A pair is shuffled in full only if neither of its columns is
+    unique, and neither their frequencies nor a quick search prove that it repeats.
     """
     singles, pairs, sizes = [], [], []
     for table, columns in frequencies(tables).items():
         sizes.append((table, max(counts.row_count for counts in columns.values())))
         singles += [(table, name, 1, c.filled) for name, c in columns.items() if c.top_count == 1]
-        repeating = [name for name, counts in columns.items() if counts.repeats]
+        repeating = [name for name, counts in columns.items() if counts.surplus]
         pairs += [
             ColumnSet.filled(table, first, second)
             for first, second in combinations(repeating, 2)
@@ -79,7 +88,8 @@ def minimal_keys(tables: Tables) -> DataFrame:
 
     spark = session_of(tables)
     schema = "table_name string, column_names string, width int, counted_rows bigint"
-    unique_pairs = repetition(tables, pairs).where("surplus_rows = 0")
+    unique_pairs = repetition(tables, _not_refuted(tables, pairs))
+    unique_pairs = unique_pairs.where("counted_rows > 0 AND surplus_rows = 0")
     return (
         inline_table(spark, singles, schema)
         .union(unique_pairs.selectExpr("table_name", "column_names", "2", "counted_rows"))
@@ -124,27 +134,36 @@ def near_dependencies(tables: Tables, tolerance: float) -> DataFrame:
     sketches of the pairs, which cost no shuffle, rule out nearly all candidates.
     """
     counts = frequencies(tables)
-
-    def could_hold(candidate: Dependency, distinct_pairs: float) -> bool:
-        given = counts[candidate.table][candidate.determinant[0]]
-        return distinct_pairs - given.distinct_count <= tolerance * given.surplus
-
-    candidates = []
-    for table, columns in counts.items():
-        for (first, given), (second, implied) in permutations(columns.items(), 2):
-            candidate = Dependency(table, (first,), second)
-            if _says_something(given, implied) and could_hold(candidate, implied.distinct_count - given.nulls):
-                candidates.append(candidate)
-    estimates = distinct_estimates(tables, [candidate.column_set for candidate in candidates])
-    shortlist = [
-        candidates[row.set_id]
-        for row in estimates.collect()
-        if could_hold(candidates[row.set_id], _SURE_SHARE_OF_ESTIMATE * row.distinct_estimate)
+    candidates = [
+        Dependency(table, (first,), second)
+        for table, columns in counts.items()
+        for (first, given), (second, implied) in permutations(columns.items(), 2)
+        if _says_something(given, implied) and _certain_fixes(given, implied) <= tolerance * given.surplus
     ]
+    shortlist = []
+    for row in distinct_estimates(tables, [candidate.column_set for candidate in candidates]).collect():
+        candidate = candidates[row.set_id]
+        given = counts[candidate.table][candidate.determinant[0]]
+        extra_pairs = _SURE_SHARE_OF_ESTIMATE * row.distinct_estimate - given.distinct_count
+        if extra_pairs <= tolerance * given.surplus:
+            shortlist.append(candidate)
     measured = measure_dependencies(tables, shortlist)
     return measured.where(f"rows_to_fix <= {tolerance} * (counted_rows - group_count)")
 
 
+def _not_refuted(tables: Tables, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
+    """The sets that show no repeat in a narrow range of hashes, and so still need the full test.
+
+    Equal values hash alike, so a repeat found there is real. In a large table this settles nearly
+    every set that isn't unique, for a small part of its shuffle.
+    """
+    cells = stack(tables, sets)
+    probed = cells.where(f"xxhash64({', '.join(cells.columns)}) BETWEEN 0 AND {_PROBED_HASHES}")
+    repeating = probed.groupBy(*cells.columns).count().where("count > 1").select("set_id").distinct()
+    refuted = {row.set_id for row in repeating.collect()}
+    return [column_set for set_id, column_set in enumerate(sets) if set_id not in refuted]
+
+
 def _says_something(determinant: Frequencies, dependent: Frequencies) -> bool:
     """False where a dependency would hold trivially: on a near-key, or with a near-constant column."""
     return (
@@ -152,3 +171,11 @@ def _says_something(determinant: Frequencies, dependent: Frequencies) -> bool:
         and determinant.surplus > _MIN_REPEATED_SHARE * determinant.filled
         and 2 * max(dependent.top_count, dependent.nulls) <= dependent.row_count
     )
+
+
+def _certain_fixes(determinant: Frequencies, dependent: Frequencies) -> int:
+    """A lower bound on the rows to fix: a dependent has no more values, nor smaller groups."""
+    return max(
+        dependent.distinct_count - determinant.nulls - determinant.distinct_count,
+        determinant.top_count - max(dependent.top_count, dependent.nulls),
+    )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shopwright.functions.sql import named
-from shopwright.operators.stacking import ColumnSet, Tables, per_set, stack
+from shopwright.operators.stacking import ColumnSet, Tables, packed_counts, per_set, session_of, stack
 from shopwright.runtime import inline_table
 
 
@@ -31,7 +31,7 @@ class KeyUsage:
         cells = stack(self._tables, [member for _, member, _ in self._members])
         slots = cells.columns[1:]
         roles = [role for _, _, role in self._members]
-        counts = ", ".join(f"count_if(role = {role})" for role in range(max(roles) + 1))
+        counts = ", ".join(f"count_if(role = {role})" for role in range(max(roles, default=0) + 1))
         return (
             cells.selectExpr("*", f"{per_set(roles)} AS role")
             .selectExpr("set_id - role AS key_id", "role", *slots)
@@ -49,7 +49,7 @@ class KeyUsage:
             for set_id, (key, member, role) in enumerate(self._members)
         ]
         schema = "set_id int, table_name string, column_name string, key_table string, is_key boolean"
-        return inline_table(self._tables[rows[0][1]].sparkSession, rows, schema)
+        return inline_table(session_of(self._tables), rows, schema)
 
     def summary(self, **aggregates: str) -> DataFrame:
         """Every set's names with aggregates over its :meth:`values`, null if it has none."""
@@ -63,15 +63,11 @@ def overlaps_with_keys(tables: Tables, columns: Sequence[ColumnSet]) -> DataFram
     One row per overlapping ``child_id`` and ``parent_id``, which are places in ``columns``, with
     the child's ``distinct_values`` and the ``matched_values`` that the parent holds.
 
-    Values are packed 64 to a bit mask before the shuffle, which shrinks serial ids up to 64-fold.
-    Masks of the same range then meet in a list that is no longer than ``columns``.
+    Columns are compared by their packed bit masks. Those of one block meet in a list that is no
+    longer than ``columns``.
     """
-    masks = (
-        stack(tables, columns)
-        .selectExpr("set_id", "shiftright(integer_0, 6) AS block", "int(integer_0 & 63) AS bit")
-        .groupBy("set_id", "block")
-        .agg(*named(mask="coalesce(bit_or(shiftleft(1L, bit)), 0)", rows="count(*)"))
-        .selectExpr("block", "struct(set_id, mask, rows = bit_count(mask) AS clean) AS held")
+    masks = packed_counts(tables, columns).selectExpr(
+        "block", "struct(set_id, mask, rows <=> bit_count(mask) AS clean) AS held"
     )
     partners = "filter(holders, p -> p.set_id = child.set_id OR p.clean AND p.mask & child.mask != 0)"
     return (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,22 +9,19 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.sql import is_in, named
 from shopwright.operators.sketches import distinct_estimates
-from shopwright.operators.stacking import ColumnSet, Tables, set_names, single_columns, value_counts
+from shopwright.operators.stacking import (
+    ColumnSet,
+    Tables,
+    packed_counts,
+    set_names,
+    single_columns,
+    value_counts,
+)
 from shopwright.schema.spec import INTEGER_TYPES
 
-_SINGLE_SLOTS = {
-    "integer_0": "bigint",
-    "decimal_0": "decimal",
-    "time_0": "timestamp_ntz",
-    "text_0": "string",
-}
-_HAS_VALUE = " OR ".join(f"{slot} IS NOT NULL" for slot in _SINGLE_SLOTS)
-_FREQUENCIES = {
-    "row_count": "sum(rows)",
-    "filled": f"sum(IF({_HAS_VALUE}, rows, 0))",
-    "distinct_count": f"count_if({_HAS_VALUE})",
-    "top_count": f"max(IF({_HAS_VALUE}, rows, 0))",
-}
+CODE_TYPES = (*INTEGER_TYPES, "string")
+
+_OTHER_SLOTS = {"decimal_0": "decimal", "time_0": "timestamp_ntz", "text_0": "string"}
 
 
 @dataclass(frozen=True)
@@ -46,52 +42,56 @@ class Frequencies:
         """The rows beyond the first of each value."""
         return self.filled - self.distinct_count
 
-    @property
-    def repeats(self) -> bool:
-        return self.top_count > 1
-
-
-def _single_value_counts(tables: Tables, columns: Sequence[ColumnSet]) -> DataFrame:
-    """Value counts of single columns, with a slot for every family whether it occurs or not."""
-    counts = value_counts(tables, columns)
-    absent = {s: f"CAST(NULL AS {t})" for s, t in _SINGLE_SLOTS.items() if s not in counts.columns}
-    return counts.select("*", *named(**absent))
-
 
 def profile(tables: Tables) -> DataFrame:
     """Rows, nulls, distinct values, extremes and longest text of every column."""
     columns = single_columns(tables)
-    measured = _single_value_counts(tables, columns).groupBy("set_id").agg(
-        *named(**_FREQUENCIES, max_length="max(char_length(text_0))"),
-        *named(**{f"{end}_{s}": f"{end}({s})" for s in _SINGLE_SLOTS for end in ("min", "max")}),
+    is_null = _no_value("block")
+    statistics = named(
+        row_count="sum(rows)",
+        null_count=f"sum(IF({is_null}, rows, 0))",
+        distinct_count=f"sum(IF({is_null}, 0, distinct_values))",
+        min_number="coalesce(min(low), min(decimal_0))",
+        max_number="coalesce(max(high), max(decimal_0))",
+        min_time="min(time_0)",
+        max_time="max(time_0)",
+        min_text="min(text_0)",
+        max_text="max(text_0)",
+        max_length="max(char_length(text_0))",
     )
-
-    def number(end: str) -> str:
-        whole = is_in("data_type", INTEGER_TYPES)
-        return f"try_cast(IF({whole}, {end}_integer_0, {end}_decimal_0) AS decimal(38,2))"
-
-    described = set_names(tables, columns).join(measured, "set_id", "left")
-    return described.selectExpr(
-        "table_name",
-        "column_name",
-        "data_type",
-        "coalesce(row_count, 0) AS row_count",
-        "coalesce(row_count - filled, 0) AS null_count",
-        "coalesce(distinct_count, 0) AS distinct_count",
-        f"{number('min')} AS min_number",
-        f"{number('max')} AS max_number",
-        "min_time_0 AS min_time",
-        "max_time_0 AS max_time",
-        "IF(data_type = 'string', min_text_0, NULL) AS min_text",
-        "IF(data_type = 'string', max_text_0, NULL) AS max_text",
-        "IF(data_type = 'string', max_length, NULL) AS max_length",
+    measured = _with_all_slots(packed_counts(tables, columns)).groupBy("set_id").agg(*statistics)
+    is_number = f"{is_in('data_type', INTEGER_TYPES)} OR data_type LIKE 'decimal%'"
+    return (
+        set_names(tables, columns)
+        .join(measured, "set_id", "left")
+        .fillna(0, ["row_count", "null_count", "distinct_count"])
+        .withColumns(
+            {
+                name: F.expr(f"IF({is_number}, try_cast({name} AS decimal(38,2)), NULL)")
+                for name in ("min_number", "max_number")
+            }
+        )
+        .withColumns(
+            {
+                name: F.expr(f"IF(data_type = 'string', {name}, NULL)")
+                for name in ("min_text", "max_text", "max_length")
+            }
+        )
+        .drop("set_id")
     )
 
 
 def frequencies(tables: Tables) -> dict[str, dict[str, Frequencies]]:
     """Exact frequencies by table and column. One row per column is collected."""
     columns = single_columns(tables)
-    measured = _single_value_counts(tables, columns).groupBy("set_id").agg(*named(**_FREQUENCIES))
+    filled = f"IF({_no_value('integer_0')}, 0, rows)"
+    statistics = named(
+        row_count="sum(rows)",
+        filled=f"sum({filled})",
+        distinct_count=f"count_if({filled} > 0)",
+        top_count=f"max({filled})",
+    )
+    measured = _with_all_slots(value_counts(tables, columns)).groupBy("set_id").agg(*statistics)
     by_set = {set_id: Frequencies(*counts) for set_id, *counts in measured.collect()}
     found: dict[str, dict[str, Frequencies]] = {table: {} for table in tables}
     for set_id, column in enumerate(columns):
@@ -105,17 +105,36 @@ def small_domains(tables: Tables, max_values: int) -> DataFrame:
     A sketch first sets aside the columns that have far more values, so only the others are
     counted exactly. A sketch of few values cannot report many, so none is lost that way.
     """
-    candidates = single_columns(tables, (*INTEGER_TYPES, "string"), with_nulls=False)
+    candidates = single_columns(tables, CODE_TYPES, with_nulls=False)
     shortlist = [
         ColumnSet(candidates[row.set_id].table, candidates[row.set_id].columns)
         for row in distinct_estimates(tables, candidates).collect()
         if row.distinct_estimate <= 2 * max_values + 2
     ]
     return (
-        _single_value_counts(tables, shortlist)
-        .selectExpr("set_id", "coalesce(text_0, string(integer_0)) AS value", "rows AS row_count")
-        .selectExpr("*", "count(value) OVER (PARTITION BY set_id) AS domain_size")
+        listed_values(tables, shortlist)
+        .selectExpr("*", "count(value) OVER (PARTITION BY table_name, column_name) AS domain_size")
         .where(f"domain_size <= {max_values:d}")
-        .join(F.broadcast(set_names(tables, shortlist)), "set_id")
-        .select("table_name", "column_name", "value", "row_count")
+        .drop("domain_size")
     )
+
+
+def listed_values(tables: Tables, columns: list[ColumnSet]) -> DataFrame:
+    """Each ``value`` of some text or integer columns, as text, with its ``row_count``."""
+    return (
+        _with_all_slots(value_counts(tables, columns))
+        .join(F.broadcast(set_names(tables, columns)), "set_id")
+        .selectExpr(
+            "table_name", "column_name", "coalesce(text_0, string(integer_0)) AS value", "rows AS row_count"
+        )
+    )
+
+
+def _with_all_slots(counts: DataFrame) -> DataFrame:
+    """Add a null column for each family of types that none of the stacked columns has."""
+    absent = {slot: f"CAST(NULL AS {t})" for slot, t in _OTHER_SLOTS.items() if slot not in counts.columns}
+    return counts.select("*", *named(**absent))
+
+
+def _no_value(integer_slot: str) -> str:
+    return " AND ".join(f"{slot} IS NULL" for slot in (integer_slot, *_OTHER_SLOTS))

@@ -5,20 +5,20 @@ Null follows SQL: it breaks only a not-null rule, or a check that asks about nul
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.sql import is_in, literal, quote, unpivot
+from shopwright.operators.dependencies import repetition
 from shopwright.operators.frames import union_all
 from shopwright.operators.inclusion import KeyUsage
 from shopwright.operators.stacking import ColumnSet, Tables, session_of
 from shopwright.runtime import inline_table
 from shopwright.schema.spec import Model, Table
 
-_QUALIFIED_COLUMN = "concat(table_name, '.', column_name)"
-
 
 @dataclass(frozen=True)
 class RowRule:
@@ -46,19 +46,29 @@ def count_violations(tables: Tables, model: Model) -> DataFrame:
 
     For primary keys and unique rules, the rows beyond the first of each value are counted.
     """
-    primary = [f"{table.name}.{','.join(table.primary_key)}" for table in model.values()]
-    kind = f"""CASE WHEN NOT is_key THEN 'foreign_key'
-                    WHEN {is_in(_QUALIFIED_COLUMN, primary)} THEN 'primary_key'
-                    ELSE 'unique' END"""
-    key_violations = (
-        _key_usage(tables, model, all_keys=True)
-        .summary(surplus="sum(rows - 1)", orphans="sum(IF(key_rows = 0, rows, 0))")
-        .where(is_in("table_name", (table.name for table in model.data_tables)))
+    keys = [
+        ColumnSet.filled(table.name, *columns)
+        for table in model.data_tables
+        for columns in dict.fromkeys((table.primary_key, *table.unique))
+        if columns
+    ]
+    primary = [f"{table.name}.{','.join(table.primary_key)}" for table in model.data_tables]
+    is_primary = is_in("concat(table_name, '.', column_names)", primary)
+    repeats = repetition({t.name: tables[t.name] for t in model.data_tables}, keys).selectExpr(
+        "table_name",
+        f"IF({is_primary}, 'primary_key', 'unique') AS kind",
+        "column_names",
+        "surplus_rows AS violations",
+    )
+    orphans = (
+        _key_usage(tables, model)
+        .summary(orphans="sum(IF(key_rows = 0, rows, 0))")
+        .where("NOT is_key")
         .selectExpr(
             "table_name",
-            f"{kind} AS kind",
+            "'foreign_key' AS kind",
             "column_name AS column_names",
-            "coalesce(IF(is_key, surplus, orphans), 0) AS violations",
+            "coalesce(orphans, 0) AS violations",
         )
     )
     row_violations = [
@@ -66,7 +76,7 @@ def count_violations(tables: Tables, model: Model) -> DataFrame:
         for table in model.data_tables
         if row_rules(table)
     ]
-    return union_all([key_violations, *row_violations])
+    return union_all([repeats, orphans, *row_violations])
 
 
 def missing_parents(tables: Tables, model: Model) -> DataFrame:
@@ -88,6 +98,7 @@ def fan_out(tables: Tables, model: Model) -> DataFrame:
         for column in table.primary_key
         if len(table.primary_key) > 1
     ]
+    bridges = is_in("concat(table_name, '.', column_name)", bridging)
     linked = "FILTER (WHERE key_rows > 0)"
     summary = _key_usage(tables, model).summary(
         child_rows=f"sum(rows) {linked}",
@@ -109,7 +120,7 @@ def fan_out(tables: Tables, model: Model) -> DataFrame:
             "min_children",
             "max_children",
             "IF(max_children > 1, '1:N', '1:1') AS cardinality",
-            f"{is_in(_QUALIFIED_COLUMN, bridging)} AS many_to_many",
+            f"{bridges} AS many_to_many",
         )
     )
 
@@ -124,17 +135,16 @@ def _count_row_violations(frame: DataFrame, table: Table) -> DataFrame:
     return counts.selectExpr(unpivot(rows, ("table_name", "kind", "column_names", "violations")))
 
 
-def _key_usage(tables: Tables, model: Model, all_keys: bool = False) -> KeyUsage:
-    """The usage of the keys that are referred to, or of all primary and unique keys."""
-    referrers: dict[ColumnSet, list[ColumnSet]] = {}
+def _key_usage(tables: Tables, model: Model) -> KeyUsage:
+    referrers = defaultdict(list)
     for table in model.values():
-        children = [ColumnSet.filled(t.name, key.column) for t, key in model.children_of(table.name)]
-        if children or (all_keys and table.primary_key):
-            referrers[ColumnSet.filled(table.name, *table.primary_key)] = children
-        for columns in table.unique if all_keys else ():
-            referrers.setdefault(ColumnSet.filled(table.name, *columns), [])
+        for key in table.foreign_keys:
+            parent = ColumnSet.filled(key.parent, model[key.parent].id)
+            referrers[parent].append(ColumnSet.filled(table.name, key.column))
+    return KeyUsage(_with_code_lists(tables, model), referrers)
+
 
+def _with_code_lists(tables: Tables, model: Model) -> Tables:
     frames = {table.name: tables[table.name] for table in model.data_tables}
     spark = session_of(frames)
-    frames |= {t.name: inline_table(spark, t.rows, t.schema) for t in model.code_lists}
-    return KeyUsage(frames, referrers)
+    return frames | {table.name: inline_table(spark, table.rows, table.schema) for table in model.code_lists}

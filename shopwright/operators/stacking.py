@@ -63,7 +63,7 @@ def stack(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
         {f"{_family(kind)}_{place}": s.columns[place] for place, kind in enumerate(kinds)}
         for s, kinds in zip(sets, types)
     ]
-    slots = sorted({slot for columns in filled for slot in columns})
+    slots = sorted({"integer_0"}.union(*filled))
     family_types = _family_types([kind for kinds in types for kind in kinds])
 
     def cell(set_id: int, slot: str) -> str:
@@ -87,6 +87,22 @@ def value_counts(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     return cells.groupBy(*cells.columns).agg(*named(rows="count(*)"))
 
 
+def packed_counts(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
+    """Like :func:`value_counts`, for when only the number of ``distinct_values`` matters.
+
+    A leading integer is packed with its neighbours, 64 to a ``block``, into a bit ``mask``. Ids
+    make up most distinct values of a database, and serial ones shrink up to 64-fold before the
+    shuffle. Scattered ones cost what they would cost anyway.
+    """
+    cells = stack(tables, sets)
+    bit = "shiftleft(1L, int(integer_0 & 63))"
+    return (
+        cells.groupBy(*cells.drop("integer_0").columns, *named(block="shiftright(integer_0, 6)"))
+        .agg(*named(mask=f"bit_or({bit})", rows="count(*)", low="min(integer_0)", high="max(integer_0)"))
+        .selectExpr("*", "coalesce(bit_count(mask), 1) AS distinct_values")
+    )
+
+
 def set_names(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     """``set_id`` with the ``table_name``, ``column_name`` and ``data_type`` that it stands for."""
     types = {s.table: dict(tables[s.table].dtypes) for s in sets}

@@ -13,9 +13,9 @@ from shopwright.functions.money import percent
 from shopwright.functions.sql import is_in, literal, quote, unpivot
 from shopwright.operators.dependencies import certain_repeats, repetition
 from shopwright.operators.frames import union_all
-from shopwright.operators.profiling import Frequencies, frequencies, small_domains
-from shopwright.operators.stacking import ColumnSet, Tables, session_of
-from shopwright.runtime import inline_table, run_together
+from shopwright.operators.profiling import CODE_TYPES, Frequencies, frequencies, listed_values
+from shopwright.operators.stacking import ColumnSet, Tables, session_of, single_columns
+from shopwright.runtime import inline_table
 from shopwright.schema.spec import exactly_one, not_negative, positive
 
 _MAX_CODES = 12
@@ -26,6 +26,8 @@ _QUANTITY_TYPES = ("tinyint", "smallint", "int", "decimal")
 _ORDERED_TYPES = (*_QUANTITY_TYPES, "date", "timestamp")
 _COLUMNS = ("table_name", "kind", "column_names", "rule", "checked_rows", "violations")
 
+_Counts = Mapping[str, Mapping[str, Frequencies]]
+
 
 class _Candidate(NamedTuple):
     kind: str
@@ -40,7 +42,8 @@ def suggest_rules(tables: Tables, min_support: float, min_unique_support: float)
     ``rule`` is a SQL condition, or a UNIQUE clause. Of several rules of one kind on the same
     columns, only the strictest that has the support is proposed.
     """
-    counts, codes = run_together(session_of(tables), lambda: frequencies(tables), lambda: _codes(tables))
+    counts = frequencies(tables)
+    codes = _codes(tables, counts)
     measured = union_all(
         _measure(name, frame, list(_candidates(frame, counts[name], codes[name], min_support)))
         for name, frame in tables.items()
@@ -61,27 +64,32 @@ def _supported(rules: DataFrame, support: float) -> DataFrame:
     return rules.where(f"checked_rows > 0 AND checked_rows - violations >= {support} * checked_rows")
 
 
-def _codes(tables: Tables) -> dict[str, dict[str, dict[str, int]]]:
-    """The rows per value of every column that has only a few values."""
-    found: dict[str, dict[str, dict[str, int]]] = defaultdict(lambda: defaultdict(dict))
-    for table, column, value, rows in small_domains(tables, _MAX_CODES).dropna().collect():
-        found[table][column][value] = rows
-    return found
+def _codes(tables: Tables, counts: _Counts) -> dict[str, dict[str, list[str]]]:
+    """By table and column, the common values of each column that repeats a few different ones."""
+    small = [
+        column
+        for column in single_columns(tables, CODE_TYPES, with_nulls=False)
+        if (found := counts[column.table][column.name]).surplus and found.distinct_count <= _MAX_CODES
+    ]
+    common: dict[str, dict[str, list[str]]] = {table: defaultdict(list) for table in tables}
+    for table, column, value, rows in listed_values(tables, small).collect():
+        if rows >= _MIN_CODE_SHARE * counts[table][column].filled:
+            common[table][column].append(value)
+    return common
 
 
 def _candidates(
     frame: DataFrame,
     counts: Mapping[str, Frequencies],
-    codes: Mapping[str, Mapping[str, int]],
+    codes: Mapping[str, list[str]],
     support: float,
 ) -> Iterator[_Candidate]:
     """The conditions worth counting on a table, stricter ones first."""
     types = dict(frame.dtypes)
     for name, data_type in types.items():
         yield _Candidate("not_null", (name,), f"{quote(name)} IS NOT NULL")
-        common = [v for v, n in codes.get(name, {}).items() if n >= _MIN_CODE_SHARE * counts[name].filled]
-        if common and counts[name].repeats:
-            yield _domain(name, sorted(common if data_type == "string" else map(int, common)))
+        if name in codes:
+            yield _domain(name, sorted(codes[name] if data_type == "string" else map(int, codes[name])))
         if data_type.startswith(_QUANTITY_TYPES):
             yield _Candidate("range", (name,), positive(name).predicate)
             yield _Candidate("range", (name,), not_negative(name).predicate)
@@ -116,9 +124,7 @@ def _measure(table: str, frame: DataFrame, candidates: list[_Candidate]) -> Data
     return counts.selectExpr(unpivot(rows, (*_COLUMNS, "place")))
 
 
-def _unique_rules(
-    tables: Tables, counts: Mapping[str, Mapping[str, Frequencies]], support: float
-) -> DataFrame:
+def _unique_rules(tables: Tables, counts: _Counts, support: float) -> DataFrame:
     """Ids and texts that never repeat, and pairs of ids of which neither is nearly unique alone."""
     singles, pairs = [], []
     for table, frame in tables.items():
@@ -126,7 +132,7 @@ def _unique_rules(
         singles += [
             (table, name, of[name].filled, 0)
             for name, data_type in frame.dtypes
-            if data_type in (_ID_TYPE, "string") and not of[name].repeats
+            if data_type in (_ID_TYPE, "string") and not of[name].surplus
         ]
         ids = [
             name

@@ -35,7 +35,8 @@ def audit_findings(spark: SparkSession, source: Source, target: Location | None
         _finding("undated_payments", shop["pagamento"], "dt_pagamento IS NULL"),
         _finding("over_reserved", shop["estoque_produto"], f"{facts.NET_STOCK} < 0"),
     ]
-    return output_folder(spark, target, "audit", source).write("findings", _summary(findings).coalesce(1))
+    out = output_folder(spark, target, "audit", source)
+    return out.write_summary("findings", _summary(findings))
 
 
 def audit_timeline(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.operators.dependencies import repetition
 from shopwright.operators.inclusion import KeyUsage
-from shopwright.operators.profiling import Frequencies, frequencies
+from shopwright.operators.profiling import profile
 from shopwright.operators.stacking import ColumnSet, Tables, session_of, single_columns
 from shopwright.plans.discovery.relationships import MIN_COVERAGE_PCT, names_parent
 from shopwright.runtime import inline_table, run_together
@@ -26,8 +26,6 @@ log = logging.getLogger(__name__)
 _COLUMNS = """table_name string, column_name string, position int, data_type string,
               has_nulls boolean, is_unique boolean, in_primary_key boolean, parent_table string"""
 
-Counts = Mapping[str, Mapping[str, Frequencies]]
-
 
 def extract_catalog(
     spark: SparkSession,
@@ -56,7 +54,7 @@ def extract_catalog(
         for table in model.values()
         for position, column in enumerate(table.columns, start=1)
     ]
-    return out.write("columns", inline_table(spark, rows, _COLUMNS).coalesce(1))
+    return out.write_summary("columns", inline_table(spark, rows, _COLUMNS))
 
 
 def infer_model(frames: Tables) -> Model:
@@ -65,31 +63,36 @@ def infer_model(frames: Tables) -> Model:
     The primary key is the first column if that is unique and has no nulls, else the first two if
     they are so together.
     """
-    counts = frequencies(frames)
-    leading = {name: frame.columns[0] for name, frame in frames.items()}
-    ids = {t: c for t, c in leading.items() if not counts[t][c].repeats and not counts[t][c].nulls}
+    measured = profile(frames).selectExpr(
+        "table_name", "column_name", "null_count = 0", "null_count + distinct_count = row_count"
+    )
+    columns = measured.collect()
+    filled = {(table, column) for table, column, no_nulls, _ in columns if no_nulls}
+    unique = {(table, column) for table, column, _, no_repeats in columns if no_repeats}
+    ids = dict({(name, frame.columns[0]) for name, frame in frames.items()} & filled & unique)
     pairs, links = run_together(
         session_of(frames),
-        lambda: _two_column_keys(frames, counts, ids),
+        lambda: _two_column_keys(frames, filled, ids),
         lambda: _foreign_keys(frames, ids),
     )
-    return Model(
-        Table(
+
+    def table(name: str, types: dict[str, str]) -> Table:
+        return Table(
             name,
-            tuple(Column(c, kind, required=not counts[name][c].nulls) for c, kind in frame.dtypes),
+            tuple(Column(c, kind, required=(name, c) in filled) for c, kind in types.items()),
             primary_key=(ids[name],) if name in ids else pairs.get(name, ()),
-            unique=tuple((column,) for column in frame.columns if not counts[name][column].repeats),
-            foreign_keys=tuple(ForeignKey(c, links[name, c]) for c in frame.columns if (name, c) in links),
+            unique=tuple((c,) for c in types if (name, c) in unique),
+            foreign_keys=tuple(ForeignKey(c, links[name, c]) for c in types if (name, c) in links),
         )
-        for name, frame in frames.items()
-    )
+
+    return Model(table(name, dict(frame.dtypes)) for name, frame in frames.items())
 
 
-def _two_column_keys(frames: Tables, counts: Counts, ids: Mapping[str, str]) -> dict[str, tuple]:
+def _two_column_keys(frames: Tables, filled: set[tuple], ids: Mapping[str, str]) -> dict[str, tuple]:
     candidates = {
         name: tuple(frame.columns[:2])
         for name, frame in frames.items()
-        if name not in ids and not any(counts[name][column].nulls for column in frame.columns[:2])
+        if name not in ids and all((name, column) in filled for column in frame.columns[:2])
     }
     measured = repetition(frames, [ColumnSet(*candidate) for candidate in candidates.items()])
     return {row.table_name: candidates[row.table_name] for row in measured.collect() if not row.surplus_rows}
@@ -102,11 +105,9 @@ def _foreign_keys(frames: Tables, ids: Mapping[str, str]) -> dict[tuple[str, str
     """
     referrers = defaultdict(list)
     for column in single_columns(frames, ["bigint"], with_nulls=False):
-        for parent, key in ids.items():
+        for parent, key in sorted(ids.items()):
             if ids.get(column.table) != column.name and names_parent(column.name, parent, key):
                 referrers[ColumnSet.filled(parent, key)].append(column)
-    if not referrers:
-        return {}
 
     coverage = KeyUsage(frames, referrers).summary(filled="sum(rows)", held="sum(IF(key_rows > 0, rows, 0))")
     covered = coverage.where(f"NOT is_key AND 100 * held >= {MIN_COVERAGE_PCT} * filled").collect()

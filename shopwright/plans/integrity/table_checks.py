@@ -64,7 +64,8 @@ def validate_model(
     ``must_pass``, a failing verdict also raises, so that a scheduled run can stop on it.
     """
     out = output_folder(spark, target, "validation", source)
-    report = out.write("violations", rules.count_violations(open_shop(spark, source), STRICT).coalesce(1))
+    counted = rules.count_violations(open_shop(spark, source), STRICT)
+    report = out.write_summary("violations", counted)
     verdict = report.selectExpr(
         "IF(sum(violations) = 0, 'pass', 'fail') AS verdict",
         "count(*) AS rules",

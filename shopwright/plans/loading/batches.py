@@ -13,7 +13,6 @@ A run that finds a committed load still open first appends whatever is missing o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named
 from shopwright.operators.frames import count_rows, union_all
@@ -119,7 +118,7 @@ def _append(load: Folder, store: Namespace, resuming: bool) -> None:
 
     tables = run_parents_first(load.spark, EXPORT.only(*RECORD_TYPES), append)
     counts = inline_table(load.spark, count_rows(tables).items(), "table_name string, row_count bigint")
-    load.write("row_counts", counts.coalesce(1))
+    load.write_summary("row_counts", counts)
 
 
 def _read_all(loads: list[Folder], name: str, schema: str) -> DataFrame:

@@ -67,7 +67,7 @@ def migrate_model(
         return to_legacy(outputs[table.name][WRITTEN], table)
 
     def write_code_list(table: Table) -> None:
-        tables.replace(table.name, inline_table(spark, table.rows, table.schema).coalesce(1))
+        tables.replace(table.name, inline_table(spark, table.rows, table.schema))
 
     run_together(
         spark,
@@ -79,7 +79,8 @@ def migrate_model(
 
 
 def _create_tables(out: Folder, namespace: str | None) -> Namespace:
-    tables = Namespace.create(out, NORMALIZED, "normalized", namespace)
+    tables = Namespace.open(out, NORMALIZED, "normalized", namespace)
+    tables.create_tables(NORMALIZED)
     out.write_text("schema.sql", tables.script())
     return tables
 
@@ -99,7 +100,7 @@ def _write_outcomes(tables: Namespace, table: Table, triaged: DataFrame) -> dict
 def _verify(tables: Namespace) -> None:
     model = NORMALIZED.without(*NOT_EXPORTED)
     written = {table.name: tables.read(table.name) for table in model.data_tables}
-    report = tables.folder.write("violations", count_violations(written, model).coalesce(1))
+    report = tables.folder.write_summary("violations", count_violations(written, model))
     for table, kind, columns, violations in report.where("violations > 0").collect():
         message = f"{violations} migrated rows of {table} break the {kind} rule on {columns}"
         inherited = kind == "primary_key" or kind == "unique" and (table, columns) in _INHERITED_UNIQUE

@@ -11,7 +11,7 @@ from shopwright.functions.sql import literal, named, recode
 from shopwright.operators.frames import union_all
 from shopwright.operators.skew import lookup
 from shopwright.plans import facts
-from shopwright.runtime import inline_table, run_each
+from shopwright.runtime import inline_table, run_together
 from shopwright.schema.codes import ACTIVE, CUSTOMER_STATUS_IDS, CUSTOMER_STATUSES
 from shopwright.schema.legacy import LEGACY, ORDERS
 from shopwright.schema.normalized import NORMALIZED, column_names
@@ -41,13 +41,14 @@ def extract_customer_status(
     """
     customers = open_shop(spark, source)["tb_cliente"].selectExpr("*", f"{STATUS_ID} AS status_id")
     statuses = NORMALIZED["status_cliente"]
-    tables = {
-        statuses.name: inline_table(spark, statuses.rows, statuses.schema).coalesce(1),
-        "customers": customers.where("status_id IS NOT NULL").drop("status"),
-        "set_aside": customers.where("status_id IS NULL").drop("status_id"),
-    }
+    lookup_rows = inline_table(spark, statuses.rows, statuses.schema)
     out = output_folder(spark, target, "customer-status", source)
-    run_each(spark, tables, lambda name: out.write(name, tables[name]))
+    run_together(
+        spark,
+        lambda: out.write_summary(statuses.name, lookup_rows),
+        lambda: out.write("customers", customers.where("status_id IS NOT NULL").drop("status")),
+        lambda: out.write("set_aside", customers.where("status_id IS NULL").drop("status_id")),
+    )
     return customers.selectExpr(
         "id_cliente AS customer_id",
         "status AS legacy_status",

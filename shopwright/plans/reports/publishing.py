@@ -55,7 +55,7 @@ def publish_reports(spark: SparkSession, source: Source, target: Location | None
     if out.has(_MANIFEST):
         out.write(_MANIFEST, inline_table(spark, [], _MANIFEST_SCHEMA))
     written = run_reports(spark, open_shop(spark, source), out.write)
-    return out.write(_MANIFEST, control_totals(written).coalesce(1))
+    return out.write_summary(_MANIFEST, control_totals(written))
 
 
 def run_reports(

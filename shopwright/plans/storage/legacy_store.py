@@ -28,32 +28,30 @@ def create_legacy_store(
     """
     require_declared_schemas(spark, source, EXPORTED_TABLES)
     out = output_folder(spark, target, "legacy-store", source)
-    store = Namespace.create(out, EXPORT, "legacy", namespace)
-    _copy(source, store, _missing(out, EXPORT) if out.contains(JOURNAL) else EXPORT)
+    to_copy = _missing(out, EXPORT) if out.contains(JOURNAL) else EXPORT
+    store = _fill(out, namespace, EXPORT, source, to_copy)
     return union_all(_measure(name, store.read(name)) for name in EXPORT)
 
 
 def open_store(out: Folder, source: Source, needed: Collection[str], namespace: str | None) -> Namespace:
     """The store in a folder, after copying those needed tables that it doesn't hold yet."""
     missing = _missing(out, needed)
-    require_declared_schemas(out.spark, source, (name for name in missing if name in EXPORTED_TABLES))
-    store = Namespace.create(out, EXPORT, "legacy", namespace)
-    _copy(source, store, missing)
-    return store
+    require_declared_schemas(out.spark, source, set(missing) & set(EXPORTED_TABLES))
+    return _fill(out, namespace, needed, source, missing)
 
 
 def _missing(out: Folder, names: Collection[str]) -> list[str]:
     return [name for name in names if not out.has(name)]
 
 
-def _copy(source: Source, store: Namespace, names: Collection[str]) -> None:
-    spark = store.folder.spark
-    shop = open_shop(spark, source)
-
-    def copy(name: str) -> None:
-        store.replace(name, shop[name].coalesce(1) if EXPORT[name].rows else shop[name])
-
-    run_each(spark, names, copy)
+def _fill(
+    out: Folder, namespace: str | None, tables: Collection[str], source: Source, to_copy: Collection[str]
+) -> Namespace:
+    shop = open_shop(out.spark, source)
+    store = Namespace.open(out, EXPORT, "legacy", namespace)
+    store.create_tables(tables)
+    run_each(out.spark, to_copy, lambda name: store.replace(name, shop[name]))
+    return store
 
 
 def _measure(name: str, rows: DataFrame) -> DataFrame:

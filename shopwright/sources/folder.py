@@ -47,6 +47,10 @@ class Folder:
         self.table(name).fill(frame, partition_by)
         return self.read(name, frame.schema).select(*frame.columns)
 
+    def write_summary(self, name: str, frame: DataFrame) -> DataFrame:
+        """Like :meth:`write`, as one file, for a table whose size doesn't grow with the data."""
+        return self.write(name, frame.coalesce(1))
+
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         frame.write.parquet(self.table(name).path, mode="append", partitionBy=list(partition_by))
 

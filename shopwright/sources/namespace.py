@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from hashlib import sha256
 from urllib.parse import unquote
@@ -39,11 +40,13 @@ class Namespace:
     model: Model
 
     @classmethod
-    def create(cls, folder: Folder, model: Model, prefix: str, name: str | None = None) -> Namespace:
-        """Create whatever is absent of the namespace and its tables, and change nothing else."""
-        namespace = cls(create_namespace(folder, prefix, name), Folder(folder.spark, folder.uri), model)
-        run_each(folder.spark, model, namespace._create_table)
-        return namespace
+    def open(cls, folder: Folder, model: Model, prefix: str, name: str | None = None) -> Namespace:
+        """The folder's namespace, which is created, without tables, if it is absent."""
+        return cls(create_namespace(folder, prefix, name), Folder(folder.spark, folder.uri), model)
+
+    def create_tables(self, tables: Iterable[str]) -> None:
+        """Create those of the tables that are absent, empty, and leave the others as they are."""
+        run_each(self.folder.spark, tables, self._create_table)
 
     def read(self, table: str) -> DataFrame:
         """The table's files as they are now."""
@@ -51,7 +54,8 @@ class Namespace:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return it as read back."""
-        written = self.folder.write(table, self._typed(table, rows))
+        write = self.folder.write_summary if self.model[table].rows else self.folder.write
+        written = write(table, self._typed(table, rows))
         self.folder.spark.catalog.refreshTable(self._identifier(table))
         return written
 

@@ -17,10 +17,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.schema.spec import Column
 from shopwright.sources.folder import Folder
 from shopwright.sources.shop import DECLARED
-from shopwright.schema.legacy import EXPORTED_TABLES
 
 FILES = (*EXPORTED_TABLES, "carga_bruta")
 ISSUED = datetime(2025, 9, 10, 8, 0)
@@ -106,10 +106,14 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that an already collected frame ran with."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def executed_plan(frame: DataFrame) -> str:
-    """The physical plan that the frame ran with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return final_plan(frame)
 
 
 @contextmanager

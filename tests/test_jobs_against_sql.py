@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
 
 from shopwright.jobs import JOBS, duckdb_statements
-from tests.support import as_if_large, bag, duckdb_over, rows_of
+from tests.support import as_if_large, bag, duckdb_over, final_plan, rows_of
 
 STATEMENTS = duckdb_statements()
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "messy as if large", "empty"])
@@ -20,7 +22,9 @@ def outcome(request, spark):
 
     def run(name: str) -> tuple[list[str], list[tuple]]:
         result = JOBS[name](spark, folder)
-        return result.columns, rows_of(result)
+        rows = rows_of(result)
+        assert not UNSCALABLE.search(final_plan(result))
+        return result.columns, rows
 
     with as_if_large(spark) if "large" in request.param else nullcontext(), ThreadPoolExecutor(6) as pool:
         return folder, {name: pool.submit(run, name) for name in STATEMENTS}

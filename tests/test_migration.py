@@ -132,3 +132,12 @@ def test_the_normalized_schema_is_typed_commented_and_left_alone_by_a_rerun(spar
 def test_standard_names_can_be_undone(spark, messy):
     renamed = migration.standardize_names(spark, messy)
     assert bag(renamed.toDF(*PRODUCTS.column_names)) == bag(stored(spark, messy, "produto"))
+
+
+def test_the_status_extraction_sets_unknown_letters_aside(spark, source, target):
+    migration.extract_customer_status(spark, source, target)
+    customers = stored(spark, target, "customers")
+    assert "status" not in customers.columns
+    assert sorted(rows_of(customers, "id_cliente", "status_id")) == [(1, 1), (3, 3), (4, 2)]
+    assert rows_of(stored(spark, target, "set_aside"), "id_cliente", "status") == [(2, "X")]
+    assert stored(spark, target, "status_cliente").count() == 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,8 +18,11 @@ PIECES = 4
 
 
 def deliver(folder: Path, name: str, *pieces: int) -> None:
+    """Add files to a table's folder. Each is hidden from Spark until it is complete."""
     for piece in pieces:
-        write_table(folder / f"{name}.parquet" / f"{piece}.parquet", name, TABLES[name][piece::PIECES])
+        hidden = folder / f"{name}.parquet" / f".{piece}"
+        write_table(hidden, name, TABLES[name][piece::PIECES])
+        hidden.rename(hidden.with_name(f"{piece}.parquet"))
 
 
 def expected(folder: Path, job) -> object:
@@ -63,6 +68,23 @@ def test_payments_wait_for_their_order_and_no_longer(spark, tmp_path, target):
     assert still_waiting and still_waiting.isdisjoint(order["id_pedido"] for order in TABLES["pedido"])
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):
+    source, job = tmp_path / "source", streaming.stream_cancellation_windows
+    (source / "pedido.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, source, target, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for piece in range(2):
+                deliver(source, "pedido", piece)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert bag(running.result()) == expected(source, job)
+
+
 def test_each_record_lands_once_in_its_own_table_with_its_raw_text(spark, messy, target):
     streaming.stream_ingest_feed(spark, messy, target)
     feed = stored(spark, messy, "carga_bruta")
