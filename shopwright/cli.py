@@ -65,8 +65,12 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="folder holding <table>.parquet for each table")
         _add_options(command, job)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print otherwise")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result to a new Parquet folder"
+        )
+        command.add_argument(
+            "--show", metavar="ROWS", type=int, default=50, help="rows to print otherwise"
+        )
     return parser
 
 
@@ -75,4 +79,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         reading = _OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"))
         if parameter.default is not parameter.empty and reading is not None:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+            command.add_argument(
+                flag, default=parameter.default, help="default: %(default)s", **reading
+            )

@@ -33,6 +33,11 @@ def days_between(earlier: str, later: str) -> str:
     return f"datediff({day_of(later)}, {day_of(earlier)})"
 
 
+def months_between(earlier: str, later: str) -> str:
+    """The difference of two dates' calendar months."""
+    return f"(12 * (year({later}) - year({earlier})) + month({later}) - month({earlier}))"
+
+
 def seconds_since_day_of(earlier: str, later: str) -> str:
     """Whole seconds from the midnight that starts the earlier timestamp's day to the later one."""
     return f"CAST({later} - CAST({day_of(earlier)} AS timestamp_ntz) AS bigint)"

@@ -41,7 +41,7 @@ def typed(text: str, column: Column, microseconds: bool = False) -> str:
 
 
 def misfit(text: str, column: Column) -> str:
-    """Why the text does not fit the column: too_long, out_of_range, malformed, or null if it does."""
+    """Why the text doesn't fit the column: too_long, out_of_range or malformed. Null if it does."""
     if column.type == "string":
         too_long = f"char_length({text}) > {column.width}" if column.width else "false"
         return f"IF({too_long}, 'too_long', NULL)"

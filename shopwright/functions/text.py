@@ -15,7 +15,7 @@ _WORD = r"[\p{L}\p{N}]+"
 
 
 def canonical_email(email: str) -> str:
-    """The address without surrounding spaces and with A to Z lower-cased; null if nothing is left."""
+    """The address without surrounding spaces and with A to Z lower-cased; null if it is blank."""
     return f"nullif(translate(trim({email}), '{ascii_uppercase}', '{ascii_lowercase}'), '')"
 
 

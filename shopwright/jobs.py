@@ -22,7 +22,18 @@ from shopwright.plans import (
 )
 from shopwright.plans.takeover import full_cycle
 
-_GROUPS = (storage, loading, discovery, audits, integrity, migration, reports, analytics, predictions, streaming)
+_GROUPS = (
+    storage,
+    loading,
+    discovery,
+    audits,
+    integrity,
+    migration,
+    reports,
+    analytics,
+    predictions,
+    streaming,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     full_cycle.__name__: full_cycle,
@@ -40,6 +51,8 @@ def duckdb_statements() -> dict[str, str]:
 
     def expanded(name: str) -> str:
         template = Template(files[name])
-        return template.safe_substitute({part: expanded(part) for part in template.get_identifiers()})
+        return template.safe_substitute(
+            {part: expanded(part) for part in template.get_identifiers()}
+        )
 
     return {name: expanded(name) for name in JOBS if name in files}

@@ -55,13 +55,15 @@ def frequent_pairs(members: DataFrame, min_support: int, block_size: int = 32) -
     return (
         union_all([counted, _deferred_meetings(described, members)])
         .groupBy(*_PAIR)
-        .agg(*named(together="sum(together)", support_a="max(support_a)", support_b="max(support_b)"))
+        .agg(
+            *named(together="sum(together)", support_a="max(support_a)", support_b="max(support_b)")
+        )
         .where(f"together >= {min_support:d}")
     )
 
 
 def _frequent_items(sized: DataFrame, min_support: int) -> DataFrame:
-    """Each frequent ``item`` with its ``support`` and the large baskets that it has ``deferred``."""
+    """Each frequent ``item`` with its ``support`` and the large baskets it has ``deferred``."""
     place = "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket) AS place"
     deferred = (
         sized.where("size IS NOT NULL")
@@ -80,7 +82,7 @@ def _frequent_items(sized: DataFrame, min_support: int) -> DataFrame:
 
 
 def _proposals(proposing: DataFrame, block_size: int) -> DataFrame:
-    """One row per candidate and proposing basket; ``slack`` bounds what deferred baskets can add."""
+    """One row per candidate and proposing basket; ``slack`` bounds what deferred baskets add."""
     block_counts = (
         proposing.groupBy("basket")
         .agg(*named(blocks=f"ceil(count(*) / {block_size:d})"))
@@ -98,7 +100,9 @@ def _proposals(proposing: DataFrame, block_size: int) -> DataFrame:
     tile = ["basket", "lower_block", "upper_block"]
     across_blocks = (
         split.selectExpr("basket", "block", "held", others)
-        .selectExpr("*", "least(block, other) AS lower_block", "greatest(block, other) AS upper_block")
+        .selectExpr(
+            "*", "least(block, other) AS lower_block", "greatest(block, other) AS upper_block"
+        )
         .repartition(shuffle_partitions(proposing.sparkSession), *tile)
         .groupBy(*tile)
         .agg(*named(sides="collect_list(held)"))

@@ -54,7 +54,8 @@ class Deletion:
         kept = {root.name: self.tables[root.name].join(gone, root.id, "anti")}
         self._remove_children(root, gone, kept)
         return {
-            name: frame.select(*map(quote, self.tables[name].columns)) for name, frame in kept.items()
+            name: frame.select(*map(quote, self.tables[name].columns))
+            for name, frame in kept.items()
         }
 
     def _referring_rows(

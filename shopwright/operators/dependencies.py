@@ -88,12 +88,13 @@ def minimal_keys(tables: Tables) -> DataFrame:
 
     spark = session_of(tables)
     schema = "table_name string, column_names string, width int, counted_rows bigint"
+    table_sizes = inline_table(spark, sizes, "table_name string, size bigint")
     unique_pairs = repetition(tables, _not_refuted(tables, pairs))
     unique_pairs = unique_pairs.where("counted_rows > 0 AND surplus_rows = 0")
     return (
         inline_table(spark, singles, schema)
         .union(unique_pairs.selectExpr("table_name", "column_names", "2", "counted_rows"))
-        .join(F.broadcast(inline_table(spark, sizes, "table_name string, size bigint")), "table_name")
+        .join(F.broadcast(table_sizes), "table_name")
         .selectExpr("* EXCEPT (size)", "counted_rows = size AS primary_candidate")
     )
 
@@ -138,10 +139,12 @@ def near_dependencies(tables: Tables, tolerance: float) -> DataFrame:
         Dependency(table, (first,), second)
         for table, columns in counts.items()
         for (first, given), (second, implied) in permutations(columns.items(), 2)
-        if _says_something(given, implied) and _certain_fixes(given, implied) <= tolerance * given.surplus
+        if _says_something(given, implied)
+        and _certain_fixes(given, implied) <= tolerance * given.surplus
     ]
+    estimates = distinct_estimates(tables, [candidate.column_set for candidate in candidates])
     shortlist = []
-    for row in distinct_estimates(tables, [candidate.column_set for candidate in candidates]).collect():
+    for row in estimates.collect():
         candidate = candidates[row.set_id]
         given = counts[candidate.table][candidate.determinant[0]]
         extra_pairs = _SURE_SHARE_OF_ESTIMATE * row.distinct_estimate - given.distinct_count
@@ -159,13 +162,13 @@ def _not_refuted(tables: Tables, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
     """
     cells = stack(tables, sets)
     probed = cells.where(f"xxhash64({', '.join(cells.columns)}) BETWEEN 0 AND {_PROBED_HASHES}")
-    repeating = probed.groupBy(*cells.columns).count().where("count > 1").select("set_id").distinct()
-    refuted = {row.set_id for row in repeating.collect()}
+    repeats = probed.groupBy(*cells.columns).count().where("count > 1")
+    refuted = {row.set_id for row in repeats.select("set_id").distinct().collect()}
     return [column_set for set_id, column_set in enumerate(sets) if set_id not in refuted]
 
 
 def _says_something(determinant: Frequencies, dependent: Frequencies) -> bool:
-    """False where a dependency would hold trivially: on a near-key, or with a near-constant column."""
+    """False where a dependency would be trivial: on a near-key, or with a near-constant column."""
     return (
         determinant.distinct_count > 1
         and determinant.surplus > _MIN_REPEATED_SHARE * determinant.filled

@@ -17,5 +17,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The row count of every table, taken in one job."""
-    names = union_all(frame.selectExpr(f"{literal(name)} AS name") for name, frame in tables.items())
+    names = union_all(
+        frame.selectExpr(f"{literal(name)} AS name") for name, frame in tables.items()
+    )
     return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())

@@ -7,7 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shopwright.functions.sql import named
-from shopwright.operators.stacking import ColumnSet, Tables, packed_counts, per_set, session_of, stack
+from shopwright.operators.stacking import (
+    ColumnSet,
+    Tables,
+    packed_counts,
+    per_set,
+    session_of,
+    stack,
+)
 from shopwright.runtime import inline_table
 
 
@@ -48,7 +55,9 @@ class KeyUsage:
             (set_id, member.table, member.name, key.table, role == 0)
             for set_id, (key, member, role) in enumerate(self._members)
         ]
-        schema = "set_id int, table_name string, column_name string, key_table string, is_key boolean"
+        schema = (
+            "set_id int, table_name string, column_name string, key_table string, is_key boolean"
+        )
         return inline_table(session_of(self._tables), rows, schema)
 
     def summary(self, **aggregates: str) -> DataFrame:
@@ -69,7 +78,9 @@ def overlaps_with_keys(tables: Tables, columns: Sequence[ColumnSet]) -> DataFram
     masks = packed_counts(tables, columns).selectExpr(
         "block", "struct(set_id, mask, rows <=> bit_count(mask) AS clean) AS held"
     )
-    partners = "filter(holders, p -> p.set_id = child.set_id OR p.clean AND p.mask & child.mask != 0)"
+    partners = (
+        "filter(holders, p -> p.set_id = child.set_id OR p.clean AND p.mask & child.mask != 0)"
+    )
     return (
         masks.groupBy("block")
         .agg(*named(holders="collect_list(held)"))

@@ -29,7 +29,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> st
     vector = f"array({', '.join(f'double({feature})' for feature in features)})"
     cells = examples.groupBy(*named(features=vector, label=f"double({label})"))
     cells = materialize(cells.agg(*named(weight="double(count(*))")), "examples")
-    positives, seen = (n or 0.0 for n in cells.selectExpr("sum(label * weight)", "sum(weight)").first())
+    sums = cells.selectExpr("sum(label * weight) AS positives", "sum(weight) AS seen")
+    positives, seen = sums.fillna(0).first()
     if positives in (0.0, seen):
         return literal((positives + 1) / (seen + 2))
 
@@ -47,9 +48,8 @@ def binary_quality(scored: DataFrame, label: str, probability: str) -> DataFrame
 
     The area is taken over ten thousand bins of probability, and is null unless both outcomes occur.
     """
-    bins = scored.groupBy(*named(bin=f"floor({probability} * {_ROC_BINS})")).agg(
-        *named(yes=f"count_if({label})", no=f"count_if(NOT {label})", expected=f"sum({probability})")
-    )
+    sums = named(yes=f"count_if({label})", no=f"count_if(NOT {label})", sum=f"sum({probability})")
+    bins = scored.groupBy(*named(bin=f"floor({probability} * {_ROC_BINS})")).agg(*sums)
     positives = negatives = 0
     predicted = concordant = 0.0
     for _, yes, no, expected in sorted(bins.collect()):

@@ -49,15 +49,12 @@ def classify_leave_one_out(documents: DataFrame, smoothing: float = 0.1) -> Data
     )
     vocabulary = tokens.selectExpr("count(DISTINCT word)").scalar()
     dilution = f"length * ln(label_words - {own} * length + {alpha} * vocabulary)"
+    odds = "aggregate(scored, 0D, (so_far, one) -> so_far + exp(one.score - scored[0].score))"
     return (
         lookup(evidence, per_label, "label", "inner", spread_by="id")
         .withColumn("vocabulary", vocabulary)
         .selectExpr("id", "label", f"support / {_UNITS} - {dilution} AS score")
         .groupBy("id")
         .agg(*named(scored="sort_array(collect_list(struct(score, label)), false)"))
-        .selectExpr(
-            "id",
-            "scored[0].label AS suggestion",
-            "1 / aggregate(scored, 0D, (odds, one) -> odds + exp(one.score - scored[0].score)) AS confidence",
-        )
+        .selectExpr("id", "scored[0].label AS suggestion", f"1 / {odds} AS confidence")
     )

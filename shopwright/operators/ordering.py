@@ -41,7 +41,7 @@ def running_total(
     Tied rows share a range, so collapse heavy ties first. The sum restarts for each value of the
     ``within`` columns, which must be non-null and come from a small fixed set.
     """
-    ranged = rows.repartitionByRange(*within, order).selectExpr("*", "spark_partition_id() AS _range")
+    ranged = rows.repartitionByRange(*within, order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
     group = [*within, "_range"]
     totals = ranged.groupBy(*group).agg(*named(_before=f"coalesce(sum({value}), 0)"))

@@ -125,14 +125,19 @@ def listed_values(tables: Tables, columns: list[ColumnSet]) -> DataFrame:
         _with_all_slots(value_counts(tables, columns))
         .join(F.broadcast(set_names(tables, columns)), "set_id")
         .selectExpr(
-            "table_name", "column_name", "coalesce(text_0, string(integer_0)) AS value", "rows AS row_count"
+            "table_name",
+            "column_name",
+            "coalesce(text_0, string(integer_0)) AS value",
+            "rows AS row_count",
         )
     )
 
 
 def _with_all_slots(counts: DataFrame) -> DataFrame:
     """Add a null column for each family of types that none of the stacked columns has."""
-    absent = {slot: f"CAST(NULL AS {t})" for slot, t in _OTHER_SLOTS.items() if slot not in counts.columns}
+    absent = {
+        slot: f"CAST(NULL AS {t})" for slot, t in _OTHER_SLOTS.items() if slot not in counts.columns
+    }
     return counts.select("*", *named(**absent))
 
 

@@ -147,4 +147,6 @@ def _key_usage(tables: Tables, model: Model) -> KeyUsage:
 def _with_code_lists(tables: Tables, model: Model) -> Tables:
     frames = {table.name: tables[table.name] for table in model.data_tables}
     spark = session_of(frames)
-    return frames | {table.name: inline_table(spark, table.rows, table.schema) for table in model.code_lists}
+    return frames | {
+        table.name: inline_table(spark, table.rows, table.schema) for table in model.code_lists
+    }

@@ -57,7 +57,9 @@ def heavy_hitters(
         raise ValueError("expected 0 < tolerance < share <= 1")
     tracked = ceil(8 / tolerance)
     threshold = share - tolerance / 2
-    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {ceil(2 / threshold)})"
+    leaders = (
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {ceil(2 / threshold)})"
+    )
     return (
         _in_lanes(stack(tables, columns))
         .agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(integer_0, {tracked})"))

@@ -95,10 +95,15 @@ def packed_counts(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     shuffle. Scattered ones cost what they would cost anyway.
     """
     cells = stack(tables, sets)
-    bit = "shiftleft(1L, int(integer_0 & 63))"
+    contents = named(
+        mask="bit_or(shiftleft(1L, int(integer_0 & 63)))",
+        rows="count(*)",
+        low="min(integer_0)",
+        high="max(integer_0)",
+    )
     return (
         cells.groupBy(*cells.drop("integer_0").columns, *named(block="shiftright(integer_0, 6)"))
-        .agg(*named(mask=f"bit_or({bit})", rows="count(*)", low="min(integer_0)", high="max(integer_0)"))
+        .agg(*contents)
         .selectExpr("*", "coalesce(bit_count(mask), 1) AS distinct_values")
     )
 

@@ -61,16 +61,19 @@ def suggest_rules(tables: Tables, min_support: float, min_unique_support: float)
 
 
 def _supported(rules: DataFrame, support: float) -> DataFrame:
-    return rules.where(f"checked_rows > 0 AND checked_rows - violations >= {support} * checked_rows")
+    return rules.where(
+        f"checked_rows > 0 AND checked_rows - violations >= {support} * checked_rows"
+    )
 
 
 def _codes(tables: Tables, counts: _Counts) -> dict[str, dict[str, list[str]]]:
     """By table and column, the common values of each column that repeats a few different ones."""
-    small = [
-        column
-        for column in single_columns(tables, CODE_TYPES, with_nulls=False)
-        if (found := counts[column.table][column.name]).surplus and found.distinct_count <= _MAX_CODES
-    ]
+
+    def is_coded(column: ColumnSet) -> bool:
+        found = counts[column.table][column.name]
+        return found.surplus > 0 and found.distinct_count <= _MAX_CODES
+
+    small = list(filter(is_coded, single_columns(tables, CODE_TYPES, with_nulls=False)))
     common: dict[str, dict[str, list[str]]] = {table: defaultdict(list) for table in tables}
     for table, column, value, rows in listed_values(tables, small).collect():
         if rows >= _MIN_CODE_SHARE * counts[table][column].filled:
@@ -89,7 +92,8 @@ def _candidates(
     for name, data_type in types.items():
         yield _Candidate("not_null", (name,), f"{quote(name)} IS NOT NULL")
         if name in codes:
-            yield _domain(name, sorted(codes[name] if data_type == "string" else map(int, codes[name])))
+            values = codes[name] if data_type == "string" else map(int, codes[name])
+            yield _domain(name, sorted(values))
         if data_type.startswith(_QUANTITY_TYPES):
             yield _Candidate("range", (name,), positive(name).predicate)
             yield _Candidate("range", (name,), not_negative(name).predicate)
@@ -113,15 +117,12 @@ def _domain(name: str, values: list) -> _Candidate:
 
 def _measure(table: str, frame: DataFrame, candidates: list[_Candidate]) -> DataFrame:
     """Count all of a table's candidates in one scan. Rows where a condition is null don't count."""
-    counts = frame.selectExpr(
-        *(f"count({candidate.rule}) AS checked_{i}" for i, candidate in enumerate(candidates)),
-        *(f"count_if(NOT ({candidate.rule})) AS broken_{i}" for i, candidate in enumerate(candidates)),
-    )
-    rows = (
-        (*map(literal, (table, kind, ",".join(columns), rule)), f"checked_{i}", f"broken_{i}", str(i))
-        for i, (kind, columns, rule) in enumerate(candidates)
-    )
-    return counts.selectExpr(unpivot(rows, (*_COLUMNS, "place")))
+    counts, rows = [], []
+    for place, (kind, columns, rule) in enumerate(candidates):
+        counts += [f"count({rule}) AS checked_{place}", f"count_if(NOT ({rule})) AS broken_{place}"]
+        labels = map(literal, (table, kind, ",".join(columns), rule))
+        rows.append((*labels, f"checked_{place}", f"broken_{place}", literal(place)))
+    return frame.selectExpr(*counts).selectExpr(unpivot(rows, (*_COLUMNS, "place")))
 
 
 def _unique_rules(tables: Tables, counts: _Counts, support: float) -> DataFrame:

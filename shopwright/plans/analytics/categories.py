@@ -21,8 +21,8 @@ def category_best_sellers(spark: SparkSession, source: Source, limit: int = 10)
     units, and a leader's place by revenue is a count of the products that aren't behind it.
     """
     shop = open_shop(spark, source)
-    sales = facts.with_category(facts.product_sales(shop, "categoria_id"), shop, "inner", "product_id")
-    sales = materialize(sales, "product-sales")
+    sales = facts.product_sales(shop, "categoria_id")
+    sales = materialize(facts.with_category(sales, shop, "inner", "product_id"), "product-sales")
     by_units = "row_number() OVER (PARTITION BY category ORDER BY units_sold DESC, product_id)"
     leaders = sales.selectExpr("*", f"{by_units} AS units_rank").where(f"units_rank <= {limit:d}")
 
@@ -82,7 +82,9 @@ def category_subtree_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
     # Revenue adds up, so it is summed per category before it climbs. Distinct orders don't.
     own = per_order.groupBy("node").agg(*named(revenue="sum(revenue)"))
-    members = tree.join(own, "node", "left").selectExpr("explode(line) AS category_id", "node", "revenue")
+    members = tree.join(own, "node", "left").selectExpr(
+        "explode(line) AS category_id", "node", "revenue"
+    )
     orders = (
         lookup(per_order, tree, "node", "inner", spread_by="pedido_id")
         .selectExpr("explode(line) AS category_id", "pedido_id")

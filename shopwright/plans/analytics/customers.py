@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.functions.dates import month_of, seconds_since_day_of
+from shopwright.functions.dates import month_of, months_between, seconds_since_day_of
 from shopwright.functions.money import percent, total
 from shopwright.functions.sql import is_in, named
 from shopwright.operators.sketches import distinct_sketch
@@ -16,7 +16,10 @@ from shopwright.sources.shop import Source, open_shop
 
 
 def customer_activity(
-    spark: SparkSession, source: Source, months: int = facts.CHURN_MONTHS, as_of: datetime | None = None
+    spark: SparkSession,
+    source: Source,
+    months: int = facts.CHURN_MONTHS,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Recency, frequency and spend of every customer, with idle time and the churn flag.
 
@@ -25,9 +28,7 @@ def customer_activity(
     """
     shop = open_shop(spark, source)
     history = (
-        shop["pedido"]
-        .withColumnRenamed("id_pedido", "pedido_id")
-        .join(facts.order_revenue(shop["item_pedido"]), "pedido_id", "left")
+        facts.orders_with_revenue(shop)
         .groupBy(*named(id_cliente="cliente_id"))
         .agg(
             *named(
@@ -68,7 +69,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(active_customers="count(*)"))
         .selectExpr(
             "cohort_month",
-            "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since",
+            f"{months_between('cohort_month', 'month')} AS months_since",
             "active_customers",
             "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size",
         )

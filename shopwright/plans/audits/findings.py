@@ -16,7 +16,9 @@ from shopwright.sources.shop import Shop, Source, open_shop
 _DRIFTED = "preco_unitario != preco_venda"
 
 
-def audit_findings(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def audit_findings(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Measure six weaknesses of the legacy model, and write the summary.
 
     They are: line prices that differ from the list price, orders with several coupons, repeat
@@ -47,20 +49,27 @@ def audit_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     lines = shop["item_pedido"]
-    orders = shop["pedido"].selectExpr("id_pedido AS pedido_id", "cliente_id", "dt_pedido AS happened_at")
+    orders = shop["pedido"].selectExpr(
+        "id_pedido AS pedido_id", "cliente_id", "dt_pedido AS happened_at"
+    )
     sales = lookup(lines, orders.drop("cliente_id"), "pedido_id", "inner", spread_by="id_item")
     reviews = shop["avaliacao_produto"].withColumnRenamed("dt_avaliacao", "happened_at")
     signups = shop["tb_cliente"].selectExpr("id_cliente AS cliente_id", "dt_cadastro")
     listings = facts.products(shop, "dt_cadastro")
     events = {
         "order_before_signup": lookup(orders, signups, "cliente_id", spread_by="pedido_id"),
-        "sale_before_listing": lookup(sales, listings, "produto_id", spread_by="id_item", keys_from=lines),
+        "sale_before_listing": lookup(
+            sales, listings, "produto_id", spread_by="id_item", keys_from=lines
+        ),
         "review_before_signup": lookup(reviews, signups, "cliente_id", spread_by="id_avaliacao"),
         "review_before_listing": lookup(reviews, listings, "produto_id", spread_by="id_avaliacao"),
     }
     both_dated = all_set(["happened_at", "dt_cadastro"])
     return _summary(
-        [_finding(name, rows.where(both_dated), "happened_at < dt_cadastro") for name, rows in events.items()]
+        [
+            _finding(name, rows.where(both_dated), "happened_at < dt_cadastro")
+            for name, rows in events.items()
+        ]
     )
 
 
@@ -97,7 +106,9 @@ def _price_points(shop: Shop) -> DataFrame:
         *named(lines="count(*)", units="sum(quantidade)")
     )
     prices = facts.products(shop, "preco_venda")
-    return lookup(points, prices, "produto_id", "inner", spread_by="preco_unitario", keys_from=lines)
+    return lookup(
+        points, prices, "produto_id", "inner", spread_by="preco_unitario", keys_from=lines
+    )
 
 
 def _finding(name: str, rows: DataFrame, affected: str, weight: str = "1L") -> DataFrame:

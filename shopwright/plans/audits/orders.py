@@ -95,7 +95,9 @@ def audit_delivery_addresses(spark: SparkSession, source: Source) -> DataFrame:
     orders = shop["pedido"].selectExpr(
         "id_pedido AS order_id", "cliente_id AS customer_id", "endereco_entrega_id AS address_id"
     )
-    owners = shop["endereco_cliente"].selectExpr("id_endereco AS address_id", "cliente_id AS owner_id")
+    owners = shop["endereco_cliente"].selectExpr(
+        "id_endereco AS address_id", "cliente_id AS owner_id"
+    )
     return (
         lookup(orders, owners, "address_id", spread_by="order_id")
         .where("owner_id IS DISTINCT FROM customer_id")
@@ -111,9 +113,7 @@ def audit_delivery_addresses(spark: SparkSession, source: Source) -> DataFrame:
 
 def _with_amount_due(shop: Shop) -> DataFrame:
     return (
-        shop["pedido"]
-        .withColumnRenamed("id_pedido", "pedido_id")
-        .join(facts.order_revenue(shop["item_pedido"]), "pedido_id", "left")
+        facts.orders_with_revenue(shop)
         .selectExpr(
             "pedido_id",
             "status_id",

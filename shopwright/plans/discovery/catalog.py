@@ -88,14 +88,20 @@ def infer_model(frames: Tables) -> Model:
     return Model(table(name, dict(frame.dtypes)) for name, frame in frames.items())
 
 
-def _two_column_keys(frames: Tables, filled: set[tuple], ids: Mapping[str, str]) -> dict[str, tuple]:
+def _two_column_keys(
+    frames: Tables, filled: set[tuple], ids: Mapping[str, str]
+) -> dict[str, tuple]:
     candidates = {
         name: tuple(frame.columns[:2])
         for name, frame in frames.items()
         if name not in ids and all((name, column) in filled for column in frame.columns[:2])
     }
     measured = repetition(frames, [ColumnSet(*candidate) for candidate in candidates.items()])
-    return {row.table_name: candidates[row.table_name] for row in measured.collect() if not row.surplus_rows}
+    return {
+        row.table_name: candidates[row.table_name]
+        for row in measured.collect()
+        if not row.surplus_rows
+    }
 
 
 def _foreign_keys(frames: Tables, ids: Mapping[str, str]) -> dict[tuple[str, str], str]:
@@ -109,7 +115,9 @@ def _foreign_keys(frames: Tables, ids: Mapping[str, str]) -> dict[tuple[str, str
             if ids.get(column.table) != column.name and names_parent(column.name, parent, key):
                 referrers[ColumnSet.filled(parent, key)].append(column)
 
-    coverage = KeyUsage(frames, referrers).summary(filled="sum(rows)", held="sum(IF(key_rows > 0, rows, 0))")
+    coverage = KeyUsage(frames, referrers).summary(
+        filled="sum(rows)", held="sum(IF(key_rows > 0, rows, 0))"
+    )
     covered = coverage.where(f"NOT is_key AND 100 * held >= {MIN_COVERAGE_PCT} * filled").collect()
     parents: dict[tuple[str, str], str] = {}
     for link in sorted(covered, key=lambda link: (-link.held, link.key_table)):

@@ -22,7 +22,9 @@ def table_row_counts(
     """The first look at an export: each table's numbers of rows and columns."""
     return union_all(
         frame.selectExpr(
-            f"{literal(name)} AS table_name", "count(*) AS row_count", f"{len(frame.columns)} AS column_count"
+            f"{literal(name)} AS table_name",
+            "count(*) AS row_count",
+            f"{len(frame.columns)} AS column_count",
         )
         for name, frame in open_undocumented(spark, source, tables).items()
     )
@@ -47,7 +49,8 @@ def approx_column_distincts(
     """
     frames = open_undocumented(spark, source, tables)
     columns = single_columns(frames, with_nulls=False)
-    return set_names(frames, columns).join(distinct_estimates(frames, columns), "set_id", "left").selectExpr(
+    estimates = distinct_estimates(frames, columns)
+    return set_names(frames, columns).join(estimates, "set_id", "left").selectExpr(
         "table_name",
         "column_name",
         "coalesce(row_count, 0) AS non_null_count",
@@ -56,7 +59,10 @@ def approx_column_distincts(
 
 
 def discover_code_columns(
-    spark: SparkSession, source: Source, tables: Sequence[str] = EXPORTED_TABLES, max_values: int = 12
+    spark: SparkSession,
+    source: Source,
+    tables: Sequence[str] = EXPORTED_TABLES,
+    max_values: int = 12,
 ) -> DataFrame:
     """The values and row counts of text and integer columns that hold only a few different ones.
 

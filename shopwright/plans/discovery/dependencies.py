@@ -57,7 +57,10 @@ def check_dependencies(
 
 
 def discover_dependencies(
-    spark: SparkSession, source: Source, tables: Sequence[str] = EXPORTED_TABLES, tolerance: float = 0.02
+    spark: SparkSession,
+    source: Source,
+    tables: Sequence[str] = EXPORTED_TABLES,
+    tolerance: float = 0.02,
 ) -> DataFrame:
     """Find the non-key columns that decide another column, but for a few rows.
 

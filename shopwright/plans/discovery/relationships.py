@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,23 +43,11 @@ def discover_foreign_keys(
     """
     frames = open_undocumented(spark, source, tables)
     columns = single_columns(frames, ["bigint"])
-    pairs = inline_table(
-        spark,
-        [
-            (
-                *(child_id, parent_id, child.table, child.name, parent.table, parent.name),
-                child.name.split("_")[0] != "id" and names_parent(child.name, parent.table, parent.name),
-            )
-            for (child_id, child), (parent_id, parent) in product(enumerate(columns), repeat=2)
-        ],
-        """child_id int, parent_id int, child_table string, child_column string,
-           parent_table string, parent_column string, name_match boolean""",
-    )
     best_first = "matched_values DESC, name_match DESC, parent_table, parent_column"
     return (
         overlaps_with_keys(frames, columns)
         .where(f"100 * matched_values >= {MIN_COVERAGE_PCT} * distinct_values")
-        .join(F.broadcast(pairs), ["child_id", "parent_id"])
+        .join(F.broadcast(_column_pairs(spark, columns)), ["child_id", "parent_id"])
         .selectExpr(
             "child_table",
             "child_column",
@@ -73,7 +61,9 @@ def discover_foreign_keys(
     )
 
 
-def approx_reference_coverage(spark: SparkSession, source: Source, sample_size: int = 4096) -> DataFrame:
+def approx_reference_coverage(
+    spark: SparkSession, source: Source, sample_size: int = 4096
+) -> DataFrame:
     """Estimate the share of each id column's distinct values that lies in each declared key.
 
     This shortlists foreign keys without shuffling any table. With the default sample, the standard
@@ -105,3 +95,14 @@ def approx_heavy_keys(
     shop = open_shop(spark, source)
     frames = {column.table: shop[column.table] for column in _BUSY_COLUMNS}
     return heavy_hitters(frames, _BUSY_COLUMNS, share, tolerance)
+
+
+def _column_pairs(spark: SparkSession, columns: Sequence[ColumnSet]) -> DataFrame:
+    """The names behind each child and parent id, and whether those names agree."""
+    rows = []
+    for (child_id, child), (parent_id, key) in permutations(enumerate(columns), 2):
+        agree = child.name.split("_")[0] != "id" and names_parent(child.name, key.table, key.name)
+        rows.append((child_id, parent_id, child.table, child.name, key.table, key.name, agree))
+    schema = """child_id int, parent_id int, child_table string, child_column string,
+                parent_table string, parent_column string, name_match boolean"""
+    return inline_table(spark, rows, schema)

@@ -29,10 +29,13 @@ REVIEW_PAIR = ("cliente_id", "produto_id")
 REVIEW_RECENCY = ("dt_avaliacao", "id_avaliacao")
 
 
+def orders(shop: Shop) -> DataFrame:
+    """The orders, with their id named ``pedido_id`` for joining."""
+    return shop["pedido"].withColumnRenamed("id_pedido", "pedido_id")
+
+
 def orders_in(shop: Shop, statuses: Iterable[int]) -> DataFrame:
-    """The orders with one of the statuses, with their id named ``pedido_id`` for joining."""
-    orders = shop["pedido"].where(is_in("status_id", statuses))
-    return orders.withColumnRenamed("id_pedido", "pedido_id")
+    return orders(shop).where(is_in("status_id", statuses))
 
 
 def products(shop: Shop, *columns: str) -> DataFrame:
@@ -46,6 +49,11 @@ def order_revenue(lines: DataFrame) -> DataFrame:
     return lines.groupBy("pedido_id").agg(*sums)
 
 
+def orders_with_revenue(shop: Shop) -> DataFrame:
+    """All orders with their ``line_count`` and ``revenue``, which are null without lines."""
+    return orders(shop).join(order_revenue(shop["item_pedido"]), "pedido_id", "left")
+
+
 def order_months(shop: Shop, statuses: Iterable[int] = PAID) -> DataFrame:
     """The ``month`` of each ``pedido_id`` with one of the statuses; null if it is undated."""
     return orders_in(shop, statuses).selectExpr("pedido_id", f"{month_of('dt_pedido')} AS month")
@@ -61,14 +69,16 @@ def revenue_by_month(shop: Shop, statuses: Iterable[int] = PAID) -> DataFrame:
     )
 
 
-def sold_lines(shop: Shop, *product_columns: str, statuses: Iterable[int] = NOT_CANCELLED) -> DataFrame:
+def sold_lines(
+    shop: Shop, *product_columns: str, statuses: Iterable[int] = NOT_CANCELLED
+) -> DataFrame:
     """The lines of orders with one of the statuses.
 
     With ``product_columns``, only lines of existing products, with those columns attached.
     """
     lines = shop["item_pedido"]
-    orders = orders_in(shop, statuses).select("pedido_id")
-    sold = lookup(lines, orders, "pedido_id", "semi", spread_by="id_item")
+    counted = orders_in(shop, statuses).select("pedido_id")
+    sold = lookup(lines, counted, "pedido_id", "semi", spread_by="id_item")
     if not product_columns:
         return sold
     details = products(shop, *product_columns)
@@ -137,5 +147,5 @@ def today(shop: Shop, as_of: datetime | None = None) -> Column:
 
 
 def at_risk(months: int) -> str:
-    """Whether an active customer's ``last_order_at`` lies more than some months before ``today``."""
+    """Whether an active customer's ``last_order_at`` lies over some months before ``today``."""
     return f"status = {literal(ACTIVE)} AND last_order_at < {months_before('today', months)}"

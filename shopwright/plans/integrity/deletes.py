@@ -1,6 +1,7 @@
 """Purges that follow the normalized model's cascades and never leave an orphan behind.
 
-The source stays untouched. The target gets the ``verdicts`` and the tables without the deleted rows.
+The source stays untouched. The target gets the ``verdicts`` and the tables without the deleted
+rows.
 """
 
 from __future__ import annotations

@@ -17,11 +17,12 @@ _RECORD = ("id_registro AS record_id", "tabela AS table_name")
 def check_required(spark: SparkSession, source: Source) -> DataFrame:
     """Each required value that a readable raw record lacks, as absent or as an explicit null."""
     records = feed.readable(open_shop(spark, source)["carga_bruta"])
-    return records.selectExpr(*_RECORD, f"inline({feed.flaws(feed.lacking)})").drop("value").distinct()
+    lacks = records.selectExpr(*_RECORD, f"inline({feed.flaws(feed.lacking)})")
+    return lacks.drop("value").distinct()
 
 
 def check_types(spark: SparkSession, source: Source) -> DataFrame:
-    """The unreadable raw records, and each value that fails its column's type, width or precision."""
+    """The unreadable raw records, and each value that fails its type, width or precision."""
     records = feed.parse(open_shop(spark, source)["carga_bruta"])
     return records.selectExpr(*_RECORD, f"inline({feed.flaws(feed.unfitting)})").distinct()
 
@@ -37,8 +38,9 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
         shop["pedido"].selectExpr(order, "id_pedido AS pedido_id"),
         shop["pedido_cupom"].selectExpr(use, "pedido_id", "cupom_id"),
     ]
+    new_orders = feed.readable(shop["carga_bruta"], "pedido")
     offered = [
-        feed.readable(shop["carga_bruta"], "pedido").selectExpr(order, "pedido_id", "id_registro").distinct(),
+        new_orders.selectExpr(order, "pedido_id", "id_registro").distinct(),
         coupon_offers(shop).selectExpr(use, "*"),
     ]
     incomplete = "pedido_id IS NULL OR table_name = 'pedido_cupom' AND cupom_id IS NULL"

@@ -34,7 +34,9 @@ def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored number that breaks a sign or range rule of the normalized model. Null passes."""
     shop = open_shop(spark, source)
     return union_all(
-        _out_of_range(shop[table.name], table) for table in STRICT.data_tables if _range_rules(table)
+        _out_of_range(shop[table.name], table)
+        for table in STRICT.data_tables
+        if _range_rules(table)
     )
 
 
@@ -85,7 +87,10 @@ def _range_rules(table: Table) -> list[rules.RowRule]:
 def _out_of_range(rows: DataFrame, table: Table) -> DataFrame:
     ranges = _range_rules(table)
     cells = (
-        (literal(rule.column_names), f"CAST(IF({rule.broken}, {rule.column_names}, NULL) AS decimal(12,2))")
+        (
+            literal(rule.column_names),
+            f"CAST(IF({rule.broken}, {rule.column_names}, NULL) AS decimal(12,2))",
+        )
         for rule in ranges
     )
     return (

@@ -8,11 +8,8 @@ from shopwright.plans.loading.derivations import (
     resolve_keys,
     snapshot_prices,
 )
-from shopwright.plans.loading.merges import (
-    insert_coupon_uses_if_absent,
-    refresh_monthly_revenue,
-    upsert_reviews,
-)
+from shopwright.plans.loading.merges import insert_coupon_uses_if_absent, upsert_reviews
+from shopwright.plans.loading.revenue_refresh import refresh_monthly_revenue
 
 __all__ = [
     "load_batches",

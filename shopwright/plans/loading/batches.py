@@ -28,14 +28,19 @@ from shopwright.schema.spec import Table
 from shopwright.sources.feed import RECORD_TYPES
 from shopwright.sources.folder import Folder, Location, output_folder
 from shopwright.sources.namespace import Namespace
-from shopwright.sources.shop import Source, open_shop
+from shopwright.sources.shop import Shop, Source, open_shop
 
 _NEEDED_TABLES = {*RECORD_TYPES, *(table for table, _ in LABEL_COLUMNS.values())}
-_BATCHES = "batch_id bigint, records bigint, faulty_records bigint, loaded boolean, rows_written bigint"
+_BATCHES = (
+    "batch_id bigint, records bigint, faulty_records bigint, loaded boolean, rows_written bigint"
+)
 
 
 def load_batches(
-    spark: SparkSession, source: Source, target: Location | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Load the raw feed into the legacy store at ``target``, and report on every batch.
 
@@ -55,7 +60,8 @@ def load_batches(
 
     records = open_shop(spark, source)["carga_bruta"].distinct()
     if loads:
-        records = records.join(_read_all(loads, "records", "id_registro bigint"), "id_registro", "anti")
+        judged = _read_all(loads, "records", "id_registro bigint")
+        records = records.join(judged, "id_registro", "anti")
     if not loads or not records.isEmpty():
         load = journal / f"{len(loads):06d}"
         _stage(load, records, store, earlier=loads)
@@ -65,28 +71,19 @@ def load_batches(
 
 
 def _stage(load: Folder, records: DataFrame, store: Namespace, earlier: list[Folder]) -> None:
-    spark = load.spark
-    stored = open_shop(spark, store.folder.path)
+    """Write a load's journal up to its commit."""
+    stored = open_shop(load.spark, store.folder.path)
     parsed = load.write("records", parse_records(records))
     verdicts = judge(parsed, stored)
-    verdicts = materialize(_refuse_latecomers(verdicts, parsed, earlier) if earlier else verdicts, "verdicts")
-    refused = verdicts.where("faulty").select("lote_id").distinct()
-
-    def quarantine() -> None:
-        held = lookup(verdicts, refused, "lote_id", "semi", spread_by="id_registro")
-        held = parsed.join(held.select("id_registro", "conflicts"), "id_registro")
-        load.write("quarantine", held.selectExpr(*RAW_FEED.column_names, "flaws || conflicts AS reasons"))
-
-    def finish_rows() -> dict[str, DataFrame]:
-        accepted = lookup(verdicts, refused, "lote_id", "anti", spread_by="id_registro")
-        accepted = materialize(with_new_ids(accepted.drop("faulty", "conflicts"), stored), "accepted")
-        return run_each(
-            spark,
-            RECORD_TYPES,
-            lambda table: load.write(f"rows/{table}", new_rows(table, accepted, parsed, stored)),
-        )
+    if earlier:
+        verdicts = _refuse_latecomers(verdicts, parsed, earlier)
+    verdicts = materialize(verdicts, "verdicts")
+    _, staged = run_together(
+        load.spark,
+        lambda: _write_quarantine(load, parsed, verdicts),
+        lambda: _write_rows(load, parsed, verdicts, stored),
+    )
 
-    _, staged = run_together(spark, quarantine, finish_rows)
     written = [rows.selectExpr("lote_id", "true AS written") for rows in staged.values()]
     counts = named(
         records="count(faulty)",
@@ -98,6 +95,31 @@ def _stage(load: Folder, records: DataFrame, store: Namespace, earlier: list[Fol
     load.write("batches", per_batch.agg(*counts).withColumnRenamed("lote_id", "batch_id"))
 
 
+def _of_batches(verdicts: DataFrame, refused: bool) -> DataFrame:
+    """The verdicts of the batches that have a faulty record, or of those that have none."""
+    faulty = verdicts.where("faulty").select("lote_id").distinct()
+    how = "semi" if refused else "anti"
+    return lookup(verdicts, faulty, "lote_id", how, spread_by="id_registro")
+
+
+def _write_quarantine(load: Folder, parsed: DataFrame, verdicts: DataFrame) -> None:
+    refused = _of_batches(verdicts, refused=True).select("id_registro", "conflicts")
+    columns = (*RAW_FEED.column_names, "concat(flaws, conflicts) AS reasons")
+    load.write("quarantine", parsed.join(refused, "id_registro").selectExpr(*columns))
+
+
+def _write_rows(
+    load: Folder, parsed: DataFrame, verdicts: DataFrame, stored: Shop
+) -> dict[str, DataFrame]:
+    accepted = _of_batches(verdicts, refused=False).drop("faulty", "conflicts")
+    accepted = materialize(with_new_ids(accepted, stored), "accepted")
+
+    def write(table: str) -> DataFrame:
+        return load.write(f"rows/{table}", new_rows(table, accepted, parsed, stored))
+
+    return run_each(load.spark, RECORD_TYPES, write)
+
+
 def _refuse_latecomers(verdicts: DataFrame, parsed: DataFrame, earlier: list[Folder]) -> DataFrame:
     closed = _batch_report(earlier).selectExpr("batch_id AS lote_id", "true AS late")
     marked = lookup(verdicts, closed, "lote_id", spread_by="id_registro", keys_from=parsed)
@@ -117,7 +139,9 @@ def _append(load: Folder, store: Namespace, resuming: bool) -> None:
         return store.read(table.name)
 
     tables = run_parents_first(load.spark, EXPORT.only(*RECORD_TYPES), append)
-    counts = inline_table(load.spark, count_rows(tables).items(), "table_name string, row_count bigint")
+    counts = inline_table(
+        load.spark, count_rows(tables).items(), "table_name string, row_count bigint"
+    )
     load.write_summary("row_counts", counts)
 
 

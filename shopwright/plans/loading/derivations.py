@@ -42,7 +42,10 @@ def apply_defaults(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """The id that each readable record would get: gapless, in order of issue, above its table's highest."""
+    """The id that each readable record would get in its table.
+
+    Ids follow the order of issue without gaps, starting just above the highest stored one.
+    """
     shop = open_shop(spark, source)
     records = feed.readable(shop["carga_bruta"], *(table.name for table in NUMBERED_TABLES))
     numbered = with_new_ids(records.select("id_registro", "tabela").distinct(), shop)
@@ -61,7 +64,11 @@ def resolve_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
     mentions = feed.readable(shop["carga_bruta"]).selectExpr("id_registro", f"inline({labels})")
     fields = sorted({name for kind in feed.RECORD_TYPES.values() for name in kind.labels})
-    ids = stored_labels(shop, fields).groupBy("field", "label").agg(*named(resolved_id="min(stored_id)"))
+    ids = (
+        stored_labels(shop, fields)
+        .groupBy("field", "label")
+        .agg(*named(resolved_id="min(stored_id)"))
+    )
     return lookup(mentions.distinct(), ids, ["field", "label"], spread_by="id_registro").selectExpr(
         "id_registro AS record_id",
         "field",
@@ -102,7 +109,8 @@ def snapshot_prices(spark: SparkSession, source: Source) -> DataFrame:
 def flag_primary_address(spark: SparkSession, source: Source) -> DataFrame:
     """Mark each customer's first address, by id, as primary, and show which stored flags change."""
     addresses = open_shop(spark, source)["endereco_cliente"]
-    return addresses.join(first_addresses(addresses).drop("cliente_id"), "id_endereco", "left").selectExpr(
+    first = first_addresses(addresses).drop("cliente_id")
+    return addresses.join(first, "id_endereco", "left").selectExpr(
         "id_endereco AS address_id",
         "cliente_id AS customer_id",
         "is_first IS TRUE AS is_primary",
@@ -111,7 +119,7 @@ def flag_primary_address(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def first_addresses(addresses: DataFrame) -> DataFrame:
-    """Each customer's lowest ``id_endereco``, with ``is_first`` true. Joining on it is one to one."""
+    """Each customer's lowest ``id_endereco``, with ``is_first`` true, for a one-to-one join."""
     first = addresses.groupBy("cliente_id").agg(*named(id_endereco="min(id_endereco)"))
     return first.selectExpr("*", "true AS is_first")
 

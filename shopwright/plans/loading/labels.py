@@ -35,7 +35,9 @@ def stored_labels(shop: Shop, fields: Iterable[str]) -> DataFrame:
     def labels(field: str) -> DataFrame:
         table, column = LABEL_COLUMNS[field]
         return shop[table].selectExpr(
-            f"{literal(field)} AS field", f"string({column}) AS label", f"{LEGACY[table].id} AS stored_id"
+            f"{literal(field)} AS field",
+            f"string({column}) AS label",
+            f"{LEGACY[table].id} AS stored_id",
         )
 
     return union_all(map(labels, fields)).where("label IS NOT NULL")
@@ -50,7 +52,8 @@ def with_stored_id(records: DataFrame, shop: Shop, field: str, name: str) -> Dat
 def with_list_price(records: DataFrame, shop: Shop) -> DataFrame:
     """Add ``produto_id`` and ``list_price`` of the product that the records' ``sku`` names."""
     product = named(produto_id="min(id_produto)", list_price="min_by(preco_venda, id_produto)")
-    return lookup(records, shop["produto"].groupBy("sku").agg(*product), "sku", spread_by="id_registro")
+    by_sku = shop["produto"].groupBy("sku").agg(*product)
+    return lookup(records, by_sku, "sku", spread_by="id_registro")
 
 
 def coupon_offers(shop: Shop) -> DataFrame:

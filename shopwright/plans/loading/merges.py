@@ -4,18 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.functions.dates import month_of
-from shopwright.functions.money import TOTAL, total
-from shopwright.functions.sql import all_set, is_in, labels_where, named, recode
-from shopwright.operators.frames import union_all
+from shopwright.functions.sql import all_set, is_in, labels_where, named
 from shopwright.operators.ordering import latest_per_key
-from shopwright.operators.skew import lookup
 from shopwright.plans import facts
-from shopwright.plans.loading.labels import coupon_offers, with_list_price, with_stored_id
+from shopwright.plans.loading.labels import coupon_offers, with_stored_id
 from shopwright.runtime import materialize, run_together
-from shopwright.schema.codes import ORDER_STATUSES, PAID
-from shopwright.schema.legacy import COUPON_USES, LINES, ORDERS, REVIEWS
-from shopwright.schema.spec import Table
+from shopwright.schema.legacy import COUPON_USES, REVIEWS
 from shopwright.sources import feed
 from shopwright.sources.folder import Location, output_folder
 from shopwright.sources.shop import Shop, Source, open_shop
@@ -24,7 +18,6 @@ from shopwright.sources.upsert_table import UpsertTable
 _REVIEW_KEY = ("customer_id", "product_id")
 _MERGED_REVIEWS = """customer_id bigint, product_id bigint, rating smallint, comment string,
                      reviewed_at timestamp_ntz, action string, record_id bigint"""
-_MONTHLY_REVENUE = f"month date, order_count bigint, gross_revenue {TOTAL}, changed boolean"
 
 
 def insert_coupon_uses_if_absent(
@@ -47,7 +40,9 @@ def insert_coupon_uses_if_absent(
     return out.read(name, schema).toDF("order_id", "coupon_id", "record_id")
 
 
-def upsert_reviews(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def upsert_reviews(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Merge incoming reviews into a table of one review per customer and product.
 
     The latest review wins and an undated one loses; on a tie, the later record beats an earlier or
@@ -62,7 +57,9 @@ def upsert_reviews(spark: SparkSession, source: Source, target: Location | None
         if table.last_step() < 0:
             table.upsert(0, _stored_reviews(shop))
 
-    _, records = run_together(spark, start_table, lambda: materialize(_review_records(shop), "reviews"))
+    _, records = run_together(
+        spark, start_table, lambda: materialize(_review_records(shop), "reviews")
+    )
 
     def merge() -> None:
         sound = records.where("size(reasons) = 0").drop("reasons", "dados")
@@ -79,36 +76,6 @@ def upsert_reviews(spark: SparkSession, source: Source, target: Location | None
     return table.read().drop("record_id")
 
 
-def refresh_monthly_revenue(
-    spark: SparkSession, source: Source, target: Location | None = None
-) -> DataFrame:
-    """Bring a stored monthly revenue report up to date with the feed's orders and lines.
-
-    The report of the stored rows is computed once, on the first run. After that only the orders
-    that the feed touches are summed, and only their months rewritten. The feed is taken to hold
-    all records since the export, so each refresh replaces the one before.
-    """
-    shop = open_shop(spark, source)
-    out = output_folder(spark, target, "monthly-revenue", source)
-    report = UpsertTable(out / "report", _MONTHLY_REVENUE, ("month",))
-
-    def start_report() -> None:
-        if report.last_step() < 0:
-            report.upsert(0, facts.revenue_by_month(shop).selectExpr("*", "false AS changed"))
-
-    _, news = run_together(spark, start_report, lambda: materialize(_order_news(shop), "order-news"))
-    gains = _revenue_gains(shop, news).selectExpr("*", "true AS is_gain")
-    merged = union_all([report.read(0), gains]).groupBy("month").agg(
-        *named(
-            order_count="sum(order_count)",
-            gross_revenue="sum(gross_revenue)",
-            changed="bool_or(is_gain AND (order_count != 0 OR gross_revenue != 0))",
-        )
-    )
-    report.upsert(1, merged.where("changed"))
-    return report.read(1)
-
-
 def _stored_reviews(shop: Shop) -> DataFrame:
     return facts.latest_reviews(shop[REVIEWS.name]).selectExpr(
         "cliente_id AS customer_id",
@@ -123,9 +90,10 @@ def _stored_reviews(shop: Shop) -> DataFrame:
 
 def _review_records(shop: Shop) -> DataFrame:
     """Every review record of the feed, typed and resolved, with the ``reasons`` against it."""
-    flaws = feed.flaws(feed.lacking, feed.unfitting, feed.failing_checks, tables=[REVIEWS.name])
     records = feed.parse(shop["carga_bruta"].where(is_in("tabela", [REVIEWS.name])).distinct())
-    records = records.selectExpr("*", f"{feed.field('email')} AS email", f"{feed.field('sku')} AS sku")
+    records = records.selectExpr(
+        "*", f"{feed.field('email')} AS email", f"{feed.field('sku')} AS sku"
+    )
     records = with_stored_id(records, shop, "email", "customer_id")
     records = with_stored_id(records, shop, "sku", "product_id")
     unknown = labels_where(
@@ -141,54 +109,5 @@ def _review_records(shop: Shop) -> DataFrame:
         f"{feed.value_of(REVIEWS['dt_avaliacao'])} AS reviewed_at",
         "id_registro AS record_id",
         "dados",
-        f"concat({feed.describe(flaws)}, {unknown}) AS reasons",
-    )
-
-
-def _flawless(shop: Shop, table: Table) -> DataFrame:
-    flaws = feed.flaws(feed.lacking, feed.unfitting, feed.failing_checks, tables=[table.name])
-    return feed.readable(shop["carga_bruta"], table.name).where(f"size({flaws}) = 0")
-
-
-def _order_news(shop: Shop) -> DataFrame:
-    """Per ``pedido_id`` in the feed: the order as first ``offered``, and its lines' ``new_revenue``."""
-    status = recode(feed.field("status"), {label: code for code, label in ORDER_STATUSES.items()})
-    month = month_of(feed.value_of(ORDERS["dt_pedido"]))
-    orders = (
-        _flawless(shop, ORDERS)
-        .where(f"{status} IS NOT NULL")
-        .selectExpr("pedido_id", f"struct(id_registro, {status} AS status_id, {month} AS month) AS offer")
-    )
-    lines = _flawless(shop, LINES).selectExpr(
-        "id_registro",
-        "pedido_id",
-        f"{feed.field('sku')} AS sku",
-        f"{feed.value_of(LINES['quantidade'])} AS units",
-        f"{feed.value_of(LINES['preco_unitario'])} AS price",
-    )
-    sales = (
-        with_list_price(lines.distinct(), shop)
-        .where("produto_id IS NOT NULL")
-        .selectExpr("pedido_id", "units * coalesce(price, list_price) AS revenue")
-    )
-    news = named(offered="min(offer)", new_revenue="sum(revenue)")
-    return union_all([orders, sales]).groupBy("pedido_id").agg(*news)
-
-
-def _revenue_gains(shop: Shop, news: DataFrame) -> DataFrame:
-    """What each touched, paid order adds to its month. A new order also brings any stored lines."""
-    touched = news.select("pedido_id")
-    lines = lookup(shop[LINES.name], touched, "pedido_id", "semi", spread_by="id_item")
-    orders = shop[ORDERS.name].withColumnRenamed("id_pedido", "pedido_id").join(touched, "pedido_id", "semi")
-    return (
-        news.join(orders, "pedido_id", "left")
-        .join(facts.order_revenue(lines), "pedido_id", "left")
-        .selectExpr("*", "status_id IS NULL AS is_new")
-        .where(is_in("coalesce(status_id, offered.status_id)", PAID))
-        .where("revenue IS NOT NULL OR new_revenue IS NOT NULL")
-        .selectExpr(
-            f"IF(is_new, offered.month, {month_of('dt_pedido')}) AS month",
-            "bigint(is_new OR revenue IS NULL) AS order_count",
-            f"{total('new_revenue')} + {total('IF(is_new, revenue, 0)')} AS gross_revenue",
-        )
+        f"concat({feed.all_flaws([REVIEWS.name])}, {unknown}) AS reasons",
     )

@@ -43,7 +43,9 @@ def new_rows(table: str, accepted: DataFrame, parsed: DataFrame, stored: Shop) -
 
 def _with_new_customers(keys: DataFrame, accepted: DataFrame) -> DataFrame:
     """Fill in the customer's new id where the record's own batch creates the customer."""
-    created = accepted.where("tabela = 'tb_cliente'").selectExpr("created_by", "new_id AS created_id")
+    created = accepted.where("tabela = 'tb_cliente'").selectExpr(
+        "created_by", "new_id AS created_id"
+    )
     linked = lookup(keys, created, "created_by", spread_by="id_registro")
     return linked.withColumn("cliente_id", F.expr("coalesce(cliente_id, created_id)"))
 
@@ -52,7 +54,9 @@ def _with_primary_flag(addresses: DataFrame, stored: Shop) -> DataFrame:
     """An address is primary when its customer had none before it."""
     housed = stored["endereco_cliente"].select("cliente_id").distinct()
     primary = first_addresses(addresses).join(housed, "cliente_id", "anti").drop("cliente_id")
-    return addresses.join(primary, "id_endereco", "left").selectExpr("*", "is_first IS TRUE AS principal")
+    return addresses.join(primary, "id_endereco", "left").selectExpr(
+        "*", "is_first IS TRUE AS principal"
+    )
 
 
 def _with_price(lines: DataFrame, keys: DataFrame, stored: Shop) -> DataFrame:

@@ -36,8 +36,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     A flaw is being unreadable, lacking a required value, or a value that breaks a type or check.
     """
-    flaws = feed.describe(feed.flaws(feed.lacking, feed.unfitting, feed.failing_checks))
-    return feed.parse(records).select(*records.columns, *named(flaws=flaws, **feed.field_columns()))
+    columns = named(flaws=feed.all_flaws(), **feed.field_columns())
+    return feed.parse(records).select(*records.columns, *columns)
 
 
 def judge(parsed: DataFrame, stored: Shop) -> DataFrame:
@@ -56,15 +56,15 @@ def judge(parsed: DataFrame, stored: Shop) -> DataFrame:
     )
     in_batch = claims.groupBy("lote_id", *_LABEL).agg(*named(batch_claim="min(id_registro)"))
     found = lookup(mentions, holders, _LABEL, spread_by="id_registro")
-    found = lookup(found, in_batch, ["lote_id", *_LABEL], spread_by="id_registro", keys_from=mentions)
+    found = lookup(
+        found, in_batch, ["lote_id", *_LABEL], spread_by="id_registro", keys_from=mentions
+    )
 
     taken = "own AND (stored_id IS NOT NULL OR first_claim < id_registro)"
     unknown = "NOT own AND stored_id IS NULL AND batch_claim IS NULL"
-    conflicts = {
-        **{f"{field}: taken": f"bool_or(field = '{field}' AND {taken})" for field in _CLAIMED_BY},
-        **{f"{field}: unknown": f"bool_or(field = '{field}' AND {unknown})" for field in LABEL_COLUMNS},
-    }
-    ids = {name: f"max(IF(field = '{field}', stored_id, NULL))" for field, name in _ID_COLUMNS.items()}
+    conflicts = {f"{f}: taken": f"bool_or(field = '{f}' AND {taken})" for f in _CLAIMED_BY}
+    conflicts |= {f"{f}: unknown": f"bool_or(field = '{f}' AND {unknown})" for f in LABEL_COLUMNS}
+    ids = {name: f"max(IF(field = '{f}', stored_id, NULL))" for f, name in _ID_COLUMNS.items()}
     return (
         union_all([parsed.selectExpr(*_RECORD, "size(flaws) > 0 AS flawed"), found])
         .groupBy(*_RECORD)

@@ -1,4 +1,4 @@
-"""Moving from the legacy model to the normalized one: the single repairs and the whole migration."""
+"""Moving to the normalized model: the single repairs, dry runs and the whole migration."""
 
 from shopwright.plans.migration.dry_runs import (
     compare_reports_after_migration,

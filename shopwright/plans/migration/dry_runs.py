@@ -21,7 +21,9 @@ from shopwright.sources.shop import Shop, Source, open_shop
 _SURVIVES = f"outcome = {literal(WRITTEN)}"
 
 
-def preview_rejections(spark: SparkSession, source: Source, now: datetime = MIGRATION_TIME) -> DataFrame:
+def preview_rejections(
+    spark: SparkSession, source: Source, now: datetime = MIGRATION_TIME
+) -> DataFrame:
     """How many rows of each table the migration would reject, for each reason.
 
     Unlike a validation, this counts after the repairs, and includes rows that fall with a parent.
@@ -31,7 +33,9 @@ def preview_rejections(spark: SparkSession, source: Source, now: datetime = MIGR
 
     def keep(table: Table, triaged: DataFrame) -> DataFrame:
         judged = materialize(triaged.select(*table.primary_key, "reasons", "outcome"), table.name)
-        outcomes.append(judged.selectExpr(f"{literal(table.name)} AS table_name", "reasons", "outcome"))
+        outcomes.append(
+            judged.selectExpr(f"{literal(table.name)} AS table_name", "reasons", "outcome")
+        )
         return judged.where(_SURVIVES)
 
     triage_model(spark, open_shop(spark, source), STRICT, now, keep)
@@ -98,4 +102,6 @@ def compare_reports_after_migration(
         lambda: totals(shop, "legacy"),
         lambda: totals(triage_model(spark, shop, STRICT, now, keep), "migrated"),
     )
-    return before.join(after, "report").selectExpr("*", "migrated_total - legacy_total AS total_change")
+    return before.join(after, "report").selectExpr(
+        "*", "migrated_total - legacy_total AS total_change"
+    )

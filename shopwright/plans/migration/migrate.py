@@ -30,7 +30,10 @@ _INHERITED_UNIQUE = {("cliente", "email"), ("produto", "sku"), ("cupom_desconto"
 
 
 def create_normalized_schema(
-    spark: SparkSession, source: Source, target: Location | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Create the sixteen normalized tables, empty, and describe their columns as created.
 
@@ -90,9 +93,12 @@ def _write_outcomes(tables: Namespace, table: Table, triaged: DataFrame) -> dict
         rows = triaged.where(f"outcome = {literal(outcome)}")
         if outcome == WRITTEN:
             return tables.replace(table_name(table.name), to_normalized(rows, table))
-        return (tables.folder / outcome).write(table.name, rows.select(*table.column_names, "reasons"))
+        left_behind = rows.select(*table.column_names, "reasons")
+        return (tables.folder / outcome).write(table.name, left_behind)
 
-    outcomes = [WRITTEN, REJECTED, DEDUPLICATED] if table.name == REVIEWS.name else [WRITTEN, REJECTED]
+    outcomes = [WRITTEN, REJECTED]
+    if table.name == REVIEWS.name:
+        outcomes.append(DEDUPLICATED)
     with cached(triaged):
         return run_each(triaged.sparkSession, outcomes, write)
 
@@ -103,8 +109,8 @@ def _verify(tables: Namespace) -> None:
     report = tables.folder.write_summary("violations", count_violations(written, model))
     for table, kind, columns, violations in report.where("violations > 0").collect():
         message = f"{violations} migrated rows of {table} break the {kind} rule on {columns}"
-        inherited = kind == "primary_key" or kind == "unique" and (table, columns) in _INHERITED_UNIQUE
-        if not inherited:
+        inherited_unique = kind == "unique" and (table, columns) in _INHERITED_UNIQUE
+        if kind != "primary_key" and not inherited_unique:
             raise ValidationFailed(message)
         log.warning(message)
 
@@ -119,7 +125,8 @@ def _account(out: Folder, shop: Shop, outputs: dict[str, dict[str, DataFrame]])
     every_table = inline_table(out.spark, [(name,) for name in outputs], "table_name string")
     sides = ("input_rows", WRITTEN, DEDUPLICATED, REJECTED)
     counts = named(**{side: f"count_if(side = {literal(side)})" for side in sides})
-    summary = out.write("summary", union_all([rows, every_table]).groupBy("table_name").agg(*counts))
+    counted = union_all([rows, every_table]).groupBy("table_name").agg(*counts)
+    summary = out.write_summary("summary", counted)
     if lost := summary.where("input_rows != written + deduplicated + rejected").collect():
         raise ValidationFailed(f"the migration's row counts don't add up: {lost}")
     return summary

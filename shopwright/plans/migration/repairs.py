@@ -74,7 +74,9 @@ def dedupe_reviews(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def backfill_orders(spark: SparkSession, source: Source, now: datetime = MIGRATION_TIME) -> DataFrame:
+def backfill_orders(
+    spark: SparkSession, source: Source, now: datetime = MIGRATION_TIME
+) -> DataFrame:
     """Fill the order columns that become required, and count the values filled per order.
 
     Times and amounts take their defaults, and a missing address the customer's primary one, if
@@ -127,7 +129,9 @@ def with_delivery_address(shop: Shop) -> DataFrame:
     filled = lookup(unaddressed, primary, "cliente_id", spread_by="id_pedido").selectExpr(
         "*", "IF(endereco_entrega_id IS NULL, 'none', 'primary') AS address_source"
     )
-    stored = orders.where("endereco_entrega_id IS NOT NULL").selectExpr("*", "'stored' AS address_source")
+    stored = orders.where("endereco_entrega_id IS NOT NULL").selectExpr(
+        "*", "'stored' AS address_source"
+    )
     return stored.unionByName(filled)
 
 
@@ -135,7 +139,9 @@ def with_recorded_at(shop: Shop, now: datetime) -> DataFrame:
     """All payments with ``data_registro`` and its ``time_source``. Only undated ones are joined."""
     payments = shop["pagamento"]
     ordered = shop["pedido"].selectExpr("id_pedido AS pedido_id", "dt_pedido")
-    undated = lookup(payments.where("dt_pagamento IS NULL"), ordered, "pedido_id", spread_by="id_pagamento")
+    undated = lookup(
+        payments.where("dt_pagamento IS NULL"), ordered, "pedido_id", spread_by="id_pagamento"
+    )
     return union_all([payments.where("dt_pagamento IS NOT NULL"), undated]).selectExpr(
         *payments.columns,
         f"coalesce(dt_pagamento, dt_pedido, {literal(now)}) AS data_registro",

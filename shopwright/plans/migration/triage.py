@@ -42,12 +42,15 @@ def triage_model(
     return run_parents_first(spark, data, triage_table)
 
 
-def _triage(shop: Shop, table: Table, survivors: Mapping[str, DataFrame], now: datetime) -> DataFrame:
+def _triage(
+    shop: Shop, table: Table, survivors: Mapping[str, DataFrame], now: datetime
+) -> DataFrame:
     rows, faults = _repaired(shop, table, now)
     rows = repairs.with_defaults(rows, table, now)
     faults |= {f"{rule.column_names}: {rule.kind}": rule.broken for rule in row_rules(table)}
     for key in table.foreign_keys:
-        rows, faults[f"{key.column}: foreign_key"] = _check_parent(rows, shop, table, key, survivors)
+        rows, orphaned = _check_parent(rows, shop, table, key, survivors)
+        faults[f"{key.column}: foreign_key"] = orphaned
 
     superseded = "is_latest IS NULL" if table.name == "avaliacao_produto" else "false"
     return rows.selectExpr("*", f"{labels_where(faults)} AS reasons").selectExpr(
@@ -88,12 +91,16 @@ def _check_parent(
         return rows, f"NOT {is_in(key.column, (row[0] for row in parent.rows))}"
     if parent.name == table.name:
         # A category has no other rule to break, so it falls exactly when its ancestry dangles.
-        ancestry = climb(shop[table.name], table.id, key.column).selectExpr(f"node AS {table.id}", "state")
+        ancestry = climb(shop[table.name], table.id, key.column).selectExpr(
+            f"node AS {table.id}", "state"
+        )
         return rows.join(ancestry, table.id), f"state = '{DANGLING}'"
     found = f"{key.column}_found"
     parents = survivors[parent.name].selectExpr(f"{parent.id} AS {key.column}", f"true AS {found}")
     spread_by = next(column for column in table.primary_key if column != key.column)
-    joined = lookup(rows, parents, key.column, spread_by=spread_by, keys_from=_keys_like(shop, table, key))
+    joined = lookup(
+        rows, parents, key.column, spread_by=spread_by, keys_from=_keys_like(shop, table, key)
+    )
     return joined, f"{key.column} IS NOT NULL AND {found} IS NULL"
 
 

@@ -32,7 +32,10 @@ _PAYMENT_FEATURES = (
 
 
 def predict_churn(
-    spark: SparkSession, source: Source, target: Location | None = None, months: int = facts.CHURN_MONTHS
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    months: int = facts.CHURN_MONTHS,
 ) -> DataFrame:
     """How likely each customer was to place no order in the last months, judged from before them.
 
@@ -41,7 +44,8 @@ def predict_churn(
     """
     orders = open_shop(spark, source)["pedido"].where("dt_pedido IS NOT NULL")
     cutoff = months_before(latest_time(orders, "dt_pedido"), months)
-    earlier = _histories(orders.where(f"dt_pedido < {cutoff}"), months_before(cutoff, months), months)
+    past = orders.where(f"dt_pedido < {cutoff}")
+    earlier = _histories(past, months_before(cutoff, months), months)
     probability = fit_logistic(earlier, _CHURN_FEATURES, "churned")
     scored = _histories(orders, cutoff, months).selectExpr(
         "customer_id", "past_orders", "churned", f"{probability} AS churn_probability"
@@ -53,7 +57,10 @@ def predict_churn(
 
 
 def predict_payment_approval(
-    spark: SparkSession, source: Source, target: Location | None = None, holdout_days: int = HOLDOUT_DAYS
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    holdout_days: int = HOLDOUT_DAYS,
 ) -> DataFrame:
     """How likely each recent payment was to be approved, from its method, amount and instalments.
 
@@ -62,9 +69,12 @@ def predict_payment_approval(
     payments = open_shop(spark, source)["pagamento"]
     payments = payments.where("dt_pagamento IS NOT NULL AND aprovado IS NOT NULL")
     cutoff = days_before(latest_time(payments, "dt_pagamento"), holdout_days)
-    probability = fit_logistic(payments.where(f"dt_pagamento < {cutoff}"), _PAYMENT_FEATURES, "aprovado")
+    past = payments.where(f"dt_pagamento < {cutoff}")
+    probability = fit_logistic(past, _PAYMENT_FEATURES, "aprovado")
     scored = payments.where(f"dt_pagamento >= {cutoff}").selectExpr(
-        "id_pagamento AS payment_id", "aprovado AS approved", f"{probability} AS approval_probability"
+        "id_pagamento AS payment_id",
+        "aprovado AS approved",
+        f"{probability} AS approval_probability",
     )
     out = output_folder(spark, target, "approval-model", source)
     scored = out.write("predictions", scored)

@@ -35,7 +35,8 @@ def predict_ratings(
     dated = open_shop(spark, source)["avaliacao_produto"].where("dt_avaliacao IS NOT NULL")
     reviews = materialize(facts.latest_reviews(dated.drop("comentario")), "reviews")
     cutoff = days_before(latest_time(reviews, "dt_avaliacao"), holdout_days)
-    known, wanted = reviews.where(f"dt_avaliacao < {cutoff}"), reviews.where(f"dt_avaliacao >= {cutoff}")
+    known = reviews.where(f"dt_avaliacao < {cutoff}")
+    wanted = reviews.where(f"dt_avaliacao >= {cutoff}")
     (usual,) = known.selectExpr(f"coalesce(avg(nota), {literal(_MIDDLE_RATING)})").first()
     predicted = predict_by_offsets(
         known, wanted, "nota", usual, ("produto_id", "cliente_id"), "id_avaliacao", damping
@@ -58,17 +59,23 @@ def predict_ratings(
     return predicted
 
 
-def suggest_categories(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def suggest_categories(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Suggest a root category for every product from the words of its name and description.
 
     The category report drops uncategorized products; this proposes where they belong. A product's
     own category never informs its suggestion, so the accuracy on categorized ones is a fair test.
     """
     shop = open_shop(spark, source)
-    roots = category_roots(spark, shop).selectExpr("category_id AS categoria_id", "root_id AS label")
+    roots = category_roots(spark, shop).selectExpr(
+        "category_id AS categoria_id", "root_id AS label"
+    )
     words = distinct_words("concat_ws(' ', nome_produto, descricao)")
     products = lookup(shop["produto"], roots, "categoria_id", spread_by="id_produto")
-    products = materialize(products.selectExpr("id_produto AS id", "label", f"{words} AS words"), "words")
+    products = materialize(
+        products.selectExpr("id_produto AS id", "label", f"{words} AS words"), "words"
+    )
     suggested = (
         products.join(classify_leave_one_out(products), "id", "left")
         .withColumn("only_label", products.selectExpr("min(label)").scalar())

@@ -8,7 +8,12 @@ from shopwright.plans.reports.operations import (
     payment_method_stats,
 )
 from shopwright.plans.reports.publishing import publish_reports
-from shopwright.plans.reports.revenue import abc_curve, category_revenue, monthly_revenue, top_products
+from shopwright.plans.reports.revenue import (
+    abc_curve,
+    category_revenue,
+    monthly_revenue,
+    top_products,
+)
 
 __all__ = [
     "monthly_revenue",

@@ -39,7 +39,11 @@ def coupon_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
     uses = lookup(shop["pedido_cupom"], discounts, "pedido_id", "inner", spread_by="cupom_id")
     return (
         uses.groupBy(*named(id_cupom="cupom_id"))
-        .agg(*named(use_count="count(*)", granted="sum(valor_desconto)", known="count(valor_desconto)"))
+        .agg(
+            *named(
+                use_count="count(*)", granted="sum(valor_desconto)", known="count(valor_desconto)"
+            )
+        )
         .join(shop["cupom_desconto"], "id_cupom")
         .selectExpr(
             "codigo AS code",

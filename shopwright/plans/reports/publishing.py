@@ -45,7 +45,9 @@ _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = f"report string, row_count bigint, control_total {TOTAL}"
 
 
-def publish_reports(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Write the ten business reports as tables, then a manifest of their rows and control totals.
 
     The manifest vouches for the reports: it is measured on the written tables and written last,
@@ -64,7 +66,9 @@ def run_reports(
     """Run the reports side by side, handing each to ``keep``. Product sales are computed once."""
 
     def from_tables() -> dict[str, DataFrame]:
-        return run_each(spark, _FROM_TABLES, lambda name: keep(name, _FROM_TABLES[name](spark, shop)))
+        return run_each(
+            spark, _FROM_TABLES, lambda name: keep(name, _FROM_TABLES[name](spark, shop))
+        )
 
     def from_product_sales() -> dict[str, DataFrame]:
         sales = materialize(facts.product_sales(shop), "product-sales")

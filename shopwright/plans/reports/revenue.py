@@ -25,7 +25,9 @@ CLASS_A_PCT = 80
 CLASS_B_PCT = 95
 
 
-def monthly_revenue(spark: SparkSession, source: Source, statuses: Iterable[int] = PAID) -> DataFrame:
+def monthly_revenue(
+    spark: SparkSession, source: Source, statuses: Iterable[int] = PAID
+) -> DataFrame:
     """Paid orders, gross revenue and average ticket per month.
 
     An order counts once it has a line. Undated orders form a last row with a null month.
@@ -46,12 +48,17 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     lines = facts.with_category(facts.sold_lines(shop, "categoria_id"), shop, "inner", "id_item")
-    sums = named(order_count="count(DISTINCT pedido_id)", revenue=total(f"sum({facts.LINE_REVENUE})"))
+    sums = named(
+        order_count="count(DISTINCT pedido_id)", revenue=total(f"sum({facts.LINE_REVENUE})")
+    )
     return lines.groupBy("category").agg(*sums).orderBy(F.desc("revenue"), "category")
 
 
 def abc_curve(
-    spark: SparkSession, source: Source, class_a_pct: int = CLASS_A_PCT, class_b_pct: int = CLASS_B_PCT
+    spark: SparkSession,
+    source: Source,
+    class_a_pct: int = CLASS_A_PCT,
+    class_b_pct: int = CLASS_B_PCT,
 ) -> DataFrame:
     """Class every sold product as A, B or C by its place in cumulative revenue.
 
@@ -79,7 +86,9 @@ def pareto_classes(
     levels = running_total(levels, "level_revenue", F.desc("revenue"), "cumulative")
 
     def share_within(pct: int) -> str:
-        return f"overall != 0 AND (100 * cumulative - {pct:d} * overall) * IF(overall < 0, -1, 1) <= 0"
+        return (
+            f"overall != 0 AND (100 * cumulative - {pct:d} * overall) * IF(overall < 0, -1, 1) <= 0"
+        )
 
     classed = levels.withColumn("overall", sales.selectExpr("sum(revenue)").scalar()).selectExpr(
         "revenue",

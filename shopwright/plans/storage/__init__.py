@@ -1,6 +1,10 @@
 """Getting tables into cluster storage, laying them out for their readers, and out again."""
 
-from shopwright.plans.storage.layouts import sales_fact_table, write_facts_by_order, write_orders_by_month
+from shopwright.plans.storage.layouts import (
+    sales_fact_table,
+    write_facts_by_order,
+    write_orders_by_month,
+)
 from shopwright.plans.storage.legacy_store import create_legacy_store
 from shopwright.plans.storage.transfers import database_export, database_import, import_text_dump
 

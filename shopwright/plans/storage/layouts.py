@@ -28,7 +28,10 @@ _LINES_PER_BUCKET = 20_000_000
 
 
 def write_orders_by_month(
-    spark: SparkSession, source: Source, target: Location | None = None, only_month: date | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    only_month: date | None = None,
 ) -> DataFrame:
     """Store the orders in a folder per month, sorted by customer, and describe each folder.
 
@@ -36,7 +39,9 @@ def write_orders_by_month(
     Undated orders have a folder of their own. With ``only_month``, just that month is rewritten.
     """
     out = output_folder(spark, target, "orders-by-month", source)
-    orders = open_shop(spark, source)[ORDERS.name].selectExpr("*", f"{month_of('dt_pedido')} AS month")
+    orders = open_shop(spark, source)[ORDERS.name].selectExpr(
+        "*", f"{month_of('dt_pedido')} AS month"
+    )
 
     def clustered(rows: DataFrame) -> DataFrame:
         # With the order id in the ranges, even one month's largest customer spans several tasks.
@@ -89,7 +94,10 @@ def write_facts_by_order(
         by_bucket = shop[table.name].withColumn("bucket", F.expr(f"pmod(hash({key}), {buckets})"))
         writer = by_bucket.hint("rebalance", "bucket").drop("bucket").write
         writer.bucketBy(buckets, key).sortBy(key).saveAsTable(
-            f"{quote(namespace)}.{table.name}", "parquet", "overwrite", path=out.table(table.name).uri
+            f"{quote(namespace)}.{table.name}",
+            "parquet",
+            "overwrite",
+            path=out.table(table.name).uri,
         )
         written = out.read(table.name, table.schema)
         return written.selectExpr(f"{key} AS order_id", f"true AS {table.name}")
@@ -107,7 +115,9 @@ def write_facts_by_order(
     )
 
 
-def sales_fact_table(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def sales_fact_table(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Write every line of an existing order with its order, destination, product and category.
 
     The table is partitioned by month. A missing address, product or category leaves its columns
@@ -116,8 +126,7 @@ def sales_fact_table(spark: SparkSession, source: Source, target: Location | Non
     shop = open_shop(spark, source)
     lines = shop[LINES.name]
     states = shop["endereco_cliente"].selectExpr("id_endereco AS endereco_entrega_id", "uf")
-    orders = lookup(shop[ORDERS.name], states, "endereco_entrega_id", spread_by="id_pedido")
-    orders = orders.withColumnRenamed("id_pedido", "pedido_id")
+    orders = lookup(facts.orders(shop), states, "endereco_entrega_id", spread_by="pedido_id")
     products = facts.products(shop, "nome_produto", "categoria_id")
     products = facts.with_category(products, shop, "left", "produto_id")
 

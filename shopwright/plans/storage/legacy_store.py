@@ -18,7 +18,10 @@ JOURNAL = "loads"
 
 
 def create_legacy_store(
-    spark: SparkSession, source: Source, target: Location | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Store the export and the two code lists as typed tables of a namespace, every row unchanged.
 
@@ -33,7 +36,9 @@ def create_legacy_store(
     return union_all(_measure(name, store.read(name)) for name in EXPORT)
 
 
-def open_store(out: Folder, source: Source, needed: Collection[str], namespace: str | None) -> Namespace:
+def open_store(
+    out: Folder, source: Source, needed: Collection[str], namespace: str | None
+) -> Namespace:
     """The store in a folder, after copying those needed tables that it doesn't hold yet."""
     missing = _missing(out, needed)
     require_declared_schemas(out.spark, source, set(missing) & set(EXPORTED_TABLES))
@@ -45,7 +50,11 @@ def _missing(out: Folder, names: Collection[str]) -> list[str]:
 
 
 def _fill(
-    out: Folder, namespace: str | None, tables: Collection[str], source: Source, to_copy: Collection[str]
+    out: Folder,
+    namespace: str | None,
+    tables: Collection[str],
+    source: Source,
+    to_copy: Collection[str],
 ) -> Namespace:
     shop = open_shop(out.spark, source)
     store = Namespace.open(out, EXPORT, "legacy", namespace)

@@ -59,7 +59,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def inline_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A table of constants or metadata. Spark knows its size, and no Python worker reads it."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
@@ -96,5 +98,7 @@ def run_parents_first(
 
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         for table in model.parents_first():
-            running[table.name] = pool.submit(inheritable_thread_target(spark)(after_parents), table)
+            running[table.name] = pool.submit(
+                inheritable_thread_target(spark)(after_parents), table
+            )
     return {name: future.result() for name, future in running.items()}

@@ -11,13 +11,21 @@ def catalog_document(model: Model) -> dict:
     def entry(table: Table) -> dict:
         return {
             "columns": [
-                {"name": column.name, "type": column.type, "nullable": column.name not in table.required}
+                {
+                    "name": column.name,
+                    "type": column.type,
+                    "nullable": column.name not in table.required,
+                }
                 for column in table.columns
             ],
             "primary_key": list(table.primary_key),
             "unique_columns": [",".join(columns) for columns in table.unique],
             "foreign_keys": [
-                {"column": key.column, "parent_table": key.parent, "parent_column": model[key.parent].id}
+                {
+                    "column": key.column,
+                    "parent_table": key.parent,
+                    "parent_column": model[key.parent].id,
+                }
                 for key in table.foreign_keys
             ],
         }
@@ -34,14 +42,17 @@ def entity_diagram(model: Model) -> str:
     A parent is optional where the foreign key can be null, and has at most one child where the
     foreign key is unique.
     """
-    return "erDiagram\n" + "".join(_entity(table) + _relationships(table) for table in model.values())
+    sections = (_entity(table) + _relationships(table) for table in model.values())
+    return "erDiagram\n" + "".join(sections)
 
 
 def _entity(table: Table) -> str:
     roles = {
         "PK": table.primary_key,
         "FK": [key.column for key in table.foreign_keys],
-        "UK": [names[0] for names in table.unique if len(names) == 1 and names != table.primary_key],
+        "UK": [
+            names[0] for names in table.unique if len(names) == 1 and names != table.primary_key
+        ],
     }
 
     def attribute(name: str, data_type: str) -> str:

@@ -58,7 +58,7 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Check:
-    """A condition on one row. ``template`` names the columns by position, so they can be renamed."""
+    """A condition on one row. ``template`` names columns by position, so they can be renamed."""
 
     columns: tuple[str, ...]
     template: str

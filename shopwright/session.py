@@ -18,7 +18,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "shopwright", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "shopwright", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -9,7 +9,7 @@ choosing their columns, so that little is shuffled.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -114,7 +114,7 @@ def is_given(name: str) -> str:
 
 
 def value_of(column: Column) -> str:
-    """The typed value for a column. Only an omitted field takes the default, as of ``emitido_em``."""
+    """A column's typed value. Only an omitted field takes the default, as of ``emitido_em``."""
     given = typed(field(column.name), column)
     if column.default is None:
         return given
@@ -126,12 +126,13 @@ def field_columns() -> dict[str, str]:
 
     It is null on records of the types that don't list the field.
     """
-    cases = defaultdict(list)
+    cases = defaultdict(dict)
     for table, kind in RECORD_TYPES.items():
-        values = {name: field(name) for name in kind.labels} | {c.name: value_of(c) for c in kind.columns}
-        for name, value in values.items():
-            cases[name].append(f"WHEN {literal(table)} THEN {value}")
-    return {name: f"CASE tabela {' '.join(branches)} END" for name, branches in cases.items()}
+        for label in kind.labels:
+            cases[label][table] = field(label)
+        for column in kind.columns:
+            cases[column.name][table] = value_of(column)
+    return {name: _by_table(expressions) for name, expressions in cases.items()}
 
 
 def lacking(kind: RecordType) -> Iterator[Probe]:
@@ -174,8 +175,9 @@ def flaws(
     return f"filter(IF(fields IS NULL, {_ONLY_FLAW}, {probed}), flaw -> flaw.problem IS NOT NULL)"
 
 
-def describe(found: str) -> str:
-    """The result of :func:`flaws` as an array of texts such as ``valor: malformed``."""
+def all_flaws(tables: Iterable[str] = RECORD_TYPES) -> str:
+    """Everything wrong with a record on its own, as an array of texts like ``valor: malformed``."""
+    found = flaws(lacking, unfitting, failing_checks, tables=tables)
     return f"transform({found}, flaw -> concat(flaw.field, ': ', flaw.problem))"
 
 
@@ -185,8 +187,10 @@ def by_record_type(
     tables: Iterable[str] = RECORD_TYPES,
 ) -> str:
     """An array expression whose entries depend on the record's ``tabela``."""
-    branches = " ".join(
-        f"WHEN {literal(name)} THEN CAST(array({', '.join(entries(RECORD_TYPES[name]))}) AS {array_type})"
-        for name in tables
-    )
-    return f"CASE tabela {branches} END"
+    listed = {table: ", ".join(entries(RECORD_TYPES[table])) for table in tables}
+    return _by_table({table: f"CAST(array({e}) AS {array_type})" for table, e in listed.items()})
+
+
+def _by_table(expressions: Mapping[str, str]) -> str:
+    branches = (f"WHEN {literal(table)} THEN {value}" for table, value in expressions.items())
+    return f"CASE tabela {' '.join(branches)} END"

@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from hashlib import sha256
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from shopwright.runtime import inline_table, run_each
 from shopwright.schema.spec import Column, Model, Table
 from shopwright.sources.folder import Folder
 
+_DESCRIPTION = """table_name string, column_name string, position int, data_type string,
+                  required boolean"""
+
 
 def create_namespace(folder: Folder, prefix: str, name: str | None = None) -> str:
     """Register the folder as a namespace unless it already is, and return the namespace's name.
@@ -71,11 +75,7 @@ class Namespace:
         """One row per column, as the catalog has recorded it."""
         spark = self.folder.spark
         described = run_each(spark, self.model, self._describe_table)
-        return inline_table(
-            spark,
-            [column for columns in described.values() for column in columns],
-            "table_name string, column_name string, position int, data_type string, required boolean",
-        )
+        return inline_table(spark, chain.from_iterable(described.values()), _DESCRIPTION)
 
     def _identifier(self, table: str) -> str:
         return f"{quote(self.name)}.{quote(table)}"
@@ -90,7 +90,8 @@ class Namespace:
     def _definition(self, table: Table) -> str:
         columns = ",\n".join(f"  {_column_definition(table, column)}" for column in table.columns)
         properties = ",\n".join(
-            f"  'rules.{rule}' = {literal(json.dumps(value))}" for rule, value in _rules(table).items()
+            f"  'rules.{rule}' = {literal(json.dumps(value))}"
+            for rule, value in _rules(table).items()
         )
         comment = f"COMMENT {literal(table.comment)}\n" if table.comment else ""
         return (

@@ -70,12 +70,11 @@ def require_declared_schemas(spark: SparkSession, source: Source, names: Iterabl
     """
     problems = []
     for name, frame in open_undocumented(spark, source, names).items():
-        found = dict(frame.dtypes)
-        problems += [
-            f"{name}.{column.name} should be {column.type} but is {found.get(column.name, 'missing')}"
-            for column in DECLARED[name].columns
-            if found.get(column.name) != column.type
-        ]
+        types = dict(frame.dtypes)
+        for column in DECLARED[name].columns:
+            found = types.get(column.name, "missing")
+            if found != column.type:
+                problems.append(f"{name}.{column.name} should be {column.type} but is {found}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
 

@@ -63,7 +63,9 @@ def _replaced(text: str, replacements: list[tuple[str, str]]) -> str:
 
 def _encoded(column: Column) -> str:
     value = quote(column.name)
-    text = _replaced(value, list(_ESCAPES.items())) if column.type == "string" else f"string({value})"
+    text = (
+        _replaced(value, list(_ESCAPES.items())) if column.type == "string" else f"string({value})"
+    )
     return f"coalesce({text}, {literal(_NULL)})"
 
 

@@ -53,7 +53,7 @@ def stream_ingest_feed(
 
 
 def _landed_ids(landing: Folder, batch: DataFrame) -> DataFrame:
-    """The landed records issued in the micro-batch's time spans. Other months aren't even listed."""
+    """The landed records issued in the micro-batch's time spans. Other months aren't listed."""
     per_month = batch.groupBy(*named(month=month_of("emitido_em")))
     spans = per_month.agg(*named(first="min(emitido_em)", last="max(emitido_em)")).collect()
     folders = [
@@ -62,6 +62,8 @@ def _landed_ids(landing: Folder, batch: DataFrame) -> DataFrame:
         for span in spans
     ]
     paths = [(landing / folder).path for folder in folders if landing.contains(folder)]
-    within = [f"emitido_em BETWEEN {literal(span.first)} AND {literal(span.last)}" for span in spans]
+    within = [
+        f"emitido_em BETWEEN {literal(span.first)} AND {literal(span.last)}" for span in spans
+    ]
     landed = landing.spark.read.schema(RAW_FEED.schema).parquet(*paths)
     return landed.where(" OR ".join(within) or "false").select("id_registro")

@@ -18,7 +18,9 @@ from shopwright.sources.upsert_table import UpsertTable
 from shopwright.streaming.runner import run_stream
 
 _REPORT = f"month date, order_count bigint, gross_revenue {TOTAL}, avg_ticket {TOTAL}"
-_WINDOWS = "window_start date, order_count bigint, cancelled_count bigint, cancellation_pct decimal(5,2)"
+_WINDOWS = (
+    "window_start date, order_count bigint, cancelled_count bigint, cancellation_pct decimal(5,2)"
+)
 
 
 def stream_monthly_revenue(
@@ -42,7 +44,10 @@ def stream_monthly_revenue(
         before = counted.read(step - 1, keys=sales).selectExpr("*", "true AS counted")
         paid = sales.join(facts.order_months(open_shop(spark, source)), "pedido_id")
         gains = paid.join(before, "pedido_id", "left").selectExpr(
-            "pedido_id", "month", "bigint(counted IS NULL) AS order_count", "revenue AS gross_revenue"
+            "pedido_id",
+            "month",
+            "bigint(counted IS NULL) AS order_count",
+            "revenue AS gross_revenue",
         )
         with cached(gains):
             counted.upsert(step, gains.where("order_count = 1"))

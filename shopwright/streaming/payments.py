@@ -47,14 +47,18 @@ def stream_payment_matching(
             times = orders.selectExpr("order_id", "ordered_at", "true AS has_order")
             with cached(lookup(payments, times, "order_id", spread_by="payment_id")) as placed:
                 matches.upsert(step, _with_matches(orders, placed, max_hours))
-                waiting.write(f"{step:08d}", placed.where("has_order IS NULL").select(*payments.columns))
+                early = placed.where("has_order IS NULL").select(*payments.columns)
+                waiting.write(f"{step:08d}", early)
 
     order_stream = open_stream(spark, source, "pedido", files_per_trigger)
     payment_stream = open_stream(spark, source, "pagamento", files_per_trigger)
     events = [
         order_stream.selectExpr("id_pedido AS order_id", "dt_pedido AS ordered_at"),
         payment_stream.where("aprovado AND dt_pagamento IS NOT NULL").selectExpr(
-            "pedido_id AS order_id", "id_pagamento AS payment_id", "dt_pagamento AS paid_at", "valor AS amount"
+            "pedido_id AS order_id",
+            "id_pagamento AS payment_id",
+            "dt_pagamento AS paid_at",
+            "valor AS amount",
         ),
     ]
     run_stream(union_all(events), out, match, every)
@@ -63,7 +67,9 @@ def stream_payment_matching(
 
 def _with_matches(orders: DataFrame, payments: DataFrame, max_hours: int) -> DataFrame:
     """The orders with the timely ones among their new payments added to their totals."""
-    timely = payments.where(f"paid_at BETWEEN ordered_at AND {hours_after('ordered_at', max_hours)}")
+    timely = payments.where(
+        f"paid_at BETWEEN ordered_at AND {hours_after('ordered_at', max_hours)}"
+    )
     gains = timely.selectExpr(
         "order_id", "1L AS matched_payments", "amount AS matched_amount", "paid_at AS first_paid_at"
     )

@@ -16,7 +16,11 @@ from shopwright.sources.upsert_table import UpsertTable
 from shopwright.streaming.runner import run_stream
 
 # What one review adds to its product's tallies.
-_TALLIES = {"review_count": "1", "points": "nota", "low_rating_count": f"int(nota <= {facts.LOW_RATING})"}
+_TALLIES = {
+    "review_count": "1",
+    "points": "nota",
+    "low_rating_count": f"int(nota <= {facts.LOW_RATING})",
+}
 
 
 def stream_product_ratings(

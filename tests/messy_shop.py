@@ -8,6 +8,7 @@ holds about a third of the rows.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from random import Random
 
@@ -29,6 +30,7 @@ MOMENTS = [
 AMOUNTS = ["0.00", "0.01", "7.49", "7.50", "10.00", "10.00", "33.33", "33.33", "120.00", "-5.00"]
 MISSING_ID = 777_777
 
+_CHILDREN = ["endereco_cliente", "item_pedido", "pagamento", "pedido_cupom", "avaliacao_produto"]
 _GOOD_VALUES = {
     "time": ["2024-03-10 02:30:00", "2024-08-31 15:30:00", "2025-10-01 00:00:00"],
     "money": ["10", "7.5", "0.00", "-3.25", "99999999.99", "0007.10"],
@@ -77,7 +79,9 @@ class _MessyShop:
         }
 
     def _ids(self, count: int) -> list[int]:
-        return self.random.sample([*range(-count // 8, count), *range(2**40, 2**40 + count // 8)], count)
+        return self.random.sample(
+            [*range(-count // 8, count), *range(2**40, 2**40 + count // 8)], count
+        )
 
     def _any(self, values):
         return self.random.choice(values)
@@ -103,9 +107,10 @@ class _MessyShop:
         }
 
     def _address(self, address: int) -> dict:
+        ordinary = address == self.addresses[0]
         return {
             "id_endereco": address,
-            "cliente_id": self.customers[0] if address == self.addresses[0] else self._one_of(self.customers),
+            "cliente_id": self.customers[0] if ordinary else self._one_of(self.customers),
             "cidade": self._any(["Lima", "lima", "Lima "]),
             "uf": "XA",
             "cep": self._any(["00001-000", "00001000", "00002-000"]),
@@ -115,11 +120,21 @@ class _MessyShop:
     def _category_tree(self) -> list[dict]:
         ids = self.categories
         chain = {ids[0]: None, **dict(zip(ids[1:20], ids))}
-        broken = {ids[20]: ids[20], ids[21]: ids[22], ids[22]: ids[23], ids[23]: ids[21], ids[24]: MISSING_ID}
+        broken = {
+            ids[20]: ids[20],
+            ids[21]: ids[22],
+            ids[22]: ids[23],
+            ids[23]: ids[21],
+            ids[24]: MISSING_ID,
+        }
         parents = {**chain, **broken, ids[25]: ids[24], ids[26]: ids[25], ids[27]: None}
         names = ["Casa", "casa", "Casa ", "Moda", "a > b"]
         return [
-            {"cat_id": c, "cat_nome": self._any(names), "cat_pai": parents.get(c, self._one_of(ids))}
+            {
+                "cat_id": c,
+                "cat_nome": self._any(names),
+                "cat_pai": parents.get(c, self._one_of(ids)),
+            }
             for c in ids
         ]
 
@@ -130,7 +145,9 @@ class _MessyShop:
             "sku": f"S{product}",
             "nome_produto": self._any(TEXTS[1:]),
             "descricao": "long text " * 9000 if ordinary else self._any(TEXTS),
-            "categoria_id": self.categories[5] if ordinary else self._maybe(self._one_of(self.categories)),
+            "categoria_id": (
+                self.categories[5] if ordinary else self._maybe(self._one_of(self.categories))
+            ),
             "fornecedor_id": self._maybe(self.random.randrange(25)),
             "preco_custo": "1.00" if ordinary else self._any(AMOUNTS),
             "preco_venda": "7.50" if ordinary else self._any(AMOUNTS),
@@ -142,7 +159,12 @@ class _MessyShop:
         keys = {(self._one_of(self.products), self.random.randrange(60)) for _ in range(130)}
         units = [0, 0, 1, 9, 10, 19, 20, -3, 2**31 - 1, -(2**31)]
         return [
-            {"produto_id": p, "deposito_id": w, "qtd_disponivel": self._any(units), "qtd_reservada": self._any(units)}
+            {
+                "produto_id": p,
+                "deposito_id": w,
+                "qtd_disponivel": self._any(units),
+                "qtd_reservada": self._any(units),
+            }
             for p, w in sorted(keys)
         ]
 
@@ -199,7 +221,14 @@ class _MessyShop:
         }
 
     def _coupon(self, coupon: int) -> dict:
-        kinds = [("0", None), ("100", None), (None, "0"), (None, "5"), ("100.01", None), (None, "-1")]
+        kinds = [
+            ("0", None),
+            ("100", None),
+            (None, "0"),
+            (None, "5"),
+            ("100.01", None),
+            (None, "-1"),
+        ]
         percentage, amount = self._any([*kinds, ("5", "5"), (None, None)])
         return {
             "id_cupom": coupon,
@@ -220,43 +249,74 @@ class _MessyShop:
     def _fields(self, kind: str, email: str) -> dict:
         sku = f"S{self._one_of(self.products)}"
         note = self._any([text for text in TEXTS if "\0" not in (text or "")])
-        status, method = self._any([*ORDER_STATUSES.values()]), self._any([*PAYMENT_METHODS.values()])
+        status = self._any([*ORDER_STATUSES.values()])
+        method = self._any([*PAYMENT_METHODS.values()])
         time, money, count = self._value("time"), self._value("money"), self._value("count")
         needed, optional = {
-            "tb_cliente": ({"nome": "📦" * self._any([1] * 9 + [150, 151]), "email": email}, {"cpf": self._tax_id()}),
-            "endereco_cliente": ({"email": email, "logradouro": "", "cidade": "Lima", "uf": "XA", "cep": "1"}, {}),
-            "pedido": ({"email": email, "status": status}, {"dt_pedido": time, "valor_frete": money, "obs": note}),
+            "tb_cliente": (
+                {"nome": "📦" * self._any([1] * 9 + [150, 151]), "email": email},
+                {"cpf": self._tax_id()},
+            ),
+            "endereco_cliente": (
+                {"email": email, "logradouro": "", "cidade": "Lima", "uf": "XA", "cep": "1"},
+                {},
+            ),
+            "pedido": (
+                {"email": email, "status": status},
+                {"dt_pedido": time, "valor_frete": money, "obs": note},
+            ),
             "item_pedido": ({"sku": sku, "quantidade": count}, {"preco_unitario": money}),
-            "pagamento": ({"forma": method, "valor": money}, {"aprovado": self._value("flag"), "parcelas": count}),
+            "pagamento": (
+                {"forma": method, "valor": money},
+                {"aprovado": self._value("flag"), "parcelas": count},
+            ),
             "pedido_cupom": ({"codigo": f"C{self._one_of(self.coupons)}"}, {"canal": "web"}),
-            "avaliacao_produto": ({"email": email, "sku": sku, "nota": count}, {"dt_avaliacao": time, "comentario": note}),
+            "avaliacao_produto": (
+                {"email": email, "sku": sku, "nota": count},
+                {"dt_avaliacao": time, "comentario": note},
+            ),
         }[kind]
         return {
-            **{name: self._maybe(value, 0.01) for name, value in needed.items() if self.random.random() > 0.01},
-            **{name: self._maybe(value) for name, value in optional.items() if self.random.random() > 0.4},
+            **{
+                name: self._maybe(value, 0.01)
+                for name, value in needed.items()
+                if self.random.random() > 0.01
+            },
+            **{
+                name: self._maybe(value)
+                for name, value in optional.items()
+                if self.random.random() > 0.4
+            },
         }
 
+    def _chance(self, probability: float) -> bool:
+        return self.random.random() < probability
+
+    def _batch(self, number: int) -> Iterator[dict]:
+        """Records about one customer and order, which are usually either new or stored."""
+        new_customer, new_order = self._chance(0.4), self._chance(0.6)
+        email = f"new{self.random.randrange(400)}@example.com"
+        if new_customer == self._chance(0.1):
+            email = self._any(self.emails[:8])
+        order = self._any([MISSING_ID, *[5000 + self.random.randrange(400)] * 20])
+        if new_order == self._chance(0.1):
+            order = self._one_of(self.orders)
+
+        parents = ["tb_cliente"] * new_customer + ["pedido"] * new_order
+        for kind in parents + self.random.choices(_CHILDREN, k=3):
+            text = json.dumps(self._fields(kind, email), ensure_ascii=self._any([True, False]))
+            damaged = self._any([None, "", text[:-1], text + "x", f"[{text}]", "null"])
+            yield {
+                "lote_id": number,
+                "emitido_em": self._any(MOMENTS[-3:]),
+                "tabela": kind.upper() if self._chance(0.01) else kind,
+                "pedido_id": self._maybe(order, 0.02),
+                "dados": damaged if self._chance(0.02) else text,
+            }
+
     def _feed(self) -> list[dict]:
-        rows = []
-        for number in range(170):
-            new_customer, new_order = self.random.random() < 0.4, self.random.random() < 0.6
-            email = f"new{self.random.randrange(400)}@example.com"
-            email = email if new_customer != (self.random.random() < 0.1) else self._any(self.emails[:8])
-            order = self._any([MISSING_ID, *[5000 + self.random.randrange(400)] * 20])
-            order = order if new_order != (self.random.random() < 0.1) else self._one_of(self.orders)
-            others = ["endereco_cliente", "item_pedido", "pagamento", "pedido_cupom", "avaliacao_produto"]
-            for kind in ["tb_cliente"] * new_customer + ["pedido"] * new_order + self.random.choices(others, k=3):
-                text = json.dumps(self._fields(kind, email), ensure_ascii=self._any([True, False]))
-                damaged = self._any([None, "", text[:-1], text + "x", f"[{text}]", "null"])
-                rows.append(
-                    {
-                        "lote_id": number if number % 3 else 0,
-                        "emitido_em": self._any(MOMENTS[-3:]),
-                        "tabela": kind.upper() if self.random.random() < 0.01 else kind,
-                        "pedido_id": self._maybe(order, 0.02),
-                        "dados": damaged if self.random.random() < 0.02 else text,
-                    }
-                )
+        """A third of the records share one batch, and a third of the rows are copies of one."""
+        rows = [row for number in range(170) for row in self._batch(number if number % 3 else 0)]
         rows = [{"id_registro": number, **row} for number, row in zip(self._ids(len(rows)), rows)]
         rows += self.random.choices(rows, k=60) + [rows[0]] * (len(rows) // 2)
         return self.random.sample(rows, len(rows))

@@ -36,7 +36,11 @@ _ARROW_TYPES = {
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(5,2)": pa.decimal128(5, 2),
 }
-_FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
+_FROM_TEXT = {
+    "date": date.fromisoformat,
+    "timestamp_ntz": datetime.fromisoformat,
+    "decimal": Decimal,
+}
 
 
 def _cell(row: Mapping, column: Column, place: int) -> object:
@@ -50,7 +54,9 @@ def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows given as dicts. A required column that a row omits gets a filler, others null."""
     rows = list(rows)
     columns = {
-        c.name: pa.array([_cell(row, c, place) for place, row in enumerate(rows)], _ARROW_TYPES[c.type])
+        c.name: pa.array(
+            [_cell(row, c, place) for place, row in enumerate(rows)], _ARROW_TYPES[c.type]
+        )
         for c in DECLARED[name].columns
     }
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -69,7 +75,9 @@ def table(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
-def record(number: int, batch: int, kind: str, order: int | None = None, **fields: str | None) -> dict:
+def record(
+    number: int, batch: int, kind: str, order: int | None = None, **fields: str | None
+) -> dict:
     """One row of the raw feed."""
     return {
         "id_registro": number,
@@ -102,7 +110,9 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     for name in FILES:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
     return connection
 
 
@@ -151,5 +161,8 @@ def stopped_at(method: str, name: str, after: bool = False) -> Iterator[None]:
             original(folder, table_name, *rest, **options)
         raise InterruptedError("stopped by the test")
 
-    with patch.object(Folder, method, interrupted), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        patch.object(Folder, method, interrupted),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield

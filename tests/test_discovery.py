@@ -31,14 +31,19 @@ def parcels(spark):
         state = "??" if n == 3 else random.choice(["sent", "lost"])
         region = "elsewhere" if n == 4 else f"r{zone % 20}"
         paid, owed = ("card" if prepaid or n == 7 else None), (None if prepaid else "cash")
-        return n, zone, region, state, -1 if n == 5 else net, net + random.randrange(900), paid, owed
+        return (
+            n, zone, region, state, -1 if n == 5 else net, net + random.randrange(900), paid, owed
+        )
 
-    schema = "`parcel no.` long, zone long, region string, state string, net int, gross int, paid string, owed string"
+    schema = """`parcel no.` long, zone long, region string, state string,
+                net int, gross int, paid string, owed string"""
     return {"parcels": inline_table(spark, map(parcel, range(600)), schema)}
 
 
 def test_planted_rules_are_suggested_with_their_violations(spark, parcels):
-    suggested = dict(rows_of(discovery.suggest_constraints(spark, parcels, ["parcels"]), "rule", "violations"))
+    suggested = dict(
+        rows_of(discovery.suggest_constraints(spark, parcels, ["parcels"]), "rule", "violations")
+    )
     assert suggested == {
         **{f"`{name}` IS NOT NULL": 0 for name in parcels["parcels"].columns[:6]},
         "UNIQUE (parcel no.)": 0,
@@ -66,7 +71,9 @@ def test_suggestions_recover_the_rules_that_the_normalized_model_adds(spark, sam
 
 def test_only_the_planted_dependency_is_discovered(spark, parcels):
     found = discovery.discover_dependencies(spark, parcels, ["parcels"])
-    assert rows_of(found, "determinant", "dependent", "group_count", "rows_to_fix") == [("zone", "region", 40, 1)]
+    assert rows_of(found, "determinant", "dependent", "group_count", "rows_to_fix") == [
+        ("zone", "region", 40, 1)
+    ]
 
 
 def test_empty_tables_suggest_nothing(spark, empty):
@@ -86,7 +93,11 @@ def test_the_catalog_recovers_the_declared_keys(spark, sample, target):
 
 
 def values_of(connection, table: str, column: str) -> list:
-    return [value for (value,) in connection.sql(f"SELECT {column} FROM {table}").fetchall() if value is not None]
+    return [
+        value
+        for (value,) in connection.sql(f"SELECT {column} FROM {table}").fetchall()
+        if value is not None
+    ]
 
 
 def close(estimate: int, exact: int) -> bool:
@@ -94,26 +105,37 @@ def close(estimate: int, exact: int) -> bool:
 
 
 def test_distinct_estimates(spark, any_shop):
-    exact, estimates = duckdb_over(any_shop), rows_of(discovery.approx_column_distincts(spark, any_shop))
+    exact = duckdb_over(any_shop)
+    estimates = rows_of(discovery.approx_column_distincts(spark, any_shop))
     assert len(estimates) == 68
     for table, column, filled, estimate in estimates:
         values = values_of(exact, table, column)
-        assert 0 <= estimate <= filled == len(values) and close(estimate, len(set(values)))
+        assert 0 <= estimate <= filled == len(values)
+        assert close(estimate, len(set(values)))
 
 
 def test_coverage_estimates(spark, any_shop):
-    exact, estimates = duckdb_over(any_shop), rows_of(discovery.approx_reference_coverage(spark, any_shop))
+    exact = duckdb_over(any_shop)
+    estimates = rows_of(discovery.approx_reference_coverage(spark, any_shop))
     assert len(estimates) == 17 * 9
     for table, column, parent, estimate in estimates:
-        values, keys = set(values_of(exact, table, column)), set(values_of(exact, parent, EXPORT[parent].id))
-        assert estimate == (pytest.approx(len(values & keys) / len(values), abs=0.05) if values else None)
+        values = set(values_of(exact, table, column))
+        keys = set(values_of(exact, parent, EXPORT[parent].id))
+        assert estimate == (
+            pytest.approx(len(values & keys) / len(values), abs=0.05) if values else None
+        )
 
 
 def test_coverage_ignores_repeats_and_the_size_of_the_key(spark):
-    numbers = spark.range(600_000).selectExpr("id", "id % 4 - 1 AS few", "IF(id % 2 = 0, 1, id * 4) AS many")
+    numbers = spark.range(600_000).selectExpr(
+        "id", "id % 4 - 1 AS few", "IF(id % 2 = 0, 1, id * 4) AS many"
+    )
     columns = [ColumnSet.filled("numbers", name) for name in ("few", "many", "id")]
     found = coverage_estimates({"numbers": numbers}, columns[:2], columns[2:], sample_size=4096)
-    assert dict(rows_of(found, "child_column", "coverage_estimate")) == {"few": 0.75, "many": pytest.approx(0.25, abs=0.03)}
+    assert dict(rows_of(found, "child_column", "coverage_estimate")) == {
+        "few": 0.75,
+        "many": pytest.approx(0.25, abs=0.03),
+    }
 
 
 def test_heavy_keys(spark, any_shop):
@@ -128,7 +150,8 @@ def test_heavy_keys(spark, any_shop):
         for value, rows in counts.items():
             if (table, column, value) in listed:
                 table_rows, estimate = listed.pop((table, column, value))
-                assert table_rows == size and abs(estimate - rows) <= 0.005 * size <= rows
+                assert table_rows == size
+                assert abs(estimate - rows) <= 0.005 * size <= rows
             else:
                 assert rows < 0.01 * size
     assert not listed
@@ -142,7 +165,9 @@ def test_ticket_quantiles(spark, any_shop):
     amounts = {(month, method): values for month, method, values in groups.fetchall()}
     for month, method, count, *found in rows_of(analytics.approx_ticket_quantiles(spark, any_shop)):
         values = amounts.pop((month, method))
-        assert count == len(values) and found == sorted(found) and set(found) <= set(values)
+        assert count == len(values)
+        assert found == sorted(found)
+        assert set(found) <= set(values)
         for quantile, value in zip((0.5, 0.9, 0.99), found):
             assert sum(v <= value for v in values) / count >= quantile - 0.005
             assert sum(v < value for v in values) / count <= quantile + 0.005
@@ -150,12 +175,16 @@ def test_ticket_quantiles(spark, any_shop):
 
 
 def test_active_customers(spark, any_shop):
-    query = "SELECT 12 * year(dt_pedido) + month(dt_pedido), cliente_id FROM pedido WHERE dt_pedido IS NOT NULL"
+    query = """SELECT 12 * year(dt_pedido) + month(dt_pedido), cliente_id
+               FROM pedido WHERE dt_pedido IS NOT NULL"""
     orders = duckdb_over(any_shop).sql(query).fetchall()
     estimates = rows_of(analytics.approx_active_customers(spark, any_shop))
     assert len(estimates) == len({month for month, _ in orders})
     for first_day, count, in_month, in_six_months in estimates:
         now = 12 * first_day.year + first_day.month
         buyers = [customer for month, customer in orders if month == now]
-        assert count == len(buyers) and close(in_month, len(set(buyers)))
-        assert close(in_six_months, len({customer for month, customer in orders if now - 5 <= month <= now}))
+        assert count == len(buyers)
+        assert close(in_month, len(set(buyers)))
+        assert close(
+            in_six_months, len({customer for month, customer in orders if now - 5 <= month <= now})
+        )

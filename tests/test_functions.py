@@ -23,7 +23,16 @@ def evaluate(spark, *expressions: str) -> list:
 
 @pytest.mark.parametrize(
     "value",
-    [None, True, -(2**63), 0.1, Decimal("-1.50"), "it's \\ 📦\n", date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)],
+    [
+        None,
+        True,
+        -(2**63),
+        0.1,
+        Decimal("-1.50"),
+        "it's \\ 📦\n",
+        date(2024, 2, 29),
+        datetime(2024, 3, 10, 2, 30),
+    ],
 )
 def test_literals_come_back_unchanged(spark, value):
     assert evaluate(spark, literal(value)) == [value]
@@ -31,11 +40,14 @@ def test_literals_come_back_unchanged(spark, value):
 
 def test_awkward_names_and_empty_lists_are_valid_sql(spark):
     assert spark.range(1).toDF("a.`b c").selectExpr(quote("a.`b c")).first()[0] == 0
-    assert evaluate(spark, is_in("1", []), labels_where({"a": "true", "b": "1 = NULL"})) == [False, ["a"]]
+    assert evaluate(spark, is_in("1", [])) == [False]
+    assert evaluate(spark, labels_where({"a": "true", "b": "1 = NULL"})) == [["a"]]
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-(10**28), 10**28), st.integers(-(10**20), 10**20)), min_size=50))
+@given(
+    st.lists(st.tuples(st.integers(-(10**28), 10**28), st.integers(-(10**20), 10**20)), min_size=50)
+)
 @example([(10_000, 2_000_100), (1, 200), (-1, 200), (1, -200), (9499, 200), (5, 0), (0, 7)])
 def test_ratio_is_the_exact_quotient_rounded_once(spark, cents):
     def expected(top: int, bottom: int) -> Fraction | None:
@@ -50,7 +62,8 @@ def test_ratio_is_the_exact_quotient_rounded_once(spark, cents):
 
 
 def test_calendar_arithmetic_ignores_daylight_saving(spark):
-    month_end, skipped_hour = literal(datetime(2024, 8, 31, 15, 30)), literal(datetime(2024, 3, 10, 2, 30, 0, 9))
+    month_end = literal(datetime(2024, 8, 31, 15, 30))
+    skipped_hour = literal(datetime(2024, 3, 10, 2, 30, 0, 9))
     assert evaluate(
         spark,
         dates.months_before(month_end, 6),
@@ -98,16 +111,30 @@ def test_text_either_has_a_typed_value_or_a_problem(spark, kind, text, outcome):
     [
         (' {"a": "\\u00e7", "b": null}\n', {"a": "ç", "b": None}),
         ("{}", {}),
-        ('{"a": 12345678.90, "b": 1e2, "c": -0, "d": true}', {"a": "12345678.90", "b": "1e2", "c": "-0", "d": "true"}),
-        ('{"a": "x\\": 1.50", "b": [1,2], "c": "[3]", "d": 2}', {"a": 'x": 1.50', "b": "[1,2]", "c": "[3]", "d": "2"}),
+        (
+            '{"a": 12345678.90, "b": 1e2, "c": -0, "d": true}',
+            {"a": "12345678.90", "b": "1e2", "c": "-0", "d": "true"},
+        ),
+        (
+            '{"a": "x\\": 1.50", "b": [1,2], "c": "[3]", "d": 2}',
+            {"a": 'x": 1.50', "b": "[1,2]", "c": "[3]", "d": "2"},
+        ),
         ('{"a": "' + 'x\\"' * 30_000 + '", "b": 1.50}', {"a": 'x"' * 30_000, "b": "1.50"}),
-        *((text, None) for text in (None, "", "null", "[]", "[{}]", "{'a': 'b'}", '{"a": NaN}', "{1: 2}")),
-        *((text, None) for text in ('{"a": "b",}', '{"a": "b"', "{} x", "{}{}", "{},{}", '{},{"seal":"0"}]')),
+        *(
+            (text, None)
+            for text in (None, "", "null", "[]", "[{}]", "{'a': 'b'}", '{"a": NaN}', "{1: 2}")
+        ),
+        *(
+            (text, None)
+            for text in ('{"a": "b",}', '{"a": "b"', "{} x", "{}{}", "{},{}", '{},{"seal":"0"}]')
+        ),
     ],
     ids=lambda value: str(value)[:30],
 )
 def test_only_one_complete_json_object_has_fields(spark, text, fields):
-    parsed = inline_table(spark, [(text,)], "text string").selectExpr("text", f"{json_values('text')} AS v")
+    parsed = inline_table(spark, [(text,)], "text string").selectExpr(
+        "text", f"{json_values('text')} AS v"
+    )
     assert parsed.selectExpr(json_object("text", "v")).first()[0] == fields
 
 

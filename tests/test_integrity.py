@@ -19,7 +19,9 @@ def test_validation_gives_a_verdict_and_can_stop_a_run(spark, empty, messy, targ
 def test_validation_counts_repeated_and_missing_keys(spark, shop):
     source = shop(categoria=[{"cat_id": key, "cat_pai": 1} for key in (1, 1, 1, None, None)])
     broken = integrity.validate_model(spark, source).where("violations > 0")
-    assert bag(broken) == bag([("categoria", "primary_key", "cat_id", 2), ("categoria", "not_null", "cat_id", 2)])
+    assert bag(broken) == bag(
+        [("categoria", "primary_key", "cat_id", 2), ("categoria", "not_null", "cat_id", 2)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -29,12 +31,17 @@ def test_validation_counts_repeated_and_missing_keys(spark, shop):
         (integrity.delete_orders_cascade, "pedido", "item_pedido"),
     ],
 )
-def test_a_purge_removes_what_it_reports_and_orphans_nothing(spark, sample, target, delete, parent, child):
+def test_a_purge_removes_what_it_reports_and_orphans_nothing(
+    spark, sample, target, delete, parent, child
+):
     before = open_undocumented(spark, sample)
     deleted = rows_of(delete(spark, sample, target).where("deleted"))
     after = before | {name: stored(spark, target, name) for name in (parent, child)}
 
-    assert deleted and {row[0] for row in bag(before[parent]) - bag(after[parent])} == {row[0] for row in deleted}
+    assert deleted
+    assert {row[0] for row in bag(before[parent]) - bag(after[parent])} == {
+        row[0] for row in deleted
+    }
     assert (bag(before[child]) - bag(after[child])).total() == sum(row[2] for row in deleted) > 0
     assert bag(integrity.check_foreign_keys(spark, after).drop("row_count")) <= bag(
         integrity.check_foreign_keys(spark, before).drop("row_count")

@@ -26,7 +26,10 @@ def outcome(request, spark):
         assert not UNSCALABLE.search(final_plan(result))
         return result.columns, rows
 
-    with as_if_large(spark) if "large" in request.param else nullcontext(), ThreadPoolExecutor(6) as pool:
+    with (
+        as_if_large(spark) if "large" in request.param else nullcontext(),
+        ThreadPoolExecutor(6) as pool,
+    ):
         return folder, {name: pool.submit(run, name) for name in STATEMENTS}
 
 

@@ -61,9 +61,17 @@ def contents(spark, store) -> dict:
     ("name", "columns", "added"),
     [
         ("tb_cliente", "id_cliente email dt_cadastro status", [(41, NEW, ISSUED, "A")]),
-        ("endereco_cliente", "id_endereco cliente_id principal", [(71, 41, True), (72, 41, False), (73, 40, False)]),
+        (
+            "endereco_cliente",
+            "id_endereco cliente_id principal",
+            [(71, 41, True), (72, 41, False), (73, 40, False)],
+        ),
         ("pedido", "*", [(2, 41, None, 2, ISSUED, None, 0, None)]),
-        ("item_pedido", "*", [(2**40 + 1, 2, 5, 2, Decimal("9.90")), (2**40 + 2, 1, 5, 1, Decimal("1.50"))]),
+        (
+            "item_pedido",
+            "*",
+            [(2**40 + 1, 2, 5, 2, Decimal("9.90")), (2**40 + 2, 1, 5, 1, Decimal("1.50"))],
+        ),
         ("pagamento", "*", [(1, 2, 4, Decimal("19.80"), None, False, 1)]),
         ("pedido_cupom", "*", [(2, 3)]),
         ("avaliacao_produto", "*", [(1, 5, 40, 4, None, ISSUED)]),
@@ -76,7 +84,8 @@ def test_loaded_rows_get_ids_defaults_and_prices(spark, loaded, name, columns, a
 
 
 def test_refused_batches_are_quarantined_whole_with_their_reasons(spark, loaded):
-    assert sorted(rows_of(stored(spark, loaded / "loads/000000", "quarantine"), "id_registro", "reasons")) == [
+    quarantine = stored(spark, loaded / "loads/000000", "quarantine")
+    assert sorted(rows_of(quarantine, "id_registro", "reasons")) == [
         (8, []),
         (9, ["quantidade: check", "sku: unknown"]),
         (14, ["email: unknown"]),
@@ -108,19 +117,26 @@ def test_a_later_load_builds_on_the_store_and_refuses_latecomers(spark, shop, ta
     assert sorted(rows_of(report)) == [(1, 3, 1, True, 2), (9, 1, 0, True, 1)]
     addresses = rows_of(stored(spark, target, "endereco_cliente"), "id_endereco", "principal")
     assert sorted(addresses) == [(70, None), (71, True), (72, False)]
-    assert rows_of(stored(spark, target / "loads/000001", "quarantine"), "reasons") == [(["lote_id: closed"],)]
+    assert rows_of(stored(spark, target / "loads/000001", "quarantine"), "reasons") == [
+        (["lote_id: closed"],)
+    ]
 
 
 @pytest.mark.parametrize(
-    "merge", [loading.insert_coupon_uses_if_absent, loading.upsert_reviews, loading.refresh_monthly_revenue]
+    "merge",
+    [loading.insert_coupon_uses_if_absent, loading.upsert_reviews, loading.refresh_monthly_revenue],
 )
 def test_merging_the_same_records_again_changes_nothing(spark, messy, target, merge):
     assert bag(merge(spark, messy, target)) == bag(merge(spark, messy, target))
 
 
 def test_later_reviews_merge_into_the_stored_table(spark, shop, source, target):
-    assert rows_of(loading.upsert_reviews(spark, source, target), "rating", "action") == [(4, "inserted")]
-    assert rows_of(stored(spark, target, "set_aside"), "record_id", "reasons") == [(14, ["email: unknown"])]
+    assert rows_of(loading.upsert_reviews(spark, source, target), "rating", "action") == [
+        (4, "inserted")
+    ]
+    assert rows_of(stored(spark, target, "set_aside"), "record_id", "reasons") == [
+        (14, ["email: unknown"])
+    ]
     later = [
         record(20, 9, "avaliacao_produto", email=OLD, sku="S", nota="2"),
         record(21, 9, "avaliacao_produto", email=OLD, sku="S", nota="1", dt_avaliacao=None),

@@ -19,14 +19,25 @@ PLACED = datetime(2024, 5, 6, 7, 8)
 def source(tmp_path_factory) -> str:
     return write_shop(
         tmp_path_factory.mktemp("source"),
-        tb_cliente=table("id_cliente status cpf", (1, None, None), (2, "X", "9"), (3, "B", "9"), (4, "I", None)),
-        endereco_cliente=table("id_endereco cliente_id principal", (9, 1, None), (10, 1, True), (20, 2, True)),
+        tb_cliente=table(
+            "id_cliente status cpf", (1, None, None), (2, "X", "9"), (3, "B", "9"), (4, "I", None)
+        ),
+        endereco_cliente=table(
+            "id_endereco cliente_id principal", (9, 1, None), (10, 1, True), (20, 2, True)
+        ),
         categoria=table("cat_id cat_pai", (1, 1), (2, 99), (3, 2)),
         produto=table("id_produto categoria_id", (1, 1), (2, 3)),
-        pedido=table("id_pedido cliente_id status_id dt_pedido", (1, 1, 2, PLACED), (2, 2, 2, PLACED), (3, 4, 2, None)),
+        pedido=table(
+            "id_pedido cliente_id status_id dt_pedido",
+            (1, 1, 2, PLACED),
+            (2, 2, 2, PLACED),
+            (3, 4, 2, None),
+        ),
         item_pedido=table("id_item pedido_id produto_id", (1, 1, 1), (2, 1, 2), (3, 2, 1)),
         pagamento=table("id_pagamento pedido_id", (1, 1)),
-        avaliacao_produto=table("id_avaliacao cliente_id dt_avaliacao", (1, 1, PLACED), (2, 1, None), (3, 4, None)),
+        avaliacao_produto=table(
+            "id_avaliacao cliente_id dt_avaliacao", (1, 1, PLACED), (2, 1, None), (3, 4, None)
+        ),
         cupom_desconto=table("id_cupom percentual", (1, "5")),
         pedido_cupom=table("pedido_id cupom_id", (1, 1), (1, 1)),
     )
@@ -66,7 +77,10 @@ def test_migrated_tables_hold_the_repaired_rows(spark, migrated, name, columns,
         ("rejected/categoria", {2: ["cat_pai: foreign_key"], 3: ["cat_pai: foreign_key"]}),
         (
             "rejected/pedido",
-            {2: ["cliente_id: foreign_key", "endereco_entrega_id: foreign_key"], 3: ["endereco_entrega_id: not_null"]},
+            {
+                2: ["cliente_id: foreign_key", "endereco_entrega_id: foreign_key"],
+                3: ["endereco_entrega_id: not_null"],
+            },
         ),
         ("rejected/item_pedido", {2: ["produto_id: foreign_key"], 3: ["pedido_id: foreign_key"]}),
         ("deduplicated/avaliacao_produto", {2: []}),
@@ -91,7 +105,8 @@ def test_the_dry_run_foretells_the_reports_on_the_migrated_tables(spark, source,
     compared = migration.compare_reports_after_migration(spark, source)
     before = reports.publish_reports(spark, source)
     after = reports.publish_reports(spark, open_normalized(spark, migrated))
-    assert bag(compared.select("report", "legacy_rows", "legacy_total")) == bag(before) != bag(after)
+    assert bag(before) != bag(after)
+    assert bag(compared.select("report", "legacy_rows", "legacy_total")) == bag(before)
     assert bag(compared.select("report", "migrated_rows", "migrated_total")) == bag(after)
 
 
@@ -112,21 +127,33 @@ def test_the_preview_counts_every_reason_and_the_rows_with_no_other(spark, sourc
 
 def test_the_normalized_schema_is_typed_commented_and_left_alone_by_a_rerun(spark, empty, target):
     described = rows_of(migration.create_normalized_schema(spark, empty, target, namespace="fresh"))
-    assert (len({row[0] for row in described}), len(described), sum(row[4] for row in described)) == (16, 84, 65)
+    assert len({row[0] for row in described}) == 16
+    assert len(described) == 84
+    assert sum(row[4] for row in described) == 65
     assert ("pagamento", "data_registro", 5, "timestamp_ntz", True) in described
     assert ("cliente", "status_id", 7, "bigint", True) in described
     assert ("cupom_desconto", "data_validade", 5, "date", False) in described
 
-    assert all(spark.catalog.getTable(f"fresh.{t}").description for t in ("cliente", "pedido", "item_pedido", "estoque"))
+    assert all(
+        spark.catalog.getTable(f"fresh.{t}").description
+        for t in ("cliente", "pedido", "item_pedido", "estoque")
+    )
     assert spark.table("fresh.item_pedido").schema["preco_unitario_snapshot"].metadata["comment"]
     recorded = dict(spark.sql("SHOW TBLPROPERTIES fresh.endereco").collect())
-    assert json.loads(recorded["rules.foreign_keys"]) == [{"column": "cliente_id", "parent": "cliente", "cascade": True}]
+    assert json.loads(recorded["rules.foreign_keys"]) == [
+        {"column": "cliente_id", "parent": "cliente", "cascade": True}
+    ]
 
     spark.sql("INSERT INTO fresh.estoque (produto_id, deposito_id) VALUES (1, 2)")
-    assert rows_of(migration.create_normalized_schema(spark, empty, target, namespace="fresh")) == described
+    assert (
+        rows_of(migration.create_normalized_schema(spark, empty, target, namespace="fresh"))
+        == described
+    )
     assert rows_of(spark.table("fresh.estoque")) == [(1, 2, 0, 0)]
     with pytest.raises(ValueError, match="already exists"):
-        migration.create_normalized_schema(spark, empty, target.with_name("other"), namespace="fresh")
+        migration.create_normalized_schema(
+            spark, empty, target.with_name("other"), namespace="fresh"
+        )
 
 
 def test_standard_names_can_be_undone(spark, messy):

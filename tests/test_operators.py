@@ -35,9 +35,13 @@ def lopsided(spark, rows: int):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_equals_the_plain_join(spark, how):
     rows = lopsided(spark, 600)
-    details = inline_table(spark, [(7, "hot"), (7, "twice"), (4, "cold"), (None, "null")], "key long, note string")
+    details = inline_table(
+        spark, [(7, "hot"), (7, "twice"), (4, "cold"), (None, "null")], "key long, note string"
+    )
     with as_if_large(spark):
-        assert bag(lookup(rows, details, "key", how, spread_by="id")) == bag(rows.join(details, "key", how))
+        assert bag(lookup(rows, details, "key", how, spread_by="id")) == bag(
+            rows.join(details, "key", how)
+        )
 
 
 def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark):
@@ -48,7 +52,9 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark):
         assert {row.key for row in hot_keys(rows, ["key"]).collect()} == {7, None}
         assert hot_keys(rows, ["id"]) is None
         joined = lookup(rows, totals, "key", spread_by="id")
-        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        per_task = [
+            row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()
+        ]
     assert sum(per_task) == 300_000
     assert max(per_task) < 3 * 300_000 / 32
 
@@ -56,7 +62,13 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark):
 def test_latest_row_wins_and_null_loses(spark):
     rows = inline_table(
         spark,
-        [("a", None, 9, "x"), ("a", 1, 2, None), ("a", 1, 1, "z"), ("b", None, 3, "p"), ("b", None, 4, "q")],
+        [
+            ("a", None, 9, "x"),
+            ("a", 1, 2, None),
+            ("a", 1, 1, "z"),
+            ("b", None, 3, "p"),
+            ("b", None, 4, "q"),
+        ],
         "key string, time int, id int, note string",
     )
     latest = latest_per_key(rows, ["key"], ["time", "id"], count_as="n")
@@ -66,22 +78,36 @@ def test_latest_row_wins_and_null_loses(spark):
 def test_running_total_includes_ties(spark, either_size):
     random = Random(1)
     rows = [(random.randrange(60), random.randrange(-5, 20)) for _ in range(400)]
-    found = running_total(inline_table(spark, rows, "rank int, amount int"), "amount", F.desc("rank"), "so_far")
-    assert bag(found) == bag((rank, amount, sum(a for r, a in rows if r >= rank)) for rank, amount in rows)
+    found = running_total(
+        inline_table(spark, rows, "rank int, amount int"), "amount", F.desc("rank"), "so_far"
+    )
+    assert bag(found) == bag(
+        (rank, amount, sum(a for r, a in rows if r >= rank)) for rank, amount in rows
+    )
 
 
 def test_row_numbers_have_no_gaps_within_each_group(spark, either_size):
     ids = Random(2).sample(range(-(2**60), 2**60), 500)
     groups = {"many": ids[:450], "few": ids[450:499], "one": ids[499:]}
-    rows = inline_table(spark, [(name, i) for name, members in groups.items() for i in members], "g string, id long")
-    expected = [(name, i, n) for name, members in groups.items() for n, i in enumerate(sorted(members), 1)]
+    rows = inline_table(
+        spark, [(name, i) for name, members in groups.items() for i in members], "g string, id long"
+    )
+    expected = [
+        (name, i, n) for name, members in groups.items() for n, i in enumerate(sorted(members), 1)
+    ]
     assert bag(row_numbers(rows, "id", "n", within=["g"])) == bag(expected)
 
 
 def test_climb_handles_deep_chains_long_cycles_and_missing_parents(spark):
     parents = {0: None, **{n: n - 1 for n in range(1, 300)}}
     parents |= {1000 + n: 1000 + (n + 1) % 70 for n in range(70)}
-    parents |= {2000: 1005, 2001: 2000, 3000: 3000, 4000: -1, **{n: n - 1 for n in range(4001, 4020)}}
+    parents |= {
+        2000: 1005,
+        2001: 2000,
+        3000: 3000,
+        4000: -1,
+        **{n: n - 1 for n in range(4001, 4020)},
+    }
 
     def walk(node: int) -> tuple:
         line = []
@@ -100,43 +126,67 @@ def test_linked_groups_follow_long_chains_and_crowded_tokens(spark, either_size)
     tokens = [(node, f"link {pair}") for pair in pairwise(chain) for node in pair]
     tokens += [(node, "shared") for node in crowd] + [(node, f"own {node}") for node in loners * 2]
     found = linked_groups(inline_table(spark, tokens, "node long, token string"))
-    assert bag(found) == bag((node, min(group), len(group)) for group in (chain, crowd) for node in group)
+    assert bag(found) == bag(
+        (node, min(group), len(group)) for group in (chain, crowd) for node in group
+    )
 
 
 @pytest.mark.parametrize("support", [1, 3])
 def test_frequent_pairs_are_exact_for_baskets_of_all_sizes(spark, either_size, support):
     random = Random(support)
-    contents = [random.sample(range(90), size) for size in [90, 60, 40, 40, 25, 12, 9] + [1, 2, 3, 4] * 25]
+    contents = [
+        random.sample(range(90), size) for size in [90, 60, 40, 40, 25, 12, 9] + [1, 2, 3, 4] * 25
+    ]
     alone = Counter(item for basket in contents for item in basket)
     together = Counter(pair for basket in contents for pair in combinations(sorted(basket), 2))
     members = [(number, item) for number, basket in enumerate(contents) for item in basket]
-    found = baskets.frequent_pairs(inline_table(spark, members, "basket long, item long"), support, block_size=4)
-    assert bag(found) == bag((a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= support)
+    found = baskets.frequent_pairs(
+        inline_table(spark, members, "basket long, item long"), support, block_size=4
+    )
+    assert bag(found) == bag(
+        (a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= support
+    )
 
 
 def test_baskets_holding_the_whole_catalogue_are_never_paired_up(spark):
     # Pairing either huge basket would make twenty billion rows.
-    members = spark.range(200_000).selectExpr("explode(array(-1L, -2L, id DIV 2)) AS basket", "id AS item")
+    members = spark.range(200_000).selectExpr(
+        "explode(array(-1L, -2L, id DIV 2)) AS basket", "id AS item"
+    )
     found = baskets.frequent_pairs(members, 3)
-    assert rows_of(found.groupBy("together", F.expr("item_b - item_a")).count()) == [(3, 1, 100_000)]
+    assert rows_of(found.groupBy("together", F.expr("item_b - item_a")).count()) == [
+        (3, 1, 100_000)
+    ]
 
 
 def test_deletion_cascades_through_several_levels_and_is_blocked_from_below(spark):
     def child(name: str, parent: str, cascade: bool) -> Table:
-        return Table(name, (Column("id"), Column("up")), ("id",), foreign_keys=(ForeignKey("up", parent, cascade),))
+        return Table(
+            name,
+            (Column("id"), Column("up")),
+            ("id",),
+            foreign_keys=(ForeignKey("up", parent, cascade),),
+        )
 
     root = Table("root", (Column("id"), Column("up")), ("id",))
-    model = Model([root, child("mid", "root", True), child("leaf", "mid", True), child("pin", "leaf", False)])
+    model = Model(
+        [root, child("mid", "root", True), child("leaf", "mid", True), child("pin", "leaf", False)]
+    )
     rows = {
         "root": [(1, None), (2, None), (3, None)],
         "mid": [(10, 1), (11, 1), (20, 2), (30, 3), (90, 9)],
         "leaf": [(100, 10), (200, 20), (300, 30), (900, None)],
         "pin": [(1, 200), (2, 200)],
     }
-    tables = {name: inline_table(spark, content, "id long, up long") for name, content in rows.items()}
+    tables = {
+        name: inline_table(spark, content, "id long, up long") for name, content in rows.items()
+    }
     deletion = Deletion(tables, model, "root", "id < 3")
     verdicts = deletion.verdicts()
     counted = rows_of(verdicts, "root_id", "deleted", "mid__up", "leaf__up", "pin__up")
     assert sorted(counted) == [(1, True, 2, 1, 0), (2, False, 1, 1, 2)]
-    left = {name: sorted(row.id for row in frame.collect()) for name, frame in deletion.remaining(verdicts).items()}
+    left = {
+        name: sorted(row.id for row in frame.collect())
+        for name, frame in deletion.remaining(verdicts).items()
+    }
     assert left == {"root": [2, 3], "mid": [20, 30, 90], "leaf": [200, 300, 900]}

@@ -25,25 +25,36 @@ def latest(frame, column: str):
     ("predict", "least_area", "calibration"),
     [(predictions.predict_churn, 0.75, 0.1), (predictions.predict_payment_approval, 0.65, 0.05)],
 )
-def test_probabilities_rank_and_average_well(spark, sample, target, predict, least_area, calibration):
+def test_probabilities_rank_and_average_well(
+    spark, sample, target, predict, least_area, calibration
+):
     *_, labels, scores = map(np.array, zip(*rows_of(predict(spark, sample, target))))
-    assert len(labels) >= 500 and roc_area(labels, scores) >= least_area
+    assert len(labels) >= 500
+    assert roc_area(labels, scores) >= least_area
     assert abs(scores.mean() - labels.mean()) <= calibration
     (reported,) = rows_of(stored(spark, target, "quality"))
-    assert reported == pytest.approx((len(labels), labels.mean(), scores.mean(), roc_area(labels, scores)), abs=1e-3)
+    assert reported == pytest.approx(
+        (len(labels), labels.mean(), scores.mean(), roc_area(labels, scores)), abs=1e-3
+    )
 
 
 def test_ratings_beat_the_mean(spark, sample, target):
-    *_, ratings, predicted = map(np.array, zip(*rows_of(predictions.predict_ratings(spark, sample, target))))
+    *_, ratings, predicted = map(
+        np.array, zip(*rows_of(predictions.predict_ratings(spark, sample, target)))
+    )
     (quality,) = stored(spark, target, "quality").collect()
     assert quality.rmse == pytest.approx(np.sqrt(np.mean((ratings - predicted) ** 2)))
-    assert quality.examples >= 500 and quality.rmse <= 0.95 * min(quality.rmse_of_mean, ratings.std())
+    assert quality.examples >= 500
+    assert quality.rmse <= 0.95 * min(quality.rmse_of_mean, ratings.std())
 
 
 def test_categories_are_mostly_right_and_surer_when_they_are(spark, sample, target):
     found = predictions.suggest_categories(spark, sample, target).where("root_id IS NOT NULL")
-    right, confidence = map(np.array, zip(*found.selectExpr("root_id = suggested_root_id", "confidence").collect()))
-    assert right.mean() >= 0.6 and roc_area(right, confidence) > 0.7
+    right, confidence = map(
+        np.array, zip(*found.selectExpr("root_id = suggested_root_id", "confidence").collect())
+    )
+    assert right.mean() >= 0.6
+    assert roc_area(right, confidence) > 0.7
     assert rows_of(stored(spark, target, "quality")) == [(len(right), pytest.approx(right.mean()))]
 
 
@@ -53,7 +64,8 @@ def test_categories_are_mostly_right_and_surer_when_they_are(spark, sample, targ
         (
             predictions.predict_churn,
             (0, 1),
-            """SELECT cliente_id, count(*) FILTER (dt_pedido < cutoff) AS past, max(dt_pedido < cutoff) = min(dt_pedido < cutoff)
+            """SELECT cliente_id, count(*) FILTER (dt_pedido < cutoff) AS past,
+                      bool_and(dt_pedido < cutoff)
                FROM (SELECT *, max(dt_pedido) OVER () - INTERVAL 6 MONTH AS cutoff FROM pedido)
                GROUP BY ALL HAVING past > 0""",
         ),
@@ -67,14 +79,17 @@ def test_categories_are_mostly_right_and_surer_when_they_are(spark, sample, targ
             predictions.predict_ratings,
             (1, 5),
             """SELECT id_avaliacao, cliente_id, produto_id, nota FROM avaliacao_produto
-               QUALIFY dt_avaliacao >= max(dt_avaliacao) OVER () - INTERVAL 90 DAY AND row_number() OVER (
-                   PARTITION BY cliente_id, produto_id ORDER BY dt_avaliacao DESC, id_avaliacao DESC) = 1""",
+               QUALIFY dt_avaliacao >= max(dt_avaliacao) OVER () - INTERVAL 90 DAY
+                   AND row_number() OVER (PARTITION BY cliente_id, produto_id
+                                          ORDER BY dt_avaliacao DESC, id_avaliacao DESC) = 1""",
         ),
     ],
     ids=["churn", "approval", "ratings"],
 )
 @pytest.mark.parametrize("which", ["messy", "empty"])
-def test_every_held_out_row_gets_a_prediction_in_range(spark, request, which, predict, bounds, expected_rows):
+def test_every_held_out_row_gets_a_prediction_in_range(
+    spark, request, which, predict, bounds, expected_rows
+):
     folder = request.getfixturevalue(which)
     rows = rows_of(predict(spark, folder))
     assert bag(row[:-1] for row in rows) == bag(duckdb_over(folder).sql(expected_rows).fetchall())
@@ -96,15 +111,27 @@ def test_predictions_need_no_history(spark, shop):
     ("predict", "name", "time", "days", "column", "changed"),
     [
         (predictions.predict_churn, "pedido", "dt_pedido", 180, "cliente_id", "1L"),
-        (predictions.predict_payment_approval, "pagamento", "dt_pagamento", 80, "aprovado", "NOT aprovado"),
+        (
+            predictions.predict_payment_approval,
+            "pagamento",
+            "dt_pagamento",
+            80,
+            "aprovado",
+            "NOT aprovado",
+        ),
         (predictions.predict_ratings, "avaliacao_produto", "dt_avaliacao", 90, "nota", "1S"),
     ],
 )
-def test_held_out_outcomes_change_no_prediction(spark, sample, predict, name, time, days, column, changed):
+def test_held_out_outcomes_change_no_prediction(
+    spark, sample, predict, name, time, days, column, changed
+):
     rows = stored(spark, sample, name)
     since = latest(rows, time) - timedelta(days=days)
-    altered = rows.withColumn(column, F.expr(f"IF({time} >= TIMESTAMP_NTZ '{since}', {changed}, {column})"))
-    before, after = rows_of(predict(spark, sample)), rows_of(predict(spark, {name: altered.repartition(5)}))
+    altered = rows.withColumn(
+        column, F.expr(f"IF({time} >= TIMESTAMP_NTZ '{since}', {changed}, {column})")
+    )
+    before = rows_of(predict(spark, sample))
+    after = rows_of(predict(spark, {name: altered.repartition(5)}))
     assert bag(before) != bag(after)
     assert {row[0]: row[-1] for row in before} == {row[0]: row[-1] for row in after}
 
@@ -112,15 +139,26 @@ def test_held_out_outcomes_change_no_prediction(spark, sample, predict, name, ti
 def test_neither_its_own_category_nor_case_changes_a_suggestion(spark, sample):
     tables = {name: stored(spark, sample, name) for name in ("produto", "categoria")}
     altered = tables["produto"].withColumns(
-        {"categoria_id": F.expr("IF(id_produto = 3, NULL, categoria_id)"), "descricao": F.upper("descricao")}
+        {
+            "categoria_id": F.expr("IF(id_produto = 3, NULL, categoria_id)"),
+            "descricao": F.upper("descricao"),
+        }
     )
     before = predictions.suggest_categories(spark, tables).where("product_id = 3").first()
-    after = predictions.suggest_categories(spark, tables | {"produto": altered}).where("product_id = 3").first()
-    assert before.root_id is not None and after.root_id is None and before[2:] == after[2:]
+    after = (
+        predictions.suggest_categories(spark, tables | {"produto": altered})
+        .where("product_id = 3")
+        .first()
+    )
+    assert before.root_id is not None
+    assert after.root_id is None
+    assert before[2:] == after[2:]
 
 
 def test_every_product_gets_a_label_in_use_even_without_words(spark, messy, shop):
-    one_label = shop(categoria=table("cat_id", (8,)), produto=table("id_produto categoria_id", (1, 8), (2, None)))
+    one_label = shop(
+        categoria=table("cat_id", (8,)), produto=table("id_produto categoria_id", (1, 8), (2, None))
+    )
     for source in (messy, one_label):
         rows = predictions.suggest_categories(spark, source).collect()
         assert len(rows) == stored(spark, source, "produto").count()

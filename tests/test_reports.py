@@ -15,7 +15,10 @@ EXPECTED = {
     "cancellation_rate": "2024-01-01, 2, 0, 0.00; 2024-02-01, 2, 1, 50.00; 2024-08-01, 2, 1, 50.00",
     "category_revenue": "Root, 2, 87.50; Mid, 2, 7.50",
     "churn_risk": "1, N1, e1, 2024-01-10 09:00:00, 234; 5, N5, e5, 2024-02-29 15:29:00, 184",
-    "abc_curve": "1, P1, 80.00, 80.00, A; 2, P2, 7.50, 95.00, B; 3, P3, 7.50, 95.00, B; 4, P4, 5.00, 100.00, C",
+    "abc_curve": (
+        "1, P1, 80.00, 80.00, A; 2, P2, 7.50, 95.00, B; "
+        "3, P3, 7.50, 95.00, B; 4, P4, 5.00, 100.00, C"
+    ),
     "product_ratings": "1, P1, 3, 3.67, 1",
     "coupon_effectiveness": "C1, 3, 10.01, 5.01; C2, 2, 15.00, 7.50",
     "critical_stock": "3, P3, 1, 3, 8, -5; 2, P2, 1, 9, 0, 9",
@@ -31,9 +34,15 @@ def golden(tmp_path_factory) -> str:
             {"id_cliente": n, "nome": f"N{n}", "email": f"e{n}", "status": status}
             for n, status in enumerate("AAIAA", start=1)
         ],
-        categoria=table("cat_id cat_nome cat_pai", (1, "Root", None), (2, "Mid", 1), (3, "Leaf", 2)),
+        categoria=table(
+            "cat_id cat_nome cat_pai", (1, "Root", None), (2, "Mid", 1), (3, "Leaf", 2)
+        ),
         produto=table(
-            "id_produto nome_produto categoria_id", (1, "P1", 2), (2, "P2", 3), (3, "P3", 1), (4, "P4", None)
+            "id_produto nome_produto categoria_id",
+            (1, "P1", 2),
+            (2, "P2", 3),
+            (3, "P3", 1),
+            (4, "P4", None),
         ),
         pedido=table(
             "id_pedido cliente_id status_id dt_pedido valor_desconto",
@@ -60,7 +69,10 @@ def golden(tmp_path_factory) -> str:
         cupom_desconto=table("id_cupom codigo", (1, "C1"), (2, "C2"), (3, "C3")),
         pedido_cupom=table("pedido_id cupom_id", (1, 1), (2, 1), (3, 1), (1, 2), (4, 2)),
         estoque_produto=table(
-            "produto_id deposito_id qtd_disponivel qtd_reservada", (1, 1, 12, 2), (2, 1, 9, 0), (3, 1, 3, 8)
+            "produto_id deposito_id qtd_disponivel qtd_reservada",
+            (1, 1, 12, 2),
+            (2, 1, 9, 0),
+            (3, 1, 3, 8),
         ),
         pagamento=table(
             "id_pagamento pedido_id forma_id valor aprovado parcelas",
@@ -78,7 +90,13 @@ def sales_of(shop, *lines: tuple[int, str]) -> str:
         pedido=table("id_pedido status_id", (1, 2)),
         produto=[{"id_produto": n} for n in range(len(lines))],
         item_pedido=[
-            {"id_item": n, "pedido_id": 1, "produto_id": n, "quantidade": units, "preco_unitario": price}
+            {
+                "id_item": n,
+                "pedido_id": 1,
+                "produto_id": n,
+                "quantidade": units,
+                "preco_unitario": price,
+            }
             for n, (units, price) in enumerate(lines)
         ],
     )
@@ -91,10 +109,12 @@ def test_report_gives_the_figures_worked_out_by_hand(spark, golden, name):
 
 
 def test_parameters_move_the_boundaries(spark, golden):
-    assert rows_of(reports.monthly_revenue(spark, golden, statuses=[6]), "gross_revenue") == [(999,)]
+    cancelled = reports.monthly_revenue(spark, golden, statuses=[6])
+    assert rows_of(cancelled, "gross_revenue") == [(999,)]
     assert rows_of(reports.top_products(spark, golden, limit=2), "product_id") == [(1,), (2,)]
     assert reports.critical_stock(spark, golden, threshold=11).count() == 3
-    assert rows_of(reports.churn_risk(spark, golden, months=1, as_of=datetime(2024, 3, 1)), "name") == [("N1",)]
+    in_march = reports.churn_risk(spark, golden, months=1, as_of=datetime(2024, 3, 1))
+    assert rows_of(in_march, "name") == [("N1",)]
 
 
 def test_abc_curve_with_a_zero_or_negative_total(spark, shop):
@@ -105,14 +125,19 @@ def test_abc_curve_with_a_zero_or_negative_total(spark, shop):
 
 
 def test_revenue_beyond_64_bits_of_cents_stays_exact(spark, shop):
-    (month,) = reports.monthly_revenue(spark, sales_of(shop, *[(2**31 - 1, "99999999.99")] * 3)).collect()
+    (month,) = reports.monthly_revenue(
+        spark, sales_of(shop, *[(2**31 - 1, "99999999.99")] * 3)
+    ).collect()
     assert month.gross_revenue * 100 == month.avg_ticket * 100 == 3 * (2**31 - 1) * 9_999_999_999
 
 
 def test_scans_read_only_what_the_report_needs(spark, sample):
     plan = executed_plan(reports.top_products(spark, sample))
-    assert "TakeOrderedAndProject" in plan and "In(status_id" in plan
-    assert "descricao" not in plan and "obs" not in plan and "dt_pedido" not in plan
+    assert "TakeOrderedAndProject" in plan
+    assert "In(status_id" in plan
+    assert "descricao" not in plan
+    assert "obs" not in plan
+    assert "dt_pedido" not in plan
 
 
 def test_a_rerun_replaces_the_reports_and_no_manifest_outlives_them(spark, golden, empty, target):
@@ -122,5 +147,7 @@ def test_a_rerun_replaces_the_reports_and_no_manifest_outlives_them(spark, golde
     assert stored(spark, target, "manifest").isEmpty()
 
     manifest = reports.publish_reports(spark, golden, target)
-    assert dict(rows_of(manifest, "report", "row_count")) == {n: r.count(";") + 1 for n, r in EXPECTED.items()}
+    assert dict(rows_of(manifest, "report", "row_count")) == {
+        n: r.count(";") + 1 for n, r in EXPECTED.items()
+    }
     assert bag(stored(spark, target, "abc_curve")) == bag(reports.abc_curve(spark, golden))

@@ -10,7 +10,13 @@ from shopwright.schema.spec import Column, ForeignKey, Model, Table
 
 @pytest.mark.parametrize(
     ("part", "legacy", "normalized"),
-    [("columns", 81, 84), ("required", 49, 65), ("foreign_keys", 17, 18), ("unique", 5, 9), ("checks", 2, 14)],
+    [
+        ("columns", 81, 84),
+        ("required", 49, 65),
+        ("foreign_keys", 17, 18),
+        ("unique", 5, 9),
+        ("checks", 2, 14),
+    ],
 )
 def test_size_of_the_models(part, legacy, normalized):
     assert sum(len(getattr(table, part)) for table in LEGACY.values()) == legacy
@@ -18,7 +24,9 @@ def test_size_of_the_models(part, legacy, normalized):
 
 
 def test_only_addresses_and_lines_go_with_their_parents():
-    cascading = {(t.name, key.parent) for t in NORMALIZED.values() for key in t.foreign_keys if key.cascade}
+    cascading = {
+        (t.name, key.parent) for t in NORMALIZED.values() for key in t.foreign_keys if key.cascade
+    }
     assert cascading == {("endereco", "cliente"), ("item_pedido", "pedido")}
 
 

@@ -28,7 +28,8 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
 
 def test_a_materialized_frame_is_read_from_files(spark):
     copy = materialize(spark.range(5), "test")
-    assert copy.inputFiles() and bag(copy) == bag(spark.range(5))
+    assert copy.inputFiles()
+    assert bag(copy) == bag(spark.range(5))
 
 
 def test_concurrent_actions_keep_the_callers_job_group_and_pass_on_errors(spark):
@@ -62,7 +63,8 @@ def test_an_earlier_output_can_be_a_target_again_but_not_its_own_source(spark, t
 def test_upserts_match_a_dictionary_across_snapshots_and_repeated_steps(spark, tmp_path):
     schema = "key int, value int"
     table = UpsertTable(Folder(spark, str(tmp_path)), schema, ("key",), snapshot_every=3)
-    assert table.last_step() == -1 and table.read().isEmpty()
+    assert table.last_step() == -1
+    assert table.read().isEmpty()
     random, expected = Random(4), {}
     for step in range(8):
         changes = {key: step for key in random.sample([None, *range(9)], 4)}
@@ -81,4 +83,5 @@ def test_an_unfinished_step_or_snapshot_is_invisible(spark, tmp_path):
     with stopped_at("write", "snapshots/00000001"):
         table.upsert(1, spark.range(2))
     (tmp_path / "changes" / "00000002.parquet").mkdir()
-    assert table.last_step() == 1 and bag(table.read()) == bag(spark.range(2))
+    assert table.last_step() == 1
+    assert bag(table.read()) == bag(spark.range(2))

@@ -21,9 +21,14 @@ from tests.support import as_if_large, bag, executed_plan, rows_of, stopped_at,
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [({"pedido_id": [1]}, "cupom_id should be bigint but is missing"), ({"pedido_id": ["1"], "cupom_id": [1]}, "is string")],
+    [
+        ({"pedido_id": [1]}, "cupom_id should be bigint but is missing"),
+        ({"pedido_id": ["1"], "cupom_id": [1]}, "is string"),
+    ],
 )
-def test_a_schema_mismatch_stops_the_store_before_anything_is_written(spark, shop, target, columns, complaint):
+def test_a_schema_mismatch_stops_the_store_before_anything_is_written(
+    spark, shop, target, columns, complaint
+):
     source = shop()
     pq.write_table(pa.table(columns), f"{source}/pedido_cupom.parquet")
     with pytest.raises(SchemaMismatch, match=complaint):
@@ -41,10 +46,14 @@ def test_the_store_holds_the_export_unchanged_after_a_rerun(spark, messy, tmp_pa
 
 
 def test_monthly_folders_are_sorted_pruned_and_rewritten_one_at_a_time(spark, messy, shop, target):
-    before = dict(rows_of(storage.write_orders_by_month(spark, messy, target), "month", "order_count"))
+    before = dict(
+        rows_of(storage.write_orders_by_month(spark, messy, target), "month", "order_count")
+    )
     orders = stored(spark, target, "pedido")
     assert bag(orders.drop("month")) == bag(stored(spark, messy, "pedido"))
-    assert "PartitionFilters: [isnotnull(month" in executed_plan(orders.where("month = DATE '2024-02-01'"))
+    assert "PartitionFilters: [isnotnull(month" in executed_plan(
+        orders.where("month = DATE '2024-02-01'")
+    )
     files = set(target.rglob("part-*.parquet"))
     for file in files:
         customers = pq.ParquetFile(file).read()["cliente_id"].to_pylist()
@@ -61,14 +70,21 @@ def test_bucketed_facts_join_without_a_shuffle_and_prune_lookups(spark, messy, e
     storage.write_facts_by_order(spark, messy, target, namespace="by_order")
     assert bag(spark.table("by_order.item_pedido")) == bag(stored(spark, messy, "item_pedido"))
     with as_if_large(spark):
-        joined = spark.sql("SELECT * FROM by_order.pedido JOIN by_order.item_pedido ON pedido_id = id_pedido")
+        joined = spark.sql(
+            "SELECT * FROM by_order.pedido JOIN by_order.item_pedido ON pedido_id = id_pedido"
+        )
         assert "Exchange" not in executed_plan(joined)
-        assert executed_plan(joined.where("id_pedido = 5")).count("SelectedBucketsCount: 1 out of 8") == 2
+        assert (
+            executed_plan(joined.where("id_pedido = 5")).count("SelectedBucketsCount: 1 out of 8")
+            == 2
+        )
 
 
 def test_the_fact_table_is_replaced_by_a_rerun(spark, messy, shop, target):
     storage.sales_fact_table(spark, messy, target)
-    one_line = shop(pedido=table("id_pedido dt_pedido", (1, "2020-01-02")), item_pedido=table("id_item", (1,)))
+    one_line = shop(
+        pedido=table("id_pedido dt_pedido", (1, "2020-01-02")), item_pedido=table("id_item", (1,))
+    )
     assert storage.sales_fact_table(spark, one_line, target).count() == 1
     assert [folder.name for folder in target.glob("sales.parquet/month=*")] == ["month=2020-01-01"]
 
@@ -90,12 +106,17 @@ def test_a_hand_written_dump_is_read(spark, empty, tmp_path):
     "text",
     [
         "cat_id,cat_pai,cat_nome\n1,2,3\n",
-        *(f"cat_id,cat_nome,cat_pai\n{row}\n" for row in ("1,a", "1,a,2,3", "1.5,a,2", "1,a,", '1,"a"b",2', '1,"a,2')),
+        *(
+            f"cat_id,cat_nome,cat_pai\n{row}\n"
+            for row in ("1,a", "1,a,2,3", "1.5,a,2", "1,a,", '1,"a"b",2', '1,"a,2')
+        ),
     ],
 )
 def test_a_damaged_dump_is_refused(spark, empty, tmp_path, target, text):
     with pytest.raises(Exception, match="(?i)header|malformed"):
-        storage.import_text_dump(spark, empty, target, table="categoria", dump=dump_of(tmp_path, text))
+        storage.import_text_dump(
+            spark, empty, target, table="categoria", dump=dump_of(tmp_path, text)
+        )
     assert not list(target.rglob("part-*.parquet"))
 
 
@@ -114,7 +135,9 @@ def test_an_export_resumes_after_a_stop_and_comes_back_exactly(spark, messy, tar
 
 def sparse_categories(spark):
     key = "CASE id WHEN 0 THEN -9223372036854775807 WHEN 1 THEN 9223372036854775807 ELSE id END"
-    return spark.range(45_000).selectExpr(f"{key} AS cat_id", "'' AS cat_nome", "bigint(NULL) AS cat_pai")
+    return spark.range(45_000).selectExpr(
+        f"{key} AS cat_id", "'' AS cat_nome", "bigint(NULL) AS cat_pai"
+    )
 
 
 def test_a_task_that_runs_twice_doubles_nothing_and_sparse_ids_are_shared_out(spark):
@@ -125,17 +148,28 @@ def test_a_task_that_runs_twice_doubles_nothing_and_sparse_ids_are_shared_out(sp
         if len(calls) == 1:
             original(writer, *arguments)
 
-    with embedded_database(spark) as database, patch.object(DataFrameWriter, "jdbc", first_call_runs_twice):
+    with (
+        embedded_database(spark) as database,
+        patch.object(DataFrameWriter, "jdbc", first_call_runs_twice),
+    ):
         database.create_tables(LEGACY.only("categoria"))
         database.insert_absent(CATEGORIES, sparse_categories(spark))
-        assert len(calls) == 2 and bag(database.read(CATEGORIES)) == bag(sparse_categories(spark))
+        assert len(calls) == 2
+        assert bag(database.read(CATEGORIES)) == bag(sparse_categories(spark))
         count = "SELECT COUNT(*) FROM categoria WHERE {}"
-        shares = [int(database.first_row(count.format(part))[0]) for part in database.id_ranges(CATEGORIES)]
-    assert sum(shares) == 45_000 and max(shares) <= 45_000 / 4
+        shares = [
+            int(database.first_row(count.format(part))[0])
+            for part in database.id_ranges(CATEGORIES)
+        ]
+    assert sum(shares) == 45_000
+    assert max(shares) <= 45_000 / 4
 
 
 def test_an_import_that_misses_rows_fails(spark, messy):
-    with patch.object(Database, "id_ranges", return_value=["id_pedido > 5"]), pytest.raises(IncompleteTransfer):
+    with (
+        patch.object(Database, "id_ranges", return_value=["id_pedido > 5"]),
+        pytest.raises(IncompleteTransfer),
+    ):
         storage.database_import(spark, messy)
 
 
@@ -153,4 +187,6 @@ def test_times_survive_a_jvm_with_daylight_saving(spark, messy):
 
 def test_a_database_never_shows_its_login(spark):
     # The login is made up for the test.
-    assert "secret" not in repr(Database(spark, "jdbc:x://host?password=secret", {"password": "secret"}))
+    assert "secret" not in repr(
+        Database(spark, "jdbc:x://host?password=secret", {"password": "secret"})
+    )

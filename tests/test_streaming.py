@@ -33,14 +33,24 @@ def expected(folder: Path, job) -> object:
     ("job", "streamed", "stop_after"),
     [
         (streaming.stream_ingest_feed, ["carga_bruta"], ("append", "landing")),
-        (streaming.stream_monthly_revenue, ["item_pedido"], ("write", "counted_orders/changes/00000001")),
+        (
+            streaming.stream_monthly_revenue,
+            ["item_pedido"],
+            ("write", "counted_orders/changes/00000001"),
+        ),
         (streaming.stream_monthly_revenue, ["item_pedido"], ("write", "report/changes/00000002")),
         (streaming.stream_cancellation_windows, ["pedido"], ("write", "changes/00000001")),
         (streaming.stream_payment_matching, ["pedido", "pagamento"], ("write", "changes/00000002")),
-        (streaming.stream_product_ratings, ["avaliacao_produto"], ("write", "reviews/changes/00000001")),
+        (
+            streaming.stream_product_ratings,
+            ["avaliacao_produto"],
+            ("write", "reviews/changes/00000001"),
+        ),
     ],
 )
-def test_the_result_is_the_batch_result_after_every_delivery(spark, tmp_path, target, job, streamed, stop_after):
+def test_the_result_is_the_batch_result_after_every_delivery(
+    spark, tmp_path, target, job, streamed, stop_after
+):
     source = tmp_path / "source"
     if "pedido" not in streamed:
         deliver(source, "pedido", *range(PIECES))
@@ -64,8 +74,11 @@ def test_payments_wait_for_their_order_and_no_longer(spark, tmp_path, target):
 
     deliver(source, "pedido", *range(PIECES))
     assert bag(job(spark, source, target)) == expected(source, job)
-    still_waiting = {row.order_id for row in stored(spark, target / "waiting", "00000001").collect()}
-    assert still_waiting and still_waiting.isdisjoint(order["id_pedido"] for order in TABLES["pedido"])
+    still_waiting = {
+        row.order_id for row in stored(spark, target / "waiting", "00000001").collect()
+    }
+    assert still_waiting
+    assert still_waiting.isdisjoint(order["id_pedido"] for order in TABLES["pedido"])
 
 
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):

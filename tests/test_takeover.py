@@ -18,12 +18,17 @@ def test_a_stopped_cycle_resumes_at_the_unfinished_stage(spark, messy, target):
     with stopped_at("write", "stages/migrate_model"):
         full_cycle(spark, messy, target)
     assert not (target / "reports").exists()
-    finished = {path: path.stat().st_mtime_ns for part in ("legacy", "catalog") for path in (target / part).rglob("*")}
+    finished = {
+        path: path.stat().st_mtime_ns
+        for part in ("legacy", "catalog")
+        for path in (target / part).rglob("*")
+    }
 
     expected = bag(duckdb_over(messy).sql(duckdb_statements()["full_cycle"]).fetchall())
     assert bag(full_cycle(spark, messy, target)) == expected
     assert all(path.stat().st_mtime_ns == modified for path, modified in finished.items())
-    assert (target / "catalog/catalog.json").exists() and (target / "reports/manifest.parquet").exists()
+    assert (target / "catalog/catalog.json").exists()
+    assert (target / "reports/manifest.parquet").exists()
     assert bag(full_cycle(spark, messy, target)) == expected
 
 
@@ -32,7 +37,8 @@ def test_the_command_line_passes_options_and_saves_or_prints(spark, messy, tmp_p
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
     cli.main(["profile_columns", messy, "--tables", "categoria"])
     printed = capsys.readouterr().out
-    assert "cat_nome" in printed and "sku" not in printed
+    assert "cat_nome" in printed
+    assert "sku" not in printed
 
 
 @pytest.mark.parametrize("name", JOBS)
