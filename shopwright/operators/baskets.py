@@ -1,6 +1,7 @@
-"""Exact counts of the item pairs that share several baskets, without pairing up whole baskets.
+"""Exact counts of the item pairs that share several baskets, without pairing up large baskets.
 
-Pairing everything in a basket is quadratic in its size. Three exact reductions come first:
+Pairing everything in a basket is quadratic in its size, which is harmless only while the basket is
+no larger than one block. Three exact reductions deal with the others:
 
 * An item in fewer baskets than the wanted support is in no wanted pair, and is left out.
 * A pair with support ``s`` must share a basket other than the ``s - 1`` largest of either item
@@ -44,20 +45,12 @@ def frequent_pairs(members: DataFrame, min_support: int, block_size: int = 32) -
         .agg(*named(together="count(*)", slack="min(slack)"))
         .where(f"together + slack >= {min_support:d}")
     )
-    candidates = described = materialize(candidates.drop("slack"), "candidates")
-    for side in "ab":
-        details = items.toDF(*(f"{column}_{side}" for column in items.columns))
-        other = "item_b" if side == "a" else "item_a"
-        described = lookup(
-            described, details, f"item_{side}", "inner", spread_by=other, keys_from=candidates
-        )
-    counted = described.drop("deferred_a", "deferred_b")
+    candidates = _with_item_details(materialize(candidates.drop("slack"), "candidates"), items)
+    totals = named(together="sum(together)", support_a="max(support_a)", support_b="max(support_b)")
     return (
-        union_all([counted, _deferred_meetings(described, members)])
+        union_all([candidates, _deferred_meetings(candidates, members)])
         .groupBy(*_PAIR)
-        .agg(
-            *named(together="sum(together)", support_a="max(support_a)", support_b="max(support_b)")
-        )
+        .agg(*totals)
         .where(f"together >= {min_support:d}")
     )
 
@@ -125,6 +118,14 @@ def _proposals(proposing: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _with_item_details(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Attach both items' columns, with the suffixes ``_a`` and ``_b``."""
+    first = items.toDF(*(f"{column}_a" for column in items.columns))
+    second = items.toDF(*(f"{column}_b" for column in items.columns))
+    half = lookup(candidates, first, "item_a", "inner", spread_by="item_b")
+    return lookup(half, second, "item_b", "inner", spread_by="item_a", keys_from=candidates)
+
+
 def _deferred_meetings(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """One row per candidate and basket that one of its items deferred and the other is in."""
     probes = candidates.selectExpr(

@@ -13,12 +13,13 @@ from shopwright.operators.rules import fan_out
 from shopwright.operators.sketches import coverage_estimates, heavy_hitters
 from shopwright.operators.stacking import ColumnSet, single_columns
 from shopwright.runtime import inline_table
-from shopwright.schema.legacy import EXPORT, EXPORTED_TABLES
+from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY
 from shopwright.sources.shop import Source, open_shop, open_undocumented
 
 # An export is not one consistent snapshot, so even a true foreign key has some orphans.
 MIN_COVERAGE_PCT = 90
 
+_EXPORT = LEGACY.only(*EXPORTED_TABLES)
 _BUSY_COLUMNS = (
     ColumnSet("pedido", ("cliente_id",)),
     ColumnSet("avaliacao_produto", ("cliente_id",)),
@@ -71,7 +72,7 @@ def approx_reference_coverage(
     """
     shop = open_shop(spark, source)
     frames = {name: shop[name] for name in EXPORTED_TABLES}
-    keys = [ColumnSet.filled(t.name, t.id) for t in EXPORT.data_tables if len(t.primary_key) == 1]
+    keys = [ColumnSet.filled(t.name, t.id) for t in _EXPORT.values() if len(t.primary_key) == 1]
     others = [c for c in single_columns(frames, ["bigint"], with_nulls=False) if c not in keys]
     return coverage_estimates(frames, others, keys, sample_size)
 
@@ -82,7 +83,7 @@ def relationship_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     ``cardinality`` is what the data shows, 1:1 or 1:N. ``many_to_many`` is what the layout allows:
     the column is half of a bridge table's key.
     """
-    return fan_out(open_shop(spark, source), EXPORT.only(*EXPORTED_TABLES))
+    return fan_out(open_shop(spark, source), _EXPORT)
 
 
 def approx_heavy_keys(

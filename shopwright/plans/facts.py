@@ -74,15 +74,15 @@ def sold_lines(
 ) -> DataFrame:
     """The lines of orders with one of the statuses.
 
-    With ``product_columns``, only lines of existing products, with those columns attached.
+    With ``product_columns``, only lines of existing products, with those columns attached. Orders
+    are joined last, so that counting distinct orders afterwards needs no further shuffle.
     """
-    lines = shop["item_pedido"]
+    lines = detailed = shop["item_pedido"]
+    if product_columns:
+        details = products(shop, *product_columns)
+        detailed = lookup(lines, details, "produto_id", "inner", spread_by="id_item")
     counted = orders_in(shop, statuses).select("pedido_id")
-    sold = lookup(lines, counted, "pedido_id", "semi", spread_by="id_item")
-    if not product_columns:
-        return sold
-    details = products(shop, *product_columns)
-    return lookup(sold, details, "produto_id", "inner", spread_by="id_item", keys_from=lines)
+    return lookup(detailed, counted, "pedido_id", "inner", spread_by="id_item", keys_from=lines)
 
 
 def product_sales(shop: Shop, *product_columns: str) -> DataFrame:

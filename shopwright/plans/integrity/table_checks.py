@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.functions.sql import literal, unpivot
 from shopwright.operators import rules
 from shopwright.operators.frames import union_all
-from shopwright.schema.legacy import EXPORT, STOCK
+from shopwright.schema.legacy import LEGACY, STOCK
 from shopwright.schema.normalized import STRICT
 from shopwright.schema.spec import Table
 from shopwright.sources.folder import Location, output_folder
-from shopwright.sources.shop import Source, open_shop
+from shopwright.sources.shop import Source, as_exported, open_shop
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,8 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     A null passes, and so does a row whose parent exists but is an orphan itself.
     """
-    return rules.missing_parents(open_shop(spark, source), EXPORT)
+    shop = open_shop(spark, source)
+    return rules.missing_parents(shop, as_exported(LEGACY, shop))
 
 
 def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +67,8 @@ def validate_model(
     ``must_pass``, a failing verdict also raises, so that a scheduled run can stop on it.
     """
     out = output_folder(spark, target, "validation", source)
-    counted = rules.count_violations(open_shop(spark, source), STRICT)
+    shop = open_shop(spark, source)
+    counted = rules.count_violations(shop, as_exported(STRICT, shop))
     report = out.write_summary("violations", counted)
     verdict = report.selectExpr(
         "IF(sum(violations) = 0, 'pass', 'fail') AS verdict",

@@ -23,7 +23,7 @@ from shopwright.plans.loading.rows import new_rows
 from shopwright.plans.loading.screening import judge, parse_records
 from shopwright.plans.storage.legacy_store import JOURNAL, open_store
 from shopwright.runtime import inline_table, materialize, run_each, run_parents_first, run_together
-from shopwright.schema.legacy import EXPORT, RAW_FEED
+from shopwright.schema.legacy import LEGACY, RAW_FEED
 from shopwright.schema.spec import Table
 from shopwright.sources.feed import RECORD_TYPES
 from shopwright.sources.folder import Folder, Location, output_folder
@@ -138,7 +138,7 @@ def _append(load: Folder, store: Namespace, resuming: bool) -> None:
         store.append(table.name, rows)
         return store.read(table.name)
 
-    tables = run_parents_first(load.spark, EXPORT.only(*RECORD_TYPES), append)
+    tables = run_parents_first(load.spark, LEGACY.only(*RECORD_TYPES), append)
     counts = inline_table(
         load.spark, count_rows(tables).items(), "table_name string, row_count bigint"
     )

@@ -15,12 +15,13 @@ from shopwright.plans.migration.naming import to_legacy, to_normalized
 from shopwright.plans.migration.repairs import MIGRATION_TIME
 from shopwright.plans.migration.triage import DEDUPLICATED, REJECTED, WRITTEN, triage_model
 from shopwright.runtime import cached, inline_table, run_each, run_together
-from shopwright.schema.legacy import EXPORTED_TABLES, NOT_EXPORTED, REVIEWS
+from shopwright.schema.documents import entity_diagram
+from shopwright.schema.legacy import EXPORTED_TABLES, REVIEWS
 from shopwright.schema.normalized import NORMALIZED, STRICT, table_name
 from shopwright.schema.spec import Table
 from shopwright.sources.folder import Folder, Location, output_folder
 from shopwright.sources.namespace import Namespace
-from shopwright.sources.shop import Shop, Source, open_shop, require_declared_schemas
+from shopwright.sources.shop import Shop, Source, as_exported, open_shop, require_declared_schemas
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +38,9 @@ def create_normalized_schema(
 ) -> DataFrame:
     """Create the sixteen normalized tables, empty, and describe their columns as created.
 
-    The layout derives from the legacy one, so the source's tables must have their declared
-    columns. Keys and checks are kept as table properties, and the DDL is saved as ``schema.sql``.
-    Tables that already exist are left as they are.
+    The layout derives from the legacy one, so the source's tables must have their declared columns.
+    Keys and checks are kept as table properties, and the model is also saved as ``schema.sql`` and
+    ``diagram.mmd``. Tables that already exist are left as they are.
     """
     require_declared_schemas(spark, source, EXPORTED_TABLES)
     return _create_tables(output_folder(spark, target, "normalized", source), namespace).describe()
@@ -77,7 +78,9 @@ def migrate_model(
         lambda: triage_model(spark, shop, STRICT, now, keep),
         lambda: run_each(spark, NORMALIZED.code_lists, write_code_list),
     )
-    _, summary = run_together(spark, lambda: _verify(tables), lambda: _account(out, shop, outputs))
+    _, summary = run_together(
+        spark, lambda: _verify(tables, shop), lambda: _account(out, shop, outputs)
+    )
     return summary
 
 
@@ -85,6 +88,7 @@ def _create_tables(out: Folder, namespace: str | None) -> Namespace:
     tables = Namespace.open(out, NORMALIZED, "normalized", namespace)
     tables.create_tables(NORMALIZED)
     out.write_text("schema.sql", tables.script())
+    out.write_text("diagram.mmd", entity_diagram(NORMALIZED))
     return tables
 
 
@@ -103,8 +107,8 @@ def _write_outcomes(tables: Namespace, table: Table, triaged: DataFrame) -> dict
         return run_each(triaged.sparkSession, outcomes, write)
 
 
-def _verify(tables: Namespace) -> None:
-    model = NORMALIZED.without(*NOT_EXPORTED)
+def _verify(tables: Namespace, shop: Shop) -> None:
+    model = as_exported(NORMALIZED, shop)
     written = {table.name: tables.read(table.name) for table in model.data_tables}
     report = tables.folder.write_summary("violations", count_violations(written, model))
     for table, kind, columns, violations in report.where("violations > 0").collect():

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.functions.sql import recode
 from shopwright.plans.migration.repairs import STATUS_ID
 from shopwright.schema.codes import CUSTOMER_STATUS_IDS
-from shopwright.schema.legacy import CUSTOMERS, EXPORT
+from shopwright.schema.legacy import CUSTOMERS, EXPORTED_TABLES, LEGACY
 from shopwright.schema.normalized import NORMALIZED, column_names, table_name
 from shopwright.schema.spec import Table
 from shopwright.sources.folder import Folder, Location
@@ -39,8 +39,8 @@ def open_normalized(spark: SparkSession, location: Location) -> Shop:
     """A migrated folder under legacy names, so that it can be any job's ``source``."""
     folder = Folder(spark, os.fspath(location))
 
-    def read(table: Table) -> DataFrame:
-        stored = NORMALIZED[table_name(table.name)]
-        return to_legacy(folder.read(stored.name, stored.schema), table)
+    def read(name: str) -> DataFrame:
+        stored = NORMALIZED[table_name(name)]
+        return to_legacy(folder.read(stored.name, stored.schema), LEGACY[name])
 
-    return {table.name: read(table) for table in EXPORT.data_tables}
+    return {name: read(name) for name in EXPORTED_TABLES}

@@ -16,7 +16,7 @@ from shopwright.plans.migration import repairs
 from shopwright.runtime import run_parents_first
 from shopwright.schema.normalized import STRICT
 from shopwright.schema.spec import ForeignKey, Model, Table
-from shopwright.sources.shop import Shop
+from shopwright.sources.shop import Shop, as_exported
 
 WRITTEN, DEDUPLICATED, REJECTED = "written", "deduplicated", "rejected"
 
@@ -34,10 +34,11 @@ def triage_model(
     wants of them and returns the surviving rows under legacy names. Children are checked against
     those, which is how a rejection reaches all dependants.
     """
+    model = as_exported(model, shop)
     data = model.without(*(table.name for table in model.code_lists))
 
     def triage_table(table: Table, survivors: Mapping[str, DataFrame]) -> DataFrame:
-        return keep(STRICT[table.name], _triage(shop, STRICT[table.name], survivors, now))
+        return keep(model[table.name], _triage(shop, model[table.name], survivors, now))
 
     return run_parents_first(spark, data, triage_table)
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.functions.sql import literal
 from shopwright.operators.frames import union_all
 from shopwright.runtime import run_each
-from shopwright.schema.legacy import EXPORT, EXPORTED_TABLES
+from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY
 from shopwright.sources.folder import Folder, Location, output_folder
 from shopwright.sources.namespace import Namespace
-from shopwright.sources.shop import Source, open_shop, require_declared_schemas
+from shopwright.sources.shop import Source, as_exported, open_shop, require_declared_schemas
 
 JOURNAL = "loads"
 
@@ -29,11 +29,12 @@ def create_legacy_store(
     mistyped column stops the job before any table is written. A rerun replaces the tables, unless
     batches have been loaded into them since; then it adds only the tables that are missing.
     """
-    require_declared_schemas(spark, source, EXPORTED_TABLES)
+    model = as_exported(LEGACY, open_shop(spark, source))
+    require_declared_schemas(spark, source, (table.name for table in model.data_tables))
     out = output_folder(spark, target, "legacy-store", source)
-    to_copy = _missing(out, EXPORT) if out.contains(JOURNAL) else EXPORT
-    store = _fill(out, namespace, EXPORT, source, to_copy)
-    return union_all(_measure(name, store.read(name)) for name in EXPORT)
+    to_copy = _missing(out, model) if (out / JOURNAL).exists() else model
+    store = _fill(out, namespace, model, source, to_copy)
+    return union_all(_measure(name, store.read(name)) for name in model)
 
 
 def open_store(
@@ -57,7 +58,7 @@ def _fill(
     to_copy: Collection[str],
 ) -> Namespace:
     shop = open_shop(out.spark, source)
-    store = Namespace.open(out, EXPORT, "legacy", namespace)
+    store = Namespace.open(out, LEGACY, "legacy", namespace)
     store.create_tables(tables)
     run_each(out.spark, to_copy, lambda name: store.replace(name, shop[name]))
     return store

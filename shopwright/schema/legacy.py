@@ -220,10 +220,9 @@ LEGACY = Model(
     )
 )
 
-# An export knows suppliers and warehouses by id only.
-NOT_EXPORTED = (SUPPLIERS.name, WAREHOUSES.name)
-EXPORT = LEGACY.without(*NOT_EXPORTED)
-EXPORTED_TABLES = tuple(table.name for table in EXPORT.data_tables)
+# An export may know suppliers and warehouses by id only. It always holds the other tables.
+OPTIONAL_TABLES = (SUPPLIERS.name, WAREHOUSES.name)
+EXPORTED_TABLES = tuple(table.name for table in LEGACY.without(*OPTIONAL_TABLES).data_tables)
 
 # Unchecked records offered for loading. Delivery is at least once, so rows can repeat.
 RAW_FEED = Table(

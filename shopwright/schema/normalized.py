@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from shopwright.schema.codes import CUSTOMER_STATUS_IDS, CUSTOMER_STATUSES
-from shopwright.schema.legacy import LEGACY, NOT_EXPORTED, TIMESTAMP, code_list
+from shopwright.schema.legacy import LEGACY, TIMESTAMP, code_list
 from shopwright.schema.spec import (
     NOW,
     Column,
@@ -135,5 +135,5 @@ _STATUS_LOOKUP = replace(
     code_list("status_cliente", "id", CUSTOMER_STATUSES), unique=(("descricao",),)
 )
 
-STRICT = Model((_STATUS_LETTERS, *_TIGHTENED)).without(*NOT_EXPORTED)
+STRICT = Model((_STATUS_LETTERS, *_TIGHTENED))
 NORMALIZED = Model((_STATUS_LOOKUP, *map(_standardized, _TIGHTENED)))

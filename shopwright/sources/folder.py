@@ -36,7 +36,7 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether a write of the named table ran to its end."""
-        return self.table(name).contains(_FINISHED_MARK)
+        return (self.table(name) / _FINISHED_MARK).exists()
 
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -60,8 +60,8 @@ class Folder:
         writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by))
 
-    def contains(self, name: str) -> bool:
-        file_system, path = (self / name)._resolve()
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
         return file_system.exists(path)
 
     def names(self) -> list[str]:

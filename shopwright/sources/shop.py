@@ -8,8 +8,8 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.runtime import inline_table, run_each
-from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY, RAW_FEED
-from shopwright.schema.spec import Table
+from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY, OPTIONAL_TABLES, RAW_FEED
+from shopwright.schema.spec import Model, Table
 from shopwright.sources.folder import Folder, Location
 
 Shop = Mapping[str, DataFrame]
@@ -35,11 +35,18 @@ class _DeclaredTables(Shop):
             self._opened.setdefault(name, self._open(DECLARED[name]))
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        if name not in OPTIONAL_TABLES:
+            return name in DECLARED
+        if isinstance(self._source, Mapping):
+            return name in self._source
+        return Folder(self._spark, os.fspath(self._source)).table(name).exists()
+
     def __iter__(self) -> Iterator[str]:
-        return iter(DECLARED)
+        return (name for name in DECLARED if name in self)
 
     def __len__(self) -> int:
-        return len(DECLARED)
+        return sum(name in self for name in DECLARED)
 
     def _open(self, table: Table) -> DataFrame:
         if table.rows:
@@ -54,6 +61,11 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
     return source if isinstance(source, _DeclaredTables) else _DeclaredTables(spark, source)
 
 
+def as_exported(model: Model, shop: Shop) -> Model:
+    """The model without the optional tables that the shop lacks, and the foreign keys to them."""
+    return model.without(*(name for name in OPTIONAL_TABLES if name not in shop))
+
+
 def open_undocumented(
     spark: SparkSession, source: Source, names: Iterable[str] = EXPORTED_TABLES
 ) -> dict[str, DataFrame]:

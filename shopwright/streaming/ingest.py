@@ -57,13 +57,15 @@ def _landed_ids(landing: Folder, batch: DataFrame) -> DataFrame:
     per_month = batch.groupBy(*named(month=month_of("emitido_em")))
     spans = per_month.agg(*named(first="min(emitido_em)", last="max(emitido_em)")).collect()
     folders = [
-        f"destination={destination}/month={span.month}"
+        landing / f"destination={destination}/month={span.month}"
         for destination in (*feed.RECORD_TYPES, _QUARANTINE)
         for span in spans
     ]
-    paths = [(landing / folder).path for folder in folders if landing.contains(folder)]
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
+        return batch.where("false").select("id_registro")
     within = [
         f"emitido_em BETWEEN {literal(span.first)} AND {literal(span.last)}" for span in spans
     ]
     landed = landing.spark.read.schema(RAW_FEED.schema).parquet(*paths)
-    return landed.where(" OR ".join(within) or "false").select("id_registro")
+    return landed.where(" OR ".join(within)).select("id_registro")

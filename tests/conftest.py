@@ -16,7 +16,9 @@ def spark():
         "shopwright-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "2g",
+            # Tiny tasks would spend most of their time clearing pages of the default size.
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             # Nothing may depend on the time zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",

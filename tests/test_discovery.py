@@ -12,7 +12,7 @@ from shopwright.operators.sketches import coverage_estimates
 from shopwright.operators.stacking import ColumnSet
 from shopwright.plans import analytics, discovery
 from shopwright.runtime import inline_table
-from shopwright.schema.legacy import EXPORT, EXPORTED_TABLES
+from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY
 from tests.support import duckdb_over, rows_of
 
 
@@ -85,7 +85,7 @@ def test_the_catalog_recovers_the_declared_keys(spark, sample, target):
     discovery.extract_catalog(spark, sample, target)
     catalog = json.loads((target / "catalog.json").read_text())
     assert catalog["relationship_count"] == (target / "diagram.mmd").read_text().count("--") == 13
-    for name, declared in EXPORT.only(*EXPORTED_TABLES).items():
+    for name, declared in LEGACY.only(*EXPORTED_TABLES).items():
         found = catalog["tables"][name]
         assert found["primary_key"] == list(declared.primary_key)
         links = [(key["column"], key["parent_table"]) for key in found["foreign_keys"]]
@@ -120,7 +120,7 @@ def test_coverage_estimates(spark, any_shop):
     assert len(estimates) == 17 * 9
     for table, column, parent, estimate in estimates:
         values = set(values_of(exact, table, column))
-        keys = set(values_of(exact, parent, EXPORT[parent].id))
+        keys = set(values_of(exact, parent, LEGACY[parent].id))
         assert estimate == (
             pytest.approx(len(values & keys) / len(values), abs=0.05) if values else None
         )

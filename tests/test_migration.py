@@ -2,15 +2,16 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from shopwright.plans import migration, reports
+from shopwright.plans import integrity, migration, reports, storage
 from shopwright.plans.integrity.table_checks import ValidationFailed
 from shopwright.plans.migration.naming import open_normalized
 from shopwright.plans.migration.repairs import MIGRATION_TIME
 from shopwright.schema.legacy import PRODUCTS
-from tests.support import bag, rows_of, stopped_at, stored, table, write_shop
+from tests.support import bag, rows_of, stopped_at, stored, table, write_shop, write_table
 
 PLACED = datetime(2024, 5, 6, 7, 8)
 
@@ -101,6 +102,20 @@ def test_the_final_validation_catches_a_rule_that_triage_missed(spark, shop, mon
         migration.migrate_model(spark, shop(produto=table("id_produto preco_venda", (1, "-1"))))
 
 
+def test_suppliers_and_warehouses_take_part_when_the_export_has_them(spark, shop, target):
+    source = shop(produto=table("id_produto fornecedor_id", (1, 7), (2, 8)))
+    write_table(Path(source, "fornecedor.parquet"), "fornecedor", table("id_fornecedor", (7,)))
+    write_table(Path(source, "deposito.parquet"), "deposito", table("id_deposito", (1,)))
+    assert storage.create_legacy_store(spark, source, target).count() == 15
+    orphans = integrity.check_foreign_keys(spark, target)
+    assert rows_of(orphans) == [("produto", "fornecedor_id", 8, 1)]
+    assert sorted(rows_of(migration.migrate_model(spark, target).where("input_rows > 0"))) == [
+        ("deposito", 1, 1, 0, 0),
+        ("fornecedor", 1, 1, 0, 0),
+        ("produto", 2, 1, 0, 1),
+    ]
+
+
 def test_the_dry_run_foretells_the_reports_on_the_migrated_tables(spark, source, migrated):
     compared = migration.compare_reports_after_migration(spark, source)
     before = reports.publish_reports(spark, source)

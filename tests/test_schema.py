@@ -38,7 +38,8 @@ def test_checks_follow_their_columns_to_the_new_names():
 def test_parents_come_first():
     order = [table.name for table in NORMALIZED.parents_first()]
     assert all(order.index(p) < order.index(t.name) for t in NORMALIZED.values() for p in t.parents)
-    assert set(STRICT.upstream_of("estoque_produto")) == {"estoque_produto", "produto", "categoria"}
+    upstream = set(STRICT.upstream_of("estoque_produto"))
+    assert upstream == {"estoque_produto", "deposito", "produto", "categoria", "fornecedor"}
 
 
 def test_rules_must_name_things_that_exist():
