@@ -20,7 +20,7 @@ from shopwright.operators.skew import lookup
 from shopwright.plans.loading.derivations import with_new_ids
 from shopwright.plans.loading.labels import LABEL_COLUMNS
 from shopwright.plans.loading.rows import new_rows
-from shopwright.plans.loading.screening import judge, parse_records
+from shopwright.plans.loading.screening import parse_records, screen
 from shopwright.plans.storage.legacy_store import JOURNAL, open_store
 from shopwright.runtime import inline_table, materialize, run_each, run_parents_first, run_together
 from shopwright.schema.legacy import LEGACY, RAW_FEED
@@ -48,8 +48,8 @@ def load_batches(
     prices and ids, and are appended; coupon uses that are already there are skipped. Tables that
     the store lacks are first copied from the source.
 
-    A batch is judged once. Running again takes up only new records, and quarantines those that
-    arrive late for a judged batch. Only one load may run on a store at a time.
+    A batch is screened once. Running again takes up only new records, and quarantines those that
+    arrive late for a screened batch. Only one load may run on a store at a time.
     """
     out = output_folder(spark, target, "legacy-store", source)
     store = open_store(out, source, _NEEDED_TABLES, namespace)
@@ -60,8 +60,8 @@ def load_batches(
 
     records = open_shop(spark, source)["carga_bruta"].distinct()
     if loads:
-        judged = _read_all(loads, "records", "id_registro bigint")
-        records = records.join(judged, "id_registro", "anti")
+        screened = _read_all(loads, "records", "id_registro bigint")
+        records = records.join(screened, "id_registro", "anti")
     if not loads or not records.isEmpty():
         load = journal / f"{len(loads):06d}"
         _stage(load, records, store, earlier=loads)
@@ -74,7 +74,7 @@ def _stage(load: Folder, records: DataFrame, store: Namespace, earlier: list[Fol
     """Write a load's journal up to its commit."""
     stored = open_shop(load.spark, store.folder.path)
     parsed = load.write("records", parse_records(records))
-    verdicts = judge(parsed, stored)
+    verdicts = screen(parsed, stored)
     if earlier:
         verdicts = _refuse_latecomers(verdicts, parsed, earlier)
     verdicts = materialize(verdicts, "verdicts")

@@ -40,7 +40,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     return feed.parse(records).select(*records.columns, *columns)
 
 
-def judge(parsed: DataFrame, stored: Shop) -> DataFrame:
+def screen(parsed: DataFrame, stored: Shop) -> DataFrame:
     """Per parsed record: whether it is ``faulty``, its ``conflicts``, and its labels' stored ids.
 
     A conflict is a label or order that is neither stored nor created in the record's own batch, or

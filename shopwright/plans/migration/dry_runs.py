@@ -32,11 +32,11 @@ def preview_rejections(
     outcomes = []
 
     def keep(table: Table, triaged: DataFrame) -> DataFrame:
-        judged = materialize(triaged.select(*table.primary_key, "reasons", "outcome"), table.name)
+        verdicts = materialize(triaged.select(*table.primary_key, "reasons", "outcome"), table.name)
         outcomes.append(
-            judged.selectExpr(f"{literal(table.name)} AS table_name", "reasons", "outcome")
+            verdicts.selectExpr(f"{literal(table.name)} AS table_name", "reasons", "outcome")
         )
-        return judged.where(_SURVIVES)
+        return verdicts.where(_SURVIVES)
 
     triage_model(spark, open_shop(spark, source), STRICT, now, keep)
     return (

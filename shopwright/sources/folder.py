@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,7 +53,13 @@ class Folder:
         return self.write(name, frame.coalesce(1))
 
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        frame.write.parquet(self.table(name).path, mode="append", partitionBy=list(partition_by))
+        """Add rows to the named table.
+
+        Hadoop publishes every finished task that it finds under the job's attempt number, even one
+        that a killed append left behind. A number of its own keeps this append clear of those.
+        """
+        writer = frame.write.option("mapreduce.job.application.attempt.id", 1 + randbelow(2**30))
+        writer.parquet(self.table(name).path, mode="append", partitionBy=list(partition_by))
 
     def fill(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the frame's Parquet files the content of this folder itself."""

@@ -4,6 +4,8 @@ from pathlib import Path
 from random import Random
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shopwright.runtime import inline_table, materialize, run_each, scratch_path
@@ -60,6 +62,16 @@ def test_an_earlier_output_can_be_a_target_again_but_not_its_own_source(spark, t
         output_folder(spark, target, "job", f"file:{target}/")
 
 
+def test_an_append_publishes_nothing_that_a_killed_append_left_behind(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write("numbers", spark.range(1))
+    finished_task = tmp_path / "numbers.parquet/_temporary/0/task_202501010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [1]}), finished_task / "part-00000-killed.parquet")
+    folder.append("numbers", spark.range(1, 2))
+    assert sorted(rows_of(folder.read("numbers"))) == [(0,), (1,)]
+
+
 def test_upserts_match_a_dictionary_across_snapshots_and_repeated_steps(spark, tmp_path):
     schema = "key int, value int"
     table = UpsertTable(Folder(spark, str(tmp_path)), schema, ("key",), snapshot_every=3)
