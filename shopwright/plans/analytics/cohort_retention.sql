@@ -4,7 +4,8 @@ WITH purchases AS (
     FROM pedido
     WHERE status_id BETWEEN 2 AND 5 AND dt_pedido IS NOT NULL
 ),
-cohorts AS (SELECT cohort_month, count(DISTINCT cliente_id) AS cohort_size FROM purchases GROUP BY ALL)
+cohorts AS (SELECT cohort_month, count(DISTINCT cliente_id) AS cohort_size
+    FROM purchases GROUP BY ALL)
 SELECT cohort_month, date_diff('month', cohort_month, dt_pedido)::INTEGER AS months_since,
        count(DISTINCT cliente_id) AS active_customers, cohort_size,
        ((20000 * active_customers + cohort_size) // (2 * cohort_size) * 0.01)::DECIMAL(5, 2)

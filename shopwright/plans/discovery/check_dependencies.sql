@@ -10,7 +10,8 @@ WITH claims (table_name, determinant, dependent, pairs) AS (
     UNION ALL SELECT 'item_pedido', 'produto_id', 'preco_unitario',
                      list([produto_id::VARCHAR, preco_unitario::VARCHAR]) FROM item_pedido
     UNION ALL SELECT 'item_pedido', 'pedido_id,produto_id', 'preco_unitario',
-                     list([pedido_id || ',' || produto_id, preco_unitario::VARCHAR]) FROM item_pedido
+                     list([pedido_id || ',' || produto_id, preco_unitario::VARCHAR])
+                         FROM item_pedido
     UNION ALL SELECT 'pagamento', 'pedido_id', 'forma_id',
                      list([pedido_id, forma_id]::VARCHAR[]) FROM pagamento
 ),
@@ -26,7 +27,9 @@ grouped AS (
     GROUP BY ALL
 )
 SELECT table_name, determinant, dependent, count(given) AS group_count,
-       count(*) FILTER (strays > 0) AS violating_groups, coalesce(sum(strays), 0)::BIGINT AS rows_to_fix,
+       count(*) FILTER (strays > 0) AS violating_groups,
+           coalesce(sum(strays), 0)::BIGINT AS rows_to_fix,
        violating_groups = 0 AS holds, holds AND (max(size) > 1) IS TRUE AS breaks_3nf
-FROM (SELECT * EXCLUDE (pairs) FROM claims) LEFT JOIN grouped USING (table_name, determinant, dependent)
+FROM (SELECT * EXCLUDE (pairs) FROM claims)
+    LEFT JOIN grouped USING (table_name, determinant, dependent)
 GROUP BY table_name, determinant, dependent

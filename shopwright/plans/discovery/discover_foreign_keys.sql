@@ -15,9 +15,11 @@ contained AS (
 )
 SELECT *,
        split_part(child_column, '_', 1) <> 'id'
-           AND split_part(child_column, '_', 1) IN list_append(string_split(parent_column, '_'), parent_table)
+           AND split_part(child_column, '_', 1)
+               IN list_append(string_split(parent_column, '_'), parent_table)
            AS name_match,
        row_number() OVER (PARTITION BY child_table, child_column
-                          ORDER BY matched_values DESC, name_match DESC, parent_table, parent_column)::INTEGER
+                          ORDER BY matched_values DESC, name_match DESC, parent_table,
+                              parent_column)::INTEGER
            AS candidate_rank
 FROM contained

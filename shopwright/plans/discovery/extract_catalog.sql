@@ -12,7 +12,8 @@ parents AS (
     SELECT child.table_name, child.column_name, parent.table_name AS parent_table
     FROM (FROM value_counts JOIN column_counts USING (table_name, column_name, data_type)
           ANTI JOIN single_keys USING (table_name, column_name)) AS child
-    JOIN (FROM value_counts SEMI JOIN single_keys USING (table_name, column_name)) AS parent USING (value)
+    JOIN (FROM value_counts SEMI JOIN single_keys USING (table_name, column_name))
+        AS parent USING (value)
     WHERE child.data_type = 'bigint'
       AND split_part(child.column_name, '_', 1)
           IN list_append(string_split(parent.column_name, '_'), parent.table_name)
@@ -24,4 +25,5 @@ parents AS (
 SELECT table_name, column_name, position, data_type,
        filled < row_count AS has_nulls, filled = distinct_count AS is_unique,
        (position <= width) IS TRUE AS in_primary_key, parent_table
-FROM column_counts LEFT JOIN key_widths USING (table_name) LEFT JOIN parents USING (table_name, column_name)
+FROM column_counts LEFT JOIN key_widths USING (table_name)
+    LEFT JOIN parents USING (table_name, column_name)

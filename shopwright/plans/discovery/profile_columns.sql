@@ -7,7 +7,8 @@ typed AS (
            CASE WHEN data_type = 'string' THEN value END AS text
     FROM value_counts
 )
-SELECT table_name, column_name, data_type, row_count, row_count - filled AS null_count, distinct_count,
+SELECT table_name, column_name, data_type, row_count, row_count - filled AS null_count,
+       distinct_count,
        min(number) AS min_number, max(number) AS max_number,
        min(moment) AS min_time, max(moment) AS max_time,
        min(text) AS min_text, max(text) AS max_text, max(length(text))::INTEGER AS max_length

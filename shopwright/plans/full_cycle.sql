@@ -7,12 +7,14 @@ numbered AS (
 ),
 all_customers AS (
     FROM tb_cliente UNION ALL BY NAME
-    SELECT new_id AS id_cliente, doc ->> 'email' AS email, doc ->> 'cpf' AS cpf, doc ->> 'status' AS status
+    SELECT new_id AS id_cliente, doc ->> 'email' AS email, doc ->> 'cpf' AS cpf,
+           doc ->> 'status' AS status
     FROM numbered WHERE tabela = 'tb_cliente'
 ),
 added AS (
     SELECT *,
-           (SELECT min(id_cliente) FROM all_customers WHERE email = (doc ->> 'email')) AS cliente_id,
+           (SELECT min(id_cliente) FROM all_customers WHERE email = (doc ->> 'email'))
+               AS cliente_id,
            (SELECT min(resolved_id) FROM resolved_labels
             WHERE id_registro = numbered.id_registro AND field <> 'email') AS label_id
     FROM numbered
@@ -35,7 +37,8 @@ all_lines AS (
     FROM item_pedido UNION ALL BY NAME
     SELECT new_id AS id_item, pedido_id, label_id AS produto_id,
            try_cast(doc ->> 'quantidade' AS INTEGER) AS quantidade,
-           coalesce(try_cast(doc ->> 'preco_unitario' AS DECIMAL(10, 2)), preco_venda) AS preco_unitario
+           coalesce(try_cast(doc ->> 'preco_unitario' AS DECIMAL(10, 2)), preco_venda)
+               AS preco_unitario
     FROM added JOIN produto ON id_produto = label_id WHERE tabela = 'item_pedido'
 ),
 all_payments AS (
@@ -49,7 +52,8 @@ all_reviews AS (
     FROM avaliacao_produto UNION ALL BY NAME
     SELECT new_id AS id_avaliacao, cliente_id, label_id AS produto_id,
            try_cast(doc ->> 'nota' AS SMALLINT) AS nota,
-           if(json_exists(doc, 'dt_avaliacao'), try_cast(doc ->> 'dt_avaliacao' AS TIMESTAMP), emitido_em)
+           if(json_exists(doc, 'dt_avaliacao'), try_cast(doc ->> 'dt_avaliacao' AS TIMESTAMP),
+               emitido_em)
                AS dt_avaliacao
     FROM added WHERE tabela = 'avaliacao_produto'
 ),
@@ -62,7 +66,8 @@ appended AS (
 ),
 migrated AS (
     WITH tb_cliente AS (FROM all_customers), endereco_cliente AS (FROM all_addresses),
-         pedido AS (FROM all_orders), item_pedido AS (FROM all_lines), pagamento AS (FROM all_payments),
+         pedido AS (FROM all_orders), item_pedido AS (FROM all_lines),
+             pagamento AS (FROM all_payments),
          avaliacao_produto AS (FROM all_reviews), pedido_cupom AS (FROM all_coupon_uses)
     FROM ($migrate_model)
 )

@@ -9,7 +9,8 @@ occurrences (table_name, order_id, coupon_id, is_stored) AS (
     FROM readable WHERE tabela = 'pedido_cupom'
 )
 SELECT table_name, order_id, coupon_id,
-       CASE WHEN order_id IS NULL OR (table_name = 'pedido_cupom' AND coupon_id IS NULL) THEN 'incomplete'
+       CASE WHEN order_id IS NULL
+           OR (table_name = 'pedido_cupom' AND coupon_id IS NULL) THEN 'incomplete'
             WHEN count(*) > 1 THEN 'repeated' END AS problem,
        count(*) FILTER (is_stored) AS stored_rows, count(*) FILTER (NOT is_stored) AS feed_rows
 FROM occurrences

@@ -63,7 +63,7 @@ def delete_orders_cascade(
 def _delete(
     spark: SparkSession, source: Source, target: Location | None, table: str, condition: str
 ) -> DataFrame:
-    out = output_folder(spark, target, "deletion", source)
+    out = output_folder(spark, target, f"{table}-deletion", source)
     deletion = Deletion(open_shop(spark, source), STRICT, table, condition)
     verdicts = out.write("verdicts", deletion.verdicts())
     remaining = deletion.remaining(verdicts)

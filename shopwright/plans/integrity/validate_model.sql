@@ -26,7 +26,8 @@ FROM (SELECT table_name, column_name FROM foreign_keys)
 LEFT JOIN foreign_key_values USING (table_name, column_name)
 GROUP BY ALL
 UNION ALL
-SELECT 'tb_cliente', 'foreign_key', 'status', count(*) FROM tb_cliente WHERE status NOT IN ('A', 'I', 'B')
+SELECT 'tb_cliente', 'foreign_key', 'status', count(*) FROM tb_cliente WHERE status NOT
+       IN ('A', 'I', 'B')
 UNION ALL
 SELECT table_name, 'check', column_name, count(row_id)
 FROM table_columns LEFT JOIN ($check_value_ranges) USING (table_name, column_name)

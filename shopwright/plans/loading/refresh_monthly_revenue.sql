@@ -5,7 +5,8 @@ all_orders AS (
     SELECT pedido_id, resolved_id,
            if(json_exists(doc, 'dt_pedido'), try_cast(doc ->> 'dt_pedido' AS TIMESTAMP), emitido_em)
     FROM complete JOIN resolved_labels USING (id_registro)
-    WHERE field = 'status' AND resolved_id IS NOT NULL AND pedido_id NOT IN (SELECT id_pedido FROM pedido)
+    WHERE field = 'status' AND resolved_id IS NOT NULL AND pedido_id NOT
+        IN (SELECT id_pedido FROM pedido)
     QUALIFY id_registro = min(id_registro) OVER (PARTITION BY pedido_id)
 ),
 all_lines AS (
@@ -26,4 +27,5 @@ refreshed AS (
 SELECT refreshed.*,
        (earlier.order_count = refreshed.order_count
         AND earlier.gross_revenue = refreshed.gross_revenue) IS NOT TRUE AS changed
-FROM refreshed LEFT JOIN ($monthly_revenue) AS earlier ON earlier.month IS NOT DISTINCT FROM refreshed.month
+FROM refreshed LEFT JOIN ($monthly_revenue)
+    AS earlier ON earlier.month IS NOT DISTINCT FROM refreshed.month

@@ -7,7 +7,8 @@ resolved_labels AS (
                WHEN 'codigo' THEN (SELECT min(id_cupom) FROM cupom_desconto WHERE codigo = value)
                WHEN 'status' THEN list_position(['Aguardando Pagamento', 'Pago', 'Em Separação',
                                                  'Enviado', 'Entregue', 'Cancelado'], value)
-               WHEN 'forma' THEN list_position(['Cartão de Crédito', 'Cartão de Débito', 'Boleto', 'Pix'], value)
+               WHEN 'forma' THEN list_position(['Cartão de Crédito', 'Cartão de Débito', 'Boleto',
+                   'Pix'], value)
            END AS resolved_id
     FROM fields
     WHERE kind = 'label'

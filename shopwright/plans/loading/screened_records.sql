@@ -1,4 +1,5 @@
--- Shared CTEs: the sound records, the records of batches without a faulty one, and their new coupon uses.
+-- Shared CTEs: the sound records, the records of batches without a faulty one, and their new coupon
+-- uses.
 customer_records AS (
     SELECT id_registro, lote_id, doc ->> 'email' AS email, doc ->> 'cpf' AS cpf
     FROM readable WHERE tabela = 'tb_cliente'
@@ -7,7 +8,8 @@ order_records AS (SELECT id_registro, lote_id, pedido_id FROM readable WHERE tab
 conflicting AS (
     SELECT id_registro FROM resolved_labels AS l JOIN readable AS r USING (id_registro)
     WHERE resolved_id IS NULL
-      AND NOT (field = 'email' AND EXISTS (FROM customer_records WHERE lote_id = r.lote_id AND email = l.label))
+      AND NOT (field = 'email' AND EXISTS (FROM customer_records WHERE lote_id = r.lote_id
+          AND email = l.label))
     UNION
     SELECT id_registro FROM readable AS r
     WHERE tabela IN ('item_pedido', 'pagamento', 'pedido_cupom')
@@ -36,6 +38,7 @@ accepted AS (FROM records ANTI JOIN faulty USING (lote_id)),
 new_coupon_uses AS (
     SELECT min(id_registro) AS id_registro, pedido_id, resolved_id AS cupom_id
     FROM accepted AS a JOIN resolved_labels USING (id_registro)
-    WHERE field = 'codigo' AND NOT EXISTS (FROM pedido_cupom WHERE pedido_id = a.pedido_id AND cupom_id = resolved_id)
+    WHERE field = 'codigo' AND NOT EXISTS (FROM pedido_cupom WHERE pedido_id = a.pedido_id
+        AND cupom_id = resolved_id)
     GROUP BY ALL
 )

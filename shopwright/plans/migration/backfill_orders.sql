@@ -1,5 +1,6 @@
 WITH primaries AS (
-    SELECT cliente_id, min(id_endereco) AS primary_id FROM endereco_cliente WHERE principal GROUP BY ALL
+    SELECT cliente_id, min(id_endereco) AS primary_id FROM endereco_cliente
+           WHERE principal GROUP BY ALL
 )
 SELECT id_pedido AS order_id, coalesce(endereco_entrega_id, primary_id) AS address_id,
        CASE WHEN endereco_entrega_id IS NOT NULL THEN 'stored'

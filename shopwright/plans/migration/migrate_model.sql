@@ -1,18 +1,25 @@
 WITH RECURSIVE $surviving_rows,
 counts (table_name, input_rows, written) AS (
     VALUES ('tb_cliente', (SELECT count(*) FROM tb_cliente), (SELECT count(*) FROM kept_customers)),
-           ('endereco_cliente', (SELECT count(*) FROM endereco_cliente), (SELECT count(*) FROM kept_addresses)),
+           ('endereco_cliente', (SELECT count(*) FROM endereco_cliente),
+               (SELECT count(*) FROM kept_addresses)),
            ('categoria', (SELECT count(*) FROM categoria), (SELECT count(*) FROM kept_categories)),
            ('produto', (SELECT count(*) FROM produto), (SELECT count(*) FROM kept_products)),
-           ('estoque_produto', (SELECT count(*) FROM estoque_produto), (SELECT count(*) FROM kept_stock)),
+           ('estoque_produto', (SELECT count(*) FROM estoque_produto),
+               (SELECT count(*) FROM kept_stock)),
            ('pedido', (SELECT count(*) FROM pedido), (SELECT count(*) FROM kept_orders)),
            ('item_pedido', (SELECT count(*) FROM item_pedido), (SELECT count(*) FROM kept_lines)),
            ('pagamento', (SELECT count(*) FROM pagamento), (SELECT count(*) FROM kept_payments)),
-           ('avaliacao_produto', (SELECT count(*) FROM avaliacao_produto), (SELECT count(*) FROM kept_reviews)),
-           ('cupom_desconto', (SELECT count(*) FROM cupom_desconto), (SELECT count(*) FROM kept_coupons)),
-           ('pedido_cupom', (SELECT count(*) FROM pedido_cupom), (SELECT count(*) FROM kept_coupon_uses))
+           ('avaliacao_produto', (SELECT count(*) FROM avaliacao_produto),
+               (SELECT count(*) FROM kept_reviews)),
+           ('cupom_desconto', (SELECT count(*) FROM cupom_desconto),
+               (SELECT count(*) FROM kept_coupons)),
+           ('pedido_cupom', (SELECT count(*) FROM pedido_cupom),
+               (SELECT count(*) FROM kept_coupon_uses))
 )
 SELECT *,
-       if(table_name = 'avaliacao_produto', input_rows - (SELECT count(*) FROM latest_reviews), 0) AS deduplicated,
-       if(table_name = 'avaliacao_produto', (SELECT count(*) FROM latest_reviews), input_rows) - written AS rejected
+       if(table_name = 'avaliacao_produto', input_rows - (SELECT count(*) FROM latest_reviews), 0)
+           AS deduplicated,
+       if(table_name = 'avaliacao_produto', (SELECT count(*) FROM latest_reviews),
+           input_rows) - written AS rejected
 FROM counts

@@ -4,11 +4,13 @@ kept_customers AS (
     WHERE coalesce(status, 'A') IN ('A', 'I', 'B')
       AND NOT EXISTS (FROM tb_cliente WHERE cpf = c.cpf AND id_cliente < c.id_cliente)
 ),
-kept_addresses AS (FROM endereco_cliente WHERE cliente_id IN (SELECT id_cliente FROM kept_customers)),
+kept_addresses AS (FROM endereco_cliente WHERE cliente_id
+    IN (SELECT id_cliente FROM kept_customers)),
 lost_categories AS (
     SELECT cat_id FROM categoria WHERE cat_pai NOT IN (SELECT cat_id FROM categoria)
     UNION
-    SELECT child.cat_id FROM categoria AS child JOIN lost_categories ON cat_pai = lost_categories.cat_id
+    SELECT child.cat_id FROM categoria AS child
+           JOIN lost_categories ON cat_pai = lost_categories.cat_id
 ),
 kept_categories AS (FROM categoria ANTI JOIN lost_categories USING (cat_id)),
 kept_products AS (
@@ -18,14 +20,16 @@ kept_products AS (
 ),
 kept_stock AS (
     FROM estoque_produto
-    WHERE least(qtd_disponivel, qtd_reservada) >= 0 AND produto_id IN (SELECT id_produto FROM kept_products)
+    WHERE least(qtd_disponivel, qtd_reservada) >= 0 AND produto_id
+        IN (SELECT id_produto FROM kept_products)
 ),
 kept_orders AS (
     FROM pedido AS o
     WHERE status_id BETWEEN 1 AND 6 AND least(valor_frete, valor_desconto, 0) = 0
       AND cliente_id IN (SELECT id_cliente FROM kept_customers)
       AND coalesce(endereco_entrega_id,
-                   (SELECT min(id_endereco) FROM endereco_cliente WHERE principal AND cliente_id = o.cliente_id))
+                   (SELECT min(id_endereco) FROM endereco_cliente WHERE principal
+                       AND cliente_id = o.cliente_id))
           IN (SELECT id_endereco FROM kept_addresses)
 ),
 kept_lines AS (
@@ -52,9 +56,11 @@ kept_reviews AS (
 ),
 kept_coupons AS (
     FROM cupom_desconto
-    WHERE percentual BETWEEN 0 AND 100 AND valor_fixo IS NULL OR valor_fixo >= 0 AND percentual IS NULL
+    WHERE percentual BETWEEN 0 AND 100 AND valor_fixo IS NULL OR valor_fixo >= 0
+        AND percentual IS NULL
 ),
 kept_coupon_uses AS (
     FROM pedido_cupom
-    WHERE pedido_id IN (SELECT id_pedido FROM kept_orders) AND cupom_id IN (SELECT id_cupom FROM kept_coupons)
+    WHERE pedido_id IN (SELECT id_pedido FROM kept_orders) AND cupom_id
+        IN (SELECT id_cupom FROM kept_coupons)
 )

@@ -1,6 +1,7 @@
 WITH methods AS (
     SELECT ['Cartão de Crédito', 'Cartão de Débito', 'Boleto', 'Pix'][forma_id] AS method,
-           count(*) AS n, count_if(aprovado IS TRUE) AS approved, (100 * sum(valor))::HUGEINT AS cents,
+           count(*) AS n, count_if(aprovado IS TRUE) AS approved,
+               (100 * sum(valor))::HUGEINT AS cents,
            sum(parcelas) AS parts, count(parcelas) AS known
     FROM pagamento
     WHERE forma_id BETWEEN 1 AND 4

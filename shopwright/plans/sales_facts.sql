@@ -12,6 +12,7 @@ product_sales AS (
 ),
 category_labels AS (
     SELECT cat_id AS categoria_id,
-           coalesce((SELECT cat_nome FROM categoria WHERE cat_id = own.cat_pai), cat_nome) AS category
+           coalesce((SELECT cat_nome FROM categoria WHERE cat_id = own.cat_pai), cat_nome)
+               AS category
     FROM categoria AS own
 )

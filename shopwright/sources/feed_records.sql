@@ -50,7 +50,8 @@ fields AS (
            CASE
                WHEN value IS NULL OR kind = 'label' THEN NULL
                WHEN kind = 'text' THEN CASE WHEN length(value) > width THEN 'too_long' END
-               WHEN kind = 'boolean' THEN CASE WHEN value NOT IN ('true', 'false') THEN 'malformed' END
+               WHEN kind = 'boolean' THEN CASE WHEN value NOT
+                   IN ('true', 'false') THEN 'malformed' END
                WHEN kind = 'time' THEN
                    CASE WHEN NOT regexp_full_match(value, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
                           OR try_cast(value AS TIMESTAMP)::VARCHAR IS DISTINCT FROM value
@@ -68,5 +69,6 @@ complete AS (
     SELECT * FROM readable
     WHERE id_registro NOT IN (SELECT id_registro FROM fields
                               WHERE misfit IS NOT NULL OR required AND value IS NULL)
-      AND (pedido_id IS NOT NULL OR tabela IN ('tb_cliente', 'endereco_cliente', 'avaliacao_produto'))
+      AND (pedido_id IS NOT NULL OR tabela
+          IN ('tb_cliente', 'endereco_cliente', 'avaliacao_produto'))
 )

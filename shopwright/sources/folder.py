@@ -105,15 +105,15 @@ def output_folder(spark: SparkSession, target: Location | None, job: str, source
     """The folder that a job writes its tables into: ``target``, or a new one in scratch space.
 
     Jobs replace their own tables when they run again. To keep that away from anyone else's data,
-    a target must be new, empty or marked as an earlier job's output, and must not be the source.
+    a target must be new, empty or marked as this same job's output, and must not be the source.
     """
     folder = Folder(spark, scratch_path(spark, job) if target is None else os.fspath(target))
     if isinstance(source, Location) and Folder(spark, os.fspath(source)).uri == folder.uri:
         raise ValueError(f"{job} cannot write into its own source {folder.path}")
-    names = folder.names()
-    if _OWNER_MARK not in names:
+    names, mark = folder.names(), f"{_OWNER_MARK}.{job}"
+    if mark not in names:
         if names:
-            raise FileExistsError(f"{folder.path} already holds files that no job here wrote")
-        folder.write_text(_OWNER_MARK)
+            raise FileExistsError(f"{folder.path} already holds something other than {job}")
+        folder.write_text(mark)
     log.info("%s writes to %s", job, folder.path)
     return folder

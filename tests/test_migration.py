@@ -11,6 +11,7 @@ from shopwright.plans.integrity.table_checks import ValidationFailed
 from shopwright.plans.migration.naming import open_normalized
 from shopwright.plans.migration.repairs import MIGRATION_TIME
 from shopwright.schema.legacy import PRODUCTS
+from shopwright.sources.shop import SchemaMismatch, open_undocumented
 from tests.support import bag, rows_of, stopped_at, stored, table, write_shop, write_table
 
 PLACED = datetime(2024, 5, 6, 7, 8)
@@ -102,6 +103,14 @@ def test_the_final_validation_catches_a_rule_that_triage_missed(spark, shop, mon
         migration.migrate_model(spark, shop(produto=table("id_produto preco_venda", (1, "-1"))))
 
 
+def test_a_missing_column_is_not_mistaken_for_nulls_to_fill(spark, source, target):
+    tables = open_undocumented(spark, source)
+    tables["pedido"] = tables["pedido"].drop("valor_frete")
+    with pytest.raises(SchemaMismatch, match="valor_frete"):
+        migration.migrate_model(spark, tables, target)
+    assert not target.exists()
+
+
 def test_suppliers_and_warehouses_take_part_when_the_export_has_them(spark, shop, target):
     source = shop(produto=table("id_produto fornecedor_id", (1, 7), (2, 8)))
     write_table(Path(source, "fornecedor.parquet"), "fornecedor", table("id_fornecedor", (7,)))

@@ -62,6 +62,12 @@ def test_an_earlier_output_can_be_a_target_again_but_not_its_own_source(spark, t
         output_folder(spark, target, "job", f"file:{target}/")
 
 
+def test_another_jobs_output_is_refused_as_a_target(spark, target):
+    output_folder(spark, target, "store", "elsewhere")
+    with pytest.raises(FileExistsError):
+        output_folder(spark, target, "purge", "elsewhere")
+
+
 def test_an_append_publishes_nothing_that_a_killed_append_left_behind(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write("numbers", spark.range(1))
