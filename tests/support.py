@@ -118,7 +118,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that an already collected frame ran with."""
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    plans = frame._jdf.queryExecution().executedPlan().toString()
+    return plans.partition("\n+- == Initial Plan ==")[0]
 
 
 def executed_plan(frame: DataFrame) -> str:
