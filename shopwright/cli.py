@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -35,8 +35,8 @@ _OPTION_TYPES = {
 _LOGIN_VARIABLES = {"user": "SHOPWRIGHT_DB_USER", "password": "SHOPWRIGHT_DB_PASSWORD"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shopwright").setLevel(logging.INFO)
@@ -45,17 +45,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.get("database"):
         login = {key: os.environ[var] for key, var in _LOGIN_VARIABLES.items() if var in os.environ}
         options["database"] = Database(spark, options["database"], login)
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shopwright", description="Run one job on a shop's tables.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("shopwright", description="Run one job on a set of tables.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -28,17 +28,28 @@ def linked_groups(tokens: DataFrame) -> DataFrame:
         .drop("highest")
     )
     linked = lookup(tokens, shared, "token", "inner", spread_by="node").where("low < node")
-    edges = materialize(linked.selectExpr("node AS high", "low").distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), high_ends=edges), "edges")
+    roots = lowest_reachable(linked.select("node", "low"))
 
-    sizes = edges.groupBy("low").agg(*named(group_size="count(*) + 1"))
-    members = lookup(edges, sizes, "low", "inner", spread_by="high")
-    return members.selectExpr("high AS node", "low AS group_id", "group_size").union(
-        sizes.select("low", "low", "group_size")
+    sizes = roots.groupBy("root").agg(*named(group_size="count(*) + 1"))
+    members = lookup(roots, sizes, "root", "inner", spread_by="node")
+    return members.selectExpr("node", "root AS group_id", "group_size").union(
+        sizes.select("root", "root", "group_size")
     )
 
 
+def lowest_reachable(links: DataFrame) -> DataFrame:
+    """Each ``node`` from which links lead to a lower one, with the lowest of those as ``root``.
+
+    ``links`` has two columns, the ends of an undirected link. Roots themselves get no row.
+    """
+    edges = links.toDF("a", "b").where("a != b")
+    edges = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = materialize(edges.distinct(), "edges")
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges), high_ends=edges), "edges")
+    return edges.toDF("node", "root")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that node's own lowest neighbour."""
     lowest = edges.groupBy("high").agg(*named(lowest="min(low)")).toDF("low", "lowest")

@@ -83,10 +83,13 @@ class Folder:
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small document or an empty marker file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         file_system, path = (self / name)._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
