@@ -7,21 +7,32 @@ html). Jobs that make bulky output report digests of it, for comparing runs and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named
-from shopwright.llm import bpe, decontamination, simhash, token_records, warc
-from shopwright.llm.corpus import read_table
+from shopwright.llm import bpe, decontamination, licenses, simhash, token_records, warc
+from shopwright.llm.corpus import held_out, read_table, training_labels
 from shopwright.llm.digests import base32_sha1, packed_ids
+from shopwright.llm.embedding_shards import SearchSettings
+from shopwright.llm.embeddings import embedding_groups
+from shopwright.llm.language import train_language_model
+from shopwright.llm.license_templates import read_templates, standard_templates
+from shopwright.llm.quality import MIN_QUALITY, train_quality_model
 from shopwright.llm.tokenizing import read_definition
+from shopwright.llm.toxicity import train_toxicity_model
 from shopwright.operators.skew import lookup
 from shopwright.runtime import materialize
 from shopwright.sources.folder import Location
 
 __all__ = [
     "archive_pages",
+    "identify_languages",
+    "score_quality",
+    "score_toxicity",
+    "find_licenses",
     "group_similar_texts",
+    "group_similar_embeddings",
     "find_benchmark_leaks",
     "encode_and_decode",
     "export_token_records",
@@ -59,6 +70,43 @@ def archive_pages(
     )
 
 
+def identify_languages(
+    spark: SparkSession, source: Location, min_probability: float = 0.5
+) -> DataFrame:
+    """Predict every document's language, with a model trained outside the held-out fold."""
+    docs = read_table(spark, source, "documents")
+    prediction = train_language_model(docs.where(~held_out())).predict("text", min_probability)
+    scored = docs.select("doc_id", held_out().alias("held_out"), prediction.alias("prediction"))
+    return scored.select("doc_id", "held_out", "prediction.*")
+
+
+def score_quality(
+    spark: SparkSession, source: Location, threshold: float = MIN_QUALITY
+) -> DataFrame:
+    """Score every document's quality, learning from the labels outside the held-out fold."""
+    docs = read_table(spark, source, "documents")
+    model = train_quality_model(docs, training_labels(spark, source, "quality"))
+    return _classified(docs, model.score("text"), threshold)
+
+
+def score_toxicity(spark: SparkSession, source: Location, threshold: float = 0.5) -> DataFrame:
+    """Score every document's toxicity, learning from votes and labels outside the held-out fold."""
+    docs = read_table(spark, source, "documents")
+    model = train_toxicity_model(docs.where(~held_out()), training_labels(spark, source, "toxic"))
+    return _classified(docs, model.score("text"), threshold)
+
+
+def find_licenses(
+    spark: SparkSession, source: Location, templates: Location | None = None, min_dice: float = 0.8
+) -> DataFrame:
+    """Find the license notices and license texts in every document.
+
+    ``templates`` is a local folder of further wordings, each in a file ``<license id>.txt``.
+    """
+    wordings = standard_templates() + (read_templates(templates) if templates else [])
+    return licenses.scan_licenses(read_table(spark, source, "documents"), wordings, min_dice)
+
+
 def group_similar_texts(
     spark: SparkSession, source: Location, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
@@ -69,6 +117,14 @@ def group_similar_texts(
     )
 
 
+def group_similar_embeddings(
+    spark: SparkSession, source: Location, min_cosine: float = 0.95
+) -> DataFrame:
+    """Group vectors that point nearly the same way, and mark one of each group to keep."""
+    embeddings = read_table(spark, source, "embeddings")
+    return embedding_groups(embeddings, SearchSettings(min_cosine)).groups
+
+
 def find_benchmark_leaks(
     spark: SparkSession, source: Location, error_rate: float = 0.1
 ) -> DataFrame:
@@ -123,3 +179,8 @@ def export_token_records(
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.crc32(packed_ids("token_ids")).alias("ids_crc32"),
     )
+
+
+def _classified(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
