@@ -30,12 +30,16 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """What links, how the graphs are built, and what recall their audits demand."""
+    """What links, how the graphs are built, and what recall their audits demand.
+
+    Where even ``widest_beam`` fails the audit, the shard is scanned exactly.
+    """
 
     min_cosine: float = 0.95
     degree: int = 16
     build_beam: int = 32
     first_beam: int = 16
+    widest_beam: int = 256
     min_recall: float = 0.98
     audit_queries: int = 256
 
@@ -136,7 +140,7 @@ class Search:
         self, centres: np.ndarray, radii: np.ndarray, beam: int
     ) -> tuple[Pairs, np.ndarray]:
         found, dense = [np.empty((2, 0), np.int64)], np.ones(len(centres), bool)
-        if beam < len(self._index.centres):
+        if beam <= self._settings.widest_beam:
             step = max(_COSINES_AT_ONCE // beam, 1)
             for start in range(0, len(centres), step):
                 span = slice(start, start + step)

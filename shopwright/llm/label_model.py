@@ -14,7 +14,8 @@ import numpy as np
 
 from shopwright.llm.calibration import softmax
 
-_ITERATIONS = 30
+_MAX_ITERATIONS = 500
+_SETTLED = 1e-5
 # Imagined documents per class, in which voters fire at their overall rates.
 _SMOOTHING = 1.0
 
@@ -52,8 +53,12 @@ def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndar
         model = _maximize(votes, labelled)
     else:
         model = _maximize(votes, _divided(unlabelled, 1 - 0.3 ** votes.sum(1)))
-    for _ in range(_ITERATIONS):
-        model = _maximize(votes, labelled + _divided(unlabelled, model.posterior(votes)))
+    shares = model.posterior(votes)
+    for _ in range(_MAX_ITERATIONS):
+        model = _maximize(votes, labelled + _divided(unlabelled, shares))
+        before, shares = shares, model.posterior(votes)
+        if np.allclose(before, shares, rtol=0, atol=_SETTLED):
+            break
     return model
 
 

@@ -43,6 +43,7 @@ _MASK_DELTA = 0xA282EAD8
 
 _SHARDS = "shard string, n_records long, n_tokens long"
 _MANIFEST = f"{_SHARDS}, start long"
+_ENTRIES = "shard string, offset long, start long"
 _SEQUENCES = "doc_id long, start long, token_ids array<int>"
 _IDS_PER_BATCH = 1 << 20
 _ENTRIES_PER_BATCH = 1 << 16
@@ -105,16 +106,6 @@ def read_shuffled(spark: SparkSession, source: Location, seed: int) -> DataFrame
     """
     uri, shards = _open_manifest(spark, source)
 
-    def entries(batches: Batches) -> Batches:
-        for shard in rows_of(batches):
-            with open_file(f"{uri}/{shard['shard']}.idx") as stream:
-                while content := stream.read(_ENTRIES_PER_BATCH * _INDEX_ENTRY.size):
-                    offsets, before = np.frombuffer(content, "<i8").reshape(-1, 2).T
-                    names = pa.repeat(shard["shard"], len(offsets))
-                    yield pa.record_batch(
-                        {"shard": names, "offset": offsets, "start": before + shard["start"]}
-                    )
-
     def records(batches: Batches) -> Iterator[Record]:
         for shard, run in groupby(rows_of(batches), lambda entry: entry["shard"]):
             with open_file(f"{uri}/{shard}.rec") as stream:
@@ -123,7 +114,7 @@ def read_shuffled(spark: SparkSession, source: Location, seed: int) -> DataFrame
                     doc_id, ids = _read_record(stream)
                     yield doc_id, entry["start"], ids
 
-    index = map_batches(shards, entries, "shard string, offset long, start long")
+    index = map_batches(shards, partial(_read_indexes, uri), _ENTRIES)
     shuffled = index.orderBy(F.xxhash64(F.lit(seed), "start"))
     return map_batches(shuffled, lambda batches: _as_batches(records(batches)), _SEQUENCES)
 
@@ -146,6 +137,15 @@ def _write_shard(uri: str, definition: str, end: np.ndarray, batches: Batches) -
     yield pa.record_batch({"shard": [shard], "n_records": [n_records], "n_tokens": [n_tokens]})
 
 
+def _read_indexes(uri: str, batches: Batches) -> Batches:
+    for shard in rows_of(batches):
+        with open_file(f"{uri}/{shard['shard']}.idx") as stream:
+            while content := stream.read(_ENTRIES_PER_BATCH * _INDEX_ENTRY.size):
+                offsets, before = np.frombuffer(content, "<i8").reshape(-1, 2).T
+                names, starts = pa.repeat(shard["shard"], len(offsets)), before + shard["start"]
+                yield pa.record_batch({"shard": names, "offset": offsets, "start": starts})
+
+
 def _frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     sequence = _SEQUENCE_HEAD.pack(doc_id or 0, doc_id is not None, ids.itemsize) + ids.tobytes()
     length = _LENGTH.pack(len(sequence))
