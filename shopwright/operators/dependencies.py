@@ -27,9 +27,8 @@ from shopwright.operators.stacking import (
 )
 from shopwright.runtime import inline_table
 
+_CLAIM = "table_name string, determinant string, dependent string"
 _PROBED_HASHES = 2**64 // 32
-# A determinant must repeat on this share of its rows, or it is a key with a few stray copies.
-_MIN_REPEATED_SHARE = 0.25
 # Sixteen standard errors below a sketch's estimate, taken as a sure lower bound of the true count.
 _SURE_SHARE_OF_ESTIMATE = 0.9
 
@@ -123,7 +122,7 @@ def measure_dependencies(tables: Tables, candidates: Sequence[Dependency]) -> Da
     claims = inline_table(
         counts.sparkSession,
         [(i, c.table, ",".join(c.determinant), c.dependent) for i, c in enumerate(candidates)],
-        "set_id int, table_name string, determinant string, dependent string",
+        f"set_id int, {_CLAIM}",
     )
     return claims.join(measured, "set_id", "left").drop("set_id").fillna(0)
 
@@ -132,15 +131,17 @@ def near_dependencies(tables: Tables, tolerance: float) -> DataFrame:
     """The dependencies between two columns that all but a share of the repeating rows keep.
 
     Every distinct pair of values beyond one per determinant value needs at least one fix. So
-    sketches of the pairs, which cost no shuffle, rule out nearly all candidates.
+    sketches of the pairs, which cost no shuffle, rule out most candidates.
+
+    ``repeated_share`` is the share of the determinant's rows that repeat a value, and
+    ``majority_share`` that of the dependent's commonest value, null included.
     """
     counts = frequencies(tables)
     candidates = [
         Dependency(table, (first,), second)
         for table, columns in counts.items()
         for (first, given), (second, implied) in permutations(columns.items(), 2)
-        if _says_something(given, implied)
-        and _certain_fixes(given, implied) <= tolerance * given.surplus
+        if given.surplus and _certain_fixes(given, implied) <= tolerance * given.surplus
     ]
     estimates = distinct_estimates(tables, [candidate.column_set for candidate in candidates])
     shortlist = []
@@ -150,8 +151,29 @@ def near_dependencies(tables: Tables, tolerance: float) -> DataFrame:
         extra_pairs = _SURE_SHARE_OF_ESTIMATE * row.distinct_estimate - given.distinct_count
         if extra_pairs <= tolerance * given.surplus:
             shortlist.append(candidate)
-    measured = measure_dependencies(tables, shortlist)
-    return measured.where(f"rows_to_fix <= {tolerance} * (counted_rows - group_count)")
+
+    shares = []
+    for claim in shortlist:
+        given, implied = (counts[claim.table][c] for c in (*claim.determinant, claim.dependent))
+        majority = max(implied.top_count, implied.nulls) / implied.row_count
+        names = claim.table, *claim.determinant, claim.dependent
+        shares.append((*names, given.surplus / given.filled, majority))
+    shares = inline_table(
+        session_of(tables), shares, f"{_CLAIM}, repeated_share double, majority_share double"
+    )
+    return (
+        measure_dependencies(tables, shortlist)
+        .where(f"rows_to_fix <= {tolerance} * (counted_rows - group_count)")
+        .join(F.broadcast(shares), shares.columns[:3])
+    )
+
+
+def unique_sets(tables: Tables, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
+    """The sets in which no value repeats. Only those that pass a quick search are shuffled."""
+    likely = _not_refuted(tables, sets)
+    repeating = repetition(tables, likely).where("surplus_rows > 0").collect()
+    refuted = {(row.table_name, row.column_names) for row in repeating}
+    return [columns for columns in likely if (columns.table, columns.name) not in refuted]
 
 
 def _not_refuted(tables: Tables, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
@@ -167,15 +189,6 @@ def _not_refuted(tables: Tables, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
     return [column_set for set_id, column_set in enumerate(sets) if set_id not in refuted]
 
 
-def _says_something(determinant: Frequencies, dependent: Frequencies) -> bool:
-    """False where a dependency would be trivial: on a near-key, or with a near-constant column."""
-    return (
-        determinant.distinct_count > 1
-        and determinant.surplus > _MIN_REPEATED_SHARE * determinant.filled
-        and 2 * max(dependent.top_count, dependent.nulls) <= dependent.row_count
-    )
-
-
 def _certain_fixes(determinant: Frequencies, dependent: Frequencies) -> int:
     """A lower bound on the rows to fix: a dependent has no more values, nor smaller groups."""
     return max(

@@ -32,6 +32,7 @@ class Frequencies:
     filled: int = 0
     distinct_count: int = 0
     top_count: int = 0
+    singletons: int = 0
 
     @property
     def nulls(self) -> int:
@@ -90,6 +91,7 @@ def frequencies(tables: Tables) -> dict[str, dict[str, Frequencies]]:
         filled=f"sum({filled})",
         distinct_count=f"count_if({filled} > 0)",
         top_count=f"max({filled})",
+        singletons=f"count_if({filled} = 1)",
     )
     measured = _with_all_slots(value_counts(tables, columns)).groupBy("set_id").agg(*statistics)
     by_set = {set_id: Frequencies(*counts) for set_id, *counts in measured.collect()}

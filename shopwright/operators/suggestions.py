@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import combinations
+from dataclasses import dataclass
+from itertools import accumulate, combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopwright.functions.money import percent
 from shopwright.functions.sql import is_in, literal, quote, unpivot
@@ -16,13 +18,10 @@ from shopwright.operators.frames import union_all
 from shopwright.operators.profiling import CODE_TYPES, Frequencies, frequencies, listed_values
 from shopwright.operators.stacking import ColumnSet, Tables, session_of, single_columns
 from shopwright.runtime import inline_table
-from shopwright.schema.spec import exactly_one, not_negative, positive
+from shopwright.schema.spec import INTEGER_TYPES, exactly_one, not_negative, positive
 
-_MAX_CODES = 12
-# A value with less than this share of a code column is taken for an error.
-_MIN_CODE_SHARE = 0.01
 _ID_TYPE = "bigint"
-_QUANTITY_TYPES = ("tinyint", "smallint", "int", "decimal")
+_QUANTITY_TYPES = (*INTEGER_TYPES, "decimal", "float", "double")
 _ORDERED_TYPES = (*_QUANTITY_TYPES, "date", "timestamp")
 _COLUMNS = ("table_name", "kind", "column_names", "rule", "checked_rows", "violations")
 
@@ -35,15 +34,28 @@ class _Candidate(NamedTuple):
     rule: str
 
 
-def suggest_rules(tables: Tables, min_support: float, min_unique_support: float) -> DataFrame:
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes for a rule to be proposed; see ``suggest_constraints``."""
+
+    min_support: float
+    min_unique_support: float
+    max_codes: int
+    stray_ratio: float
+
+
+def suggest_rules(tables: Tables, evidence: Evidence) -> DataFrame:
     """The required, range, code list, cross-column and unique rules that enough rows keep.
 
     Column frequencies nominate the candidates, and each is then counted exactly on all rows.
-    ``rule`` is a SQL condition, or a UNIQUE clause. Of several rules of one kind on the same
-    columns, only the strictest that has the support is proposed.
+    ``rule`` is a SQL condition, or a UNIQUE or FOREIGN KEY clause. Of several rules of one kind on
+    the same columns, only the strictest that has the support is proposed.
     """
+    min_support, min_unique_support = evidence.min_support, evidence.min_unique_support
     counts = frequencies(tables)
-    codes = _codes(tables, counts)
+    coded = _coded_columns(tables, counts, min_support)
+    listable = [c for c in coded if counts[c.table][c.name].distinct_count <= evidence.max_codes]
+    codes = _codes(tables, listable, evidence)
     measured = union_all(
         _measure(name, frame, list(_candidates(frame, counts[name], codes[name], min_support)))
         for name, frame in tables.items()
@@ -57,7 +69,10 @@ def suggest_rules(tables: Tables, min_support: float, min_unique_support: float)
     )
     unique_rules = _supported(_unique_rules(tables, counts, min_unique_support), min_unique_support)
     support = percent("checked_rows - violations", "checked_rows")
-    return row_rules.unionByName(unique_rules).selectExpr("*", f"{support} AS support_pct")
+    lookups = _lookup_rules(tables, counts, [c for c in coded if c not in listable])
+    return union_all([row_rules, unique_rules, lookups]).selectExpr(
+        "*", f"{support} AS support_pct"
+    )
 
 
 def _supported(rules: DataFrame, support: float) -> DataFrame:
@@ -66,19 +81,49 @@ def _supported(rules: DataFrame, support: float) -> DataFrame:
     )
 
 
-def _codes(tables: Tables, counts: _Counts) -> dict[str, dict[str, list[str]]]:
-    """By table and column, the common values of each column that repeats a few different ones."""
-
-    def is_coded(column: ColumnSet) -> bool:
-        found = counts[column.table][column.name]
-        return found.surplus > 0 and found.distinct_count <= _MAX_CODES
-
-    small = list(filter(is_coded, single_columns(tables, CODE_TYPES, with_nulls=False)))
-    common: dict[str, dict[str, list[str]]] = {table: defaultdict(list) for table in tables}
-    for table, column, value, rows in listed_values(tables, small).collect():
-        if rows >= _MIN_CODE_SHARE * counts[table][column].filled:
-            common[table][column].append(value)
-    return common
+def _coded_columns(tables: Tables, counts: _Counts, support: float) -> list[ColumnSet]:
+    """The text and integer columns in which enough rows hold a value that another row has too."""
+    return [
+        column
+        for column in single_columns(tables, CODE_TYPES, with_nulls=False)
+        if (found := counts[column.table][column.name]).surplus
+        and found.filled - found.singletons >= support * found.filled
+    ]
+
+
+def _codes(
+    tables: Tables, columns: list[ColumnSet], evidence: Evidence
+) -> dict[str, dict[str, list[str]]]:
+    """By table and column, its values without the strays."""
+    seen: dict[str, dict[str, Counter]] = {table: defaultdict(Counter) for table in tables}
+    for table, column, value, rows in listed_values(tables, columns).collect():
+        seen[table][column][value] = rows
+    return {
+        table: {column: _without_strays(values, evidence) for column, values in found.items()}
+        for table, found in seen.items()
+    }
+
+
+def _without_strays(counted: Counter, evidence: Evidence) -> list[str]:
+    """The values down to the steepest drop in frequency that leaves the list enough support."""
+    values, rows = zip(*counted.most_common())
+    drops = [
+        (last / following, kept)
+        for kept, (covered, last, following) in enumerate(zip(accumulate(rows), rows, rows[1:]), 1)
+        if covered >= evidence.min_support * counted.total()
+        and last >= evidence.stray_ratio * following
+    ]
+    return list(values[: max(drops)[1]] if drops else values)
+
+
+def _lookup_rules(tables: Tables, counts: _Counts, coded: list[ColumnSet]) -> DataFrame:
+    """Coded columns with too many values to list should refer to a table of them."""
+    rows = [
+        (c.table, "lookup", c.name, f"FOREIGN KEY ({quote(c.name)})", counts[c.table][c.name].filled)
+        for c in coded
+    ]
+    schema = "table_name string, kind string, column_names string, rule string, checked_rows bigint"
+    return inline_table(session_of(tables), rows, schema).selectExpr("*", "0L AS violations")
 
 
 def _candidates(
@@ -101,7 +146,8 @@ def _candidates(
     optional = {name for name, c in counts.items() if 0 < c.filled < support * c.row_count}
     for pair in combinations(types, 2):
         first, second = map(quote, pair)
-        if types[pair[0]] == types[pair[1]] and types[pair[0]].startswith(_ORDERED_TYPES):
+        comparable = types[pair[0]] == types[pair[1]] and types[pair[0]].startswith(_ORDERED_TYPES)
+        if comparable and not any("id" in name.split("_") for name in pair):
             yield _Candidate("order", pair, f"{first} <= {second}")
             yield _Candidate("order", pair, f"{first} >= {second}")
         if optional.issuperset(pair):
@@ -126,14 +172,14 @@ def _measure(table: str, frame: DataFrame, candidates: list[_Candidate]) -> Data
 
 
 def _unique_rules(tables: Tables, counts: _Counts, support: float) -> DataFrame:
-    """Ids and texts that never repeat, and pairs of ids of which neither is nearly unique alone."""
+    """Single ids and texts, and pairs of ids of which neither is nearly unique alone."""
     singles, pairs = [], []
     for table, frame in tables.items():
         of = counts[table]
         singles += [
-            (table, name, of[name].filled, 0)
+            (table, name, of[name].filled, of[name].surplus)
             for name, data_type in frame.dtypes
-            if data_type in (_ID_TYPE, "string") and not of[name].surplus
+            if data_type in (_ID_TYPE, "string")
         ]
         ids = [
             name
@@ -145,12 +191,21 @@ def _unique_rules(tables: Tables, counts: _Counts, support: float) -> DataFrame:
             for first, second in combinations(ids, 2)
             if certain_repeats(of[first], of[second]) <= (1 - support) * of[first].row_count
         ]
-    measured = repetition(tables, pairs)
-    return measured.union(inline_table(session_of(tables), singles, measured.schema)).selectExpr(
-        "table_name",
-        "'unique' AS kind",
-        "column_names",
-        "concat('UNIQUE (', column_names, ')') AS rule",
-        "counted_rows AS checked_rows",
-        "surplus_rows AS violations",
+    spark, measured = session_of(tables), repetition(tables, pairs)
+    clauses = [
+        (key.table, key.name, f"UNIQUE ({', '.join(map(quote, key.columns))})")
+        for key in (*single_columns(tables), *pairs)
+    ]
+    clauses = inline_table(spark, clauses, "table_name string, column_names string, rule string")
+    return (
+        measured.union(inline_table(spark, singles, measured.schema))
+        .join(F.broadcast(clauses), ["table_name", "column_names"])
+        .selectExpr(
+            "table_name",
+            "'unique' AS kind",
+            "column_names",
+            "rule",
+            "counted_rows AS checked_rows",
+            "surplus_rows AS violations",
+        )
     )

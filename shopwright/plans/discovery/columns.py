@@ -11,7 +11,7 @@ from shopwright.operators.frames import union_all
 from shopwright.operators.profiling import profile, small_domains
 from shopwright.operators.sketches import distinct_estimates
 from shopwright.operators.stacking import set_names, single_columns
-from shopwright.operators.suggestions import suggest_rules
+from shopwright.operators.suggestions import Evidence, suggest_rules
 from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.sources.shop import Source, open_undocumented
 
@@ -77,10 +77,18 @@ def suggest_constraints(
     tables: Sequence[str] = EXPORTED_TABLES,
     min_support: float = 0.95,
     min_unique_support: float = 0.85,
+    max_codes: int = 100,
+    stray_ratio: float = 10.0,
 ) -> DataFrame:
     """Propose rules for a corrected model, each with the rows that would have to be fixed first.
 
     A rule is proposed when at least ``min_support`` of the rows keep it. Uniqueness has a lower
-    bar, because repeats pile up wherever nothing has ever prevented them.
+    bar, because repeats pile up wherever nothing has ever prevented them. Columns named as ids are
+    not compared by size.
+
+    A column holds codes if ``min_support`` of its rows share their value with another row. Up to
+    ``max_codes`` values are listed in the rule, and more call for a lookup table. A rare value is a
+    code like any other, unless it is ``stray_ratio`` times rarer than the rarest code before it.
     """
-    return suggest_rules(open_undocumented(spark, source, tables), min_support, min_unique_support)
+    evidence = Evidence(min_support, min_unique_support, max_codes, stray_ratio)
+    return suggest_rules(open_undocumented(spark, source, tables), evidence)

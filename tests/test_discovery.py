@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -46,7 +47,11 @@ def test_planted_rules_are_suggested_with_their_violations(spark, parcels):
     )
     assert suggested == {
         **{f"`{name}` IS NOT NULL": 0 for name in parcels["parcels"].columns[:6]},
-        "UNIQUE (parcel no.)": 0,
+        "UNIQUE (`parcel no.`)": 0,
+        "`parcel no.` > 0": 1,
+        "`parcel no.` >= `zone`": sum(row[0] < row.zone for row in parcels["parcels"].collect()),
+        "`zone` BETWEEN 0 AND 39": 0,
+        f"`region` IN {tuple(sorted(f'r{n}' for n in range(20)))}": 1,
         "`state` IN ('lost', 'sent')": 1,
         "`paid` IN ('card')": 0,
         "`owed` IN ('cash')": 0,
@@ -59,7 +64,7 @@ def test_planted_rules_are_suggested_with_their_violations(spark, parcels):
 
 def test_suggestions_recover_the_rules_that_the_normalized_model_adds(spark, sample):
     assert {rule for (rule,) in rows_of(discovery.suggest_constraints(spark, sample), "rule")} >= {
-        "UNIQUE (produto_id,cliente_id)",
+        "UNIQUE (`produto_id`, `cliente_id`)",
         "(`percentual` IS NULL) <> (`valor_fixo` IS NULL)",
         "`status` IN ('A', 'B', 'I')",
         "`nota` BETWEEN 1 AND 5",
@@ -76,6 +81,42 @@ def test_only_the_planted_dependency_is_discovered(spark, parcels):
     ]
 
 
+def test_near_keys_large_amounts_and_long_code_lists_get_their_rules(spark):
+    states = [f"S{rank:02}" for rank in range(27) for _ in range(2 + 600 // (rank + 1) ** 2)]
+    rows = [
+        (f"user{max(n, 1)}@example.com", 2**40 + n, state, f"town {n % 300}")
+        for n, state in enumerate(states)
+    ]
+    people = inline_table(spark, rows, "email string, amount long, uf string, town string")
+    suggested = discovery.suggest_constraints(spark, {"people": people}, ["people"])
+    assert dict(rows_of(suggested.where("kind != 'not_null'"), "rule", "violations")) == {
+        "UNIQUE (`email`)": 1,
+        "UNIQUE (`amount`)": 0,
+        "`amount` > 0": 0,
+        f"`uf` IN {tuple(sorted(set(states)))}": 0,
+        "FOREIGN KEY (`town`)": 0,
+    }
+
+
+def test_dependencies_are_found_despite_a_majority_value_or_few_repeats(spark):
+    rows = [(n % 95, n % 95 % 20, "XA" if n % 95 % 20 < 10 else "XB") for n in range(100)]
+    places = {"places": inline_table(spark, rows, "cep int, city int, uf string")}
+    found = discovery.discover_dependencies(spark, places, ["places"])
+    shares = rows_of(found, "determinant", "dependent", "repeated_share", "majority_share")
+    assert sorted(shares) == [
+        ("cep", "city", 0.05, 0.06),
+        ("cep", "uf", 0.05, 0.55),
+        ("city", "uf", 0.8, 0.55),
+    ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_postcodes_decide_city_and_state_at_every_scale(spark, sample, scale):
+    source = Path(sample).with_name(scale)
+    found = discovery.discover_dependencies(spark, source, ["endereco_cliente"])
+    assert set(rows_of(found, "determinant", "dependent")) >= {("cep", "cidade"), ("cep", "uf")}
+
+
 def test_empty_tables_suggest_nothing(spark, empty):
     assert discovery.suggest_constraints(spark, empty).isEmpty()
     assert discovery.discover_dependencies(spark, empty).isEmpty()
