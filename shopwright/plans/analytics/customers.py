@@ -24,11 +24,12 @@ def customer_activity(
     """Recency, frequency and spend of every customer, with idle time and the churn flag.
 
     Orders of any status count as activity, but only paid ones as spend. Idle time runs from the
-    start of the day of the last order.
+    start of the day of the last order. With ``as_of``, later orders are left out.
     """
     shop = open_shop(spark, source)
     history = (
         facts.orders_with_revenue(shop)
+        .where(facts.placed_by(as_of))
         .groupBy(*named(id_cliente="cliente_id"))
         .agg(
             *named(

@@ -5,7 +5,7 @@ FROM (
     FROM item_pedido JOIN produto ON id_produto = produto_id
     UNION ALL
     SELECT 'several_coupons', count(*), count(*) FILTER (n > 1)
-    FROM (SELECT count(*) AS n FROM pedido_cupom GROUP BY pedido_id)
+    FROM (SELECT count(DISTINCT cupom_id) AS n FROM pedido_cupom GROUP BY pedido_id)
     UNION ALL
     SELECT 'repeat_reviews', count(*), count(*) FILTER (n > 1)
     FROM (SELECT count(*) AS n FROM avaliacao_produto GROUP BY cliente_id, produto_id)

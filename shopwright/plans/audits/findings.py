@@ -27,11 +27,13 @@ def audit_findings(
     """
     shop = open_shop(spark, source)
     known_status = is_in("status", CUSTOMER_STATUS_IDS)
-    coupons_per_order = shop["pedido_cupom"].groupBy("pedido_id").count()
+    coupons_per_order = shop["pedido_cupom"].groupBy("pedido_id").agg(
+        *named(several="min(cupom_id) < max(cupom_id)")
+    )
     reviews_per_pair = shop["avaliacao_produto"].groupBy(*facts.REVIEW_PAIR).count()
     findings = [
         _finding("price_snapshot", _price_points(shop), _DRIFTED, weight="lines"),
-        _finding("several_coupons", coupons_per_order, "count > 1"),
+        _finding("several_coupons", coupons_per_order, "several"),
         _finding("repeat_reviews", reviews_per_pair, "count > 1"),
         _finding("coded_status", shop["tb_cliente"], f"({known_status}) IS NOT TRUE"),
         _finding("undated_payments", shop["pagamento"], "dt_pagamento IS NULL"),

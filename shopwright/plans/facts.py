@@ -146,6 +146,11 @@ def today(shop: Shop, as_of: datetime | None = None) -> Column:
     return shop["pedido"].selectExpr("max(dt_pedido)").scalar()
 
 
+def placed_by(as_of: datetime | None) -> str:
+    """Whether an order counts at ``as_of``: all do but those dated after it."""
+    return "true" if as_of is None else f"dt_pedido IS NULL OR dt_pedido <= {literal(as_of)}"
+
+
 def at_risk(months: int) -> str:
     """Whether an active customer's ``last_order_at`` lies over some months before ``today``."""
     return f"status = {literal(ACTIVE)} AND last_order_at < {months_before('today', months)}"

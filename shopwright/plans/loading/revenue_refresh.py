@@ -48,7 +48,8 @@ def refresh_monthly_revenue(
         *named(
             order_count="sum(order_count)",
             gross_revenue="sum(gross_revenue)",
-            changed="bool_or(is_gain AND (order_count != 0 OR gross_revenue != 0))",
+            changed="""sum(order_count) FILTER (WHERE is_gain) != 0
+                       OR sum(gross_revenue) FILTER (WHERE is_gain) != 0""",
         )
     )
     report.upsert(1, merged.where("changed"))

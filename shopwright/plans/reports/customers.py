@@ -24,11 +24,13 @@ def churn_risk(
     """The active customers who have gone longest without an order, beyond some months.
 
     Orders of any status count as activity. Customers who never placed a dated order are not at
-    risk of leaving, and are absent. Ties in days go to the lower id.
+    risk of leaving, and are absent. Ties in days go to the lower id. With ``as_of``, later
+    orders are left out.
     """
     shop = open_shop(spark, source)
     return (
         shop["pedido"]
+        .where(facts.placed_by(as_of))
         .groupBy(*named(id_cliente="cliente_id"))
         .agg(*named(last_order_at="max(dt_pedido)"))
         .withColumn("today", facts.today(shop, as_of))

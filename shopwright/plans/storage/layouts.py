@@ -82,11 +82,14 @@ def write_facts_by_order(
     Through the catalog, the three tables then join without a shuffle, and a lookup of one order
     reads one bucket. By default the number of buckets grows with the number of lines.
     """
+    if buckets is not None and not 1 <= buckets <= _MAX_BUCKETS:
+        raise ValueError(f"Spark allows 1 to {_MAX_BUCKETS} buckets, not {buckets}")
     shop = open_shop(spark, source)
     out = output_folder(spark, target, "facts-by-order", source)
     namespace = create_namespace(out, "facts", namespace)
-    wanted = buckets or max(_MIN_BUCKETS, ceil(shop[LINES.name].count() / _LINES_PER_BUCKET))
-    buckets = min(wanted, _MAX_BUCKETS)
+    if buckets is None:
+        needed = ceil(shop[LINES.name].count() / _LINES_PER_BUCKET)
+        buckets = min(max(needed, _MIN_BUCKETS), _MAX_BUCKETS)
 
     def write(table: Table) -> DataFrame:
         key = _ORDER_KEYS[table]

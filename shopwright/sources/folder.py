@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopwright.functions.sql import quote
 from shopwright.runtime import scratch_path
 
 log = logging.getLogger(__name__)
@@ -43,10 +46,12 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.table(name).path)
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options: object
+    ) -> DataFrame:
         """Write the named table in place of an earlier one, and return it as read back."""
-        self.table(name).fill(frame, partition_by)
-        return self.read(name, frame.schema).select(*frame.columns)
+        self.table(name).fill(frame, partition_by, **options)
+        return self.read(name, frame.schema).select(*map(quote, frame.columns))
 
     def write_summary(self, name: str, frame: DataFrame) -> DataFrame:
         """Like :meth:`write`, as one file, for a table whose size doesn't grow with the data."""
@@ -61,10 +66,10 @@ class Folder:
         writer = frame.write.option("mapreduce.job.application.attempt.id", 1 + randbelow(2**30))
         writer.parquet(self.table(name).path, mode="append", partitionBy=list(partition_by))
 
-    def fill(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def fill(self, frame: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
         """Make the frame's Parquet files the content of this folder itself."""
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer = writer.option("partitionOverwriteMode", "static")
+        writer = writer.options(partitionOverwriteMode="static", **options)
         writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by))
 
     def exists(self) -> bool:
@@ -104,6 +109,19 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def stored_columns(table: DataFrame) -> list[str] | None:
+    """The columns in the footer of a table's first file, read without a job; None without files."""
+    if not (files := table._jdf.inputFiles()):
+        return None
+    spark = table.sparkSession
+    java = partial(getattr, spark._jvm)
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path)
+    schema = footer.getFileMetaData().getSchema().toString()
+    return re.findall(r"^  \w+ \S+ ([^\s;]+)", schema, re.MULTILINE)
+
+
 def output_folder(spark: SparkSession, target: Location | None, job: str, source: object) -> Folder:
     """The folder that a job writes its tables into: ``target``, or a new one in scratch space.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.runtime import inline_table, run_each
 from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY, OPTIONAL_TABLES, RAW_FEED
 from shopwright.schema.spec import Model, Table
-from shopwright.sources.folder import Folder, Location
+from shopwright.sources.folder import Folder, Location, stored_columns
 
 Shop = Mapping[str, DataFrame]
 Source = Location | Shop
@@ -53,7 +53,12 @@ class _DeclaredTables(Shop):
             return inline_table(self._spark, table.rows, table.schema)
         if isinstance(self._source, Mapping):
             return self._source[table.name]
-        return Folder(self._spark, os.fspath(self._source)).read(table.name, table.schema)
+        frame = Folder(self._spark, os.fspath(self._source)).read(table.name, table.schema)
+        # Spark would fill a missing column with nulls.
+        found = {name.lower() for name in stored_columns(frame) or table.column_names}
+        if missing := [name for name in table.column_names if name not in found]:
+            raise SchemaMismatch(f"{table.name} lacks the columns {', '.join(missing)}")
+        return frame
 
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:

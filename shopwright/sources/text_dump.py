@@ -1,13 +1,14 @@
-r"""Comma-separated dumps that lose no value and can be split among many readers.
+r"""Comma-separated dumps, with a header in every file and fields quoted as in RFC 4180.
 
-Every file starts with a header. Fields are quoted as in RFC 4180 and null is ``\N``. Line breaks
-inside text are escaped, so that a row is always one line: multi-line CSV could only be read by one
-task per file.
+In a *plain* dump, text stands as it is and an unquoted empty field is null. Text may span lines,
+so each file is read by one task. The dumps written here are *escaped*: null is ``\N`` and a row is
+always one line, so a file can be split among many readers.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from shopwright.schema.spec import Column, Table
 from shopwright.sources.folder import Folder
 
 _NULL = "\\N"
+_ESCAPED_MARK = "_ESCAPED"
 
 # What each special character is written as. No escape holds a second backslash, so they can be
 # undone one after another, in reverse order.
@@ -34,23 +36,29 @@ def write_dump(rows: DataFrame, table: Table, folder: Folder) -> None:
     """Write the table's rows as text files."""
     as_text = rows.selectExpr(*(f"{_encoded(c)} AS {quote(c.name)}" for c in table.columns))
     as_text.write.options(**_FORMAT).csv(folder.path, mode="overwrite")
+    folder.write_text(_ESCAPED_MARK)
 
 
-def read_dump(table: Table, folder: Folder) -> DataFrame:
+def read_dump(table: Table, folder: Folder, escaped: bool = False) -> DataFrame:
     """Read a dump with the table's declared columns and types.
 
-    A wrong header, a row with too many or too few fields, broken quoting or a value that is not of
-    its type fails the job that reads the rows.
+    It is taken as plain, unless it is said to be ``escaped`` or :func:`write_dump` marked it so. A
+    wrong header, a row with too many or too few fields, broken quoting, an unknown escape or a
+    value that is not of its type fails the job that reads the rows.
     """
+    escaped = escaped or (folder / _ESCAPED_MARK).exists()
+    # Spark tells a quoted empty field from an unquoted one only if null has a spelling of its own.
+    plain = {} if escaped else {"multiLine": True, "nullValue": uuid4().hex}
     as_text = ", ".join(f"{quote(name)} string" for name in table.column_names)
-    lines = folder.spark.read.options(**_FORMAT).csv(
+    lines = folder.spark.read.options(**_FORMAT, **plain).csv(
         folder.path,
         schema=as_text,
         mode="FAILFAST",
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",
     )
-    return lines.selectExpr(*(f"{_decoded(c)} AS {quote(c.name)}" for c in table.columns))
+    texts = {c: _unescaped(c) if escaped else quote(c.name) for c in table.columns}
+    return lines.selectExpr(*map(_parsed, texts.values(), texts)).toDF(*table.column_names)
 
 
 def _replaced(text: str, replacements: list[tuple[str, str]]) -> str:
@@ -69,13 +77,24 @@ def _encoded(column: Column) -> str:
     return f"coalesce({text}, {literal(_NULL)})"
 
 
-def _decoded(column: Column) -> str:
+def _unescaped(column: Column) -> str:
     # Spark reads an empty field as null; here it is the empty text.
     text = f"coalesce({quote(column.name)}, '')"
+    value = _replaced(text, [(escape, plain) for plain, escape in reversed(_ESCAPES.items())])
+    unknown_escape = rf"\\(?![{''.join(escape[1] for escape in _ESCAPES.values())}])"
+    return f"""CASE WHEN {text} = {literal(_NULL)} THEN NULL
+                    WHEN NOT contains({text}, '\\\\') THEN {text}
+                    WHEN {text} RLIKE {literal(unknown_escape)} THEN {_refusal(text, column)}
+                    ELSE {value} END"""
+
+
+def _parsed(text: str, column: Column) -> str:
     if column.type == "string":
-        value = _replaced(text, [(escape, plain) for plain, escape in reversed(_ESCAPES.items())])
-    else:
-        complaint = literal(f"malformed {column.type} in column {column.name}: ")
-        parsed = typed(text, column, microseconds=True)
-        value = f"coalesce({parsed}, raise_error(concat({complaint}, {text})))"
-    return f"IF({text} = {literal(_NULL)}, NULL, {value})"
+        return text
+    value = typed(text, column, microseconds=True)
+    return f"IF({text} IS NULL, NULL, coalesce({value}, {_refusal(text, column)}))"
+
+
+def _refusal(text: str, column: Column) -> str:
+    complaint = literal(f"malformed {column.type} in column {column.name}: ")
+    return f"raise_error(concat({complaint}, {text}))"

@@ -152,3 +152,17 @@ def test_a_refresh_writes_only_touched_months_and_adopts_waiting_lines(spark, sh
     refreshed = loading.refresh_monthly_revenue(spark, source, target)
     assert sorted(rows_of(refreshed)) == [(date(2025, 1, 1), 1, 5, False), september]
     assert rows_of(stored(spark, target / "report/changes", "00000001")) == [september]
+
+
+def test_lines_that_cancel_out_leave_their_month_unchanged(spark, shop):
+    source = shop(
+        produto=STORED["produto"],
+        pedido=table("id_pedido status_id dt_pedido", (1, 2, "2025-01-05"), (2, 2, "2025-01-20")),
+        item_pedido=table("id_item pedido_id preco_unitario", (1, 1, "20"), (2, 2, "30")),
+        carga_bruta=[
+            record(order, 1, "item_pedido", order, sku="S", quantidade="1", preco_unitario=price)
+            for order, price in ((1, "10"), (2, "-10"))
+        ],
+    )
+    refreshed = loading.refresh_monthly_revenue(spark, source)
+    assert rows_of(refreshed) == [(date(2025, 1, 1), 2, 50, False)]

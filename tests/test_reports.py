@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from shopwright.plans import reports
+from shopwright.plans import analytics, reports
+from shopwright.sources.shop import SchemaMismatch
 from tests.support import bag, executed_plan, rows_of, stopped_at, stored, table, write_shop
 
 EXPECTED = {
@@ -151,3 +153,30 @@ def test_a_rerun_replaces_the_reports_and_no_manifest_outlives_them(spark, golde
         n: r.count(";") + 1 for n, r in EXPECTED.items()
     }
     assert bag(stored(spark, target, "abc_curve")) == bag(reports.abc_curve(spark, golden))
+
+
+def test_a_past_moment_does_not_see_later_orders(spark, shop):
+    source = shop(
+        tb_cliente=table("id_cliente status", (1, "A"), (2, "A")),
+        pedido=table(
+            "id_pedido cliente_id dt_pedido",
+            *[(1, 1, "2024-01-01"), (2, 1, "2025-01-01"), (3, 2, "2024-09-01"), (4, 2, None)],
+        ),
+    )
+    as_of = datetime(2024, 9, 1)
+    idle = reports.churn_risk(spark, source, as_of=as_of)
+    assert rows_of(idle, "customer_id", "days_inactive") == [(1, 244)]
+    activity = analytics.customer_activity(spark, source, as_of=as_of)
+    assert sorted(rows_of(activity, "customer_id", "order_count", "idle_seconds", "at_risk")) == [
+        (1, 1, 244 * 86_400, True),
+        (2, 2, 0, False),
+    ]
+
+
+def test_a_missing_column_is_not_reported_as_zero_revenue(spark, shop, target):
+    source = shop(item_pedido=table("id_item", (1,)))
+    lines = f"{source}/item_pedido.parquet"
+    pq.write_table(pq.read_table(lines).drop_columns("preco_unitario"), lines)
+    with pytest.raises(SchemaMismatch, match="preco_unitario"):
+        reports.publish_reports(spark, source, target)
+    assert not (target / "manifest.parquet").exists()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -80,6 +81,11 @@ def test_bucketed_facts_join_without_a_shuffle_and_prune_lookups(spark, messy, e
         )
 
 
+def test_a_number_of_buckets_that_spark_cannot_write_is_refused(spark, empty):
+    with pytest.raises(ValueError, match="buckets"):
+        storage.write_facts_by_order(spark, empty, buckets=100_001)
+
+
 def test_the_fact_table_is_replaced_by_a_rerun(spark, messy, shop, target):
     storage.sales_fact_table(spark, messy, target)
     one_line = shop(
@@ -97,25 +103,40 @@ def dump_of(folder: Path, text: str) -> Path:
 
 def test_a_hand_written_dump_is_read(spark, empty, tmp_path):
     dump = dump_of(tmp_path, 'cat_id,cat_nome,cat_pai\n1,"a, ""b""\\nc",\\N\n2,,1\n')
-    read = storage.import_text_dump(spark, empty, table="categoria", dump=dump)
+    read = storage.import_text_dump(spark, empty, table="categoria", dump=dump, escaped=True)
     assert sorted(rows_of(read)) == [(1, 'a, "b"\nc', None), (2, "", 1)]
 
 
+def test_an_outside_dump_is_read_as_plain_text(spark, empty, tmp_path):
+    rows = '1,C:\\new\\stock,\n2,"two\nlines",1\n3,"",1\n4,,1\n5,\\N,1\n'
+    dump = dump_of(tmp_path, f"cat_id,cat_nome,cat_pai\n{rows}")
+    read = storage.import_text_dump(spark, empty, table="categoria", dump=dump)
+    assert sorted(rows_of(read)) == [
+        (1, "C:\\new\\stock", None),
+        (2, "two\nlines", 1),
+        (3, "", 1),
+        (4, None, 1),
+        (5, "\\N", 1),
+    ]
+
+
 # The damaged dumps are made up for the test.
 @pytest.mark.parametrize(
-    "text",
+    ("text", "escaped"),
     [
-        "cat_id,cat_pai,cat_nome\n1,2,3\n",
+        *(("cat_id,cat_pai,cat_nome\n1,2,3\n", escaped) for escaped in (True, False)),
         *(
-            f"cat_id,cat_nome,cat_pai\n{row}\n"
-            for row in ("1,a", "1,a,2,3", "1.5,a,2", "1,a,", '1,"a"b",2', '1,"a,2')
+            (f"cat_id,cat_nome,cat_pai\n{row}\n", escaped)
+            for row in ("1,a", "1,a,2,3", "1.5,a,2", '1,"a"b",2', '1,"a,2')
+            for escaped in (True, False)
         ),
+        *((f"cat_id,cat_nome,cat_pai\n{row}\n", True) for row in ("1,a,", "1,C:\\temp,2")),
     ],
 )
-def test_a_damaged_dump_is_refused(spark, empty, tmp_path, target, text):
+def test_a_damaged_dump_is_refused(spark, empty, tmp_path, target, text, escaped):
     with pytest.raises(Exception, match="(?i)header|malformed"):
         storage.import_text_dump(
-            spark, empty, target, table="categoria", dump=dump_of(tmp_path, text)
+            spark, empty, target, table="categoria", dump=dump_of(tmp_path, text), escaped=escaped
         )
     assert not list(target.rglob("part-*.parquet"))
 
@@ -190,3 +211,18 @@ def test_a_database_never_shows_its_login(spark):
     assert "secret" not in repr(
         Database(spark, "jdbc:x://host?password=secret", {"password": "secret"})
     )
+
+
+def test_overlapping_databases_share_one_change_of_the_time_zone(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Lisbon"))
+    try:
+        with ExitStack() as first, ExitStack() as second:
+            for job in (first, second):
+                job.enter_context(embedded_database(spark))
+            first.close()
+            assert zones.getDefault().getID() == "UTC"
+        assert zones.getDefault().getID() == "Europe/Lisbon"
+    finally:
+        zones.setDefault(usual)
