@@ -100,7 +100,7 @@ def open_stream(
     spark: SparkSession, source: Location, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(DECLARED[name].schema)
+    reader = spark.readStream.schema(open_shop(spark, source)[name].schema)
     # A file is taken however much older its modification time is than the others'.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_trigger:

@@ -10,24 +10,28 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import quote
 from shopwright.operators.frames import union_all
 from shopwright.operators.ordering import latest_per_key
+from shopwright.operators.pruning import covering_ranges
 from shopwright.runtime import inline_table
 from shopwright.sources.folder import Folder
 
+# Parquet skips by page, so small pages make looking up a few keys cheap.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per ``key``, changed in steps numbered from 0.
 
-    A step writes only its own rows, into a folder of its own, and counts once that write has
-    finished. So a step costs no more than its size, a failed one leaves the table as it was, and
-    repeating the last one is harmless. Every ``snapshot_every`` steps the whole table is written
-    once more, which bounds the number of folders that a reader has to merge.
+    A step writes only its own rows, in key order, into a folder of its own, and counts once that
+    write has finished. So a failed step leaves the table as it was, and repeating the last one is
+    harmless. After step 0, every ``fan_in`` folders of one size are merged into one. A row is thus
+    rewritten a logarithmic number of times, and a reader opens a logarithmic number of folders.
     """
 
     folder: Folder
     schema: str
     key: tuple[str, ...]
-    snapshot_every: int = 16
+    fan_in: int = 8
 
     def last_step(self) -> int:
         """The last finished step; -1 before the first."""
@@ -37,37 +41,61 @@ class UpsertTable:
 
     def upsert(self, step: int, rows: DataFrame) -> DataFrame:
         """Insert or replace the rows, which have distinct keys, and return them as written."""
-        typed = rows.to(self._empty().schema)
-        written = self.folder.write(_changes(step), typed)
-        if step and step % self.snapshot_every == 0 and not self.folder.has(_snapshot(step)):
-            self.folder.write(_snapshot(step), self.read(step))
+        written = self._write(_changes(step), rows.to(self._empty().schema))
+        if (span := self._span(step)) > 1 and not self.folder.has(_merged(step)):
+            self._write(_merged(step), self._newest(self._changed(step - span, step)))
         return written
 
     def read(self, step: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table after a step, by default the last; with ``keys``, only the rows they name."""
+        """The table after a step, by default the last; with ``keys``, only the rows they name.
+
+        ``keys`` has the first column of the key, which must be an integer, and maybe the others.
+        Only the pages around those keys are read.
+        """
         step = self.last_step() if step is None else step
         if step < 0:
             return self._empty()
-        due = range(step - step % self.snapshot_every, 0, -self.snapshot_every)
-        base_step = next((number for number in due if self.folder.has(_snapshot(number))), 0)
+        nearby = "true" if keys is None else covering_ranges(keys, self.key[0])
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else self._matching(rows, keys, "semi")
+            return rows if keys is None else self._matching(rows.where(nearby), keys, "semi")
 
-        base_name = _snapshot(base_step) if base_step else _changes(0)
-        base = wanted(self.folder.read(base_name, self.schema))
-        if step == base_step:
+        base = wanted(self.folder.read(_changes(0), self.schema))
+        if step == 0:
             return base
-        changes = union_all(
-            self.folder.read(_changes(number), self.schema).selectExpr("*", f"{number} AS _step")
-            for number in range(base_step + 1, step + 1)
-        )
-        newest = latest_per_key(wanted(changes), self.key, ["_step"]).drop("_step")
+        newest = self._newest(wanted(self._changed(0, step)))
         return self._matching(base, newest, "anti").unionByName(newest)
 
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        key = list(map(quote, self.key))
+        ordered = rows.repartitionByRange(*key).sortWithinPartitions(*key)
+        return self.folder.write(name, ordered, **_SMALL_PAGES)
+
+    def _span(self, step: int) -> int:
+        """How many steps the merge at this one takes in."""
+        span = 1
+        while step and step % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _changed(self, since: int, step: int) -> DataFrame:
+        """The rows of the steps after ``since`` up to ``step``, from as few folders as there are."""
+        runs = []
+        while step > since:
+            span = self._span(step)
+            is_merged = span > 1 and self.folder.has(_merged(step))
+            rows = self.folder.read(_merged(step) if is_merged else _changes(step), self.schema)
+            runs.append(rows.selectExpr("*", f"{step} AS _step"))
+            step -= span if is_merged else 1
+        return union_all(runs)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.key, ["_step"]).drop("_step")
+
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """A semi or anti join on the key in which null is a value like any other."""
-        aliases = {quote(column): f"_key_{place}" for place, column in enumerate(self.key)}
+        shared = [column for column in self.key if column in keys.columns]
+        aliases = {quote(column): f"_key_{place}" for place, column in enumerate(shared)}
         renamed = keys.selectExpr(*(f"{column} AS {alias}" for column, alias in aliases.items()))
         same = " AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items())
         return rows.join(renamed, F.expr(same), how)
@@ -80,5 +108,5 @@ def _changes(step: int) -> str:
     return f"changes/{step:08d}"
 
 
-def _snapshot(step: int) -> str:
-    return f"snapshots/{step:08d}"
+def _merged(step: int) -> str:
+    return f"merged/{step:08d}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.functions.dates import day_of
+from shopwright.functions.dates import day_of, month_of
 from shopwright.functions.money import TOTAL, percent
 from shopwright.functions.sql import is_in, named
 from shopwright.operators.frames import union_all
@@ -13,10 +13,11 @@ from shopwright.plans.reports.revenue import with_average_ticket
 from shopwright.runtime import cached
 from shopwright.schema.codes import CANCELLED, ORDER_STATUSES
 from shopwright.sources.folder import Location, output_folder
-from shopwright.sources.shop import open_shop, open_stream
+from shopwright.sources.shop import open_stream
 from shopwright.sources.upsert_table import UpsertTable
 from shopwright.streaming.runner import run_stream
 
+_ORDERS = f"pedido_id bigint, stored struct<month: date, paid: boolean>, revenue {TOTAL}"
 _REPORT = f"month date, order_count bigint, gross_revenue {TOTAL}, avg_ticket {TOTAL}"
 _WINDOWS = (
     "window_start date, order_count bigint, cancelled_count bigint, cancellation_pct decimal(5,2)"
@@ -32,26 +33,26 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the monthly revenue report current as order lines arrive, and return it.
 
-    A line counts if its order is stored as paid when the line arrives. The orders counted so far
-    are kept, so an order counts once however far apart its lines come.
+    Every order's month, status and revenue so far are kept by order id, and the report moves by the
+    difference that a micro-batch makes to them. So an order counts once however far apart its lines
+    come, and a line that precedes its order counts as soon as the order is stored. Each file of the
+    stored orders is read once, when it appears; a later file's version of an order is taken as new.
     """
     out = output_folder(spark, target, "revenue-stream", source)
-    counted = UpsertTable(out / "counted_orders", "pedido_id bigint", ("pedido_id",))
+    orders = UpsertTable(out / "orders", _ORDERS, ("pedido_id",))
     report = UpsertTable(out / "report", _REPORT, ("month",))
 
-    def add(lines: DataFrame, step: int) -> None:
-        sales = facts.order_revenue(lines)
-        before = counted.read(step - 1, keys=sales).selectExpr("*", "true AS counted")
-        paid = sales.join(facts.order_months(open_shop(spark, source)), "pedido_id")
-        gains = paid.join(before, "pedido_id", "left").selectExpr(
-            "pedido_id",
-            "month",
-            "bigint(counted IS NULL) AS order_count",
-            "revenue AS gross_revenue",
-        )
-        with cached(gains):
-            counted.upsert(step, gains.where("order_count = 1"))
-            months = union_all([report.read(step - 1), gains]).groupBy("month").agg(
+    def add(events: DataFrame, step: int) -> None:
+        news = events.groupBy("pedido_id").agg(*named(stored="max(stored)", revenue="sum(revenue)"))
+        with cached(orders.read(step - 1, keys=news)) as before:
+            known = before.toDF("pedido_id", "was", "had")
+            after = news.join(known, "pedido_id", "left").selectExpr(
+                "pedido_id",
+                "coalesce(stored, was) AS stored",
+                "coalesce(revenue + had, revenue, had) AS revenue",
+            )
+            gains = [_counted(orders.upsert(step, after), +1), _counted(before, -1)]
+            months = union_all([report.read(step - 1), *gains]).groupBy("month").agg(
                 *named(
                     order_count="sum(order_count)",
                     gross_revenue="sum(gross_revenue)",
@@ -60,8 +61,15 @@ def stream_monthly_revenue(
             )
             report.upsert(step, with_average_ticket(months.where("touched")))
 
-    run_stream(open_stream(spark, source, "item_pedido", files_per_trigger), out, add, every)
-    return report.read()
+    stored = f"struct({month_of('dt_pedido')} AS month, {is_in('status_id', PAID)} AS paid)"
+    events = [
+        open_stream(spark, source, "pedido").select(*named(pedido_id="id_pedido", stored=stored)),
+        open_stream(spark, source, "item_pedido", files_per_trigger).selectExpr(
+            "pedido_id", f"{facts.LINE_REVENUE} AS revenue"
+        ),
+    ]
+    run_stream(union_all(events), out, add, every)
+    return report.read().where("order_count > 0")
 
 
 def stream_cancellation_windows(
@@ -89,3 +97,13 @@ def stream_cancellation_windows(
     )
     run_stream(windows, out, lambda changed, step: stored.upsert(step, changed), every)
     return stored.read()
+
+
+def _counted(orders: DataFrame, sign: int) -> DataFrame:
+    """What the paid orders that have lines add to their months, or take from them."""
+    return orders.where("stored.paid AND revenue IS NOT NULL").selectExpr(
+        "pedido_id",
+        "stored.month",
+        f"{sign}L AS order_count",
+        f"IF({sign} > 0, revenue, -revenue) AS gross_revenue",
+    )

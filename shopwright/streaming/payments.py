@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopwright.functions.dates import hours_after
 from shopwright.functions.money import TOTAL, total
@@ -18,6 +19,8 @@ from shopwright.streaming.runner import run_stream
 
 _MATCHES = f"""order_id bigint, ordered_at timestamp_ntz, matched_payments bigint,
                matched_amount {TOTAL}, first_paid_at timestamp_ntz"""
+EARLY_PAYMENTS = """order_id bigint, payment_id bigint, paid_at timestamp_ntz,
+                    amount decimal(10,2), waiting boolean"""
 
 
 def stream_payment_matching(
@@ -31,24 +34,24 @@ def stream_payment_matching(
     """Keep every order's approved payments within ``max_hours`` current, and return the dated ones.
 
     Either side may come first. An order is stored as soon as it arrives, with running totals of
-    its matches. Only payments whose order hasn't arrived yet are kept, in ``waiting``.
+    its matches. Only payments that precede their order are kept, in ``early``, and
+    they are read again only when it arrives.
     """
     out = output_folder(spark, target, "payment-stream", source)
     matches = UpsertTable(out / "matches", _MATCHES, ("order_id",))
-    waiting = out / "waiting"
+    early = UpsertTable(out / "early", EARLY_PAYMENTS, ("order_id", "payment_id"))
 
     def match(batch: DataFrame, step: int) -> None:
-        payments = batch.where("payment_id IS NOT NULL").drop("ordered_at")
+        new = batch.where("payment_id IS NOT NULL").drop("ordered_at")
         arrived = batch.where("payment_id IS NULL").select("order_id", "ordered_at")
-        paid_for = matches.read(step - 1, keys=payments.select("order_id").distinct())
-        if step:
-            payments = payments.union(waiting.read(f"{step - 1:08d}", payments.schema))
+        paid_for = matches.read(step - 1, keys=new.select("order_id").distinct())
+        payments = union_all([new, early.read(step - 1, keys=arrived).where("waiting")])
         with cached(union_all([paid_for, arrived])) as orders:
             times = orders.selectExpr("order_id", "ordered_at", "true AS has_order")
             with cached(lookup(payments, times, "order_id", spread_by="payment_id")) as placed:
                 matches.upsert(step, _with_matches(orders, placed, max_hours))
-                early = placed.where("has_order IS NULL").select(*payments.columns)
-                waiting.write(f"{step:08d}", early)
+                turned = placed.where("waiting OR has_order IS NULL")
+                early.upsert(step, turned.withColumn("waiting", F.expr("has_order IS NULL")))
 
     order_stream = open_stream(spark, source, "pedido", files_per_trigger)
     payment_stream = open_stream(spark, source, "pagamento", files_per_trigger)

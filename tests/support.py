@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -127,6 +127,18 @@ def executed_plan(frame: DataFrame) -> str:
     return final_plan(frame)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The input rows of all stages that the action runs."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changed}

@@ -78,28 +78,30 @@ def test_an_append_publishes_nothing_that_a_killed_append_left_behind(spark, tmp
     assert sorted(rows_of(folder.read("numbers"))) == [(0,), (1,)]
 
 
-def test_upserts_match_a_dictionary_across_snapshots_and_repeated_steps(spark, tmp_path):
+def test_upserts_match_a_dictionary_across_merges_and_repeated_steps(spark, tmp_path):
     schema = "key int, value int"
-    table = UpsertTable(Folder(spark, str(tmp_path)), schema, ("key",), snapshot_every=3)
+    table = UpsertTable(Folder(spark, str(tmp_path)), schema, ("key",), fan_in=3)
     assert table.last_step() == -1
     assert table.read().isEmpty()
     random, expected = Random(4), {}
-    for step in range(8):
+    for step in range(14):
         changes = {key: step for key in random.sample([None, *range(9)], 4)}
         for _ in range(2 if step % 3 == 0 else 1):
             table.upsert(step, inline_table(spark, changes.items(), schema))
         expected |= changes
         assert bag(table.read()) == bag(expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    opened = {int(Path(file).parent.stem) for file in table.read().inputFiles()}
+    assert opened == {0, 9, 12, 13}
     wanted = inline_table(spark, [(None,), (99,)], "key int")
     assert rows_of(table.read(keys=wanted)) == [(None, expected[None])]
 
 
-def test_an_unfinished_step_or_snapshot_is_invisible(spark, tmp_path):
-    table = UpsertTable(Folder(spark, str(tmp_path)), "id long", ("id",), snapshot_every=1)
+def test_an_unfinished_step_or_merge_is_invisible(spark, tmp_path):
+    table = UpsertTable(Folder(spark, str(tmp_path)), "id long", ("id",), fan_in=2)
     table.upsert(0, spark.range(1))
-    with stopped_at("write", "snapshots/00000001"):
-        table.upsert(1, spark.range(2))
-    (tmp_path / "changes" / "00000002.parquet").mkdir()
-    assert table.last_step() == 1
-    assert bag(table.read()) == bag(spark.range(2))
+    table.upsert(1, spark.range(1, 2))
+    with stopped_at("write", "merged/00000002"):
+        table.upsert(2, spark.range(2, 3))
+    (tmp_path / "changes" / "00000003.parquet").mkdir()
+    assert table.last_step() == 2
+    assert bag(table.read()) == bag(spark.range(3))

@@ -6,12 +6,16 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopwright import streaming
 from shopwright.jobs import duckdb_statements
+from shopwright.sources.folder import Folder
+from shopwright.sources.upsert_table import UpsertTable
+from shopwright.streaming.payments import EARLY_PAYMENTS
 from tests.messy_shop import messy_tables
-from tests.support import bag, duckdb_over, stopped_at, stored, write_table
+from tests.support import bag, duckdb_over, rows_read, stopped_at, stored, write_table
 
 TABLES = messy_tables(seed=11)
 PIECES = 4
@@ -33,11 +37,7 @@ def expected(folder: Path, job) -> object:
     ("job", "streamed", "stop_after"),
     [
         (streaming.stream_ingest_feed, ["carga_bruta"], ("append", "landing")),
-        (
-            streaming.stream_monthly_revenue,
-            ["item_pedido"],
-            ("write", "counted_orders/changes/00000001"),
-        ),
+        (streaming.stream_monthly_revenue, ["item_pedido"], ("write", "orders/changes/00000001")),
         (streaming.stream_monthly_revenue, ["item_pedido"], ("write", "report/changes/00000002")),
         (streaming.stream_cancellation_windows, ["pedido"], ("write", "changes/00000001")),
         (streaming.stream_payment_matching, ["pedido", "pagamento"], ("write", "changes/00000002")),
@@ -74,13 +74,45 @@ def test_payments_wait_for_their_order_and_no_longer(spark, tmp_path, target):
 
     deliver(source, "pedido", *range(PIECES))
     assert bag(job(spark, source, target)) == expected(source, job)
-    still_waiting = {
-        row.order_id for row in stored(spark, target / "waiting", "00000001").collect()
-    }
+    early = UpsertTable(
+        Folder(spark, str(target / "early")), EARLY_PAYMENTS, ("order_id", "payment_id")
+    )
+    still_waiting = {row.order_id for row in early.read().where("waiting").collect()}
     assert still_waiting
     assert still_waiting.isdisjoint(order["id_pedido"] for order in TABLES["pedido"])
 
 
+def test_lines_that_precede_their_order_count_once_it_is_stored(spark, tmp_path, target):
+    source, job = tmp_path / "source", streaming.stream_monthly_revenue
+    deliver(source, "item_pedido", 0, 1)
+    deliver(source, "pedido", 0)
+    assert bag(job(spark, source, target)) == expected(source, job)
+    deliver(source, "item_pedido", 2)
+    deliver(source, "pedido", *range(1, PIECES))
+    assert bag(job(spark, source, target)) == expected(source, job)
+
+
+@pytest.mark.parametrize(
+    ("job", "names"),
+    [
+        (streaming.stream_monthly_revenue, ["pedido", "item_pedido"]),
+        (streaming.stream_payment_matching, ["pedido", "pagamento"]),
+        (streaming.stream_product_ratings, ["avaliacao_produto"]),
+    ],
+)
+def test_one_new_row_reads_a_fraction_of_a_large_state(spark, sample, tmp_path, target, job, names):
+    source, large = tmp_path / "source", Path(sample).with_name("sf0.1")
+    tables = [pq.read_table(large / f"{name}.parquet") for name in names]
+    for name, rows in zip(names, tables):
+        (source / f"{name}.parquet").mkdir(parents=True)
+        pq.write_table(rows[1:], source / f"{name}.parquet" / "bulk.parquet")
+    job(spark, source, target)
+
+    pq.write_table(tables[-1][:1], source / f"{names[-1]}.parquet" / "one.parquet")
+    assert 0 < rows_read(spark, lambda: job(spark, source, target)) < len(tables[0]) / 10
+    assert bag(job(spark, source, target)) == expected(source, job)
+
+
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):
     source, job = tmp_path / "source", streaming.stream_cancellation_windows
     (source / "pedido.parquet").mkdir(parents=True)
