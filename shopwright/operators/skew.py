@@ -7,6 +7,8 @@ rules out the common case of joining to an aggregate. Here hot keys are measured
 from __future__ import annotations
 
 from collections.abc import Sequence
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _SLICES_PER_PARTITION = 4
 
+_measurements: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -42,7 +46,7 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     measured = rows if keys_from is None else keys_from
-    hot = None if is_small(table) or is_small(measured) else hot_keys(measured, keys)
+    hot = None if is_small(table) or is_small(measured) else _hot_keys_once(measured, keys)
     if hot is None:
         return rows.join(table, keys, how)
     dealt = _salted(rows, hot, keys, f"pmod(xxhash64({quote(spread_by)}), _slices)")
@@ -77,6 +81,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return inline_table(spark, found, hot.schema) if found else None
 
 
+def _hot_keys_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Like :func:`hot_keys`. A job opens each table once, so its joins share the measurement."""
+    lock, known = _measurements.setdefault(rows, (Lock(), {}))
+    with lock:
+        if tuple(keys) not in known:
+            known[tuple(keys)] = hot_keys(rows, keys)
+        return known[tuple(keys)]
+
+
 def _salted(frame: DataFrame, hot: DataFrame, keys: list[str], salt: str) -> DataFrame:
     aliases = [f"_hot_{place}" for place in range(len(keys))]
     same_key = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in zip(keys, aliases))

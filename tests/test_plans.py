@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
-from shopwright.plans import analytics, reports
-from tests.support import executed_plan, settings
+import pytest
+
+from shopwright.operators import skew
+from shopwright.plans import analytics, loading, migration, reports
+from tests.support import as_if_large, executed_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -39,3 +43,13 @@ def test_each_task_passes_on_only_its_own_best_sellers(spark, sample):
 def test_the_abc_curve_sums_ranges_rather_than_one_window(spark, sample):
     plan = executed_plan(reports.abc_curve(spark, sample))
     assert set(re.findall(r"windowspecdefinition\((\w+)#", plan)) == {"_range"}
+
+
+@pytest.mark.parametrize(
+    "job", [reports.publish_reports, loading.load_batches, migration.migrate_model]
+)
+def test_no_table_and_key_is_probed_twice_in_one_job(spark, messy, job):
+    with as_if_large(spark), patch.object(skew, "hot_keys", wraps=skew.hot_keys) as probe:
+        job(spark, messy)
+    probed = [rows.select(*keys).semanticHash() for (rows, keys), _ in probe.call_args_list]
+    assert probed and len(probed) == len(set(probed))
