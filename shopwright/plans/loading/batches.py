@@ -7,15 +7,18 @@ Parquet has no transaction across tables, so every run keeps a journal under ``l
 2. ``batches`` is written after them and commits the load. Until then the store is untouched.
 3. The rows are appended, parents first, and ``row_counts`` closes the load.
 
-A run that finds a committed load still open first appends whatever is missing of it.
+A run that finds a committed load still open first appends whatever is missing of it. Where
+several loads name a batch, the last one holds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopwright.functions.sql import named
 from shopwright.operators.frames import count_rows, union_all
+from shopwright.operators.ordering import latest_per_key
 from shopwright.operators.skew import lookup
 from shopwright.plans.loading.derivations import with_new_ids
 from shopwright.plans.loading.labels import LABEL_COLUMNS
@@ -34,6 +37,11 @@ _NEEDED_TABLES = {*RECORD_TYPES, *(table for table, _ in LABEL_COLUMNS.values())
 _BATCHES = (
     "batch_id bigint, records bigint, faulty_records bigint, loaded boolean, rows_written bigint"
 )
+_WITH_REASONS = (*RAW_FEED.column_names, "concat(flaws, conflicts) AS reasons")
+
+
+class LateFault(RuntimeError):
+    """A faulty record has arrived for a batch that is already in the store."""
 
 
 def load_batches(
@@ -41,6 +49,7 @@ def load_batches(
     source: Source,
     target: Location | None = None,
     namespace: str | None = None,
+    discard_late_faults: bool = False,
 ) -> DataFrame:
     """Load the raw feed into the legacy store at ``target``, and report on every batch.
 
@@ -48,8 +57,10 @@ def load_batches(
     prices and ids, and are appended; coupon uses that are already there are skipped. Tables that
     the store lacks are first copied from the source.
 
-    A batch is screened once. Running again takes up only new records, and quarantines those that
-    arrive late for a screened batch. Only one load may run on a store at a time.
+    Running again takes up the new records. Sound ones join their batch if it is loaded, and a
+    refused batch is screened again with them. If a loaded batch gets a faulty record, the run stops
+    before it changes the store. With ``discard_late_faults``, it goes on as if that batch's new
+    records had never been offered. Only one load may run on a store at a time.
     """
     out = output_folder(spark, target, "legacy-store", source)
     store = open_store(out, source, _NEEDED_TABLES, namespace)
@@ -58,76 +69,93 @@ def load_batches(
     if loads and not loads[-1].has("row_counts"):
         _append(loads[-1], store, resuming=True)
 
-    records = open_shop(spark, source)["carga_bruta"].distinct()
+    records = open_shop(spark, source)["carga_bruta"]
     if loads:
         screened = _read_all(loads, "records", "id_registro bigint")
         records = records.join(screened, "id_registro", "anti")
     if not loads or not records.isEmpty():
-        load = journal / f"{len(loads):06d}"
-        _stage(load, records, store, earlier=loads)
+        load, stored = journal / f"{len(loads):06d}", open_shop(spark, store.folder.path)
+        parsed = load.write("records", parse_records(records))
+        if loads:
+            parsed, verdicts = _screen_with_history(parsed, stored, loads)
+            verdicts = _without_late_faults(load, parsed, verdicts, loads, discard_late_faults)
+        else:
+            verdicts = materialize(screen(parsed, stored), "verdicts")
+        _commit(load, verdicts, _stage(load, parsed, verdicts, stored), loads)
         _append(load, store, resuming=False)
         loads.append(load)
     return _batch_report(loads)
 
 
-def _stage(load: Folder, records: DataFrame, store: Namespace, earlier: list[Folder]) -> None:
-    """Write a load's journal up to its commit."""
-    stored = open_shop(load.spark, store.folder.path)
-    parsed = load.write("records", parse_records(records))
-    verdicts = screen(parsed, stored)
-    if earlier:
-        verdicts = _refuse_latecomers(verdicts, parsed, earlier)
-    verdicts = materialize(verdicts, "verdicts")
-    _, staged = run_together(
-        load.spark,
-        lambda: _write_quarantine(load, parsed, verdicts),
-        lambda: _write_rows(load, parsed, verdicts, stored),
-    )
-
-    written = [rows.selectExpr("lote_id", "true AS written") for rows in staged.values()]
-    counts = named(
-        records="count(faulty)",
-        faulty_records="count_if(faulty)",
-        loaded="NOT bool_or(faulty)",
-        rows_written="count(written)",
-    )
-    per_batch = union_all([verdicts.select("lote_id", "faulty"), *written]).groupBy("lote_id")
-    load.write("batches", per_batch.agg(*counts).withColumnRenamed("lote_id", "batch_id"))
+def _screen_with_history(
+    new: DataFrame, stored: Shop, earlier: list[Folder]
+) -> tuple[DataFrame, DataFrame]:
+    """The new records and those of the refused batches that they add to, and their verdicts."""
+    journalled = _read_all(earlier, "records", new.schema)
+    refused = _batches_so_far(earlier, new).where("NOT loaded").select("lote_id")
+    reopened = lookup(journalled, refused, "lote_id", "semi", spread_by="id_registro")
+    parsed = new.unionByName(materialize(reopened, "reopened"))
+    return parsed, materialize(screen(parsed, stored, journalled), "verdicts")
 
 
-def _of_batches(verdicts: DataFrame, refused: bool) -> DataFrame:
-    """The verdicts of the batches that have a faulty record, or of those that have none."""
+def _without_late_faults(
+    load: Folder, parsed: DataFrame, verdicts: DataFrame, earlier: list[Folder], discard: bool
+) -> DataFrame:
+    """Write the new records of loaded batches with a faulty one; then stop, or leave them out."""
+    spoiled = _batches_so_far(earlier, verdicts.where("faulty")).where("loaded").select("lote_id")
+    spoiled = materialize(spoiled, "spoiled")
+    if spoiled.isEmpty():
+        return verdicts
+    late = lookup(verdicts, spoiled, "lote_id", "semi", spread_by="id_registro")
+    load.write("late_faults", _with_records(late, parsed).selectExpr(*_WITH_REASONS))
+    if not discard:
+        raise LateFault(f"loaded batches have faulty records; see {load.table('late_faults').path}")
+    return lookup(verdicts, spoiled, "lote_id", "anti", spread_by="id_registro")
+
+
+def _stage(load: Folder, parsed: DataFrame, verdicts: DataFrame, stored: Shop) -> list[DataFrame]:
+    """Write the quarantine and each table's new rows, and return the latter."""
     faulty = verdicts.where("faulty").select("lote_id").distinct()
-    how = "semi" if refused else "anti"
-    return lookup(verdicts, faulty, "lote_id", how, spread_by="id_registro")
-
-
-def _write_quarantine(load: Folder, parsed: DataFrame, verdicts: DataFrame) -> None:
-    refused = _of_batches(verdicts, refused=True).select("id_registro", "conflicts")
-    columns = (*RAW_FEED.column_names, "concat(flaws, conflicts) AS reasons")
-    load.write("quarantine", parsed.join(refused, "id_registro").selectExpr(*columns))
-
-
-def _write_rows(
-    load: Folder, parsed: DataFrame, verdicts: DataFrame, stored: Shop
-) -> dict[str, DataFrame]:
-    accepted = _of_batches(verdicts, refused=False).drop("faulty", "conflicts")
-    accepted = materialize(with_new_ids(accepted, stored), "accepted")
-
-    def write(table: str) -> DataFrame:
-        return load.write(f"rows/{table}", new_rows(table, accepted, parsed, stored))
-
-    return run_each(load.spark, RECORD_TYPES, write)
-
-
-def _refuse_latecomers(verdicts: DataFrame, parsed: DataFrame, earlier: list[Folder]) -> DataFrame:
-    closed = _batch_report(earlier).selectExpr("batch_id AS lote_id", "true AS late")
-    marked = lookup(verdicts, closed, "lote_id", spread_by="id_registro", keys_from=parsed)
-    return marked.selectExpr(
-        "* EXCEPT (late, faulty, conflicts)",
-        "faulty OR late IS TRUE AS faulty",
-        "IF(late, array_append(conflicts, 'lote_id: closed'), conflicts) AS conflicts",
+    refused = lookup(verdicts, faulty, "lote_id", "semi", spread_by="id_registro")
+    accepted = lookup(verdicts, faulty, "lote_id", "anti", spread_by="id_registro")
+    routes = [
+        refused.selectExpr("*", "'quarantine' AS destination"),
+        with_new_ids(accepted, stored).selectExpr("*", "tabela AS destination"),
+    ]
+    routed = materialize(_with_records(union_all(routes), parsed), "routed", ["destination"])
+
+    def write(destination: str) -> DataFrame:
+        if destination in RECORD_TYPES:
+            return load.write(f"rows/{destination}", new_rows(destination, routed, stored))
+        quarantined = routed.where("destination = 'quarantine'")
+        return load.write(destination, quarantined.selectExpr(*_WITH_REASONS))
+
+    written = run_each(load.spark, [*RECORD_TYPES, "quarantine"], write)
+    return [written[table] for table in RECORD_TYPES]
+
+
+def _with_records(verdicts: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each verdict beside one copy of its record. Both steps share one shuffle of the records."""
+    records = parsed.drop("lote_id", "tabela").dropDuplicates(["id_registro"])
+    return records.join(verdicts, "id_registro")
+
+
+def _commit(
+    load: Folder, verdicts: DataFrame, staged: list[DataFrame], earlier: list[Folder]
+) -> None:
+    """Write the figures of the batches that this load touches, over all loads so far."""
+    parts = [
+        verdicts.selectExpr("lote_id", "1L AS records", "bigint(faulty) AS faulty_records"),
+        *(rows.selectExpr("lote_id", "1L AS rows_written") for rows in staged),
+        *([_batches_so_far(earlier, verdicts).where("loaded")] if earlier else []),
+    ]
+    counts = named(
+        records="sum(records)",
+        faulty_records="sum(faulty_records)",
+        loaded="sum(faulty_records) = 0",
+        rows_written="coalesce(sum(rows_written), 0)",
     )
+    load.write("batches", union_all(parts).groupBy(*named(batch_id="lote_id")).agg(*counts))
 
 
 def _append(load: Folder, store: Namespace, resuming: bool) -> None:
@@ -145,20 +173,18 @@ def _append(load: Folder, store: Namespace, resuming: bool) -> None:
     load.write_summary("row_counts", counts)
 
 
-def _read_all(loads: list[Folder], name: str, schema: str) -> DataFrame:
+def _read_all(loads: list[Folder], name: str, schema: str | StructType) -> DataFrame:
     return loads[0].spark.read.schema(schema).parquet(*(load.table(name).path for load in loads))
 
 
-def _batch_report(loads: list[Folder]) -> DataFrame:
-    """One row per batch. Late records make a batch appear in several loads."""
-    reports = _read_all(loads, "batches", _BATCHES)
-    if len(loads) == 1:
-        return reports
-    return reports.groupBy("batch_id").agg(
-        *named(
-            records="sum(records)",
-            faulty_records="sum(faulty_records)",
-            loaded="bool_or(loaded)",
-            rows_written="sum(rows_written)",
-        )
-    )
+def _batch_report(loads: list[Folder], records: DataFrame | None = None) -> DataFrame:
+    """One row per batch, or per batch of some records, from the last load that touched it."""
+    reports = _read_all(loads, "batches", _BATCHES).selectExpr("*", "_metadata.file_path AS file")
+    if records is not None:
+        reports = reports.join(records.select("lote_id").distinct().toDF("batch_id"), "batch_id")
+    latest = reports if len(loads) == 1 else latest_per_key(reports, ["batch_id"], ["file"])
+    return latest.drop("file")
+
+
+def _batches_so_far(loads: list[Folder], records: DataFrame) -> DataFrame:
+    return _batch_report(loads, records).withColumnRenamed("batch_id", "lote_id")

@@ -14,18 +14,15 @@ from shopwright.sources.feed import RECORD_TYPES
 from shopwright.sources.shop import Shop
 
 
-def new_rows(table: str, accepted: DataFrame, parsed: DataFrame, stored: Shop) -> DataFrame:
+def new_rows(table: str, accepted: DataFrame, stored: Shop) -> DataFrame:
     """The rows that a load adds to a table, each with its ``lote_id``.
 
-    ``accepted`` holds the verdicts of the loaded records with their ``new_id``, and ``parsed`` all
-    records with their values.
+    ``accepted`` holds the parsed records with their verdict, ``new_id`` and ``destination``.
     """
     kind = RECORD_TYPES[table]
-    for_table = f"tabela = {literal(table)}"
-    keys = accepted.where(for_table)
+    rows = accepted.where(f"destination = {literal(table)}")
     if "email" in kind.labels:
-        keys = _with_new_customers(keys, accepted)
-    rows = keys.join(parsed.where(for_table).drop("lote_id", "tabela"), "id_registro")
+        rows = _with_new_customers(rows, accepted)
 
     match table:
         case "pedido":
@@ -35,18 +32,18 @@ def new_rows(table: str, accepted: DataFrame, parsed: DataFrame, stored: Shop) -
         case "endereco_cliente":
             rows = _with_primary_flag(rows.withColumnRenamed("new_id", "id_endereco"), stored)
         case "item_pedido":
-            rows = _with_price(rows.withColumnRenamed("new_id", "id_item"), keys, stored)
+            rows = _with_price(rows.withColumnRenamed("new_id", "id_item"), stored)
         case _:
             rows = rows.withColumnRenamed("new_id", kind.table.id)
     return rows.selectExpr(*(column.typed for column in kind.table.columns), "lote_id")
 
 
-def _with_new_customers(keys: DataFrame, accepted: DataFrame) -> DataFrame:
+def _with_new_customers(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     """Fill in the customer's new id where the record's own batch creates the customer."""
-    created = accepted.where("tabela = 'tb_cliente'").selectExpr(
+    created = accepted.where("destination = 'tb_cliente'").selectExpr(
         "created_by", "new_id AS created_id"
     )
-    linked = lookup(keys, created, "created_by", spread_by="id_registro")
+    linked = lookup(rows, created, "created_by", spread_by="id_registro")
     return linked.withColumn("cliente_id", F.expr("coalesce(cliente_id, created_id)"))
 
 
@@ -59,10 +56,10 @@ def _with_primary_flag(addresses: DataFrame, stored: Shop) -> DataFrame:
     )
 
 
-def _with_price(lines: DataFrame, keys: DataFrame, stored: Shop) -> DataFrame:
+def _with_price(lines: DataFrame, stored: Shop) -> DataFrame:
     """A line without a price of its own takes the list price."""
     prices = facts.products(stored, "preco_venda")
-    priced = lookup(lines, prices, "produto_id", spread_by="id_registro", keys_from=keys)
+    priced = lookup(lines, prices, "produto_id", spread_by="id_registro")
     return priced.withColumn("preco_unitario", F.expr("coalesce(preco_unitario, preco_venda)"))
 
 

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shopwright.functions.sql import is_in, labels_where, literal, named, unpivot
+from shopwright.functions.sql import all_set, is_in, labels_where, literal, named, unpivot
 from shopwright.operators.frames import union_all
+from shopwright.operators.pruning import possibly_among
 from shopwright.operators.skew import is_small, lookup
-from shopwright.plans.loading.labels import LABEL_COLUMNS, stored_labels
+from shopwright.plans.loading.labels import LABEL_COLUMNS
+from shopwright.runtime import materialize
+from shopwright.schema.legacy import LEGACY
 from shopwright.sources import feed
 from shopwright.sources.shop import Shop
 
 _RECORD = ("id_registro", "lote_id", "tabela")
-_LABEL = ["field", "label"]
+_LABEL = ["field", "text", "number"]
 
 # The record type that claims each of these fields as a key of its own, rather than naming a row.
 _CLAIMED_BY = {"email": "tb_cliente", "cpf": "tb_cliente", "pedido_id": "pedido"}
@@ -40,17 +43,25 @@ def parse_records(records: DataFrame) -> DataFrame:
     return feed.parse(records).select(*records.columns, *columns)
 
 
-def screen(parsed: DataFrame, stored: Shop) -> DataFrame:
+def screen(parsed: DataFrame, stored: Shop, journalled: DataFrame | None = None) -> DataFrame:
     """Per parsed record: whether it is ``faulty``, its ``conflicts``, and its labels' stored ids.
 
     A conflict is a label or order that is neither stored nor created in the record's own batch, or
-    a key of its own that is stored or that an earlier record claims, loaded or not. ``created_by``
-    is the record of the same batch that creates its customer.
+    a key of its own that is stored or that an earlier record claims, loaded or not, be it one of
+    these or one ``journalled`` by a past load. ``created_by`` is the record of the same batch that
+    creates its customer. Copies of a record count once.
     """
-    mentions = _mentions(parsed)
+    mentions = materialize(_mentions(parsed).distinct(), "mentions")
     claims = mentions.where("own")
+    known = [_stored_labels(stored, field) for field in LABEL_COLUMNS]
+    if journalled is not None:
+        claimants = journalled.where(is_in("tabela", set(_CLAIMED_BY.values())))
+        known.append(_mentions(claimants).where("own"))
+    known = union_all(known)
+    if not is_small(known):
+        known = possibly_among(known, mentions.select(*_LABEL))
     holders = (
-        union_all([_stored_labels(parsed, stored), claims])
+        union_all([known, claims])
         .groupBy(*_LABEL)
         .agg(*named(stored_id="min(stored_id)", first_claim="min(id_registro)"))
     )
@@ -82,29 +93,28 @@ def screen(parsed: DataFrame, stored: Shop) -> DataFrame:
 def _mentions(parsed: DataFrame) -> DataFrame:
     """One row per identifying value in a record; ``own`` if the record claims it as its key."""
 
-    def mention(field: str) -> tuple[str, str, str]:
+    def mention(field: str) -> tuple[str, ...]:
         own = f"tabela <=> {literal(_CLAIMED_BY.get(field))}"
         naming = [
             table
             for table, kind in feed.RECORD_TYPES.items()
             if field in kind.labels or (field == "pedido_id" and kind.has_order)
         ]
-        return literal(field), f"IF({own} OR {is_in('tabela', naming)}, string({field}), NULL)", own
+        return *_label(field, f"IF({own} OR {is_in('tabela', naming)}, {field}, NULL)"), own
 
     return (
         parsed.where(f"NOT array_contains(flaws, {literal(feed.UNREADABLE)})")
         .selectExpr(*_RECORD, unpivot(map(mention, LABEL_COLUMNS), (*_LABEL, "own")))
-        .where("label IS NOT NULL")
+        .where(all_set(_LABEL))
     )
 
 
-def _stored_labels(parsed: DataFrame, stored: Shop) -> DataFrame:
-    """The stored labels. For a small load, only those it mentions, so the store isn't shuffled."""
+def _stored_labels(stored: Shop, field: str) -> DataFrame:
+    table, column = LABEL_COLUMNS[field]
+    labels = stored[table].selectExpr(*_label(field, column), LEGACY[table].id)
+    return labels.toDF(*_LABEL, "stored_id").where(all_set(_LABEL))
 
-    def labels(field: str) -> DataFrame:
-        every = stored_labels(stored, [field])
-        mentioned = parsed.selectExpr(f"string({field}) AS label")
-        worth_filtering = is_small(mentioned) and not is_small(every)
-        return every.join(mentioned, "label", "semi") if worth_filtering else every
 
-    return union_all(map(labels, LABEL_COLUMNS))
+def _label(field: str, value: str) -> tuple[str, str, str]:
+    """A field's value as a key for shuffling, in which an order id stays a number."""
+    return literal(field), *(("''", value) if field == "pedido_id" else (value, "0L"))

@@ -37,7 +37,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/shopwright-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the frame to shared scratch space and read it back.
 
     This cuts lineage in a way that survives lost executors. Being Parquet, the copy also has a
@@ -45,7 +45,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -8,8 +8,19 @@ from decimal import Decimal
 import pytest
 
 from shopwright.plans import integrity, loading, storage
+from shopwright.plans.loading.batches import LateFault
 from shopwright.sources.feed import RECORD_TYPES
-from tests.support import ISSUED, bag, record, rows_of, stopped_at, stored, table, write_shop
+from tests.support import (
+    ISSUED,
+    as_if_large,
+    bag,
+    record,
+    rows_of,
+    stopped_at,
+    stored,
+    table,
+    write_shop,
+)
 
 OLD, NEW = "old@example.com", "new@example.com"
 STREET = {"logradouro": "Rua A", "cidade": "Lima", "uf": "XA", "cep": "1"}
@@ -110,16 +121,46 @@ def test_a_load_stopped_before_and_after_its_commit_ends_the_same(spark, source,
     assert contents(spark, target) == contents(spark, loaded)
 
 
-def test_a_later_load_builds_on_the_store_and_refuses_latecomers(spark, shop, target):
-    loading.load_batches(spark, shop(**STORED, carga_bruta=FEED[:2]), target)
-    later = [*FEED[:3], record(20, 9, "endereco_cliente", email=NEW, **STREET)]
-    report = loading.load_batches(spark, shop(carga_bruta=later), target)
-    assert sorted(rows_of(report)) == [(1, 3, 1, True, 2), (9, 1, 0, True, 1)]
-    addresses = rows_of(stored(spark, target, "endereco_cliente"), "id_endereco", "principal")
-    assert sorted(addresses) == [(70, None), (71, True), (72, False)]
-    assert rows_of(stored(spark, target / "loads/000001", "quarantine"), "reasons") == [
-        (["lote_id: closed"],)
+def test_a_feed_that_arrives_in_two_parts_loads_as_in_one(spark, shop, target):
+    taken = {"nome": "T", "email": "taken@example.com"}
+    first = [
+        *FEED[:2],
+        FEED[3],
+        record(20, 5, "item_pedido", 3, sku="S", quantidade="1"),
+        record(22, 6, "tb_cliente", dt_cadastro="never", **taken),
+    ]
+    late = [
+        *FEED[2:5],
+        record(21, 5, "pedido", 3, email=OLD, status="Pago"),
+        record(23, 7, "tb_cliente", **taken),
+        record(24, 9, "endereco_cliente", email=NEW, **STREET),
+    ]
+    loading.load_batches(spark, shop(**STORED, carga_bruta=first), target)
+    with as_if_large(spark):
+        report = rows_of(loading.load_batches(spark, shop(carga_bruta=first + late), target))
+    assert sorted(report) == [
+        (1, 5, 0, True, 5),
+        (5, 2, 0, True, 2),
+        (6, 1, 1, False, 0),
+        (7, 1, 1, False, 0),
+        (9, 1, 0, True, 1),
     ]
+    addresses = rows_of(stored(spark, target, "endereco_cliente"), "id_endereco", "principal")
+    assert sorted(addresses) == [(70, None), (71, True), (72, False), (73, False)]
+    assert sorted(rows_of(stored(spark, target, "item_pedido"), "pedido_id")) == [(1,), (2,), (3,)]
+
+
+def test_a_faulty_record_for_a_loaded_batch_stops_the_run_or_is_discarded(spark, shop, target):
+    loading.load_batches(spark, shop(**STORED, carga_bruta=FEED[7:8]), target)
+    before, grown = contents(spark, target), shop(carga_bruta=FEED[7:10])
+    with pytest.raises(LateFault):
+        loading.load_batches(spark, grown, target)
+    assert contents(spark, target) == before
+    assert rows_of(stored(spark, target / "loads/000001", "late_faults"), "id_registro") == [(9,)]
+
+    report = loading.load_batches(spark, grown, target, discard_late_faults=True)
+    assert sorted(rows_of(report)) == [(2, 1, 0, True, 1), (3, 1, 0, True, 1)]
+    assert bag(loading.load_batches(spark, grown, target)) == bag(report)
 
 
 @pytest.mark.parametrize(
