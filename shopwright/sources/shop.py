@@ -53,12 +53,16 @@ class _DeclaredTables(Shop):
             return inline_table(self._spark, table.rows, table.schema)
         if isinstance(self._source, Mapping):
             return self._source[table.name]
-        frame = Folder(self._spark, os.fspath(self._source)).read(table.name, table.schema)
-        # Spark would fill a missing column with nulls.
-        found = {name.lower() for name in stored_columns(frame) or table.column_names}
-        if missing := [name for name in table.column_names if name not in found]:
-            raise SchemaMismatch(f"{table.name} lacks the columns {', '.join(missing)}")
-        return frame
+        return _read_declared(Folder(self._spark, os.fspath(self._source)), table)
+
+
+def _read_declared(folder: Folder, table: Table) -> DataFrame:
+    """Raises if the files lack a column, which Spark would fill with nulls."""
+    frame = folder.read(table.name, table.schema)
+    found = {name.lower() for name in stored_columns(frame) or table.column_names}
+    if missing := [name for name in table.column_names if name not in found]:
+        raise SchemaMismatch(f"{table.name} lacks the columns {', '.join(missing)}")
+    return frame
 
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
@@ -100,10 +104,13 @@ def open_stream(
     spark: SparkSession, source: Location, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(open_shop(spark, source)[name].schema)
+    folder = Folder(spark, os.fspath(source))
+    if folder.table(name).exists():
+        _read_declared(folder, DECLARED[name])
+    reader = spark.readStream.schema(DECLARED[name].schema)
     # A file is taken however much older its modification time is than the others'.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # As a pattern, the path may name a single file as well as a folder that files arrive in.
-    return reader.parquet(Folder(spark, os.fspath(source)).table(f"{{{name}}}").path)
+    return reader.parquet(folder.table(f"{{{name}}}").path)

@@ -11,7 +11,7 @@ from shopwright.operators.frames import union_all
 from shopwright.plans import facts
 from shopwright.plans.reports.revenue import with_average_ticket
 from shopwright.runtime import cached
-from shopwright.schema.codes import CANCELLED, ORDER_STATUSES
+from shopwright.schema.codes import CANCELLED, ORDER_STATUSES, PAID
 from shopwright.sources.folder import Location, output_folder
 from shopwright.sources.shop import open_stream
 from shopwright.sources.upsert_table import UpsertTable
