@@ -11,14 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.sql import is_in, literal, quote, unpivot
+from shopwright.functions.sql import is_in, literal, named, quote, unpivot
 from shopwright.operators.dependencies import repetition
 from shopwright.operators.frames import union_all
+from shopwright.operators.id_sets import bit_of, block_of
 from shopwright.operators.inclusion import KeyUsage
-from shopwright.operators.stacking import ColumnSet, Tables, session_of
+from shopwright.operators.stacking import ColumnSet, Tables, per_set, session_of, stack
 from shopwright.runtime import inline_table
 from shopwright.schema.spec import Model, Table
 
+_RULE = "table_name string, kind string, column_names string"
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -41,24 +44,31 @@ def row_rules(table: Table) -> list[RowRule]:
     ]
 
 
-def count_violations(tables: Tables, model: Model) -> DataFrame:
+def value_limits(table: Table) -> list[RowRule]:
+    """The widths and ranges of the table's columns."""
+    rules = []
+    for column in table.columns:
+        name, only = quote(column.name), (column.name,)
+        if column.width is not None:
+            rules.append(RowRule("width", only, f"char_length({name}) > {column.width:d}"))
+        if column.bounds:
+            low, high = map(literal, column.bounds)
+            rules.append(RowRule("range", only, f"{name} NOT BETWEEN {low} AND {high}"))
+    return rules
+
+
+def count_violations(tables: Tables, model: Model, with_limits: bool = False) -> DataFrame:
     """``table_name``, ``kind``, ``column_names`` and ``violations`` of every rule of the model.
 
     For primary keys and unique rules, the rows beyond the first of each value are counted.
+    ``with_limits`` adds the columns' widths and ranges.
     """
-    keys = [
-        ColumnSet.filled(table.name, *columns)
-        for table in model.data_tables
-        for columns in dict.fromkeys((table.primary_key, *table.unique))
-        if columns
-    ]
-    primary = [f"{table.name}.{','.join(table.primary_key)}" for table in model.data_tables]
-    is_primary = is_in("concat(table_name, '.', column_names)", primary)
-    repeats = repetition({t.name: tables[t.name] for t in model.data_tables}, keys).selectExpr(
-        "table_name",
-        f"IF({is_primary}, 'primary_key', 'unique') AS kind",
-        "column_names",
-        "surplus_rows AS violations",
+    frames = {table.name: tables[table.name] for table in model.data_tables}
+    keys = _keys(model)
+    names = inline_table(session_of(frames), [(k.table, kind, k.name) for kind, k in keys], _RULE)
+    repeats = repetition(frames, list(dict.fromkeys(key for _, key in keys)))
+    repeats = repeats.join(F.broadcast(names), ["table_name", "column_names"]).selectExpr(
+        *names.columns, "surplus_rows AS violations"
     )
     orphans = (
         _key_usage(tables, model)
@@ -72,13 +82,25 @@ def count_violations(tables: Tables, model: Model) -> DataFrame:
         )
     )
     row_violations = [
-        _count_row_violations(tables[table.name], table)
+        _count_row_violations(tables[table.name], table, rules)
         for table in model.data_tables
-        if row_rules(table)
+        if (rules := row_rules(table) + (value_limits(table) if with_limits else []))
     ]
     return union_all([repeats, orphans, *row_violations])
 
 
+def broken_rules(tables: Tables, model: Model) -> DataFrame:
+    """The rows of :func:`count_violations` that have violations, for tables expected to have none.
+
+    Proving that takes one scan of each table and one shuffle of packed ids. Only tables that fail
+    the proof are counted rule by rule.
+    """
+    frames = _with_code_lists(tables, model)
+    if _keeps_all_rules(frames, model):
+        return inline_table(session_of(frames), [], f"{_RULE}, violations bigint")
+    return count_violations(tables, model).where("violations > 0")
+
+
 def missing_parents(tables: Tables, model: Model) -> DataFrame:
     """Each ``missing_value`` that a foreign key holds and its parent lacks, with its row count."""
     usage = _key_usage(tables, model)
@@ -125,8 +147,46 @@ def fan_out(tables: Tables, model: Model) -> DataFrame:
     )
 
 
-def _count_row_violations(frame: DataFrame, table: Table) -> DataFrame:
-    rules = row_rules(table)
+def _keys(model: Model) -> list[tuple[str, ColumnSet]]:
+    """The kind and the columns of each primary key and unique rule."""
+    return [
+        (kind, ColumnSet.filled(table.name, *columns))
+        for table in model.data_tables
+        for kind, keys in (("primary_key", [table.primary_key]), ("unique", table.unique))
+        for columns in keys
+        if columns
+    ]
+
+
+def _keeps_all_rules(tables: Tables, model: Model) -> bool:
+    """Every key meets the columns that refer to it, block by block.
+
+    A row that breaks a rule of its own is treated as a reference to a key without any values.
+    """
+    groups = {key: [] for _, key in _keys(model)} | _referrers(model)
+    members = [
+        (member, group, member is key)
+        for group, (key, columns) in enumerate(groups.items())
+        for member in (key, *columns)
+    ]
+    members += [
+        (ColumnSet(table.name, (), " OR ".join(rule.broken for rule in rules)), -1, False)
+        for table in model.data_tables
+        if (rules := row_rules(table))
+    ]
+    sets, group_ids, are_keys = zip(*members)
+    cells, number = stack(tables, sets), "coalesce(integer_0, 0L)"
+    same_block = named(group_id=per_set(group_ids), block=block_of(number))
+    return (
+        cells.selectExpr("*", f"{per_set(are_keys)} AS is_key", f"{bit_of(number)} AS bit")
+        .groupBy(*same_block, *cells.drop("set_id", "integer_0").columns)
+        .agg(*named(rows="count_if(is_key)", held="bit_or(IF(is_key, bit, 0))", used="bit_or(bit)"))
+        .selectExpr("count_if(rows > bit_count(held) OR used != held) = 0")
+        .first()[0]
+    )
+
+
+def _count_row_violations(frame: DataFrame, table: Table, rules: list[RowRule]) -> DataFrame:
     counts = frame.selectExpr(*(f"count_if({r.broken}) AS rule_{i}" for i, r in enumerate(rules)))
     rows = (
         (literal(table.name), literal(rule.kind), literal(rule.column_names), f"rule_{i}")
@@ -136,12 +196,16 @@ def _count_row_violations(frame: DataFrame, table: Table) -> DataFrame:
 
 
 def _key_usage(tables: Tables, model: Model) -> KeyUsage:
+    return KeyUsage(_with_code_lists(tables, model), _referrers(model))
+
+
+def _referrers(model: Model) -> dict[ColumnSet, list[ColumnSet]]:
     referrers = defaultdict(list)
     for table in model.values():
         for key in table.foreign_keys:
             parent = ColumnSet.filled(key.parent, model[key.parent].id)
             referrers[parent].append(ColumnSet.filled(table.name, key.column))
-    return KeyUsage(_with_code_lists(tables, model), referrers)
+    return referrers
 
 
 def _with_code_lists(tables: Tables, model: Model) -> Tables:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shopwright.functions.sql import all_set, named, quote, unpivot
 from shopwright.operators.frames import union_all
+from shopwright.operators.id_sets import bit_of, block_of
 from shopwright.runtime import inline_table
 
 Tables = Mapping[str, DataFrame]
@@ -96,13 +97,13 @@ def packed_counts(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     """
     cells = stack(tables, sets)
     contents = named(
-        mask="bit_or(shiftleft(1L, int(integer_0 & 63)))",
+        mask=f"bit_or({bit_of('integer_0')})",
         rows="count(*)",
         low="min(integer_0)",
         high="max(integer_0)",
     )
     return (
-        cells.groupBy(*cells.drop("integer_0").columns, *named(block="shiftright(integer_0, 6)"))
+        cells.groupBy(*cells.drop("integer_0").columns, *named(block=block_of("integer_0")))
         .agg(*contents)
         .selectExpr("*", "coalesce(bit_count(mask), 1) AS distinct_values")
     )

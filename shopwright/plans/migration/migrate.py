@@ -5,18 +5,24 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shopwright.functions.sql import literal, named
-from shopwright.operators.frames import union_all
-from shopwright.operators.rules import count_violations
+from shopwright.operators.rules import broken_rules
+from shopwright.operators.skew import is_small
 from shopwright.plans.integrity.table_checks import ValidationFailed
 from shopwright.plans.migration.naming import to_legacy, to_normalized
 from shopwright.plans.migration.repairs import MIGRATION_TIME
-from shopwright.plans.migration.triage import DEDUPLICATED, REJECTED, WRITTEN, triage_model
-from shopwright.runtime import cached, inline_table, run_each, run_together
+from shopwright.plans.migration.triage import (
+    DEDUPLICATED,
+    REJECTED,
+    WRITTEN,
+    outcomes_of,
+    triage_model,
+)
+from shopwright.runtime import inline_table, materialize, run_each, run_together
 from shopwright.schema.documents import entity_diagram
-from shopwright.schema.legacy import EXPORTED_TABLES, REVIEWS
+from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.schema.normalized import NORMALIZED, STRICT, table_name
 from shopwright.schema.spec import Table
 from shopwright.sources.folder import Folder, Location, output_folder
@@ -25,9 +31,8 @@ from shopwright.sources.shop import Shop, Source, as_exported, open_shop, requir
 
 log = logging.getLogger(__name__)
 
-# The legacy database already enforces these unique columns and all primary keys. A repeat there
-# means a damaged export, which only a person can settle, so it is reported but rejects nothing.
-_INHERITED_UNIQUE = {("cliente", "email"), ("produto", "sku"), ("cupom_desconto", "codigo")}
+_SUMMARY = """table_name string, input_rows bigint, written bigint, deduplicated bigint,
+              rejected bigint"""
 
 
 def create_normalized_schema(
@@ -52,12 +57,17 @@ def migrate_model(
     target: Location | None = None,
     namespace: str | None = None,
     now: datetime = MIGRATION_TIME,
+    must_pass: bool = False,
 ) -> DataFrame:
     """Migrate the legacy tables to the normalized model, and account for every row.
 
-    Superseded reviews go to ``deduplicated`` and nulls take their defaults. Rows that still break
-    a rule go to ``rejected`` with their reasons, as does everything that depends on them. The
-    written tables are then validated again, into ``violations``.
+    Superseded reviews and copies of a coupon use go to ``deduplicated``, and nulls take their
+    defaults. Rows that still break a rule go to ``rejected`` with their reasons, as does everything
+    that depends on them. Of rows with the same unique value, the lowest id stays.
+
+    The written tables are then validated again, and ``violations`` lists the broken rules. Only a
+    repeated id can be among them: it means a damaged export, which a person must settle. It is
+    logged, or with ``must_pass`` fails the job.
 
     The source is only read and every output is replaced, so a stopped run is simply started again.
     """
@@ -65,11 +75,12 @@ def migrate_model(
     shop = open_shop(spark, source)
     out = output_folder(spark, target, "normalized", source)
     tables = _create_tables(out, namespace)
-    outputs: dict[str, dict[str, DataFrame]] = {}
+    accounts: list[tuple] = []
 
     def keep(table: Table, triaged: DataFrame) -> DataFrame:
-        outputs[table.name] = _write_outcomes(tables, table, triaged)
-        return to_legacy(outputs[table.name][WRITTEN], table)
+        counts = _write_outcomes(tables, table, split_outcomes(table, triaged, shop[table.name]))
+        accounts.append((table.name, shop[table.name].count(), *counts))
+        return to_legacy(tables.read(table_name(table.name)), table)
 
     def write_code_list(table: Table) -> None:
         tables.replace(table.name, inline_table(spark, table.rows, table.schema))
@@ -79,12 +90,40 @@ def migrate_model(
         lambda: triage_model(spark, shop, STRICT, now, keep),
         lambda: run_each(spark, NORMALIZED.code_lists, write_code_list),
     )
+    if lost := [name for name, input_rows, *counts in accounts if input_rows != sum(counts)]:
+        raise ValidationFailed(f"the migration's row counts don't add up for {lost}")
+    model = as_exported(NORMALIZED, shop)
+    written = {table.name: tables.read(table.name) for table in model.data_tables}
     _, summary = run_together(
-        spark, lambda: _verify(tables, shop), lambda: _account(out, shop, outputs)
+        spark,
+        lambda: verify(out, written, model, must_pass),
+        lambda: out.write_summary("summary", inline_table(spark, accounts, _SUMMARY)),
     )
     return summary
 
 
+def split_outcomes(table: Table, triaged: DataFrame, source: DataFrame) -> dict[str, DataFrame]:
+    """The rows to write for each outcome: normalized ones, or legacy ones with their reasons.
+
+    The triage of a large source runs once, into a folder per outcome.
+    """
+    if not is_small(source):
+        triaged = materialize(triaged, "triaged", ["outcome"])
+    rows = {name: triaged.where(f"outcome = {literal(name)}") for name in outcomes_of(table)}
+    left_behind = {name: kept.select(*table.column_names, "reasons") for name, kept in rows.items()}
+    return left_behind | {WRITTEN: to_normalized(rows[WRITTEN], table)}
+
+
+def verify(out: Folder, written: Shop, model: Model, must_pass: bool) -> None:
+    """Write the rules that migrated tables break as ``violations``, and fail or warn on them."""
+    report = out.write_summary("violations", broken_rules(written, model))
+    for table, kind, columns, violations in report.collect():
+        message = f"{violations} migrated rows of {table} break the {kind} rule on {columns}"
+        if must_pass or kind != "primary_key":
+            raise ValidationFailed(message)
+        log.warning(message)
+
+
 def _create_tables(out: Folder, namespace: str | None) -> Namespace:
     tables = Namespace.open(out, NORMALIZED, "normalized", namespace)
     tables.create_tables(NORMALIZED)
@@ -93,45 +132,17 @@ def _create_tables(out: Folder, namespace: str | None) -> Namespace:
     return tables
 
 
-def _write_outcomes(tables: Namespace, table: Table, triaged: DataFrame) -> dict[str, DataFrame]:
-    def write(outcome: str) -> DataFrame:
-        rows = triaged.where(f"outcome = {literal(outcome)}")
-        if outcome == WRITTEN:
-            return tables.replace(table_name(table.name), to_normalized(rows, table))
-        left_behind = rows.select(*table.column_names, "reasons")
-        return (tables.folder / outcome).write(table.name, left_behind)
-
-    outcomes = [WRITTEN, REJECTED]
-    if table.name == REVIEWS.name:
-        outcomes.append(DEDUPLICATED)
-    with cached(triaged):
-        return run_each(triaged.sparkSession, outcomes, write)
-
-
-def _verify(tables: Namespace, shop: Shop) -> None:
-    model = as_exported(NORMALIZED, shop)
-    written = {table.name: tables.read(table.name) for table in model.data_tables}
-    report = tables.folder.write_summary("violations", count_violations(written, model))
-    for table, kind, columns, violations in report.where("violations > 0").collect():
-        message = f"{violations} migrated rows of {table} break the {kind} rule on {columns}"
-        inherited_unique = kind == "unique" and (table, columns) in _INHERITED_UNIQUE
-        if kind != "primary_key" and not inherited_unique:
-            raise ValidationFailed(message)
-        log.warning(message)
+def _write_outcomes(tables: Namespace, table: Table, rows: dict[str, DataFrame]) -> list[int]:
+    """Write the table's rows, and count the written, deduplicated and rejected ones meanwhile."""
 
+    def write(outcome: str) -> int:
+        counter = Observation()
+        counted = rows[outcome].observe(counter, *named(rows="count(*)"))
+        if outcome == WRITTEN:
+            tables.replace(table_name(table.name), counted)
+        else:
+            (tables.folder / outcome).write(table.name, counted)
+        return counter.get["rows"]
 
-def _account(out: Folder, shop: Shop, outputs: dict[str, dict[str, DataFrame]]) -> DataFrame:
-    """Count the source and everything written, and insist that they add up."""
-    rows = union_all(
-        frame.selectExpr(f"{literal(name)} AS table_name", f"{literal(side)} AS side")
-        for name, written in outputs.items()
-        for side, frame in {"input_rows": shop[name], **written}.items()
-    )
-    every_table = inline_table(out.spark, [(name,) for name in outputs], "table_name string")
-    sides = ("input_rows", WRITTEN, DEDUPLICATED, REJECTED)
-    counts = named(**{side: f"count_if(side = {literal(side)})" for side in sides})
-    counted = union_all([rows, every_table]).groupBy("table_name").agg(*counts)
-    summary = out.write_summary("summary", counted)
-    if lost := summary.where("input_rows != written + deduplicated + rejected").collect():
-        raise ValidationFailed(f"the migration's row counts don't add up: {lost}")
-    return summary
+    counts = run_each(tables.folder.spark, rows, write)
+    return [counts.get(outcome, 0) for outcome in (WRITTEN, DEDUPLICATED, REJECTED)]

@@ -18,8 +18,9 @@ counts (table_name, input_rows, written) AS (
                (SELECT count(*) FROM kept_coupon_uses))
 )
 SELECT *,
-       if(table_name = 'avaliacao_produto', input_rows - (SELECT count(*) FROM latest_reviews), 0)
-           AS deduplicated,
-       if(table_name = 'avaliacao_produto', (SELECT count(*) FROM latest_reviews),
-           input_rows) - written AS rejected
+       input_rows - CASE table_name
+           WHEN 'avaliacao_produto' THEN (SELECT count(*) FROM latest_reviews)
+           WHEN 'pedido_cupom' THEN (SELECT count(*) FROM (SELECT DISTINCT * FROM pedido_cupom))
+           ELSE input_rows END AS deduplicated,
+       input_rows - written - deduplicated AS rejected
 FROM counts

@@ -3,6 +3,7 @@ kept_customers AS (
     FROM tb_cliente AS c
     WHERE coalesce(status, 'A') IN ('A', 'I', 'B')
       AND NOT EXISTS (FROM tb_cliente WHERE cpf = c.cpf AND id_cliente < c.id_cliente)
+      AND id_cliente IN (SELECT min(id_cliente) FROM tb_cliente GROUP BY email)
 ),
 kept_addresses AS (FROM endereco_cliente WHERE cliente_id
     IN (SELECT id_cliente FROM kept_customers)),
@@ -16,6 +17,7 @@ kept_categories AS (FROM categoria ANTI JOIN lost_categories USING (cat_id)),
 kept_products AS (
     FROM produto
     WHERE least(preco_custo, preco_venda) >= 0
+      AND id_produto IN (SELECT min(id_produto) FROM produto GROUP BY sku)
       AND (categoria_id IS NULL OR categoria_id IN (SELECT cat_id FROM kept_categories))
 ),
 kept_stock AS (
@@ -56,11 +58,12 @@ kept_reviews AS (
 ),
 kept_coupons AS (
     FROM cupom_desconto
-    WHERE percentual BETWEEN 0 AND 100 AND valor_fixo IS NULL OR valor_fixo >= 0
-        AND percentual IS NULL
+    WHERE (percentual BETWEEN 0 AND 100 AND valor_fixo IS NULL
+           OR valor_fixo >= 0 AND percentual IS NULL)
+      AND id_cupom IN (SELECT min(id_cupom) FROM cupom_desconto GROUP BY codigo)
 ),
 kept_coupon_uses AS (
-    FROM pedido_cupom
+    SELECT DISTINCT * FROM pedido_cupom
     WHERE pedido_id IN (SELECT id_pedido FROM kept_orders) AND cupom_id
         IN (SELECT id_cupom FROM kept_coupons)
 )

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.functions.sql import is_in, labels_where, named
 from shopwright.operators.hierarchy import DANGLING, climb
+from shopwright.operators.id_sets import mark_absent, packed_ids
 from shopwright.operators.rules import row_rules
-from shopwright.operators.skew import lookup
+from shopwright.operators.skew import is_small, lookup
 from shopwright.plans import facts
 from shopwright.plans.migration import repairs
-from shopwright.runtime import run_parents_first
+from shopwright.runtime import materialize, run_parents_first
 from shopwright.schema.normalized import STRICT
 from shopwright.schema.spec import ForeignKey, Model, Table
 from shopwright.sources.shop import Shop, as_exported
 
 WRITTEN, DEDUPLICATED, REJECTED = "written", "deduplicated", "rejected"
 
+_COPIES_PER_ARRAY = 100_000
+
 
 def triage_model(
     spark: SparkSession,
@@ -36,24 +39,40 @@ def triage_model(
     """
     model = as_exported(model, shop)
     data = model.without(*(table.name for table in model.code_lists))
+    survivors: dict[str, DataFrame] = {}
+
+    def triage_table(table: Table, parent_ids: Mapping[str, DataFrame]) -> DataFrame | None:
+        triaged = _triage(shop, model[table.name], parent_ids, now)
+        survivors[table.name] = kept = keep(model[table.name], triaged)
+        if not data.children_of(table.name):
+            return None
+        return materialize(packed_ids(kept, table.id), "surviving-ids")
+
+    run_parents_first(spark, data, triage_table)
+    return survivors
 
-    def triage_table(table: Table, survivors: Mapping[str, DataFrame]) -> DataFrame:
-        return keep(model[table.name], _triage(shop, model[table.name], survivors, now))
 
-    return run_parents_first(spark, data, triage_table)
+def outcomes_of(table: Table) -> list[str]:
+    """What can become of the table's rows."""
+    deduplicated = table.name in ("avaliacao_produto", "pedido_cupom")
+    return [WRITTEN, REJECTED, *([DEDUPLICATED] if deduplicated else [])]
 
 
 def _triage(
-    shop: Shop, table: Table, survivors: Mapping[str, DataFrame], now: datetime
+    shop: Shop, table: Table, parent_ids: Mapping[str, DataFrame], now: datetime
 ) -> DataFrame:
-    rows, faults = _repaired(shop, table, now)
+    rows = repaired = _repaired(shop, table, now)
+    faults = {}
+    for column in (columns[0] for columns in table.unique if len(columns) == 1):
+        rows, faults[f"{column}: unique"] = _check_unique(rows, shop[table.name], table, column)
     rows = repairs.with_defaults(rows, table, now)
     faults |= {f"{rule.column_names}: {rule.kind}": rule.broken for rule in row_rules(table)}
     for key in table.foreign_keys:
-        rows, orphaned = _check_parent(rows, shop, table, key, survivors)
+        keys = repaired if key.column == "endereco_entrega_id" else shop[table.name]
+        rows, orphaned = _check_parent(rows, keys, table, key, parent_ids)
         faults[f"{key.column}: foreign_key"] = orphaned
 
-    superseded = "is_latest IS NULL" if table.name == "avaliacao_produto" else "false"
+    superseded = "superseded" if DEDUPLICATED in outcomes_of(table) else "false"
     return rows.selectExpr("*", f"{labels_where(faults)} AS reasons").selectExpr(
         *table.column_names,
         *(["data_registro"] if table.name == "pagamento" else []),
@@ -64,48 +83,68 @@ def _triage(
     )
 
 
-def _repaired(shop: Shop, table: Table, now: datetime) -> tuple[DataFrame, dict[str, str]]:
-    """A table after the repairs peculiar to it, and the faults peculiar to it."""
+def _repaired(shop: Shop, table: Table, now: datetime) -> DataFrame:
+    """A table after the repairs peculiar to it. Rows that others replace are ``superseded``."""
     rows = shop[table.name]
     match table.name:
         case "pedido":
-            return repairs.with_delivery_address(shop), {}
+            return repairs.with_delivery_address(shop)
         case "pagamento":
-            return repairs.with_recorded_at(shop, now), {}
+            return repairs.with_recorded_at(shop, now)
         case "avaliacao_produto":
             latest = facts.latest_reviews(rows.select(*facts.REVIEW_PAIR, *facts.REVIEW_RECENCY))
-            return rows.join(latest.selectExpr(table.id, "true AS is_latest"), table.id, "left"), {}
-        case "tb_cliente":
-            owners = rows.groupBy("cpf").agg(*named(id_cliente="min(id_cliente)"))
-            owners = owners.selectExpr(table.id, "true AS owns_cpf")
-            taken = {"cpf: unique": "cpf IS NOT NULL AND owns_cpf IS NULL"}
-            return rows.join(owners, table.id, "left"), taken
-    return rows, {}
+            ids = materialize(packed_ids(latest, table.id), "latest-reviews")
+            return mark_absent(
+                rows, table.id, ids, "superseded", spread_by=table.id, keys_from=rows
+            )
+        case "pedido_cupom":
+            return _with_copies_marked(rows)
+    return rows
+
+
+def _with_copies_marked(rows: DataFrame) -> DataFrame:
+    """All rows, ``superseded`` but for one of each kind. Copies are counted, not shuffled."""
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(*named(last="count(*) - 1"))
+        .selectExpr("*", f"explode(sequence(0L, last, {_COPIES_PER_ARRAY})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_PER_ARRAY} - 1, last)))")
+        .selectExpr(*rows.columns, "col > 0 AS superseded")
+    )
+
+
+def _check_unique(
+    rows: DataFrame, source: DataFrame, table: Table, column: str
+) -> tuple[DataFrame, str]:
+    """The rows, joined to the repeated values, and the condition that a lower id has theirs."""
+    owner = f"{column}_owner"
+    ids = named(**{owner: f"min({table.id})", "highest": f"max({table.id})"})
+    values = source.where(f"{column} IS NOT NULL").groupBy(column).agg(*ids)
+    repeated = values.where(f"{owner} < highest").drop("highest")
+    repeated = repeated if is_small(source) else materialize(repeated, "repeated-values")
+    joined = lookup(rows, repeated, column, spread_by=table.id, keys_from=source)
+    return joined, f"{owner} < {table.id}"
 
 
 def _check_parent(
-    rows: DataFrame, shop: Shop, table: Table, key: ForeignKey, survivors: Mapping[str, DataFrame]
+    rows: DataFrame,
+    keys: DataFrame,
+    table: Table,
+    key: ForeignKey,
+    parent_ids: Mapping[str, DataFrame],
 ) -> tuple[DataFrame, str]:
-    """The rows, joined as needed, and the condition that their parent is missing or rejected."""
+    """The rows, joined as needed, and the condition that their parent is missing or rejected.
+
+    ``keys`` is the cheapest frame that has the key's values as they are after repair.
+    """
     parent = STRICT[key.parent]
     if parent.rows:
         return rows, f"NOT {is_in(key.column, (row[0] for row in parent.rows))}"
     if parent.name == table.name:
         # A category has no other rule to break, so it falls exactly when its ancestry dangles.
-        ancestry = climb(shop[table.name], table.id, key.column).selectExpr(
-            f"node AS {table.id}", "state"
-        )
+        ancestry = climb(keys, table.id, key.column).selectExpr(f"node AS {table.id}", "state")
         return rows.join(ancestry, table.id), f"state = '{DANGLING}'"
-    found = f"{key.column}_found"
-    parents = survivors[parent.name].selectExpr(f"{parent.id} AS {key.column}", f"true AS {found}")
+    orphaned, ids = f"{key.column}_orphaned", parent_ids[parent.name]
     spread_by = next(column for column in table.primary_key if column != key.column)
-    joined = lookup(
-        rows, parents, key.column, spread_by=spread_by, keys_from=_keys_like(shop, table, key)
-    )
-    return joined, f"{key.column} IS NOT NULL AND {found} IS NULL"
-
-
-def _keys_like(shop: Shop, table: Table, key: ForeignKey) -> DataFrame:
-    """The cheapest frame that has the key's values as they are after repair."""
-    backfilled = key.column == "endereco_entrega_id"
-    return repairs.with_delivery_address(shop) if backfilled else shop[table.name]
+    marked = mark_absent(rows, key.column, ids, orphaned, spread_by=spread_by, keys_from=keys)
+    return marked, orphaned

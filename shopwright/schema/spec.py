@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from graphlib import TopologicalSorter
 
 from shopwright.functions.sql import quote
@@ -18,7 +19,10 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 @dataclass(frozen=True)
 class Column:
-    """A column. ``width`` bounds a string in code points; ``default`` is a SQL literal or NOW."""
+    """A column. ``default`` is a SQL literal or NOW.
+
+    ``width`` limits a string, in code points, and ``bounds`` a number, at both ends inclusively.
+    """
 
     name: str
     type: str = "bigint"
@@ -26,6 +30,7 @@ class Column:
     required: bool = False
     default: str | None = None
     comment: str | None = None
+    bounds: tuple[Decimal, Decimal] | None = None
 
     @property
     def is_number(self) -> bool:

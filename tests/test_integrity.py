@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from shopwright.operators.rules import broken_rules
 from shopwright.plans import integrity
 from shopwright.plans.integrity.table_checks import ValidationFailed
+from shopwright.runtime import inline_table
+from shopwright.schema.legacy import LEGACY
 from shopwright.sources.shop import open_undocumented
 from tests.support import bag, rows_of, stored
 
@@ -16,6 +19,21 @@ def test_validation_gives_a_verdict_and_can_stop_a_run(spark, empty, messy, targ
     assert rows_of(stored(spark, target, "verdict"), "verdict") == [("fail",)]
 
 
+@pytest.mark.parametrize(
+    ("rows", "broken"),
+    [
+        ([(1, "a", None), (64, "b", 1), (-1, "c", 64)], []),
+        ([(1, "a", None), (1, "b", 1)], [("primary_key", "cat_id", 1)]),
+        ([(1, "a", 2), (3, "b", 2)], [("foreign_key", "cat_pai", 2)]),
+        ([(1, None, 1)], [("not_null", "cat_nome", 1)]),
+    ],
+)
+def test_the_quick_proof_misses_no_kind_of_rule(spark, rows, broken):
+    model = LEGACY.only("categoria")
+    tables = {"categoria": inline_table(spark, rows, model["categoria"].schema)}
+    assert rows_of(broken_rules(tables, model).drop("table_name")) == broken
+
+
 def test_validation_counts_repeated_and_missing_keys(spark, shop):
     source = shop(categoria=[{"cat_id": key, "cat_pai": 1} for key in (1, 1, 1, None, None)])
     broken = integrity.validate_model(spark, source).where("violations > 0")

@@ -86,15 +86,29 @@ def test_migrated_tables_hold_the_repaired_rows(spark, migrated, name, columns,
         ),
         ("rejected/item_pedido", {2: ["produto_id: foreign_key"], 3: ["pedido_id: foreign_key"]}),
         ("deduplicated/avaliacao_produto", {2: []}),
+        ("deduplicated/pedido_cupom", {1: []}),
     ],
 )
 def test_rows_left_behind_are_kept_with_their_reasons(spark, migrated, name, expected):
     assert {row[0]: row.reasons for row in stored(spark, migrated, name).collect()} == expected
 
 
-def test_a_repeated_key_in_the_export_is_reported(spark, migrated):
-    broken = stored(spark, migrated, "violations").where("violations > 0")
-    assert rows_of(broken) == [("pedido_cupom", "primary_key", "pedido_id,cupom_id", 1)]
+def test_the_migrated_tables_break_no_rule(spark, migrated):
+    assert stored(spark, migrated, "violations").isEmpty()
+    assert ("pedido_cupom", 2, 1, 1, 0) in rows_of(stored(spark, migrated, "summary"))
+
+
+def test_a_repeated_value_rejects_and_a_repeated_id_can_fail_the_job(spark, shop, target):
+    source = shop(
+        tb_cliente=table("id_cliente email", (1, "a@example.com"), (2, "a@example.com")),
+        produto=table("id_produto sku", (1, "S"), (2, "S"), (3, "T"), (3, "U")),
+    )
+    with pytest.raises(ValidationFailed, match="primary_key"):
+        migration.migrate_model(spark, source, target, must_pass=True)
+    assert rows_of(stored(spark, target, "violations")) == [("produto", "primary_key", "id", 1)]
+    for name, reason in (("tb_cliente", "email: unique"), ("produto", "sku: unique")):
+        (rejected,) = stored(spark, target / "rejected", name).collect()
+        assert (rejected[0], rejected.reasons) == (2, [reason])
 
 
 def test_the_final_validation_catches_a_rule_that_triage_missed(spark, shop, monkeypatch):
