@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopwright.functions.sql import is_in, named
@@ -17,7 +17,7 @@ from shopwright.operators.stacking import (
     single_columns,
     value_counts,
 )
-from shopwright.schema.spec import INTEGER_TYPES
+from shopwright.schema.spec import INTEGER_TYPES, Column
 
 CODE_TYPES = (*INTEGER_TYPES, "string")
 
@@ -82,6 +82,28 @@ def profile(tables: Tables) -> DataFrame:
     )
 
 
+def extents(tables: Tables) -> dict[tuple[str, str], Row]:
+    """By table and column: ``filled`` rows, ``nulls``, a text's ``width``, a number's ``bounds``.
+
+    This takes one scan, and only a row per task is shuffled.
+    """
+
+    def measure(table: str, column: str, data_type: str) -> str:
+        name = quote(column)
+        text = name if data_type == "string" else "NULL"
+        number = name if Column(column, data_type).is_number else "int(NULL)"
+        return f"""struct({literal(table)} AS table_name, {literal(column)} AS column_name,
+            count({name}) AS filled, count_if({name} IS NULL) AS nulls,
+            max(char_length({text})) AS width,
+            array(string(min({number})), string(max({number}))) AS bounds)"""
+
+    measured = union_all(
+        frame.selectExpr(f"inline(array({', '.join(measure(table, *c) for c in frame.dtypes)}))")
+        for table, frame in tables.items()
+    )
+    return {(row.table_name, row.column_name): row for row in measured.collect()}
+
+
 def frequencies(tables: Tables) -> dict[str, dict[str, Frequencies]]:
     """Exact frequencies by table and column. One row per column is collected."""
     columns = single_columns(tables)

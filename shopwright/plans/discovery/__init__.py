@@ -1,7 +1,7 @@
 """Reverse engineering: recovering the structure of undocumented tables from their data.
 
 Unless a job says otherwise, it uses no declared key or type, and ``tables`` can name any Parquet
-tables in the source.
+tables in the source, also by pattern: ``*`` finds them all. A job warns of those it leaves out.
 """
 
 from shopwright.plans.discovery.catalog import extract_catalog

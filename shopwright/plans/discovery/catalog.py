@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import json
-import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.operators.dependencies import repetition
+from shopwright.operators.dependencies import repetition, unique_sets
 from shopwright.operators.inclusion import KeyUsage
-from shopwright.operators.profiling import profile
+from shopwright.operators.profiling import extents
 from shopwright.operators.stacking import ColumnSet, Tables, session_of, single_columns
 from shopwright.plans.discovery.relationships import MIN_COVERAGE_PCT, names_parent
 from shopwright.runtime import inline_table, run_together
-from shopwright.schema.documents import catalog_document, entity_diagram
 from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.schema.spec import Column, ForeignKey, Model, Table
+from shopwright.sources.catalogs import write_catalog
 from shopwright.sources.folder import Location, output_folder
-from shopwright.sources.shop import Source, open_undocumented
-
-log = logging.getLogger(__name__)
+from shopwright.sources.shop import Source, open_matching
 
 _COLUMNS = """table_name string, column_name string, position int, data_type string,
               has_nulls boolean, is_unique boolean, in_primary_key boolean, parent_table string"""
@@ -35,14 +32,12 @@ def extract_catalog(
 ) -> DataFrame:
     """Recover the columns, keys and relationships of tables, and return one row per column.
 
-    The same findings are written as ``catalog.json`` and, as a Mermaid diagram, ``diagram.mmd``.
+    The findings, with widths and ranges, are written as ``catalog.json``, and as a Mermaid diagram
+    in ``diagram.mmd``.
     """
     out = output_folder(spark, target, "catalog", source)
-    model = infer_model(open_undocumented(spark, source, tables))
-    document = catalog_document(model)
-    log.info("found %d relationships among %d tables", document["relationship_count"], len(model))
-    out.write_text("catalog.json", json.dumps(document, indent=2, ensure_ascii=False))
-    out.write_text("diagram.mmd", entity_diagram(model))
+    model = infer_model(open_matching(spark, source, tables))
+    write_catalog(out, model)
     rows = [
         (
             *(table.name, column.name, position, column.type),
@@ -57,18 +52,24 @@ def extract_catalog(
     return out.write_summary("columns", inline_table(spark, rows, _COLUMNS))
 
 
-def infer_model(frames: Tables) -> Model:
+def infer_model(frames: Tables, need_values: bool = False) -> Model:
     """The model that the data suggests, ready to be corrected by hand or validated against.
 
     The primary key is the first column if that is unique and has no nulls, else the first two if
-    they are so together.
+    they are so together. Text gets its greatest length as its width, and a number that is in no key
+    gets its extremes as its range. A column without values keeps any rule, but with
+    ``need_values`` it gets none.
     """
-    measured = profile(frames).selectExpr(
-        "table_name", "column_name", "null_count = 0", "null_count + distinct_count = row_count"
+    measured, unrepeated = run_together(
+        session_of(frames),
+        lambda: extents(frames),
+        lambda: unique_sets(frames, single_columns(frames, with_nulls=False)),
     )
-    columns = measured.collect()
-    filled = {(table, column) for table, column, no_nulls, _ in columns if no_nulls}
-    unique = {(table, column) for table, column, _, no_repeats in columns if no_repeats}
+    filled = {column for column, found in measured.items() if not found.nulls}
+    unique = {(column.table, column.name) for column in unrepeated}
+    if need_values:
+        unseen = {column for column, found in measured.items() if not found.filled}
+        filled, unique = filled - unseen, unique - unseen
     ids = dict({(name, frame.columns[0]) for name, frame in frames.items()} & filled & unique)
     pairs, links = run_together(
         session_of(frames),
@@ -77,10 +78,20 @@ def infer_model(frames: Tables) -> Model:
     )
 
     def table(name: str, types: dict[str, str]) -> Table:
+        key = (ids[name],) if name in ids else pairs.get(name, ())
+
+        def column(column_name: str) -> Column:
+            place = name, column_name
+            found = measured[place]
+            ranged = all(found.bounds) and column_name not in key and place not in links
+            bounds = tuple(map(Decimal, found.bounds)) if ranged else None
+            required = place in filled
+            return Column(column_name, types[column_name], found.width, required, bounds=bounds)
+
         return Table(
             name,
-            tuple(Column(c, kind, required=(name, c) in filled) for c, kind in types.items()),
-            primary_key=(ids[name],) if name in ids else pairs.get(name, ()),
+            tuple(map(column, types)),
+            primary_key=key,
             unique=tuple((c,) for c in types if (name, c) in unique),
             foreign_keys=tuple(ForeignKey(c, links[name, c]) for c in types if (name, c) in links),
         )

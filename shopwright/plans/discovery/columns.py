@@ -13,7 +13,7 @@ from shopwright.operators.sketches import distinct_estimates
 from shopwright.operators.stacking import set_names, single_columns
 from shopwright.operators.suggestions import Evidence, suggest_rules
 from shopwright.schema.legacy import EXPORTED_TABLES
-from shopwright.sources.shop import Source, open_undocumented
+from shopwright.sources.shop import Source, open_matching
 
 
 def table_row_counts(
@@ -26,7 +26,7 @@ def table_row_counts(
             "count(*) AS row_count",
             f"{len(frame.columns)} AS column_count",
         )
-        for name, frame in open_undocumented(spark, source, tables).items()
+        for name, frame in open_matching(spark, source, tables).items()
     )
 
 
@@ -37,7 +37,7 @@ def profile_columns(
 
     Numbers, times and text each have their own pair of extremes. Text compares by code point.
     """
-    return profile(open_undocumented(spark, source, tables))
+    return profile(open_matching(spark, source, tables))
 
 
 def approx_column_distincts(
@@ -47,7 +47,7 @@ def approx_column_distincts(
 
     It costs one scan and next to no shuffle. The standard error is below one percent.
     """
-    frames = open_undocumented(spark, source, tables)
+    frames = open_matching(spark, source, tables)
     columns = single_columns(frames, with_nulls=False)
     estimates = distinct_estimates(frames, columns)
     return set_names(frames, columns).join(estimates, "set_id", "left").selectExpr(
@@ -68,7 +68,7 @@ def discover_code_columns(
 
     Such columns are candidates for lookup tables, and their rare values are likely errors.
     """
-    return small_domains(open_undocumented(spark, source, tables), max_values)
+    return small_domains(open_matching(spark, source, tables), max_values)
 
 
 def suggest_constraints(
@@ -91,4 +91,4 @@ def suggest_constraints(
     code like any other, unless it is ``stray_ratio`` times rarer than the rarest code before it.
     """
     evidence = Evidence(min_support, min_unique_support, max_codes, stray_ratio)
-    return suggest_rules(open_undocumented(spark, source, tables), evidence)
+    return suggest_rules(open_matching(spark, source, tables), evidence)

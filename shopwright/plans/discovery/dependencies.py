@@ -13,7 +13,7 @@ from shopwright.operators.dependencies import (
     near_dependencies,
 )
 from shopwright.schema.legacy import EXPORTED_TABLES
-from shopwright.sources.shop import Source, open_undocumented
+from shopwright.sources.shop import Source, open_matching, open_undocumented
 
 # Dependencies that would put the legacy model's third normal form in doubt.
 SUSPECTED = (
@@ -37,7 +37,7 @@ def discover_keys(
     A set without any nulls is a primary key candidate. Sets that are unique by accident are listed
     too, since the data cannot tell them apart.
     """
-    return minimal_keys(open_undocumented(spark, source, tables))
+    return minimal_keys(open_matching(spark, source, tables))
 
 
 def check_dependencies(
@@ -69,4 +69,4 @@ def discover_dependencies(
     considered. A dependency may hold by chance where ``repeated_share`` is near 0, as few rows test
     it, or where ``majority_share`` is near 1, as the dependent hardly varies.
     """
-    return near_dependencies(open_undocumented(spark, source, tables), tolerance)
+    return near_dependencies(open_matching(spark, source, tables), tolerance)

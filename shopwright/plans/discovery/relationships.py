@@ -14,7 +14,7 @@ from shopwright.operators.sketches import coverage_estimates, heavy_hitters
 from shopwright.operators.stacking import ColumnSet, single_columns
 from shopwright.runtime import inline_table
 from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY
-from shopwright.sources.shop import Source, open_shop, open_undocumented
+from shopwright.sources.shop import Source, open_matching, open_shop
 
 # An export is not one consistent snapshot, so even a true foreign key has some orphans.
 MIN_COVERAGE_PCT = 90
@@ -42,7 +42,7 @@ def discover_foreign_keys(
     A key is a bigint column without nulls or repeats. Serial ids contain each other by accident,
     so these are candidates: ranked by matched values, then by whether the names agree.
     """
-    frames = open_undocumented(spark, source, tables)
+    frames = open_matching(spark, source, tables)
     columns = single_columns(frames, ["bigint"])
     best_first = "matched_values DESC, name_match DESC, parent_table, parent_column"
     return (

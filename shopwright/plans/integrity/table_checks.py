@@ -12,8 +12,9 @@ from shopwright.operators.frames import union_all
 from shopwright.schema.legacy import LEGACY, STOCK
 from shopwright.schema.normalized import STRICT
 from shopwright.schema.spec import Table
-from shopwright.sources.folder import Location, output_folder
-from shopwright.sources.shop import Source, as_exported, open_shop
+from shopwright.sources.catalogs import read_catalog
+from shopwright.sources.folder import Folder, Location, output_folder
+from shopwright.sources.shop import Source, as_exported, open_shop, open_undocumented
 
 log = logging.getLogger(__name__)
 
@@ -59,19 +60,34 @@ def check_coupon_kind(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def validate_model(
-    spark: SparkSession, source: Source, target: Location | None = None, must_pass: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    must_pass: bool = False,
+    catalog: Location | None = None,
 ) -> DataFrame:
     """Count the violations of every rule of the normalized model in the unrepaired legacy tables.
 
     Writes the counts as ``violations`` and an overall pass or fail as ``verdict``. With
-    ``must_pass``, a failing verdict also raises, so that a scheduled run can stop on it.
+    ``must_pass``, a failing verdict also raises, so that a scheduled run can stop on it. Given the
+    file of a ``catalog``, the job tests that one's tables and rules instead.
     """
     out = output_folder(spark, target, "validation", source)
-    shop = open_shop(spark, source)
-    counted = rules.count_violations(shop, as_exported(STRICT, shop))
+    if catalog is None:
+        shop = open_shop(spark, source)
+        counted = rules.count_violations(shop, as_exported(STRICT, shop))
+    else:
+        model = read_catalog(spark, catalog)
+        tables = open_undocumented(spark, source, model)
+        counted = rules.count_violations(tables, model, with_limits=True)
+    return write_verdict(out, counted, must_pass)
+
+
+def write_verdict(out: Folder, counted: DataFrame, must_pass: bool) -> DataFrame:
+    """Write the counted ``violations`` and the ``verdict`` on them, and return the former."""
     report = out.write_summary("violations", counted)
     verdict = report.selectExpr(
-        "IF(sum(violations) = 0, 'pass', 'fail') AS verdict",
+        "IF(sum(violations) > 0, 'fail', 'pass') AS verdict",
         "count(*) AS rules",
         "count_if(violations > 0) AS broken_rules",
     )

@@ -10,7 +10,9 @@ from shopwright.functions.money import TOTAL, mean, percent, ratio
 from shopwright.functions.sql import is_in, named, recode
 from shopwright.operators.skew import lookup
 from shopwright.plans import facts
+from shopwright.runtime import inline_table
 from shopwright.schema.codes import CANCELLED, ORDER_STATUSES, PAYMENT_METHODS
+from shopwright.schema.legacy import WAREHOUSES
 from shopwright.sources.shop import Source, open_shop
 
 
@@ -56,13 +58,24 @@ def coupon_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def critical_stock(
-    spark: SparkSession, source: Source, threshold: int = facts.CRITICAL_STOCK
+    spark: SparkSession,
+    source: Source,
+    threshold: int = facts.CRITICAL_STOCK,
+    name_warehouses: bool = False,
 ) -> DataFrame:
     """Product and warehouse pairs whose available minus reserved units are below a threshold.
 
     Each warehouse is judged on its own; stock elsewhere doesn't help. The lowest come first.
+    ``name_warehouses`` adds the ``warehouse``, which is null where the export doesn't name it.
     """
-    low = facts.stock_below(open_shop(spark, source), threshold)
+    shop = open_shop(spark, source)
+    low = facts.stock_below(shop, threshold)
+    if name_warehouses:
+        listed = WAREHOUSES.name in shop
+        names = shop[WAREHOUSES.name] if listed else inline_table(spark, [], WAREHOUSES.schema)
+        names = names.selectExpr("id_deposito AS warehouse_id", "nome AS warehouse")
+        named_low = lookup(low, names, "warehouse_id", spread_by="product_id")
+        low = named_low.select(*low.columns, "warehouse")
     return low.orderBy("net_stock", "product_id", "warehouse_id")
 
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from shopwright.schema.spec import Model, Table
+from collections import defaultdict
+from decimal import Decimal
+
+from shopwright.schema.spec import Check, Column, ForeignKey, Model, Table
 
 
 def catalog_document(model: Model) -> dict:
-    """Every table's columns, primary key, unique columns and foreign keys."""
+    """Every table's columns with their widths and ranges, its keys and its checks.
+
+    The ends of a range are text, so that no digit is lost.
+    """
 
     def entry(table: Table) -> dict:
         return {
@@ -15,9 +21,15 @@ def catalog_document(model: Model) -> dict:
                     "name": column.name,
                     "type": column.type,
                     "nullable": column.name not in table.required,
+                    "width": column.width,
+                    "range": column.bounds and [f"{bound:f}" for bound in column.bounds],
                 }
                 for column in table.columns
             ],
+            "checks": [
+                {"columns": list(check.columns), "condition": check.template}
+                for check in table.checks
+            ],
             "primary_key": list(table.primary_key),
             "unique_columns": [",".join(columns) for columns in table.unique],
             "foreign_keys": [
@@ -36,6 +48,28 @@ def catalog_document(model: Model) -> dict:
     }
 
 
+def catalog_model(document: dict) -> Model:
+    """The model that a catalog states. A catalog written by hand may leave out any rule."""
+
+    def column(entry: dict) -> Column:
+        bounds = tuple(Decimal(str(bound)) for bound in entry.get("range") or ()) or None
+        required = not entry.get("nullable", True)
+        return Column(entry["name"], entry["type"], entry.get("width"), required, bounds=bounds)
+
+    def table(name: str, entry: dict) -> Table:
+        rules = defaultdict(tuple, entry)
+        return Table(
+            name,
+            tuple(map(column, entry["columns"])),
+            tuple(rules["primary_key"]),
+            tuple(tuple(names.split(",")) for names in rules["unique_columns"]),
+            tuple(ForeignKey(key["column"], key["parent_table"]) for key in rules["foreign_keys"]),
+            tuple(Check(tuple(check["columns"]), check["condition"]) for check in rules["checks"]),
+        )
+
+    return Model(table(name, entry) for name, entry in document["tables"].items())
+
+
 def entity_diagram(model: Model) -> str:
     """Mermaid source in crow's foot notation.
 

@@ -6,6 +6,7 @@ import logging
 import os
 import re
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from secrets import randbelow
@@ -82,6 +83,18 @@ class Folder:
         entries = file_system.listStatus(path) if file_system.exists(path) else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def table_names(self) -> list[str]:
+        return [name.removesuffix(".parquet") for name in self.names() if name.endswith(".parquet")]
+
+    def read_text(self) -> str:
+        """The content of the small document at this path."""
+        file_system, path = self._resolve()
+        if file_system.getScheme() == "file":
+            # Editing a local file by hand leaves Hadoop's checksum of it behind.
+            file_system = file_system.getRawFileSystem()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

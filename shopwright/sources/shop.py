@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterable, Iterator, Mapping
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY, OPTIONAL_TABLES, R
 from shopwright.schema.spec import Model, Table
 from shopwright.sources.folder import Folder, Location, stored_columns
 
+log = logging.getLogger(__name__)
+
 Shop = Mapping[str, DataFrame]
 Source = Location | Shop
 
@@ -84,6 +88,27 @@ def open_undocumented(
     return run_each(spark, names, Folder(spark, os.fspath(source)).read)
 
 
+def list_tables(spark: SparkSession, source: Source) -> list[str]:
+    """The names of all tables that the source holds."""
+    if isinstance(source, Mapping):
+        return list(source)
+    return Folder(spark, os.fspath(source)).table_names()
+
+
+def open_matching(
+    spark: SparkSession, source: Source, patterns: Iterable[str]
+) -> dict[str, DataFrame]:
+    """The tables whose names match some patterns, such as ``*``. The others are logged."""
+    held, chosen = list_tables(spark, source), {}
+    for pattern in patterns:
+        if not (matching := [name for name in held if fnmatchcase(name, pattern)]):
+            raise FileNotFoundError(f"the source has no table {pattern}")
+        chosen |= dict.fromkeys(matching)
+    if others := [name for name in held if name not in chosen]:
+        log.warning("tables that are not examined: %s", ", ".join(others))
+    return open_undocumented(spark, source, chosen)
+
+
 def require_declared_schemas(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
     """Raise if a table lacks a declared column or has it with another type.
 

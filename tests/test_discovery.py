@@ -11,7 +11,7 @@ import pytest
 
 from shopwright.operators.sketches import coverage_estimates
 from shopwright.operators.stacking import ColumnSet
-from shopwright.plans import analytics, discovery
+from shopwright.plans import analytics, discovery, integrity
 from shopwright.runtime import inline_table
 from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY
 from tests.support import duckdb_over, rows_of
@@ -133,6 +133,28 @@ def test_the_catalog_recovers_the_declared_keys(spark, sample, target):
         assert links == [(key.column, key.parent) for key in declared.foreign_keys]
 
 
+def test_tables_that_nobody_named_are_found_or_warned_of(spark, shop, caplog):
+    source = shop()
+    spark.range(3).write.parquet(f"{source}/devolucao.parquet")
+    assert discovery.table_row_counts(spark, source).count() == 11
+    assert "devolucao" in caplog.text
+    assert ("devolucao", 3, 1) in rows_of(discovery.table_row_counts(spark, source, ["*"]))
+
+
+def test_a_recovered_catalog_has_widths_and_ranges_and_holds_for_its_tables(spark, parcels, target):
+    discovery.extract_catalog(spark, parcels, target, ["*"])
+    columns = json.loads((target / "catalog.json").read_text())["tables"]["parcels"]["columns"]
+    assert [(c["width"], c["range"]) for c in columns[:3]] == [
+        (None, None),
+        (None, ["0", "39"]),
+        (9, None),
+    ]
+    report = integrity.validate_model(
+        spark, parcels, must_pass=True, catalog=target / "catalog.json"
+    )
+    assert {"width", "range", "primary_key"} <= {row.kind for row in report.collect()}
+
+
 def values_of(connection, table: str, column: str) -> list:
     return [
         value

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shopwright.plans import analytics, reports
 from shopwright.sources.shop import SchemaMismatch
-from tests.support import bag, executed_plan, rows_of, stopped_at, stored, table, write_shop
+from tests.support import (
+    bag,
+    executed_plan,
+    rows_of,
+    stopped_at,
+    stored,
+    table,
+    write_shop,
+    write_table,
+)
 
 EXPECTED = {
     "monthly_revenue": "2024-01-01, 2, 94.99, 47.50",
@@ -180,3 +190,15 @@ def test_a_missing_column_is_not_reported_as_zero_revenue(spark, shop, target):
     with pytest.raises(SchemaMismatch, match="preco_unitario"):
         reports.publish_reports(spark, source, target)
     assert not (target / "manifest.parquet").exists()
+
+
+def test_warehouses_are_named_on_request_if_the_export_lists_them(spark, shop):
+    stock = table("produto_id deposito_id", (1, 1), (1, 2))
+    source = shop(produto=table("id_produto", (1,)), estoque_produto=stock)
+
+    def names() -> list[tuple]:
+        return rows_of(reports.critical_stock(spark, source, name_warehouses=True), "warehouse")
+
+    assert names() == [(None,), (None,)]
+    write_table(Path(source, "deposito.parquet"), "deposito", table("id_deposito nome", (1, "Sul")))
+    assert names() == [("Sul",), (None,)]
