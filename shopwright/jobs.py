@@ -13,6 +13,7 @@ from shopwright.plans import (
     analytics,
     audits,
     discovery,
+    exports,
     integrity,
     loading,
     migration,
@@ -29,6 +30,7 @@ _GROUPS = (
     audits,
     integrity,
     migration,
+    exports,
     reports,
     analytics,
     predictions,

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shopwright.functions.sql import is_in, named
+from shopwright.functions.sql import is_in, literal, named, quote
+from shopwright.operators.frames import union_all
 from shopwright.operators.sketches import distinct_estimates
 from shopwright.operators.stacking import (
     ColumnSet,

@@ -119,8 +119,8 @@ def _without_strays(counted: Counter, evidence: Evidence) -> list[str]:
 def _lookup_rules(tables: Tables, counts: _Counts, coded: list[ColumnSet]) -> DataFrame:
     """Coded columns with too many values to list should refer to a table of them."""
     rows = [
-        (c.table, "lookup", c.name, f"FOREIGN KEY ({quote(c.name)})", counts[c.table][c.name].filled)
-        for c in coded
+        (table, "lookup", name, f"FOREIGN KEY ({quote(name)})", counts[table][name].filled)
+        for table, name in ((column.table, column.name) for column in coded)
     ]
     schema = "table_name string, kind string, column_names string, rule string, checked_rows bigint"
     return inline_table(session_of(tables), rows, schema).selectExpr("*", "0L AS violations")

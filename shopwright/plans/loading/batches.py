@@ -25,7 +25,7 @@ from shopwright.plans.loading.labels import LABEL_COLUMNS
 from shopwright.plans.loading.rows import new_rows
 from shopwright.plans.loading.screening import parse_records, screen
 from shopwright.plans.storage.legacy_store import JOURNAL, open_store
-from shopwright.runtime import inline_table, materialize, run_each, run_parents_first, run_together
+from shopwright.runtime import inline_table, materialize, run_each, run_parents_first
 from shopwright.schema.legacy import LEGACY, RAW_FEED
 from shopwright.schema.spec import Table
 from shopwright.sources.feed import RECORD_TYPES

@@ -13,6 +13,7 @@ from shopwright.plans.migration.repairs import (
     extract_customer_status,
     standardize_names,
 )
+from shopwright.plans.migration.restructuring import merge_duplicate_customers, normalize_addresses
 
 __all__ = [
     "create_normalized_schema",
@@ -22,6 +23,8 @@ __all__ = [
     "dedupe_reviews",
     "backfill_orders",
     "add_payment_recorded_at",
+    "merge_duplicate_customers",
+    "normalize_addresses",
     "preview_rejections",
     "compare_revenue_after_migration",
     "compare_reports_after_migration",

@@ -3,6 +3,7 @@
 from shopwright.plans.storage.layouts import (
     sales_fact_table,
     write_facts_by_order,
+    write_facts_by_product,
     write_orders_by_month,
 )
 from shopwright.plans.storage.legacy_store import create_legacy_store
@@ -12,6 +13,7 @@ __all__ = [
     "create_legacy_store",
     "write_orders_by_month",
     "write_facts_by_order",
+    "write_facts_by_product",
     "sales_fact_table",
     "import_text_dump",
     "database_export",

@@ -14,14 +14,20 @@ from shopwright.functions.sql import literal, named, quote
 from shopwright.operators.frames import union_all
 from shopwright.operators.skew import lookup
 from shopwright.plans import facts
-from shopwright.runtime import run_each
-from shopwright.schema.legacy import LINES, ORDERS, PAYMENTS
+from shopwright.runtime import run_each, shuffle_partitions
+from shopwright.schema.legacy import LINES, ORDERS, PAYMENTS, REVIEWS, STOCK
 from shopwright.schema.spec import Table
 from shopwright.sources.folder import Location, output_folder
 from shopwright.sources.namespace import create_namespace
 from shopwright.sources.shop import Source, open_shop
 
 _ORDER_KEYS = {ORDERS: "id_pedido", LINES: "pedido_id", PAYMENTS: "pedido_id"}
+# The names of a product's row count and total in each table, and what is totalled.
+_PRODUCT_FIGURES = {
+    LINES: ("line_count", "units", "quantidade"),
+    REVIEWS: ("review_count", "rating_sum", "nota"),
+    STOCK: ("warehouse_count", "net_stock", facts.NET_STOCK),
+}
 _MIN_BUCKETS = 8
 _MAX_BUCKETS = 100_000
 _LINES_PER_BUCKET = 20_000_000
@@ -118,6 +124,32 @@ def write_facts_by_order(
     )
 
 
+def write_facts_by_product(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
+    """Store lines, reviews and stock in the order of their product id, and total each product's.
+
+    Files hold ranges of products, so a lookup of one skips the others by their statistics. Ranges
+    are cut by primary key too, which spreads a best seller over as many files as it fills.
+    """
+    shop = open_shop(spark, source)
+    out = output_folder(spark, target, "facts-by-product", source)
+
+    def write(table: Table) -> DataFrame:
+        layout = list(dict.fromkeys(("produto_id", *table.primary_key)))
+        ranges = shop[table.name].repartitionByRange(shuffle_partitions(spark), *layout)
+        written = out.write(table.name, ranges.sortWithinPartitions(*layout))
+        _, total_name, amount = _PRODUCT_FIGURES[table]
+        return written.selectExpr("produto_id AS product_id", f"bigint({amount}) AS {total_name}")
+
+    figures = {}
+    for count_name, total_name, _ in _PRODUCT_FIGURES.values():
+        figures[count_name] = f"count({total_name})"
+        figures[total_name] = f"coalesce(sum({total_name}), 0)"
+    rows = union_all(run_each(spark, _PRODUCT_FIGURES, write).values())
+    return rows.groupBy("product_id").agg(*named(**figures))
+
+
 def sales_fact_table(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:

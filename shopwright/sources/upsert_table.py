@@ -79,7 +79,7 @@ class UpsertTable:
         return span
 
     def _changed(self, since: int, step: int) -> DataFrame:
-        """The rows of the steps after ``since`` up to ``step``, from as few folders as there are."""
+        """The rows of the steps after ``since`` up to ``step``, from the fewest folders."""
         runs = []
         while step > since:
             span = self._span(step)

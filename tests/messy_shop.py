@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 from shopwright.schema.codes import ORDER_STATUSES, PAYMENT_METHODS
+from tests.support import EXPORTED_AGAIN
 
 TEXTS = [
     *(None, "", " ", "NULL", "\\N", "\\", "\\n", '"', '""', "a,b", ' say "hi" ', "tab\there"),
@@ -63,7 +64,7 @@ class _MessyShop:
         self.emails = self.random.sample([s.format(n) for n in range(40) for s in spellings], 50)
 
     def tables(self) -> dict[str, list[dict]]:
-        return {
+        first = {
             "tb_cliente": list(map(self._customer, self.customers, self.emails)),
             "endereco_cliente": list(map(self._address, self.addresses)),
             "categoria": self._category_tree(),
@@ -77,6 +78,16 @@ class _MessyShop:
             "pedido_cupom": self._coupon_uses(),
             "carga_bruta": self._feed(),
         }
+        return first | {f"{name}_v2": self._exported_again(first[name]) for name in EXPORTED_AGAIN}
+
+    def _exported_again(self, rows: list[dict]) -> list[dict]:
+        """The rows with some deleted, some inserted, and some holding values of other rows."""
+        key, *others = rows[-1]
+        later = rows[:1]
+        for row in rows[1 : len(rows) * 9 // 10]:
+            changed = self.random.sample(others, self._any([0, 0, 0, 0, 1, 2]))
+            later.append(row | {column: self._any(rows[1:])[column] for column in changed})
+        return later + [rows[0] | {key: new_id} for new_id in (MISSING_ID, 2**41)]
 
     def _ids(self, count: int) -> list[int]:
         return self.random.sample(

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.schema.spec import Column
+from shopwright.sources.exports import LATER_SUFFIX
 from shopwright.sources.folder import Folder
 from shopwright.sources.shop import DECLARED
 
-FILES = (*EXPORTED_TABLES, "carga_bruta")
+EXPORTED_AGAIN = ("tb_cliente", "endereco_cliente", "pedido", "item_pedido")
+FILES = (*EXPORTED_TABLES, "carga_bruta", *(name + LATER_SUFFIX for name in EXPORTED_AGAIN))
 ISSUED = datetime(2025, 9, 10, 8, 0)
 
 _ARROW_TYPES = {
@@ -57,7 +59,7 @@ def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
         c.name: pa.array(
             [_cell(row, c, place) for place, row in enumerate(rows)], _ARROW_TYPES[c.type]
         )
-        for c in DECLARED[name].columns
+        for c in DECLARED[name.removesuffix(LATER_SUFFIX)].columns
     }
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), path)

@@ -17,7 +17,16 @@ from shopwright.schema.legacy import CATEGORIES, LEGACY, ORDERS
 from shopwright.sources.embedded import embedded_database
 from shopwright.sources.jdbc import Database
 from shopwright.sources.shop import SchemaMismatch
-from tests.support import as_if_large, bag, executed_plan, rows_of, stopped_at, stored, table
+from tests.support import (
+    as_if_large,
+    bag,
+    executed_plan,
+    rows_of,
+    rows_read,
+    stopped_at,
+    stored,
+    table,
+)
 
 
 @pytest.mark.parametrize(
@@ -81,6 +90,17 @@ def test_bucketed_facts_join_without_a_shuffle_and_prune_lookups(spark, messy, e
         )
 
 
+def test_a_lookup_of_one_product_reads_a_fraction_of_each_table(spark, sample, empty, target):
+    storage.write_facts_by_product(spark, empty, target)
+    totals = storage.write_facts_by_product(spark, sample, target)
+    product = totals.where("line_count BETWEEN 1 AND 50").first().product_id
+    for name in ("item_pedido", "avaliacao_produto", "estoque_produto"):
+        written = stored(spark, target, name)
+        assert bag(written) == bag(stored(spark, sample, name))
+        one_product = written.where(f"produto_id = {product}")
+        assert rows_read(spark, one_product.collect) < written.count() / 3
+
+
 def test_a_number_of_buckets_that_spark_cannot_write_is_refused(spark, empty):
     with pytest.raises(ValueError, match="buckets"):
         storage.write_facts_by_order(spark, empty, buckets=100_001)

@@ -103,6 +103,8 @@ def test_lines_that_precede_their_order_count_once_it_is_stored(spark, tmp_path,
 def test_one_new_row_reads_a_fraction_of_a_large_state(spark, sample, tmp_path, target, job, names):
     source, large = tmp_path / "source", Path(sample).with_name("sf0.1")
     tables = [pq.read_table(large / f"{name}.parquet") for name in names]
+    if "pagamento" in names:
+        tables[-1] = tables[-1].filter(tables[-1]["aprovado"]).drop_null()
     for name, rows in zip(names, tables):
         (source / f"{name}.parquet").mkdir(parents=True)
         pq.write_table(rows[1:], source / f"{name}.parquet" / "bulk.parquet")
