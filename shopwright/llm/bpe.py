@@ -9,10 +9,8 @@ per trie position gives the encodings of all words, and words share the work on
 from __future__ import annotations
 
 import json
-import re
-from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from math import inf
 
 import pyarrow as pa
@@ -23,33 +21,41 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from shopwright.llm.arrays import offsets_of, spans
-from shopwright.llm.tasks import map_texts, ship_library
-from shopwright.llm.tokenizing import ChunkedEncoder, load_tokenizer
+from shopwright.llm.tasks import SLICE_BYTES, Batches, map_batches, ship_library, whole_text
+from shopwright.llm.tokenizing import encodes_by_word, load_tokenizer, pack_ids, word_encoder
 
 # The last byte of a word is a symbol of its own, spelled this far above the byte's character.
 _FINAL_SHIFT = 0x200
-_WORD_END = ""
-_REMEMBERED_PAIRS = 1 << 18
-# Large slices put more words with common prefixes into one trie.
-_SLICE_BYTES = 8 << 20
+_REMEMBERED_PAIRS = 1 << 19
 _DECODED_AT_ONCE = 1 << 20
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, definition: str, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, as the ``tokenizers`` library would give them.
 
     ``definition`` is the JSON of a byte-level BPE tokenizer. No special tokens are added, but those
-    spelled out in a text get their ids. A null or empty text has no ids. Nothing is shuffled: each
-    task builds tries of the distinct words that it meets.
+    spelled out in a text get their ids. A null or empty text has no ids. ``packed`` ids come as the
+    bytes of little-endian 32-bit integers, and ``decode`` adds their :func:`decoded` text.
+
+    Nothing is shuffled: each task builds tries of the distinct words that it meets.
     """
     merges = Merges(definition)
 
-    def prepare() -> ChunkedEncoder:
+    def encode_batches(batches: Batches) -> Batches:
         tokenizer = load_tokenizer(definition)
-        return ChunkedEncoder(tokenizer, TrieEncoder(tokenizer, merges))
+        encode, decoder = word_encoder(tokenizer, TrieEncoder(merges)), _Decoder(tokenizer)
+        for batch in batches:
+            for span in spans(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+                ids = encode(batch["text"][span])
+                rows = batch[span].select(["doc_id"])
+                rows = rows.append_column("token_ids", pack_ids(ids) if packed else ids)
+                yield rows.append_column("decoded", decoder(ids)) if decode else rows
 
-    token_ids = map_texts("text", prepare, "array<int>", _SLICE_BYTES)
-    return docs.select("doc_id", token_ids.alias("token_ids"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    schema = f"doc_id long, token_ids {'binary' if packed else 'array<int>'}"
+    return map_batches(texts, encode_batches, f"{schema}, decoded string" if decode else schema)
 
 
 def decoded(token_ids: Column | str, definition: str) -> Column:
@@ -60,20 +66,10 @@ def decoded(token_ids: Column | str, definition: str) -> Column:
     ship_library(SparkSession.active())
 
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(definition)
-        highest = max(tokenizer.get_vocab().values())
-        spellings = pa.array(map(tokenizer.id_to_token, range(highest + 1)), pa.string())
+        decoder = _Decoder(load_tokenizer(definition))
         for lists in arrays:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for span in spans(lengths, _DECODED_AT_ONCE):
-                ids = lists[span].flatten().fill_null(-1).to_numpy()
-                known = (ids >= 0) & (ids <= highest)
-                offsets = offsets_of(known)[offsets_of(lengths[span])]
-                tokens = pa.ListArray.from_arrays(offsets, spellings.take(ids[known]))
-                if tokenizer.decoder is None:
-                    yield pc.binary_join(tokens, " ")
-                else:
-                    yield pa.array(map(tokenizer.decoder.decode, tokens.to_pylist()), pa.string())
+            yield from (decoder(lists[span]) for span in spans(lengths, _DECODED_AT_ONCE))
 
     return F.arrow_udf(decode, "string")(token_ids)
 
@@ -82,12 +78,12 @@ class Merges:
     """The merge rules of a byte-level BPE model, and the tokens that an encoding can end in."""
 
     def __init__(self, definition: str) -> None:
-        settings = json.loads(definition)
-        model = settings["model"]
+        model = json.loads(definition)["model"]
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-        byte_level = '"ByteLevel"' in json.dumps(settings["pre_tokenizer"])
-        if model["type"] != "BPE" or not byte_level or any(map(model.get, options)):
-            raise ValueError(f"the tokenizer must be a byte-level BPE without {', '.join(options)}")
+        if model["type"] != "BPE" or any(map(model.get, options)):
+            raise ValueError(f"the model must be a BPE without {', '.join(options)}")
+        if not encodes_by_word(load_tokenizer(definition)):
+            raise ValueError("the tokenizer must be byte-level and match added tokens as written")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self._final_shift = _FINAL_SHIFT if suffix else 0
         self._ranks: dict[tuple[int, int], int] = {}
@@ -130,69 +126,71 @@ class Merges:
         return False
 
 
+class Trie:
+    """A trie of distinct words, as its branches in depth-first order.
+
+    Words are inserted in ascending order. Each follows the path of the one before down to some
+    depth, and adds one branch there, which holds the rest of its symbols and ends in its node.
+    """
+
+    def __init__(self, words: Iterable[str]) -> None:
+        self.branches: list[tuple[int, str]] = []
+        self._path = ""
+        for word in sorted(words):
+            self._insert(word)
+
+    def _insert(self, word: str) -> None:
+        depth = 0
+        for on_path, symbol in zip(self._path, word):
+            if on_path != symbol:
+                break
+            depth += 1
+        self.branches.append((depth, word))
+        self._path = word
+
+
 class TrieEncoder:
-    """Encodes strings. The tokenizer only normalizes them and cuts them into words."""
-
-    def __init__(self, tokenizer: Tokenizer, merges: Merges) -> None:
-        added = tokenizer.get_added_tokens_decoder()
-        for token in added.values():
-            normalized = token.normalized and tokenizer.normalizer is not None
-            if normalized or token.lstrip or token.rstrip or token.single_word:
-                raise ValueError(f"the added token {token.content} must match as it is written")
-        self._added = {token.content: token_id for token_id, token in added.items()}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._cut = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spell = merges.spell
-        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(merges.stay_apart)
-        self._start = _Ending.of_nothing(merges.tokens)
-
-    def __call__(self, strings: list[str]) -> list[bytes]:
-        pieces = [self._pieces(string) for string in strings]
-        words = dict.fromkeys(piece for row in pieces for piece in row if isinstance(piece, str))
-        packed = {token: array("i", [token]).tobytes() for token in self._added.values()}
-        packed.update(self._walk(_trie(words)))
-        return [b"".join([packed[piece] for piece in row]) for row in pieces]
-
-    def _pieces(self, string: str) -> list[str | int]:
-        """The spelled words of the string, and the ids of added tokens between them."""
-        pieces = []
-        for part in self._around_added.split(string):
-            if part in self._added:
-                pieces.append(self._added[part])
-            else:
-                pieces += [self._spell(word) for word, _ in self._cut(self._normalize(part))]
-        return pieces
+    """Gives the ids of distinct words, visiting each node of their trie once."""
+
+    def __init__(self, merges: Merges) -> None:
+        self._merges = merges
+        self._root = _Ending.of_nothing(merges.tokens)
+        self._may_follow: dict[int, dict[int, bool]] = defaultdict(dict)
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        if sum(map(len, self._may_follow.values())) > _REMEMBERED_PAIRS:
+            self._may_follow.clear()
+        spelled = list(map(self._merges.spell, words))
+        encodings = dict(self._walk(Trie(spelled)))
+        return [encodings[word] for word in spelled]
 
-    def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
-        """Every word of the trie with its packed ids.
+    def _walk(self, trie: Trie) -> Iterator[tuple[str, list[int]]]:
+        """Every word of the trie with its ids.
 
-        For the prefix of each length on the current path, ``last`` holds its last token and
-        ``starts`` the length of the prefix before that token.
+        ``path`` has a state for each node from the root down: its ending, its last token, and the
+        state of the node before that token.
         """
-        stay_apart, last, starts = self._stay_apart, [-1], [0]
-        pending = [("", trie, 0, self._start)]
-        while pending:
-            label, node, depth, ending = pending.pop()
-            del last[depth + 1 :], starts[depth + 1 :]
-            for symbol in label:
-                depth += 1
+        may_follow, path = self._may_follow, [(self._root, None, None)]
+        for depth, word in trie.branches:
+            del path[depth + 1 :]
+            ending = path[-1][0]
+            for symbol in word[depth:]:
                 ending = ending[symbol]
                 for length, token in ending.tokens:
-                    if length == depth or stay_apart(last[depth - length], token):
+                    before = path[-length]
+                    if (left := before[1]) is None:
                         break
-                last.append(token)
-                starts.append(depth - length)
-            for symbol, branch in node.items():
-                if symbol != _WORD_END:
-                    pending.append((*branch, depth, ending))
-                    continue
-                ids, place = [], depth
-                while place:
-                    ids.append(last[place])
-                    place = starts[place]
-                yield branch, array("i", ids[::-1]).tobytes()
+                    if (fits := may_follow[token].get(left)) is None:
+                        fits = may_follow[token][left] = self._merges.stay_apart(left, token)
+                    if fits:
+                        break
+                path.append((ending, token, before))
+
+            ids, (_, token, before) = [], path[-1]
+            while before:
+                ids.append(token)
+                _, token, before = before
+            yield word, ids[::-1]
 
 
 class _Ending(dict):
@@ -223,22 +221,18 @@ class _Ending(dict):
         return self.setdefault(symbol, self._endings[text])
 
 
-def _trie(words: Iterable[str]) -> dict:
-    """A radix trie. A node maps an edge's first symbol to the edge's label and the node below."""
-    root: dict = {}
-    for word in words:
-        node, depth = root, 0
-        while depth < len(word):
-            symbol = word[depth]
-            if symbol not in node:
-                node[symbol] = word[depth:], {}
-            label, below = node[symbol]
-            if not word.startswith(label, depth):
-                shared = 1
-                while word.startswith(label[shared], depth + shared):
-                    shared += 1
-                node[symbol] = label[:shared], {label[shared]: (label[shared:], below)}
-                label, below = node[symbol]
-            node, depth = below, depth + len(label)
-        node[_WORD_END] = word
-    return root
+class _Decoder:
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        highest = max(tokenizer.get_vocab().values())
+        self._spellings = pa.array(map(tokenizer.id_to_token, range(highest + 1)), pa.string())
+        self._decoder = tokenizer.decoder
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        if not (known := (ids >= 0) & (ids < len(self._spellings))).all():
+            ids, offsets = ids[known], offsets_of(known)[offsets]
+        tokens = pa.ListArray.from_arrays(offsets, self._spellings.take(ids))
+        if self._decoder is None:
+            return pc.binary_join(tokens, " ")
+        return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())

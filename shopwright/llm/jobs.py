@@ -151,12 +151,12 @@ def encode_and_decode(
     spark: SparkSession, source: Location, tokenizer: str | None = None
 ) -> DataFrame:
     """Encode every document with byte-pair encoding, decode it again, and digest both."""
-    definition = read_definition(tokenizer)
-    return bpe.encode_documents(read_table(spark, source, "documents"), definition).select(
+    docs, definition = read_table(spark, source, "documents"), read_definition(tokenizer)
+    return bpe.encode_documents(docs, definition, packed=True, decode=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", definition), 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -122,7 +122,7 @@ def read_shuffled(spark: SparkSession, source: Location, seed: int) -> DataFrame
 def _write_shard(uri: str, definition: str, end: np.ndarray, batches: Batches) -> Batches:
     if (first := next(batches, None)) is None:
         return
-    encode = library_encoder(definition)
+    encode = library_encoder(load_tokenizer(definition))
     shard = f"shard-{TaskContext.get().partitionId():08d}"
     n_records = n_tokens = offset = 0
     with create_file(f"{uri}/{shard}.idx") as index, create_file(f"{uri}/{shard}.rec") as records:

@@ -1,33 +1,43 @@
-"""What the token operators share: tokenizer files, and encoding each distinct chunk only once."""
+"""What the token operators share: tokenizer files, and encoding each distinct word only once.
+
+A text is cut at white space into chunks, and a chunk into the words that the tokenizer's model
+encodes one by one. Both repeat so often that a task remembers the ids of those it has met.
+"""
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
-from collections.abc import Callable
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shopwright.llm.arrays import offsets_of, spans
+from shopwright.llm.arrays import offsets_of
+from shopwright.llm.tasks import TextFunction
 from shopwright.llm.words import split_words
 from shopwright.sources.folder import Location
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+ID_LISTS = pa.list_(pa.int32())
 
-# Gives the ids of each string, packed as native 32-bit integers.
-Encode = Callable[[list[str]], list[bytes]]
+# Gives the ids of each of some distinct words, which are spelled in the byte-level alphabet.
+EncodeWords = Callable[[list[str]], Iterable[list[int]]]
 
-_REMEMBERED_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 140
-_ENCODED_AT_ONCE = 100_000
-_CHUNKS_PER_STRING = 100
-_MARKER = "\x01"
+_REMEMBERED_BYTES = 32 << 20
+_CHUNKS_PER_CALL = 200
+# An added token stands among words as its id after this character, which no byte is spelled as.
+_ADDED = "\0"
+# Printable Latin characters, whose classes are the same in every Unicode version.
+_PLAIN_CHUNK = r"^[!-~\x{A1}-\x{24F}]+$"
 
 
 def read_definition(path: Location | None = None) -> str:
@@ -47,81 +57,143 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def library_encoder(definition: str) -> ChunkedEncoder:
+def encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer is byte-level, and finds its added tokens just as they are written."""
+    normalizes = tokenizer.normalizer is not None
+    return _cutting_steps(tokenizer)[-1].get("type") == "ByteLevel" and not any(
+        token.lstrip or token.rstrip or token.single_word or (token.normalized and normalizes)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+
+
+def word_encoder(tokenizer: Tokenizer, encode_words: EncodeWords) -> TextFunction:
+    """Turns texts into lists of ids. The tokenizer only normalizes them and cuts out the words."""
+
+    def encode(words: pa.Array) -> pa.Array:
+        listed = words.to_pylist()
+        encoded = iter(encode_words([word for word in listed if word[0] != _ADDED]))
+        ids = ([int(word[1:])] if word[0] == _ADDED else next(encoded) for word in listed)
+        return pa.array(ids, ID_LISTS)
+
+    cut, by_word = _Cutter(tokenizer), _Remembering(encode)
+
+    def by_cutting(texts: pa.Array) -> pa.Array:
+        return by_word(cut(texts))
+
+    return _Remembering(by_cutting) if cut.ignores_white_space() else by_cutting
+
+
+def library_encoder(tokenizer: Tokenizer) -> TextFunction:
     """Encodes texts with the ``tokenizers`` library, adding no special tokens."""
-    tokenizer = load_tokenizer(definition)
+    tokenize = tokenizer.model.tokenize
 
-    def encode(strings: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def encode_words(words: list[str]) -> Iterable[list[int]]:
+        return ([token.id for token in tokenize(word)] for word in words)
 
-    return ChunkedEncoder(tokenizer, encode)
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array((encoding.ids for encoding in encodings), ID_LISTS)
 
+    return word_encoder(tokenizer, encode_words) if encodes_by_word(tokenizer) else encode_texts
 
-class ChunkedEncoder:
-    """Turns arrays of texts into arrays of id lists.
 
-    Where the tokenizer cuts at white space and drops it, a text's ids are those of its chunks in a
-    row, and only chunks that were not seen lately are encoded. Other tokenizers get whole texts.
-    """
+def pack_ids(lists: pa.Array) -> pa.Array:
+    """Each list of ids as the bytes of little-endian unsigned 32-bit integers."""
+    offsets = 4 * offsets_of(pc.list_value_length(lists).to_numpy())
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+
 
-    def __init__(self, tokenizer: Tokenizer, encode: Encode) -> None:
+class _Remembering:
+    """Joins the ids of the parts between a text's white space, encoding only those that are new."""
+
+    def __init__(self, encode: TextFunction) -> None:
         self._encode = encode
-        self._by_chunk = _drops_white_space(tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_chunk:
-            packed = pa.array(self._encode_all(texts.to_pylist()), pa.large_binary())
-            return _id_lists(packed, np.arange(len(texts) + 1))
-        words = split_words(texts)
-        packed = pa.array(self._recall(words.distinct.to_pylist()), pa.large_binary())
-        return _id_lists(packed.take(words.ids), words.offsets)
-
-    def _recall(self, chunks: list[str]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = sorted(chunk for chunk in chunks if chunk not in known)
-        packed = self._encode_chunks(new)
-        known.update(zip(new, packed))
-        self._known_bytes += len(new) * _BYTES_PER_ENTRY + sum(map(len, new + packed))
-        return [known[chunk] for chunk in chunks]
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Encode many chunks per string, which is faster, and cut the ids at a marker between them.
-
-        If a chunk holds the marker itself, the chunks of that string are encoded one by one.
-        """
-        groups = list(batched(chunks, _CHUNKS_PER_STRING))
-        strings = [f" {_MARKER} ".join(group) for group in groups]
-        marker, *encoded = self._encode_all([_MARKER, *strings])
-        packed = []
-        for group, ids in zip(groups, encoded):
-            clear = len(re.findall(b"(?=%s)" % re.escape(marker), ids)) == len(group) - 1
-            packed += ids.split(marker) if clear else self._encode(list(group))
-        return packed
-
-    def _encode_all(self, strings: list[str]) -> list[bytes]:
-        parts = spans(np.fromiter(map(len, strings), np.int64), _ENCODED_AT_ONCE)
-        return [ids for part in parts for ids in self._encode(strings[part])]
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    def pieces(text: str) -> list[str]:
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    if tokenizer.pre_tokenizer is None:
-        return False
-    probe = " a b  1\t2\n.\v,\f'\rs "
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    separately = [piece for chunk in probe.split() for piece in pieces(chunk)]
-    return pieces(probe) == separately and all(token.split() == [token] for token in added)
-
-
-def _id_lists(packed: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    """One list of ids for each run of packed strings between two offsets."""
-    ends = offsets_of(pc.binary_length(packed).to_numpy() // 4)
-    ids = np.frombuffer(packed.buffers()[2], np.int32, ends[-1])
-    return pa.ListArray.from_arrays(ends[offsets], ids)
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if self._parts.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._parts, self._ids = self._parts[:0], self._ids[:0]
+        parts = split_words(texts.cast(pa.string()))
+        wanted = pc.index_in(self._parts, parts.distinct).fill_null(-1).to_numpy()
+        places = np.full(len(parts.distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        if len(new := parts.distinct.filter(places < 0)):
+            places[places < 0] = len(self._parts) + np.arange(len(new))
+            self._parts = pa.concat_arrays([self._parts, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        ids = self._ids.take(places).take(parts.ids)
+        return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
+class _Cutter:
+    """Normalizes texts and gives each as its words and added tokens, with spaces between them.
+
+    The library's pre-tokenizer is slow. So where it just keeps the matches of a pattern, that
+    pattern is applied here to plain chunks.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        added = tokenizer.get_added_tokens_decoder()
+        self._added = {token.content: f"{_ADDED}{number}" for number, token in added.items()}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        match _cutting_steps(tokenizer):
+            case [
+                {"pattern": {"Regex": kept}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ] if self.ignores_white_space():
+                self._find_words = regex.compile(kept).findall
+            case _:
+                self._find_words = None
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(texts, _PLAIN_CHUNK)
+        plain = pc.and_(plain, self._find_words is not None)
+        for token in self._added:
+            plain = pc.and_not(plain, pc.match_substring(texts, token))
+        groups = batched(texts.filter(plain).to_pylist(), _CHUNKS_PER_CALL)
+        quick = [words for chunks in groups for words in self._cut_plain(chunks)]
+        others = [self._cut(text) for text in texts.filter(pc.invert(plain)).to_pylist()]
+        texts = pc.replace_with_mask(texts, plain, pa.array(quick, texts.type))
+        return pc.replace_with_mask(texts, pc.invert(plain), pa.array(others, texts.type))
+
+    def ignores_white_space(self) -> bool:
+        """Whether a text's words are those of its chunks in a row."""
+        probe = " ".join([" a b  1\t2\n.\v,\f'\rs", *self._added, ""])
+        return self._cut(probe) == " ".join(map(self._cut, probe.split()))
+
+    def _cut(self, text: str) -> str:
+        words = []
+        for part in self._around_added.split(text):
+            if part in self._added:
+                words.append(self._added[part])
+            else:
+                words += [word for word, _ in self._pre_tokenize(self._normalize(part))]
+        return " ".join(words)
+
+    def _cut_plain(self, chunks: Iterable[str]) -> list[str]:
+        normalized = self._normalize(" ".join(chunks)).split(" ")
+        lines = "\n".join(map(" ".join, map(self._find_words, normalized)))
+        return charmap_decode(lines.encode(), "strict", _BYTE_SPELLINGS)[0].split("\n")
+
+
+def _cutting_steps(tokenizer: Tokenizer) -> list[dict]:
+    step = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
+    return step.get("pretokenizers", [step])
+
+
+def _byte_spellings() -> str:
+    """Each byte's character in the byte-level alphabet, but with ASCII white space left as it is.
+
+    Printable bytes stand for themselves, and the others take the characters from U+0100 in turn.
+    """
+    alphabet = set(ByteLevel.alphabet())
+    spare = iter(sorted(character for character in alphabet if ord(character) > 255))
+    spellings = [chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256)]
+    return "".join(chr(byte) if byte in b" \n" else spellings[byte] for byte in range(256))
+
+
+_BYTE_SPELLINGS = _byte_spellings()

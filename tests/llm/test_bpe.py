@@ -11,14 +11,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from shopwright.llm import jobs
-from shopwright.llm.bpe import Merges, TrieEncoder, decoded, encode_documents
+from shopwright.llm.bpe import Merges, Trie, TrieEncoder, decoded, encode_documents
 from shopwright.llm.tokenizing import (
-    ChunkedEncoder,
     library_encoder,
     load_tokenizer,
     read_definition,
+    word_encoder,
 )
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import bag, rows_of
@@ -33,8 +35,8 @@ TEXTS = st.text() | st.lists(FRAGMENTS, max_size=40).map("".join)
 def encoders(request):
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
     tokenizer = load_tokenizer(definition)
-    by_trie = ChunkedEncoder(tokenizer, TrieEncoder(tokenizer, Merges(definition)))
-    return tokenizer, by_trie, library_encoder(definition)
+    by_trie = word_encoder(tokenizer, TrieEncoder(Merges(definition)))
+    return tokenizer, by_trie, library_encoder(tokenizer)
 
 
 @settings(deadline=None, max_examples=300)
@@ -47,9 +49,27 @@ def test_encoders_give_the_ids_of_the_library(encoders, texts):
         assert encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_a_full_memory_of_chunks_starts_afresh(monkeypatch, definition, tokenizer):
+def test_every_latin_character_is_cut_as_the_library_cuts_it(encoders):
+    tokenizer, *ours = encoders
+    texts = [f"a{c}b {c}{c} '{c} 1{c}2 !{c}'s" for c in map(chr, range(0x260))]
+    for encode in ours:
+        assert encode(pa.array(texts)).to_pylist() == [tokenizer.encode(t).ids for t in texts]
+
+
+def test_a_trie_holds_each_prefix_once():
+    trie = Trie(["tea", "ten", "t", "inn", "tent", "to"])
+    nodes = [word[: end + 1] for depth, word in trie.branches for end in range(depth, len(word))]
+    assert nodes == ["i", "in", "inn", "t", "te", "tea", "ten", "tent", "to"]
+
+
+def test_other_kinds_of_tokenizer_are_left_to_the_library():
+    tokenizer = Tokenizer(WordLevel({"?": 0, "two words": 1}, unk_token="?"))
+    assert library_encoder(tokenizer)(pa.array(["two words", "two"])).to_pylist() == [[1], [0]]
+
+
+def test_a_full_memory_of_chunks_starts_afresh(monkeypatch, tokenizer):
     monkeypatch.setattr("shopwright.llm.tokenizing._REMEMBERED_BYTES", 1)
-    encode = library_encoder(definition)
+    encode = library_encoder(tokenizer)
     for text in ("first words", "more words"):
         assert encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
 
