@@ -8,9 +8,8 @@ in the first stage, repeated rows in the third, and no rows give no rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopwright.llm.bpe import decoded, encode_documents
+from shopwright.llm.bpe import encode_documents
 from shopwright.llm.corpus import held_out, read_table, training_labels
 from shopwright.llm.decontamination import drop_contaminated
 from shopwright.llm.language import train_language_model
@@ -44,12 +43,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the digest of the text that they decode to."""
-    definition = read_definition()
-    return encode_documents(docs, definition).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(decoded("token_ids", definition), 256),
-        }
+    return encode_documents(docs, read_definition(), decode=True).selectExpr(
+        "doc_id",
+        "token_ids",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
