@@ -2,32 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-from shopwright.llm.arrays import offsets_of
-from shopwright.llm.tasks import ship_library
-
 # The 32 digits as Spark's ``conv`` writes them, and as RFC 4648 does.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers; no bytes for a null list."""
-    ship_library(SparkSession.active())
-
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets = 4 * offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        content = lists.flatten().to_numpy().astype("<i4", copy=False)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
-
-    return F.arrow_udf(pack, "binary")(token_ids)
-
-
 def base32_sha1(expression: str) -> str:
     """The SHA-1 in upper-case base 32, as web archives state it. Ten hex digits make eight."""
     groups = f"regexp_extract_all(sha1({expression}), '.{{10}}', 0)"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import named
 from shopwright.llm import bpe, decontamination, licenses, simhash, token_records, warc
 from shopwright.llm.corpus import held_out, read_table, training_labels
-from shopwright.llm.digests import base32_sha1, packed_ids
+from shopwright.llm.digests import base32_sha1
 from shopwright.llm.embedding_shards import SearchSettings
 from shopwright.llm.embeddings import embedding_groups
 from shopwright.llm.language import train_language_model
@@ -173,11 +173,8 @@ def export_token_records(
     """
     docs, definition = read_table(spark, source, "documents"), read_definition(tokenizer)
     folder = token_records.write_token_records(docs, definition, end_id, target)
-    return token_records.read_token_records(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(packed_ids("token_ids")).alias("ids_crc32"),
+    return token_records.read_token_records(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 

@@ -17,7 +17,7 @@ import io
 import os
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, chain, groupby
 from typing import BinaryIO
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shopwright.llm.arrays import offsets_of
 from shopwright.llm.files import create_file, new_folder, open_file
 from shopwright.llm.tasks import Batches, map_batches, rows_of, runs, text_slices, whole_text
-from shopwright.llm.tokenizing import library_encoder, load_tokenizer
+from shopwright.llm.tokenizing import library_encoder, load_tokenizer, pack_ids
 from shopwright.runtime import inline_table
 from shopwright.sources.folder import Folder, Location
 
@@ -44,7 +44,6 @@ _MASK_DELTA = 0xA282EAD8
 _SHARDS = "shard string, n_records long, n_tokens long"
 _MANIFEST = f"{_SHARDS}, start long"
 _ENTRIES = "shard string, offset long, start long"
-_SEQUENCES = "doc_id long, start long, token_ids array<int>"
 _IDS_PER_BATCH = 1 << 20
 _ENTRIES_PER_BATCH = 1 << 16
 
@@ -80,10 +79,11 @@ def write_token_records(
     return folder.path
 
 
-def read_token_records(spark: SparkSession, source: Location) -> DataFrame:
+def read_token_records(spark: SparkSession, source: Location, packed: bool = False) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``start``, the number of ids before it, of every record.
 
-    Each task reads one shard from front to back. Damage raises :class:`CorruptRecord`.
+    ``packed`` ids come as the bytes of little-endian 32-bit integers. Each task reads one shard
+    from front to back. Damage raises :class:`CorruptRecord`.
     """
     uri, shards = _open_manifest(spark, source)
 
@@ -96,10 +96,12 @@ def read_token_records(spark: SparkSession, source: Location) -> DataFrame:
                     yield doc_id, start, ids
                     start += len(ids)
 
-    return map_batches(shards, lambda batches: _as_batches(records(batches)), _SEQUENCES)
+    return _sequences(shards, records, packed)
 
 
-def read_shuffled(spark: SparkSession, source: Location, seed: int) -> DataFrame:
+def read_shuffled(
+    spark: SparkSession, source: Location, seed: int, packed: bool = False
+) -> DataFrame:
     """The rows of :func:`read_token_records`, in a random order that ``seed`` fixes.
 
     Only index entries are shuffled. Tasks then seek to each record.
@@ -116,7 +118,7 @@ def read_shuffled(spark: SparkSession, source: Location, seed: int) -> DataFrame
 
     index = map_batches(shards, partial(_read_indexes, uri), _ENTRIES)
     shuffled = index.orderBy(F.xxhash64(F.lit(seed), "start"))
-    return map_batches(shuffled, lambda batches: _as_batches(records(batches)), _SEQUENCES)
+    return _sequences(shuffled, records, packed)
 
 
 def _write_shard(uri: str, definition: str, end: np.ndarray, batches: Batches) -> Batches:
@@ -179,11 +181,16 @@ def _open_manifest(spark: SparkSession, source: Location) -> tuple[str, DataFram
     return folder.uri, shards.repartition(max(shards.count(), 1))
 
 
-def _as_batches(records: Iterable[Record]) -> Batches:
-    for run in runs(records, lambda record: len(record[2]), _IDS_PER_BATCH):
-        doc_ids, starts, sequences = zip(*run)
-        offsets = offsets_of([len(ids) for ids in sequences])
-        token_ids = pa.ListArray.from_arrays(offsets, np.concatenate(sequences).astype(np.int32))
-        yield pa.record_batch(
-            {"doc_id": pa.array(doc_ids, pa.int64()), "start": starts, "token_ids": token_ids}
-        )
+def _sequences(
+    places: DataFrame, records: Callable[[Batches], Iterator[Record]], packed: bool
+) -> DataFrame:
+    def read(batches: Batches) -> Batches:
+        for run in runs(records(batches), lambda record: len(record[2]), _IDS_PER_BATCH):
+            doc_ids, starts, sequences = zip(*run)
+            offsets = offsets_of([len(ids) for ids in sequences])
+            ids = pa.ListArray.from_arrays(offsets, np.concatenate(sequences).astype(np.int32))
+            columns = pa.array(doc_ids, pa.int64()), starts, pack_ids(ids) if packed else ids
+            yield pa.record_batch(list(columns), ["doc_id", "start", "token_ids"])
+
+    id_type = "binary" if packed else "array<int>"
+    return map_batches(places, read, f"doc_id long, start long, token_ids {id_type}")
