@@ -36,7 +36,7 @@ def usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` of the candidates, which have distinct ids, each with its whole ``text``.
+    """At most ``max_rows`` of the candidates, which have distinct ids, with their whole ``text``.
 
     They are the ones with the lowest hash of ``doc_id``, so the choice is repeatable. Of different
     texts under one id, the lowest counts.

@@ -67,7 +67,8 @@ class Shard:
         random = np.random.default_rng(0)
         order = random.permutation(np.argsort(ids))
         # Scaling by a power of two is exact, and keeps the squares from overflowing.
-        ids, vectors = ids[order], np.ldexp(vectors, -np.frexp(abs(vectors).max(1))[1][:, None])[order]
+        _, exponents = np.frexp(abs(vectors).max(1, keepdims=True))
+        ids, vectors = ids[order], np.ldexp(vectors, -exponents)[order]
         centres, radii = _balls(_unit(vectors), settings.angle / 3, random)
         leads = centres == np.arange(len(ids))
         order = np.lexsort((~leads, centres))

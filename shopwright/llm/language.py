@@ -106,7 +106,8 @@ def train_language_model(
 
     unseen = [examples[row][1] @ logits[examples[row][0]] for row in np.flatnonzero(reserved)]
     temperature = fit_temperature(np.array(unseen), classes[reserved])
-    return LanguageModel(list(languages), np.rint(logits / _LOGIT_UNIT).astype(np.int32), temperature)
+    fixed_point = np.rint(logits / _LOGIT_UNIT).astype(np.int32)
+    return LanguageModel(list(languages), fixed_point, temperature)
 
 
 def _balanced(docs: DataFrame, max_rows: int) -> DataFrame:

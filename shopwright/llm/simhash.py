@@ -73,7 +73,7 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of :func:`simhash_groups`."""
     groups = simhash_groups(docs, shingle_words, max_distance)
     kept = groups.where("kept").selectExpr("struct(doc_id, text_hash) AS key")
-    keyed = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS key", "struct(*) AS row")
+    keyed = docs.select(*named(key="struct(doc_id, xxhash64(text) AS text_hash)", row="struct(*)"))
     rows = keyed.dropDuplicates(["key"]).join(kept, "key", "semi")
     return rows.select(*(f"row.{quote(column)}" for column in docs.columns))
 
