@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import product
 from math import ceil
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named
@@ -24,16 +24,16 @@ def distinct_sketch(value: str) -> str:
     return f"hll_sketch_agg({value}, {_HLL_BITS})"
 
 
-def _in_lanes(cells: DataFrame) -> GroupedData:
-    """Group so that one column's sketches, one per input split, are merged by many tasks."""
-    return cells.groupBy("set_id", F.expr(f"spark_partition_id() % {_MERGE_LANES} AS lane"))
+def in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group so that one key's sketches, one per input split, are first merged by many tasks."""
+    return rows.groupBy(*keys, F.expr(f"spark_partition_id() % {_MERGE_LANES} AS lane"))
 
 
 def distinct_estimates(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     """Per ``set_id`` with any rows: their exact ``row_count`` and a ``distinct_estimate``."""
     cells = stack(tables, sets)
     return (
-        _in_lanes(cells.selectExpr("set_id", f"xxhash64({', '.join(cells.columns)}) AS hash"))
+        in_lanes(cells.selectExpr("set_id", f"xxhash64({', '.join(cells.columns)}) AS hash"), "set_id")
         .agg(*named(rows="count(*)", sketch=distinct_sketch("hash")))
         .groupBy("set_id")
         .agg(
@@ -61,7 +61,7 @@ def heavy_hitters(
         f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {ceil(2 / threshold)})"
     )
     return (
-        _in_lanes(stack(tables, columns))
+        in_lanes(stack(tables, columns), "set_id")
         .agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(integer_0, {tracked})"))
         .groupBy("set_id")
         .agg(*named(table_rows="sum(rows)", leaders=leaders))

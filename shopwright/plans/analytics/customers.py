@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.functions.dates import month_of, months_between, seconds_since_day_of
 from shopwright.functions.money import percent, total
 from shopwright.functions.sql import is_in, named
-from shopwright.operators.sketches import distinct_sketch
+from shopwright.operators.sketches import distinct_sketch, in_lanes
 from shopwright.plans import facts
 from shopwright.schema.codes import PAID
 from shopwright.sources.shop import Source, open_shop
@@ -83,11 +83,12 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 
     Orders are read once, into a sketch per month. The rolling figure merges six of those.
     """
+    dated = open_shop(spark, source)["pedido"].where("dt_pedido IS NOT NULL")
     months = (
-        open_shop(spark, source)["pedido"]
-        .where("dt_pedido IS NOT NULL")
-        .groupBy(*named(placed=month_of("dt_pedido")))
+        in_lanes(dated, *named(placed=month_of("dt_pedido")))
         .agg(*named(orders="count(*)", buyers=distinct_sketch("cliente_id")))
+        .groupBy("placed")
+        .agg(*named(orders="sum(orders)", buyers="hll_union_agg(buyers)"))
     )
     return (
         months.selectExpr("*", f"explode(sequence(0, {facts.CHURN_MONTHS - 1})) AS age")

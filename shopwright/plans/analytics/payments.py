@@ -6,21 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.functions.dates import month_of
 from shopwright.functions.sql import is_in, named
+from shopwright.operators.sketches import in_lanes
 from shopwright.schema.codes import PAYMENT_METHODS
+from shopwright.schema.legacy import MONEY
 from shopwright.sources.shop import Source, open_shop
 
+# A KLL sketch of k items misplaces a rank by under 3 / k, 99 times in 100.
+_SKETCH_ITEMS = 3
+
 
 def approx_ticket_quantiles(spark: SparkSession, source: Source, accuracy: int = 2000) -> DataFrame:
     """Median, 90th and 99th percentile of approved payments, per month and method.
 
     A few huge payments distort the mean ticket; percentiles show what customers typically pay.
-    Each is a real amount whose rank is off by at most ``1 / accuracy`` of the group.
+    Each is a real amount whose rank is almost surely within ``1 / accuracy`` of the group.
     """
-    quantiles = f"percentile_approx(valor, array(0.5, 0.9, 0.99), {accuracy:d})"
+    approved = open_shop(spark, source)["pagamento"].where(
+        f"aprovado AND dt_pagamento IS NOT NULL AND {is_in('forma_id', PAYMENT_METHODS)}"
+    )
+    sketch = f"kll_sketch_agg_bigint(bigint(valor * 100), {_SKETCH_ITEMS * accuracy:d})"
+    percentiles = {
+        f"p{pct}": f"CAST(kll_sketch_get_quantile_bigint(cents, {pct / 100}D) * 0.01 AS {MONEY})"
+        for pct in (50, 90, 99)
+    }
     return (
-        open_shop(spark, source)["pagamento"]
-        .where(f"aprovado AND dt_pagamento IS NOT NULL AND {is_in('forma_id', PAYMENT_METHODS)}")
-        .groupBy(*named(month=month_of("dt_pagamento"), method_id="forma_id"))
-        .agg(*named(payment_count="count(*)", found=quantiles))
-        .selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+        in_lanes(approved, *named(month=month_of("dt_pagamento"), method_id="forma_id"))
+        .agg(*named(payments="count(*)", cents=sketch))
+        .groupBy("month", "method_id")
+        .agg(*named(payment_count="sum(payments)", cents="kll_merge_agg_bigint(cents)"))
+        .select("month", "method_id", "payment_count", *named(**percentiles))
     )
