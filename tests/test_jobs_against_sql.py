@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shopwright.jobs import JOBS, duckdb_statements
 from tests.support import as_if_large, bag, duckdb_over, final_plan, rows_of
@@ -15,6 +17,17 @@ STATEMENTS = duckdb_statements()
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
+def guarded(method: str) -> AbstractContextManager:
+    """Make a way of writing a frame fail if the frame's plan would not scale."""
+    write = getattr(DataFrameWriter, method)
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert not UNSCALABLE.search(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    return patch.object(DataFrameWriter, method, checked)
+
+
 @pytest.fixture(scope="module", params=["sample", "messy", "messy as if large", "empty"])
 def outcome(request, spark):
     """A shop's folder and all jobs' results on it. The jobs run side by side to save time."""
@@ -28,6 +41,8 @@ def outcome(request, spark):
 
     with (
         as_if_large(spark) if "large" in request.param else nullcontext(),
+        guarded("parquet"),
+        guarded("saveAsTable"),
         ThreadPoolExecutor(6) as pool,
     ):
         return folder, {name: pool.submit(run, name) for name in STATEMENTS}
