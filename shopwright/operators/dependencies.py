@@ -141,7 +141,8 @@ def near_dependencies(tables: Tables, tolerance: float) -> DataFrame:
         Dependency(table, (first,), second)
         for table, columns in counts.items()
         for (first, given), (second, implied) in permutations(columns.items(), 2)
-        if given.surplus and _certain_fixes(given, implied) <= tolerance * given.surplus
+        if 1 < given.distinct_count < given.filled
+        and _certain_fixes(given, implied) <= tolerance * given.surplus
     ]
     estimates = distinct_estimates(tables, [candidate.column_set for candidate in candidates])
     shortlist = []

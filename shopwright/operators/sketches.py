@@ -32,8 +32,9 @@ def in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:
 def distinct_estimates(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     """Per ``set_id`` with any rows: their exact ``row_count`` and a ``distinct_estimate``."""
     cells = stack(tables, sets)
+    hashes = cells.selectExpr("set_id", f"xxhash64({', '.join(cells.columns)}) AS hash")
     return (
-        in_lanes(cells.selectExpr("set_id", f"xxhash64({', '.join(cells.columns)}) AS hash"), "set_id")
+        in_lanes(hashes, "set_id")
         .agg(*named(rows="count(*)", sketch=distinct_sketch("hash")))
         .groupBy("set_id")
         .agg(

@@ -65,8 +65,9 @@ def discover_dependencies(
     """Find the non-key columns that decide another column, but for a few rows.
 
     Each is a fact that belongs in a table of its own. Only rows that repeat a determinant value
-    can contradict a dependency, so ``tolerance`` is a share of those. Every pair of columns is
-    considered. A dependency may hold by chance where ``repeated_share`` is near 0, as few rows test
-    it, or where ``majority_share`` is near 1, as the dependent hardly varies.
+    can contradict a dependency, so ``tolerance`` is a share of those. Every column that is neither
+    unique nor constant is tried against every other. A dependency may hold by chance where
+    ``repeated_share`` is near 0, as few rows test it, or where ``majority_share`` is near 1, as the
+    dependent hardly varies.
     """
     return near_dependencies(open_matching(spark, source, tables), tolerance)
