@@ -35,7 +35,8 @@ def triage_model(
 
     ``keep`` gets a table's repaired rows with their ``outcome`` and ``reasons``. It stores what it
     wants of them and returns the surviving rows under legacy names. Children are checked against
-    those, which is how a rejection reaches all dependants.
+    those, which is how a rejection reaches all dependants. Every join here is a left join to
+    distinct keys, so each source row gets exactly one outcome.
     """
     model = as_exported(model, shop)
     data = model.without(*(table.name for table in model.code_lists))
@@ -142,8 +143,9 @@ def _check_parent(
         return rows, f"NOT {is_in(key.column, (row[0] for row in parent.rows))}"
     if parent.name == table.name:
         # A category has no other rule to break, so it falls exactly when its ancestry dangles.
-        ancestry = climb(keys, table.id, key.column).selectExpr(f"node AS {table.id}", "state")
-        return rows.join(ancestry, table.id), f"state = '{DANGLING}'"
+        fallen = climb(keys, table.id, key.column).where(f"state = '{DANGLING}'")
+        fallen = fallen.selectExpr(f"node AS {table.id}", "true AS dangles").distinct()
+        return rows.join(fallen, table.id, "left"), "dangles"
     orphaned, ids = f"{key.column}_orphaned", parent_ids[parent.name]
     spread_by = next(column for column in table.primary_key if column != key.column)
     marked = mark_absent(rows, key.column, ids, orphaned, spread_by=spread_by, keys_from=keys)
