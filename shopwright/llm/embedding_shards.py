@@ -213,9 +213,9 @@ class Links:
             np.add.at(self._ball_counts[0], a[certain], np.diff(right.offsets)[b[certain]])
             np.add.at(self._ball_counts[1], b[certain], np.diff(left.offsets)[a[certain]])
             self._forest.join(a[certain], len(left.radii) + b[certain])
-            a, b = a[~certain], b[~certain]
-            joins = [self._compare_members(ball, b[a == ball]) for ball in np.unique(a)]
-            if joins:
+            doubtful = np.flatnonzero(~certain)[np.argsort(a[~certain])]
+            balls, firsts = np.unique(a[doubtful], return_index=True)
+            if joins := list(map(self._compare_members, balls, np.split(b[doubtful], firsts[1:]))):
                 self._forest.join(*np.hstack(joins))
 
     def _compare_members(self, ball: int, partners: np.ndarray) -> np.ndarray:
