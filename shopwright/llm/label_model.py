@@ -46,27 +46,29 @@ def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndar
 
     ``labelled`` has a column per class, for the documents whose class is known. They tie the hidden
     class to its meaning, so the others are scaled down until they weigh no more in total. Without
-    any, class 1 starts out as the documents for which some voter fired.
+    any, class 1 starts out as the documents for which some voter fired, and the voters are first
+    fitted as independent: dependencies alone could otherwise explain every agreement among them.
     """
     if labelled.any():
         unlabelled = unlabelled * min(1, labelled.sum() / max(unlabelled.sum(), 1))
-        model = _maximize(votes, labelled)
-    else:
-        model = _maximize(votes, _divided(unlabelled, 1 - 0.3 ** votes.sum(1)))
-    shares = model.posterior(votes)
-    for _ in range(_MAX_ITERATIONS):
-        model = _maximize(votes, labelled + _divided(unlabelled, shares))
-        before, shares = shares, model.posterior(votes)
-        if np.allclose(before, shares, rtol=0, atol=_SETTLED):
-            break
-    return model
 
+    def settled(shares: np.ndarray, dependent: bool) -> LabelModel:
+        for _ in range(_MAX_ITERATIONS):
+            expected = unlabelled[:, None] * np.column_stack([1 - shares, shares])
+            model = _maximize(votes, labelled + expected, dependent)
+            before, shares = shares, model.posterior(votes)
+            if np.allclose(before, shares, rtol=0, atol=_SETTLED):
+                break
+        return model
 
-def _divided(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    return np.column_stack([counts * (1 - shares), counts * shares])
+    if labelled.any():
+        start = _maximize(votes, labelled, dependent=True)
+    else:
+        start = settled(votes.max(1, initial=0), dependent=False)
+    return settled(start.posterior(votes), dependent=True)
 
 
-def _maximize(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
+def _maximize(votes: np.ndarray, counts: np.ndarray, dependent: bool) -> LabelModel:
     """The likeliest model, given the number of documents for each row of votes and class."""
     outcomes = np.stack([1 - votes, votes], 2).astype(np.float64)
     joint = np.einsum("rc,rva,rwb->cvwab", counts, outcomes, outcomes, optimize=True)
@@ -74,7 +76,7 @@ def _maximize(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     overall = (fired.sum(0) + 0.5) / (counts.sum() + 1)
     priors = (counts.sum(0) + 1) / (counts.sum() + 2)
 
-    parents = _dependency_forest(joint, np.log(counts.sum() + 1))
+    parents = _dependency_forest(joint, np.log(counts.sum() + 1) if dependent else np.inf)
     given = np.eye(2)[_parent_votes(votes, parents)]
     seen = np.einsum("rc,rvp,rva->cvpa", counts, given, outcomes, optimize=True)
     rates = (seen[..., 1] + _SMOOTHING * overall[:, None]) / (seen.sum(3) + _SMOOTHING)

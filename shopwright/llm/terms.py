@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named
 from shopwright.llm.arrays import expand, offsets_of, owners
@@ -80,7 +81,8 @@ def telling_terms(sample: DataFrame, max_terms: int, min_precision: float) -> li
     """The terms that go most with a high ``label`` of a ``text``, which lies between 0 and 1.
 
     A term needs a mean label of ``min_precision`` and a total of more than one. A text counts once
-    for each of its distinct words that has the term.
+    for each of its distinct words that has the term. A stem is left out if a longer term accounts
+    for all its uses, since nothing speaks for the other words that it would cover.
     """
     texts = sample.select(whole_text().alias("text"), "label")
     words = map_batches(texts, _count_words, "word string, n long, positive double")
@@ -96,8 +98,15 @@ def telling_terms(sample: DataFrame, max_terms: int, min_precision: float) -> li
         .agg(*named(n="sum(n)", positive="round(sum(positive), 6)"))
         .where(f"positive > 1 AND positive >= {min_precision} * n")
     )
-    best = terms.selectExpr("term", "n - 2 * positive AS rank").orderBy("rank", "term")
-    return [row.term for row in best.limit(max_terms).collect()]
+    ranked = terms.orderBy(F.expr("n - 2 * positive"), "term").select("term", "n")
+    uses = dict(ranked.limit(max_terms).collect())
+    too_wide = {
+        f"{term[:size]}*"
+        for term, n in uses.items()
+        for size in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+        if f"{term[:size]}*" != term and uses.get(f"{term[:size]}*") == n
+    }
+    return [term for term in uses if term not in too_wide]
 
 
 def _count_words(batches: Batches) -> Batches:

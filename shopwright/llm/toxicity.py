@@ -104,15 +104,16 @@ def _model_votes(votes: DataFrame, voters: Voters) -> tuple[LabelModel, DataFram
 def _fit_classifier(matrix: TermMatrix) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, with an L1 penalty that favours few, widely used terms.
 
-    One imagined harmless text without terms keeps the bias finite, and negative without any rows.
+    Weights count by their size, so that no word can make up for an insult. One imagined harmless
+    text without terms keeps the bias finite, and negative without any rows.
     """
 
     def gradients(weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        errors = sigmoid(bias + matrix.sum_by_row(weights)) - matrix.labels
+        errors = sigmoid(bias + matrix.sum_by_row(abs(weights))) - matrix.labels
         return [
-            matrix.sum_by_term(errors) + _WEIGHT_PENALTY * np.sign(weights),
+            np.sign(weights) * (matrix.sum_by_term(errors) + _WEIGHT_PENALTY),
             errors.sum() + sigmoid(bias),
         ]
 
-    weights, bias = adam([np.zeros(matrix.n_terms), np.zeros(1)], gradients, _STEPS, _LEARNING_RATE)
-    return weights, bias.item()
+    weights, bias = adam([np.ones(matrix.n_terms), np.zeros(1)], gradients, _STEPS, _LEARNING_RATE)
+    return abs(weights), bias.item()
