@@ -39,7 +39,9 @@ def encode_documents(
     spelled out in a text get their ids. A null or empty text has no ids. ``packed`` ids come as the
     bytes of little-endian 32-bit integers, and ``decode`` adds their :func:`decoded` text.
 
-    Nothing is shuffled: each task builds tries of the distinct words that it meets.
+    Texts and words of any length are encoded whole. Rows with a null or repeated id are encoded
+    like any other, other columns are ignored, and no rows give no rows. Nothing is shuffled: each
+    task builds tries of the distinct words that it meets.
     """
     merges = Merges(definition)
 

@@ -41,7 +41,9 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Both sides are compared in lower case, with one
     space for whatever lies between words. An item is in a document if some part of the document is
     within ``error_rate`` times the item's length in edits; no such match is missed. Items without
-    words match nothing, and repeated items count once.
+    words match nothing, and repeated items count once. A null or empty document has no match, a
+    long one is searched whole, and a repeated one has its matches each time. Null ids are passed
+    on, other columns are ignored, and if either table is empty there are no rows.
 
     Documents are never shuffled. Tasks hold at most ``block_chars`` characters of items, or one
     longer item, and a larger benchmark takes one pass over the documents for each block.

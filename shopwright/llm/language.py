@@ -49,7 +49,8 @@ class LanguageModel:
         """A struct of ``lang_pred``, its calibrated probability as ``score``, and ``accepted``.
 
         A text is accepted if its score is above ``min_probability``. One that is null or has no
-        letter is ``und`` with score 0, as is every text if the model has learned no language.
+        letter is ``und`` with score 0, as is every text if the model has learned no language. Long
+        texts count whole, equal texts get equal results, and a tie goes to the first language.
         """
 
         def of_texts(texts: pa.Array) -> pa.Array:
@@ -86,7 +87,8 @@ def train_language_model(
 
     The sample has equally many rows of each language, as far as there are any; allow a few hundred
     for each. A fifth of it calibrates the probabilities. Rows without an id, a language or a word
-    teach nothing, and rows of one id count once.
+    teach nothing, rows of one id count once, and other columns are ignored. No rows give a model
+    without languages.
     """
     sample = sample_texts(docs, _balanced(docs, max_rows), max_rows)
     bags = sample.select("doc_id", "label", map_texts("text", lambda: _bags, _BAG).alias("bag"))

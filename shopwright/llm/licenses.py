@@ -55,7 +55,9 @@ def scan_licenses(
     time. A passage gets its closest template, and of overlapping passages the one that shares the
     most with its template stays. Each license is listed once, with the lines of its best passage,
     counted from 1. Ties go to the first license by name. A text without a match, as a null or empty
-    one, has no matches and a null license. Nothing is shuffled.
+    one, has no matches and a null license. Long texts are scanned whole, rows with a null or
+    repeated id are scanned like any other, other columns are ignored, and no rows give no rows.
+    Nothing is shuffled.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

@@ -57,7 +57,10 @@ class QualityModel:
     temperature: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the text is of good quality; 0 if it is null or has no word."""
+        """The probability that the text is of good quality; 0 if it is null or has no word.
+
+        Long texts count whole, and equal texts get equal scores.
+        """
 
         def of_texts(texts: pa.Array) -> pa.Array:
             features = self.vectors.pool(texts)
@@ -79,7 +82,7 @@ def train_quality_model(
 
     ``labels`` has ``doc_id`` and ``label``, which is 1 for good and 0 for bad. Null labels and ids
     are ignored, and an id counts once, with its highest label. A fifth of the sample sets the
-    temperature. Without any label, every text with words scores 0.5.
+    temperature. Other columns are ignored. Without any row or label, a text with words scores 0.5.
     """
     vectors = learn_word_vectors(docs)
 

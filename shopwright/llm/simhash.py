@@ -41,7 +41,9 @@ def simhash_groups(
     Fingerprints link when they differ in at most ``max_distance`` bits, and no link is missed.
     ``component_id`` is the lowest id that links reach, and null if they reach only null ids.
     ``kept`` marks the row with that id; of different texts under it, the one with the lowest hash.
-    Texts without words have the fingerprint zero and link like any other.
+    Texts without words, as null and empty ones, have the fingerprint zero and link like any other.
+    Long texts count whole, repeated rows get equal results, other columns are ignored, and no rows
+    give no rows.
 
     Equal fingerprints are searched once. A bucket of over ``bucket_rows`` different ones is split
     by the same principle on its remaining bits, which changes the plan and never the result.

@@ -61,7 +61,9 @@ def write_token_records(
 
     ``definition`` is the JSON of a tokenizer, and ``target`` must be new or empty. Records ascend
     by ``doc_id`` with null first, and by text within one id. A null or empty text gives the end id
-    alone. Ids take two bytes each if the vocabulary allows it, and otherwise four.
+    alone, and a long one is never cut. Repeated rows each get their record, other columns are
+    ignored, and no rows give a folder without shards. Ids take two bytes each if the vocabulary
+    allows it, and otherwise four.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, target, "token-records")

@@ -42,7 +42,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that the text is toxic. A null or empty one scores as a harmless one.
 
-        A term counts once wherever it is, so abuse does not fade in a long text.
+        A term counts once wherever it is, so abuse does not fade in a long text. Equal texts get
+        equal scores.
         """
 
         def prepare() -> TextFunction:
@@ -72,7 +73,8 @@ def train_toxicity_model(
     Null labels and ids are ignored, and an id counts once, with its highest label. Known labels
     anchor the label model, and at most ``max_seed_rows`` of their texts yield further lexicons.
     The classifier sees only probable labels, of at most ``max_rows`` documents, and has a weight
-    for the voters' terms and the ``max_terms`` most telling others.
+    for the voters' terms and the ``max_terms`` most telling others. Other columns are ignored, and
+    no rows give a model that finds nothing toxic.
     """
     known = usable_labels(docs, labels).selectExpr("doc_id", "CAST(label > 0 AS int) AS label")
     known = materialize(known, "labels")

@@ -76,7 +76,7 @@ def write_warc(
 ) -> str:
     """Write a record for every row of ``page_id``, ``url`` and ``html``; return their folder.
 
-    The payload is the html in UTF-8, and empty for null. Among equal payloads of at least
+    The payload is the whole html in UTF-8, and empty for null. Among equal payloads of at least
     ``min_revisit_bytes``, the highest ``page_id`` is the response and the others revisit it. A null
     id is the lowest, a repeated row is written again under the same record id, and a missing url
     becomes ``about:blank``. Other columns are ignored. ``target`` must be new or empty, and it gets
