@@ -1,8 +1,12 @@
 """From raw documents to token ids: language, quality, near-duplicates, benchmarks, encoding.
 
 Every stage gets all the documents that the one before it kept, and the folder of the tables. All
-but the last return documents with the columns that they came with. Rows without a usable text go
-in the first stage, repeated rows in the third, and no rows give no rows.
+but the last return documents with the columns that they came with, whatever their names.
+
+Null, empty and letterless texts go in the first stage. A later stage that is handed one drops it
+as junk, groups it with the other wordless texts, finds no item in it, or encodes it as no tokens.
+Nulls in other columns drop no row. Long texts count whole, repeated rows become one in the third
+stage, and no rows give no rows.
 """
 
 from __future__ import annotations
