@@ -10,6 +10,7 @@ from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,15 +38,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/shopwright-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
+def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a location."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the frame to shared scratch space and read it back.
 
     This cuts lineage in a way that survives lost executors. Being Parquet, the copy also has a
-    true size for join planning and lets later steps read only the columns that they need.
+    true size for join planning and lets later steps read only the columns that they need. It is
+    removed when the application ends.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
     frame.write.parquet(path, partitionBy=list(partition_by))
+    file_system, written = resolve_path(spark, path)
+    file_system.deleteOnExit(written)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopwright.functions.sql import quote
-from shopwright.runtime import scratch_path
+from shopwright.runtime import resolve_path, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -118,8 +118,7 @@ class Folder:
         return file_system.makeQualified(path).toString()
 
     def _resolve(self) -> tuple:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return resolve_path(self.spark, self.path)
 
 
 def stored_columns(table: DataFrame) -> list[str] | None:
