@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import inf
 
 import pyarrow as pa
@@ -159,12 +160,12 @@ class TrieEncoder:
         self._root = _Ending.of_nothing(merges.tokens)
         self._may_follow: dict[int, dict[int, bool]] = defaultdict(dict)
 
-    def __call__(self, words: list[str]) -> list[list[int]]:
+    def __call__(self, words: list[str]) -> tuple[list[int], Iterable[int]]:
         if sum(map(len, self._may_follow.values())) > _REMEMBERED_PAIRS:
             self._may_follow.clear()
         spelled = list(map(self._merges.spell, words))
-        encodings = dict(self._walk(Trie(spelled)))
-        return [encodings[word] for word in spelled]
+        encodings = list(map(dict(self._walk(Trie(spelled))).get, spelled))
+        return list(map(len, encodings)), chain.from_iterable(encodings)
 
     def _walk(self, trie: Trie) -> Iterator[tuple[str, list[int]]]:
         """Every word of the trie with its ids.

@@ -11,15 +11,16 @@ import os
 import re
 from codecs import charmap_decode
 from collections.abc import Callable, Iterable
-from itertools import batched
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
 from shopwright.llm.arrays import offsets_of
 from shopwright.llm.tasks import TextFunction
@@ -29,15 +30,22 @@ from shopwright.sources.folder import Location
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
 
-# Gives the ids of each of some distinct words, which are spelled in the byte-level alphabet.
-EncodeWords = Callable[[list[str]], Iterable[list[int]]]
+# For distinct words in the byte-level alphabet: how many ids each has, and all the ids in a row.
+EncodeWords = Callable[[list[str]], tuple[list[int], Iterable[int]]]
 
 _REMEMBERED_BYTES = 32 << 20
-_CHUNKS_PER_CALL = 200
+# The library makes an object of every token, so it gets few words at a time.
+_LIBRARY_WORDS_AT_ONCE = 1000
 # An added token stands among words as its id after this character, which no byte is spelled as.
 _ADDED = "\0"
 # Printable Latin characters, whose classes are the same in every Unicode version.
-_PLAIN_CHUNK = r"^[!-~\x{A1}-\x{24F}]+$"
+_LATIN = [*map(chr, range(0x21, 0x7F)), *map(chr, range(0xA1, 0x250))]
+# Normalizers that treat each of those characters on its own.
+_CHARACTERWISE = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 
 
 def read_definition(path: Location | None = None) -> str:
@@ -59,23 +67,34 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 def encodes_by_word(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer is byte-level, and finds its added tokens just as they are written."""
+    byte_level = "ByteLevel" in (step["type"] for step in _steps(tokenizer.pre_tokenizer)[-1:])
     normalizes = tokenizer.normalizer is not None
-    return _cutting_steps(tokenizer)[-1].get("type") == "ByteLevel" and not any(
+    return byte_level and not any(
         token.lstrip or token.rstrip or token.single_word or (token.normalized and normalizes)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
 
 
-def word_encoder(tokenizer: Tokenizer, encode_words: EncodeWords) -> TextFunction:
+def word_encoder(
+    tokenizer: Tokenizer, encode_words: EncodeWords, words_at_once: int = 100_000
+) -> TextFunction:
     """Turns texts into lists of ids. The tokenizer only normalizes them and cuts out the words."""
 
+    def encode_part(words: pa.Array) -> pa.Array:
+        lengths, ids = encode_words(words.to_pylist())
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.fromiter(ids, np.int32))
+
     def encode(words: pa.Array) -> pa.Array:
-        listed = words.to_pylist()
-        encoded = iter(encode_words([word for word in listed if word[0] != _ADDED]))
-        ids = ([int(word[1:])] if word[0] == _ADDED else next(encoded) for word in listed)
-        return pa.array(ids, ID_LISTS)
+        starts = range(0, len(words), words_at_once)
+        return pa.concat_arrays([encode_part(words.slice(at, words_at_once)) for at in starts])
+
+    def added_ids(words: pa.Array) -> pa.Array:
+        return pa.array(([int(word[1:])] for word in words.to_pylist()), ID_LISTS)
 
-    cut, by_word = _Cutter(tokenizer), _Remembering(encode)
+    def encode_any(words: pa.Array) -> pa.Array:
+        return _either(words, pc.starts_with(words, _ADDED), added_ids, encode)
+
+    cut, by_word = _Cutter(tokenizer), _Remembering(encode_any)
 
     def by_cutting(texts: pa.Array) -> pa.Array:
         return by_word(cut(texts))
@@ -85,16 +104,18 @@ def word_encoder(tokenizer: Tokenizer, encode_words: EncodeWords) -> TextFunctio
 
 def library_encoder(tokenizer: Tokenizer) -> TextFunction:
     """Encodes texts with the ``tokenizers`` library, adding no special tokens."""
-    tokenize = tokenizer.model.tokenize
 
-    def encode_words(words: list[str]) -> Iterable[list[int]]:
-        return ([token.id for token in tokenize(word)] for word in words)
+    def encode_words(words: list[str]) -> tuple[list[int], Iterable[int]]:
+        tokens = list(map(tokenizer.model.tokenize, words))
+        return list(map(len, tokens)), map(attrgetter("id"), chain.from_iterable(tokens))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array((encoding.ids for encoding in encodings), ID_LISTS)
 
-    return word_encoder(tokenizer, encode_words) if encodes_by_word(tokenizer) else encode_texts
+    if not encodes_by_word(tokenizer):
+        return encode_texts
+    return word_encoder(tokenizer, encode_words, _LIBRARY_WORDS_AT_ONCE)
 
 
 def pack_ids(lists: pa.Array) -> pa.Array:
@@ -129,8 +150,8 @@ class _Remembering:
 class _Cutter:
     """Normalizes texts and gives each as its words and added tokens, with spaces between them.
 
-    The library's pre-tokenizer is slow. So where it just keeps the matches of a pattern, that
-    pattern is applied here to plain chunks.
+    The library is slow at this. So where it just lowers the case and keeps the matches of a
+    pattern, Arrow does the same for the chunks whose characters both are seen to treat alike.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -140,25 +161,18 @@ class _Cutter:
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
-        match _cutting_steps(tokenizer):
-            case [
-                {"pattern": {"Regex": kept}, "behavior": "Removed", "invert": True},
-                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ] if self.ignores_white_space():
-                self._find_words = regex.compile(kept).findall
-            case _:
-                self._find_words = None
+        self._pattern = _word_pattern(tokenizer) if self.ignores_white_space() else None
+        quick = self._cut_plain(pa.array(_LATIN)).to_pylist() if self._pattern else []
+        plain = (c for c, words in zip(_LATIN, quick) if words == f"{self._cut(c)} ")
+        self._plain_chunk = f"^[{re.escape(''.join(plain))}]+$"
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        plain = pc.match_substring_regex(texts, _PLAIN_CHUNK)
-        plain = pc.and_(plain, self._find_words is not None)
+        if self._pattern is None:
+            return self._cut_each(texts)
+        plain = pc.match_substring_regex(texts, self._plain_chunk)
         for token in self._added:
             plain = pc.and_not(plain, pc.match_substring(texts, token))
-        groups = batched(texts.filter(plain).to_pylist(), _CHUNKS_PER_CALL)
-        quick = [words for chunks in groups for words in self._cut_plain(chunks)]
-        others = [self._cut(text) for text in texts.filter(pc.invert(plain)).to_pylist()]
-        texts = pc.replace_with_mask(texts, plain, pa.array(quick, texts.type))
-        return pc.replace_with_mask(texts, pc.invert(plain), pa.array(others, texts.type))
+        return _either(texts, plain, self._cut_plain, self._cut_each)
 
     def ignores_white_space(self) -> bool:
         """Whether a text's words are those of its chunks in a row."""
@@ -174,19 +188,47 @@ class _Cutter:
                 words += [word for word, _ in self._pre_tokenize(self._normalize(part))]
         return " ".join(words)
 
-    def _cut_plain(self, chunks: Iterable[str]) -> list[str]:
-        normalized = self._normalize(" ".join(chunks)).split(" ")
-        lines = "\n".join(map(" ".join, map(self._find_words, normalized)))
-        return charmap_decode(lines.encode(), "strict", _BYTE_SPELLINGS)[0].split("\n")
+    def _cut_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._cut, texts.to_pylist()), pa.string())
+
+    def _cut_plain(self, chunks: pa.Array) -> pa.Array:
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(chunks)], chunks), "\n")
+        (spaced,) = pc.replace_substring_regex(pc.utf8_lower(lines), self._pattern, r"\0 ")
+        spelled, _ = charmap_decode(spaced.as_buffer(), "strict", _BYTE_SPELLINGS)
+        return pc.split_pattern(pa.array([spelled]), "\n").values
+
+
+def _either(
+    values: pa.Array, condition: pa.Array, if_true: TextFunction, if_false: TextFunction
+) -> pa.Array:
+    """Apply one function to the values for which the condition holds, and one to the others."""
+    if condition.true_count in (0, len(values)):
+        return if_true(values) if condition.true_count else if_false(values)
+    parts = [if_false(values.filter(pc.invert(condition))), if_true(values.filter(condition))]
+    return pa.concat_arrays(parts).take(np.argsort(pc.sort_indices(condition), kind="stable"))
+
+
+def _steps(component: Normalizer | PreTokenizer | None) -> list[dict]:
+    if component is None:
+        return []
+    step = json.loads(component.__getstate__())
+    return step.get("normalizers", step.get("pretokenizers", [step]))
 
 
-def _cutting_steps(tokenizer: Tokenizer) -> list[dict]:
-    step = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    return step.get("pretokenizers", [step])
+def _word_pattern(tokenizer: Tokenizer) -> str | None:
+    """The pattern whose matches are the words, if the tokenizer is as simple as that."""
+    characterwise = all(step in _CHARACTERWISE for step in _steps(tokenizer.normalizer))
+    match _steps(tokenizer.pre_tokenizer):
+        case [
+            {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if characterwise and "(?" not in pattern:
+            return pattern
+    return None
 
 
 def _byte_spellings() -> str:
-    """Each byte's character in the byte-level alphabet, but with ASCII white space left as it is.
+    """Each byte's character in the byte-level alphabet, with spaces and newlines left as they are.
 
     Printable bytes stand for themselves, and the others take the characters from U+0100 in turn.
     """
