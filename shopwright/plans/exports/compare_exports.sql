@@ -1,29 +1,8 @@
-WITH versions (table_name, is_later, cells) AS (
-    SELECT 'tb_cliente', false, list_value(unpack(COLUMNS(*)::VARCHAR)) FROM tb_cliente
-    UNION ALL
-    SELECT 'tb_cliente', true, list_value(unpack(COLUMNS(*)::VARCHAR)) FROM tb_cliente_v2
-    UNION ALL
-    SELECT 'endereco_cliente', false, list_value(unpack(COLUMNS(*)::VARCHAR)) FROM endereco_cliente
-    UNION ALL
-    SELECT 'endereco_cliente', true, list_value(unpack(COLUMNS(*)::VARCHAR))
-    FROM endereco_cliente_v2
-    UNION ALL
-    SELECT 'pedido', false, list_value(unpack(COLUMNS(*)::VARCHAR)) FROM pedido
-    UNION ALL
-    SELECT 'pedido', true, list_value(unpack(COLUMNS(*)::VARCHAR)) FROM pedido_v2
-    UNION ALL
-    SELECT 'item_pedido', false, list_value(unpack(COLUMNS(*)::VARCHAR)) FROM item_pedido
-    UNION ALL
-    SELECT 'item_pedido', true, list_value(unpack(COLUMNS(*)::VARCHAR)) FROM item_pedido_v2
-),
+WITH $export_versions,
 pairs AS (
     SELECT table_name, cells[1]::BIGINT AS row_id,
            first(cells) FILTER (NOT is_later) AS earlier, first(cells) FILTER (is_later) AS later
     FROM versions GROUP BY ALL
-),
-headers AS (
-    SELECT table_name, list(column_name ORDER BY ordinal_position) AS names
-    FROM information_schema.columns GROUP BY ALL
 )
 SELECT table_name, row_id,
        CASE WHEN earlier IS NULL THEN 'inserted' WHEN later IS NULL THEN 'deleted'

@@ -16,11 +16,13 @@ counts (table_name, input_rows, written) AS (
                (SELECT count(*) FROM kept_coupons)),
            ('pedido_cupom', (SELECT count(*) FROM pedido_cupom),
                (SELECT count(*) FROM kept_coupon_uses))
+),
+distinct_counts (table_name, n) AS (
+    SELECT 'avaliacao_produto', count(*) FROM latest_reviews
+    UNION ALL
+    SELECT 'pedido_cupom', count(DISTINCT (pedido_id, cupom_id)) FROM pedido_cupom
 )
-SELECT *,
-       input_rows - CASE table_name
-           WHEN 'avaliacao_produto' THEN (SELECT count(*) FROM latest_reviews)
-           WHEN 'pedido_cupom' THEN (SELECT count(*) FROM (SELECT DISTINCT * FROM pedido_cupom))
-           ELSE input_rows END AS deduplicated,
-       input_rows - written - deduplicated AS rejected
-FROM counts
+SELECT table_name, input_rows, written,
+       input_rows - coalesce(n, input_rows) AS deduplicated,
+       coalesce(n, input_rows) - written AS rejected
+FROM counts LEFT JOIN distinct_counts USING (table_name)
