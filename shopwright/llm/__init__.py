@@ -1,7 +1,24 @@
 """Operators that turn raw documents into training data for language models.
 
-Each module holds one operator on DataFrames, and :mod:`shopwright.llm.jobs` applies them to a
-folder of tables. Nothing else in the library depends on this package.
+Operators work on DataFrames, and :mod:`shopwright.llm.jobs` applies them to a folder of tables.
+Nothing else in the library depends on this package.
+
+=================  ==========================================
+Operator           Built on
+=================  ==========================================
+warc               files
+language           calibration
+quality            random_indexing, calibration, descent
+toxicity           voters, label_model, terms, descent
+licenses           license_templates
+simhash            operators.components
+embeddings         embedding_shards, hnsw, operators.components
+decontamination    edit_distance
+bpe                tokenizing
+token_records      tokenizing, files
+=================  ==========================================
+
+``tasks``, ``words`` and ``arrays`` serve them all.
 
 Unless its docstring says otherwise, an operator on documents reads only ``doc_id`` and ``text``,
 so other columns can have any names. It takes a null text as empty, processes every text whole,

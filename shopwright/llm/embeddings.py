@@ -20,7 +20,7 @@ from shopwright.llm.embedding_shards import Links, SearchSettings, Shard
 from shopwright.llm.files import create_file, new_folder, open_file
 from shopwright.llm.tasks import Batches, map_batches, rows_of, ship_library
 from shopwright.operators.components import lowest_reachable
-from shopwright.runtime import materialize
+from shopwright.runtime import materialize, resolve_path
 
 _SEARCHES = """left string, right string, beam long, recall double,
     linked array<struct<vec_id: long, n_links: long, anchor: long>>"""
@@ -74,8 +74,11 @@ def embedding_groups(
 
 def _build_shards(vectors: DataFrame, n_shards: int, settings: SearchSettings) -> DataFrame:
     """The ``length`` of its vectors and the ``file`` of each shard. Ids are dealt by their hash."""
-    uri = new_folder(vectors.sparkSession, None, "graphs").uri
-    ship_library(vectors.sparkSession)
+    spark = vectors.sparkSession
+    uri = new_folder(spark, None, "graphs").uri
+    file_system, graphs = resolve_path(spark, uri)
+    file_system.deleteOnExit(graphs)
+    ship_library(spark)
 
     def build(key: tuple, rows: pa.Table) -> pa.Table:
         length, number = (part.as_py() for part in key)
