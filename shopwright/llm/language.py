@@ -92,12 +92,13 @@ def train_language_model(
     """
     sample = sample_texts(docs, _balanced(docs, max_rows), max_rows)
     bags = sample.select("doc_id", "label", map_texts("text", lambda: _bags, _BAG).alias("bag"))
-    table = bags.select("doc_id", "label", "bag.*").toArrow().sort_by("doc_id")
-    table = table.filter(pc.greater(pc.list_value_length(table["buckets"]), 0))
-    languages, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
+    table = bags.select("doc_id", "label", "bag.*").toArrow()
+    rows = np.argsort(table["doc_id"].to_numpy())
+    rows = rows[pc.list_value_length(table["buckets"]).to_numpy()[rows] > 0]
+    languages, classes = np.unique(table["label"].to_numpy()[rows], return_inverse=True)
     examples = [
-        (buckets.values.to_numpy(), shares.values.to_numpy())
-        for buckets, shares in zip(table["buckets"], table["shares"])
+        (table["buckets"][row].values.to_numpy(), table["shares"][row].values.to_numpy())
+        for row in rows
     ]
 
     reserved = calibration_rows(classes)
