@@ -72,11 +72,14 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of :func:`simhash_groups`."""
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    kept = groups.where("kept").selectExpr("struct(doc_id, text_hash) AS key")
-    keyed = docs.select(*named(key="struct(doc_id, xxhash64(text) AS text_hash)", row="struct(*)"))
-    rows = keyed.dropDuplicates(["key"]).join(kept, "key", "semi")
+    """Exactly one row, with all its columns, of each group of :func:`simhash_groups`.
+
+    Dropping repeated rows and joining to the kept ones share a single shuffle of the documents.
+    """
+    kept = simhash_groups(docs, shingle_words, max_distance).where("kept")
+    key, never_null = ["id", "text_hash"], "coalesce(string(doc_id), '') AS id"
+    keyed = docs.selectExpr(never_null, "xxhash64(text) AS text_hash", "struct(*) AS row")
+    rows = keyed.dropDuplicates(key).join(kept.selectExpr(never_null, "text_hash"), key, "semi")
     return rows.select(*(f"row.{quote(column)}" for column in docs.columns))
 
 

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from shopwright.llm import jobs
 from shopwright.llm.simhash import Ring, drop_near_duplicates, simhash_groups
 from tests.llm.support import ODD_ROWS, documents, lowest_linked, prose
-from tests.support import as_if_large, bag, rows_of, settings
+from tests.support import as_if_large, bag, executed_plan, rows_of, settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -70,7 +70,10 @@ def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 3000)
     rows = [(5, text), (5, text), (5, text + " ko"), (8, text.upper()), (None, text), (9, "other")]
     docs = documents(spark, [*rows, (None, "nameless")])
-    kept = drop_near_duplicates(docs)
+    with as_if_large(spark):
+        kept = drop_near_duplicates(docs)
+        shuffles = re.findall(r"Exchange hashpartitioning\(id#", executed_plan(kept))
+    assert len(shuffles) == 2, "one of the documents, and one of the kept keys"
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id")) == bag([(5,), (9,), (None,)])
 
