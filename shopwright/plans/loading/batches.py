@@ -19,13 +19,19 @@ from pyspark.sql.types import StructType
 from shopwright.functions.sql import named
 from shopwright.operators.frames import count_rows, union_all
 from shopwright.operators.ordering import latest_per_key
-from shopwright.operators.skew import lookup
+from shopwright.operators.skew import is_small, lookup
 from shopwright.plans.loading.derivations import with_new_ids
 from shopwright.plans.loading.labels import LABEL_COLUMNS
 from shopwright.plans.loading.rows import new_rows
 from shopwright.plans.loading.screening import parse_records, screen
 from shopwright.plans.storage.legacy_store import JOURNAL, open_store
-from shopwright.runtime import inline_table, materialize, run_each, run_parents_first
+from shopwright.runtime import (
+    inline_table,
+    materialize,
+    run_each,
+    run_parents_first,
+    shuffle_partitions,
+)
 from shopwright.schema.legacy import LEGACY, RAW_FEED
 from shopwright.schema.spec import Table
 from shopwright.sources.feed import RECORD_TYPES
@@ -71,8 +77,11 @@ def load_batches(
 
     records = open_shop(spark, source)["carga_bruta"]
     if loads:
-        screened = _read_all(loads, "records", "id_registro bigint")
+        screened = _read_all(loads, "records", "id_registro bigint").distinct()
         records = records.join(screened, "id_registro", "anti")
+    if is_small(records):
+        # A small feed is one input split, and parsing it would keep a single core busy.
+        records = records.repartition(shuffle_partitions(spark), "id_registro")
     if not loads or not records.isEmpty():
         load, stored = journal / f"{len(loads):06d}", open_shop(spark, store.folder.path)
         parsed = load.write("records", parse_records(records))
@@ -93,7 +102,7 @@ def _screen_with_history(
     """The new records and those of the refused batches that they add to, and their verdicts."""
     journalled = _read_all(earlier, "records", new.schema)
     refused = _batches_so_far(earlier, new).where("NOT loaded").select("lote_id")
-    reopened = lookup(journalled, refused, "lote_id", "semi", spread_by="id_registro")
+    reopened = lookup(journalled, refused, "lote_id", "semi", spread_by="copy")
     parsed = new.unionByName(materialize(reopened, "reopened"))
     return parsed, materialize(screen(parsed, stored, journalled), "verdicts")
 
@@ -135,9 +144,8 @@ def _stage(load: Folder, parsed: DataFrame, verdicts: DataFrame, stored: Shop) -
 
 
 def _with_records(verdicts: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Each verdict beside one copy of its record. Both steps share one shuffle of the records."""
-    records = parsed.drop("lote_id", "tabela").dropDuplicates(["id_registro"])
-    return records.join(verdicts, "id_registro")
+    """Each verdict beside one copy of its record. This is the only join of whole records."""
+    return parsed.drop("lote_id", "tabela").join(verdicts, ["id_registro", "copy"])
 
 
 def _commit(

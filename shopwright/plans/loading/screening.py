@@ -13,7 +13,6 @@ from shopwright.operators.frames import union_all
 from shopwright.operators.pruning import possibly_among
 from shopwright.operators.skew import is_small, lookup
 from shopwright.plans.loading.labels import LABEL_COLUMNS
-from shopwright.runtime import materialize
 from shopwright.schema.legacy import LEGACY
 from shopwright.sources import feed
 from shopwright.sources.shop import Shop
@@ -38,8 +37,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Feed records with a typed column per field, and the ``flaws`` that each shows on its own.
 
     A flaw is being unreadable, lacking a required value, or a value that breaks a type or check.
+    Once the rows are written, ``copy`` tells apart those of one record.
     """
-    columns = named(flaws=feed.all_flaws(), **feed.field_columns())
+    columns = named(
+        copy="monotonically_increasing_id()", flaws=feed.all_flaws(), **feed.field_columns()
+    )
     return feed.parse(records).select(*records.columns, *columns)
 
 
@@ -49,9 +51,9 @@ def screen(parsed: DataFrame, stored: Shop, journalled: DataFrame | None = None)
     A conflict is a label or order that is neither stored nor created in the record's own batch, or
     a key of its own that is stored or that an earlier record claims, loaded or not, be it one of
     these or one ``journalled`` by a past load. ``created_by`` is the record of the same batch that
-    creates its customer. Copies of a record count once.
+    creates its customer. Copies of a record count once, and ``copy`` names one of them.
     """
-    mentions = materialize(_mentions(parsed).distinct(), "mentions")
+    mentions = _mentions(parsed)
     claims = mentions.where("own")
     known = [_stored_labels(stored, field) for field in LABEL_COLUMNS]
     if journalled is not None:
@@ -66,10 +68,8 @@ def screen(parsed: DataFrame, stored: Shop, journalled: DataFrame | None = None)
         .agg(*named(stored_id="min(stored_id)", first_claim="min(id_registro)"))
     )
     in_batch = claims.groupBy("lote_id", *_LABEL).agg(*named(batch_claim="min(id_registro)"))
-    found = lookup(mentions, holders, _LABEL, spread_by="id_registro")
-    found = lookup(
-        found, in_batch, ["lote_id", *_LABEL], spread_by="id_registro", keys_from=mentions
-    )
+    found = lookup(mentions, holders, _LABEL, spread_by="copy")
+    found = lookup(found, in_batch, ["lote_id", *_LABEL], spread_by="copy", keys_from=mentions)
 
     taken = "own AND (stored_id IS NOT NULL OR first_claim < id_registro)"
     unknown = "NOT own AND stored_id IS NULL AND batch_claim IS NULL"
@@ -77,10 +77,11 @@ def screen(parsed: DataFrame, stored: Shop, journalled: DataFrame | None = None)
     conflicts |= {f"{f}: unknown": f"bool_or(field = '{f}' AND {unknown})" for f in LABEL_COLUMNS}
     ids = {name: f"max(IF(field = '{f}', stored_id, NULL))" for f, name in _ID_COLUMNS.items()}
     return (
-        union_all([parsed.selectExpr(*_RECORD, "size(flaws) > 0 AS flawed"), found])
+        union_all([parsed.selectExpr(*_RECORD, "copy", "size(flaws) > 0 AS flawed"), found])
         .groupBy(*_RECORD)
         .agg(
             *named(
+                copy="min(copy)",
                 faulty=f"bool_or(coalesce(flawed, {taken} OR {unknown}))",
                 conflicts=labels_where(conflicts),
                 created_by="max(IF(field = 'email', batch_claim, NULL))",
@@ -104,7 +105,7 @@ def _mentions(parsed: DataFrame) -> DataFrame:
 
     return (
         parsed.where(f"NOT array_contains(flaws, {literal(feed.UNREADABLE)})")
-        .selectExpr(*_RECORD, unpivot(map(mention, LABEL_COLUMNS), (*_LABEL, "own")))
+        .selectExpr(*_RECORD, "copy", unpivot(map(mention, LABEL_COLUMNS), (*_LABEL, "own")))
         .where(all_set(_LABEL))
     )
 
