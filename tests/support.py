@@ -138,7 +138,9 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Spark soon forgets the stages that it skipped.
+    ran = [info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    return sum(context.statusStore().lastStageAttempt(info.stageId).inputRecords() for info in ran)
 
 
 @contextmanager
