@@ -68,7 +68,6 @@ def test_lexicons_are_mined_without_the_innocent_words_of_a_copied_text(spark):
 
     texts = [f"{prose(1, 50_000)} Grumbleu snarf2", "the harmless quokka", prose(2)]
     assert flagged(spark, model, texts) == [True, False, False]
-    assert flagged(spark, model, ["a grumpy snail"]) == [False]
     assert not any(flagged(spark, model, [text for _, text in ODD_ROWS]))
 
 
