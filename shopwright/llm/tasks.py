@@ -6,7 +6,9 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -27,21 +29,24 @@ TextFunction = Callable[[pa.Array], pa.Array]
 
 SLICE_BYTES = 2 << 20
 
+_shipping = Lock()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so that they need no copy."""
-    if spark.sparkContext in _shipped_to:
-        return
-    package, content = Path(shopwright.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = Folder(spark, scratch_path(spark, "library"))
-    folder.write_bytes("shopwright-modules.zip", content.getvalue())
-    spark.sparkContext.addPyFile((folder / "shopwright-modules.zip").uri)
-    _shipped_to.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _shipped_to:
+            return
+        package, content = Path(shopwright.__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        # Every task of an application fails once it has two different files of one name.
+        folder, name = Folder(spark, scratch_path(spark, "library")), f"{uuid4().hex}.zip"
+        folder.write_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile((folder / name).uri)
+        _shipped_to.add(spark.sparkContext)
 
 
 def whole_text(text: Column | str = "text") -> Column:
