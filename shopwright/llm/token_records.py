@@ -46,6 +46,7 @@ _MANIFEST = f"{_SHARDS}, start long"
 _ENTRIES = "shard string, offset long, start long"
 _IDS_PER_BATCH = 1 << 20
 _ENTRIES_PER_BATCH = 1 << 16
+_BORDER_CHARACTERS = 64
 
 Record = tuple[int | None, int, np.ndarray]
 
@@ -71,7 +72,9 @@ def write_token_records(
     id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Shards may also end among the rows of one id. Short keys keep the sample of borders small.
+    ranges = texts.repartitionByRange("doc_id", F.left("text", F.lit(_BORDER_CHARACTERS)))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     write = partial(_write_shard, folder.uri, definition, np.array([end_id], id_type))
     shards = sorted(map_batches(ordered, write, _SHARDS).collect())
 

@@ -37,6 +37,16 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, definition, toke
     assert sorted(found, key=lambda row: row[1]) == sequences(tokenizer, ODD_ROWS, 70_000)
 
 
+def test_rows_without_ids_are_spread_over_shards(spark, definition, tokenizer, target):
+    rows = [(None if n % 4 else n, prose(n, 20)) for n in range(200)]
+    with as_if_large(spark):
+        write_token_records(documents(spark, rows), definition, 1, target)
+    sizes = [index.stat().st_size for index in target.glob("*.idx")]
+    assert max(sizes) < sum(sizes) / 4
+    found = rows_of(read_token_records(spark, target))
+    assert sorted(found, key=lambda row: row[1]) == sequences(tokenizer, rows, 1)
+
+
 def test_the_files_have_the_documented_bytes(spark, definition, target):
     write_token_records(documents(spark, [(9, None), (7, "the")]), definition, 1, target)
     contents = struct.pack("<q?BHH", 7, True, 2, 518, 1), struct.pack("<q?BH", 9, True, 2, 1)
