@@ -45,17 +45,10 @@ def running_total(
     ranged = materialize(ranged, "ranges")
     group = [*within, "_range"]
     totals = ranged.groupBy(*group).agg(*named(_before=f"coalesce(sum({value}), 0)"))
-
-    reached: dict[tuple, object] = defaultdict(int)
-    offsets = []
-    for *labels, position, amount in sorted(totals.collect()):
-        offsets.append((*labels, position, reached[tuple(labels)]))
-        reached[tuple(labels)] += amount
-
     up_to_here = Window.partitionBy(*group).orderBy(order)
     return (
         ranged.withColumn("_inside", F.expr(f"sum({value})").over(up_to_here))
-        .join(F.broadcast(inline_table(rows.sparkSession, offsets, totals.schema)), group)
+        .join(F.broadcast(_earlier_totals(totals, within)), group)
         .selectExpr(*map(quote, rows.columns), f"_before + coalesce(_inside, 0) AS {quote(name)}")
     )
 
@@ -63,5 +56,27 @@ def running_total(
 def row_numbers(
     rows: DataFrame, order: Column | str, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number rows from 1 without gaps along an order that has no ties."""
-    return running_total(rows, "1L", order, name, within)
+    """Number rows from 1 without gaps along an order that has no ties.
+
+    This is a :func:`running_total` of ones in a single shuffle: the task that sorts a range numbers
+    its rows as it writes them.
+    """
+    ordered = rows.repartitionByRange(*within, order).sortWithinPartitions(*within, order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = materialize(ordered.withColumns(places), "ranges")
+    group = [*within, "_range"]
+    totals = ranged.groupBy(*group).agg(*named(_first="min(_place)", _before="count(*)"))
+    return ranged.join(F.broadcast(_earlier_totals(totals, within)), group).selectExpr(
+        *map(quote, rows.columns), f"_before + _place - _first + 1 AS {quote(name)}"
+    )
+
+
+def _earlier_totals(totals: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Replace each range's total, the last column, by the sum over the ranges before it."""
+    reached: dict[tuple, object] = defaultdict(int)
+    offsets = []
+    for *described, amount in sorted(totals.collect()):
+        labels = tuple(described[: len(within)])
+        offsets.append((*described, reached[labels]))
+        reached[labels] += amount
+    return inline_table(totals.sparkSession, offsets, totals.schema)

@@ -47,15 +47,20 @@ def supplier_margin(spark: SparkSession, source: Source) -> DataFrame:
     Cost is at today's cost price, the only one stored. Products without a supplier form one row.
     """
     shop = open_shop(spark, source)
+    # An order counts at its first product of a supplier, found where the join left its lines.
+    place = "row_number() OVER (PARTITION BY pedido_id, supplier_id ORDER BY produto_id)"
     return (
         facts.sold_lines(shop, "fornecedor_id AS supplier_id", "preco_custo", statuses=PAID)
+        .groupBy("pedido_id", "supplier_id", "produto_id")
+        .agg(*named(revenue=f"sum({facts.LINE_REVENUE})", cost="sum(quantidade * preco_custo)"))
+        .selectExpr("*", f"{place} AS place")
         .groupBy("supplier_id")
         .agg(
             *named(
                 product_count="count(DISTINCT produto_id)",
-                order_count="count(DISTINCT pedido_id)",
-                revenue=total(f"sum({facts.LINE_REVENUE})"),
-                cost=total("sum(quantidade * preco_custo)"),
+                order_count="count_if(place = 1)",
+                revenue=total("sum(revenue)"),
+                cost=total("sum(cost)"),
             )
         )
         .selectExpr("*", "revenue - cost AS margin")

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from shopwright.operators import skew
+from shopwright.operators.ordering import row_numbers
 from shopwright.plans import analytics, loading, migration, reports
 from tests.support import as_if_large, executed_plan, settings
 
@@ -34,6 +35,18 @@ def test_distinct_orders_are_counted_where_the_join_left_them(spark, sample):
     assert [columns for columns in keys if "pedido_id" in columns] == [["pedido_id"]] * 2
 
 
+def test_supplier_margins_neither_copy_lines_nor_shuffle_orders_again(spark, sample):
+    with settings(spark, NO_BROADCAST):
+        plan = executed_plan(analytics.supplier_margin(spark, sample))
+    assert "Expand" not in plan
+    assert [keys for keys in shuffle_keys(plan) if "pedido_id" in keys] == [["pedido_id"]] * 2
+
+
+def test_numbered_ranges_are_not_shuffled_again(spark):
+    with as_if_large(spark):
+        assert not shuffle_keys(executed_plan(row_numbers(spark.range(100), "id", "number")))
+
+
 def test_each_task_passes_on_only_its_own_best_sellers(spark, sample):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(analytics.category_best_sellers(spark, sample))
