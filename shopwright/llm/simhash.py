@@ -24,7 +24,8 @@ from shopwright.llm.arrays import Forest
 from shopwright.llm.tasks import Batches, map_batches, map_texts
 from shopwright.operators.components import lowest_reachable
 from shopwright.operators.frames import union_all
-from shopwright.operators.skew import lookup
+from shopwright.operators.id_sets import bit_of, block_of, packed_ids
+from shopwright.operators.skew import is_small, lookup
 from shopwright.runtime import inline_table, materialize
 
 _BITS = 64
@@ -74,12 +75,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of :func:`simhash_groups`.
 
-    Dropping repeated rows and joining to the kept ones share a single shuffle of the documents.
+    No text is shuffled if every row has an integer id of its own, and the kept ids, packed into bit
+    masks, are small enough to broadcast. Otherwise, dropping repeated rows and joining to the kept
+    ones share a single shuffle of the documents. The result is the same either way.
     """
-    kept = simhash_groups(docs, shingle_words, max_distance).where("kept")
+    groups = simhash_groups(docs, shingle_words, max_distance)
+    block, bit = block_of("doc_id"), bit_of("doc_id")
+    packed = groups.groupBy(*named(block=block)).agg(
+        *named(mask=f"bit_or(IF(kept, {bit}, 0))", own=f"bit_count(bit_or({bit})) <=> count(*)")
+    )
+    masks = materialize(packed, "kept-ids")
+
     key, never_null = ["id", "text_hash"], "coalesce(string(doc_id), '') AS id"
-    keyed = docs.selectExpr(never_null, "xxhash64(text) AS text_hash", "struct(*) AS row")
-    rows = keyed.dropDuplicates(key).join(kept.selectExpr(never_null, "text_hash"), key, "semi")
+    rows = docs.selectExpr("doc_id", never_null, "xxhash64(text) AS text_hash", "struct(*) AS row")
+    if is_small(masks) and masks.where("NOT own").isEmpty():
+        rows = rows.join(masks, F.expr(f"{block} = block AND {bit} & mask != 0"), "semi")
+    else:
+        kept = groups.where("kept").selectExpr(never_null, "text_hash")
+        rows = rows.dropDuplicates(key).join(kept, key, "semi")
     return rows.select(*(f"row.{quote(column)}" for column in docs.columns))
 
 

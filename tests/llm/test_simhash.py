@@ -76,6 +76,19 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert len(shuffles) == 2, "one of the documents, and one of the kept keys"
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id")) == bag([(5,), (9,), (None,)])
+    assert bag(drop_near_duplicates(docs)) == bag(kept)
+
+
+def test_texts_with_ids_of_their_own_are_not_shuffled(spark):
+    originals = [(n, prose(seed)) for seed, n in enumerate([-(2**63), -65, -1, 0, 63, 64])]
+    copies = [(n, text) for n, (_, text) in zip([-64, -2, 1, 62, 65, 2**63 - 1], originals)]
+    docs = documents(spark, [*originals, *copies])
+    kept = drop_near_duplicates(docs)
+    assert "Exchange hashpartitioning" not in executed_plan(kept)
+    assert bag(kept.select("doc_id", "text")) == bag(originals)
+    with as_if_large(spark):
+        assert bag(drop_near_duplicates(docs)) == bag(kept)
+    assert drop_near_duplicates(documents(spark)).isEmpty()
 
 
 def test_the_job_matches_all_pairs(spark, sample, corpus):
