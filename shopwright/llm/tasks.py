@@ -90,6 +90,7 @@ def map_texts(
 
     def from_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(prepare(), text_slices(arrays, slice_bytes))
+        _release_memory()
 
     return F.arrow_udf(from_texts, returns)(whole_text(text))
 
@@ -99,4 +100,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+
+    def from_batches(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return frame.mapInArrow(from_batches, schema)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep the freed buffers of an idle one."""
+    pa.default_memory_pool().release_unused()
