@@ -1,8 +1,8 @@
 """Each operator applied to a folder of tables, with the settings meant for production.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
-html). Jobs that make bulky output report digests of it, for comparing runs and copies.
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id,
+url, html). Jobs that make bulky output report digests of it, for comparing runs and copies.
 """
 
 from __future__ import annotations
@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named
-from shopwright.llm import bpe, decontamination, licenses, simhash, token_records, warc
+from shopwright.llm import bpe, byte_bpe, decontamination, licenses, simhash, token_records, warc
 from shopwright.llm.corpus import held_out, read_table, training_labels
 from shopwright.llm.digests import base32_sha1
 from shopwright.llm.embedding_shards import SearchSettings
 from shopwright.llm.embeddings import embedding_groups
+from shopwright.llm.fill_in_middle import fill_in_middle, restore
 from shopwright.llm.language import train_language_model
 from shopwright.llm.license_templates import read_templates, standard_templates
 from shopwright.llm.quality import MIN_QUALITY, train_quality_model
 from shopwright.llm.tokenizing import read_definition
 from shopwright.llm.toxicity import train_toxicity_model
+from shopwright.llm.vector_codes import finite_vectors, train_codebooks
 from shopwright.operators.skew import lookup
 from shopwright.runtime import materialize
 from shopwright.sources.folder import Location
@@ -35,7 +37,10 @@ __all__ = [
     "group_similar_embeddings",
     "find_benchmark_leaks",
     "encode_and_decode",
+    "encode_and_decode_bytes",
     "export_token_records",
+    "move_middles_to_the_end",
+    "compress_embeddings",
 ]
 
 
@@ -160,6 +165,22 @@ def encode_and_decode(
     )
 
 
+def encode_and_decode_bytes(
+    spark: SparkSession, source: Location, ranks: str | None = None
+) -> DataFrame:
+    """Encode every document with byte-level byte-pair encoding, decode it, and digest both.
+
+    ``ranks`` is a file in tiktoken's format. The ids are digested as decimals joined by commas.
+    """
+    docs, vocabulary = read_table(spark, source, "documents"), byte_bpe.Vocabulary.read(ranks)
+    return byte_bpe.encode_documents(docs, vocabulary, decode=True).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def export_token_records(
     spark: SparkSession,
     source: Location,
@@ -178,6 +199,44 @@ def export_token_records(
     )
 
 
+def move_middles_to_the_end(
+    spark: SparkSession,
+    source: Location,
+    seed: int = 42,
+    percent: int = 50,
+    suffix_first_percent: int = 80,
+) -> DataFrame:
+    """Rearrange documents for fill-in-the-middle training, restore them, and digest both."""
+    docs = read_table(spark, source, "documents")
+    rearranged = fill_in_middle(docs, seed, percent, suffix_first_percent)
+    restored = restore(rearranged.output, rearranged.form)
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return rearranged.withColumns(digests).drop("output")
+
+
+def compress_embeddings(
+    spark: SparkSession, source: Location, parts: int = 4, entries: int = 256, passes: int = 4
+) -> DataFrame:
+    """Compress every finite vector to a byte per part, and show what that loses.
+
+    ``error`` is a vector's squared distance from its code, in units of 1/1024, and ``label_error``
+    the sum over the vectors of its label, or over those without one.
+    """
+    vectors = finite_vectors(read_table(spark, source, "embeddings"))
+    books = train_codebooks(vectors, parts, entries, passes)
+    label = F.to_json(F.struct("label")).alias("label")
+    coded = vectors.select("vec_id", label, books.encode("embedding").alias("coded"))
+    coded = materialize(coded.select("vec_id", "label", "coded.*"), "codes")
+    by_label = coded.groupBy("label").agg(*named(label_error="sum(error)"))
+    return lookup(coded, by_label, "label", spread_by="vec_id").selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{books.sha256}' AS codebooks_sha256",
+    )
+
+
 def _classified(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -15,7 +15,8 @@ from shopwright.runtime import inline_table
 
 # Names that the operators give to columns of their own.
 CLASHING = """fingerprint text_hash key row label votes score matches start token_ids count kept
-    content body original length shard first component_id place bag terms"""
+    content body original length shard first component_id place bag terms n form cuts output
+    encoded decoded code coded error part entry totals"""
 
 _SYLLABLES = {
     "aa": "ta ka ma na ra sa li mi ko to",
