@@ -15,7 +15,7 @@ simhash            operators.components
 embeddings         embedding_shards, hnsw, operators.components
 decontamination    edit_distance
 bpe                tokenizing
-byte_bpe           perfect_hash
+byte_bpe           perfect_hash, byte_merges
 token_records      tokenizing, files
 fill_in_middle
 vector_codes       gnat

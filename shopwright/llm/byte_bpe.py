@@ -12,9 +12,7 @@ import sys
 from base64 import b64decode
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.arrays import offsets_of
+from shopwright.llm.byte_merges import Merges
 from shopwright.llm.perfect_hash import ABSENT, PerfectHash
 from shopwright.llm.tasks import TextFunction, map_texts, ship_library
 from shopwright.sources.folder import Location
@@ -33,25 +32,17 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokens of the public byte-level vocabularies: contractions, words, numbers, signs, space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ID_BITS = 32
-_REMEMBERED_PIECES = 1 << 17
-_LONGEST_REMEMBERED = 64
-_MERGED_AWAY = -1
 _STAND_IN = "\N{REPLACEMENT CHARACTER}"
 _SURROGATES = range(0xD800, 0xE000)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens`` are the bytes by id, and ``whole`` gives the id of bytes.
-
-    Two neighbouring ids, packed into one of the ``pairs``, become that pair's ``merged`` id.
-    """
+    """``tokens`` are the bytes by id, ``whole`` finds a token's id, and ``merges`` does the rest."""
 
     tokens: pa.Array
     whole: PerfectHash
-    pairs: np.ndarray
-    merged: np.ndarray
+    merges: Merges
 
     @classmethod
     def read(cls, path: Location | None = None) -> Vocabulary:
@@ -65,16 +56,9 @@ class Vocabulary:
         """A token's rank is also its id. Every single byte must be a token."""
         if len(set(ranks.values())) < len(ranks) or any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("ranks must be distinct, and there must be one for every byte")
-        merges = [
-            (ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
         by_id = {rank: token for token, rank in ranks.items()}
         tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-        pairs, merged = np.array(merges, np.int64).reshape(-1, 2).T
-        return cls(tokens, PerfectHash.build(dict(ranks)), pairs, merged.astype(np.int32))
+        return cls(tokens, PerfectHash.build(ranks), Merges.of(ranks))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; none for a null list. Raises on an id that is no token."""
@@ -124,7 +108,7 @@ def decode_ids(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 class Encoder:
-    """Gives each text's ids. It remembers a bounded number of the short pre-tokens it has merged.
+    """Gives each text's ids.
 
     ``newer`` is a pattern of characters that ``pattern`` must take as neither letter nor number.
     """
@@ -132,14 +116,10 @@ class Encoder:
     def __init__(
         self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, newer: str | None = None
     ) -> None:
-        self._whole, self._split = vocabulary.whole, regex.compile(pattern)
+        self._vocabulary, self._split = vocabulary, regex.compile(pattern)
         self._newer = _newer_characters() if newer is None else newer
         if self._split.groups:
             raise ValueError("the split pattern must not capture")
-        byte_ids = vocabulary.whole.get(pa.array([bytes([b]) for b in range(256)])).tolist()
-        merges = dict(zip(vocabulary.pairs.tolist(), vocabulary.merged.tolist()))
-        self._merge = partial(_merge, byte_ids, merges)
-        self._remembered = lru_cache(_REMEMBERED_PIECES)(self._merge)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         pieces = self._pre_tokens(texts)
@@ -158,13 +138,9 @@ class Encoder:
         return pa.array(map(split, texts.to_pylist(), has_newer), pa.list_(pa.string()))
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
-        ids = self._whole.get(pieces)
+        ids = self._vocabulary.whole.get(pieces)
         missed = ids == ABSENT
-        merged = [
-            self._remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else self._merge(piece)
-            for piece in pieces.filter(missed).to_numpy(zero_copy_only=False)
-        ]
-        merged = pa.array(merged, pa.list_(pa.int32()))
+        merged = self._vocabulary.merges.apply(pieces.filter(missed))
         lengths = np.ones(len(pieces), np.int64)
         lengths[missed] = pc.list_value_length(merged).to_numpy()
         values = np.repeat(ids, lengths)
@@ -172,34 +148,6 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets_of(lengths), values)
 
 
-def _merge(byte_ids: list[int], merges: dict[int, int], piece: bytes) -> list[int]:
-    """Merge neighbours in a doubly linked list, by rank and then from the left.
-
-    Offers stay in the heap when one of their two tokens changes, and are dismissed when popped.
-    """
-    ids = [*map(byte_ids.__getitem__, piece), _MERGED_AWAY]
-    before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
-    offers = [
-        (rank, place)
-        for place, (left, right) in enumerate(pairwise(ids))
-        if (rank := merges.get(left << _ID_BITS | right)) is not None
-    ]
-    heapify(offers)
-    while offers:
-        rank, place = heappop(offers)
-        absorbed = after[place]
-        if merges.get(ids[place] << _ID_BITS | ids[absorbed]) != rank:
-            continue
-        ids[place], ids[absorbed] = rank, _MERGED_AWAY
-        after[place] = following = after[absorbed]
-        before[following] = place
-        # Past either end lies the closing entry, which pairs with nothing.
-        for left, right in ((before[place], place), (place, following)):
-            if (rank := merges.get(ids[left] << _ID_BITS | ids[right])) is not None:
-                heappush(offers, (rank, left))
-    return [token for token in ids if token != _MERGED_AWAY]
-
-
 @cache
 def _newer_characters() -> str:
     """A class of the letters and numbers that ``regex`` knows from a later Unicode version.

@@ -1,4 +1,4 @@
-"""A minimal perfect hash over byte strings, for looking up whole Arrow arrays at once.
+"""A minimal perfect hash over bytes or integers, for looking up whole Arrow arrays at once.
 
 It is built by hashing and displacing (Belazzougui et al., "Hash, Displace, and Compress", 2009).
 Keys fall into small buckets, and each bucket gets a pilot number that sends its keys to free slots.
@@ -7,6 +7,7 @@ There are exactly as many slots as keys, and a lookup reads one pilot and compar
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import count, repeat
 
@@ -34,9 +35,9 @@ class PerfectHash:
     values: np.ndarray
 
     @classmethod
-    def build(cls, mapping: dict[bytes, int]) -> PerfectHash:
-        """The hash of a non-empty mapping whose values are not negative."""
-        keys = pa.array(list(mapping), pa.binary())
+    def build(cls, mapping: Mapping[bytes, int] | Mapping[int, int]) -> PerfectHash:
+        """The hash of a mapping that is not empty."""
+        keys = pa.array(list(mapping))
         for seed in count():
             if len(np.unique(hashes := _hashes(keys, seed))) == len(keys):
                 break
@@ -87,4 +88,7 @@ def _displaced(hashes: np.ndarray, pilots: np.ndarray, n_slots: int) -> np.ndarr
 
 def _hashes(keys: pa.Array, seed: int) -> np.ndarray:
     listed = keys.to_numpy(zero_copy_only=False)
+    if keys.type == pa.int64():
+        mixed = listed.view(np.uint64) * _PILOT_FACTOR
+        return mixed ^ mixed >> 29
     return np.fromiter(map(xxh3_64_intdigest, listed, repeat(seed)), np.uint64, len(keys))

@@ -12,8 +12,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopwright.llm import byte_bpe, jobs
+from shopwright.llm import jobs
 from shopwright.llm.byte_bpe import SPLIT_PATTERN, Encoder, Vocabulary, decode_ids, encode_documents
+from shopwright.llm.byte_merges import Merges
 from shopwright.llm.perfect_hash import ABSENT, PerfectHash
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import bag, executed_plan, rows_of
@@ -54,12 +55,10 @@ def test_every_token_hashes_to_its_own_id(vocabulary):
     assert vocabulary.whole.get(vocabulary.tokens).tolist() == list(range(50_256))
 
 
-def test_only_pre_tokens_outside_the_vocabulary_are_merged_and_each_once(vocabulary):
-    with patch.object(byte_bpe, "_merge", wraps=byte_bpe._merge) as merge:
-        encode = Encoder(vocabulary)
-        encode(pa.array(["the snarfle and the snarfle"]))
-        encode(pa.array(["a snarfle"]))
-    assert [call.args[-1] for call in merge.call_args_list] == [b" snarfle"]
+def test_only_pre_tokens_outside_the_vocabulary_are_merged_and_each_once(encoder):
+    with patch.object(Merges, "apply", autospec=True, side_effect=Merges.apply) as merge:
+        encoder(pa.array(["the snarfle and the snarfle", "a snarfle"]))
+    assert [call.args[-1].to_pylist() for call in merge.call_args_list] == [[b" snarfle"]]
 
 
 @settings(deadline=None, max_examples=200)
@@ -81,7 +80,7 @@ def test_ranks_in_any_order_merge_as_in_the_library(seed):
     draw = random.Random(seed)
     tokens = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(25)})
     vocabulary = Vocabulary.of(BYTES | dict(zip(tokens, draw.sample(range(256, 400), 25))))
-    texts = ["".join(draw.choices("ab", k=draw.randint(1, 40))) for _ in range(300)]
+    texts = ["".join(draw.choices("ab", k=length)) for length in [*range(300), *[7] * 100]]
     expected = library_for(vocabulary).encode_ordinary_batch(texts, num_threads=1)
     assert Encoder(vocabulary)(pa.array(texts)).to_pylist() == expected
 
