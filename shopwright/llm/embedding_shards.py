@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from math import acos
 
@@ -36,12 +36,12 @@ class SearchSettings:
     """
 
     min_cosine: float = 0.95
-    degree: int = 16
+    degree: int = 24
     build_beam: int = 32
     first_beam: int = 16
     widest_beam: int = 256
     min_recall: float = 0.98
-    audit_queries: int = 256
+    audit_queries: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.min_cosine < 1 or self.degree < 2:
@@ -54,12 +54,18 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Shard:
-    """Vectors in the order of their balls. Each ball begins at its offset, with its centre."""
+    """Vectors in the order of their balls. Each ball begins at its offset, with its centre.
+
+    The graph is audited once, with probes placed just within the threshold of indexed vectors.
+    ``beam`` is the width that passed, and ``recall`` the share of the probes' links that it found.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
     offsets: np.ndarray
     radii: np.ndarray
+    beam: int
+    recall: float
     layers: list[np.ndarray]
 
     @classmethod
@@ -74,16 +80,22 @@ class Shard:
         order = np.lexsort((~leads, centres))
         offsets = offsets_of(np.bincount(centres, minlength=len(ids))[leads])
         graph = Graph.build(_unit(vectors[leads]), settings.degree, settings.build_beam)
-        return cls(ids[order], vectors[order], offsets, radii[leads], graph.layers)
+        balls = ids[order], vectors[order], offsets, radii[leads]
+        shard = cls(*balls, settings.first_beam, 1.0, graph.layers)
+
+        near = shard.centres[random.integers(len(shard.radii), size=settings.audit_queries)]
+        probes = _turned(near, 0.99 * settings.angle, random)
+        search = Search(shard, settings, probes, np.zeros(len(probes)))
+        return replace(shard, beam=search.beam, recall=search.recall)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Shard:
-        ids, vectors, offsets, radii, *layers = np.load(io.BytesIO(content)).values()
-        return cls(ids, vectors, offsets, radii, layers)
+        ids, vectors, offsets, radii, beam, recall, *layers = np.load(io.BytesIO(content)).values()
+        return cls(ids, vectors, offsets, radii, int(beam), float(recall), layers)
 
     def to_bytes(self) -> bytes:
-        content = io.BytesIO()
-        np.savez(content, self.ids, self.vectors, self.offsets, self.radii, *self.layers)
+        content, balls = io.BytesIO(), (self.ids, self.vectors, self.offsets, self.radii)
+        np.savez(content, *balls, self.beam, self.recall, *self.layers)
         return content.getvalue()
 
     @cached_property
@@ -96,50 +108,33 @@ class Shard:
 
 
 class Search:
-    """The balls of ``queries`` looked up in the graph of ``index``, with an audited beam.
+    """Lookups in the graph of ``index``, with a beam that is audited on some trial balls.
 
-    The beam is doubled until it finds enough of what brute force finds, both for sampled queries
-    and for probes placed just within the threshold of indexed vectors. ``pairs`` are the balls
-    found within reach of each other. Queries that fill half their beam with those are ``dense``:
-    they may have more partners than a beam holds, and must be compared with every ball.
+    The beam widens by half until it finds enough of what brute force finds for those.
     """
 
-    def __init__(self, queries: Shard, index: Shard, settings: SearchSettings) -> None:
-        self._index, self._settings = index, settings
-        self.beam, self.recall = self._audit(queries)
-        self.pairs, self.dense = self._look_up(queries.centres, queries.radii, self.beam)
-
-    def _audit(self, queries: Shard) -> tuple[int, float]:
-        random, size = np.random.default_rng(0), self._settings.audit_queries
-        sampled = random.permutation(len(queries.centres))[:size]
-        near = self._index.centres[random.integers(len(self._index.centres), size=size)]
-        trials = [
-            (queries.centres[sampled], queries.radii[sampled]),
-            (_turned(near, 0.99 * self._settings.angle, random), np.zeros(size)),
-        ]
-        truths = [self._count_exactly(*trial) for trial in trials]
-        beam = self._settings.first_beam
-        while True:
-            recall = min(self._recall(*trial, beam, truth) for trial, truth in zip(trials, truths))
-            if recall >= self._settings.min_recall:
-                return beam, recall
-            beam *= 2
-
-    def _count_exactly(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        blocks = _scan(centres, radii, self._index, self._settings.angle)
-        return sum(np.bincount(rows, minlength=len(centres)) for rows, _ in blocks)
-
-    def _recall(
-        self, centres: np.ndarray, radii: np.ndarray, beam: int, truth: np.ndarray
-    ) -> float:
+    def __init__(
+        self, index: Shard, settings: SearchSettings, centres: np.ndarray, radii: np.ndarray
+    ) -> None:
+        self._index, self._settings, self.beam = index, settings, index.beam
+        blocks = _scan(centres, radii, index, settings.angle)
+        truth = sum(np.bincount(rows, minlength=len(centres)) for rows, _ in blocks)
         linked = truth > 0
-        (rows, _), dense = self._look_up(centres[linked], radii[linked], beam)
-        wanted = truth[linked][~dense].sum()
-        return min(len(rows) / wanted, 1.0) if wanted else 1.0
-
-    def _look_up(
-        self, centres: np.ndarray, radii: np.ndarray, beam: int
-    ) -> tuple[Pairs, np.ndarray]:
+        while True:
+            (rows, _), dense = self.look_up(centres[linked], radii[linked])
+            wanted = truth[linked][~dense].sum()
+            self.recall = min(len(rows) / wanted, 1.0) if wanted else 1.0
+            if self.recall >= settings.min_recall:
+                break
+            self.beam += (self.beam + 1) // 2
+
+    def look_up(self, centres: np.ndarray, radii: np.ndarray) -> tuple[Pairs, np.ndarray]:
+        """The pairs of a query and a ball found within its reach, and which queries are dense.
+
+        A dense query fills half its beam with such balls. It may have more partners than a beam
+        holds, so it gets no pairs here and must be compared with every ball.
+        """
+        beam = self.beam
         found, dense = [np.empty((2, 0), np.int64)], np.ones(len(centres), bool)
         if beam <= self._settings.widest_beam:
             step = max(_COSINES_AT_ONCE // beam, 1)
@@ -157,8 +152,8 @@ class Search:
 class Links:
     """The verified links between two shards, as counts per vector and connections between balls.
 
-    Both shards are searched in each other's graph, and a link found either way counts for both
-    ends. A shard can be paired with itself.
+    The left shard is searched in the right one's graph, after an audit on a sample of it. A link
+    counts for both ends. A shard can be paired with itself.
     """
 
     def __init__(self, left: Shard, right: Shard, settings: SearchSettings) -> None:
@@ -166,10 +161,10 @@ class Links:
         self._ball_counts = [np.zeros(len(shard.radii), np.int64) for shard in (left, right)]
         self._own_counts = [np.zeros(len(shard.ids), np.int64) for shard in (left, right)]
         self._forest = Forest(len(left.radii) + len(right.radii))
-        forth = Search(left, right, settings)
-        back = forth if left is right else Search(right, left, settings)
-        self.beam, self.recall = max(forth.beam, back.beam), min(forth.recall, back.recall)
-        for lefts, rights in self._candidates(forth, back):
+        sampled = np.random.default_rng(0).permutation(len(left.radii))[: settings.audit_queries]
+        search = Search(right, settings, left.centres[sampled], left.radii[sampled])
+        self.beam, self.recall = search.beam, min(search.recall, right.recall)
+        for lefts, rights in self._candidates(*search.look_up(left.centres, left.radii)):
             self._verify(lefts, rights)
 
     def linked_vectors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,21 +182,23 @@ class Links:
         ids, counts, anchors = np.hstack(sides)
         return ids[counts > 0], counts[counts > 0], anchors[counts > 0]
 
-    def _candidates(self, forth: Search, back: Search) -> Iterator[Pairs]:
-        """Pairs of a left and a right ball within reach of each other, each once, in blocks."""
-        left, right, angle = self._left, self._right, self._settings.angle
-        selves = np.tile(np.arange(len(left.radii) if left is right else 0), (2, 1))
-        lefts, rights = np.unique(np.hstack([forth.pairs, back.pairs[::-1], selves]), axis=1)
-        sparse = ~forth.dense[lefts] & ~back.dense[rights]
-        yield lefts[sparse], rights[sparse]
-
-        dense = np.flatnonzero(forth.dense)
-        for rows, rights in _scan(left.centres[dense], left.radii[dense], right, angle):
-            yield dense[rows], rights
-        dense = np.flatnonzero(back.dense)
-        for rows, lefts in _scan(right.centres[dense], right.radii[dense], left, angle):
-            new = ~forth.dense[lefts]
-            yield lefts[new], dense[rows[new]]
+    def _candidates(self, found: Pairs, dense: np.ndarray) -> Iterator[Pairs]:
+        """Pairs of a left and a right ball within reach of each other, each once, in blocks.
+
+        Within one shard, every pair comes in both orders, and every ball with itself.
+        """
+        left, right, (lefts, rights) = self._left, self._right, found
+        if left is right:
+            selves = np.tile(np.arange(len(left.radii)), (2, 1))
+            pairs = np.unique(np.hstack([found, found[::-1], selves]), axis=1)
+            lefts, rights = pairs[:, ~dense[pairs].any(0)]
+        yield lefts, rights
+
+        scanned, angle = np.flatnonzero(dense), self._settings.angle
+        for rows, rights in _scan(left.centres[scanned], left.radii[scanned], right, angle):
+            yield scanned[rows], rights
+            if left is right:
+                yield rights[~dense[rights]], scanned[rows[~dense[rights]]]
 
     def _verify(self, lefts: np.ndarray, rights: np.ndarray) -> None:
         left, right = self._left, self._right

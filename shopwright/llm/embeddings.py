@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found with a navigable small-world graph per shard.
 
-One task builds each shard's graph and stores it in the shared folder. One task for each pair of
-shards then searches both ways, so that every shard is queried with every vector. Tasks report
-counts and connections, never pairs, and the connections are united across the cluster.
+One task builds and audits each shard's graph and stores it in the shared folder. Other tasks load a
+graph and stream shards of queries through it. Links are mutual, so the shards stand in a ring and
+each is queried by the half that follows it: any two vectors meet once. Tasks report counts and
+connections, never pairs, and the connections are united across the cluster.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named
 from shopwright.llm.embedding_shards import Links, SearchSettings, Shard
-from shopwright.llm.files import create_file, new_folder, open_file
+from shopwright.llm.files import create_file, open_file, scratch_folder
 from shopwright.llm.tasks import Batches, map_batches, rows_of, ship_library
 from shopwright.operators.components import lowest_reachable
-from shopwright.runtime import materialize, resolve_path
+from shopwright.runtime import materialize
 
 _SEARCHES = """left string, right string, beam long, recall double,
     linked array<struct<vec_id: long, n_links: long, anchor: long>>"""
+_MOST_SHARDS_PER_TASK = 16
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < double('inf'))"""
 
@@ -57,7 +59,9 @@ def embedding_groups(
     rows, values = embeddings.selectExpr("count(*)", "sum(greatest(size(embedding), 0))").first()
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
     n_shards = max(ceil((values or 0) / shard_values), min(ceil(sqrt(2 * cores)), rows), 1)
-    searches = _search_pairs(_build_shards(vectors.where(_USABLE), n_shards, settings), settings)
+    shards = _build_shards(vectors.where(_USABLE), n_shards, settings)
+    tasks = _search_tasks(shards, n_shards, cores)
+    searches = materialize(map_batches(tasks, partial(_search, settings), _SEARCHES), "searches")
 
     linked = searches.selectExpr("inline(linked)")
     counts = linked.groupBy("vec_id").agg(*named(n_links="sum(n_links)"))
@@ -73,12 +77,9 @@ def embedding_groups(
 
 
 def _build_shards(vectors: DataFrame, n_shards: int, settings: SearchSettings) -> DataFrame:
-    """The ``length`` of its vectors and the ``file`` of each shard. Ids are dealt by their hash."""
-    spark = vectors.sparkSession
-    uri = new_folder(spark, None, "graphs").uri
-    file_system, graphs = resolve_path(spark, uri)
-    file_system.deleteOnExit(graphs)
-    ship_library(spark)
+    """Each ``shard``, the ``length`` of its vectors and its ``file``. Ids are dealt by hash."""
+    uri = scratch_folder(vectors.sparkSession, "graphs").uri
+    ship_library(vectors.sparkSession)
 
     def build(key: tuple, rows: pa.Table) -> pa.Table:
         length, number = (part.as_py() for part in key)
@@ -87,29 +88,42 @@ def _build_shards(vectors: DataFrame, n_shards: int, settings: SearchSettings) -
         file = f"{uri}/{length}-{number}.npz"
         with create_file(file) as stream:
             stream.write(shard.to_bytes())
-        return pa.table({"length": [length], "file": [file]})
+        return pa.table({"length": [length], "shard": [number], "file": [file]})
 
     shard = f"pmod(xxhash64(vec_id), {n_shards}) AS shard"
     dealt = vectors.selectExpr("*", "size(embedding) AS length", shard)
     # More partitions than shards, so that few tasks have to build two.
     shards = dealt.repartition(4 * n_shards, "length", "shard").groupBy("length", "shard")
-    return materialize(shards.applyInArrow(build, "length long, file string"), "shards")
+    return materialize(shards.applyInArrow(build, "length long, shard long, file string"), "shards")
 
 
-def _search_pairs(shards: DataFrame, settings: SearchSettings) -> DataFrame:
-    pairs = shards.toDF("length", "left").join(shards.toDF("length", "right"), "length")
-    pairs = pairs.where("left <= right").drop("length")
-    tasks = pairs.repartition(max(pairs.count(), 1))
-    return materialize(map_batches(tasks, partial(_search, settings), _SEARCHES), "searches")
+def _search_tasks(shards: DataFrame, n_shards: int, cores: int) -> DataFrame:
+    """A row per task: the file of the ``right`` shard, and those of the ``lefts`` that query it."""
+    n_pairs = n_shards * (n_shards + 1) // 2
+    per_task = min(ceil(n_pairs / (4 * cores)), _MOST_SHARDS_PER_TASK)
+    following = (
+        shards.selectExpr("*", f"explode(sequence(0, {n_shards // 2})) AS step")
+        .where(f"2 * step < {n_shards} OR shard < step")
+        .selectExpr("length", f"(shard + step) % {n_shards} AS shard", "file AS right", "step")
+    )
+    return (
+        following.join(shards, ["length", "shard"])
+        .groupBy("right", *named(turn=f"step div {per_task}"))
+        .agg(*named(lefts="sort_array(collect_list(file))"))
+        .repartition(n_pairs // per_task)
+    )
 
 
 def _search(settings: SearchSettings, batches: Batches) -> Batches:
-    for pair in rows_of(batches):
-        shards = {file: _load(file) for file in set(pair.values())}
-        links = Links(shards[pair["left"]], shards[pair["right"]], settings)
-        linked = pa.StructArray.from_arrays(links.linked_vectors(), ["vec_id", "n_links", "anchor"])
-        audit = pa.RecordBatch.from_pylist([pair | {"beam": links.beam, "recall": links.recall}])
-        yield audit.append_column("linked", pa.ListArray.from_arrays([0, len(linked)], linked))
+    for task in rows_of(batches):
+        index = _load(task["right"])
+        for file in task["lefts"]:
+            links = Links(index if file == task["right"] else _load(file), index, settings)
+            names = ["vec_id", "n_links", "anchor"]
+            linked = pa.StructArray.from_arrays(links.linked_vectors(), names)
+            audit = dict(left=file, right=task["right"], beam=links.beam, recall=links.recall)
+            listed = pa.ListArray.from_arrays([0, len(linked)], linked)
+            yield pa.RecordBatch.from_pylist([audit]).append_column("linked", listed)
 
 
 def _load(file: str) -> Shard:

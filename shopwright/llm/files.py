@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from shopwright.runtime import scratch_path
+from shopwright.runtime import resolve_path, scratch_path
 from shopwright.sources.folder import Folder, Location
 
 _WRITE_BUFFER = 1 << 20
@@ -28,6 +28,14 @@ def new_folder(spark: SparkSession, target: Location | None, purpose: str) -> Fo
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder for tasks to pass files through. It is removed when the application ends."""
+    folder = new_folder(spark, None, purpose)
+    file_system, path = resolve_path(spark, folder.uri)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any position. Its bytes come as they are stored."""
     file_system, path = _resolve(uri)

@@ -3,7 +3,8 @@
 The method is from Malkov and Yashunin, "Efficient and Robust Approximate Nearest Neighbor Search
 Using Hierarchical Navigable Small World Graphs" (2016). Many searches advance in step, so that
 numpy does the work. Nodes are inserted highest level first, which makes each upper layer the graph
-as it stood when that layer's last node had been added.
+as it stood when that layer's last node had been added. A search enters the top layer at its closest
+node, which one matrix product finds for the price of a few hops.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ NO_NODE = -1
 
 _MAX_QUERIES_IN_STEP = 512
 _VISITED_BYTES = 32 << 20
+_GATHERED_BYTES = 256 << 10
 _UPPER_BEAM = 4
 
 # A beam entry is one integer that sorts by distance: float32 distance, node, and an expanded bit.
@@ -31,11 +33,14 @@ class Graph:
     layers: list[np.ndarray]
 
     @classmethod
-    def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
-        """Index vectors that come in random order. A new node links to ``degree`` others."""
+    def build(cls, vectors: np.ndarray, degree: int, beam: int, top: int = 1024) -> Graph:
+        """Index vectors that come in random order. A new node links to ``degree`` others.
+
+        Each layer has one in ``degree`` nodes of the next, and the first has at most ``top``.
+        """
         graph = cls(vectors.astype(np.float32), [])
         sizes = [len(vectors)]
-        while sizes[-1] > 2 * degree:
+        while sizes[-1] > max(top, degree):
             sizes.append(sizes[-1] // degree)
         links, count = np.full((len(vectors), 2 * degree), NO_NODE, np.int32), 1
         for size in reversed(sizes):
@@ -51,24 +56,36 @@ class Graph:
         """For each query, the ``beam`` closest nodes found and their cosines, closest first."""
         step = int(np.clip(_VISITED_BYTES // len(self.vectors), 1, _MAX_QUERIES_IN_STEP))
         found = np.empty((len(queries), beam), np.int64)
+        visited = np.zeros(min(step, len(queries)) * (len(self.vectors) + 1), bool)
+        # While the top layer is being built, only its first node is sure to be linked.
+        entrances = self.vectors[: len(self.layers[0]) if len(self.layers) > 1 else 1]
         for start in range(0, len(queries), step):
             some = queries[start : start + step].astype(np.float32)
-            entries = _pack(some @ self.vectors[:1].T, 0)
-            for links in self.layers[:-1]:
-                entries = self._search_layer(links, some, entries, min(_UPPER_BEAM, beam))
-            found[start : start + step] = self._search_layer(self.layers[-1], some, entries, beam)
+            cosines = some @ entrances.T
+            entries = _pack(cosines.max(1), cosines.argmax(1))[:, None]
+            for links in self.layers[1:-1]:
+                entries = self._search_layer(links, some, entries, min(_UPPER_BEAM, beam), visited)
+            entries = self._search_layer(self.layers[-1], some, entries, beam, visited)
+            found[start : start + step] = entries
         return _unpack(found)
 
     def _search_layer(
-        self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
+        self,
+        links: np.ndarray,
+        queries: np.ndarray,
+        entries: np.ndarray,
+        width: int,
+        visited: np.ndarray,
     ) -> np.ndarray:
-        """Expand each beam's closest unexpanded node until it has none left."""
+        """Expand each beam's closest unexpanded node until it has none left.
+
+        ``visited`` has a row of marks per query, the first for NO_NODE. It is left clear again.
+        """
         beams = np.full((len(queries), width), _EMPTY)
         beams[:, : entries.shape[1]] = np.where(entries == _EMPTY, _EMPTY, entries & ~1)
-        # Each query has a row of marks, in which the one for NO_NODE comes first and is set.
         marks = np.arange(len(queries))[:, None] * (len(links) + 1) - NO_NODE
-        visited = np.zeros(len(queries) * (len(links) + 1), bool)
-        visited[marks + NO_NODE] = visited[marks + _unpack(entries)[0]] = True
+        marked = [marks + NO_NODE, marks + _unpack(entries)[0]]
+        visited[marked[0]] = visited[marked[1]] = True
 
         active = np.arange(len(queries))
         while len(active):
@@ -76,14 +93,31 @@ class Graph:
             places = (current & 1).argmin(1)
             neighbours = links[current[rows, places] >> 1 & _NODE_BITS]
             current[rows, places] |= 1
-            cosines = (self.vectors.take(neighbours, 0) @ queries[active, :, None])[:, :, 0]
-            own_marks = marks[active] + neighbours
-            offered = np.where(visited[own_marks], _EMPTY, _pack(cosines, neighbours))
+            offered = _pack(self._cosines(queries[active], neighbours), neighbours)
+            # An offer that cannot enter the beam now never will, so it needs no mark.
+            query, place = np.nonzero(offered < current[:, -1:])
+            own_marks = marks[active[query], 0] + neighbours[query, place]
+            known = visited[own_marks]
+            offered[query[known], place[known]] = _EMPTY
             visited[own_marks] = True
-            beams[active] = current = np.sort(np.hstack([current, offered]))[:, :width]
+            marked.append(own_marks)
+            changed = np.flatnonzero(np.bincount(query[~known]))
+            current[changed] = np.sort(np.hstack([current[changed], offered[changed]]))[:, :width]
+            beams[active] = current
             active = active[np.bitwise_and.reduce(current, 1) & 1 == 0]
+        for own_marks in marked:
+            visited[own_marks] = False
         return beams
 
+    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Of each query with its row of nodes, gathered in blocks that fit a processor's cache."""
+        step = max(_GATHERED_BYTES // (nodes.shape[1] * self.vectors[0].nbytes), 1)
+        cosines = np.empty((*nodes.shape, 1), np.float32)
+        for start in range(0, len(nodes), step):
+            span = slice(start, start + step)
+            np.matmul(self.vectors.take(nodes[span], 0), queries[span, :, None], out=cosines[span])
+        return cosines[:, :, 0]
+
     def _insert(self, nodes: np.ndarray, degree: int, beam: int) -> None:
         """Link new nodes into the lowest layer, both ways. They may also link to each other."""
         links, vectors = self.layers[-1], self.vectors[nodes]
@@ -113,7 +147,7 @@ class Graph:
         for start in range(0, len(crowded), _MAX_QUERIES_IN_STEP):
             rows = crowded[start : start + _MAX_QUERIES_IN_STEP]
             offered = joined[rows][:, (joined[rows] != NO_NODE).any(0)]
-            cosines = (self.vectors[offered] @ self.vectors[nodes[rows], :, None])[:, :, 0]
+            cosines = self._cosines(self.vectors[nodes[rows]], offered)
             entries = np.sort(np.where(offered == NO_NODE, _EMPTY, _pack(cosines, offered)))
             links[nodes[rows]] = self._diverse(entries, room)
 

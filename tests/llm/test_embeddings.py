@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
 from math import inf, nan
 
 import numpy as np
@@ -39,7 +40,7 @@ def frame(spark, rows):
 def test_a_graph_has_layers_and_finds_the_nearest_vector():
     random = np.random.default_rng(1)
     vectors, queries = (unit(random.normal(size=(count, 16))) for count in (3000, 200))
-    graph = Graph.build(vectors, degree=8, beam=32)
+    graph = Graph.build(vectors, degree=8, beam=32, top=16)
     assert [len(layer) for layer in graph.layers] == [5, 46, 375, 3000]
     nodes, _ = graph.search(queries, beam=64)
     assert np.mean(nodes[:, 0] == (queries @ vectors.T).argmax(1)) > 0.95
@@ -53,7 +54,7 @@ def test_the_beam_widens_until_a_poor_graph_passes_its_audit():
     assert links.beam > settings.first_beam and links.recall >= settings.min_recall
 
 
-@pytest.mark.parametrize("shard_values", [1 << 22, 15_000])
+@pytest.mark.parametrize("shard_values", [1 << 22, 10_000])
 def test_groups_match_brute_force(spark, shard_values):
     vectors = planted()
     linked = unit(vectors) @ unit(vectors).T >= 0.95
@@ -67,6 +68,8 @@ def test_groups_match_brute_force(spark, shard_values):
     assert all(roots[component] == roots[n] for n, component in zip(ids, components))
     assert np.mean(components == list(roots.values())) >= 0.99
     assert result.audits.where("recall < 0.98").isEmpty()
+    met = bag(sorted(pair) for pair in rows_of(result.audits, "left", "right"))
+    assert met == bag(combinations_with_replacement(sorted({pair[0] for pair in met}), 2))
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -91,3 +94,13 @@ def test_the_job_keeps_vectors_that_are_far_apart(spark, sample):
     groups = jobs.group_similar_embeddings(spark, sample).collect()
     assert len(groups) == spark.read.parquet(f"{sample}/embeddings.parquet").count()
     assert all(row.kept for row in groups if not row.n_links)
+
+
+def test_the_job_finds_near_copies_planted_in_the_sample(spark, sample, tmp_path):
+    rows = rows_of(spark.read.parquet(f"{sample}/embeddings.parquet"), "vec_id", "embedding")
+    noise = np.random.default_rng(2).normal(scale=0.02, size=len(rows[0][1]))
+    copies = [(10_000 + n, (vector + noise).tolist()) for n, vector in rows[:60]]
+    frame(spark, rows + copies).write.parquet(str(tmp_path / "embeddings.parquet"))
+    linked = jobs.group_similar_embeddings(spark, tmp_path).where("n_links > 0")
+    expected = [(n + shift, 1, n, not shift) for n, _ in rows[:60] for shift in (0, 10_000)]
+    assert bag(linked) == bag(expected)
