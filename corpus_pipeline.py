@@ -11,6 +11,8 @@ stage, and no rows give no rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.llm.bpe import encode_documents
@@ -22,10 +24,18 @@ from shopwright.llm.simhash import drop_near_duplicates
 from shopwright.llm.tokenizing import read_definition
 from shopwright.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents for which no learned language is likelier than all others together."""
+    """Drop the documents that are in none of the languages that ``lang`` names.
+
+    If it names none, nothing can be told foreign: every text with a letter stays, with a warning.
+    """
     model = train_language_model(docs.where(~held_out()))
+    if not model.languages:
+        log.warning("no language could be learned, so only texts without a letter are dropped")
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     return docs.where(model.predict("text").accepted)
 
 
@@ -41,7 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item long enough to be evidence."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -9,9 +9,10 @@ bundled into sections of one machine word, and some section of ``n`` pieces has
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache
 from itertools import chain, islice, pairwise
 from math import ceil
 
@@ -23,65 +24,114 @@ from pyspark.sql import functions as F
 
 from shopwright.llm.arrays import expand, offsets_of, spans
 from shopwright.llm.edit_distance import WORD_BITS, ShortPatterns, substring_distance
-from shopwright.llm.tasks import map_texts, runs
+from shopwright.llm.files import create_file, open_file, scratch_folder
+from shopwright.llm.tasks import SLICE_BYTES, TextFunction, map_texts
 from shopwright.llm.words import normalize
-from shopwright.operators.frames import union_all
 from shopwright.runtime import materialize
 
-_MATCHES = "array<struct<item_id: long, distance: int, error_budget: int>>"
-_MATCH_TYPE = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "error_budget": pa.int32()})
+MIN_CHARS = 30
+
+_MATCHES = "array<struct<item_id: long, distance: int, error_budget: int, is_evidence: boolean>>"
+_MATCH_TYPE = pa.struct(
+    dict(item_id=pa.int64(), distance=pa.int32(), error_budget=pa.int32(), is_evidence=pa.bool_())
+)
 _HITS_AT_ONCE = 1 << 14
+_BLOCKS_IN_MEMORY = 4
+# With more blocks, each is loaded again for every slice of texts, so the slices are made larger.
+_LARGE_SLICE_BYTES = 16 << 20
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, block_chars: int = 2_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = 0.1,
+    min_chars: int = MIN_CHARS,
+    block_chars: int = 2_000_000,
 ) -> DataFrame:
-    """``doc_id``, ``item_id``, ``distance`` and ``error_budget`` of every item in every row.
+    """``doc_id``, ``item_id``, ``distance``, ``error_budget`` and ``is_evidence`` of every match.
 
     ``benchmark`` has ``item_id`` and ``text``. Both sides are compared in lower case, with one
-    space for whatever lies between words. An item is in a document if some part of the document is
-    within ``error_rate`` times the item's length in edits; no such match is missed. Items without
-    words match nothing, and repeated items count once. A null or empty document has no match, a
-    long one is searched whole, and a repeated one has its matches each time. Null ids are passed
-    on, other columns are ignored, and if either table is empty there are no rows.
-
-    Documents are never shuffled. Tasks hold at most ``block_chars`` characters of items, or one
-    longer item, and a larger benchmark takes one pass over the documents for each block.
+    space for whatever lies between words and at both ends, so matching part of a word costs an
+    edit. An item is in a document if some part of the document is within ``error_rate`` times the
+    item's length in edits; no such match is missed. An item of under ``min_chars`` characters, such
+    as "No.", is ordinary language, and its matches are no evidence of a leak.
+
+    Items without words match nothing, and repeated items count once. A null or empty document has
+    no match, a long one is searched whole, and a repeated one has its matches each time. Null ids
+    are passed on, other columns are ignored, and if either table is empty there are no rows.
+
+    Documents are scanned once and never shuffled. Tasks index the items in blocks of about
+    ``block_chars`` characters in the shared folder, and a scanning task holds few blocks at a time.
     """
-    searches = _searches(benchmark, error_rate, block_chars)
-    return union_all(docs.select("doc_id", F.inline(matches)) for matches in searches)
+    matches = _matches(_items(benchmark, 1), error_rate, min_chars, block_chars)
+    return docs.select("doc_id", F.inline(matches))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, block_chars: int = 2_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = 0.1,
+    min_chars: int = MIN_CHARS,
+    block_chars: int = 2_000_000,
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    for earlier, matches in enumerate(_searches(benchmark, error_rate, block_chars)):
-        docs = materialize(docs, "decontaminated") if earlier else docs
-        docs = docs.where(F.size(matches) == 0)
-    return docs
+    """The rows, with all their columns, in which :func:`find_contamination` finds no evidence."""
+    matches = _matches(_items(benchmark, max(min_chars, 1)), error_rate, min_chars, block_chars)
+    return docs.where(F.size(matches) == 0)
 
 
-def _searches(benchmark: DataFrame, error_rate: float, block_chars: int) -> Iterator[Column]:
-    """For each block of items, the column of its matches in ``text``; at least one column."""
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and below 1")
+def _items(benchmark: DataFrame, shortest: int) -> DataFrame:
     words = map_texts("text", lambda: normalize, "string").alias("words")
     distinct = benchmark.select(F.col("item_id").cast("long"), words).distinct()
-    items = map(tuple, materialize(distinct, "items").where("words != ''").toLocalIterator())
-    block = None
-    for block in runs(items, lambda item: len(item[1]), block_chars):
-        yield map_texts("text", partial(ItemSearch, block, error_rate), _MATCHES)
-    if block is None:
-        yield F.array().cast(_MATCHES)
+    return materialize(distinct, "items").where(F.length("words") >= shortest)
 
 
-class ItemSearch:
-    """Gives each text's matches among some items, which are ids with normalized texts."""
+def _matches(items: DataFrame, error_rate: float, min_chars: int, block_chars: int) -> Column:
+    """The column of the items' matches in ``text``."""
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and below 1")
+    uri = scratch_folder(items.sparkSession, "item-indexes").uri
+
+    def build(key: tuple, rows: pa.Table) -> pa.Table:
+        listed = list(zip(rows["item_id"].to_pylist(), rows["words"].to_pylist()))
+        with create_file(file := f"{uri}/{key[0]}.index") as stream:
+            pickle.dump(ItemSearch(listed, error_rate, min_chars), stream)
+        return pa.table({"file": [file]})
 
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float) -> None:
-        self._ids, self._items = zip(*items)
-        self._budgets = [int(error_rate * len(item)) for item in self._items]
+    (chars,) = items.selectExpr("coalesce(sum(length(words)), 1)").first()
+    block = F.pmod(F.xxhash64("item_id", "words"), ceil(chars / block_chars))
+    built = items.withColumn("block", block).groupBy("block").applyInArrow(build, "file string")
+    files = sorted(row.file for row in built.collect())
+
+    def prepare() -> TextFunction:
+        load = lru_cache(_BLOCKS_IN_MEMORY)(_load)
+
+        def of_texts(texts: pa.Array) -> pa.Array:
+            documents = [f" {words} " for words in normalize(texts).to_pylist()]
+            by_block = [load(file).matches_in(documents) for file in files]
+            found = [[m for block in by_block for m in block[row]] for row in range(len(texts))]
+            return pa.array(found, pa.list_(_MATCH_TYPE))
+
+        return of_texts
+
+    slice_bytes = SLICE_BYTES if len(files) <= _BLOCKS_IN_MEMORY else _LARGE_SLICE_BYTES
+    return map_texts("text", prepare, _MATCHES, slice_bytes)
+
+
+def _load(file: str) -> ItemSearch:
+    with open_file(file) as stream:
+        return pickle.loads(stream.read())
+
+
+class ItemSearch:
+    """An index of the pieces of some items, which are ids with normalized texts."""
+
+    def __init__(
+        self, items: list[tuple[int | None, str]], error_rate: float, min_chars: int = MIN_CHARS
+    ) -> None:
+        self._ids = [item_id for item_id, _ in items]
+        self._items = [f" {words} " for _, words in items]
+        self._budgets = [int(error_rate * len(words)) for _, words in items]
+        self._is_evidence = [len(words) >= min_chars for _, words in items]
         sections: list[str] = []
         uses: dict[str, list[tuple[int, ...]]] = defaultdict(list)
         for number, (item, budget) in enumerate(zip(self._items, self._budgets)):
@@ -102,8 +152,8 @@ class ItemSearch:
             self._pieces.add_word(piece, number)
         self._pieces.make_automaton()
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        documents = normalize(texts).to_pylist()
+    def matches_in(self, documents: list[str]) -> list[list[tuple]]:
+        """The matches in each text, which is normalized and has a space at either end."""
         offsets = offsets_of([len(document) + 1 for document in documents])
         expected: dict[tuple[int, int], set[int]] = defaultdict(set)
         for uses, ends in self._likely_hits("\n".join(documents)):
@@ -115,9 +165,9 @@ class ItemSearch:
         matches: list[list[tuple]] = [[] for _ in documents]
         for (row, item), starts in expected.items():
             distance = self._distance(item, documents[row], starts)
-            if distance <= self._budgets[item]:
-                matches[row].append((self._ids[item], distance, self._budgets[item]))
-        return pa.array(matches, pa.list_(_MATCH_TYPE))
+            if distance <= (budget := self._budgets[item]):
+                matches[row].append((self._ids[item], distance, budget, self._is_evidence[item]))
+        return matches
 
     def _likely_hits(self, text: str) -> Iterator[tuple[np.recarray, np.ndarray]]:
         """The uses of pieces, and their ends in the text, whose section is within its budget."""

@@ -7,6 +7,8 @@ url, html). Jobs that make bulky output report digests of it, for comparing runs
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from shopwright.operators.skew import lookup
 from shopwright.runtime import materialize
 from shopwright.sources.folder import Location
 
+log = logging.getLogger(__name__)
+
 __all__ = [
     "archive_pages",
     "identify_languages",
@@ -76,7 +80,7 @@ def archive_pages(
 
 
 def identify_languages(
-    spark: SparkSession, source: Location, min_probability: float = 0.5
+    spark: SparkSession, source: Location, min_probability: float | None = None
 ) -> DataFrame:
     """Predict every document's language, with a model trained outside the held-out fold."""
     docs = read_table(spark, source, "documents")
@@ -127,7 +131,10 @@ def group_similar_embeddings(
 ) -> DataFrame:
     """Group vectors that point nearly the same way, and mark one of each group to keep."""
     embeddings = read_table(spark, source, "embeddings")
-    return embedding_groups(embeddings, SearchSettings(min_cosine)).groups
+    groups, audits = embedding_groups(embeddings, SearchSettings(min_cosine))
+    worst = audits.selectExpr("min(recall)", "max(beam)").first()
+    log.info("the lowest audited recall is %s, and the widest beam %s", *worst)
+    return groups
 
 
 def find_benchmark_leaks(
@@ -135,20 +142,28 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Flag the documents that hold a benchmark item, verbatim or lightly edited.
 
-    Every document gets the number of items in it, and the closest one with its edit distance.
+    Every id gets one row, with the number of items in its texts and the closest one's distance.
+    Of equally close items the lowest id is named. Items too short to be evidence flag nothing, and
+    are counted as ``n_short_items``.
     """
     docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
-    matches = decontamination.find_contamination(docs, benchmark, error_rate).distinct()
-    leaks = matches.groupBy(F.struct("doc_id").alias("key")).agg(
-        *named(n_items="count(*)", closest="min(struct(distance, item_id))")
+    matches = decontamination.find_contamination(docs, benchmark, error_rate)
+    figures = named(
+        n_items="count_if(is_evidence)",
+        closest="min(struct(distance, item_id)) FILTER (WHERE is_evidence)",
+        n_short_items="count_if(NOT is_evidence)",
     )
+    least = named(distance="min(distance)")
+    by_item = matches.groupBy("doc_id", "item_id", "is_evidence").agg(*least)
+    leaks = by_item.groupBy(F.struct("doc_id").alias("key")).agg(*figures)
     rows = docs.select(F.struct("doc_id").alias("key")).distinct()
     return rows.join(leaks, "key", "left").selectExpr(
         "key.doc_id",
-        "n_items IS NOT NULL AS contaminated",
+        "closest IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "closest.item_id AS closest_item",
         "closest.distance",
+        "coalesce(n_short_items, 0) AS n_short_items",
     )
 
 

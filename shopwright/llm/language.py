@@ -1,6 +1,10 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax.
 
 The model follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017).
+
+A softmax only compares the languages that it knows, and may be sure of one for a foreign text. So a
+text is also rejected if too many of its subwords are unusual in that language. Both bounds are
+fitted on rows that training has not seen.
 """
 
 from __future__ import annotations
@@ -29,7 +33,13 @@ _NO_SUBWORD = 1 << _BUCKET_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _LOGIT_UNIT = 2.0**-16
 _BAG = "struct<buckets: array<int>, shares: array<float>>"
-_PREDICTION = "struct<lang_pred: string, score: double, accepted: boolean>"
+_PREDICTION = "struct<lang_pred: string, score: double, accepted: boolean, novelty: double>"
+# The share of a language's subwords, from the commonest down, that counts as usual.
+_USUAL_SHARE = 0.99
+# The share of the reserved rows that may fall outside a bound before its margin is added.
+_OUTLIERS = 0.01
+_PROBABILITY_LIMITS = 0.5, 0.8
+_NOVELTY_MARGIN = 0.1
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -39,41 +49,60 @@ class LanguageModel:
     """``logits`` has each subword's embedding times the output layer, in fixed point.
 
     Both layers are linear, so averaging these rows equals averaging the embeddings first.
+    ``unusual`` marks the subwords that are rare in each language, and ``max_novelty`` is the share
+    of them that a long text in that language may have.
     """
 
     languages: list[str]
     logits: np.ndarray
     temperature: float
+    unusual: np.ndarray
+    min_probability: float
+    max_novelty: np.ndarray
+
+    def predict(self, text: Column | str, min_probability: float | None = None) -> Column:
+        """A struct of ``lang_pred``, its probability as ``score``, ``accepted`` and ``novelty``.
 
-    def predict(self, text: Column | str, min_probability: float = 0.5) -> Column:
-        """A struct of ``lang_pred``, its calibrated probability as ``score``, and ``accepted``.
+        A text is accepted if its score is above ``min_probability``, by default the fitted one, and
+        its share of unusual subwords is within the language's bound. That bound widens by two
+        standard errors, which spares short texts.
 
-        A text is accepted if its score is above ``min_probability``. One that is null or has no
-        letter is ``und`` with score 0, as is every text if the model has learned no language. Long
-        texts count whole, equal texts get equal results, and a tie goes to the first language.
+        A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+        has learned no language. Long texts count whole, equal texts get equal results, and a tie
+        goes to the first language.
         """
+        bar = self.min_probability if min_probability is None else min_probability
 
         def of_texts(texts: pa.Array) -> pa.Array:
-            names, scores = self._best(texts)
-            fields = {"lang_pred": names, "score": scores, "accepted": scores > min_probability}
+            best, scores, novelty, n_words = self._best(texts)
+            bound = np.append(self.max_novelty, 0)[best]
+            bound = bound + 2 * np.sqrt(bound * (1 - bound) / np.maximum(n_words, 1))
+            accepted = (scores > bar) & (novelty < np.minimum(bound, 1 - _NOVELTY_MARGIN))
+            names = pa.array([*self.languages, UNDETERMINED]).take(best)
+            fields = {"lang_pred": names, "score": scores, "accepted": accepted, "novelty": novelty}
             return pa.record_batch(fields).to_struct_array()
 
         return map_texts(text, lambda: of_texts, _PREDICTION)
 
-    def _best(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+    def _best(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Each text's likeliest language by number, its probability and novelty, and its words."""
         words, width = split_words(fold(texts)), len(self.languages)
+        if not width:
+            return np.zeros(len(texts), int), *np.zeros((2, len(texts))), words.counts
         buckets, offsets = _subwords(words.distinct)
-        by_word = row_sums(lambda span: self.logits.take(buckets[span], 0), offsets, width)
-        by_word = np.column_stack([by_word, np.diff(offsets)])
-        sums = row_sums(lambda span: by_word.take(words.ids[span], 0), words.offsets, width + 1)
-        means = sums[:, :-1] * _LOGIT_UNIT / np.maximum(sums[:, -1:], 1)
-        probabilities = softmax(means / self.temperature)
+
+        def of_subwords(span: slice) -> np.ndarray:
+            return np.hstack([part.take(buckets[span], 0) for part in (self.logits, self.unusual)])
+
+        by_word = np.column_stack([row_sums(of_subwords, offsets, 2 * width), np.diff(offsets)])
+        sums = row_sums(lambda span: by_word.take(words.ids[span], 0), words.offsets, 2 * width + 1)
+        logits, novelties = np.hsplit(sums[:, :-1] / np.maximum(sums[:, -1:], 1), 2)
+        probabilities = softmax(logits * _LOGIT_UNIT / self.temperature)
 
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.where(lettered, probabilities.argmax(1), width)
-        return pa.array([*self.languages, UNDETERMINED]).take(best), probabilities.max(1) * lettered
+        best = np.arange(len(texts)), probabilities.argmax(1)
+        figures = probabilities[best] * lettered, novelties[best] * lettered
+        return np.where(lettered, best[1], width), *figures, words.counts
 
 
 def train_language_model(
@@ -86,9 +115,9 @@ def train_language_model(
     """Learn from ``text`` and ``lang`` of at most ``max_rows`` documents, whole.
 
     The sample has equally many rows of each language, as far as there are any; allow a few hundred
-    for each. A fifth of it calibrates the probabilities. Rows without an id, a language or a word
-    teach nothing, rows of one id count once, and other columns are ignored. No rows give a model
-    without languages.
+    for each. A fifth of it calibrates the probabilities and the rejection. Rows without an id, a
+    language or a word teach nothing, rows of one id count once, and other columns are ignored. No
+    rows give a model without languages.
     """
     sample = sample_texts(docs, _balanced(docs, max_rows), max_rows)
     bags = sample.select("doc_id", "label", map_texts("text", lambda: _bags, _BAG).alias("bag"))
@@ -110,7 +139,27 @@ def train_language_model(
     unseen = [examples[row][1] @ logits[examples[row][0]] for row in np.flatnonzero(reserved)]
     temperature = fit_temperature(np.array(unseen), classes[reserved])
     fixed_point = np.rint(logits / _LOGIT_UNIT).astype(np.int32)
-    return LanguageModel(list(languages), fixed_point, temperature)
+    scores = [softmax(row / temperature).max() for row in unseen] or [0]
+    min_probability = float(np.clip(np.quantile(scores, _OUTLIERS), *_PROBABILITY_LIMITS))
+
+    unusual, max_novelty = np.ones(logits.shape, bool), np.ones(len(languages))
+    for language in range(len(languages)):
+        own = (np.flatnonzero((classes == language) & part) for part in (~reserved, reserved))
+        bags = ([examples[row] for row in part] for part in own)
+        unusual[:, language], max_novelty[language] = _fit_novelty(*bags)
+    rejection = unusual, min_probability, max_novelty
+    return LanguageModel(list(languages), fixed_point, temperature, *rejection)
+
+
+def _fit_novelty(training: list[Bag], reserved: list[Bag]) -> tuple[np.ndarray, float]:
+    """A language's unusual subwords, and a share of them that its own texts stay below."""
+    mass = np.zeros(_NO_SUBWORD)
+    for buckets, shares in training:
+        mass[buckets] += shares
+    ranked = np.sort(mass)[::-1]
+    unusual = mass < ranked[np.searchsorted(ranked.cumsum(), _USUAL_SHARE * mass.sum())]
+    novelties = [shares @ unusual[buckets] for buckets, shares in reserved] or [1]
+    return unusual, min(np.quantile(novelties, 1 - _OUTLIERS) + _NOVELTY_MARGIN, 1)
 
 
 def _balanced(docs: DataFrame, max_rows: int) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -15,7 +14,7 @@ from shopwright.llm.decontamination import ItemSearch, drop_contaminated, find_c
 from shopwright.llm.edit_distance import substring_distance
 from shopwright.runtime import inline_table
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 QUESTION = "Which river flows through the invented town of Tarnwick, and where does it rise?"
 
@@ -55,11 +54,12 @@ def test_exactly_the_matches_within_the_budget_are_found(error_rate):
         for item in items
         for n in range(14)
     ]
-    found = ItemSearch(list(enumerate(items)), error_rate)(pa.array(texts)).to_pylist()
+    texts = [f" {text} " for text in texts]
+    found = ItemSearch(list(enumerate(items)), error_rate).matches_in(texts)
     for text, matches in zip(texts, found):
-        distances = {n: plain_distance(item, text) for n, item in enumerate(items)}
+        distances = {n: plain_distance(f" {item} ", text) for n, item in enumerate(items)}
         within = {n: d for n, d in distances.items() if d <= int(error_rate * len(items[n]))}
-        assert {match["item_id"]: match["distance"] for match in matches} == within
+        assert dict(match[:2] for match in matches) == within
 
 
 @pytest.mark.parametrize("block_chars", [10, 10_000])
@@ -72,12 +72,31 @@ def test_odd_rows_and_items_give_the_same_matches_in_any_blocks(spark, block_cha
     docs = documents(spark, [*ODD_ROWS, *leaks, (22, QUESTION[:50])])
     items = [(1, QUESTION), (1, QUESTION), (2, None), (3, "?"), (None, leaks[2][1])]
     matches = find_contamination(docs, benchmark(spark, *items), block_chars=block_chars)
-    assert bag(matches) == bag([(20, 1, 0, 7), (21, 1, 3, 7), (None, None, 0, 3)])
+    assert bag(matches) == bag([(20, 1, 0, 7, True), (21, 1, 3, 7, True), (None, None, 0, 3, True)])
     kept = drop_contaminated(docs, benchmark(spark, *items), block_chars=block_chars)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag([*ODD_ROWS, (22, QUESTION[:50])])
 
 
+def test_a_benchmark_of_many_blocks_takes_one_scan(spark):
+    items = [(n, prose(n, 12)) for n in range(40)]
+    docs = documents(spark, [(n, f"{prose(-n - 50, 30, 'bb')} {text}") for n, text in items])
+    matches = find_contamination(docs, benchmark(spark, *items), block_chars=300)
+    assert bag(matches.select("doc_id", "item_id")) == bag((n, n) for n, _ in items)
+    assert executed_plan(matches).count("ArrowEvalPython") == 1
+
+
+def test_short_items_match_whole_words_and_condemn_nothing(spark, tmp_path):
+    rows = [(1, "No, thanks."), (2, "Nothing is known."), (3, QUESTION), (3, f"{QUESTION[1:]} No")]
+    docs, items = documents(spark, rows), benchmark(spark, (7, "No."), (9, QUESTION), (8, QUESTION))
+    assert bag(drop_contaminated(docs, items).select("doc_id", "text")) == bag(rows[:2])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert bag(jobs.find_benchmark_leaks(spark, tmp_path)) == bag(
+        [(1, False, 0, None, None, 1), (2, False, 0, None, None, 0), (3, True, 2, 8, 0, 1)]
+    )
+
+
 def test_empty_tables_match_nothing(spark):
     docs = documents(spark, [(1, QUESTION)])
     assert find_contamination(docs, benchmark(spark)).isEmpty()

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ def labelled(spark, rows):
 
 def predictions(spark, model, texts) -> list[tuple]:
     docs = documents(spark, enumerate(texts))
-    return [tuple(row[0]) for row in docs.select(model.predict("text")).collect()]
+    return [tuple(row[0])[:3] for row in docs.select(model.predict("text")).collect()]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,46 @@ def test_an_unknown_script_is_rejected(spark, model):
     assert name in model.languages and score < 0.5 and not accepted
 
 
+def plain_bucket(subword: str) -> int:
+    hashed = 0
+    for character in subword:
+        hashed = ((hashed ^ hashed >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+    return hashed >> 15
+
+
+def test_scores_and_novelty_match_a_plain_average_over_subwords(spark, model):
+    texts = [f"{prose(1, 5)} {prose(2, 3, 'bb').upper()} x7", prose(3, 2, "cc"), "Q"]
+    found = documents(spark, enumerate(texts)).select(model.predict("text")).collect()
+    for text, (prediction,) in zip(texts, found):
+        buckets = [
+            plain_bucket(f" {word} "[start : start + size])
+            for word in re.findall(r"\w+", text.lower())
+            for size in (2, 3, 4)
+            for start in range(len(word) + 3 - size)
+        ]
+        odds = np.exp(model.logits[buckets].mean(0) / 2**16 / model.temperature)
+        assert prediction.lang_pred == model.languages[odds.argmax()]
+        assert prediction.score == pytest.approx(odds.max() / odds.sum())
+        assert prediction.novelty == pytest.approx(model.unusual[buckets, odds.argmax()].mean())
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, model):
+    undecided = replace(model, logits=np.zeros_like(model.logits))
+    assert predictions(spark, undecided, [prose(1, 9, "cc")]) == [("aa", 1 / 3, False)]
+
+
+@pytest.mark.parametrize("known", ["en", "en de fr es"])
+def test_foreign_languages_are_rejected_however_sure_the_softmax_is(spark, sample, known):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    foreign = [
+        "Hyvää huomenta kaikille, tänään on kaunis päivä ja aurinko paistaa järven yllä.",
+        "Bom dia a todos, hoje está um dia bonito e o sol brilha sobre a cidade inteira.",
+        "Доброе утро всем, сегодня прекрасный день и солнце светит над городом.",
+    ]
+    model = train_language_model(docs.where(docs.lang.isin(known.split())))
+    assert [accepted for _, _, accepted in predictions(spark, model, foreign)] == [False] * 3
+
+
 def test_only_odd_rows_without_a_letter_are_undetermined(spark, model):
     found = predictions(spark, model, [text for _, text in ODD_ROWS])
     assert found[:4] == [("und", 0.0, False)] * 4

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopwright.runtime import inline_table, materialize
-from tests.llm.support import with_clashes
+from tests.llm.support import ODD_ROWS, documents, with_clashes
 from tests.support import rows_of
 
 
@@ -42,6 +42,13 @@ def test_each_stage_drops_its_own_planted_documents(spark, sample, corpus, token
     assert docs.count() > 0.7 * len(corpus)
 
 
+def test_an_unlabelled_crawl_loses_only_its_letterless_texts(spark, sample, caplog):
+    docs = documents(spark, ODD_ROWS).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample)
+    assert rows_of(kept, "doc_id", "text") == ODD_ROWS[4:]
+    assert "no language could be learned" in caplog.text
+
+
 def test_empty_tables_give_no_rows(spark, sample, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = pq.read_table(f"{sample}/{name}.parquet")

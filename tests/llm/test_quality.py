@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import astuple
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shopwright.llm import jobs
+from shopwright.llm import jobs, random_indexing
 from shopwright.llm.quality import Network, train_quality_model
 from shopwright.llm.random_indexing import DIMENSIONS, learn_word_vectors
 from shopwright.runtime import inline_table
@@ -34,6 +35,35 @@ def test_words_in_the_same_company_get_similar_vectors(spark):
     assert np.array_equal(vectors.table, learn_word_vectors(docs.repartition(5)).table)
 
 
+def test_vectors_and_pooling_match_plain_loops(spark):
+    texts = ["the cat sleeps the DAY!!", "the dog", "alone", "", prose(1, 30)]
+    vectors = learn_word_vectors(documents(spark, enumerate(texts)))
+    indexes, contexts = np.zeros((2, *vectors.table.shape))
+    for places, signs in zip(*random_indexing._index_vectors()):
+        indexes[np.arange(len(indexes)), places] = signs
+    sequences = [random_indexing._rows(pa.array(text.split())) for text in texts if text]
+    for sequence in chain(*sequences):
+        for left, right in pairwise(sequence):
+            contexts[left] += indexes[right]
+            contexts[right] += indexes[left]
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    seen = {row: unit(contexts[row]) for row in np.flatnonzero(contexts.any(1))}
+    centre = np.mean(list(seen.values()), 0)
+    for row, context in seen.items():
+        expected = 127 * unit(unit(indexes[row]) + unit(context - centre))
+        assert vectors.table[row] == pytest.approx(expected, abs=0.501)
+
+    features = []
+    for sequence in sequences[0]:
+        own = [vectors.table[row] / 127 for row in sequence]
+        mean = sum(own) / len(own)
+        features += [*mean, mean @ mean, np.mean([a @ b for a, b in pairwise(own)])]
+    assert vectors.pool(pa.array(texts))[0] == pytest.approx([*features, np.log(6) / 10])
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     network = Network(*(random.normal(size=shape) for shape in ((3, 4), 4, 4, 1)))
