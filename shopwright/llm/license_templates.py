@@ -1,55 +1,101 @@
-"""The wordings by which licenses are recognized: one-line notices and standard texts."""
+"""The wordings by which licenses are recognized: tags, notices, file headers and full texts."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import product
 from pathlib import Path
+from typing import NamedTuple
 
 from shopwright.sources.folder import Location
 
-Template = tuple[str, str]
-
-# How notices name each license.
-_NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the AGPLv3"),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC0-1.0": ("CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
-    "GFDL-1.3": ("the GNU Free Documentation License, version 1.3",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
-    "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPLv3"),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+
+class Template(NamedTuple):
+    """A wording of a license. A passage must have the ``required`` phrases to count as it.
+
+    Licenses and their versions differ in a word or two, which no coefficient would notice.
+    """
+
+    license: str
+    text: str
+    required: tuple[str, ...] = ()
+
+
+# Each family of licenses with its versions, and how notices name it. Brackets mark required words.
+_FAMILIES = {
+    "AGPL": ("3.0", "the GNU [Affero] General Public License, version [{}]", "the [AGPL v{}]"),
+    "Apache": ("1.1 2.0", "the [Apache] License, Version [{}]", "the [Apache {}] License"),
+    "BSD-2-Clause": ("", "the [BSD] [2-Clause] License"),
+    "BSD-3-Clause": ("", "the [BSD] [3-Clause] License"),
+    "CC0": ("1.0", "[CC0] {}", "the [CC0] {} Universal Public Domain Dedication"),
+    "GFDL": ("1.2 1.3", "the GNU [Free Documentation] License, version [{}]"),
+    "GPL": ("1.0 2.0 3.0", "the [GNU General] Public License, version [{}]", "the [GPL v{}]"),
+    "ISC": ("", "the [ISC] License"),
+    "LGPL": (
+        "2.0 2.1 3.0",
+        "the GNU [Lesser] General Public License, version [{}]",
+        "the GNU [Library] General Public License, version [{}]",
+        "the [LGPL v{}]",
+    ),
+    "MIT": ("", "the [MIT] License"),
+    "MPL": ("1.1 2.0", "the [Mozilla] Public License, version [{}]"),
 }
 # The Creative Commons licenses are combinations of these terms.
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_COMBINATIONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
-_CC_VERSIONS = ("3.0", "4.0")
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
-_RESERVED = "LicenseRef-All-Rights-Reserved", "All rights reserved."
+_CC_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
+_OPENINGS = ("Licensed under", "Released under", "Distributed under", "under the terms of")
+# The GNU licenses that have the header of the GPL 2.0 with another name and version.
+_GNU_HEADERS = {
+    "AGPL-3.0": ("GNU Affero General", "3"),
+    "GPL-1.0": ("GNU General", "1"),
+    "LGPL-2.0": ("GNU Library General", "2"),
+    "LGPL-2.1": ("GNU Lesser General", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General", "3"),
+}
+_RESERVED = Template("LicenseRef-All-Rights-Reserved", "All rights reserved.")
+_TEXTS = Path(__file__).with_name("license_texts")
 
 
 def standard_templates() -> list[Template]:
-    """Pairs of a license's SPDX-style id and one wording of it."""
-    names = dict(_NAMES)
-    for terms, version in product(_CC_COMBINATIONS, _CC_VERSIONS):
-        spelled = "-".join(_CC_TERMS[term] for term in terms.split("-"))
-        long_name = f"a Creative Commons {spelled} {version} License"
-        names[f"CC-{terms}-{version}"] = f"CC {terms} {version}", long_name
-    notices = [
-        (license_id, f"{opening} {name}")
-        for license_id, spellings in names.items()
-        for opening, name in product(_OPENINGS, spellings)
-        # A notice that is mostly opening would match whichever license follows the opening.
-        if len(opening.split()) <= len(name.split())
-    ]
-    return [_RESERVED, *notices, *read_templates(Path(__file__).with_name("license_texts"))]
+    """Wordings of the common open licenses, under their SPDX-style ids."""
+    return [_RESERVED, *_notices(), *_gnu_headers(), *read_templates(_TEXTS)]
 
 
 def read_templates(folder: Location) -> list[Template]:
-    """The templates in a local folder that has a file ``<license id>.txt`` for each."""
-    return [(path.stem, path.read_text("utf-8")) for path in sorted(Path(folder).glob("*.txt"))]
+    """The templates in a local folder, from files ``<license id>.txt`` or ``<id>_<remark>.txt``.
+
+    If a text names the version that its id ends in, that is required.
+    """
+
+    def read(path: Path) -> Template:
+        name, text = path.stem.partition("_")[0], path.read_text("utf-8")
+        number = re.escape(name.rpartition("-")[2].removesuffix(".0"))
+        versions = re.findall(rf"(?i)\b(?:version|v\.)\s+{number}\b", text)
+        return Template(name, text, tuple(versions[:1]))
+
+    return list(map(read, sorted(Path(folder).glob("*.txt"))))
+
+
+def _notices() -> Iterator[Template]:
+    families = dict(_FAMILIES)
+    for terms in _CC_COMBINATIONS:
+        spelled = "-".join(_CC_TERMS[term] for term in terms.split("-"))
+        names = f"[CC {terms} {{}}]", f"a Creative [Commons {spelled} {{}}] License"
+        families[f"CC-{terms}"] = _CC_VERSIONS, *names
+    for family, (versions, *names) in families.items():
+        for version in versions.split() or [""]:
+            license_id = f"{family}-{version}".rstrip("-")
+            tag = f"SPDX-License-Identifier: {license_id}"
+            yield Template(license_id, tag, (tag,))
+            for opening, name in product(_OPENINGS, names):
+                notice = f"{opening} {name.format(version)}"
+                yield Template(license_id, notice, ("under", *re.findall(r"\[(.*?)]", notice)))
+
+
+def _gnu_headers() -> Iterator[Template]:
+    header = " ".join((_TEXTS / "GPL-2.0.txt").read_text("utf-8").split())
+    for license_id, (name, version) in _GNU_HEADERS.items():
+        text = header.replace("GNU General", name).replace("version 2", f"version {version}")
+        yield Template(license_id, text, (name, f"version {version}"))

@@ -1,19 +1,18 @@
 """Finding licenses in documents by the Dice coefficient over word bigrams.
 
-A notice is a tiny part of its document, so templates are compared with passages: every sentence,
-line and whole text, and every block of lines that are mostly in the wording of licenses.
+A notice is a tiny part of its document, so each template is compared with every run of words.
 
 Passage and template, of ``a`` and ``b`` bigrams, can reach a coefficient ``t`` only if they share
-``a * t / (2 - t)`` bigrams. That bounds ``b`` on both sides, and rules out most passages at once.
+``t / (2 - t)`` of the larger one's bigrams. So only regions that are that dense in the templates'
+bigrams are examined, and in each only the templates whose size its shared bigrams can cover.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shopwright.llm.arrays import offsets_of, owners
+from shopwright.llm.arrays import expand, offsets_of
 from shopwright.llm.license_templates import Template, standard_templates
 from shopwright.llm.tasks import map_texts
-from shopwright.llm.words import fold, split_words
+from shopwright.llm.words import Words, fold, split_words
 
 _MATCHES = "array<struct<license: string, dice: double, first_line: int, last_line: int>>"
 _MATCH_TYPE = pa.struct(
@@ -36,6 +35,7 @@ _MATCH_TYPE = pa.struct(
     }
 )
 _UNKNOWN = -1
+_NONE = np.empty(0, np.int64)
 _ROUNDING = 1e-9
 
 
@@ -51,13 +51,15 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row: ``doc_id``, all its ``matches``, and ``license`` and ``dice`` of the best.
 
-    Case, punctuation and the spelling "licence" are ignored, and a repeated bigram counts each
-    time. A passage gets its closest template, and of overlapping passages the one that shares the
-    most with its template stays. Each license is listed once, with the lines of its best passage,
-    counted from 1. Ties go to the first license by name. A text without a match, as a null or empty
-    one, has no matches and a null license. Long texts are scanned whole, rows with a null or
-    repeated id are scanned like any other, other columns are ignored, and no rows give no rows.
-    Nothing is shuffled.
+    Case, punctuation and the spelling "licence" are ignored, "v2.0" is version 2, and a repeated
+    bigram counts each time. A template matches where it fits best, if that passage has its required
+    phrases. Of overlapping passages the one that shares the most with its template stays. Each
+    license is listed once, with the lines of its best passage, counted from 1. Ties go to the first
+    license by name and then to the first passage.
+
+    A text without a match, as a null or empty one, has no matches and a null license. Long texts
+    are scanned whole, rows with a null or repeated id are scanned like any other, other columns are
+    ignored, and no rows give no rows. Nothing is shuffled.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -69,92 +71,143 @@ def scan_licenses(
 
 
 class LicenseMatcher:
-    """Gives each text's matches, best first. A bigram is coded by its words' template numbers."""
+    """Gives each text's matches, best first. Words and bigrams go by their numbers in templates."""
 
     def __init__(self, templates: Sequence[Template], min_dice: float) -> None:
-        words = split_words(fold(pa.array([text for _, text in templates], pa.string())))
-        self._vocabulary = _american(words.distinct).unique()
-        codes = self._bigram_codes(words.distinct, words.ids)
-        self._templates = sorted(
-            (stop - start - 1, name, tuple(Counter(codes[start : stop - 1].tolist()).items()))
-            for (name, _), (start, stop) in zip(templates, pairwise(words.offsets.tolist()))
-            if stop - start > 1
-        )
-        self._sizes = [size for size, _, _ in self._templates]
-        self._known = np.unique([code for _, _, counts in self._templates for code, _ in counts])
-        self._min_dice = min_dice
-        self._min_share = min_dice / (2 - min_dice) - _ROUNDING
-        self._closest = lru_cache(1024)(self._closest_template)
+        self._names = [template.license for template in templates]
+        self._min_dice, self._min_share = min_dice, min_dice / (2 - min_dice) - _ROUNDING
+        phrases = [phrase for template in templates for phrase in template.required]
+        words = _words(pa.array([template.text for template in templates] + phrases, pa.string()))
+        self._vocabulary = words.distinct.unique()
+        numbers = self._numbers(words)
+        sequences = (numbers[start:stop] for start, stop in pairwise(words.offsets))
+        codes = [self._codes(sequence) for sequence in islice(sequences, len(templates))]
+        spelled = map(_spelled, sequences)
+        self._required = [list(islice(spelled, len(template.required))) for template in templates]
+
+        self._sizes = np.array(list(map(len, codes)), np.int64)
+        self._known, bigrams = np.unique(np.concatenate([_NONE, *codes]), return_inverse=True)
+        holders = np.repeat(np.arange(len(codes)), self._sizes)
+        uses, self._use_counts = np.unique([bigrams, holders], axis=1, return_counts=True)
+        self._use_offsets, self._use_templates = offsets_of(np.bincount(uses[0])), uses[1]
+        self._smallest_holder = np.minimum.reduceat(self._sizes[uses[1]], self._use_offsets[:-1])
+        self._matches_in = lru_cache(1024)(self._match_region)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         lines = pc.split_pattern(texts, "\n")
-        sentences = pc.split_pattern(lines.flatten(), ". ")
-        words = split_words(fold(sentences.flatten()))
-        line_offsets = words.offsets[sentences.offsets.to_numpy()]
-        first_lines = lines.offsets.to_numpy()
-        text_offsets = line_offsets[first_lines]
-
-        codes = self._bigram_codes(words.distinct, words.ids)
-        known_before = offsets_of(np.isin(codes, self._known))
-        units = (words.offsets, line_offsets, text_offsets)
-        passages = [np.column_stack([offsets[:-1], offsets[1:]]) for offsets in units]
-        passages.append(_blocks(line_offsets, owners(first_lines), known_before))
+        words, first_lines = _words(lines.flatten()), lines.offsets.to_numpy()
+        numbers, text_offsets = self._numbers(words), words.offsets[first_lines]
 
         found: list[list[_Match]] = [[] for _ in range(len(texts))]
-        for start, stop in self._viable(np.vstack(passages), known_before).tolist():
-            name, dice = self._closest(codes[start : stop - 1].tobytes())
-            if dice >= self._min_dice:
-                found[bisect_right(text_offsets, start) - 1].append(_Match(name, dice, start, stop))
+        for row, start, stop in self._regions(numbers, text_offsets):
+            for name, dice, first, end in self._matches_in(numbers[start:stop].tobytes()):
+                found[row].append(_Match(name, dice, start + first, start + end))
 
         def listed(match: _Match, first_line: int) -> tuple:
-            ends = (bisect_right(line_offsets, word) for word in (match.start, match.stop - 1))
+            ends = (bisect_right(words.offsets, word) for word in (match.start, match.stop - 1))
             return match.license, match.dice, *(line - first_line for line in ends)
 
         rows = zip(found, first_lines.tolist())
         matches = [[listed(match, first) for match in _resolve(row)] for row, first in rows]
         return pa.array(matches, pa.list_(_MATCH_TYPE))
 
-    def _bigram_codes(self, distinct: pa.Array, ids: np.ndarray) -> np.ndarray:
-        numbers = pc.index_in(_american(distinct), self._vocabulary).fill_null(_UNKNOWN)
-        numbers = numbers.to_numpy().astype(np.int64)[ids]
+    def _numbers(self, words: Words) -> np.ndarray:
+        numbers = pc.index_in(words.distinct, self._vocabulary).fill_null(_UNKNOWN)
+        return numbers.to_numpy().astype(np.int64)[words.ids]
+
+    def _codes(self, numbers: np.ndarray) -> np.ndarray:
         firsts, seconds = numbers[:-1], numbers[1:]
         both_known = np.minimum(firsts, seconds) != _UNKNOWN
         return np.where(both_known, firsts * len(self._vocabulary) + seconds, _UNKNOWN)
 
-    def _viable(self, passages: np.ndarray, known_before: np.ndarray) -> np.ndarray:
-        """The distinct passages that are not too long, and have enough bigrams of any template."""
-        passages = passages[passages[:, 1] - passages[:, 0] > 1]
-        starts, stops = passages.T
-        known = np.minimum(known_before[stops - 1] - known_before[starts], max([0, *self._sizes]))
-        return np.unique(passages[known >= (stops - starts - 1) * self._min_share], axis=0)
-
-    def _closest_template(self, packed_codes: bytes) -> tuple[str | None, float]:
-        passage = Counter(np.frombuffer(packed_codes, np.int64).tolist())
-        size = passage.total()
-        shortest = bisect_left(self._sizes, size * self._min_share)
-        longest = bisect_right(self._sizes, size / self._min_share)
-        scores = [
-            (name, 2 * sum(min(n, passage[code]) for code, n in counts) / (size + other_size))
-            for other_size, name, counts in self._templates[shortest:longest]
-        ]
-        return min(scores, key=lambda score: (-score[1], score[0]), default=(None, 0.0))
-
-
-def _american(words: pa.Array) -> pa.Array:
-    return pc.replace_substring(words, "licenc", "licens")
-
-
-def _blocks(line_offsets: np.ndarray, texts: np.ndarray, known_before: np.ndarray) -> np.ndarray:
-    """Word ranges of the runs of lines of which at least half the bigrams are in templates.
-
-    Lines too short for a bigram neither extend nor end a run.
+    def _bigrams(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which a bigram of some template begins, and its number."""
+        codes = self._codes(numbers)
+        places = np.flatnonzero(codes != _UNKNOWN)
+        bigrams = np.searchsorted(self._known, codes[places])
+        found = np.append(self._known, _UNKNOWN)[bigrams] == codes[places]
+        return places[found], bigrams[found]
+
+    def _regions(self, numbers: np.ndarray, text_offsets: np.ndarray) -> Iterator[list[int]]:
+        """Text, start and stop of the stretches of words outside which no passage can match."""
+        places, bigrams = self._bigrams(numbers)
+        rows = np.searchsorted(text_offsets, places, "right") - 1
+        inside = places + 1 < text_offsets[rows + 1]
+        places, bigrams, rows = places[inside], bigrams[inside], rows[inside]
+        if not len(places):
+            return
+        # A passage is dense enough if this surplus does not fall over it. It plunges between texts.
+        surplus = np.arange(len(places)) - self._min_share * places - rows * (len(places) + 1)
+        lowest_before = np.minimum.accumulate(surplus)
+        highest_after = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - self._min_share
+        firsts = np.flatnonzero(np.append(True, highest_after[1:] < lowest_before[:-1] - 1e-3))
+        counts = np.diff(firsts, append=len(places))
+        smallest = np.minimum.reduceat(self._smallest_holder[bigrams], firsts)
+        regions = np.column_stack([rows[firsts], places[firsts], places[firsts + counts - 1] + 2])
+        yield from regions[counts >= self._min_share * smallest].tolist()
+
+    def _match_region(self, packed_numbers: bytes) -> list[_Match]:
+        numbers = np.frombuffer(packed_numbers, np.int64)
+        places, bigrams = self._bigrams(numbers)
+        distinct, kinds, repeats = np.unique(bigrams, return_inverse=True, return_counts=True)
+        kind, uses = expand(self._use_offsets, distinct)
+        holders, counts = self._use_templates[uses], self._use_counts[uses]
+        shared = np.bincount(holders, np.minimum(counts, repeats[kind]), len(self._sizes))
+
+        def has_phrases(template: int, passage: str) -> bool:
+            return all(phrase in passage for phrase in self._required[template])
+
+        matches, region = [], _spelled(numbers)
+        for template in np.flatnonzero((shared > 0) & (shared >= self._min_share * self._sizes)):
+            if has_phrases(template, region):
+                own = holders == template
+                allowed = np.bincount(kind[own], counts[own], len(distinct)).astype(np.int64)
+                hits, size = allowed[kinds] > 0, self._sizes[template]
+                dice, start, stop = _best_passage(
+                    places[hits], kinds[hits], allowed, size, self._min_dice
+                )
+                if dice >= self._min_dice and has_phrases(template, region[start:stop]):
+                    matches.append(_Match(self._names[template], dice, start, stop))
+        return matches
+
+
+def _best_passage(
+    places: np.ndarray, kinds: np.ndarray, allowed: np.ndarray, size: int, min_dice: float
+) -> tuple[float, int, int]:
+    """The highest coefficient of any run of words, if it is high enough, and the first such run.
+
+    A template's bigrams begin at the ``places``. It has ``size`` in all, ``allowed`` of each kind.
+    A hit counts for a passage unless that many of its kind come before it there.
     """
-    lines = np.flatnonzero(np.diff(line_offsets) > 1)
-    starts, stops, texts = line_offsets[lines], line_offsets[lines + 1], texts[lines]
-    worded = 2 * (known_before[stops - 1] - known_before[starts]) >= stops - starts - 1
-    continued = worded[:-1] & worded[1:] & (texts[:-1] == texts[1:])
-    opens, closes = worded & ~np.append(False, continued), worded & ~np.append(continued, False)
-    return np.column_stack([starts[opens], stops[closes]])
+    order = np.argsort(kinds, kind="stable")
+    earlier = np.arange(len(kinds)) - allowed[kinds[order]]
+    same_kind = (earlier >= 0) & (kinds[order[earlier.clip(0)]] == kinds[order])
+    outnumbered_from = np.empty(len(kinds), np.int64)
+    outnumbered_from[order] = np.where(same_kind, order[earlier.clip(0)], -1)
+
+    best = 0.0, 0, 0
+    for first in range(len(places)):
+        shared = np.cumsum(outnumbered_from[first:] < first)
+        if 2 * shared[-1] / (shared[-1] + size) < max(best[0], min_dice):
+            break
+        dice = 2 * shared / (places[first:] - places[first] + 1 + size)
+        if dice[last := dice.argmax()] > best[0]:
+            best = float(dice[last]), int(places[first]), int(places[first + last]) + 2
+    return best
+
+
+def _words(texts: pa.Array) -> Words:
+    """Folded words, in which a version number stands alone and whole, with "p" for its point."""
+    whole = pc.replace_substring_regex(texts, r"(\d)\.(\d)", r"\1p\2")
+    words = split_words(pc.replace_substring(fold(whole), "gplv", "gpl v"))
+    spelled = pc.replace_substring(words.distinct, "licenc", "licens")
+    spelled = pc.replace_substring_regex(spelled, r"^v?(\d+(?:p[1-9])?)(?:p0)?$", r"\1")
+    return Words(spelled, words.ids, words.offsets)
+
+
+def _spelled(numbers: np.ndarray) -> str:
+    """A character per word, for finding phrases."""
+    return "".join(map(chr, (numbers - _UNKNOWN).tolist()))
 
 
 def _resolve(matches: Iterable[_Match]) -> list[_Match]:

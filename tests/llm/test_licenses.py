@@ -6,18 +6,18 @@ import random
 import re
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 
 from shopwright.llm import jobs
-from shopwright.llm.license_templates import standard_templates
+from shopwright.llm.license_templates import Template, standard_templates
 from shopwright.llm.licenses import LicenseMatcher, scan_licenses
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag, rows_of
 
-FULL_TEXTS = {name: text for name, text in standard_templates() if "\n" in text}
+FULL_TEXTS = {name: text for name, text, _ in standard_templates() if "\n" in text}
 MATCHER = LicenseMatcher(standard_templates(), 0.8)
 
 
@@ -31,19 +31,43 @@ def plain_dice(first: str, second: str) -> float:
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
-def test_pruning_loses_no_match(min_dice):
+def test_each_template_finds_the_best_of_all_passages(min_dice):
     draw = random.Random(2)
-    texts = [" ".join(draw.choices("abc", k=draw.randint(2, 14))) for _ in range(400)]
-    templates = [(f"L{number:02}", text) for number, text in enumerate(texts[:25])]
-    found = LicenseMatcher(templates, min_dice)(pa.array(texts)).to_pylist()
-    for text, matches in zip(texts, found):
-        loss, name = min((-plain_dice(text, wording), name) for name, wording in templates)
-        expected = [(name, -loss)] if -loss >= min_dice else []
-        assert [(match["license"], match["dice"]) for match in matches] == expected
+    texts = [draw.choices("aabbcx", k=draw.randint(2, 30)) for _ in range(40)]
+    for size in (2, 3, 5, 8, 13):
+        wording = " ".join(draw.choices("abc", k=size))
+        matcher = LicenseMatcher([Template("L", wording)], min_dice)
+        for words, matches in zip(texts, matcher(pa.array(map("\n".join, texts))).to_pylist()):
+            loss, first, last = min(
+                (-plain_dice(" ".join(words[first : last + 1]), wording), first + 1, last + 1)
+                for first, last in combinations(range(len(words)), 2)
+            )
+            expected = [("L", -loss, first, last)] if -loss >= min_dice else []
+            assert [tuple(match.values()) for match in matches] == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("Now released under the GPLv3, at last", ["GPL-3.0"]),
+        (f"{prose(1, 400)} {' '.join(FULL_TEXTS['MIT'].split())} {prose(2)}", ["MIT"]),
+        (FULL_TEXTS["Apache-2.0"].partition("APPENDIX")[0], ["Apache-2.0"]),
+        ("Licensed under the GNU General Public License, version 1.", ["GPL-1.0"]),
+        ("Licensed under the GNU General Public License, version 4.", []),
+        ("Licensed under the GNU General Public License, version 2.5.", []),
+        ("Photo licensed under CC BY-SA 2.0", ["CC-BY-SA-2.0"]),
+    ],
+    ids=lambda value: str(value)[:30],
+)
+def test_notices_in_running_text_get_their_own_version_or_none(text, names):
+    assert [name for name, *_ in matches_in(text)] == names
 
 
 def test_every_template_is_recognized_as_itself():
-    names, texts = zip(*standard_templates())
+    names, texts, _ = zip(*standard_templates())
     found = [[match["license"] for match in row] for row in MATCHER(pa.array(texts)).to_pylist()]
     assert found == [[name] for name in names]
 
