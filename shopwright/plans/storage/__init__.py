@@ -1,5 +1,6 @@
 """Getting tables into cluster storage, laying them out for their readers, and out again."""
 
+from shopwright.plans.storage.indexes import write_indexed_tables
 from shopwright.plans.storage.layouts import (
     sales_fact_table,
     write_facts_by_order,
@@ -14,6 +15,7 @@ __all__ = [
     "write_orders_by_month",
     "write_facts_by_order",
     "write_facts_by_product",
+    "write_indexed_tables",
     "sales_fact_table",
     "import_text_dump",
     "database_export",
