@@ -13,11 +13,13 @@ from shopwright.plans.audits.orders import (
     order_totals,
     reconcile_payments,
 )
+from shopwright.plans.audits.prices import rebuild_price_history
 
 __all__ = [
     "audit_findings",
     "audit_timeline",
     "snapshot_drift",
+    "rebuild_price_history",
     "over_reserved_stock",
     "order_totals",
     "reconcile_payments",
