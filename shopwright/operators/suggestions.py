@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, combinations
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 from shopwright.functions.money import percent
 from shopwright.functions.sql import is_in, literal, quote, unpivot
 from shopwright.operators.dependencies import certain_repeats, repetition
+from shopwright.operators.domains import Domain, Domains
 from shopwright.operators.frames import union_all
-from shopwright.operators.profiling import CODE_TYPES, Frequencies, frequencies, listed_values
+from shopwright.operators.profiling import CODE_TYPES, Frequencies, frequencies
 from shopwright.operators.stacking import ColumnSet, Tables, session_of, single_columns
 from shopwright.runtime import inline_table
 from shopwright.schema.spec import INTEGER_TYPES, exactly_one, not_negative, positive
@@ -44,7 +44,14 @@ class Evidence:
     stray_ratio: float
 
 
-def suggest_rules(tables: Tables, evidence: Evidence) -> DataFrame:
+class Suggestions(NamedTuple):
+    """The proposed ``rules``, and by name the ``lookups`` that their foreign keys refer to."""
+
+    rules: DataFrame
+    lookups: dict[str, DataFrame]
+
+
+def suggest_rules(tables: Tables, evidence: Evidence) -> Suggestions:
     """The required, range, code list, cross-column and unique rules that enough rows keep.
 
     Column frequencies nominate the candidates, and each is then counted exactly on all rows.
@@ -54,8 +61,12 @@ def suggest_rules(tables: Tables, evidence: Evidence) -> DataFrame:
     min_support, min_unique_support = evidence.min_support, evidence.min_unique_support
     counts = frequencies(tables)
     coded = _coded_columns(tables, counts, min_support)
-    listable = [c for c in coded if counts[c.table][c.name].distinct_count <= evidence.max_codes]
-    codes = _codes(tables, listable, evidence)
+    domains = Domains(tables, coded, min_support, evidence.stray_ratio)
+    short = [found for found in domains.found if found.size <= evidence.max_codes]
+    long = [found for found in domains.found if found not in short and not found.numeric]
+    codes: dict[str, dict[str, list[str]]] = {table: {} for table in tables}
+    for table, column, value in domains.codes(short).collect():
+        codes[table].setdefault(column, []).append(value)
     measured = union_all(
         _measure(name, frame, list(_candidates(frame, counts[name], codes[name], min_support)))
         for name, frame in tables.items()
@@ -69,10 +80,9 @@ def suggest_rules(tables: Tables, evidence: Evidence) -> DataFrame:
     )
     unique_rules = _supported(_unique_rules(tables, counts, min_unique_support), min_unique_support)
     support = percent("checked_rows - violations", "checked_rows")
-    lookups = _lookup_rules(tables, counts, [c for c in coded if c not in listable])
-    return union_all([row_rules, unique_rules, lookups]).selectExpr(
-        "*", f"{support} AS support_pct"
-    )
+    rules = union_all([row_rules, unique_rules, _lookup_rules(tables, long)])
+    lookups = {_lookup_name(d): domains.codes([d]).selectExpr("value AS code") for d in long}
+    return Suggestions(rules.selectExpr("*", f"{support} AS support_pct"), lookups)
 
 
 def _supported(rules: DataFrame, support: float) -> DataFrame:
@@ -91,39 +101,21 @@ def _coded_columns(tables: Tables, counts: _Counts, support: float) -> list[Colu
     ]
 
 
-def _codes(
-    tables: Tables, columns: list[ColumnSet], evidence: Evidence
-) -> dict[str, dict[str, list[str]]]:
-    """By table and column, its values without the strays."""
-    seen: dict[str, dict[str, Counter]] = {table: defaultdict(Counter) for table in tables}
-    for table, column, value, rows in listed_values(tables, columns).collect():
-        seen[table][column][value] = rows
-    return {
-        table: {column: _without_strays(values, evidence) for column, values in found.items()}
-        for table, found in seen.items()
-    }
-
-
-def _without_strays(counted: Counter, evidence: Evidence) -> list[str]:
-    """The values down to the steepest drop in frequency that leaves the list enough support."""
-    values, rows = zip(*counted.most_common())
-    drops = [
-        (last / following, kept)
-        for kept, (covered, last, following) in enumerate(zip(accumulate(rows), rows, rows[1:]), 1)
-        if covered >= evidence.min_support * counted.total()
-        and last >= evidence.stray_ratio * following
-    ]
-    return list(values[: max(drops)[1]] if drops else values)
+def _lookup_name(domain: Domain) -> str:
+    return f"{domain.column.table}_{domain.column.name}"
 
 
-def _lookup_rules(tables: Tables, counts: _Counts, coded: list[ColumnSet]) -> DataFrame:
-    """Coded columns with too many values to list should refer to a table of them."""
-    rows = [
-        (table, "lookup", name, f"FOREIGN KEY ({quote(name)})", counts[table][name].filled)
-        for table, name in ((column.table, column.name) for column in coded)
-    ]
-    schema = "table_name string, kind string, column_names string, rule string, checked_rows bigint"
-    return inline_table(session_of(tables), rows, schema).selectExpr("*", "0L AS violations")
+def _lookup_rules(tables: Tables, domains: list[Domain]) -> DataFrame:
+    """Codes that are too many to list in a rule go into a table, which the column refers to."""
+
+    def rule(found: Domain) -> tuple:
+        table, name = found.column.table, found.column.name
+        clause = f"FOREIGN KEY ({quote(name)}) REFERENCES {quote(_lookup_name(found))} (code)"
+        return table, "lookup", name, clause, found.checked_rows, found.stray_rows
+
+    schema = """table_name string, kind string, column_names string, rule string,
+                checked_rows bigint, violations bigint"""
+    return inline_table(session_of(tables), map(rule, domains), schema)
 
 
 def _candidates(

@@ -8,6 +8,8 @@ from shopwright.plans.discovery.catalog import extract_catalog
 from shopwright.plans.discovery.columns import (
     approx_column_distincts,
     discover_code_columns,
+    discover_conditional_rules,
+    discover_text_formats,
     profile_columns,
     suggest_constraints,
     table_row_counts,
@@ -16,7 +18,10 @@ from shopwright.plans.discovery.dependencies import (
     check_dependencies,
     discover_dependencies,
     discover_keys,
+    discover_wide_keys,
 )
+from shopwright.plans.discovery.inclusions import discover_inclusions
+from shopwright.plans.discovery.normalization import synthesize_third_normal_form
 from shopwright.plans.discovery.relationships import (
     approx_heavy_keys,
     approx_reference_coverage,
@@ -30,11 +35,16 @@ __all__ = [
     "profile_columns",
     "approx_column_distincts",
     "discover_code_columns",
+    "discover_text_formats",
     "suggest_constraints",
+    "discover_conditional_rules",
     "discover_keys",
+    "discover_wide_keys",
     "check_dependencies",
     "discover_dependencies",
+    "synthesize_third_normal_form",
     "discover_foreign_keys",
+    "discover_inclusions",
     "approx_reference_coverage",
     "relationship_cardinality",
     "approx_heavy_keys",

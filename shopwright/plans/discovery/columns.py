@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.functions.sql import literal
+from shopwright.operators.formats import deviations, text_formats
 from shopwright.operators.frames import union_all
+from shopwright.operators.implications import Thresholds, conditional_rules
 from shopwright.operators.profiling import profile, small_domains
 from shopwright.operators.sketches import distinct_estimates
 from shopwright.operators.stacking import set_names, single_columns
 from shopwright.operators.suggestions import Evidence, suggest_rules
-from shopwright.schema.legacy import EXPORTED_TABLES
+from shopwright.runtime import run_each
+from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY
+from shopwright.sources.folder import Location, output_folder
 from shopwright.sources.shop import Source, open_matching
 
 
@@ -71,6 +75,55 @@ def discover_code_columns(
     return small_domains(open_matching(spark, source, tables), max_values)
 
 
+def discover_text_formats(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    tables: Sequence[str] = EXPORTED_TABLES,
+    min_coverage: float = 0.95,
+    max_formats: int = 8,
+) -> DataFrame:
+    """Recover the formats of text columns such as postcodes, and count the values that deviate.
+
+    A value's mask has a 9 for each digit and an A for each run of letters. A column's formats are
+    the fewest masks that cover ``min_coverage`` of its values. If that takes more than
+    ``max_formats``, it is free text and gets one row without a mask. A column of nulls gets none.
+
+    The values in no format are written as ``deviations``, with their rows' keys. The key of a table
+    that is not the shop's is taken to be its first column.
+    """
+    frames = open_matching(spark, source, tables)
+    found = text_formats(frames, min_coverage, max_formats)
+    keys = {
+        name: LEGACY[name].primary_key if name in LEGACY else frame.columns[:1]
+        for name, frame in frames.items()
+    }
+    out = output_folder(spark, target, "text-formats", source)
+    out.write("deviations", deviations(frames, found.masks, keys))
+    return found.report
+
+
+def discover_conditional_rules(
+    spark: SparkSession,
+    source: Source,
+    tables: Sequence[str] = EXPORTED_TABLES,
+    max_values: int = 12,
+    min_share: float = 0.01,
+    max_violation_share: float = 0.05,
+    min_expected: float = 10,
+) -> DataFrame:
+    """Find the if-then rules that rows nearly always keep, and count the rows that break them.
+
+    A condition says that a column is null, is not, or, if it has at most ``max_values`` values,
+    holds one of them. A premise is any number of conditions that ``min_share`` of the rows meet,
+    and at most ``max_violation_share`` of those may fail the conclusion. To rule out what is true
+    of nearly all rows anyway, chance alone must lead one to expect ``min_expected`` violations, and
+    over twice as many as there are. Only the shortest premises for a conclusion are listed.
+    """
+    thresholds = Thresholds(min_share, max_violation_share, min_expected)
+    return conditional_rules(open_matching(spark, source, tables), max_values, thresholds)
+
+
 def suggest_constraints(
     spark: SparkSession,
     source: Source,
@@ -79,6 +132,7 @@ def suggest_constraints(
     min_unique_support: float = 0.85,
     max_codes: int = 100,
     stray_ratio: float = 10.0,
+    target: Location | None = None,
 ) -> DataFrame:
     """Propose rules for a corrected model, each with the rows that would have to be fixed first.
 
@@ -86,9 +140,13 @@ def suggest_constraints(
     bar, because repeats pile up wherever nothing has ever prevented them. Columns named as ids are
     not compared by size.
 
-    A column holds codes if ``min_support`` of its rows share their value with another row. Up to
-    ``max_codes`` values are listed in the rule, and more call for a lookup table. A rare value is a
-    code like any other, unless it is ``stray_ratio`` times rarer than the rarest code before it.
+    A column holds codes if ``min_support`` of its rows share their value with another row. A rare
+    value is a code like any other, unless it is ``stray_ratio`` times rarer than the rarest code
+    before it. Up to ``max_codes`` codes are listed in the rule. More are written as a lookup table,
+    which the rule refers to, unless they are numbers: so many of those are quantities or ids.
     """
     evidence = Evidence(min_support, min_unique_support, max_codes, stray_ratio)
-    return suggest_rules(open_matching(spark, source, tables), evidence)
+    rules, lookups = suggest_rules(open_matching(spark, source, tables), evidence)
+    out = output_folder(spark, target, "suggested-lookups", source)
+    run_each(spark, lookups, lambda name: out.write(name, lookups[name]))
+    return rules

@@ -12,6 +12,7 @@ from shopwright.operators.dependencies import (
     minimal_keys,
     near_dependencies,
 )
+from shopwright.operators.lattice import MAX_COLUMNS, wide_keys
 from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.sources.shop import Source, open_matching, open_undocumented
 
@@ -30,14 +31,23 @@ SUSPECTED = (
 
 
 def discover_keys(
-    spark: SparkSession, source: Source, tables: Sequence[str] = EXPORTED_TABLES
+    spark: SparkSession, source: Source, tables: Sequence[str] = EXPORTED_TABLES, max_width: int = 2
 ) -> DataFrame:
-    """Every minimal set of one or two columns that is unique on the rows where it has no null.
+    """Every minimal set of up to ``max_width`` columns that is unique where it has no null.
 
     A set without any nulls is a primary key candidate. Sets that are unique by accident are listed
     too, since the data cannot tell them apart.
     """
-    return minimal_keys(open_matching(spark, source, tables))
+    frames = open_matching(spark, source, tables)
+    # Column frequencies alone settle most pairs, for all tables at once.
+    return minimal_keys(frames) if max_width == 2 else wide_keys(frames, max_width)
+
+
+def discover_wide_keys(
+    spark: SparkSession, source: Source, tables: Sequence[str] = EXPORTED_TABLES
+) -> DataFrame:
+    """Every minimal unique set of columns, however wide: the natural keys beside a table's id."""
+    return discover_keys(spark, source, tables, MAX_COLUMNS)
 
 
 def check_dependencies(

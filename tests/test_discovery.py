@@ -14,7 +14,7 @@ from shopwright.operators.stacking import ColumnSet
 from shopwright.plans import analytics, discovery, integrity
 from shopwright.runtime import inline_table
 from shopwright.schema.legacy import EXPORTED_TABLES, LEGACY
-from tests.support import duckdb_over, rows_of
+from tests.support import bag, duckdb_over, rows_of, stored
 
 
 @pytest.fixture(params=["sample", "messy", "empty"])
@@ -81,21 +81,24 @@ def test_only_the_planted_dependency_is_discovered(spark, parcels):
     ]
 
 
-def test_near_keys_large_amounts_and_long_code_lists_get_their_rules(spark):
-    states = [f"S{rank:02}" for rank in range(27) for _ in range(2 + 600 // (rank + 1) ** 2)]
+def test_near_keys_large_amounts_and_long_code_lists_get_their_rules(spark, target):
+    states = [f"S{rank:02}" for rank in range(27) for _ in range(2 + 1200 // (rank + 1) ** 2)]
     rows = [
-        (f"user{max(n, 1)}@example.com", 2**40 + n, state, f"town {n % 300}")
+        (f"user{max(n, 1)}@example.com", 2**40 + n, state, f"town {n % 150 if n else '?'}", n % 150)
         for n, state in enumerate(states)
     ]
-    people = inline_table(spark, rows, "email string, amount long, uf string, town string")
-    suggested = discovery.suggest_constraints(spark, {"people": people}, ["people"])
+    schema = "email string, amount long, uf string, town string, stock int"
+    people = inline_table(spark, rows, schema).selectExpr("*", "string(stock) AS house")
+    suggested = discovery.suggest_constraints(spark, {"people": people}, ["people"], target=target)
     assert dict(rows_of(suggested.where("kind != 'not_null'"), "rule", "violations")) == {
         "UNIQUE (`email`)": 1,
         "UNIQUE (`amount`)": 0,
         "`amount` > 0": 0,
+        "`stock` > 0": len(rows[::150]),
         f"`uf` IN {tuple(sorted(set(states)))}": 0,
-        "FOREIGN KEY (`town`)": 0,
+        "FOREIGN KEY (`town`) REFERENCES `people_town` (code)": 1,
     }
+    assert bag(stored(spark, target, "people_town")) == bag((f"town {n}",) for n in range(150))
 
 
 def test_dependencies_are_found_despite_a_majority_value_or_few_repeats(spark):
