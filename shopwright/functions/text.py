@@ -14,9 +14,14 @@ _COMBINING_MARK = r"\p{M}"
 _WORD = r"[\p{L}\p{N}]+"
 
 
+def ascii_lower(text: str) -> str:
+    """The text with A to Z lower-cased, and no other letter."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def canonical_email(email: str) -> str:
     """The address without surrounding spaces and with A to Z lower-cased; null if it is blank."""
-    return f"nullif(translate(trim({email}), '{ascii_uppercase}', '{ascii_lowercase}'), '')"
+    return f"nullif({ascii_lower(f'trim({email})')}, '')"
 
 
 def digits_of(text: str) -> str:

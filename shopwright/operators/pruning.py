@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named, quote
+from shopwright.operators.skew import is_small, lookup
 
 _MAX_BLOCKS = 4096
 _MAX_RANGES = 128
@@ -46,3 +47,10 @@ def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words = keys.groupBy(word.alias("_word")).agg(*named(_bits=f"bit_or({bits})"))
     probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word")
     return probed.where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")
+
+
+def rows_with(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows that have one of the ``keys``. Few other rows are shuffled, if any."""
+    candidates = rows if is_small(keys) or is_small(rows) else possibly_among(rows, keys)
+    found = lookup(candidates, keys, keys.columns, "semi", spread_by=spread_by, keys_from=rows)
+    return found.select(*map(quote, rows.columns))

@@ -1,6 +1,7 @@
 """Turning the raw feed into table rows: the single steps, the merges and the batch loader."""
 
-from shopwright.plans.loading.batches import load_batches
+from shopwright.plans.loading.batches import load_batches, load_batches_twice
+from shopwright.plans.loading.corrections import suggest_label_corrections
 from shopwright.plans.loading.derivations import (
     apply_defaults,
     assign_ids,
@@ -13,9 +14,11 @@ from shopwright.plans.loading.revenue_refresh import refresh_monthly_revenue
 
 __all__ = [
     "load_batches",
+    "load_batches_twice",
     "apply_defaults",
     "assign_ids",
     "resolve_keys",
+    "suggest_label_corrections",
     "snapshot_prices",
     "flag_primary_address",
     "insert_coupon_uses_if_absent",

@@ -2,8 +2,8 @@
 
 Parquet has no transaction across tables, so every run keeps a journal under ``loads/<number>``:
 
-1. ``records`` holds the parsed records, ``quarantine`` those of refused batches, and
-   ``rows/<table>`` the finished rows of the others, ids included.
+1. ``records`` holds the new records, parsed, ``rows/<table>`` the finished rows of the accepted
+   ones, ids included, and ``quarantine`` all records that are still refused, from any load.
 2. ``batches`` is written after them and commits the load. Until then the store is untouched.
 3. The rows are appended, parents first, and ``row_counts`` closes the load.
 
@@ -40,9 +40,9 @@ from shopwright.sources.namespace import Namespace
 from shopwright.sources.shop import Shop, Source, open_shop
 
 _NEEDED_TABLES = {*RECORD_TYPES, *(table for table, _ in LABEL_COLUMNS.values())}
-_BATCHES = (
-    "batch_id bigint, records bigint, faulty_records bigint, loaded boolean, rows_written bigint"
-)
+_BATCHES = """batch_id bigint, records bigint, faulty_records bigint, loaded boolean,
+              rows_written bigint, loaded_records bigint"""
+_LATE_FAULTS = ("stop", "discard", "quarantine")
 _WITH_REASONS = (*RAW_FEED.column_names, "concat(flaws, conflicts) AS reasons")
 
 
@@ -55,7 +55,7 @@ def load_batches(
     source: Source,
     target: Location | None = None,
     namespace: str | None = None,
-    discard_late_faults: bool = False,
+    late_faults: str = "stop",
 ) -> DataFrame:
     """Load the raw feed into the legacy store at ``target``, and report on every batch.
 
@@ -64,18 +64,69 @@ def load_batches(
     the store lacks are first copied from the source.
 
     Running again takes up the new records. Sound ones join their batch if it is loaded, and a
-    refused batch is screened again with them. If a loaded batch gets a faulty record, the run stops
-    before it changes the store. With ``discard_late_faults``, it goes on as if that batch's new
-    records had never been offered. Only one load may run on a store at a time.
+    batch's refused records are screened again with them. If a loaded batch gets a faulty record,
+    ``late_faults`` decides: "stop" the run before it changes the store, "discard" that batch's new
+    records as if they had never been offered, or "quarantine" them. Loaded rows always stay. Only
+    one load may run on a store at a time.
+    """
+    out = output_folder(spark, target, "legacy-store", source)
+    loads = _load(out, source, open_shop(spark, source)[RAW_FEED.name], namespace, late_faults)
+    return _batch_report(loads).drop("loaded_records")
+
+
+def load_batches_twice(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    namespace: str | None = None,
+    late: str = "id_registro % 5 = 0",
+) -> DataFrame:
+    """Load the feed without its ``late`` records and then with them, and compare the two loads.
+
+    This rehearses a feed that grows between loads. A late parent can mend a refused batch. A faulty
+    late record refuses those of its batch that are not loaded yet, which leaves a loaded batch
+    partial. ``faulty_records`` is as of a batch's last screening.
+
+    Each load also leaves the ``report`` as of its end in the journal. A rerun writes no row twice.
     """
     out = output_folder(spark, target, "legacy-store", source)
+    records = open_shop(spark, source)[RAW_FEED.name]
+    for offered in (records.where(f"({late}) IS NOT TRUE"), records):
+        loads = _load(out, source, offered, namespace, "quarantine")
+        if not loads[-1].has("report"):
+            loads[-1].write("report", _since_first_load(loads))
+    return loads[-1].read("report")
+
+
+def _since_first_load(loads: list[Folder]) -> DataFrame:
+    first = _batch_report(loads[:1])
+    first = first.selectExpr("batch_id", "records AS early", "rows_written AS rows")
+    both = _batch_report(loads).join(first, "batch_id", "left").fillna(0, ["early", "rows"])
+    return both.selectExpr(
+        "batch_id",
+        "records",
+        "records - early AS new_records",
+        "faulty_records",
+        "CASE loaded_records WHEN records THEN 'loaded' WHEN 0 THEN 'refused' ELSE 'partial' END"
+        " AS outcome",
+        "rows AS first_rows",
+        "rows_written - rows AS second_rows",
+    )
+
+
+def _load(
+    out: Folder, source: Source, records: DataFrame, namespace: str | None, late_faults: str
+) -> list[Folder]:
+    """Load the records that the store has not seen yet, and return the journal's loads."""
+    if late_faults not in _LATE_FAULTS:
+        raise ValueError(f"late_faults must be one of {', '.join(_LATE_FAULTS)}")
+    spark = out.spark
     store = open_store(out, source, _NEEDED_TABLES, namespace)
     journal = out / JOURNAL
     loads = [journal / name for name in journal.names() if (journal / name).has("batches")]
     if loads and not loads[-1].has("row_counts"):
         _append(loads[-1], store, resuming=True)
 
-    records = open_shop(spark, source)["carga_bruta"]
     if loads:
         screened = _read_all(loads, "records", "id_registro bigint").distinct()
         records = records.join(screened, "id_registro", "anti")
@@ -87,42 +138,52 @@ def load_batches(
         parsed = load.write("records", parse_records(records))
         if loads:
             parsed, verdicts = _screen_with_history(parsed, stored, loads)
-            verdicts = _without_late_faults(load, parsed, verdicts, loads, discard_late_faults)
+            verdicts = _without_late_faults(load, parsed, verdicts, loads, late_faults)
         else:
             verdicts = materialize(screen(parsed, stored), "verdicts")
-        _commit(load, verdicts, _stage(load, parsed, verdicts, stored), loads)
+        _commit(load, verdicts, _stage(load, parsed, verdicts, stored, loads), loads)
         _append(load, store, resuming=False)
         loads.append(load)
-    return _batch_report(loads)
+    return loads
 
 
 def _screen_with_history(
     new: DataFrame, stored: Shop, earlier: list[Folder]
 ) -> tuple[DataFrame, DataFrame]:
-    """The new records and those of the refused batches that they add to, and their verdicts."""
+    """The new records and the refused ones of the batches that they add to, and their verdicts."""
     journalled = _read_all(earlier, "records", new.schema)
-    refused = _batches_so_far(earlier, new).where("NOT loaded").select("lote_id")
-    reopened = lookup(journalled, refused, "lote_id", "semi", spread_by="copy")
+    refused = _quarantined(earlier, new, "semi").select("id_registro")
+    reopened = lookup(journalled, refused, "id_registro", "semi", spread_by="copy")
     parsed = new.unionByName(materialize(reopened, "reopened"))
     return parsed, materialize(screen(parsed, stored, journalled), "verdicts")
 
 
+def _quarantined(earlier: list[Folder], records: DataFrame, how: str) -> DataFrame:
+    """The quarantine so far, in a semi or anti join with the batches of some records."""
+    batches = records.select("lote_id").distinct()
+    return lookup(earlier[-1].read("quarantine"), batches, "lote_id", how, spread_by="id_registro")
+
+
 def _without_late_faults(
-    load: Folder, parsed: DataFrame, verdicts: DataFrame, earlier: list[Folder], discard: bool
+    load: Folder, parsed: DataFrame, verdicts: DataFrame, earlier: list[Folder], late_faults: str
 ) -> DataFrame:
     """Write the new records of loaded batches with a faulty one; then stop, or leave them out."""
-    spoiled = _batches_so_far(earlier, verdicts.where("faulty")).where("loaded").select("lote_id")
-    spoiled = materialize(spoiled, "spoiled")
+    if late_faults == "quarantine":
+        return verdicts
+    spoiled = _batches_so_far(earlier, verdicts.where("faulty")).where("loaded_records > 0")
+    spoiled = materialize(spoiled.select("lote_id"), "spoiled")
     if spoiled.isEmpty():
         return verdicts
     late = lookup(verdicts, spoiled, "lote_id", "semi", spread_by="id_registro")
     load.write("late_faults", _with_records(late, parsed).selectExpr(*_WITH_REASONS))
-    if not discard:
+    if late_faults == "stop":
         raise LateFault(f"loaded batches have faulty records; see {load.table('late_faults').path}")
     return lookup(verdicts, spoiled, "lote_id", "anti", spread_by="id_registro")
 
 
-def _stage(load: Folder, parsed: DataFrame, verdicts: DataFrame, stored: Shop) -> list[DataFrame]:
+def _stage(
+    load: Folder, parsed: DataFrame, verdicts: DataFrame, stored: Shop, earlier: list[Folder]
+) -> list[DataFrame]:
     """Write the quarantine and each table's new rows, and return the latter."""
     faulty = verdicts.where("faulty").select("lote_id").distinct()
     refused = lookup(verdicts, faulty, "lote_id", "semi", spread_by="id_registro")
@@ -136,8 +197,9 @@ def _stage(load: Folder, parsed: DataFrame, verdicts: DataFrame, stored: Shop) -
     def write(destination: str) -> DataFrame:
         if destination in RECORD_TYPES:
             return load.write(f"rows/{destination}", new_rows(destination, routed, stored))
-        quarantined = routed.where("destination = 'quarantine'")
-        return load.write(destination, quarantined.selectExpr(*_WITH_REASONS))
+        quarantined = routed.where("destination = 'quarantine'").selectExpr(*_WITH_REASONS)
+        untouched = [_quarantined(earlier, verdicts, "anti")] if earlier else []
+        return load.write(destination, union_all([quarantined, *untouched]))
 
     written = run_each(load.spark, [*RECORD_TYPES, "quarantine"], write)
     return [written[table] for table in RECORD_TYPES]
@@ -155,13 +217,17 @@ def _commit(
     parts = [
         verdicts.selectExpr("lote_id", "1L AS records", "bigint(faulty) AS faulty_records"),
         *(rows.selectExpr("lote_id", "1L AS rows_written") for rows in staged),
-        *([_batches_so_far(earlier, verdicts).where("loaded")] if earlier else []),
     ]
+    if earlier:
+        carried = "lote_id", "loaded_records", "loaded_records AS records", "rows_written"
+        parts.append(_batches_so_far(earlier, verdicts).selectExpr(*carried))
+    loaded_before = "coalesce(sum(loaded_records), 0)" if earlier else "0"
     counts = named(
         records="sum(records)",
         faulty_records="sum(faulty_records)",
         loaded="sum(faulty_records) = 0",
         rows_written="coalesce(sum(rows_written), 0)",
+        loaded_records=f"IF(sum(faulty_records) = 0, sum(records), {loaded_before})",
     )
     load.write("batches", union_all(parts).groupBy(*named(batch_id="lote_id")).agg(*counts))
 

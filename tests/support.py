@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.schema.spec import Column
@@ -26,6 +27,7 @@ from shopwright.sources.shop import DECLARED
 EXPORTED_AGAIN = ("tb_cliente", "endereco_cliente", "pedido", "item_pedido")
 FILES = (*EXPORTED_TABLES, "carga_bruta", *(name + LATER_SUFFIX for name in EXPORTED_AGAIN))
 ISSUED = datetime(2025, 9, 10, 8, 0)
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -129,6 +131,17 @@ def executed_plan(frame: DataFrame) -> str:
     return final_plan(frame)
 
 
+def guarded(method: str) -> AbstractContextManager:
+    """Make a way of writing a frame fail if the frame's plan would not scale."""
+    write = getattr(DataFrameWriter, method)
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert not UNSCALABLE.search(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    return patch.object(DataFrameWriter, method, checked)
+
+
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The input rows of all stages that the action runs."""
     context = spark.sparkContext._jsc.sc()

@@ -2,30 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, nullcontext
-from unittest.mock import patch
+from contextlib import nullcontext
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from shopwright.jobs import JOBS, duckdb_statements
-from tests.support import as_if_large, bag, duckdb_over, final_plan, rows_of
+from tests.support import UNSCALABLE, as_if_large, bag, duckdb_over, final_plan, guarded, rows_of
 
 STATEMENTS = duckdb_statements()
-UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
-
-
-def guarded(method: str) -> AbstractContextManager:
-    """Make a way of writing a frame fail if the frame's plan would not scale."""
-    write = getattr(DataFrameWriter, method)
-
-    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
-        assert not UNSCALABLE.search(writer._df._jdf.queryExecution().sparkPlan().toString())
-        write(writer, *arguments, **options)
-
-    return patch.object(DataFrameWriter, method, checked)
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "messy as if large", "empty"])

@@ -158,11 +158,47 @@ def test_a_faulty_record_for_a_loaded_batch_stops_the_run_or_is_discarded(spark,
     assert contents(spark, target) == before
     assert rows_of(stored(spark, target / "loads/000001", "late_faults"), "id_registro") == [(9,)]
 
-    report = loading.load_batches(spark, grown, target, discard_late_faults=True)
+    report = loading.load_batches(spark, grown, target, late_faults="discard")
     assert sorted(rows_of(report)) == [(2, 1, 0, True, 1), (3, 1, 0, True, 1)]
     assert bag(loading.load_batches(spark, grown, target)) == bag(report)
 
 
+def test_late_records_mend_extend_or_spoil_their_batch_but_withdraw_nothing(spark, shop, target):
+    line = {"sku": "S", "quantidade": "1"}
+    records = [
+        record(1, 1, "item_pedido", 2, **line),
+        record(5, 1, "pedido", 2, email=OLD, status="Pago"),
+        record(6, 2, "pedido", 3, email=OLD, status="Pago"),
+        record(10, 2, "item_pedido", 3, **line),
+        record(15, 2, "item_pedido", 3, sku="?", quantidade="1"),
+        record(20, 3, "pedido_cupom", 3, codigo="C"),
+        record(21, 2, "pedido_cupom", 3, codigo="C"),
+        record(22, 4, "item_pedido", 3, **line),
+    ]
+    source = shop(**STORED, carga_bruta=records * 2)
+    with stopped_at("write", "000001/batches"):
+        loading.load_batches_twice(spark, source, target)
+    after_first = contents(spark, target)
+    report = sorted(rows_of(loading.load_batches_twice(spark, source, target)))
+    assert report == [
+        (1, 2, 1, 0, "loaded", 0, 2),
+        (2, 4, 2, 1, "partial", 2, 0),
+        (3, 1, 1, 0, "loaded", 0, 0),
+        (4, 1, 0, 1, "refused", 0, 0),
+    ]
+    quarantine = stored(spark, target / "loads/000001", "quarantine")
+    assert sorted(rows_of(quarantine, "id_registro", "reasons")) == [
+        (10, []),
+        (15, ["sku: unknown"]),
+        (22, ["pedido_id: unknown"]),
+    ]
+    after_second = contents(spark, target)
+    assert all(rows <= after_second[name] for name, rows in after_first.items())
+    assert [after_second[name].total() for name in ("pedido", "item_pedido")] == [3, 2]
+    assert sorted(rows_of(loading.load_batches_twice(spark, source, target))) == report
+    assert contents(spark, target) == after_second
+
+
 @pytest.mark.parametrize(
     "merge",
     [loading.insert_coupon_uses_if_absent, loading.upsert_reviews, loading.refresh_monthly_revenue],
