@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shopwright.functions.sql import literal, named
+from shopwright.operators.frames import count_rows
 from shopwright.operators.rules import broken_rules
 from shopwright.operators.skew import is_small
 from shopwright.plans.integrity.table_checks import ValidationFailed
@@ -65,6 +66,7 @@ def migrate_model(
     defaults. Rows that still break a rule go to ``rejected`` with their reasons, as does everything
     that depends on them. Of rows with the same unique value, the lowest id stays.
 
+    The source is counted on its own, and the job fails unless the three outcomes add up to that.
     The written tables are then validated again, and ``violations`` lists the broken rules. Only a
     repeated id can be among them: it means a damaged export, which a person must settle. It is
     logged, or with ``must_pass`` fails the job.
@@ -75,21 +77,27 @@ def migrate_model(
     shop = open_shop(spark, source)
     out = output_folder(spark, target, "normalized", source)
     tables = _create_tables(out, namespace)
-    accounts: list[tuple] = []
+    outcomes: dict[str, list[int]] = {}
 
     def keep(table: Table, triaged: DataFrame) -> DataFrame:
-        counts = _write_outcomes(tables, table, split_outcomes(table, triaged, shop[table.name]))
-        accounts.append((table.name, sum(counts), *counts))
+        rows = split_outcomes(table, triaged, shop[table.name])
+        outcomes[table.name] = _write_outcomes(tables, table, rows)
         return to_legacy(tables.read(table_name(table.name)), table)
 
     def write_code_list(table: Table) -> None:
         tables.replace(table.name, inline_table(spark, table.rows, table.schema))
 
-    run_together(
+    exported = as_exported(STRICT, shop).data_tables
+    sizes, *_ = run_together(
         spark,
+        lambda: count_rows({table.name: shop[table.name] for table in exported}),
         lambda: triage_model(spark, shop, STRICT, now, keep),
         lambda: run_each(spark, NORMALIZED.code_lists, write_code_list),
     )
+    for name, size in sizes.items():
+        if (accounted := sum(outcomes[name])) != size:
+            raise ValidationFailed(f"{accounted} of {size} rows of {name} have an outcome")
+    accounts = [(name, size, *outcomes[name]) for name, size in sizes.items()]
     model = as_exported(NORMALIZED, shop)
     written = {table.name: tables.read(table.name) for table in model.data_tables}
     _, summary = run_together(

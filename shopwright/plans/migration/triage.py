@@ -43,7 +43,7 @@ def triage_model(
     survivors: dict[str, DataFrame] = {}
 
     def triage_table(table: Table, parent_ids: Mapping[str, DataFrame]) -> DataFrame | None:
-        triaged = _triage(shop, model[table.name], parent_ids, now)
+        triaged = triage_rows(shop, model[table.name], parent_ids, now)
         survivors[table.name] = kept = keep(model[table.name], triaged)
         if not data.children_of(table.name):
             return None
@@ -59,9 +59,10 @@ def outcomes_of(table: Table) -> list[str]:
     return [WRITTEN, REJECTED, *([DEDUPLICATED] if deduplicated else [])]
 
 
-def _triage(
+def triage_rows(
     shop: Shop, table: Table, parent_ids: Mapping[str, DataFrame], now: datetime
 ) -> DataFrame:
+    """The table's repaired rows with ``outcome`` and ``reasons``, given its parents' packed ids."""
     rows = repaired = _repaired(shop, table, now)
     faults = {}
     for column in (columns[0] for columns in table.unique if len(columns) == 1):

@@ -8,6 +8,7 @@ import pytest
 
 from shopwright.plans import integrity, migration, reports, storage
 from shopwright.plans.integrity.table_checks import ValidationFailed
+from shopwright.plans.migration import triage
 from shopwright.plans.migration.naming import open_normalized
 from shopwright.plans.migration.repairs import MIGRATION_TIME
 from shopwright.schema.legacy import PRODUCTS
@@ -206,3 +207,16 @@ def test_the_status_extraction_sets_unknown_letters_aside(spark, source, target)
     assert sorted(rows_of(customers, "id_cliente", "status_id")) == [(1, 1), (3, 3), (4, 2)]
     assert rows_of(stored(spark, target, "set_aside"), "id_cliente", "status") == [(2, "X")]
     assert stored(spark, target, "status_cliente").count() == 3
+
+
+@pytest.mark.parametrize("fault", [lambda rows: rows.limit(1), lambda rows: rows.union(rows)])
+def test_a_lost_or_doubled_row_fails_the_migration(spark, source, monkeypatch, fault):
+    triage_rows = triage.triage_rows
+
+    def faulty(shop, table, *rest):
+        rows = triage_rows(shop, table, *rest)
+        return fault(rows) if table.name == "item_pedido" else rows
+
+    monkeypatch.setattr(triage, "triage_rows", faulty)
+    with pytest.raises(ValidationFailed, match="of 3 rows of item_pedido"):
+        migration.migrate_model(spark, source)
