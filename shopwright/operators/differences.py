@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shopwright.functions.sql import labels_where, quote
+from shopwright.functions.sql import labels_where, named, quote
+from shopwright.operators.frames import union_all
 
 INSERTED, CHANGED, DELETED, UNCHANGED = "inserted", "changed", "deleted", "unchanged"
 
@@ -31,3 +32,16 @@ def compare_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
                      ELSE '{UNCHANGED}' END AS change""",
         )
     )
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ, in a value or in number. Only keys and hashes are shuffled."""
+    keys = list(map(quote, key))
+    # A hash skips nulls, so it would miss a value that moved into an empty neighbouring column.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quote, old.columns))
+    sides = [
+        rows.selectExpr(*keys, f"xxhash64({cells}) AS _hash", f"{sign} AS _sign")
+        for rows, sign in ((old, -1), (new, 1))
+    ]
+    balances = union_all(sides).groupBy(*keys, "_hash").agg(*named(_balance="sum(_sign)"))
+    return balances.where("_balance != 0").select(*keys).distinct()

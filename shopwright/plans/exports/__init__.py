@@ -5,6 +5,12 @@
 """
 
 from shopwright.plans.exports.comparison import compare_exports, validate_recovered_model
+from shopwright.plans.exports.mapping import recover_column_mapping
 from shopwright.plans.exports.refresh import refresh_migrated_model
 
-__all__ = ["compare_exports", "validate_recovered_model", "refresh_migrated_model"]
+__all__ = [
+    "recover_column_mapping",
+    "compare_exports",
+    "validate_recovered_model",
+    "refresh_migrated_model",
+]

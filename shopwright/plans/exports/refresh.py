@@ -1,31 +1,40 @@
-"""Keeping the migrated model current, by writing only the rows that a later export changes.
+"""Keeping the migrated model current, at the cost of what a later export changes.
 
-``migrated`` holds the migration of the first export. Every refresh adds one step to each table in
-``updates``, and counts once its report is in ``refreshes``. Readers lay the updates over the
-migrated tables; see :func:`open_refreshed`.
+``migrated`` holds the migration of the first export, and is never rewritten. A refresh writes into
+``refreshes/<number>``, and counts once its ``report`` is there. For each table that it touches, it
+writes the quarantine and two overlays: the legacy rows that differ from the first export, and the
+normalized rows that differ from the first migration. ``tables.json`` says which refresh wrote each
+of those last, and the catalog's views lay the overlays over the migrated tables.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.functions.sql import literal
-from shopwright.operators.differences import CHANGED, DELETED, UNCHANGED, compare_rows
+from shopwright.functions.sql import literal, quote
+from shopwright.operators.differences import CHANGED, UNCHANGED, changed_keys, compare_rows
 from shopwright.operators.frames import union_all
+from shopwright.operators.id_sets import packed_ids
+from shopwright.operators.pruning import rows_with
+from shopwright.plans.exports.impact import Change, affected_keys, unless_empty, with_rivals
 from shopwright.plans.migration.migrate import migrate_model, split_outcomes, verify
 from shopwright.plans.migration.repairs import MIGRATION_TIME
-from shopwright.plans.migration.triage import WRITTEN, triage_model
-from shopwright.runtime import run_each
+from shopwright.plans.migration.triage import WRITTEN, outcomes_of, triage_rows
+from shopwright.runtime import inline_table, materialize, run_each, run_parents_first
 from shopwright.schema.normalized import NORMALIZED, STRICT, table_name
-from shopwright.schema.spec import Table
+from shopwright.schema.spec import Column, Model, Table
 from shopwright.sources.exports import open_both_exports
 from shopwright.sources.folder import Folder, Location, output_folder
+from shopwright.sources.namespace import Namespace
 from shopwright.sources.shop import Shop, Source, as_exported, open_shop
-from shopwright.sources.upsert_table import UpsertTable
+
+_REPORT = "table_name string, row_id bigint, second_id bigint, action string, indirect boolean"
 
 
 def refresh_migrated_model(
@@ -35,94 +44,207 @@ def refresh_migrated_model(
     later: Location | None = None,
     now: datetime = MIGRATION_TIME,
     must_pass: bool = False,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Bring the migrated model up to a later export, and list the rows that this changes.
 
-    The first run migrates the first export. Each run then makes the model equal to a migration of
-    the later one, whose missing tables are as they were, and rewrites ``rejected`` and
-    ``deduplicated``. A row that becomes rejected is deleted, and one that recovers is inserted. A
-    change is ``indirect`` if the legacy row is the same in both exports, as when its parent fell.
+    The first run migrates the first export, which must stay the ``source``. Each run then makes the
+    tables in ``namespace``, and those under ``rejected`` and ``deduplicated``, equal to a migration
+    of the later export. A table that it lacks is as it was last exported.
 
-    Applying an export again changes nothing, and a stopped run is simply started again.
+    Exports are compared by row hash. Only the changed rows are judged again, with their dependants
+    and their rivals for a unique value. A row that becomes rejected is deleted, and one that
+    recovers is inserted. A change is ``indirect`` if the legacy row is as before, as when its
+    parent fell. Applying an export again changes nothing, and a stopped run is started again.
     """
-    before, after = open_both_exports(spark, source, later)
+    _, after = open_both_exports(spark, source, later)
     out = output_folder(spark, target, "refreshed-model", source)
     if not out.has("first_migration"):
-        summary = migrate_model(spark, source, (out / "migrated").path, None, now, must_pass)
+        summary = migrate_model(spark, source, (out / "migrated").path, namespace, now, must_pass)
         out.write("first_migration", summary)
-    step, shop, reports = _last_step(out) + 1, {**open_shop(spark, source), **after}, []
+    state, first = _State(out), open_shop(spark, source)
+    model = as_exported(STRICT, first)
+    refresh = _Refresh(state, model, first, after, now)
+    run_parents_first(spark, model.without(*(t.name for t in model.code_lists)), refresh.apply)
+
+    if updated := [table.name for table in NORMALIZED.data_tables if state.is_new(table.name)]:
+        at_risk = _rules_around(as_exported(NORMALIZED, first), updated)
+        verify(out, {name: state.migrated(name) for name in at_risk}, at_risk, must_pass)
+    report = state.commit(union_all([inline_table(spark, [], _REPORT), *refresh.reports]))
+    state.publish(model, namespace)
+    return report
 
-    def keep(table: Table, triaged: DataFrame) -> DataFrame:
-        kept = _RefreshedTable(out, NORMALIZED[table_name(table.name)])
-        rows = split_outcomes(table, triaged, shop[table.name])
 
-        def write(outcome: str) -> DataFrame:
+def open_refreshed(spark: SparkSession, location: Location) -> Shop:
+    """The normalized tables in a refresh's target, as of the last refresh that finished."""
+    state = _State(Folder(spark, os.fspath(location)))
+    return {name: state.migrated(name) for name in NORMALIZED}
+
+
+class _State:
+    """The tables as of the last finished refresh, and what the next one has written so far."""
+
+    def __init__(self, out: Folder) -> None:
+        self._out, self._steps = out, out / "refreshes"
+        finished = [name for name in self._steps.names() if (self._steps / name).has("report")]
+        self._step = f"{len(finished):06d}"
+        listing = (self._steps / finished[-1] / "tables.json").read_text() if finished else "{}"
+        self._written_by: dict[str, str] = json.loads(listing)
+
+    def exported(self, table: Table, first: DataFrame) -> DataFrame:
+        """A legacy table as it was last exported."""
+        return self._overlaid(f"exported/{table.name}", first, table)
+
+    def migrated(self, name: str) -> DataFrame:
+        table = NORMALIZED[name]
+        return self._overlaid(name, (self._out / "migrated").read(name, table.schema), table)
+
+    def is_new(self, name: str) -> bool:
+        return self._written_by.get(name) == self._step
+
+    def overlay(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Record that the keys have just these rows from now on, which may be none."""
+        gone = keys.join(rows, keys.columns, "anti").selectExpr("*", "true AS deleted")
+        entries = union_all([rows.selectExpr("*", "false AS deleted"), gone])
+        if name in self._written_by:
+            self.replace_rows(name, keys, entries)
+        else:
+            self._write(name, entries)
+
+    def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        others = self._holder(name).read(name, rows.schema).join(keys, keys.columns, "anti")
+        self._write(name, rows.unionByName(others))
+
+    def commit(self, report: DataFrame) -> DataFrame:
+        (self._steps / self._step).write_text("tables.json", json.dumps(self._written_by, indent=2))
+        return (self._steps / self._step).write("report", report)
+
+    def publish(self, model: Model, namespace: str | None) -> None:
+        """Point the catalog at the current tables, and copy the quarantines to their place."""
+        spark, out = self._out.spark, self._out
+        tables = Namespace.open(out / "migrated", NORMALIZED, "normalized", namespace)
+        overlaid = [name for name in NORMALIZED if name in self._written_by]
+        tables.create_tables(name for name in NORMALIZED if name not in overlaid)
+        run_each(spark, overlaid, lambda name: tables.replace_by_view(name, self._query(name)))
+        quarantines = [
+            f"{outcome}/{table.name}"
+            for table in model.data_tables
+            for outcome in outcomes_of(table)
+            if outcome != WRITTEN
+        ]
+        run_each(spark, quarantines, lambda name: out.write(name, self._holder(name).read(name)))
+
+    def _query(self, name: str) -> str:
+        first, changes = (
+            f"parquet.{quote(folder.table(name).uri)}"
+            for folder in (self._out / "migrated", self._holder(name))
+        )
+        table = NORMALIZED[name]
+        columns, key = ", ".join(table.column_names), ", ".join(table.primary_key)
+        return f"""SELECT {columns} FROM {first} LEFT ANTI JOIN {changes} USING ({key})
+                   UNION ALL SELECT {columns} FROM {changes} WHERE NOT deleted"""
+
+    def _overlaid(self, name: str, first: DataFrame, table: Table) -> DataFrame:
+        if name not in self._written_by:
+            return first
+        changes = self._holder(name).read(name, f"{table.schema}, deleted boolean")
+        untouched = first.join(changes, list(table.primary_key), "anti")
+        return union_all([untouched, changes.where("NOT deleted")]).select(*table.column_names)
+
+    def _holder(self, name: str) -> Folder:
+        step = self._written_by.get(name)
+        return self._steps / step if step else self._out / "migrated"
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        (self._steps / self._step).write(name, rows)
+        self._written_by[name] = self._step
+
+
+class _Refresh:
+    """Applies a later export to one table after another, and gathers their ``reports``."""
+
+    def __init__(
+        self, state: _State, model: Model, first: Shop, later: Shop, now: datetime
+    ) -> None:
+        self._state, self._model, self._later, self._now = state, model, later, now
+        self._before = {t.name: state.exported(t, first[t.name]) for t in model.data_tables}
+        self._after = {
+            name: later[name].select(*rows.columns) if name in later else rows
+            for name, rows in self._before.items()
+        }
+        self.reports: list[DataFrame] = []
+
+    def apply(self, table: Table, parents: Mapping[str, Change]) -> Change:
+        table = self._model[table.name]
+        exported = self._exported_changes(table) if table.name in self._later else None
+        keys = affected_keys(table, self._after[table.name], exported, parents)
+        if keys is None or (changes := self._judge_again(table, keys, list(parents))) is None:
+            return Change(exported, None)
+        self.reports.append(_report(table, changes, exported))
+        flipped = changes.where(f"change != '{CHANGED}'").drop("change")
+        return Change(exported, None if flipped.isEmpty() else flipped)
+
+    def _exported_changes(self, table: Table) -> DataFrame | None:
+        sides = self._before[table.name], self._after[table.name]
+        if (keys := unless_empty(changed_keys(*sides, table.primary_key), "changed-keys")) is None:
+            return None
+        old, new = (rows_with(rows, keys, table.primary_key[0]) for rows in sides)
+        both = materialize(union_all([old, new.selectExpr("*", "true AS is_new")]), "changed-rows")
+        self._state.overlay(f"exported/{table.name}", keys, both.where("is_new").drop("is_new"))
+        return both.drop("is_new")
+
+    def _judge_again(self, table: Table, keys: DataFrame, parents: list[str]) -> DataFrame | None:
+        """Store the keys' new outcomes, and return those whose migrated row has a ``change``."""
+        spark, rows = keys.sparkSession, with_rivals(table, self._after[table.name], keys)
+        parent_ids = run_each(spark, parents, self._surviving_ids)
+        triaged = triage_rows({**self._after, table.name: rows}, table, parent_ids, self._now)
+        triaged = materialize(triaged.join(keys, keys.columns, "semi"), "triaged")
+        outcomes = split_outcomes(table, triaged, triaged)
+
+        def store(outcome: str) -> DataFrame | None:
             if outcome == WRITTEN:
-                return kept.update(step, rows[outcome])
-            return (out / outcome).write(table.name, rows[outcome])
+                return self._update(NORMALIZED[table_name(table.name)], keys, outcomes[outcome])
+            return self._state.replace_rows(f"{outcome}/{table.name}", keys, outcomes[outcome])
 
-        reports.append(_report(table, run_each(spark, rows, write)[WRITTEN], before, after))
-        return kept.read(step).select(*kept.table.primary_key).toDF(*table.primary_key)
+        return run_each(spark, outcomes, store)[WRITTEN]
 
-    triage_model(spark, shop, STRICT, now, keep)
-    model = as_exported(NORMALIZED, shop)
-    updated = {table.name: _RefreshedTable(out, table).read(step) for table in model.data_tables}
-    verify(out, updated, model, must_pass)
-    return out.write(_refresh(step), union_all(reports))
+    def _surviving_ids(self, parent: str) -> DataFrame:
+        return materialize(packed_ids(self._state.migrated(table_name(parent)), "id"), "parent-ids")
 
+    def _update(self, table: Table, keys: DataFrame, wanted: DataFrame) -> DataFrame | None:
+        key = table.primary_key
+        present = rows_with(self._state.migrated(table.name), keys.toDF(*key), key[0])
+        differing = compare_rows(present, wanted, key).where(f"change != '{UNCHANGED}'")
+        if (found := unless_empty(differing.select(*key, "change", "new"), "updates")) is None:
+            return None
+        rows = found.where("new IS NOT NULL").select("new.*")
+        self._state.overlay(table.name, found.select(*key), rows)
+        return found.drop("new").toDF(*keys.columns, "change")
 
-def open_refreshed(spark: SparkSession, location: Location) -> Shop:
-    """The normalized tables in a refresh's target, as of the last refresh that finished."""
-    out = Folder(spark, os.fspath(location))
-    step = _last_step(out)
-    return {name: _RefreshedTable(out, table).read(step) for name, table in NORMALIZED.items()}
-
-
-@dataclass(frozen=True)
-class _RefreshedTable:
-    out: Folder
-    table: Table
-
-    def read(self, step: int) -> DataFrame:
-        migrated = (self.out / "migrated").read(self.table.name, self.table.schema)
-        if step < 0 or not self._updates.folder.exists():
-            return migrated
-        updates = self._updates.read(step)
-        untouched = migrated.join(updates, list(self.table.primary_key), "anti")
-        return untouched.unionByName(updates.where(f"change != '{DELETED}'").drop("change"))
-
-    def update(self, step: int, wanted: DataFrame) -> DataFrame:
-        """Store what differs from the step before, and return its keys with their ``change``."""
-        compared = compare_rows(self.read(step - 1), wanted, self.table.primary_key)
-        differing = compared.where(f"change != '{UNCHANGED}'")
-        rows = differing.selectExpr("coalesce(new, old) AS row", "change").select("row.*", "change")
-        return self._updates.upsert(step, rows).select(*self.table.primary_key, "change")
-
-    @property
-    def _updates(self) -> UpsertTable:
-        folder = self.out / "updates" / self.table.name
-        return UpsertTable(folder, f"{self.table.schema}, change string", self.table.primary_key)
-
-
-def _report(table: Table, changes: DataFrame, before: Shop, after: Shop) -> DataFrame:
+
+def _report(table: Table, changes: DataFrame, exported: DataFrame | None) -> DataFrame:
     key = list(table.primary_key)
-    changes = changes.toDF(*key, "action")
-    if table.name in after:
-        old, new = (side[table.name].join(changes, key, "semi") for side in (before, after))
-        changes = changes.join(compare_rows(old, new, key), key, "left")
+    if exported is not None:
+        changes = changes.join(exported.selectExpr(*key, "true AS direct").distinct(), key, "left")
     return changes.selectExpr(
         f"{literal(table.name)} AS table_name",
         f"{key[0]} AS row_id",
         f"{key[1] if key[1:] else 'bigint(NULL)'} AS second_id",
-        f"IF(action = '{CHANGED}', 'updated', action) AS action",
-        f"change <=> '{UNCHANGED}' AS indirect" if table.name in after else "true AS indirect",
+        f"IF(change = '{CHANGED}', 'updated', change) AS action",
+        f"{'true' if exported is None else 'direct IS NULL'} AS indirect",
     )
 
 
-def _last_step(out: Folder) -> int:
-    started = len((out / "refreshes").names())
-    return started - 1 if not started or out.has(_refresh(started - 1)) else started - 2
+def _rules_around(model: Model, updated: list[str]) -> Model:
+    """The rules that updates can break: those of their tables, and the references to them."""
 
+    def reduced(table: Table) -> Table:
+        if table.name in updated or table.rows:
+            return table
+        references = tuple(key for key in table.foreign_keys if key.parent in updated)
+        columns = tuple(Column(column.name, column.type) for column in table.columns)
+        return replace(table, columns=columns, unique=(), foreign_keys=references, checks=())
 
-def _refresh(step: int) -> str:
-    return f"refreshes/{step:06d}"
+    related = {*updated, *(parent for name in updated for parent in model[name].parents)}
+    related |= {child.name for name in updated for child, _ in model.children_of(name)}
+    return Model(reduced(table) for name, table in model.items() if name in related)

@@ -67,6 +67,14 @@ class Namespace:
         self.folder.append(table, self._typed(table, rows))
         self.folder.spark.catalog.refreshTable(self._identifier(table))
 
+    def replace_by_view(self, table: str, query: str) -> None:
+        """Let the table's name stand for a query. The table is external, so its files stay."""
+        spark, identifier = self.folder.spark, self._identifier(table)
+        catalog = spark.catalog
+        if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {identifier}")
+        spark.sql(f"CREATE OR REPLACE VIEW {identifier} AS {query}")
+
     def script(self) -> str:
         """The DDL of all tables, for registering them in another catalog."""
         return "".join(f"{self._definition(table)};\n\n" for table in self.model.parents_first())

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from shopwright.plans import exports, migration
 from shopwright.plans.exports.refresh import open_refreshed
 from shopwright.plans.integrity.table_checks import ValidationFailed
+from shopwright.plans.migration.triage import triage_rows
+from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.sources.shop import SchemaMismatch
+from tests.messy_shop import messy_tables
 from tests.support import bag, rows_of, stopped_at, stored, table, write_shop
 
 CUSTOMER, ADDRESS = "id_cliente nome email status", "id_endereco cliente_id principal"
@@ -106,11 +111,12 @@ def test_empty_exports_give_no_rules_and_pass(spark, empty):
 
 def test_a_refresh_ends_where_a_migration_of_the_later_export_would(spark, source, shop, tmp_path):
     target, afresh = tmp_path / "refreshed", tmp_path / "afresh"
-    with stopped_at("write", "updates/pedido/changes/00000000", after=True):
-        exports.refresh_migrated_model(spark, source, target)
+    refresh = partial(exports.refresh_migrated_model, spark, source, target, namespace="kept")
+    with stopped_at("write", "refreshes/000000/pedido", after=True):
+        refresh()
     assert sorted(rows_of(open_refreshed(spark, target)["cliente"], "id")) == [(1,), (3,)]
 
-    assert sorted(rows_of(exports.refresh_migrated_model(spark, source, target))) == [
+    assert sorted(rows_of(refresh())) == [
         ("endereco_cliente", 2, None, "inserted", True),
         ("endereco_cliente", 3, None, "deleted", True),
         ("item_pedido", 1, None, "updated", False),
@@ -123,11 +129,37 @@ def test_a_refresh_ends_where_a_migration_of_the_later_export_would(spark, sourc
         ("tb_cliente", 2, None, "inserted", False),
         ("tb_cliente", 3, None, "deleted", False),
     ]
-    assert exports.refresh_migrated_model(spark, source, target).isEmpty()
+    assert refresh().isEmpty()
+    assert refresh(later={"tb_cliente": stored(spark, source, "tb_cliente_v2")}).isEmpty()
 
     migration.migrate_model(spark, shop(**LATER, **UNREPEATED), afresh, namespace="afresh")
     for name, rows in open_refreshed(spark, target).items():
-        assert bag(rows) == bag(spark.table(f"afresh.{name}"))
+        assert bag(rows) == bag(spark.table(f"afresh.{name}")) == bag(spark.table(f"kept.{name}"))
     for name in ("rejected/tb_cliente", "rejected/pedido"):
         left_behind = (stored(spark, folder, name).collect() for folder in (target, afresh))
         assert sorted(next(left_behind)) == sorted(next(left_behind)) != []
+
+
+def test_a_chain_of_partial_exports_ends_like_a_fresh_migration(spark, messy, shop, tmp_path):
+    target, afresh, tables = tmp_path / "refreshed", tmp_path / "afresh", messy_tables(seed=7)
+    exports.refresh_migrated_model(spark, messy, target)
+
+    # Every table but the orders comes again, as in the first export less each ninth row.
+    third = {name: [r for n, r in enumerate(tables[name], 1) if n % 9] for name in EXPORTED_TABLES}
+    final = shop(**third | {"pedido": tables["pedido_v2"]})
+    repeated = {name: stored(spark, final, name) for name in EXPORTED_TABLES if name != "pedido"}
+    lines = {"item_pedido": repeated.pop("item_pedido")}
+    exports.refresh_migrated_model(spark, messy, target, later=repeated)
+    with patch("shopwright.plans.exports.refresh.triage_rows", wraps=triage_rows) as triage:
+        exports.refresh_migrated_model(spark, messy, target, later=lines)
+    ((judged, table, *_),) = (call.args for call in triage.call_args_list)
+    assert table.name == "item_pedido" and judged[table.name].count() < len(third[table.name]) / 2
+
+    migration.migrate_model(spark, final, afresh)
+    for name, rows in open_refreshed(spark, target).items():
+        assert bag(rows) == bag(spark.read.schema(rows.schema).parquet(f"{afresh}/{name}.parquet"))
+    for name in (*(f"rejected/{name}" for name in third), "deduplicated/avaliacao_produto"):
+        left_behind = (stored(spark, folder, name) for folder in (target, afresh))
+        assert sorted(map(str, rows_of(next(left_behind)))) == sorted(
+            map(str, rows_of(next(left_behind)))
+        )
