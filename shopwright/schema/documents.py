@@ -9,9 +9,9 @@ from shopwright.schema.spec import Check, Column, ForeignKey, Model, Table
 
 
 def catalog_document(model: Model) -> dict:
-    """Every table's columns with their widths and ranges, its keys and its checks.
+    """Every table's columns with their defaults, widths and ranges, its keys and its checks.
 
-    The ends of a range are text, so that no digit is lost.
+    The ends of a range are text, so that no digit is lost. A default is a SQL expression.
     """
 
     def entry(table: Table) -> dict:
@@ -21,6 +21,7 @@ def catalog_document(model: Model) -> dict:
                     "name": column.name,
                     "type": column.type,
                     "nullable": column.name not in table.required,
+                    "default": column.default,
                     "width": column.width,
                     "range": column.bounds and [f"{bound:f}" for bound in column.bounds],
                 }
@@ -37,6 +38,7 @@ def catalog_document(model: Model) -> dict:
                     "column": key.column,
                     "parent_table": key.parent,
                     "parent_column": model[key.parent].id,
+                    "cascade": key.cascade,
                 }
                 for key in table.foreign_keys
             ],
@@ -53,8 +55,11 @@ def catalog_model(document: dict) -> Model:
 
     def column(entry: dict) -> Column:
         bounds = tuple(Decimal(str(bound)) for bound in entry.get("range") or ()) or None
-        required = not entry.get("nullable", True)
-        return Column(entry["name"], entry["type"], entry.get("width"), required, bounds=bounds)
+        rules = entry.get("width"), not entry.get("nullable", True), entry.get("default")
+        return Column(entry["name"], entry["type"], *rules, bounds=bounds)
+
+    def foreign_key(entry: dict) -> ForeignKey:
+        return ForeignKey(entry["column"], entry["parent_table"], entry.get("cascade", False))
 
     def table(name: str, entry: dict) -> Table:
         rules = defaultdict(tuple, entry)
@@ -63,7 +68,7 @@ def catalog_model(document: dict) -> Model:
             tuple(map(column, entry["columns"])),
             tuple(rules["primary_key"]),
             tuple(tuple(names.split(",")) for names in rules["unique_columns"]),
-            tuple(ForeignKey(key["column"], key["parent_table"]) for key in rules["foreign_keys"]),
+            tuple(map(foreign_key, rules["foreign_keys"])),
             tuple(Check(tuple(check["columns"]), check["condition"]) for check in rules["checks"]),
         )
 

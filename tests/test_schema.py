@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
-from shopwright.schema.documents import catalog_document, entity_diagram
+from shopwright.schema.documents import catalog_document, catalog_model, entity_diagram
 from shopwright.schema.legacy import LEGACY
 from shopwright.schema.normalized import NORMALIZED, STRICT
 from shopwright.schema.spec import Column, ForeignKey, Model, Table
@@ -55,3 +57,13 @@ def test_documents_show_every_relationship():
     assert "  categoria |o--o{ produto : categoria_id\n" in diagram
     assert "  pedido ||--o{ item_pedido : pedido_id\n" in diagram
     assert "    bigint cupom_id PK, FK\n" in diagram
+
+
+@pytest.mark.parametrize("model", [LEGACY, NORMALIZED])
+def test_defaults_and_cascades_survive_a_round_trip_through_the_catalog(model):
+    def defaults(tables: Model) -> dict:
+        return {(t, c.name): c.default for t in tables for c in tables[t].columns if c.default}
+
+    restored = catalog_model(json.loads(json.dumps(catalog_document(model))))
+    assert defaults(restored) == defaults(model) and len(defaults(model)) == 14
+    assert [t.foreign_keys for t in restored.values()] == [t.foreign_keys for t in model.values()]
