@@ -38,7 +38,7 @@ _SURROGATES = range(0xD800, 0xE000)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens`` are the bytes by id, ``whole`` finds a token's id, and ``merges`` does the rest."""
+    """``tokens`` are the bytes by id, ``whole`` finds a token's id, ``merges`` does the rest."""
 
     tokens: pa.Array
     whole: PerfectHash
@@ -54,7 +54,8 @@ class Vocabulary:
     @classmethod
     def of(cls, ranks: Mapping[bytes, int]) -> Vocabulary:
         """A token's rank is also its id. Every single byte must be a token."""
-        if len(set(ranks.values())) < len(ranks) or any(bytes([b]) not in ranks for b in range(256)):
+        lacks_a_byte = any(bytes([byte]) not in ranks for byte in range(256))
+        if lacks_a_byte or len(set(ranks.values())) < len(ranks):
             raise ValueError("ranks must be distinct, and there must be one for every byte")
         by_id = {rank: token for token, rank in ranks.items()}
         tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
@@ -72,7 +73,7 @@ class Vocabulary:
 def encode_documents(
     docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, decode: bool = False
 ) -> DataFrame:
-    """For every row: ``doc_id``, its ``token_ids`` and, on request, the bytes ``decoded`` from them.
+    """For every row: ``doc_id``, its ``token_ids`` and, on request, their ``decoded`` bytes.
 
     The ids are those that tiktoken gives without special tokens: the pair of lowest rank merges
     first, and of equal pairs the leftmost. A null or empty text has no ids, a long one is encoded

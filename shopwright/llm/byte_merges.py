@@ -1,6 +1,6 @@
 """Merging the bytes of pre-tokens into tokens, with a heap over linked bytes.
 
-A pre-token starts as a doubly linked list of its bytes. Every two neighbours that make a token offer
+A pre-token starts as a doubly linked list of its bytes. Any two neighbours that make a token offer
 its rank to a heap, and the lowest offer, the leftmost of equal ones, is taken until none is left.
 
 Short pre-tokens go through this side by side, each with a heap of its own, so that numpy does the
@@ -97,7 +97,7 @@ class Merges:
         return pa.ListArray.from_arrays(offsets, ids[kept].astype(np.int32))
 
     def _merge_one(self, piece: bytes) -> list[int]:
-        """Offers stay in the heap when one of their tokens changes, and are dismissed when popped."""
+        """An offer stays in the heap when one of its tokens changes, and is dismissed later."""
         ids, rank_of = [*self.byte_ids[list(piece)].tolist(), ABSENT], self._pair_ranks.get
         before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
         offers = [

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-_MEAN_DECAY, _SQUARE_DECAY, _TINY = 0.9, 0.999, 1e-8
+_MEAN_DECAY, _TINY = 0.9, 1e-8
 
 
 def adam(
@@ -14,15 +14,16 @@ def adam(
     gradients: Callable[..., Sequence[np.ndarray]],
     steps: int,
     learning_rate: float,
+    square_decay: float = 0.999,
 ) -> list[np.ndarray]:
     """Minimize with Adam (Kingma and Ba, 2015), at a rate that falls evenly to zero."""
     weights = [np.array(part, np.float64) for part in start]
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     for step in range(1, steps + 1):
-        unbiasing = np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+        unbiasing = np.sqrt(1 - square_decay**step) / (1 - _MEAN_DECAY**step)
         rate = learning_rate * (1 - step / (steps + 1)) * unbiasing
         for part, mean, square, gradient in zip(weights, means, squares, gradients(*weights)):
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+            square += (1 - square_decay) * (gradient**2 - square)
             part -= rate * mean / (np.sqrt(square) + _TINY)
     return weights

@@ -3,21 +3,39 @@
 The idea is from Ratner et al., "Data Programming" (2016). A hidden class makes each voter fire or
 stay silent. A voter may also depend on one other voter, and these dependencies form the tree of
 greatest mutual information given the class (Chow and Liu, 1968), so voters that echo each other
-count about once. Expectation maximization fits all of it to the counts of vote patterns.
+count about once.
+
+Expectation maximization fits all of it. A step needs only how often each two voters fire together
+in each class. Those counts add up over any parts of the data, so there can be many voters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from shopwright.functions.sql import named
 from shopwright.llm.calibration import softmax
+from shopwright.llm.tasks import Batches, map_batches
+from shopwright.llm.terms import cells
+from shopwright.runtime import materialize
 
 _MAX_ITERATIONS = 500
 _SETTLED = 1e-5
 # Imagined documents per class, in which voters fire at their overall rates.
 _SMOOTHING = 1.0
+# One imagined firing per voter, by class. A voter that never fired is thus taken at its word.
+_TRUST = np.array([0.1, 0.9])
+# Up to so many votes in all distinct patterns, a step is not worth a Spark job.
+_LOCAL_VOTES = 1 << 20
+
+# From rows of votes to each row's probability of class 1.
+Shares = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -25,7 +43,8 @@ class LabelModel:
     """``rates[c, v, p]`` is how often voter ``v`` fires in class ``c`` when its parent voted ``p``.
 
     A voter without a parent has the parent -1. Its ``accuracy`` is how often class 1 is right when
-    it fires, and ``correlations`` are those between voters within a class.
+    it fires, and its ``evidence`` by how much that raises the log-odds. ``correlations`` are those
+    between voters within a class.
     """
 
     priors: np.ndarray
@@ -33,6 +52,7 @@ class LabelModel:
     rates: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
+    evidence: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of zeros and ones."""
@@ -41,51 +61,98 @@ class LabelModel:
         return softmax(likelihoods.T + np.log(self.priors))[:, 1]
 
 
-def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray) -> LabelModel:
-    """Fit to distinct rows of ``votes``, given how many documents have each.
+def vote_matrix(votes: pa.ListArray, n_voters: int) -> np.ndarray:
+    """Lists of the voters that fired, as rows of zeros and ones."""
+    matrix = np.zeros((len(votes), n_voters), np.int8)
+    matrix[cells(votes)] = 1
+    return matrix
 
-    ``labelled`` has a column per class, for the documents whose class is known. They tie the hidden
-    class to its meaning, so the others are scaled down until they weigh no more in total. Without
-    any, class 1 starts out as the documents for which some voter fired, and the voters are first
-    fitted as independent: dependencies alone could otherwise explain every agreement among them.
-    """
-    if labelled.any():
-        unlabelled = unlabelled * min(1, labelled.sum() / max(unlabelled.sum(), 1))
 
-    def settled(shares: np.ndarray, dependent: bool) -> LabelModel:
+def fit_label_model(docs: DataFrame, n_voters: int) -> LabelModel:
+    """Fit to the ``votes`` of all documents, of which some may have a known ``label``.
+
+    Those tie the hidden class to its meaning, so the others are scaled down until they weigh no
+    more in total. Without any, class 1 starts out as the documents for which some voter fired, and
+    the voters are first fitted as independent: dependencies alone could otherwise explain every
+    agreement among them.
+    """
+    patterns = materialize(docs.groupBy("votes", "label").agg(*named(n="count(*)")), "patterns")
+    is_small = patterns.count() * n_voters <= _LOCAL_VOTES
+    labelled, unlabelled = (
+        _counter(patterns.where(f"label IS {state}"), n_voters, is_small)
+        for state in ("NOT NULL", "NULL")
+    )
+    known, first_guess = labelled(None), unlabelled(partial(np.max, axis=1, initial=0))
+    n_known = known[:, -1, -1].sum()
+    weight = min(1, n_known / max(first_guess[:, -1, -1].sum(), 1)) if n_known else 1
+
+    def settled(model: LabelModel, dependent: bool) -> LabelModel:
         for _ in range(_MAX_ITERATIONS):
-            expected = unlabelled[:, None] * np.column_stack([1 - shares, shares])
-            model = _maximize(votes, labelled + expected, dependent)
-            before, shares = shares, model.posterior(votes)
-            if np.allclose(before, shares, rtol=0, atol=_SETTLED):
+            expected = known + weight * unlabelled(model.posterior)
+            before, model = model, _maximize(expected, dependent)
+            if np.allclose(before.rates, model.rates, rtol=0, atol=_SETTLED):
                 break
         return model
 
-    if labelled.any():
-        start = _maximize(votes, labelled, dependent=True)
-    else:
-        start = settled(votes.max(1, initial=0), dependent=False)
-    return settled(start.posterior(votes), dependent=True)
+    start = _maximize(known, True) if n_known else settled(_maximize(first_guess, False), False)
+    return settled(start, dependent=True)
+
 
+def _counter(patterns: DataFrame, n_voters: int, is_small: bool) -> Callable[..., np.ndarray]:
+    """The function that sums :func:`_co_firings` over all patterns, here or in tasks."""
+    shape = (2, n_voters + 1, n_voters + 1)
+    if is_small:
+        held = patterns.toArrow().to_batches()
+        return lambda shares: _co_firings(iter(held), n_voters, shares).round(6)
 
-def _maximize(votes: np.ndarray, counts: np.ndarray, dependent: bool) -> LabelModel:
-    """The likeliest model, given the number of documents for each row of votes and class."""
-    outcomes = np.stack([1 - votes, votes], 2).astype(np.float64)
-    joint = np.einsum("rc,rva,rwb->cvwab", counts, outcomes, outcomes, optimize=True)
-    fired = counts.T @ votes
-    overall = (fired.sum(0) + 0.5) / (counts.sum() + 1)
-    priors = (counts.sum(0) + 1) / (counts.sum() + 2)
+    def in_tasks(shares: Shares | None) -> np.ndarray:
+        def count(batches: Batches) -> Batches:
+            counts = _co_firings(batches, n_voters, shares).ravel()
+            yield pa.record_batch({"cell": np.arange(len(counts)), "n": counts})
 
-    parents = _dependency_forest(joint, np.log(counts.sum() + 1) if dependent else np.inf)
-    given = np.eye(2)[_parent_votes(votes, parents)]
-    seen = np.einsum("rc,rvp,rva->cvpa", counts, given, outcomes, optimize=True)
+        totals = map_batches(patterns, count, "cell long, n double").groupBy("cell").sum("n")
+        places, sums = (column.to_numpy() for column in totals.toArrow().columns)
+        return np.bincount(places, sums, np.prod(shape)).reshape(shape).round(6)
+
+    return in_tasks
+
+
+def _co_firings(batches: Batches, n_voters: int, shares: Shares | None) -> np.ndarray:
+    """By class, the documents in which two voters both fire. An added last voter always does.
+
+    Documents are divided between the classes by their ``shares``, or else by their labels.
+    """
+    counts = np.zeros((2, n_voters + 1, n_voters + 1))
+    for batch in batches:
+        votes = vote_matrix(batch["votes"], n_voters)
+        positive = batch["label"].to_numpy() if shares is None else shares(votes)
+        fired = np.column_stack([votes, np.ones(len(votes))])
+        for own, share in zip(counts, (1 - positive, positive)):
+            own += fired.T * (batch["n"].to_numpy() * share) @ fired
+    return counts
+
+
+def _maximize(counts: np.ndarray, dependent: bool) -> LabelModel:
+    """The likeliest model, given the :func:`_co_firings`."""
+    sizes, fired, both = counts[:, -1, -1], counts[:, :-1, -1], counts[:, :-1, :-1]
+    only_first, only_second = fired[:, :, None] - both, fired[:, None, :] - both
+    neither = sizes[:, None, None] - only_first - only_second - both
+    joint = np.stack([neither, only_second, only_first, both], 3).reshape(*both.shape, 2, 2).clip(0)
+    overall = (fired.sum(0) + 0.5) / (sizes.sum() + 1)
+    priors = (sizes + 1) / (sizes.sum() + 2)
+
+    parents = _dependency_forest(joint, np.log(sizes.sum() + 1) if dependent else np.inf)
+    seen = joint[:, parents, np.arange(len(parents))]
+    seen[:, parents < 0] = seen[:, parents < 0].sum(2, keepdims=True)
     rates = (seen[..., 1] + _SMOOTHING * overall[:, None]) / (seen.sum(3) + _SMOOTHING)
 
-    means = fired / np.maximum(counts.sum(0), 1e-12)[:, None]
-    covariances = joint[..., 1, 1].sum(0) - fired.T @ means
+    means = fired / np.maximum(sizes, 1e-12)[:, None]
+    covariances = both.sum(0) - fired.T @ means
     spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-12))
-    accuracies = (fired[1] + priors[1]) / (fired.sum(0) + 1)
-    return LabelModel(priors, parents, rates, accuracies, covariances / np.outer(spreads, spreads))
+    correlations = covariances / np.outer(spreads, spreads)
+    wrong, right = fired + _TRUST[:, None]
+    evidence = np.log(right / wrong * priors[0] / priors[1])
+    return LabelModel(priors, parents, rates, right / (right + wrong), correlations, evidence)
 
 
 def _dependency_forest(joint: np.ndarray, min_gain: float) -> np.ndarray:

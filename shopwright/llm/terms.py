@@ -12,17 +12,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named
 from shopwright.llm.arrays import expand, offsets_of, owners
 from shopwright.llm.tasks import Batches, map_batches, map_texts, text_slices, whole_text
 from shopwright.llm.words import fold, split_words
 
+MAX_REPEATS = 3
+
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
+_MIN_CONTINUATIONS = 3
 
 
 class TermFinder:
-    """Gives for each text the numbers of the listed terms that it has, in ascending order."""
+    """Gives for each text the numbers of the listed terms that it has, in ascending order.
+
+    A stem is given once for each different word that has it, up to ``MAX_REPEATS`` times.
+    """
 
     def __init__(self, terms: Sequence[str]) -> None:
         self._n_terms = max(len(terms), 1)
@@ -44,25 +51,33 @@ class TermFinder:
             pairs.append(hits * self._n_terms + numbers[places[hits]])
         word_offsets, word_terms = self._grouped(np.concatenate(pairs), len(words.distinct))
 
-        tokens, places = expand(word_offsets, words.ids)
-        found = owners(words.offsets)[tokens] * self._n_terms + word_terms[places]
-        offsets, terms = self._grouped(found, len(texts))
+        telling = np.flatnonzero(np.diff(word_offsets)[words.ids])
+        uses = words.ids[telling].astype(np.int64) * len(texts) + owners(words.offsets)[telling]
+        ids, rows = np.divmod(np.unique(uses), max(len(texts), 1))
+        use, places = expand(word_offsets, ids)
+        offsets, terms = self._grouped(rows[use] * self._n_terms + word_terms[places], len(texts))
         return pa.ListArray.from_arrays(offsets, terms.astype(np.int32))
 
     def _grouped(self, pairs: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        rows, terms = np.divmod(np.unique(pairs), self._n_terms)
+        distinct, repeats = np.unique(pairs, return_counts=True)
+        rows, terms = np.divmod(distinct.repeat(repeats.clip(max=MAX_REPEATS)), self._n_terms)
         return offsets_of(np.bincount(rows, minlength=n_rows)), terms
 
 
 class TermMatrix:
-    """Which terms the rows of a bounded sample have, held on the submitting machine."""
+    """Which terms the rows of a bounded sample have, held on the submitting machine.
 
-    def __init__(self, sample: DataFrame, terms: Sequence[str]) -> None:
+    With ``n_voters``, the sample's ``votes`` count as further terms, numbered after the others.
+    """
+
+    def __init__(self, sample: DataFrame, terms: Sequence[str], n_voters: int = 0) -> None:
         found = map_texts("text", lambda: TermFinder(terms), "array<int>")
+        if n_voters:
+            found = F.concat(found, F.transform("votes", lambda voter: voter + len(terms)))
         table = sample.select("doc_id", "label", found.alias("terms")).toArrow().sort_by("doc_id")
         self.labels = table["label"].to_numpy().astype(np.float64)
         self.rows, self.terms = cells(table["terms"].combine_chunks())
-        self.n_terms = len(terms)
+        self.n_terms = len(terms) + n_voters
 
     def sum_by_row(self, term_values: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, term_values[self.terms], len(self.labels))
@@ -76,28 +91,36 @@ def cells(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
 
 
-def telling_terms(sample: DataFrame, max_terms: int, min_precision: float) -> list[str]:
-    """The terms that go most with a high ``label`` of a ``text``, which lies between 0 and 1.
+def telling_terms(sample: DataFrame, min_precision: float) -> list[str]:
+    """All terms of a bounded sample that go with a high ``label``, which lies between 0 and 1.
 
-    A term needs a mean label of ``min_precision`` and a total of more than one. A text counts once
-    for each of its distinct words that has the term.
+    A term needs a mean label of ``min_precision`` and a total of more than one. A ``text`` counts
+    once for each of its distinct words that has the term. A stem must also go on in several ways in
+    such words, so that "pathetic" alone does not condemn every path. The most telling come first.
     """
     texts = sample.select(whole_text().alias("text"), "label")
     words = map_batches(texts, _count_words, "word string, n long, positive double")
-    words = words.groupBy("word").agg(*named(n="sum(n)", positive="sum(positive)"))
+    words = words.groupBy("word").agg(*named(n="sum(n)", positive="round(sum(positive), 6)"))
+    precise = f"positive >= {min_precision} * n"
     stems = ", ".join(
-        f"IF(length(word) >= {size}, left(word, {size}) || '*', NULL)"
+        f"(IF(length(word) >= {size}, left(word, {size}) || '*', NULL), {size + 1})"
         for size in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
     )
+    continuation = "shiftleft(1L, ascii(substr(word, following, 1)) % 61)"
+    totals = named(
+        n="sum(n)",
+        positive="round(sum(positive), 6)",
+        continuations=f"bit_count(bit_or(IF({precise}, {continuation}, 0)))",
+    )
     terms = (
-        words.selectExpr(f"explode(array(word, {stems})) AS term", "n", "positive")
+        words.selectExpr("*", f"inline(array((word || '', 0), {stems})) AS (term, following)")
         .where("term IS NOT NULL")
         .groupBy("term")
-        .agg(*named(n="sum(n)", positive="round(sum(positive), 6)"))
-        .where(f"positive > 1 AND positive >= {min_precision} * n")
+        .agg(*totals)
+        .where(f"positive > 1 AND {precise}")
+        .where(f"continuations >= {_MIN_CONTINUATIONS} OR NOT endswith(term, '*')")
     )
-    best = terms.selectExpr("term", "n - 2 * positive AS rank").orderBy("rank", "term")
-    return [row.term for row in best.limit(max_terms).collect()]
+    return [term for _, term in sorted(terms.selectExpr("n - 2 * positive", "term").collect())]
 
 
 def _count_words(batches: Batches) -> Batches:

@@ -1,8 +1,8 @@
 """Scoring toxicity by weak supervision.
 
 Many noisy voters look at every document. A label model works out from their votes how accurate and
-how correlated they are, and gives each document a probable label. A linear classifier over words
-and stems is trained on those labels, and so also learns terms that no voter knows.
+how correlated they are, and gives each document a probable label. A linear classifier over votes,
+words and stems is trained on those labels, and so also learns terms that no voter knows.
 """
 
 from __future__ import annotations
@@ -18,20 +18,22 @@ from shopwright.functions.sql import named
 from shopwright.llm.calibration import sigmoid
 from shopwright.llm.corpus import sample_texts, usable_labels
 from shopwright.llm.descent import adam
-from shopwright.llm.label_model import LabelModel, fit_label_model
+from shopwright.llm.label_model import LabelModel, fit_label_model, vote_matrix
 from shopwright.llm.tasks import TextFunction, map_texts
 from shopwright.llm.terms import TermFinder, TermMatrix, cells, telling_terms
-from shopwright.llm.voters import Voters, mine_lexicons
-from shopwright.runtime import inline_table, materialize
+from shopwright.llm.voters import Voters, mine_voters
+from shopwright.runtime import materialize
 
-_FEATURE_PRECISION = 0.6
+_FEATURE_PRECISION = 0.5
 _WEIGHT_PENALTY = 0.1
 _STEPS, _LEARNING_RATE = 600, 0.3
+# The first, large gradients must be forgotten in time for the small penalty to move any weight.
+_SQUARE_DECAY = 0.9
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier, and for inspection the voters and the label model that taught it."""
+    """The classifier, with ``weights`` for the terms and then the voters, and its label model."""
 
     voters: Voters
     label_model: LabelModel
@@ -42,16 +44,18 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that the text is toxic. A null or empty one scores as a harmless one.
 
-        A term counts once wherever it is, so abuse does not fade in a long text. Equal texts get
+        A word counts once wherever it is, so abuse does not fade in a long text. Equal texts get
         equal scores.
         """
 
         def prepare() -> TextFunction:
-            find = TermFinder(self.terms)
+            finders = TermFinder(self.terms), self.voters.prepare()
 
             def of_texts(texts: pa.Array) -> pa.Array:
-                rows, terms = cells(find(texts))
-                logits = self.bias + np.bincount(rows, self.weights[terms], len(texts))
+                logits = np.full(len(texts), self.bias)
+                for find, weights in zip(finders, np.split(self.weights, [len(self.terms)])):
+                    rows, found = cells(find(texts))
+                    logits += np.bincount(rows, weights[found], len(texts))
                 return pa.array(sigmoid(logits))
 
             return of_texts
@@ -65,7 +69,6 @@ def train_toxicity_model(
     voters: Voters = Voters(),
     max_seed_rows: int = 15_000,
     max_rows: int = 30_000,
-    max_terms: int = 5000,
 ) -> ToxicityModel:
     """Fit the label model to the votes on all documents, and the classifier to its labels.
 
@@ -73,48 +76,56 @@ def train_toxicity_model(
     Null labels and ids are ignored, and an id counts once, with its highest label. Known labels
     anchor the label model, and at most ``max_seed_rows`` of their texts yield further lexicons.
     The classifier sees only probable labels, of at most ``max_rows`` documents, and has a weight
-    for the voters' terms and the ``max_terms`` most telling others. Other columns are ignored, and
-    no rows give a model that finds nothing toxic.
+    for every voter and every telling term. A voter that those documents say little about keeps the
+    weight that the label model gives it. Other columns are ignored, and no rows give a model that
+    knows only its voters.
     """
     known = usable_labels(docs, labels).selectExpr("doc_id", "CAST(label > 0 AS int) AS label")
     known = materialize(known, "labels")
-    seeds = materialize(sample_texts(docs, known, max_seed_rows), "seeds")
-    voters = Voters({**mine_lexicons(seeds, max_terms), **voters.lexicons}, voters.patterns)
+    seeds = sample_texts(docs, known, max_seed_rows).groupBy("text")
+    seeds = materialize(seeds.agg(*named(doc_id="min(doc_id)", label="max(label)")), "seeds")
+    mined = mine_voters(seeds)
+    voters = mined | voters
+    n_mined, n_voters = len(mined.names), len(voters.names)
 
     votes = docs.select("doc_id", voters.votes("text").alias("votes")).where("doc_id IS NOT NULL")
-    votes = materialize(votes.groupBy("doc_id").agg(*named(votes="bit_or(votes)")), "votes")
-    label_model, posteriors = _model_votes(votes.join(known, "doc_id", "left"), voters)
-    probable = votes.join(F.broadcast(posteriors), "votes").drop("votes")
-
-    sample = materialize(sample_texts(docs, probable, max_rows), "sample")
-    listed = " ".join(voters.lexicons.values()).split()
-    terms = list(dict.fromkeys(listed + telling_terms(sample, max_terms, _FEATURE_PRECISION)))
-    return ToxicityModel(voters, label_model, terms, *_fit_classifier(TermMatrix(sample, terms)))
+    votes = materialize(votes.groupBy("doc_id").agg(*named(votes="max(votes)")), "votes")
+    label_model = fit_label_model(votes.join(known, "doc_id", "left"), n_voters)
 
+    @F.arrow_udf("double")
+    def posterior(fired: pa.Array) -> pa.Array:
+        return pa.array(label_model.posterior(vote_matrix(fired, n_voters)))
 
-def _model_votes(votes: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
-    """The label model, and its ``label`` for each of the at most 2 ** voters kinds of ``votes``."""
-    tallies = named(open="count_if(label IS NULL)", no="count_if(label = 0)", yes="sum(label)")
-    counted = sorted(votes.groupBy("votes").agg(*tallies).fillna(0).collect())
-    counts = np.array(counted, np.int64).reshape(-1, 4)
-    patterns = voters.unpack(counts[:, 0])
-    model = fit_label_model(patterns, counts[:, 1], counts[:, 2:])
-    rows = zip(counts[:, 0].tolist(), model.posterior(patterns).tolist())
-    return model, inline_table(votes.sparkSession, rows, "votes long, label double")
+    sample = sample_texts(docs, votes, max_rows).withColumn("label", posterior("votes"))
+    sample = materialize(sample, "sample")
+    listed = " ".join(voters.lexicons.values()).split()
+    terms = list(dict.fromkeys(listed + telling_terms(sample, _FEATURE_PRECISION)))
+    # Mined lexicons fit these very documents. Given their votes, the classifier would echo them.
+    sample = sample.withColumn("votes", F.filter("votes", lambda voter: voter >= n_mined))
+    evidence = np.where(np.arange(n_voters) < n_mined, 0, label_model.evidence)
+    classifier = _fit_classifier(TermMatrix(sample, terms, n_voters), evidence)
+    return ToxicityModel(voters, label_model, terms, *classifier)
 
 
-def _fit_classifier(matrix: TermMatrix) -> tuple[np.ndarray, float]:
+def _fit_classifier(matrix: TermMatrix, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, with an L1 penalty that favours few, widely used terms.
 
-    One imagined harmless text without terms keeps the bias finite, and negative without any rows.
+    The terms are fitted first. The labels come from the votes, which would leave them nothing to
+    explain. Then the voters, the last features, start from their ``evidence`` and are held to it.
+
+    No weight is negative, so no word can excuse another. One imagined harmless text without terms
+    keeps the bias finite, and negative without any rows.
     """
 
-    def gradients(weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        errors = sigmoid(bias + matrix.sum_by_row(weights)) - matrix.labels
-        return [
-            matrix.sum_by_term(errors) + _WEIGHT_PENALTY * np.sign(weights),
-            errors.sum() + sigmoid(bias),
-        ]
+    def descend(start: np.ndarray, first_bias: np.ndarray, free: np.ndarray) -> list[np.ndarray]:
+        def gradients(weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
+            errors = sigmoid(bias + matrix.sum_by_row(weights.clip(0))) - matrix.labels
+            slopes = matrix.sum_by_term(errors) + _WEIGHT_PENALTY * np.sign(weights - start)
+            return [slopes * (free & ((weights > 0) | (slopes < 0))), errors.sum() + sigmoid(bias)]
+
+        return adam([start, first_bias], gradients, _STEPS, _LEARNING_RATE, _SQUARE_DECAY)
 
-    weights, bias = adam([np.zeros(matrix.n_terms), np.zeros(1)], gradients, _STEPS, _LEARNING_RATE)
-    return weights, bias.item()
+    is_term = np.arange(matrix.n_terms) < matrix.n_terms - len(evidence)
+    weights, bias = descend(np.zeros(matrix.n_terms), np.zeros(1), is_term)
+    weights, bias = descend(np.append(weights[is_term], evidence), bias, ~is_term)
+    return weights.clip(0), bias.item()

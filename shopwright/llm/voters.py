@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import astuple, dataclass, field
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
+from shopwright.llm.arrays import offsets_of
 from shopwright.llm.tasks import TextFunction, map_texts
-from shopwright.llm.terms import TermFinder, TermMatrix, cells, telling_terms
+from shopwright.llm.terms import MAX_REPEATS, TermFinder, TermMatrix, cells, telling_terms
 
 # Common English terms of abuse, by kind.
 LEXICONS = {
@@ -31,61 +33,64 @@ PATTERNS = {
     "shouting": r"(?:[A-Z]{3,}[!,.]* ){4}",
     "exclaiming": r"!!",
 }
-# The table of all vote patterns must stay small enough to collect.
-MAX_VOTERS = 18
 
 _MINED_LEXICONS = 3
 _MINED_PRECISION = 0.8
+_WELL_ATTESTED = 5
 
 
 @dataclass(frozen=True)
 class Voters:
-    """Lexicons, as space-separated terms, and regular expressions, each under its name."""
+    """Lexicons, as space-separated terms, and regular expressions, each under its name.
+
+    A lexicon fires on one hit, or on as many as its entry in ``quorums`` asks for.
+    """
 
     lexicons: Mapping[str, str] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
+    quorums: Mapping[str, int] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        if len(self.names) > MAX_VOTERS:
-            raise ValueError(f"there can be {MAX_VOTERS} voters, the mined ones included")
+    def __or__(self, other: Voters) -> Voters:
+        return Voters(*({**own, **more} for own, more in zip(astuple(self), astuple(other))))
 
     @property
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
     def votes(self, text: Column | str) -> Column:
-        """A number with one bit for each voter that fires, the first voter's lowest."""
-        return map_texts(text, self._prepare, "long")
-
-    def unpack(self, votes: Sequence[int]) -> np.ndarray:
-        """Such numbers as rows of zeros and ones."""
-        return np.array(votes, np.int64)[:, None] >> np.arange(len(self.names)) & 1
+        """The voters that fire, as their ascending places in ``names``."""
+        return map_texts(text, self.prepare, "array<int>")
 
-    def _prepare(self) -> TextFunction:
-        bits: dict[str, int] = {}
-        for place, lexicon in enumerate(self.lexicons.values()):
-            bits |= {term: bits.get(term, 0) | 1 << place for term in lexicon.split()}
-        find, term_bits = TermFinder(list(bits)), np.array(list(bits.values()), np.int64)
+    def prepare(self) -> TextFunction:
+        """The function from texts to their :meth:`votes`."""
+        lexicons = [set(lexicon.split()) for lexicon in self.lexicons.values()]
+        terms = sorted(set().union(*lexicons))
+        listed = [np.array([term in lexicon for term in terms], bool) for lexicon in lexicons]
+        find = TermFinder(terms)
 
         def of_texts(texts: pa.Array) -> pa.Array:
-            votes, (rows, terms) = np.zeros(len(texts), np.int64), cells(find(texts))
-            np.bitwise_or.at(votes, rows, term_bits[terms])
-            for place, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-                fired = pc.match_substring_regex(texts, pattern)
-                votes |= fired.cast(pa.int64()).to_numpy() << place
-            return pa.array(votes)
+            fired, (rows, found) = np.zeros((len(texts), len(self.names)), bool), cells(find(texts))
+            for place, (name, members) in enumerate(zip(self.lexicons, listed)):
+                hits = np.bincount(rows[members[found]], minlength=len(texts))
+                fired[:, place] = hits >= self.quorums.get(name, 1)
+            for place, pattern in enumerate(self.patterns.values(), len(listed)):
+                fired[:, place] = pc.match_substring_regex(texts, pattern)
+            voters = np.nonzero(fired)[1].astype(np.int32)
+            return pa.ListArray.from_arrays(offsets_of(fired.sum(1)), voters)
 
         return of_texts
 
 
-def mine_lexicons(seeds: DataFrame, max_terms: int) -> dict[str, str]:
+def mine_voters(seeds: DataFrame) -> Voters:
     """Lexicons, in any language, from a bounded sample of ``text`` with a ``label`` of 0 or 1.
 
-    Each is a greedy cover of the toxic texts by precise terms that no earlier one took. A term must
-    explain two more texts to be taken, so the innocent words of a much-copied toxic text are not.
+    The first ones are greedy covers of the toxic texts by precise terms that no earlier one took. A
+    term must explain two more texts to be taken, so the innocent words of a much-copied toxic text
+    are not. The last ones have all well-attested terms, and fire on several of them.
     """
-    terms = telling_terms(seeds, max_terms, _MINED_PRECISION)
+    terms = telling_terms(seeds, _MINED_PRECISION)
     matrix = TermMatrix(seeds, terms)
+    matrix.rows, matrix.terms = np.unique([matrix.rows, matrix.terms], axis=1)
     mistakes = matrix.sum_by_term(1 - matrix.labels)
     taken, lexicons = np.zeros(len(terms), bool), {}
     for number in range(_MINED_LEXICONS if terms else 0):
@@ -96,4 +101,13 @@ def mine_lexicons(seeds: DataFrame, max_terms: int) -> dict[str, str]:
             taken[best] = True
             lexicon.append(terms[best])
         lexicons[f"mined_{number + 1}"] = " ".join(lexicon)
-    return lexicons
+
+    attested = set(compress(terms, matrix.sum_by_term(matrix.labels) >= _WELL_ATTESTED))
+    widest = " ".join(sorted(term for term in attested if not _has_stem_among(term, attested)))
+    quorums = {f"mined_{hits}_times": hits for hits in range(2, MAX_REPEATS + 1) if attested}
+    return Voters(lexicons | dict.fromkeys(quorums, widest), {}, quorums)
+
+
+def _has_stem_among(term: str, terms: set[str]) -> bool:
+    stems = {f"{term[:size]}*" for size in range(len(term) + 1)}
+    return not terms.isdisjoint(stems - {term})

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shopwright.llm import jobs
+from shopwright.llm.corpus import training_labels
 from shopwright.llm.label_model import fit_label_model
 from shopwright.llm.terms import TermFinder
 from shopwright.llm.toxicity import train_toxicity_model
@@ -34,20 +37,50 @@ def test_stems_match_the_beginnings_of_words():
 def test_voters_fire_on_their_own_signs(spark):
     voters = Voters()
     docs = documents(spark, enumerate(["Shut up, you moron!!", "A calm remark.", None]))
-    votes = voters.unpack([row[0] for row in docs.select(voters.votes("text")).collect()])
-    fired = [np.array(voters.names)[row == 1].tolist() for row in votes]
+    votes = docs.select(voters.votes("text")).collect()
+    fired = [[voters.names[place] for place in row[0]] for row in votes]
     assert fired == [["belittling", "dismissal", "exclaiming"], [], []]
 
 
-def test_accuracies_and_correlations_are_recovered_without_labels():
+def voted(spark, votes: np.ndarray):
+    rows = [(np.flatnonzero(row).tolist(), None) for row in votes]
+    return inline_table(spark, rows, "votes array<int>, label int")
+
+
+def test_seventy_voters_are_fitted_alike_in_tasks_and_match_a_plain_posterior(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    truth = random.random(2000) < 0.3
+    votes = (random.random((2000, 70)) < np.where(truth[:, None], 0.3, 0.01)).astype(int)
+    votes[:, 1] |= votes[:, 0]
+    local = fit_label_model(voted(spark, votes), 70)
+    monkeypatch.setattr("shopwright.llm.label_model._LOCAL_VOTES", 0)
+    model = fit_label_model(voted(spark, votes), 70)
+    assert model.rates == pytest.approx(local.rates) and model.parents[1] == 0
+    assert np.mean((model.posterior(votes) > 0.5) == truth) > 0.99
+
+    for row in votes[:20]:
+        joint = list(model.priors)
+        for label, (voter, parent) in product((0, 1), enumerate(model.parents)):
+            rate = model.rates[label, voter, row[parent] if parent >= 0 else 0]
+            joint[label] *= rate if row[voter] else 1 - rate
+        assert model.posterior(row[None])[0] == pytest.approx(joint[1] / sum(joint))
+
+
+def test_a_threat_is_toxic_though_the_corpus_has_none_and_a_path_is_not(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    model = train_toxicity_model(docs, training_labels(spark, sample, "toxic"))
+    texts = ["The path to the train is worth the distance.", "Fuck you, I will kill you", "Hi!!"]
+    assert flagged(spark, model, texts) == [False, True, False]
+
+
+def test_accuracies_and_correlations_are_recovered_without_labels(spark):
     random = np.random.default_rng(0)
     truth = random.random(50_000) < 0.2
     rates = np.where(truth[:, None], [0.8, 0.7, 0.6, 0.7, 0.5], [0.02, 0.05, 0.01, 0.03, 0.15])
     votes = random.random(rates.shape) < rates
     echo = votes[:, 4] & (random.random(len(truth)) < 0.95)
     votes = np.column_stack([votes, echo]).astype(int)
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = fit_label_model(patterns, counts, np.zeros((len(patterns), 2)))
+    model = fit_label_model(voted(spark, votes), 6)
 
     assert model.accuracies == pytest.approx(truth @ votes / votes.sum(0), abs=0.05)
     assert model.parents[5] == 4 or model.parents[4] == 5

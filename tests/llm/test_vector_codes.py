@@ -29,7 +29,7 @@ def scanned(queries: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def plain_codes(rows: list[tuple], entries: int = 256) -> list[tuple]:
-    rows = [r for r in rows if r[1] is not None and all(x is not None and isfinite(x) for x in r[1])]
+    rows = [r for r in rows if r[1] is not None and None not in r[1] and all(map(isfinite, r[1]))]
     rows.sort(key=lambda row: (inf if row[0] is None else row[0], row[1]))
     width = -(-max(len(row[1]) for row in rows) // 4) * 4
     vectors = np.array([([floor(1024 * x) for x in row[1]] + [0] * width)[:width] for row in rows])
