@@ -5,7 +5,7 @@ They let some other rows through, so they never replace the join.
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,27 +13,32 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import named, quote
 from shopwright.operators.skew import is_small, lookup
 
-_MAX_BLOCKS = 4096
-_MAX_RANGES = 128
+_MAX_BLOCKS = 16_384
+_MAX_RANGES = 2048
+# More ranges in one condition would outgrow a generated Java method.
+_RANGES_PER_CONDITION = 128
+_NARROWEST_GAP = 32
 _BLOOM_WORDS = 1 << 21
 
 
-def covering_ranges(keys: DataFrame, column: str) -> str:
-    """A condition on an integer column that holds for all its values in ``keys``.
+def covering_ranges(keys: DataFrame, column: str) -> list[str]:
+    """Conditions on an integer column, of which exactly one holds for each value in ``keys``.
 
-    It lists a bounded number of ranges, cut at the widest gaps, for Parquet to skip pages by.
+    They list a bounded number of ranges, cut at the widest gaps, for Parquet to skip pages by.
     """
     name = quote(column)
     extremes = named(low=f"min({name})", high=f"max({name})")
-    for shift in range(8, 64, 8):
+    for shift in range(0, 64, 8):
         blocks = keys.groupBy(F.shiftright(F.col(name).cast("long"), shift)).agg(*extremes)
         if len(found := blocks.limit(_MAX_BLOCKS + 1).collect()) <= _MAX_BLOCKS:
             break
     spans = sorted((block.low, block.high) for block in found if block.low is not None)
-    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    gaps = {at: spans[at][0] - spans[at - 1][1] for at in range(1, len(spans))}
+    by_gap = sorted((at for at in gaps if gaps[at] >= _NARROWEST_GAP), key=gaps.get, reverse=True)
     cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(spans)})
     tests = [f"{name} BETWEEN {spans[a][0]}L AND {spans[b - 1][1]}L" for a, b in pairwise(cuts)]
-    return " OR ".join([*tests, f"{name} IS NULL" if len(spans) < len(found) else "false"])
+    tests += [f"{name} IS NULL"] * (len(spans) < len(found))
+    return [" OR ".join(some) for some in batched(tests, _RANGES_PER_CONDITION)] or ["false"]
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shopwright.runtime import inline_table
 from shopwright.sources.folder import Folder
 
 # Parquet skips by page, so small pages make looking up a few keys cheap.
-_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 100}
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,12 @@ class UpsertTable:
         step = self.last_step() if step is None else step
         if step < 0:
             return self._empty()
-        nearby = "true" if keys is None else covering_ranges(keys, self.key[0])
+        nearby = [] if keys is None else covering_ranges(keys, self.key[0])
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else self._matching(rows.where(nearby), keys, "semi")
+            if keys is None:
+                return rows
+            return self._matching(union_all(map(rows.where, nearby)), keys, "semi")
 
         base = wanted(self.folder.read(_changes(0), self.schema))
         if step == 0:

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
+from shopwright.operators.frames import union_all
 from shopwright.operators.pruning import covering_ranges, possibly_among
+from shopwright.runtime import inline_table
+from shopwright.sources.folder import Folder
+from shopwright.sources.upsert_table import UpsertTable
+from tests.support import bag, rows_read
 
 
 @pytest.mark.parametrize(
@@ -18,9 +25,18 @@ from shopwright.operators.pruning import covering_ranges, possibly_among
 )
 def test_ranges_cover_all_keys_and_leave_out_the_gaps(spark, value, count, most):
     keys = spark.range(count).selectExpr(f"{value} AS id")
-    condition = covering_ranges(keys, "id")
-    assert keys.where(condition).count() == count
-    assert spark.range(100_000).where(condition).count() <= most
+    conditions = covering_ranges(keys, "id")
+    assert union_all(map(keys.where, conditions)).count() == count
+    assert union_all(map(spark.range(100_000).where, conditions)).count() <= most
+
+
+def test_a_thousand_scattered_keys_read_under_a_tenth_of_a_large_state(spark, target):
+    state = UpsertTable(Folder(spark, str(target)), "id long, rating long", ("id",))
+    state.upsert(0, spark.range(1_500_000).selectExpr("id", "id % 5 AS rating"))
+    keys = Random(0).sample(range(1_500_000), 1000)
+    found = state.read(0, inline_table(spark, zip(keys), "id long"))
+    assert rows_read(spark, found.collect) < 150_000
+    assert bag(found) == bag((key, key % 5) for key in keys)
 
 
 def test_a_bloom_filter_keeps_all_keys_and_few_others(spark):
