@@ -34,7 +34,7 @@ MAX_COLUMNS = 63
 
 _KEYS = """table_name string, column_names string, width int, counted_rows bigint,
            primary_candidate boolean"""
-_PROBED_GROUPS = 50_000
+_PROBED_GROUPS = 10_000
 _TRIALS_PER_PASS = 256
 # How many different agree sets each candidate reports. Fewer would only mean more passes.
 _WITNESSES = 64

@@ -35,9 +35,8 @@ def overlaps(tables: Tables, pairs: Collection[Pair]) -> dict[Pair, Overlap]:
     if not pairs:
         return {}
     sets, meetings = meet(tables, pairs)
-    found = meetings.selectExpr(
-        "own", "explode(filter(holders, h -> array_contains(partners, h.set_id))) AS other"
-    )
+    found = meetings.selectExpr("own", "partners", "explode(holders) AS other")
+    found = found.where("array_contains(partners, other.set_id)")
     sums = named(values="count(*)", rows="sum(own.rows)", paired="sum(least(own.rows, other.rows))")
     measured = found.groupBy(*named(own_id="own.set_id", other_id="other.set_id")).agg(*sums)
     return dict.fromkeys(pairs, Overlap()) | {

@@ -16,6 +16,8 @@ from shopwright.operators.frames import union_all
 from shopwright.operators.pruning import possibly_among
 from shopwright.runtime import materialize, run_together, shuffle_partitions
 
+_OPENING_CHARS = 10
+
 
 def nearest_texts(sought: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
     """Each sought ``field`` and ``text`` with every known ``nearest`` text and their ``distance``.
@@ -43,10 +45,19 @@ def _distinct(texts: DataFrame) -> DataFrame:
 
 
 def _pairs_at(sought: DataFrame, known: DataFrame, distance: int) -> DataFrame:
-    """The known side is the large one, so its variants must pass a filter before any shuffle."""
-    wanted = _variants(_of_similar_length(sought, known, distance), distance)
-    offered = _variants(_of_similar_length(known, sought, distance), distance)
-    offered = possibly_among(offered, wanted.select("variant")).withColumnRenamed("text", "nearest")
+    """The known side is the large one, so its variants must pass a filter before any shuffle.
+
+    The openings of two close texts also share a variant. They have far fewer, so they go first.
+    """
+    sought, known = _within_reach(sought, known, distance), _within_reach(known, sought, distance)
+
+    def filtered(texts: DataFrame, part: str) -> DataFrame:
+        keys = _variants(sought, part, distance).select("field", "variant")
+        return possibly_among(_variants(texts, part, distance), keys)
+
+    likely = filtered(known, f"left(text, {_OPENING_CHARS})").select("field", "text").distinct()
+    wanted = _variants(sought, "text", distance)
+    offered = filtered(likely, "text").withColumnRenamed("text", "nearest")
     return (
         wanted.join(offered.hint("merge"), ["field", "variant"])
         .where(f"levenshtein(text, nearest) = {distance}")
@@ -55,21 +66,21 @@ def _pairs_at(sought: DataFrame, known: DataFrame, distance: int) -> DataFrame:
     )
 
 
-def _of_similar_length(texts: DataFrame, others: DataFrame, distance: int) -> DataFrame:
+def _within_reach(texts: DataFrame, others: DataFrame, distance: int) -> DataFrame:
     extremes = named(shortest="min(char_length(text))", longest="max(char_length(text))")
     bounded = texts.join(F.broadcast(others.groupBy("field").agg(*extremes)), "field")
     in_reach = f"char_length(text) BETWEEN shortest - {distance} AND longest + {distance}"
     return bounded.where(in_reach).select("field", "text")
 
 
-def _variants(texts: DataFrame, deletions: int) -> DataFrame:
-    """The hash of everything that a text becomes when up to so many characters are deleted.
+def _variants(texts: DataFrame, part: str, deletions: int) -> DataFrame:
+    """The hash of all that a part of a text becomes when up to so many characters are deleted.
 
     Deletions go from left to right, and a place past the end deletes nothing. Of equal neighbours
     only the first is deleted, so padding doesn't multiply the variants.
     """
     rows = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
-    rows = rows.selectExpr("field", "text", "'' AS head", "text AS tail")
+    rows = rows.selectExpr("field", "text", "'' AS head", f"{part} AS tail")
     shortened = named(head="head || left(tail, kept)", tail="substr(tail, kept + 2)")
     for _ in range(deletions):
         rows = (

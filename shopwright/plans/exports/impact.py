@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from shopwright.functions.sql import named
 from shopwright.operators.frames import union_all
 from shopwright.operators.pruning import rows_with
 from shopwright.runtime import materialize
@@ -54,8 +55,10 @@ def with_rivals(table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def unless_empty(rows: DataFrame, purpose: str) -> DataFrame | None:
-    stored = materialize(rows, purpose)
-    return None if stored.isEmpty() else stored
+    """The rows as written to scratch space, or None if there turn out to be none."""
+    counter = Observation()
+    stored = materialize(rows.observe(counter, *named(rows="count(*)")), purpose)
+    return stored if counter.get["rows"] else None
 
 
 def _rivals(table: Table, rows: DataFrame, of: DataFrame) -> Iterator[DataFrame]:

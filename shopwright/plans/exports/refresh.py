@@ -14,6 +14,7 @@ import os
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -132,7 +133,8 @@ class _State:
             for outcome in outcomes_of(table)
             if outcome != WRITTEN
         ]
-        run_each(spark, quarantines, lambda name: out.write(name, self._holder(name).read(name)))
+        stale = [name for name in quarantines if name in self._written_by or not out.has(name)]
+        run_each(spark, stale, lambda name: out.write(name, self._holder(name).read(name)))
 
     def _query(self, name: str) -> str:
         first, changes = (
@@ -172,6 +174,7 @@ class _Refresh:
             name: later[name].select(*rows.columns) if name in later else rows
             for name, rows in self._before.items()
         }
+        self._surviving_ids = cache(self._packed_ids)
         self.reports: list[DataFrame] = []
 
     def apply(self, table: Table, parents: Mapping[str, Change]) -> Change:
@@ -208,7 +211,7 @@ class _Refresh:
 
         return run_each(spark, outcomes, store)[WRITTEN]
 
-    def _surviving_ids(self, parent: str) -> DataFrame:
+    def _packed_ids(self, parent: str) -> DataFrame:
         return materialize(packed_ids(self._state.migrated(table_name(parent)), "id"), "parent-ids")
 
     def _update(self, table: Table, keys: DataFrame, wanted: DataFrame) -> DataFrame | None:

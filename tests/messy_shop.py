@@ -119,7 +119,7 @@ class _MessyShop:
 
     def _address(self, address: int) -> dict:
         ordinary = address == self.addresses[0]
-        return {
+        row = {
             "id_endereco": address,
             "cliente_id": self.customers[0] if ordinary else self._one_of(self.customers),
             "cidade": self._any(["Lima", "lima", "Lima "]),
@@ -127,6 +127,7 @@ class _MessyShop:
             "cep": self._any(["00001-000", "00001000", "00002-000"]),
             "principal": self._any([True, True, False, None]),
         }
+        return row | {"complemento": "casa" if row["principal"] and address % 25 else None}
 
     def _category_tree(self) -> list[dict]:
         ids = self.categories
