@@ -36,9 +36,9 @@ _BAG = "struct<buckets: array<int>, shares: array<float>>"
 _PREDICTION = "struct<lang_pred: string, score: double, accepted: boolean, novelty: double>"
 # The share of a language's subwords, from the commonest down, that counts as usual.
 _USUAL_SHARE = 0.99
-# The share of the reserved rows that may fall outside a bound before its margin is added.
+# The share of the reserved rows that may exceed the novelty bound before its margin is added.
 _OUTLIERS = 0.01
-_PROBABILITY_LIMITS = 0.5, 0.8
+_PROBABILITY_BOUNDS = 0.5, 0.6, 0.7, 0.8
 _NOVELTY_MARGIN = 0.1
 
 Bag = tuple[np.ndarray, np.ndarray]
@@ -139,8 +139,8 @@ def train_language_model(
     unseen = [examples[row][1] @ logits[examples[row][0]] for row in np.flatnonzero(reserved)]
     temperature = fit_temperature(np.array(unseen), classes[reserved])
     fixed_point = np.rint(logits / _LOGIT_UNIT).astype(np.int32)
-    scores = [softmax(row / temperature).max() for row in unseen] or [0]
-    min_probability = float(np.clip(np.quantile(scores, _OUTLIERS), *_PROBABILITY_LIMITS))
+    probabilities = [softmax(row / temperature) for row in unseen]
+    min_probability = _fit_min_probability(probabilities, classes[reserved])
 
     unusual, max_novelty = np.ones(logits.shape, bool), np.ones(len(languages))
     for language in range(len(languages)):
@@ -151,6 +151,16 @@ def train_language_model(
     return LanguageModel(list(languages), fixed_point, temperature, *rejection)
 
 
+def _fit_min_probability(probabilities: list[np.ndarray], classes: np.ndarray) -> float:
+    """The bound that accepts the most right predictions, less the wrong ones that it accepts."""
+    outcomes = [(row.max(), row.argmax() == true) for row, true in zip(probabilities, classes)]
+
+    def gain(bound: float) -> int:
+        return sum(1 if right else -1 for score, right in outcomes if score > bound)
+
+    return max(_PROBABILITY_BOUNDS, key=gain)
+
+
 def _fit_novelty(training: list[Bag], reserved: list[Bag]) -> tuple[np.ndarray, float]:
     """A language's unusual subwords, and a share of them that its own texts stay below."""
     mass = np.zeros(_NO_SUBWORD)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwright.llm import jobs
-from shopwright.llm.language import train_language_model
+from shopwright.llm.language import _fit_min_probability, train_language_model
 from shopwright.runtime import inline_table
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
 
@@ -74,6 +74,12 @@ def test_scores_and_novelty_match_a_plain_average_over_subwords(spark, model):
         assert prediction.novelty == pytest.approx(model.unusual[buckets, odds.argmax()].mean())
 
 
+def test_the_probability_bound_rises_only_where_predictions_are_mostly_wrong():
+    probabilities = [np.array([score, 1 - score]) for score in (0.55, 0.65, 0.65, 0.75, 0.95)]
+    assert _fit_min_probability(probabilities, np.array([0, 0, 0, 0, 0])) == 0.5
+    assert _fit_min_probability(probabilities, np.array([0, 1, 1, 0, 0])) == 0.7
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, model):
     undecided = replace(model, logits=np.zeros_like(model.logits))
     assert predictions(spark, undecided, [prose(1, 9, "cc")]) == [("aa", 1 / 3, False)]
