@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import literal, named, quote
 from shopwright.operators.clustering import clustered
 from shopwright.operators.frames import union_all
-from shopwright.operators.ordering import row_numbers
+from shopwright.operators.ordering import row_numbers, running_total
+from shopwright.operators.skew import lookup
 from shopwright.operators.stacking import ColumnSet, Tables, set_names, stack
-from shopwright.runtime import cached, inline_table, run_each, shuffle_partitions
+from shopwright.runtime import cached, inline_table, materialize, run_each, shuffle_partitions
 from shopwright.sources.folder import Folder, Location, output_folder
 from shopwright.sources.shop import Source, open_undocumented
 
@@ -35,6 +37,13 @@ _FEWEST_FILES = 12
 _FEWEST_ROWS_PER_FILE = 250
 
 
+class Between(NamedTuple):
+    """The values from ``low`` to ``high``, both included. An end that is None is open."""
+
+    low: object = None
+    high: object = None
+
+
 def write_indexed_tables(
     spark: SparkSession,
     source: Source,
@@ -46,7 +55,8 @@ def write_indexed_tables(
 
     ``paths`` are ``table.column``, and a timestamp is looked up by its day. Rows are ordered along
     a curve through all of a table's columns, and integer ones also get Bloom filters. The range of
-    each column in each file is kept under ``file_ranges``, for :func:`look_up`.
+    each column in each file is kept under ``file_ranges``, for :func:`look_up`, :func:`search` and
+    :func:`look_up_all`.
 
     The result describes each path as written. ``read_share`` is the share of the rows in files
     whose range holds a value, averaged over the distinct values. Within those files, Parquet's own
@@ -81,13 +91,73 @@ def look_up(
 
     Only the files whose range holds the value are opened.
     """
-    folder, wanted = Folder(spark, os.fspath(location)), literal(value)
-    in_range = f"{wanted} BETWEEN low.{quote(column)} AND high.{quote(column)}"
-    files = folder.read(_ranges_of(table)).where(in_range).select("file").collect()
-    if not files:
-        return inline_table(spark, [], folder.read(table).schema)
-    rows = spark.read.parquet(*((folder.table(table) / name).path for (name,) in files))
-    return rows.where(f"{_looked_up(rows, column)} = {wanted}")
+    return search(spark, location, table, {column: value})
+
+
+def search(
+    spark: SparkSession, location: Location, table: str, conditions: Mapping[str, object]
+) -> DataFrame:
+    """The rows of an indexed table that meet a condition on each of some columns.
+
+    A condition is a value, a :class:`Between`, or a list of these of which one must hold. A
+    timestamp goes by its day, and null meets nothing. A file covers a small box in all indexed
+    columns at once, so each further condition on one leaves fewer files to open. Conditions on
+    other columns only filter the rows.
+    """
+    folder = Folder(spark, os.fspath(location))
+    files = folder.read(_ranges_of(table))
+    for column in conditions.keys() & set(files.select("low.*").columns):
+        ends = f"low.{quote(column)}", f"high.{quote(column)}"
+        files = files.where(_may_meet(conditions[column], *ends))
+    rows = _open_files(folder, table, files)
+    for column, condition in conditions.items():
+        value = _looked_up(rows, column)
+        rows = rows.where(_may_meet(condition, value, value))
+    return rows
+
+
+def look_up_all(
+    spark: SparkSession, location: Location, table: str, column: str, values: DataFrame
+) -> DataFrame:
+    """The rows of an indexed table that have in one column any value of a one-column frame.
+
+    This is the join that a database answers from an index, such as the lines of some orders. The
+    values may be many and never reach the driver. They are sorted together with the ends of the
+    files' ranges and counted off, and a file is opened if the count rises between its two ends.
+    """
+    folder = Folder(spark, os.fspath(location))
+    wanted = materialize(values.toDF("_value").where("_value IS NOT NULL").distinct(), "wanted")
+    ends = (f"{side}, {end}.{quote(column)}" for side, end in ((-1, "low"), (1, "high")))
+    marks = folder.read(_ranges_of(table)).selectExpr(
+        "file", f"stack(2, {', '.join(ends)}) AS (side, _value)"
+    )
+    points = union_all([marks.where("_value IS NOT NULL"), wanted.selectExpr("*", "0 AS side")])
+    counted = running_total(points, "int(side = 0)", F.struct("_value", "side"), "passed")
+    files = counted.where("side != 0").groupBy("file").agg(*named(inside="sum(side * passed)"))
+    rows = _open_files(folder, table, files.where("inside > 0"))
+    keyed = rows.select("*", *named(_value=_looked_up(rows, column), _row="xxhash64(*)"))
+    return lookup(keyed, wanted, "_value", "semi", spread_by="_row").drop("_value", "_row")
+
+
+def _may_meet(condition: object, low: str, high: str) -> str:
+    """Whether some value from ``low`` to ``high`` meets the condition."""
+    match condition:
+        case Between(start, end):
+            reaches = "IS NOT NULL" if start is None else f">= {literal(start)}"
+            begins = "IS NOT NULL" if end is None else f"<= {literal(end)}"
+            return f"{high} {reaches} AND {low} {begins}"
+        case list():
+            return " OR ".join(f"({_may_meet(each, low, high)})" for each in condition) or "false"
+    # Only an equality is tested against Bloom filters.
+    wanted = literal(condition)
+    return f"{low} = {wanted}" if low == high else f"{wanted} BETWEEN {low} AND {high}"
+
+
+def _open_files(folder: Folder, table: str, files: DataFrame) -> DataFrame:
+    paths = [(folder.table(table) / name).path for (name,) in files.select("file").collect()]
+    if not paths:
+        return inline_table(folder.spark, [], folder.read(table).schema)
+    return folder.spark.read.parquet(*paths)
 
 
 def _write_table(

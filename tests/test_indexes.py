@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from datetime import date
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,8 +13,9 @@ import pytest
 from shopwright.operators.clustering import clustered, with_curve_place
 from shopwright.operators.ranks import with_rank
 from shopwright.plans import storage
-from shopwright.plans.storage.indexes import ACCESS_PATHS, look_up
-from tests.support import bag, duckdb_over, rows_of, rows_read, stored
+from shopwright.plans.storage.indexes import ACCESS_PATHS, Between, look_up, look_up_all, search
+from shopwright.runtime import inline_table
+from tests.support import as_if_large, bag, duckdb_over, rows_of, rows_read, stored
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,45 @@ def test_a_value_outside_all_ranges_opens_no_file(spark, indexed):
     assert found.isEmpty() and not found.inputFiles() and "sku" in found.columns
 
 
+def test_every_further_condition_opens_fewer_files(spark, indexed):
+    source, folder, _ = indexed
+    steps = [
+        ("dt_pedido", Between(date(2025, 1, 1), date(2025, 3, 31))),
+        ("status_id", [1, Between(low=6)]),
+        ("cliente_id", Between(high=3000)),
+        ("valor_frete", Between(10, 20)),
+    ]
+    found = [search(spark, folder, "pedido", dict(steps[:count])) for count in range(5)]
+    files = [len(rows.inputFiles()) for rows in found]
+    assert files[0] > files[1] > files[2] > files[3] == files[4] and files[3] < files[0] / 8
+    expected = duckdb_over(source).sql(
+        """FROM pedido WHERE dt_pedido >= '2025-01-01' AND dt_pedido < '2025-04-01'
+           AND (status_id = 1 OR status_id >= 6) AND cliente_id <= 3000
+           AND valor_frete BETWEEN 10 AND 20"""
+    )
+    assert bag(found[-1]) == bag(expected.fetchall()) != bag([])
+
+
+@pytest.mark.parametrize("condition", [None, [], Between(5, 4)])
+def test_null_and_empty_conditions_meet_nothing(spark, indexed, condition):
+    assert search(spark, indexed[1], "produto", {"categoria_id": condition}).isEmpty()
+
+
+def test_a_frame_of_values_opens_exactly_the_files_whose_range_holds_one(spark, indexed):
+    source, folder, _ = indexed
+    ends = "file", "low.pedido_id", "high.pedido_id"
+    ranges = sorted(rows_of(stored(spark, folder, "file_ranges/item_pedido"), *ends))
+    orders = [ranges[3][1], ranges[5][2], ranges[5][2], -7]
+    wanted = inline_table(spark, [(order,) for order in (*orders, None)], "id bigint")
+    with as_if_large(spark):
+        found = look_up_all(spark, folder, "item_pedido", "pedido_id", wanted)
+        expected = duckdb_over(source).sql(f"FROM item_pedido WHERE pedido_id IN {tuple(orders)}")
+        assert bag(found) == bag(expected.fetchall()) != bag([])
+    opened = {Path(path).name for path in found.inputFiles() if "item_pedido" in path}
+    assert opened == {name for name, low, high in ranges if any(low <= n <= high for n in orders)}
+    assert len(opened) < len(ranges)
+
+
 def test_scattered_ids_get_bloom_filters(indexed):
     chunks = duckdb.sql(f"FROM parquet_metadata('{indexed[1]}/pedido.parquet/*.parquet')")
     assert chunks.filter("path_in_schema = 'cliente_id' AND bloom_filter_length > 0").fetchall()
