@@ -7,7 +7,7 @@ Dependencies" (1976), with a table for a key added where no other holds one.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence, Set
+from collections.abc import Iterable, Mapping, Sequence, Set
 from itertools import permutations
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import named, quote
 from shopwright.operators.lattice import Columns, Determination, Structure
 from shopwright.operators.skew import lookup
+from shopwright.schema.spec import Column, KeyReference, Model, Table
 
 ALLOWED, PARTIAL, TRANSITIVE = "allowed", "partial", "transitive"
 
@@ -101,6 +102,30 @@ def synthesize(structure: Structure) -> list[Part]:
     ]
 
 
+def split_model(parts: Mapping[str, Part], types: Mapping[str, str]) -> Model:
+    """A split as a model, in which a table refers to each other one whose key it holds.
+
+    Keys become unique rules rather than primary keys, since they may hold nulls. A table of
+    constants has the empty key, which no rule can state.
+    """
+
+    def table(name: str, part: Part) -> Table:
+        held = {
+            other: [key for key in keys if key and set(key) <= set(part.columns)]
+            for other, (_, keys) in parts.items()
+            if other != name
+        }
+        narrowest = {other: min(keys, key=len) for other, keys in held.items() if keys}
+        return Table(
+            name,
+            tuple(Column(column, types[column]) for column in part.columns),
+            unique=tuple(filter(None, part.keys)),
+            references=tuple(KeyReference(key, other, key) for other, key in narrowest.items()),
+        )
+
+    return Model(table(name, part) for name, part in parts.items())
+
+
 def rejoin(parts: Sequence[DataFrame], structure: Structure) -> DataFrame:
     """The natural join of a split's tables, in which null matches null.
 

@@ -7,7 +7,7 @@ and n-ary Inclusion Dependency Discovery in Relational Databases" (2009).
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import combinations, product
@@ -16,9 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.functions.sql import all_set, labels_where, quote
 from shopwright.operators.overlaps import Pair, meet, overlaps
+from shopwright.operators.skew import lookup
 from shopwright.operators.stacking import ColumnSet, Tables, session_of
-from shopwright.runtime import inline_table
+from shopwright.runtime import inline_table, materialize
+from shopwright.schema.spec import KeyReference, Model
 
 REFERENCE = "child_table string, child_columns string, parent_table string, parent_columns string"
 
@@ -46,6 +49,12 @@ class Reference:
         own, referred = self.sets
         return self.child, own.name, self.parent, referred.name
 
+    @property
+    def rule(self) -> KeyReference:
+        """The reference as the child's table declares it."""
+        own, referred = zip(*self.links)
+        return KeyReference(own, self.parent, referred)
+
 
 class Inclusion(NamedTuple):
     """A measured reference, and whether its parent's columns are unique together."""
@@ -56,21 +65,35 @@ class Inclusion(NamedTuple):
     to_key: bool
 
 
+def declared_references(model: Model) -> list[Reference]:
+    """The model's references, each once."""
+    return [
+        Reference(table.name, key.parent, tuple(zip(key.columns, key.parent_columns)))
+        for table in model.values()
+        for key in dict.fromkeys(table.references)
+    ]
+
+
 def find_inclusions(
-    tables: Tables, parents: Collection[str], max_orphan_share: float
+    tables: Tables,
+    parents: Collection[str],
+    max_orphan_share: float,
+    may_link: Callable[[Reference], bool] = lambda single: True,
 ) -> Iterator[Inclusion]:
     """The references of ids and texts, from any table to another among ``parents``, that hold.
 
     One holds if it has rows, few enough of them are orphans, and all its parts hold too. Each width
-    takes one pass over the columns that are still in question.
+    takes one pass over the columns that are still in question. ``may_link`` tells which references
+    of one column may take part.
     """
     tolerated = Fraction(str(max_orphan_share))
-    candidates = singles = [
+    comparable = [
         Reference(child, parent, ((own, referred),))
         for child, parent in product(tables, parents)
         for (own, kind), (referred, other) in product(tables[child].dtypes, tables[parent].dtypes)
         if child != parent and kind == other and kind in _KEY_TYPES
     ]
+    candidates = singles = list(filter(may_link, comparable))
     while candidates:
         holding = [
             found
@@ -113,6 +136,35 @@ def orphans(tables: Tables, references: Collection[Reference]) -> DataFrame:
     return F.broadcast(names).join(missing, names.columns[:2]).drop(*names.columns[:2])
 
 
+def orphan_rows(tables: Tables, reference: Reference) -> DataFrame:
+    """Each ``row`` of the child that has no parent, whole, with its ``unknown_columns``.
+
+    Those are the columns whose value no row of the parent has. If there are none, the parent knows
+    every value but not their combination. Only distinct values meet the parent, and only the
+    orphaned ones meet the child's rows.
+    """
+    slots = [f"value_{place}" for place in range(len(reference.links))]
+    used, held = (
+        tables[side.table].select(*map(quote, side.columns)).toDF(*slots) for side in reference.sets
+    )
+    filled = all_set(slots)
+    lacking = used.where(filled).distinct().join(held.where(filled).distinct(), slots, "anti")
+    judged = lacking = materialize(lacking.withColumn("spread", F.xxhash64(*slots)), "orphans")
+    unknown = {}
+    for slot, (column, _) in zip(slots, reference.links):
+        known = held.select(slot).distinct().withColumn(f"known_{slot}", F.lit(True))
+        judged = lookup(judged, known, slot, spread_by="spread", keys_from=lacking)
+        unknown[column] = f"known_{slot} IS NULL"
+
+    values = (F.col(quote(column)).alias(slot) for slot, (column, _) in zip(slots, reference.links))
+    rows = tables[reference.child].select(F.struct("*").alias("row"), *values).where(filled)
+    verdicts = judged.selectExpr(*slots, f"{labels_where(unknown)} AS unknown_columns")
+    verdicts = materialize(verdicts, "judged-orphans")
+    spread = rows.withColumn("spread", F.xxhash64(F.to_json("row")))
+    found = lookup(spread, verdicts, slots, "inner", spread_by="spread")
+    return found.select("row", "unknown_columns")
+
+
 def _widened(
     holding: list[Reference], singles: list[Reference], tables: Tables
 ) -> Iterator[Reference]:

@@ -16,6 +16,7 @@ from shopwright.operators.dependencies import repetition
 from shopwright.operators.frames import union_all
 from shopwright.operators.id_sets import bit_of, block_of
 from shopwright.operators.inclusion import KeyUsage
+from shopwright.operators.references import declared_references, measure_references
 from shopwright.operators.stacking import ColumnSet, Tables, per_set, session_of, stack
 from shopwright.runtime import inline_table
 from shopwright.schema.spec import Model, Table
@@ -61,7 +62,8 @@ def count_violations(tables: Tables, model: Model, with_limits: bool = False) ->
     """``table_name``, ``kind``, ``column_names`` and ``violations`` of every rule of the model.
 
     For primary keys and unique rules, the rows beyond the first of each value are counted.
-    ``with_limits`` adds the columns' widths and ranges.
+    ``with_limits`` adds the columns' widths and ranges. The same columns may hold several
+    references, so each is named with its target, as in ``a,b -> parent(x,y)``.
     """
     frames = {table.name: tables[table.name] for table in model.data_tables}
     keys = _keys(model)
@@ -86,18 +88,18 @@ def count_violations(tables: Tables, model: Model, with_limits: bool = False) ->
         for table in model.data_tables
         if (rules := row_rules(table) + (value_limits(table) if with_limits else []))
     ]
-    return union_all([repeats, orphans, *row_violations])
+    return union_all([repeats, orphans, *row_violations, _count_reference_orphans(tables, model)])
 
 
 def broken_rules(tables: Tables, model: Model) -> DataFrame:
     """The rows of :func:`count_violations` that have violations, for tables expected to have none.
 
     Proving that takes one scan of each table and one shuffle of packed ids. Only tables that fail
-    the proof are counted rule by rule.
+    the proof are counted rule by rule. References, if there are any, take a pass of their own.
     """
     frames = _with_code_lists(tables, model)
     if _keeps_all_rules(frames, model):
-        return inline_table(session_of(frames), [], f"{_RULE}, violations bigint")
+        return _count_reference_orphans(tables, model).where("violations > 0")
     return count_violations(tables, model).where("violations > 0")
 
 
@@ -195,6 +197,14 @@ def _count_row_violations(frame: DataFrame, table: Table, rules: list[RowRule])
     return counts.selectExpr(unpivot(rows, ("table_name", "kind", "column_names", "violations")))
 
 
+def _count_reference_orphans(tables: Tables, model: Model) -> DataFrame:
+    frames, rows = _with_code_lists(tables, model), []
+    for found in measure_references(frames, declared_references(model)):
+        child, own, parent, referred = found.reference.names
+        rows.append((child, "reference", f"{own} -> {parent}({referred})", found.orphan_rows))
+    return inline_table(session_of(frames), rows, f"{_RULE}, violations bigint")
+
+
 def _key_usage(tables: Tables, model: Model) -> KeyUsage:
     return KeyUsage(_with_code_lists(tables, model), _referrers(model))
 

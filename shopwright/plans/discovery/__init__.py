@@ -20,7 +20,7 @@ from shopwright.plans.discovery.dependencies import (
     discover_keys,
     discover_wide_keys,
 )
-from shopwright.plans.discovery.inclusions import discover_inclusions
+from shopwright.plans.discovery.inclusions import check_references, discover_inclusions
 from shopwright.plans.discovery.normalization import synthesize_third_normal_form
 from shopwright.plans.discovery.relationships import (
     approx_heavy_keys,
@@ -45,6 +45,7 @@ __all__ = [
     "synthesize_third_normal_form",
     "discover_foreign_keys",
     "discover_inclusions",
+    "check_references",
     "approx_reference_coverage",
     "relationship_cardinality",
     "approx_heavy_keys",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.operators.dependencies import repetition, unique_sets
 from shopwright.operators.inclusion import KeyUsage
 from shopwright.operators.profiling import extents
+from shopwright.operators.references import Reference, find_inclusions
 from shopwright.operators.stacking import ColumnSet, Tables, session_of, single_columns
 from shopwright.plans.discovery.relationships import MIN_COVERAGE_PCT, names_parent
 from shopwright.runtime import inline_table, run_together
@@ -29,15 +31,18 @@ def extract_catalog(
     source: Source,
     target: Location | None = None,
     tables: Sequence[str] = EXPORTED_TABLES,
+    references: bool = False,
 ) -> DataFrame:
     """Recover the columns, keys and relationships of tables, and return one row per column.
 
     The findings, with widths and ranges, are written as ``catalog.json``, and as a Mermaid diagram
-    in ``diagram.mmd``.
+    in ``diagram.mmd``. With ``references``, both also get the references that span several
+    columns or go by text.
     """
     out = output_folder(spark, target, "catalog", source)
-    model = infer_model(open_matching(spark, source, tables))
-    write_catalog(out, model)
+    frames = open_matching(spark, source, tables)
+    model = infer_model(frames)
+    write_catalog(out, with_references(model, frames) if references else model)
     rows = [
         (
             *(table.name, column.name, position, column.type),
@@ -99,6 +104,46 @@ def infer_model(frames: Tables, need_values: bool = False) -> Model:
     return Model(table(name, dict(frame.dtypes)) for name, frame in frames.items())
 
 
+def with_references(model: Model, frames: Tables, max_orphan_share: float = 0.2) -> Model:
+    """The model with the references of several columns, or of text, that its tables nearly keep.
+
+    Serial ids lie within each other by accident, so two id columns are paired only if they have the
+    same name, or the model says that they hold ids of the same table. Texts are paired if they have
+    the same name or the parent's is unique. Of references that lie within each other the widest
+    stays, and a narrower one only if nulls could hide some of its rows from the wider.
+    """
+
+    def ids_of(table: Table, column: str) -> set[str]:
+        parents = {key.parent for key in table.foreign_keys if key.column == column}
+        return parents | ({table.name} if table.primary_key == (column,) else set())
+
+    def may_link(single: Reference) -> bool:
+        child, parent, ((own, referred),) = model[single.child], model[single.parent], single.links
+        if child[own].type == "string":
+            return own == referred or (referred,) in parent.unique
+        held, referred_to = ids_of(child, own), ids_of(parent, referred)
+        return bool(held & referred_to) if held and referred_to else own == referred
+
+    def is_one_id(reference: Reference) -> bool:
+        return [model[reference.child][own].type for own, _ in reference.links] == ["bigint"]
+
+    def implies(wide: Reference, narrow: Reference) -> bool:
+        added = {own for own, _ in set(wide.links) - set(narrow.links)}
+        return (
+            (wide.child, wide.parent) == (narrow.child, narrow.parent)
+            and set(narrow.links) < set(wide.links)
+            and added <= set(model[wide.child].required)
+        )
+
+    holding = find_inclusions(frames, frames, max_orphan_share, may_link)
+    found = [each.reference for each in holding if each.to_key and not is_one_id(each.reference)]
+    needed = [narrow for narrow in found if not any(implies(wide, narrow) for wide in found)]
+    return Model(
+        replace(table, references=tuple(each.rule for each in needed if each.child == name))
+        for name, table in model.items()
+    )
+
+
 def _two_column_keys(
     frames: Tables, filled: set[tuple], ids: Mapping[str, str]
 ) -> dict[str, tuple]:

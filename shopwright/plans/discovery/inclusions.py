@@ -6,13 +6,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.functions.sql import literal, named
-from shopwright.operators.references import REFERENCE, Inclusion, find_inclusions, orphans
-from shopwright.runtime import inline_table, materialize
+from shopwright.functions.sql import literal, named, quote
+from shopwright.operators.frames import union_all
+from shopwright.operators.references import (
+    REFERENCE,
+    Inclusion,
+    Reference,
+    declared_references,
+    find_inclusions,
+    orphan_rows,
+    orphans,
+)
+from shopwright.plans.discovery.catalog import infer_model, with_references
+from shopwright.runtime import inline_table, materialize, run_each
 from shopwright.schema.legacy import EXPORTED_TABLES, RAW_FEED
 from shopwright.sources import feed
+from shopwright.sources.catalogs import read_catalog, write_catalog
 from shopwright.sources.folder import Location, output_folder
-from shopwright.sources.shop import Shop, Source, list_tables, open_matching, open_shop
+from shopwright.sources.shop import (
+    Shop,
+    Source,
+    list_tables,
+    open_matching,
+    open_shop,
+    open_undocumented,
+)
+
+_ORPHANS = f"{REFERENCE}, row_key string, value string, problem string, unknown_columns string"
 
 
 def discover_inclusions(
@@ -48,6 +68,59 @@ def discover_inclusions(
     return inline_table(spark, rows, f"{REFERENCE}, checked_rows bigint, orphan_rows bigint")
 
 
+def check_references(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    catalog: Location | None = None,
+    tables: Sequence[str] = EXPORTED_TABLES,
+) -> DataFrame:
+    """List the rows that break a reference of several columns or of text, and say what is wrong.
+
+    The references are those in the file ``catalog``. Without one they are recovered from the tables
+    and written as ``catalog.json``, which can be corrected and held against any later export.
+
+    One row per reference and orphan: its ``row_key`` and the ``value`` that it refers by, as JSON
+    objects. A table without a primary key has its whole row as key. The ``problem`` is
+    ``unknown_value`` if the parent lacks the values of the ``unknown_columns``, and ``mismatch`` if
+    it has every value but in no single row, as when an order goes to another customer's address.
+    Rows with a null in the reference pass. The orphans are written whole to ``orphans/<table>``,
+    and a rerun replaces those of the tables that it checks.
+    """
+    out = output_folder(spark, target, "reference-check", source)
+    if catalog is None:
+        frames = open_matching(spark, source, tables)
+        catalog = write_catalog(out, with_references(infer_model(frames), frames))
+    model = read_catalog(spark, catalog)
+    references = declared_references(model)
+    children = sorted({reference.child for reference in references})
+    frames = open_undocumented(spark, source, {*children, *(each.parent for each in references)})
+    nothing = inline_table(spark, [], _ORPHANS)
+    names = nothing.columns[:4]
+
+    def orphans_of(reference: Reference) -> DataFrame:
+        labels = dict(zip(names, map(literal, reference.names)))
+        value = _as_json(reference.rule.columns)
+        return orphan_rows(frames, reference).select(*named(**labels, value=value), "*")
+
+    def check(child: str) -> DataFrame:
+        found = union_all(orphans_of(each) for each in references if each.child == child)
+        return (out / "orphans").write(child, found).selectExpr(
+            *names,
+            f"{_as_json(model[child].primary_key or model[child].column_names)} AS row_key",
+            "value",
+            "IF(size(unknown_columns) > 0, 'unknown_value', 'mismatch') AS problem",
+            "array_join(unknown_columns, ',') AS unknown_columns",
+        )
+
+    return union_all([nothing, *run_each(spark, children, check).values()])
+
+
+def _as_json(columns: Sequence[str]) -> str:
+    fields = ", ".join(f"{literal(column)}, row.{quote(column)}" for column in columns)
+    return f"to_json(named_struct({fields}), map('ignoreNullFields', 'false'))"
+
+
 def _record_tables(shop: Shop) -> dict[str, DataFrame]:
     """The readable records of each type, parsed once, with one row for all copies of a record."""
     fields = {table: (*kind.labels, *kind.values) for table, kind in feed.RECORD_TYPES.items()}

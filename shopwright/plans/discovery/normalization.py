@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.functions.sql import quote
 from shopwright.operators.lattice import Structure, table_structure
-from shopwright.operators.normal_forms import kind_of, normal_form, rejoin, restores, synthesize
+from shopwright.operators.normal_forms import (
+    kind_of,
+    normal_form,
+    rejoin,
+    restores,
+    split_model,
+    synthesize,
+)
 from shopwright.plans.integrity.table_checks import ValidationFailed
 from shopwright.runtime import inline_table, run_each
 from shopwright.schema.legacy import EXPORTED_TABLES
+from shopwright.sources.catalogs import write_catalog
 from shopwright.sources.folder import Folder, Location, output_folder
 from shopwright.sources.shop import Source, open_matching
 
@@ -39,6 +47,9 @@ def synthesize_third_normal_form(
     tables join to exactly its rows. ``verdict.json`` has the normal form of the model and of each
     table, and the columns and keys of the split ones. A rerun replaces the tables that it writes;
     go by the verdict, since it leaves alone any that an earlier split needed beyond those.
+
+    Each split has a ``catalog.json`` and a diagram of its keys and of the references between its
+    tables, so that ``validate_model`` can hold them to those rules from then on.
     """
     frames = open_matching(spark, source, tables)
     out = output_folder(spark, target, "third-normal-form", source)
@@ -76,4 +87,5 @@ def _split(folder: Folder, table: str, rows: DataFrame, structure: Structure) ->
     written = run_each(folder.spark, parts, write)
     if not restores(rejoin(list(written.values()), structure), rows):
         raise ValidationFailed(f"the tables in {folder.path} do not restore {table}")
+    write_catalog(folder, split_model(parts, dict(rows.dtypes)))
     return {name: part._asdict() for name, part in parts.items()}

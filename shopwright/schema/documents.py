@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from decimal import Decimal
 
-from shopwright.schema.spec import Check, Column, ForeignKey, Model, Table
+from shopwright.schema.spec import Check, Column, ForeignKey, KeyReference, Model, Table
 
 
 def catalog_document(model: Model) -> dict:
@@ -42,10 +42,18 @@ def catalog_document(model: Model) -> dict:
                 }
                 for key in table.foreign_keys
             ],
+            "references": [
+                {
+                    "columns": list(key.columns),
+                    "parent_table": key.parent,
+                    "parent_columns": list(key.parent_columns),
+                }
+                for key in table.references
+            ],
         }
 
     return {
-        "relationship_count": sum(len(table.foreign_keys) for table in model.values()),
+        "relationship_count": sum(len(t.foreign_keys) + len(t.references) for t in model.values()),
         "tables": {name: entry(table) for name, table in model.items()},
     }
 
@@ -61,6 +69,10 @@ def catalog_model(document: dict) -> Model:
     def foreign_key(entry: dict) -> ForeignKey:
         return ForeignKey(entry["column"], entry["parent_table"], entry.get("cascade", False))
 
+    def reference(entry: dict) -> KeyReference:
+        own, referred = tuple(entry["columns"]), tuple(entry["parent_columns"])
+        return KeyReference(own, entry["parent_table"], referred)
+
     def table(name: str, entry: dict) -> Table:
         rules = defaultdict(tuple, entry)
         return Table(
@@ -70,6 +82,7 @@ def catalog_model(document: dict) -> Model:
             tuple(tuple(names.split(",")) for names in rules["unique_columns"]),
             tuple(map(foreign_key, rules["foreign_keys"])),
             tuple(Check(tuple(check["columns"]), check["condition"]) for check in rules["checks"]),
+            references=tuple(map(reference, rules["references"])),
         )
 
     return Model(table(name, entry) for name, entry in document["tables"].items())
@@ -88,7 +101,7 @@ def entity_diagram(model: Model) -> str:
 def _entity(table: Table) -> str:
     roles = {
         "PK": table.primary_key,
-        "FK": [key.column for key in table.foreign_keys],
+        "FK": [column for columns, _ in _links(table) for column in columns],
         "UK": [
             names[0] for names in table.unique if len(names) == 1 and names != table.primary_key
         ],
@@ -102,9 +115,16 @@ def _entity(table: Table) -> str:
 
 
 def _relationships(table: Table) -> str:
-    def line(column: str, parent: str) -> str:
-        parent_end = "||" if column in table.required else "|o"
-        child_end = "o|" if (column,) in table.unique else "o{"
-        return f"  {parent} {parent_end}--{child_end} {table.name} : {column}\n"
+    def line(columns: tuple[str, ...], parent: str) -> str:
+        parent_end = "||" if set(columns) <= set(table.required) else "|o"
+        child_end = "o|" if any(set(key) <= set(columns) for key in table.unique) else "o{"
+        label = f'"{", ".join(columns)}"' if columns[1:] else columns[0]
+        return f"  {parent} {parent_end}--{child_end} {table.name} : {label}\n"
+
+    return "".join(line(*link) for link in _links(table))
+
 
-    return "".join(line(key.column, key.parent) for key in table.foreign_keys)
+def _links(table: Table) -> list[tuple[tuple[str, ...], str]]:
+    """The columns and the parent of each foreign key and each reference."""
+    by_id = [((key.column,), key.parent) for key in table.foreign_keys]
+    return by_id + [(key.columns, key.parent) for key in table.references]

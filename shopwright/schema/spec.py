@@ -61,6 +61,24 @@ class ForeignKey:
     cascade: bool = False
 
 
+@dataclass(frozen=True)
+class KeyReference:
+    """Columns that together hold some key of the parent, of any width and type.
+
+    A row with a null among them passes. Unlike a :class:`ForeignKey`, such a reference is only
+    validated: it orders no load and carries no delete, so two tables may refer to each other.
+    """
+
+    columns: tuple[str, ...]
+    parent: str
+    parent_columns: tuple[str, ...]
+
+    def __post_init__(self) -> None:
+        sides = self.columns, self.parent_columns
+        if not self.columns or len({len(each) for side in sides for each in (side, set(side))}) > 1:
+            raise ValueError(f"a reference to {self.parent} must pair its columns one to one")
+
+
 @dataclass(frozen=True)
 class Check:
     """A condition on one row. ``template`` names columns by position, so they can be renamed."""
@@ -104,10 +122,11 @@ class Table:
     checks: tuple[Check, ...] = ()
     rows: tuple[tuple, ...] = ()
     comment: str | None = None
+    references: tuple[KeyReference, ...] = ()
 
     def __post_init__(self) -> None:
         used = {*self.primary_key, *(key.column for key in self.foreign_keys)}
-        used.update(*self.unique, *(check.columns for check in self.checks))
+        used.update(*self.unique, *(rule.columns for rule in (*self.checks, *self.references)))
         if unknown := used - set(self.column_names):
             raise ValueError(f"rules of {self.name} name unknown columns: {sorted(unknown)}")
 
@@ -132,7 +151,7 @@ class Table:
 
     @property
     def parents(self) -> list[str]:
-        """The other tables that this one refers to."""
+        """The other tables that this one's foreign keys refer to."""
         return sorted({key.parent for key in self.foreign_keys} - {self.name})
 
     @property
@@ -141,7 +160,7 @@ class Table:
         return ", ".join(f"{quote(column.name)} {column.type}" for column in self.columns)
 
     def renamed(self, tables: Mapping[str, str], columns: Mapping[str, str]) -> Table:
-        """The same table and rules under other table and column names."""
+        """The same table and rules under other names for tables and for its own columns."""
 
         def new(*names: str) -> tuple[str, ...]:
             return tuple(columns.get(name, name) for name in names)
@@ -157,17 +176,30 @@ class Table:
                 for key in self.foreign_keys
             ),
             checks=tuple(replace(check, columns=new(*check.columns)) for check in self.checks),
+            references=tuple(
+                KeyReference(
+                    new(*key.columns),
+                    tables.get(key.parent, key.parent),
+                    new(*key.parent_columns) if key.parent == self.name else key.parent_columns,
+                )
+                for key in self.references
+            ),
         )
 
 
 class Model(Mapping[str, Table]):
-    """A set of tables by name, closed under their foreign keys."""
+    """A set of tables by name, closed under their foreign keys and references."""
 
     def __init__(self, tables: Iterable[Table]) -> None:
         self._tables = {table.name: table for table in tables}
         for table in self.values():
-            if unknown := set(table.parents) - set(self):
+            if unknown := {*table.parents, *(key.parent for key in table.references)} - set(self):
                 raise ValueError(f"{table.name} refers to unknown tables: {sorted(unknown)}")
+            for key in table.references:
+                types = {column.name: column.type for column in self[key.parent].columns}
+                for own, referred in zip(key.columns, key.parent_columns):
+                    if types.get(referred) != table[own].type:
+                        raise ValueError(f"{key.parent} has no {table[own].type} column {referred}")
 
     def __getitem__(self, name: str) -> Table:
         return self._tables[name]
@@ -187,9 +219,13 @@ class Model(Mapping[str, Table]):
         return [table for table in self.values() if table.rows]
 
     def only(self, *names: str) -> Model:
-        """The named tables, without the foreign keys that leave them."""
+        """The named tables, without the foreign keys and references that leave them."""
+
+        def kept(keys: tuple) -> tuple:
+            return tuple(key for key in keys if key.parent in names)
+
         return Model(
-            replace(table, foreign_keys=tuple(k for k in table.foreign_keys if k.parent in names))
+            replace(table, foreign_keys=kept(table.foreign_keys), references=kept(table.references))
             for table in map(self.__getitem__, names)
         )
 

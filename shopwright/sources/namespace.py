@@ -136,6 +136,7 @@ def _rules(table: Table) -> dict[str, object]:
         "required": table.required,
         "unique": table.unique,
         "foreign_keys": [asdict(key) for key in table.foreign_keys],
+        "references": [asdict(key) for key in table.references],
         "checks": [str(check) for check in table.checks],
         "widths": {column.name: column.width for column in table.columns if column.width},
     }
