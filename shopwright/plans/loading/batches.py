@@ -4,6 +4,7 @@ Parquet has no transaction across tables, so every run keeps a journal under ``l
 
 1. ``records`` holds the new records, parsed, ``rows/<table>`` the finished rows of the accepted
    ones, ids included, and ``quarantine`` all records that are still refused, from any load.
+   ``files`` names the feed's files that the load has read to their end.
 2. ``batches`` is written after them and commits the load. Until then the store is untouched.
 3. The rows are appended, parents first, and ``row_counts`` closes the load.
 
@@ -14,6 +15,7 @@ several loads name a batch, the last one holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopwright.functions.sql import named
@@ -30,6 +32,7 @@ from shopwright.runtime import (
     materialize,
     run_each,
     run_parents_first,
+    run_together,
     shuffle_partitions,
 )
 from shopwright.schema.legacy import LEGACY, RAW_FEED
@@ -44,6 +47,9 @@ _BATCHES = """batch_id bigint, records bigint, faulty_records bigint, loaded boo
               rows_written bigint, loaded_records bigint"""
 _LATE_FAULTS = ("stop", "discard", "quarantine")
 _WITH_REASONS = (*RAW_FEED.column_names, "concat(flaws, conflicts) AS reasons")
+# A file that is written anew under its old name counts as another one.
+_FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+                     unix_micros(_metadata.file_modification_time))"""
 
 
 class LateFault(RuntimeError):
@@ -67,10 +73,15 @@ def load_batches(
     batch's refused records are screened again with them. If a loaded batch gets a faulty record,
     ``late_faults`` decides: "stop" the run before it changes the store, "discard" that batch's new
     records as if they had never been offered, or "quarantine" them. Loaded rows always stay. Only
-    one load may run on a store at a time.
+    one load may run on a store at a time. Files that an earlier load has read are not opened again,
+    unless their size or time has changed.
     """
     out = output_folder(spark, target, "legacy-store", source)
-    loads = _load(out, source, open_shop(spark, source)[RAW_FEED.name], namespace, late_faults)
+    records, files = open_shop(spark, source)[RAW_FEED.name], None
+    if isinstance(source, Location):
+        records = records.where(~F.expr(_FILE).isin(_files_read(_committed(out))))
+        files = records.selectExpr(f"{_FILE} AS file").distinct()
+    loads = _load(out, source, records, namespace, late_faults, files)
     return _batch_report(loads).drop("loaded_records")
 
 
@@ -114,28 +125,57 @@ def _since_first_load(loads: list[Folder]) -> DataFrame:
     )
 
 
+def _committed(out: Folder) -> list[Folder]:
+    journal = out / JOURNAL
+    return [journal / name for name in journal.names() if (journal / name).has("batches")]
+
+
+def _files_read(loads: list[Folder]) -> list[str]:
+    if not (listing := [load for load in loads if load.has("files")]):
+        return []
+    return [file for (file,) in _read_all(listing, "files", "file string").collect()]
+
+
+def _unseen(records: DataFrame, loads: list[Folder]) -> DataFrame:
+    """Record numbers rise, so the journal's old files are skipped by their statistics."""
+    (lowest,) = records.selectExpr("min(id_registro)").first()
+    seen = _read_all(loads, "records", "id_registro bigint").where(F.col("id_registro") >= lowest)
+    return records.join(seen.distinct(), "id_registro", "anti")
+
+
 def _load(
-    out: Folder, source: Source, records: DataFrame, namespace: str | None, late_faults: str
+    out: Folder,
+    source: Source,
+    records: DataFrame,
+    namespace: str | None,
+    late_faults: str,
+    files: DataFrame | None = None,
 ) -> list[Folder]:
-    """Load the records that the store has not seen yet, and return the journal's loads."""
+    """Load the records that the store has not seen yet, and return the journal's loads.
+
+    ``files`` are those whose records are all offered.
+    """
     if late_faults not in _LATE_FAULTS:
         raise ValueError(f"late_faults must be one of {', '.join(_LATE_FAULTS)}")
     spark = out.spark
     store = open_store(out, source, _NEEDED_TABLES, namespace)
-    journal = out / JOURNAL
-    loads = [journal / name for name in journal.names() if (journal / name).has("batches")]
+    journal, loads = out / JOURNAL, _committed(out)
     if loads and not loads[-1].has("row_counts"):
         _append(loads[-1], store, resuming=True)
 
     if loads:
-        screened = _read_all(loads, "records", "id_registro bigint").distinct()
-        records = records.join(screened, "id_registro", "anti")
+        records = _unseen(records, loads)
     if is_small(records):
         # A small feed is one input split, and parsing it would keep a single core busy.
         records = records.repartition(shuffle_partitions(spark), "id_registro")
     if not loads or not records.isEmpty():
         load, stored = journal / f"{len(loads):06d}", open_shop(spark, store.folder.path)
-        parsed = load.write("records", parse_records(records))
+        read = inline_table(spark, [], "file string") if files is None else files
+        parsed, _ = run_together(
+            spark,
+            lambda: load.write("records", parse_records(records)),
+            lambda: load.write("files", read),
+        )
         if loads:
             parsed, verdicts = _screen_with_history(parsed, stored, loads)
             verdicts = _without_late_faults(load, parsed, verdicts, loads, late_faults)
