@@ -56,8 +56,12 @@ def lookup(
 
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of the frame is within its broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the frame's size: that of its files, or a huge one if it has no idea."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
