@@ -33,6 +33,7 @@ from shopwright.sources.shop import (
 )
 
 _ORPHANS = f"{REFERENCE}, row_key string, value string, problem string, unknown_columns string"
+_EXACT_JSON = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 def discover_inclusions(
@@ -118,7 +119,7 @@ def check_references(
 
 def _as_json(columns: Sequence[str]) -> str:
     fields = ", ".join(f"{literal(column)}, row.{quote(column)}" for column in columns)
-    return f"to_json(named_struct({fields}), map('ignoreNullFields', 'false'))"
+    return f"to_json(named_struct({fields}), {_EXACT_JSON})"
 
 
 def _record_tables(shop: Shop) -> dict[str, DataFrame]:
