@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from hashlib import sha256
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.functions.sql import named
+from shopwright.llm.arrays import offsets_of
 from shopwright.llm.gnat import Gnat
 from shopwright.llm.tasks import Batches, map_batches, ship_library
 
-_FINITE = "forall(embedding, x -> abs(x) < double('inf'))"
+_CODED = "struct<code: binary, error: long>"
 _MAX_ENTRIES = 256
 _TOTALS = "part long, entry long, totals array<long>"
 
@@ -41,7 +42,12 @@ class Codebooks:
         return sha256(",".join(map(str, self.entries.flat)).encode()).hexdigest()
 
     def encode(self, embedding: Column | str) -> Column:
-        """A struct of a finite vector's ``code``, a byte per part, and its squared ``error``."""
+        """A struct of a vector's ``code``, a byte per part, and its squared ``error``.
+
+        It is null for all but the :func:`finite_vectors`, and for all if the codebooks are empty.
+        """
+        if not self.entries.size:
+            return F.lit(None).cast(_CODED)
         ship_library(SparkSession.active())
 
         def codes(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -49,18 +55,24 @@ class Codebooks:
                 code = pa.array(map(bytes, chosen.T.astype(np.uint8)), pa.binary())
                 yield pa.record_batch({"code": code, "error": squares.sum(0)}).to_struct_array()
 
-        return F.arrow_udf(codes, "struct<code: binary, error: long>")(embedding)
+        vector = F.col(embedding) if isinstance(embedding, str) else embedding
+        # Spark calls a Python function on every row, whatever condition it stands under.
+        harmless = F.when(_is_finite(vector), vector).otherwise(F.array())
+        return F.when(_is_finite(vector), F.arrow_udf(codes, _CODED)(harmless))
 
     def decode(self, code: Column | str) -> Column:
-        """The vector that a code stands for."""
+        """The vector that a code stands for; null for a null code."""
         ship_library(SparkSession.active())
         n_parts, _, part_width = self.entries.shape
 
         def vectors(codes: pa.Array) -> pa.Array:
-            chosen = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(-1, n_parts)
+            given, missing = codes.drop_null().to_pylist(), codes.is_null()
+            if any(len(each) != n_parts for each in given):
+                raise ValueError(f"the codes of these codebooks have {n_parts} bytes")
+            chosen = np.frombuffer(b"".join(given), np.uint8).reshape(-1, n_parts)
             values = self.entries[np.arange(n_parts), chosen].ravel() / self.scale
-            offsets = np.arange(len(codes) + 1) * n_parts * part_width
-            return pa.ListArray.from_arrays(offsets, values)
+            offsets = offsets_of(np.where(missing, 0, n_parts * part_width))
+            return pa.ListArray.from_arrays(offsets, values, mask=missing)
 
         return F.arrow_udf(vectors, "array<double>")(code)
 
@@ -101,7 +113,7 @@ class Codebooks:
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
     """The rows whose ``embedding`` is not null and holds no null, infinite or undefined value."""
-    return embeddings.where(_FINITE)
+    return embeddings.where(_is_finite(F.col("embedding")))
 
 
 def train_codebooks(
@@ -130,6 +142,10 @@ def train_codebooks(
     return books
 
 
+def _is_finite(vector: Column) -> Column:
+    return F.forall(vector, lambda x: F.abs(x) < inf)
+
+
 def _cut(vectors: pa.ListArray, n_parts: int, part_width: int, scale: int) -> np.ndarray:
     """The vectors as integers, by part, vector and place within the part."""
     width = n_parts * part_width

@@ -118,3 +118,17 @@ def test_without_finite_vectors_there_are_no_rows(spark, tmp_path, rows):
 def test_the_job_matches_brute_force(spark, sample):
     rows = rows_of(spark.read.parquet(f"{sample}/embeddings.parquet"))
     assert bag(jobs.compress_embeddings(spark, sample)) == bag(plain_codes(rows))
+
+
+def test_unusable_vectors_pass_through_both_columns_as_null(spark):
+    unusable = [None, [1.0, None], [nan, 1.0], [-inf, 1.0]]
+    vectors = [[0.5, -1.0], *unusable, [2.0, 0.25]]
+    rows = inline_table(spark, enumerate(vectors), "vec_id long, embedding array<float>")
+
+    def round_trip(training) -> list:
+        books = train_codebooks(training, parts=2, passes=0)
+        decoded = books.decode(books.encode("embedding").code)
+        return [row[0] for row in rows.coalesce(1).select(decoded).collect()]
+
+    assert round_trip(rows) == [vectors[0], *[None] * len(unusable), vectors[-1]]
+    assert round_trip(rows.limit(0)) == [None] * len(vectors)
