@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from shopwright.llm.calibration import calibration_rows, fit_temperature, sigmoid
 from shopwright.llm.corpus import sample_texts, usable_labels
 from shopwright.llm.descent import adam
-from shopwright.llm.random_indexing import WordVectors, learn_word_vectors
+from shopwright.llm.random_indexing import WORD_ROWS, WordVectors, learn_word_vectors
 from shopwright.llm.tasks import map_texts
 
 # Losing a good document costs more than keeping a bad one.
@@ -77,14 +77,16 @@ def train_quality_model(
     max_rows: int = 15_000,
     hidden_units: int = 32,
     steps: int = 3000,
+    word_rows: int = WORD_ROWS,
 ) -> QualityModel:
     """Learn word vectors from all documents, and the network from at most ``max_rows`` of them.
 
     ``labels`` has ``doc_id`` and ``label``, which is 1 for good and 0 for bad. Null labels and ids
     are ignored, and an id counts once, with its highest label. A fifth of the sample sets the
     temperature. Other columns are ignored. Without any row or label, a text with words scores 0.5.
+    More ``word_rows`` let fewer words of a large vocabulary share a vector.
     """
-    vectors = learn_word_vectors(docs)
+    vectors = learn_word_vectors(docs, word_rows)
 
     def pooled(texts: pa.Array) -> pa.Array:
         return pa.array(list(vectors.pool(texts)))

@@ -9,6 +9,8 @@ shapes are indexed in the same way, so a word seen nowhere else still has a tell
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,19 @@ from xxhash import xxh32_intdigest
 from shopwright.llm.arrays import offsets_of, owners, row_sums
 from shopwright.llm.tasks import Batches, map_batches, text_slices, whole_text
 from shopwright.llm.words import code_points, split_words
+from shopwright.operators.skew import estimated_bytes
 from shopwright.runtime import shuffle_partitions
 
 DIMENSIONS = 48
+WORD_ROWS = 1 << 15
 
 _NONZEROS = 4
-_WORD_ROWS = 1 << 15
 # A shape tells which of four kinds of character a word has, how many signs, and its length.
 _UPPER, _LETTER, _DIGIT, _SIGN = 1, 2, 4, 8
 _SHAPES = (16, 4, 16)
-_ROWS = _WORD_ROWS + int(np.prod(_SHAPES))
+_SHAPE_ROWS = int(np.prod(_SHAPES))
 _BLOCKS = 256
+_MOST_TASKS = 2**31 - 1
 _SUMS = "block long, sums binary"
 _SCALE = 127
 
@@ -49,7 +53,7 @@ class WordVectors:
         words = split_words(texts)
         follows = np.diff(owners(words.offsets), prepend=-1) == 0
         features = []
-        for rows in _rows(words.distinct):
+        for rows in _rows(words.distinct, len(self.table) - _SHAPE_ROWS):
             sums = self._sums(rows[words.ids], follows, words.offsets)
             means = sums[:, :-1] / np.maximum(words.counts, 1)[:, None] / _SCALE
             cosines = sums[:, -1] / np.maximum(words.counts - 1, 1) / _SCALE**2
@@ -68,39 +72,47 @@ class WordVectors:
         return np.hstack([vectors, row_sums(products, offsets, 1)])
 
 
-def learn_word_vectors(docs: DataFrame) -> WordVectors:
+def learn_word_vectors(
+    docs: DataFrame, word_rows: int = WORD_ROWS, bytes_per_task: int = 256 << 20
+) -> WordVectors:
     """Index every word of every text. A word's vector is its index vector plus its context.
 
-    Tasks sum into tables of their own, which are added up block by block.
+    Words are hashed into ``word_rows`` rows, a multiple of 256. Tasks sum into tables of their own,
+    of 384 bytes a row, which are added up block by block. Small input splits share a task, up to
+    about ``bytes_per_task`` as stored, which is what a lost task has to repeat.
     """
-    texts = docs.select(whole_text().alias("text")).coalesce(_task_limit(docs))
-    partial = map_batches(texts, _sum_contexts, _SUMS)
-    total = map_batches(partial.repartition("block"), lambda some: _blocks(_added(some)), _SUMS)
-    contexts = _unit(_added(total.toArrow().to_batches()).reshape(_ROWS, DIMENSIONS))
+    if word_rows < 1 or word_rows % _BLOCKS:
+        raise ValueError(f"word_rows must be a positive multiple of {_BLOCKS}")
+    texts = docs.select(whole_text().alias("text")).coalesce(_task_limit(docs, bytes_per_task))
+    sums = map_batches(texts, partial(_sum_contexts, word_rows), _SUMS).repartition("block")
+    total = map_batches(sums, lambda some: _blocks(_added(some, word_rows)), _SUMS)
+    contexts = _unit(_added(total.toArrow().to_batches(), word_rows).reshape(-1, DIMENSIONS))
     seen = contexts.any(1)
     contexts[seen] -= contexts.sum(0) / max(seen.sum(), 1)
 
-    indexes = np.zeros((_ROWS, DIMENSIONS))
-    for places, signs in zip(*_index_vectors()):
-        indexes[np.arange(_ROWS), places] = signs
+    indexes = np.zeros(contexts.shape)
+    for places, signs in zip(*_index_vectors(word_rows)):
+        indexes[np.arange(len(indexes)), places] = signs
     return WordVectors(np.rint(_unit(_unit(indexes) + _unit(contexts)) * _SCALE).astype(np.int8))
 
 
-def _task_limit(docs: DataFrame) -> int:
-    spark = docs.sparkSession
-    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+def _task_limit(docs: DataFrame, bytes_per_task: int) -> int:
+    spark, needed = docs.sparkSession, ceil(estimated_bytes(docs) / bytes_per_task)
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, needed)
+    return min(tasks, _MOST_TASKS)
 
 
-def _sum_contexts(batches: Batches) -> Batches:
-    contexts, index_vectors = np.zeros(_ROWS * DIMENSIONS, np.int64), list(zip(*_index_vectors()))
+def _sum_contexts(word_rows: int, batches: Batches) -> Batches:
+    n_rows, index_vectors = word_rows + _SHAPE_ROWS, list(zip(*_index_vectors(word_rows)))
+    contexts = np.zeros(n_rows * DIMENSIONS, np.int64)
     for texts in text_slices(batch["text"] for batch in batches):
         words = split_words(texts)
         inside = np.diff(owners(words.offsets)) == 0
-        for rows in _rows(words.distinct):
+        for rows in _rows(words.distinct, word_rows):
             sequence = rows[words.ids]
-            codes = (sequence[:-1] * _ROWS + sequence[1:])[inside]
+            codes = (sequence[:-1] * n_rows + sequence[1:])[inside]
             codes, counts = np.unique(codes, return_counts=True)
-            pairs = np.divmod(codes, _ROWS)
+            pairs = np.divmod(codes, n_rows)
             for own, neighbour in (pairs, pairs[::-1]):
                 for places, signs in index_vectors:
                     cells = own * DIMENSIONS + places[neighbour]
@@ -113,23 +125,23 @@ def _blocks(table: np.ndarray) -> Batches:
         yield pa.record_batch({"block": [block], "sums": [table[block].tobytes()]})
 
 
-def _added(batches: Batches) -> np.ndarray:
-    table = np.zeros((_BLOCKS, _ROWS * DIMENSIONS // _BLOCKS), np.int64)
+def _added(batches: Batches, word_rows: int) -> np.ndarray:
+    table = np.zeros((_BLOCKS, (word_rows + _SHAPE_ROWS) * DIMENSIONS // _BLOCKS), np.int64)
     for batch in batches:
         for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
             table[block] += np.frombuffer(sums.as_buffer(), np.int64)
     return table
 
 
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
+def _index_vectors(word_rows: int = WORD_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """Places and signs of each row's nonzero entries, one in each stretch of the dimensions."""
     random, stretch = np.random.default_rng(0), DIMENSIONS // _NONZEROS
-    places = random.integers(stretch, size=(_NONZEROS, _ROWS), dtype=np.int8)
+    places = random.integers(stretch, size=(_NONZEROS, word_rows + _SHAPE_ROWS), dtype=np.int8)
     places += np.arange(0, DIMENSIONS, stretch, dtype=np.int8)[:, None]
     return places, random.choice(np.array([-1, 1], np.int8), places.shape)
 
 
-def _rows(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _rows(words: pa.Array, word_rows: int = WORD_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """The table row of each word, and of its shape."""
     encoded = words.cast(pa.large_binary()).to_pylist()
     hashes = np.fromiter(map(xxh32_intdigest, encoded), np.int64, len(words))
@@ -137,7 +149,7 @@ def _rows(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kinds, starts = _kinds(code_points(b"".join(encoded).decode())), offsets_of(lengths)[:-1]
     signs = np.add.reduceat(kinds == _SIGN, starts)
     shape = np.bitwise_or.reduceat(kinds, starts), signs, lengths
-    return hashes % _WORD_ROWS, _WORD_ROWS + np.ravel_multi_index(shape, _SHAPES, mode="clip")
+    return hashes % word_rows, word_rows + np.ravel_multi_index(shape, _SHAPES, mode="clip")
 
 
 def _kinds(codes: np.ndarray) -> np.ndarray:

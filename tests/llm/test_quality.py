@@ -35,6 +35,16 @@ def test_words_in_the_same_company_get_similar_vectors(spark):
     assert np.array_equal(vectors.table, learn_word_vectors(docs.repartition(5)).table)
 
 
+def test_tasks_grow_with_the_corpus_and_change_no_vector(spark):
+    docs = documents(spark, [(n, prose(n)) for n in range(40)]).repartition(20)
+    assert random_indexing._task_limit(docs, 20) > random_indexing._task_limit(docs, 1 << 20)
+    few, many = (learn_word_vectors(docs, 512, size) for size in (1 << 20, 20))
+    assert np.array_equal(few.table, many.table) and len(few.table) == 512 + 1024
+    assert few.pool(pa.array([prose(1)])).any()
+    with pytest.raises(ValueError, match="multiple"):
+        learn_word_vectors(docs, 500)
+
+
 def test_vectors_and_pooling_match_plain_loops(spark):
     texts = ["the cat sleeps the DAY!!", "the dog", "alone", "", prose(1, 30)]
     vectors = learn_word_vectors(documents(spark, enumerate(texts)))
