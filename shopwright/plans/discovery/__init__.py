@@ -28,6 +28,7 @@ from shopwright.plans.discovery.relationships import (
     discover_foreign_keys,
     relationship_cardinality,
 )
+from shopwright.plans.discovery.unenforced_keys import discover_near_keys
 
 __all__ = [
     "extract_catalog",
@@ -40,6 +41,7 @@ __all__ = [
     "discover_conditional_rules",
     "discover_keys",
     "discover_wide_keys",
+    "discover_near_keys",
     "check_dependencies",
     "discover_dependencies",
     "synthesize_third_normal_form",
