@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EXACT_JSON = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+
 
 def quote(name: str) -> str:
     """An identifier, whatever characters it holds."""
@@ -64,6 +66,12 @@ def labels_where(conditions: Mapping[str, str]) -> str:
     return f"CAST(IF({any_true}, array_compact(array({entries})), array()) AS array<string>)"
 
 
+def json_object(struct: str, fields: Iterable[str]) -> str:
+    """Some fields of a struct as JSON, with nulls shown and times to the microsecond."""
+    listed = ", ".join(f"{literal(field)}, {struct}.{quote(field)}" for field in fields)
+    return f"to_json(named_struct({listed}), {_EXACT_JSON})"
+
+
 def unpivot(rows: Iterable[Iterable[str]], columns: Iterable[str]) -> str:
     """A generator that turns each input row into the given rows of expressions."""
     listed = [", ".join(row) for row in rows]

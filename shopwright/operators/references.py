@@ -49,6 +49,12 @@ class Reference:
         own, referred = self.sets
         return self.child, own.name, self.parent, referred.name
 
+    @property
+    def label(self) -> str:
+        """The reference among others of the child, as in ``a,b -> parent(x,y)``."""
+        _, own, parent, referred = self.names
+        return f"{own} -> {parent}({referred})"
+
     @property
     def rule(self) -> KeyReference:
         """The reference as the child's table declares it."""

@@ -97,7 +97,7 @@ def broken_rules(tables: Tables, model: Model) -> DataFrame:
     Proving that takes one scan of each table and one shuffle of packed ids. Only tables that fail
     the proof are counted rule by rule. References, if there are any, take a pass of their own.
     """
-    frames = _with_code_lists(tables, model)
+    frames = with_code_lists(tables, model)
     if _keeps_all_rules(frames, model):
         return _count_reference_orphans(tables, model).where("violations > 0")
     return count_violations(tables, model).where("violations > 0")
@@ -198,15 +198,14 @@ def _count_row_violations(frame: DataFrame, table: Table, rules: list[RowRule])
 
 
 def _count_reference_orphans(tables: Tables, model: Model) -> DataFrame:
-    frames, rows = _with_code_lists(tables, model), []
+    frames, rows = with_code_lists(tables, model), []
     for found in measure_references(frames, declared_references(model)):
-        child, own, parent, referred = found.reference.names
-        rows.append((child, "reference", f"{own} -> {parent}({referred})", found.orphan_rows))
+        rows.append((found.reference.child, "reference", found.reference.label, found.orphan_rows))
     return inline_table(session_of(frames), rows, f"{_RULE}, violations bigint")
 
 
 def _key_usage(tables: Tables, model: Model) -> KeyUsage:
-    return KeyUsage(_with_code_lists(tables, model), _referrers(model))
+    return KeyUsage(with_code_lists(tables, model), _referrers(model))
 
 
 def _referrers(model: Model) -> dict[ColumnSet, list[ColumnSet]]:
@@ -218,7 +217,8 @@ def _referrers(model: Model) -> dict[ColumnSet, list[ColumnSet]]:
     return referrers
 
 
-def _with_code_lists(tables: Tables, model: Model) -> Tables:
+def with_code_lists(tables: Tables, model: Model) -> Tables:
+    """The model's tables, those of fixed rows included."""
     frames = {table.name: tables[table.name] for table in model.data_tables}
     spark = session_of(frames)
     return frames | {

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.functions.sql import literal, named, quote
+from shopwright.functions.sql import json_object, literal, named
 from shopwright.operators.frames import union_all
 from shopwright.operators.references import (
     REFERENCE,
@@ -33,7 +33,6 @@ from shopwright.sources.shop import (
 )
 
 _ORPHANS = f"{REFERENCE}, row_key string, value string, problem string, unknown_columns string"
-_EXACT_JSON = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 def discover_inclusions(
@@ -101,14 +100,14 @@ def check_references(
 
     def orphans_of(reference: Reference) -> DataFrame:
         labels = dict(zip(names, map(literal, reference.names)))
-        value = _as_json(reference.rule.columns)
+        value = json_object("row", reference.rule.columns)
         return orphan_rows(frames, reference).select(*named(**labels, value=value), "*")
 
     def check(child: str) -> DataFrame:
         found = union_all(orphans_of(each) for each in references if each.child == child)
         return (out / "orphans").write(child, found).selectExpr(
             *names,
-            f"{_as_json(model[child].primary_key or model[child].column_names)} AS row_key",
+            f"{json_object('row', model[child].primary_key or model[child].column_names)} AS row_key",
             "value",
             "IF(size(unknown_columns) > 0, 'unknown_value', 'mismatch') AS problem",
             "array_join(unknown_columns, ',') AS unknown_columns",
@@ -117,11 +116,6 @@ def check_references(
     return union_all([nothing, *run_each(spark, children, check).values()])
 
 
-def _as_json(columns: Sequence[str]) -> str:
-    fields = ", ".join(f"{literal(column)}, row.{quote(column)}" for column in columns)
-    return f"to_json(named_struct({fields}), {_EXACT_JSON})"
-
-
 def _record_tables(shop: Shop) -> dict[str, DataFrame]:
     """The readable records of each type, parsed once, with one row for all copies of a record."""
     fields = {table: (*kind.labels, *kind.values) for table, kind in feed.RECORD_TYPES.items()}

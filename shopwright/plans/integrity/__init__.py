@@ -7,6 +7,7 @@ from shopwright.plans.integrity.feed_checks import (
     check_types,
     check_unique,
 )
+from shopwright.plans.integrity.quarantine import quarantine_orphans
 from shopwright.plans.integrity.table_checks import (
     check_coupon_kind,
     check_foreign_keys,
@@ -23,6 +24,7 @@ __all__ = [
     "check_value_ranges",
     "check_coupon_kind",
     "validate_model",
+    "quarantine_orphans",
     "delete_customers_cascade",
     "delete_orders_cascade",
 ]

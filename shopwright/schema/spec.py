@@ -65,8 +65,8 @@ class ForeignKey:
 class KeyReference:
     """Columns that together hold some key of the parent, of any width and type.
 
-    A row with a null among them passes. Unlike a :class:`ForeignKey`, such a reference is only
-    validated: it orders no load and carries no delete, so two tables may refer to each other.
+    A row with a null among them passes. Unlike a :class:`ForeignKey`, such a reference orders no
+    load, so two tables may refer to each other.
     """
 
     columns: tuple[str, ...]
