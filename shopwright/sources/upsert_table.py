@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.sql import quote
+from shopwright.functions.sql import named, quote
 from shopwright.operators.frames import union_all
 from shopwright.operators.ordering import latest_per_key
 from shopwright.operators.pruning import covering_ranges
@@ -43,7 +43,7 @@ class UpsertTable:
         """Insert or replace the rows, which have distinct keys, and return them as written."""
         written = self._write(_changes(step), rows.to(self._empty().schema))
         if (span := self._span(step)) > 1 and not self.folder.has(_merged(step)):
-            self._write(_merged(step), self._newest(self._changed(step - span, step)))
+            self._write(_merged(step), self._combined(self._changed(step - span, step)))
         return written
 
     def read(self, step: int | None = None, keys: DataFrame | None = None) -> DataFrame:
@@ -63,9 +63,10 @@ class UpsertTable:
             return self._matching(union_all(map(rows.where, nearby)), keys, "semi")
 
         base = wanted(self.folder.read(_changes(0), self.schema))
-        if step == 0:
-            return base
-        newest = self._newest(wanted(self._changed(0, step)))
+        return self._applied(base, wanted(self._changed(0, step))) if step else base
+
+    def _applied(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = self._combined(changes)
         return self._matching(base, newest, "anti").unionByName(newest)
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ class UpsertTable:
             step -= span if is_merged else 1
         return union_all(runs)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _combined(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.key, ["_step"]).drop("_step")
 
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -106,6 +107,22 @@ class UpsertTable:
         return inline_table(self.folder.spark, [], self.schema)
 
 
+class SummedTable(UpsertTable):
+    """Totals per key. A step's rows add to the earlier ones instead of replacing them."""
+
+    def add(self, step: int, amounts: DataFrame) -> None:
+        """Add any number of rows per key, without reading the totals so far."""
+        self.upsert(step, self._combined(amounts))
+
+    def _applied(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._combined(union_all([base, changes]))
+
+    def _combined(self, changes: DataFrame) -> DataFrame:
+        amounts = changes.drop("_step", *self.key).columns
+        sums = named(**{column: f"sum({quote(column)})" for column in amounts})
+        return changes.groupBy(*map(quote, self.key)).agg(*sums)
+
+
 def _changes(step: int) -> str:
     return f"changes/{step:08d}"
 

@@ -12,7 +12,7 @@ from shopwright.runtime import cached
 from shopwright.schema.legacy import REVIEWS
 from shopwright.sources.folder import Location, output_folder
 from shopwright.sources.shop import open_stream
-from shopwright.sources.upsert_table import UpsertTable
+from shopwright.sources.upsert_table import SummedTable, UpsertTable
 from shopwright.streaming.runner import run_stream
 
 # What one review adds to its product's tallies.
@@ -34,23 +34,30 @@ def stream_product_ratings(
     """Keep one standing review per customer and product, and return the products' ratings.
 
     A newer review replaces the standing one, and an older one that arrives late replaces nothing.
-    A product's tallies are corrected by the difference, so its other reviews are not read again.
+
+    For each customer and product, Spark's state store keeps the number of reviews, their points and
+    the latest one's time. That tells whether a review stands, and the rating of a sole predecessor.
+    Stored reviews are read only where there were several. A product's tallies are sums of
+    corrections, which a micro-batch adds to without reading them.
     """
-    out = output_folder(spark, target, "rating-stream", source)
+    out = output_folder(spark, target, "review-stream", source)
     standing = UpsertTable(out / "reviews", REVIEWS.schema, facts.REVIEW_PAIR)
     columns = ", ".join(f"{name} bigint" for name in ("produto_id", *_TALLIES))
-    tallies = UpsertTable(out / "tallies", columns, ("produto_id",))
+    tallies = SummedTable(out / "tallies", columns, ("produto_id",))
 
-    def merge(reviews: DataFrame, step: int) -> None:
-        pairs = reviews.select(*facts.REVIEW_PAIR).distinct()
-        with cached(standing.read(step - 1, keys=pairs)) as before:
-            after = standing.upsert(step, facts.latest_reviews(reviews.unionByName(before)))
-            so_far = tallies.read(step - 1, keys=after.select("produto_id").distinct())
-            entries = union_all([so_far, _tallied(after, +1), _tallied(before, -1)])
-            sums = named(**{name: f"sum({name})" for name in _TALLIES})
-            tallies.upsert(step, entries.groupBy("produto_id").agg(*sums))
+    def merge(events: DataFrame, step: int) -> None:
+        with cached(_winners(events)) as winners:
+            sole = winners.where("earlier = 1").selectExpr("produto_id", "earlier_points AS nota")
+            several = winners.where("earlier > 1").select(*facts.REVIEW_PAIR)
+            before = union_all([sole, standing.read(step - 1, keys=several)])
+            after = standing.upsert(step, winners)
+            tallies.add(step, _tallied(after, +1).unionByName(_tallied(before, -1)))
 
-    run_stream(open_stream(spark, source, REVIEWS.name, files_per_trigger), out, merge, every)
+    reviews = open_stream(spark, source, REVIEWS.name, files_per_trigger)
+    recency = f"struct({', '.join(facts.REVIEW_RECENCY)})"
+    so_far = named(sent="count(*)", points="sum(nota)", newest=f"max({recency})")
+    histories = reviews.groupBy(*facts.REVIEW_PAIR).agg(*so_far)
+    run_stream(union_all([reviews, histories]), out, merge, every)
     return tallies.read().where(f"review_count >= {min_reviews:d}").selectExpr(
         "produto_id AS product_id",
         "review_count",
@@ -59,6 +66,24 @@ def stream_product_ratings(
     )
 
 
+def _winners(events: DataFrame) -> DataFrame:
+    """The reviews of a micro-batch that now stand, with the number and points of earlier ones.
+
+    ``events`` holds the batch's reviews, and a row per pair with its history up to and with them.
+    """
+    ranked = dict.fromkeys((*facts.REVIEW_RECENCY, *REVIEWS.column_names))
+    review = ", ".join(column for column in ranked if column not in facts.REVIEW_PAIR)
+    merged = named(
+        review=f"max(struct({review})) FILTER (WHERE sent IS NULL)",
+        newest="max(newest)",
+        earlier="max(sent) - count_if(sent IS NULL)",
+        earlier_points="max(points) - sum(nota)",
+    )
+    stands = " AND ".join(f"review.{name} <=> newest.{name}" for name in facts.REVIEW_RECENCY)
+    pairs = events.groupBy(*facts.REVIEW_PAIR).agg(*merged)
+    return pairs.where(stands).select(*facts.REVIEW_PAIR, "review.*", "earlier", "earlier_points")
+
+
 def _tallied(reviews: DataFrame, sign: int) -> DataFrame:
     entries = (f"bigint({sign} * {amount}) AS {name}" for name, amount in _TALLIES.items())
     return reviews.selectExpr("produto_id", *entries)

@@ -5,14 +5,18 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from shopwright import streaming
 from shopwright.jobs import duckdb_statements
+from shopwright.plans import facts
+from shopwright.runtime import inline_table
+from shopwright.schema.legacy import REVIEWS
 from shopwright.sources.folder import Folder
-from shopwright.sources.upsert_table import UpsertTable
+from shopwright.sources.upsert_table import SummedTable, UpsertTable
 from shopwright.streaming.payments import EARLY_PAYMENTS
 from tests.messy_shop import messy_tables
 from tests.support import bag, duckdb_over, rows_read, stopped_at, stored, write_table
@@ -115,6 +119,30 @@ def test_one_new_row_reads_a_fraction_of_a_large_state(spark, sample, tmp_path,
     assert bag(job(spark, source, target)) == expected(source, job)
 
 
+def test_a_thousand_scattered_reviews_read_a_tenth_of_the_state(spark, sample, tmp_path, target):
+    source, job, arriving = tmp_path / "source", streaming.stream_product_ratings, 1000
+    rows = pq.read_table(Path(sample).with_name("sf0.1") / f"{REVIEWS.name}.parquet")
+    rows = rows.take(Random(0).sample(range(len(rows)), len(rows)))
+    folder = source / f"{REVIEWS.name}.parquet"
+    folder.mkdir(parents=True)
+    pq.write_table(rows[arriving:], folder / "bulk.parquet")
+    job(spark, source, target)
+
+    pq.write_table(rows[:arriving], folder / "scattered.parquet")
+    assert arriving <= rows_read(spark, lambda: job(spark, source, target)) < len(rows) / 10
+    assert bag(job(spark, source, target)) == expected(source, job)
+    standing = UpsertTable(Folder(spark, f"{target}/reviews"), REVIEWS.schema, facts.REVIEW_PAIR)
+    assert bag(standing.read()) == bag(facts.latest_reviews(stored(spark, source, REVIEWS.name)))
+
+
+def test_summed_steps_count_once_however_they_are_merged_or_repeated(spark, target):
+    totals = SummedTable(Folder(spark, str(target)), "id bigint, n bigint", ("id",), fan_in=2)
+    for step in (0, 1, 2, 2, 3):
+        totals.add(step, inline_table(spark, [(None, 1), (7, step), (7, -1)], totals.schema))
+    assert bag(totals.read()) == bag([(None, 4), (7, 2)])
+    assert bag(totals.read(2)) == bag([(None, 3), (7, 0)])
+
+
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):
     source, job = tmp_path / "source", streaming.stream_cancellation_windows
     (source / "pedido.parquet").mkdir(parents=True)
