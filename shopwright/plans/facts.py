@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.dates import month_of, months_before
 from shopwright.functions.money import total
-from shopwright.functions.sql import is_in, literal, named
+from shopwright.functions.sql import is_in, labels_where, literal, named
 from shopwright.operators.ordering import latest_per_key
 from shopwright.operators.skew import lookup
 from shopwright.schema.codes import ACTIVE, NOT_CANCELLED, PAID
@@ -90,18 +90,44 @@ def product_sales(shop: Shop, *product_columns: str) -> DataFrame:
 
     Lines are summed before they meet the products, so a best seller is one row in that join.
     """
+    sums = named(units_sold="sum(quantidade)", revenue=total(f"sum({LINE_REVENUE})"))
+    return named_sales(sold_lines(shop).groupBy("produto_id").agg(*sums), shop, *product_columns)
+
+
+def named_sales(sums: DataFrame, shop: Shop, *product_columns: str) -> DataFrame:
+    """Units and revenue per ``produto_id``, for the products that exist and with their names."""
+    return sums.join(products(shop, "nome_produto", *product_columns), "produto_id").selectExpr(
+        "produto_id AS product_id",
+        "nome_produto AS product_name",
+        "units_sold",
+        "revenue",
+        *product_columns,
+    )
+
+
+def sales_summary(shop: Shop) -> DataFrame:
+    """``order_count``, ``units_sold`` and ``revenue`` at three grains, in one pass over the lines.
+
+    ``grain`` names the column that a row is about. A ``month`` counts paid orders; a ``category``
+    and a ``produto_id`` count all that weren't cancelled. Orders are joined last, and exploding
+    keeps their partitioning where grouping sets would lose it, so they are counted in place.
+    """
+    lines, details = shop["item_pedido"], products(shop, "categoria_id")
+    counted = orders_in(shop, NOT_CANCELLED).selectExpr(
+        "pedido_id", f"{month_of('dt_pedido')} AS month", f"{is_in('status_id', PAID)} AS paid"
+    )
+    detailed = lookup(lines, details, "produto_id", spread_by="id_item")
+    sold = lookup(detailed, counted, "pedido_id", "inner", spread_by="id_item", keys_from=lines)
+    grains = {"month": "paid", "category": "category IS NOT NULL", "produto_id": "true"}
+    keys = named(**{grain: f"IF(grain = '{grain}', {grain}, NULL)" for grain in grains})
+    sums = named(order_count="count(*)", units_sold="sum(units)", revenue=total("sum(revenue)"))
     return (
-        sold_lines(shop)
-        .groupBy("produto_id")
-        .agg(*named(units_sold="sum(quantidade)", revenue=total(f"sum({LINE_REVENUE})")))
-        .join(products(shop, "nome_produto", *product_columns), "produto_id")
-        .selectExpr(
-            "produto_id AS product_id",
-            "nome_produto AS product_name",
-            "units_sold",
-            "revenue",
-            *product_columns,
-        )
+        with_category(sold, shop, "left", "id_item")
+        .selectExpr("*", f"explode({labels_where(grains)}) AS grain")
+        .groupBy("pedido_id", "grain", *keys)
+        .agg(*named(units="sum(quantidade)", revenue=f"sum({LINE_REVENUE})"))
+        .groupBy("grain", *grains)
+        .agg(*sums)
     )
 
 

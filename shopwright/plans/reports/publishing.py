@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.functions.money import TOTAL, total
 from shopwright.functions.sql import literal
 from shopwright.operators.frames import union_all
+from shopwright.operators.skew import is_small
 from shopwright.plans import facts
 from shopwright.plans.reports import customers, operations, revenue
 from shopwright.runtime import inline_table, materialize, run_each, run_together
@@ -30,9 +31,7 @@ CONTROL_COLUMNS = {
 }
 
 _FROM_TABLES = {
-    "monthly_revenue": revenue.monthly_revenue,
     "cancellation_rate": operations.cancellation_rate,
-    "category_revenue": revenue.category_revenue,
     "churn_risk": customers.churn_risk,
     "product_ratings": customers.product_ratings,
     "coupon_effectiveness": operations.coupon_effectiveness,
@@ -65,18 +64,20 @@ def run_reports(
 ) -> dict[str, DataFrame]:
     """Run the reports side by side, handing each to ``keep``. Product sales are computed once."""
 
-    def from_tables() -> dict[str, DataFrame]:
-        return run_each(
-            spark, _FROM_TABLES, lambda name: keep(name, _FROM_TABLES[name](spark, shop))
-        )
+    def keep_each(reports: Mapping[str, Callable], *arguments: object) -> dict[str, DataFrame]:
+        return run_each(spark, reports, lambda name: keep(name, reports[name](*arguments)))
 
-    def from_product_sales() -> dict[str, DataFrame]:
-        sales = materialize(facts.product_sales(shop), "product-sales")
-        return run_each(
-            spark, _FROM_PRODUCT_SALES, lambda name: keep(name, _FROM_PRODUCT_SALES[name](sales))
+    def from_lines() -> dict[str, DataFrame]:
+        months, categories, sales = _revenue_sums(spark, shop)
+        by_month, by_category, by_product = run_together(
+            spark,
+            lambda: keep("monthly_revenue", revenue.month_by_month(months)),
+            lambda: keep("category_revenue", revenue.ranked_categories(categories)),
+            lambda: keep_each(_FROM_PRODUCT_SALES, materialize(sales, "product-sales")),
         )
+        return {"monthly_revenue": by_month, "category_revenue": by_category, **by_product}
 
-    first, second = run_together(spark, from_product_sales, from_tables)
+    first, second = run_together(spark, from_lines, lambda: keep_each(_FROM_TABLES, spark, shop))
     return first | second
 
 
@@ -90,3 +91,19 @@ def control_totals(reports: dict[str, DataFrame]) -> DataFrame:
         )
         for name, column in CONTROL_COLUMNS.items()
     )
+
+
+def _revenue_sums(spark: SparkSession, shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Revenue per month, category and product, shuffling lines to their orders at most once.
+
+    Orders that can be broadcast cost no such shuffle, and three narrow passes are then cheaper.
+    """
+    if is_small(shop["pedido"]):
+        categories = revenue.category_revenue(spark, shop)
+        return facts.revenue_by_month(shop), categories, facts.product_sales(shop)
+    summary = materialize(facts.sales_summary(shop), "sales-summary", ["grain"])
+    months, categories, products = (
+        summary.where(f"grain = '{grain}'") for grain in ("month", "category", "produto_id")
+    )
+    months = months.selectExpr("month", "order_count", "revenue AS gross_revenue")
+    return months, categories, facts.named_sales(products, shop)

@@ -32,8 +32,7 @@ def monthly_revenue(
 
     An order counts once it has a line. Undated orders form a last row with a null month.
     """
-    months = facts.revenue_by_month(open_shop(spark, source), statuses)
-    return with_average_ticket(months).orderBy(F.asc_nulls_last("month"))
+    return month_by_month(facts.revenue_by_month(open_shop(spark, source), statuses))
 
 
 def top_products(spark: SparkSession, source: Source, limit: int = TOP_PRODUCTS) -> DataFrame:
@@ -51,7 +50,7 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     sums = named(
         order_count="count(DISTINCT pedido_id)", revenue=total(f"sum({facts.LINE_REVENUE})")
     )
-    return lines.groupBy("category").agg(*sums).orderBy(F.desc("revenue"), "category")
+    return ranked_categories(lines.groupBy("category").agg(*sums))
 
 
 def abc_curve(
@@ -74,6 +73,14 @@ def with_average_ticket(months: DataFrame) -> DataFrame:
     return months.selectExpr("*", f"{ratio('gross_revenue', 'order_count')} AS avg_ticket")
 
 
+def month_by_month(months: DataFrame) -> DataFrame:
+    return with_average_ticket(months).orderBy(F.asc_nulls_last("month"))
+
+
+def ranked_categories(sums: DataFrame) -> DataFrame:
+    return sums.select("category", "order_count", "revenue").orderBy(F.desc("revenue"), "category")
+
+
 def highest_revenue(sales: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
     return sales.orderBy(F.desc("revenue"), "product_id").limit(limit)
 

@@ -9,8 +9,9 @@ import pytest
 
 from shopwright.operators import skew
 from shopwright.operators.ordering import row_numbers
-from shopwright.plans import analytics, loading, migration, reports
-from tests.support import as_if_large, executed_plan, settings
+from shopwright.plans import analytics, facts, loading, migration, reports
+from shopwright.sources.shop import open_shop
+from tests.support import as_if_large, bag, executed_plan, settings, stored
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -35,6 +36,23 @@ def test_distinct_orders_are_counted_where_the_join_left_them(spark, sample):
     assert [columns for columns in keys if "pedido_id" in columns] == [["pedido_id"]] * 2
 
 
+def test_the_sales_summary_reads_and_joins_the_lines_once(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = executed_plan(facts.sales_summary(open_shop(spark, sample)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*preco_unitario", plan)) == 1
+    assert [keys for keys in shuffle_keys(plan) if "pedido_id" in keys] == [["pedido_id"]] * 2
+
+
+@pytest.mark.parametrize("kind", ["messy", "empty"])
+def test_reports_from_the_sales_summary_equal_those_run_alone(spark, request, target, kind):
+    source = request.getfixturevalue(kind)
+    with as_if_large(spark):
+        reports.publish_reports(spark, source, target)
+    for name in ("monthly_revenue", "category_revenue", "top_products", "abc_curve"):
+        published, alone = stored(spark, target, name), getattr(reports, name)(spark, source)
+        assert (published.dtypes, bag(published)) == (alone.dtypes, bag(alone))
+
+
 def test_supplier_margins_neither_copy_lines_nor_shuffle_orders_again(spark, sample):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(analytics.supplier_margin(spark, sample))
