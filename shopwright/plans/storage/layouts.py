@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.dates import month_of
 from shopwright.functions.money import total
-from shopwright.functions.sql import literal, named, quote
+from shopwright.functions.sql import is_in, literal, named, quote
 from shopwright.operators.frames import union_all
-from shopwright.operators.skew import lookup
+from shopwright.operators.skew import hot_keys, lookup
 from shopwright.plans import facts
 from shopwright.runtime import run_each, shuffle_partitions
 from shopwright.schema.legacy import LINES, ORDERS, PAYMENTS, REVIEWS, STOCK
@@ -86,7 +86,8 @@ def write_facts_by_order(
     """Store orders, lines and payments bucketed alike by order id, and count each order's rows.
 
     Through the catalog, the three tables then join without a shuffle, and a lookup of one order
-    reads one bucket. By default the number of buckets grows with the number of lines.
+    reads one bucket. By default the number of buckets grows with the number of lines. A plain join
+    gives each bucket to one task; :func:`join_to_orders` also spreads an order that outgrows one.
     """
     if buckets is not None and not 1 <= buckets <= _MAX_BUCKETS:
         raise ValueError(f"Spark allows 1 to {_MAX_BUCKETS} buckets, not {buckets}")
@@ -124,6 +125,28 @@ def write_facts_by_order(
     )
 
 
+def join_to_orders(spark: SparkSession, namespace: str, name: str, how: str = "inner") -> DataFrame:
+    """The lines or payments that :func:`write_facts_by_order` stored, each beside its order.
+
+    No row is shuffled. Most meet their order within their bucket. Those of the few huge orders,
+    fewer than twice the shuffle partitions, are read file by file instead, and their orders are
+    broadcast. ``how`` is inner, or left to keep the rows whose order is missing.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"rows cannot meet their orders in a {how} join")
+    rows, orders = (spark.table(f"{quote(namespace)}.{quote(t)}") for t in (name, ORDERS.name))
+    same_order = F.expr("pedido_id = id_pedido")
+    files = rows.inputFiles()
+    hot = hot_keys(spark.read.schema(rows.schema).parquet(*files), ["pedido_id"]) if files else None
+    if hot is None:
+        return rows.join(orders, same_order, how)
+    huge = [row.pedido_id for row in hot.collect()]
+    in_buckets = rows.where(f"NOT {is_in('pedido_id', huge)}").join(orders, same_order, how)
+    huge_orders = F.broadcast(orders.where(is_in("id_pedido", huge)))
+    in_files = rows.where(is_in("pedido_id", huge)).join(huge_orders, same_order, how)
+    return in_buckets.unionByName(in_files)
+
+
 def write_facts_by_product(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from shopwright.plans import storage
+from shopwright.plans.storage.layouts import join_to_orders
 from shopwright.plans.storage.transfers import IncompleteTransfer
 from shopwright.schema.legacy import CATEGORIES, LEGACY, ORDERS
 from shopwright.sources.embedded import embedded_database
@@ -23,6 +25,7 @@ from tests.support import (
     executed_plan,
     rows_of,
     rows_read,
+    settings,
     stopped_at,
     stored,
     table,
@@ -90,6 +93,30 @@ def test_bucketed_facts_join_without_a_shuffle_and_prune_lookups(spark, messy, e
         )
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_huge_order_is_joined_by_several_tasks_without_a_shuffle(spark, shop, target, how):
+    lines = ((n, n // 3 % 310 if n % 3 else 7) for n in range(30_000))
+    source = shop(
+        pedido=table("id_pedido", *((n,) for n in range(300))),
+        item_pedido=table("id_item pedido_id", *lines),
+    )
+    tables = {name: stored(spark, source, name) for name in ("pedido", "item_pedido", "pagamento")}
+    expected = tables["item_pedido"].join(tables["pedido"], F.expr("pedido_id = id_pedido"), how)
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.files.maxPartitionBytes": "1m",
+    }
+    with as_if_large(spark), settings(spark, small_tasks):
+        tables["item_pedido"] = tables["item_pedido"].repartition(8, "id_item")
+        storage.write_facts_by_order(spark, tables, target, namespace=f"huge_{how}")
+        joined = join_to_orders(spark, f"huge_{how}", "item_pedido", how)
+        assert "Exchange hashpartitioning" not in executed_plan(joined)
+        tasks = bag(joined.select(F.spark_partition_id()))
+        assert join_to_orders(spark, f"huge_{how}", "pagamento", how).isEmpty()
+    assert bag(joined) == bag(expected)
+    assert max(tasks.values()) < tasks.total() / 6
+
+
 def test_a_lookup_of_one_product_reads_a_fraction_of_each_table(spark, sample, empty, target):
     storage.write_facts_by_product(spark, empty, target)
     totals = storage.write_facts_by_product(spark, sample, target)
