@@ -72,8 +72,8 @@ class Closure:
                 continue
             values = {slot: F.expr(value) for slot, value in _slots(own, "row.").items()}
             lost = self._lost[key].withColumnRenamed("problem", f"problem_{len(rules)}")
-            keys = plain.withColumns(values)
-            rows = lookup(rows.withColumns(values), lost, values, spread_by="spread", keys_from=keys)
+            rows, keys = rows.withColumns(values), plain.withColumns(values)
+            rows = lookup(rows, lost, list(values), spread_by="spread", keys_from=keys)
             rules.append(reference.label)
 
         problems = [f"problem_{place}" for place in range(len(rules))]
@@ -88,7 +88,7 @@ class Closure:
         )
 
     def _settle(self) -> None:
-        """Measure the keys parents first, and again whenever a key that their table uses shrinks."""
+        """Measure the keys parents first, and again whenever their table loses parents."""
         spark, sizes, pending = session_of(self._tables), defaultdict(int), set(self._to)
         while pending:
             ready = self._topmost(pending)
@@ -172,7 +172,7 @@ def _only_parents(judged: DataFrame, reference: Reference) -> DataFrame:
 
 
 def _with_descendants(lost: DataFrame, jumps: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """The lost values and all below them. Jumps double in length, so 1,000 levels take ten passes."""
+    """The lost values and all below them. Jumps double, so 1,000 levels take ten passes."""
     own = f"struct({', '.join(slots)})"
     while True:
         landings = jumps.selectExpr(f"{own} AS start", f"xxhash64({own}) AS spread", "above.*")

@@ -105,9 +105,10 @@ def check_references(
 
     def check(child: str) -> DataFrame:
         found = union_all(orphans_of(each) for each in references if each.child == child)
+        key = model[child].primary_key or model[child].column_names
         return (out / "orphans").write(child, found).selectExpr(
             *names,
-            f"{json_object('row', model[child].primary_key or model[child].column_names)} AS row_key",
+            f"{json_object('row', key)} AS row_key",
             "value",
             "IF(size(unknown_columns) > 0, 'unknown_value', 'mismatch') AS problem",
             "array_join(unknown_columns, ',') AS unknown_columns",

@@ -100,9 +100,8 @@ def test_circles_of_tables_with_repeated_keys_match_brute_force(spark, seed, lar
     columns = tuple(map(Column, ("row", "a.b", "kept", "value_0", "spread")))
     key, up = ("row", "a.b"), ("kept", "value_0")
     within, across = KeyReference(up, "x", key), KeyReference(("spread",), "y", ("row",))
-    model = Model(
-        [Table("x", columns, references=(within, across)), Table("y", columns, references=(within,))]
-    )
+    references = {"x": (within, across), "y": (within,)}
+    model = Model(Table(name, columns, references=own) for name, own in references.items())
     draw = Random(seed)
 
     def row() -> tuple:
