@@ -10,13 +10,15 @@ from shopwright.functions.sql import json_object, literal
 from shopwright.operators.closure import Closure
 from shopwright.operators.frames import count_rows, union_all
 from shopwright.plans.discovery.catalog import infer_model, with_references
-from shopwright.runtime import inline_table, run_each, run_together
+from shopwright.runtime import inline_table, run_each
 from shopwright.schema.legacy import EXPORTED_TABLES
 from shopwright.sources.catalogs import read_catalog, write_catalog
 from shopwright.sources.folder import Location, output_folder
 from shopwright.sources.shop import Source, open_matching, open_undocumented
 
 _ACCOUNTS = "table_name string, input_rows bigint, kept_rows bigint, quarantined_rows bigint"
+# Each running write holds its broadcasts and threads in the memory of the submitting process.
+_TABLES_AT_ONCE = 3
 
 
 def quarantine_orphans(
@@ -52,22 +54,17 @@ def quarantine_orphans(
     if audit.has("accounts"):
         audit.write_summary("accounts", inline_table(spark, [], _ACCOUNTS))
     write_catalog(out, model)
-    # Each thread builds its own frame: over in-memory tables, Spark's expressions hold state.
-    judged = Closure(frames, model).judged
+    closure = Closure(frames, model)
+    quarantined: dict[str, DataFrame] = {}
 
-    def keep(name: str) -> DataFrame:
-        return out.write(name, judged(name).where("kept").select("row.*"))
+    def split(name: str) -> tuple:
+        judged = closure.judged(name)
+        kept = out.write(name, judged.where("kept").select("row.*"))
+        quarantined[name] = quarantine.write(name, judged.where("NOT kept").drop("kept"))
+        parts = {"input": frames[name], "kept": kept, "quarantined": quarantined[name]}
+        return name, *count_rows(parts).values()
 
-    def set_aside(name: str) -> DataFrame:
-        return quarantine.write(name, judged(name).where("NOT kept").drop("kept"))
-
-    given, kept, quarantined = run_together(
-        spark,
-        lambda: count_rows(frames),
-        lambda: count_rows(run_each(spark, model, keep)),
-        lambda: run_each(spark, model, set_aside),
-    )
-    accounts = [(name, given[name], kept[name], n) for name, n in count_rows(quarantined).items()]
+    accounts = run_each(spark, model, split, _TABLES_AT_ONCE).values()
     if unbalanced := [name for name, rows, *parts in accounts if rows != sum(parts)]:
         raise RuntimeError(f"rows were lost or doubled in {', '.join(unbalanced)}")
     audit.write_summary("accounts", inline_table(spark, accounts, _ACCOUNTS))

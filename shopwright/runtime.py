@@ -84,10 +84,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_each(
-    spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]
+    spark: SparkSession,
+    keys: Iterable[Key],
+    action: Callable[[Key], Result],
+    at_once: int = _CONCURRENT_ACTIONS,
 ) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in running.items()}
 
