@@ -7,83 +7,99 @@ Huhtala et al., "TANE" (1999).
 
 Each candidate gets an upper bound on its distinct values, by three steps of rising cost. The
 product of its parts' bounds reads nothing, a sketch shuffles no values, and only what survives both
-is counted. So every reported figure is exact.
+is counted. In a large table, only the rows whose hash repeats have their values compared for that.
+So every reported figure is exact.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import batched, combinations
 from math import ceil, floor, inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from shopwright.functions.sql import literal, named, quote, unpivot
+from shopwright.functions.sql import literal, named, quote
 from shopwright.operators.frames import count_rows, union_all
+from shopwright.operators.partitioning import partitions_for
+from shopwright.operators.repeats import possible_repeats, with_hashes
 from shopwright.operators.stacking import (
     ColumnSet,
     Tables,
     packed_counts,
     session_of,
     single_columns,
-    stack,
 )
-from shopwright.runtime import inline_table
+from shopwright.runtime import inline_table, materialize, run_each
+from shopwright.schema.spec import INTEGER_TYPES
 
 _REPEATS = "table_name string, column_names string, value array<string>"
 _SKETCH_BITS = 14
+_SKETCHES_PER_SCAN = 96
 # Eighteen standard errors above a sketch's estimate, taken as a sure upper bound of the true count.
 _SURE_MULTIPLE_OF_ESTIMATE = 1.15
 
 
 class NearKey(NamedTuple):
-    """Some ``columns`` of a table, with its ``surplus_rows`` beyond the first of each value."""
+    """Some ``columns`` of a table, with its ``surplus_rows`` beyond the first of each value.
+
+    All rows that share their value with another are among the ``suspects``.
+    """
 
     columns: ColumnSet
     row_count: int
     surplus_rows: int
+    suspects: DataFrame
 
 
 def near_keys(tables: Tables, max_width: int, max_surplus_share: float) -> Iterator[NearKey]:
     """The minimal sets of up to ``max_width`` columns with at most that share of surplus rows.
 
-    Null equals null, and equal rows count each time. A table without rows has no such set. All
-    tables share the two scans that a width takes.
+    Null equals null, and equal rows count each time. A table without rows has no such set. The
+    tables are searched side by side.
     """
     if not 0 <= max_surplus_share < 1:
         raise ValueError("max_surplus_share must be at least 0 and below 1")
     sizes, tolerated = count_rows(tables), Fraction(str(max_surplus_share))
-    needed = {name: size - floor(tolerated * size) for name, size in sizes.items()}
-    most_values: dict[ColumnSet, float] = {}
+
+    def search(name: str) -> list[NearKey]:
+        size = sizes[name]
+        return list(_search({name: tables[name]}, size, floor(tolerated * size), max_width))
+
+    for found in run_each(session_of(tables), filter(sizes.get, tables), search).values():
+        yield from found
+
+
+def repeated_values(tables: Tables, keys: Sequence[NearKey]) -> DataFrame:
+    """Per key, each ``value`` that several rows have, as texts, with its ``row_count``."""
+    nothing = inline_table(session_of(tables), [], _REPEATS)
+
+    def values(key: NearKey) -> DataFrame:
+        value = ", ".join(f"string({quote(column)})" for column in key.columns.columns)
+        names = literal(key.columns.table), literal(key.columns.name)
+        return key.suspects.selectExpr(*names, f"array({value})").toDF(*nothing.columns)
+
+    groups = union_all([nothing, *map(values, keys)]).groupBy(*nothing.columns)
+    return groups.agg(*named(row_count="count(*)")).where("row_count > 1")
+
+
+def _search(table: Tables, size: int, max_surplus: int, max_width: int) -> Iterator[NearKey]:
+    (rows,), most_values = table.values(), {}
 
     def may_suffice(columns: ColumnSet) -> bool:
-        return most_values[columns] >= needed[columns.table]
+        return most_values[columns] >= size - max_surplus
 
-    level = [column for column in single_columns(tables) if sizes[column.table]]
+    level = single_columns(table)
     for _ in range(max_width):
         most_values |= {columns: _product_bound(columns, most_values) for columns in level}
-        for bound in (_sketched_bounds, _exact_counts):
-            if undecided := list(filter(may_suffice, level)):
-                most_values |= bound(tables, undecided)
-        for columns in filter(may_suffice, level):
-            size = sizes[columns.table]
-            yield NearKey(columns, size, size - most_values[columns])
-        level = list(_widened([columns for columns in level if not may_suffice(columns)], tables))
-
-
-def repeated_values(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
-    """Per set, each ``value`` that several rows have, as texts, with its ``row_count``."""
-    cells, nothing = defaultdict(list), inline_table(session_of(tables), [], _REPEATS)
-    for columns in sets:
-        value = ", ".join(f"string({quote(column)})" for column in columns.columns)
-        names = literal(columns.table), literal(columns.name)
-        cells[columns.table].append((*names, f"array({value})"))
-    values = (tables[name].selectExpr(unpivot(cells[name], nothing.columns)) for name in cells)
-    groups = union_all([nothing, *values]).groupBy(*nothing.columns)
-    return groups.agg(*named(row_count="count(*)")).where("row_count > 1")
+        for some in batched(list(filter(may_suffice, level)), _SKETCHES_PER_SCAN):
+            most_values |= _sketched_bounds(rows, some)
+        counted = _exact_counts(rows, size, list(filter(may_suffice, level)))
+        most_values |= {found.columns: size - found.surplus_rows for found in counted}
+        yield from (found for found in counted if may_suffice(found.columns))
+        level = list(_widened([columns for columns in level if not may_suffice(columns)], table))
 
 
 def _product_bound(columns: ColumnSet, most_values: Mapping[ColumnSet, float]) -> float:
@@ -96,18 +112,34 @@ def _product_bound(columns: ColumnSet, most_values: Mapping[ColumnSet, float]) -
     )
 
 
-def _sketched_bounds(tables: Tables, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    cells = stack(tables, sets)
-    # A hash skips nulls, and would take (1, null) and (null, 1) for one value.
-    value = ", ".join(f"{slot}, {slot} IS NULL" for slot in cells.columns[1:])
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({value}), {_SKETCH_BITS}))"
-    found = cells.groupBy("set_id").agg(*named(estimate=estimate)).collect()
-    return {sets[set_id]: ceil(count * _SURE_MULTIPLE_OF_ESTIMATE) for set_id, count in found}
-
-
-def _exact_counts(tables: Tables, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    found = packed_counts(tables, sets).groupBy("set_id").sum("distinct_values").collect()
-    return {sets[set_id]: count for set_id, count in found}
+def _sketched_bounds(rows: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    # A column per sketch: with a group per sketch, Spark would sort a copy of each row for each.
+    extended, hashes = with_hashes(rows, [columns.columns for columns in sets])
+    hashed = extended.selectExpr(*(f"{value} AS set_{at}" for at, value in enumerate(hashes)))
+    sketches = (f"hll_sketch_agg({name}, {_SKETCH_BITS})" for name in hashed.columns)
+    (found,) = hashed.selectExpr(*(f"hll_sketch_estimate({each})" for each in sketches)).collect()
+    return {each: ceil(count * _SURE_MULTIPLE_OF_ESTIMATE) for each, count in zip(sets, found)}
+
+
+def _exact_counts(rows: DataFrame, size: int, sets: Sequence[ColumnSet]) -> list[NearKey]:
+    if not sets:
+        return []
+    frames, counted = {"all": rows}, {each: ColumnSet("all", each.columns) for each in sets}
+    # Packed ids are smaller than their hashes.
+    ids = {(column,) for column, kind in rows.dtypes if kind in INTEGER_TYPES}
+    wide = [each for each in sets if each.columns not in ids]
+    if partitions_for(rows.sparkSession, size * len(wide), narrow=True):
+        used = dict.fromkeys(quote(column) for each in wide for column in each.columns)
+        suspects = possible_repeats(rows.select(*used), [each.columns for each in wide], size)
+        frames["suspects"] = materialize(suspects, "possible-repeats")
+        for place, each in enumerate(wide):
+            counted[each] = ColumnSet("suspects", each.columns, f"_set = {place}")
+    counts = packed_counts(frames, list(counted.values())).groupBy("set_id")
+    surplus = dict(counts.agg(*named(surplus="sum(rows - distinct_values)")).collect())
+    return [
+        NearKey(each, size, surplus.get(set_id, 0), frames[part.table].where(part.where))
+        for set_id, (each, part) in enumerate(counted.items())
+    ]
 
 
 def _widened(short: Sequence[ColumnSet], tables: Tables) -> Iterator[ColumnSet]:

@@ -35,10 +35,10 @@ def discover_near_keys(
     frames = open_matching(spark, source, tables)
     out = output_folder(spark, target, "near-keys", source)
     found = list(near_keys(frames, max_width, max_surplus_share))
-    inexact = [key.columns for key in found if key.surplus_rows]
+    inexact = [key for key in found if key.surplus_rows]
     repeats = out.write("repeats", repeated_values(frames, inexact))
 
-    rows = [(key.table, key.name, len(key.columns), *counts) for key, *counts in found]
+    rows = [(key.table, key.name, len(key.columns), *counts) for key, *counts, _ in found]
     keys = inline_table(spark, rows, _KEYS)
     figures = named(repeated_values="count(*)", largest_group="max(row_count)")
     report = keys.join(repeats.groupBy(*keys.columns[:2]).agg(*figures), keys.columns[:2], "left")

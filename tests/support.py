@@ -144,6 +144,11 @@ def guarded(method: str) -> AbstractContextManager:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The input rows of all stages that the action runs."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that the action runs."""
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
     action()
@@ -153,7 +158,12 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it skipped.
     ran = [info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
-    return sum(context.statusStore().lastStageAttempt(info.stageId).inputRecords() for info in ran)
+    return [context.statusStore().lastStageAttempt(info.stageId) for info in ran]
+
+
+def small_tasks(rows: int) -> AbstractContextManager:
+    """Make a small table need many tasks, by giving each only so many rows."""
+    return patch("shopwright.operators.partitioning._ROWS_PER_TASK", rows)
 
 
 @contextmanager

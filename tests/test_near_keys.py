@@ -14,7 +14,16 @@ from shopwright.operators import near_keys
 from shopwright.plans import discovery
 from shopwright.runtime import inline_table
 from shopwright.schema.legacy import EXPORTED_TABLES
-from tests.support import as_if_large, bag, duckdb_over, guarded, rows_of, stored
+from tests.support import (
+    as_if_large,
+    bag,
+    duckdb_over,
+    guarded,
+    rows_of,
+    small_tasks,
+    stages_of,
+    stored,
+)
 
 
 def plain_near_keys(name: str, columns: list[str], rows: list[tuple]) -> Iterator[tuple]:
@@ -70,3 +79,18 @@ def test_the_shop_matches_brute_force(spark, request, kind):
     with guarded("parquet"):
         assert bag(discovery.discover_near_keys(spark, source)) == bag(expected)
     assert kind == "empty" or any(width > 1 and surplus for _, _, width, _, surplus, *_ in expected)
+
+
+def test_a_large_table_shuffles_hashes_rather_than_its_values(spark):
+    text = "sha2(string(greatest(id, 300)), 512)"
+    rows = spark.range(8000, numPartitions=2).selectExpr(f"IF(id < 7990, {text}, NULL) AS text")
+    found = []
+    with small_tasks(1000):
+        stages = stages_of(
+            spark,
+            lambda: found.extend(
+                rows_of(discovery.discover_near_keys(spark, {"notes": rows}, tables=["*"]))
+            ),
+        )
+    assert found == [("notes", "text", 1, 8000, 309, 2, 301)]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 8000 * 40
