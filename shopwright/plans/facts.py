@@ -12,7 +12,8 @@ from shopwright.functions.dates import month_of, months_before
 from shopwright.functions.money import total
 from shopwright.functions.sql import is_in, labels_where, literal, named
 from shopwright.operators.ordering import latest_per_key
-from shopwright.operators.skew import lookup
+from shopwright.operators.partitioning import partitions_for
+from shopwright.operators.skew import is_small, lookup
 from shopwright.schema.codes import ACTIVE, NOT_CANCELLED, PAID
 from shopwright.sources.shop import Shop
 
@@ -77,12 +78,10 @@ def sold_lines(
     With ``product_columns``, only lines of existing products, with those columns attached. Orders
     are joined last, so that counting distinct orders afterwards needs no further shuffle.
     """
-    lines = detailed = shop["item_pedido"]
-    if product_columns:
-        details = products(shop, *product_columns)
-        detailed = lookup(lines, details, "produto_id", "inner", spread_by="id_item")
-    counted = orders_in(shop, statuses).select("pedido_id")
-    return lookup(detailed, counted, "pedido_id", "inner", spread_by="id_item", keys_from=lines)
+    lines, counted = shop["item_pedido"], orders_in(shop, statuses).select("pedido_id")
+    if not product_columns:
+        return lookup(lines, counted, "pedido_id", "inner", spread_by="id_item")
+    return _by_order(lines, products(shop, *product_columns), "inner", counted)
 
 
 def product_sales(shop: Shop, *product_columns: str) -> DataFrame:
@@ -116,8 +115,7 @@ def sales_summary(shop: Shop) -> DataFrame:
     counted = orders_in(shop, NOT_CANCELLED).selectExpr(
         "pedido_id", f"{month_of('dt_pedido')} AS month", f"{is_in('status_id', PAID)} AS paid"
     )
-    detailed = lookup(lines, details, "produto_id", spread_by="id_item")
-    sold = lookup(detailed, counted, "pedido_id", "inner", spread_by="id_item", keys_from=lines)
+    sold = _by_order(lines, details, "left", counted)
     grains = {"month": "paid", "category": "category IS NOT NULL", "produto_id": "true"}
     keys = named(**{grain: f"IF(grain = '{grain}', {grain}, NULL)" for grain in grains})
     sums = named(order_count="count(*)", units_sold="sum(units)", revenue=total("sum(revenue)"))
@@ -180,3 +178,16 @@ def placed_by(as_of: datetime | None) -> str:
 def at_risk(months: int) -> str:
     """Whether an active customer's ``last_order_at`` lies over some months before ``today``."""
     return f"status = {literal(ACTIVE)} AND last_order_at < {months_before('today', months)}"
+
+
+def _by_order(lines: DataFrame, details: DataFrame, how: str, counted: DataFrame) -> DataFrame:
+    """Lines with their product's ``details`` and their order, a bounded number of them per task.
+
+    Counting orders where this join leaves them takes memory for nearly every line of a task.
+    """
+    tasks = partitions_for(lines.sparkSession, lines.count())
+    by_product = None if is_small(details) else tasks
+    rows = lookup(lines, details, "produto_id", how, spread_by="id_item", partitions=by_product)
+    return lookup(
+        rows, counted, "pedido_id", "inner", spread_by="id_item", keys_from=lines, partitions=tasks
+    )
