@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shopwright.operators.skew import lookup
-from shopwright.plans import migration, reports
+from shopwright.plans import analytics, migration, reports
 from shopwright.sources.shop import open_shop
 from tests.support import as_if_large, bag, small_tasks, stages_of
 
@@ -39,3 +39,7 @@ def test_compared_reports_spread_lines_by_their_number(spark, messy):
 def test_published_reports_spread_lines_by_their_number(spark, messy):
     with as_if_large(spark):
         assert_lines_are_spread(spark, reports.publish_reports, messy)
+
+
+def test_supplier_margins_spread_lines_by_their_number(spark, messy):
+    assert_lines_are_spread(spark, analytics.supplier_margin, messy)
