@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shopwright.operators.skew import lookup
-from shopwright.plans import analytics, migration, reports
+from shopwright.plans import analytics, facts, migration, reports, storage
 from shopwright.sources.shop import open_shop
 from tests.support import as_if_large, bag, small_tasks, stages_of
 
@@ -43,3 +43,10 @@ def test_published_reports_spread_lines_by_their_number(spark, messy):
 
 def test_supplier_margins_spread_lines_by_their_number(spark, messy):
     assert_lines_are_spread(spark, analytics.supplier_margin, messy)
+
+
+def test_the_sales_of_a_legacy_store_are_spread_like_those_of_an_export(spark, messy, target):
+    storage.create_legacy_store(spark, messy, target)
+    assert_lines_are_spread(
+        spark, lambda spark, store: facts.sales_summary(open_shop(spark, store)), str(target)
+    )
