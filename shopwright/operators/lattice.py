@@ -7,7 +7,8 @@ of the lattice are skipped, as in Papenbrock and Naumann, "A Hybrid Approach to
 Dependency Discovery" (2016).
 
 In a large table, a candidate is first tried on the groups in a narrow range of hashes. Only if it
-survives is it shuffled in full, and nothing is reported that has not been counted on all rows.
+survives is it shuffled in full, and nothing is reported that has not been counted on all rows. Of a
+candidate that hardly repeats, only hashes are shuffled, and then the rows whose hash is shared.
 
 Column sets are bit masks here, with the table's first column as the lowest bit.
 """
@@ -24,7 +25,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from shopwright.functions.sql import named, quote
+from shopwright.functions.sql import all_set, named, quote
+from shopwright.operators.partitioning import partitions_for
+from shopwright.operators.repeats import possible_repeats
 from shopwright.operators.stacking import Tables, session_of
 from shopwright.runtime import inline_table, materialize, run_each
 
@@ -122,12 +125,12 @@ class _Search:
         self._names, self._all = rows.columns, (1 << len(rows.columns)) - 1
         self._rows = rows.toDF(*(f"c{bit}" for bit in _bits(self._all)))
         self._min_repeats, self._skip_nulls = min_repeats or 0, skip_nulls
-        self._stride = max(size // _PROBED_GROUPS, 1)
+        self._size, self._stride = size, max(size // _PROBED_GROUPS, 1)
         self._keys = _Border(self._all, max_width)
         self._determinants = {
             bit: _Border(self._all & ~bit, max_width) for bit in _bits(self._all) if min_repeats
         }
-        self._counted: dict[int, tuple[int, int]] = {}
+        self._repeats: dict[int, int] = {}
         self._probed: set[int] = set()
         self._rare: set[int] = set()
         self._seemingly_rare: set[int] = set()
@@ -137,12 +140,17 @@ class _Search:
             self._learn(trials, self._run(trials) if size else [])
 
     def keys(self) -> dict[Columns, int]:
-        return {self._named(key): self._counted[key][0] for key in sorted(self._keys.sets)}
+        """Each key with the number of rows that it tells apart."""
+        found = [self._named(key) for key in sorted(self._keys.sets)]
+        if not (self._skip_nulls and self._size and found):
+            return dict.fromkeys(found, self._size)
+        filled = (f"count_if({all_set(key)})" for key in found)
+        return dict(zip(found, self._rows.toDF(*self._names).selectExpr(*filled).first()))
 
     def dependencies(self) -> Iterator[Determination]:
         for bit, border in self._determinants.items():
             for found in sorted(border.sets):
-                yield Determination(self._named(found), *self._named(bit), self._counted[found][1])
+                yield Determination(self._named(found), *self._named(bit), self._repeats[found])
 
     def _named(self, columns: int) -> Columns:
         return tuple(name for place, name in enumerate(self._names) if columns >> place & 1)
@@ -159,7 +167,7 @@ class _Search:
             undecided = sum(bit for bit, border in borders if _holds_any(columns, border.sets))
             return _Trial(columns, undecided & ~columns, 1)
 
-        return list(map(trial, sorted(wanted - self._counted.keys(), key=int.bit_count)))
+        return list(map(trial, sorted(wanted - self._repeats.keys(), key=int.bit_count)))
 
     def _learn(self, trials: list[_Trial], summaries: list[Row]) -> None:
         by_set, evidence = defaultdict(list), set()
@@ -169,7 +177,7 @@ class _Search:
             repeats = sum(summary.rows - summary.groups for summary in by_set[columns])
             self._probed.add(columns)
             if stride == 1:
-                self._counted[columns] = sum(summary.rows for summary in by_set[columns]), repeats
+                self._repeats[columns] = repeats
             if repeats * stride < self._min_repeats:
                 (self._rare if stride == 1 else self._seemingly_rare).add(columns)
             evidence |= {
@@ -188,16 +196,12 @@ class _Search:
     def _run(self, trials: list[_Trial]) -> list[Row]:
         """A few rows per trial: groups, their rows, and the watched columns that they agree in."""
         bits = list(_bits(self._all))
-        listed = ", ".join("({}L, {}L, {}L)".format(*trial) for trial in trials)
-        nulls = " + ".join(f"IF(c{bit} IS NULL, {bit}L, 0L)" for bit in bits)
         keys = {f"k{bit}": f"IF(columns & {bit} != 0, c{bit}, NULL)" for bit in bits}
-        hashes = {f"h{bit}": f"xxhash64(c{bit})" for bit in bits}
         watched = {bit: f"IF(watched & {bit} != 0, h{bit}, NULL)" for bit in bits}
         constant = " + ".join(f"IF(min({h}) = max({h}), {bit}L, 0L)" for bit, h in watched.items())
         agreed = f"IF(count(*) > 1, ({constant}) & ~bit_or(skipped), NULL)"
         groups = (
-            self._rows.select("*", *named(**hashes, skipped=nulls if self._skip_nulls else "0L"))
-            .selectExpr("*", f"inline(array({listed})) AS (columns, watched, stride)")
+            self._tried_rows(trials)
             .select("*", *named(**keys))
             .where("columns & skipped = 0")
             .where(f"stride = 1 OR xxhash64({', '.join(keys)}) % stride = 0")
@@ -213,6 +217,29 @@ class _Search:
         lane = named(lane=f"pmod(hash(agreed), {_WITNESSES})")
         return groups.groupBy("columns", *lane).agg(*summary).collect()
 
+    def _tried_rows(self, trials: list[_Trial]) -> DataFrame:
+        """The rows once per trial. One that is alone in its group proves nothing, and may lack."""
+        bits = list(_bits(self._all))
+        nulls = " + ".join(f"IF(c{bit} IS NULL, {bit}L, 0L)" for bit in bits)
+        hashes = {f"h{bit}": f"xxhash64(c{bit})" for bit in bits}
+        derived = named(**hashes, skipped=nulls if self._skip_nulls else "0L")
+
+        def listed(some: list[_Trial]) -> str:
+            return f"array({', '.join('({}L, {}L, {}L)'.format(*trial) for trial in some)})"
+
+        def tried(rows: DataFrame, array: str) -> DataFrame:
+            each = f"inline({array}) AS (columns, watched, stride)"
+            return rows.select("*", *derived).selectExpr("*", each).drop("_set")
+
+        rare = [t for t in trials if t.stride == 1 and t.columns in self._seemingly_rare]
+        if not partitions_for(self._rows.sparkSession, self._size * len(rare), narrow=True):
+            return tried(self._rows, listed(trials))
+        sets = [[f"c{bit}" for bit in _bits(trial.columns)] for trial in rare]
+        suspects = possible_repeats(self._rows, sets, self._size)
+        found = tried(suspects, f"array({listed(rare)}[_set])")
+        others = [trial for trial in trials if trial not in rare]
+        return found.union(tried(self._rows, listed(others))) if others else found
+
 
 def _bits(columns: int) -> Iterator[int]:
     return (1 << place for place in range(columns.bit_length()) if columns >> place & 1)

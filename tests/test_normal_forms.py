@@ -13,7 +13,7 @@ from shopwright.operators.lattice import Determination, Structure, table_structu
 from shopwright.operators.normal_forms import closure, rejoin, restores, rules_of, synthesize
 from shopwright.plans import discovery
 from shopwright.runtime import inline_table
-from tests.support import bag, stored
+from tests.support import bag, small_tasks, stages_of, stored
 
 COLUMNS = tuple("abcdefg")
 
@@ -148,3 +148,14 @@ def test_a_dependency_needs_one_repeat_in_twenty_rows(spark, size, listed):
     rows = [(n, max(n, 1), max(n, 1) % 2) for n in range(size)]
     found = table_structure(frame(spark, rows, 3), 0.05).dependencies
     assert found == [Determination(("b",), "c", 1)] * listed
+
+
+def test_sets_that_hardly_repeat_are_confirmed_without_shuffling_their_values(spark, monkeypatch):
+    monkeypatch.setattr("shopwright.operators.lattice._PROBED_GROUPS", 100)
+    # One value holds all repeats of b, so a range of hashes takes b for nearly unique.
+    columns = "sha2(string(id), 512)", "sha2(string(greatest(id, 400)), 512)", "id < 2000"
+    rows, found = spark.range(8000, numPartitions=2).selectExpr(*columns).toDF(*"abc"), []
+    with small_tasks(1000):
+        stages = stages_of(spark, lambda: found.append(table_structure(rows, 0.05)))
+    assert found == [Structure(("a", "b", "c"), [("a",)], [Determination(("b",), "c", 400)])]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 8000 * 100
