@@ -50,3 +50,7 @@ def test_the_sales_of_a_legacy_store_are_spread_like_those_of_an_export(spark, m
     assert_lines_are_spread(
         spark, lambda spark, store: facts.sales_summary(open_shop(spark, store)), str(target)
     )
+
+
+def test_category_revenue_spreads_lines_by_their_number(spark, messy):
+    assert_lines_are_spread(spark, reports.category_revenue, messy)
