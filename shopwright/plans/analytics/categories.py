@@ -8,6 +8,7 @@ from shopwright.functions.money import total
 from shopwright.functions.sql import named
 from shopwright.operators.frames import union_all
 from shopwright.operators.hierarchy import ROOTED, climb
+from shopwright.operators.partitioning import partitions_for
 from shopwright.operators.skew import lookup
 from shopwright.plans import facts
 from shopwright.runtime import materialize, run_together
@@ -85,13 +86,12 @@ def category_subtree_revenue(spark: SparkSession, source: Source) -> DataFrame:
     members = tree.join(own, "node", "left").selectExpr(
         "explode(line) AS category_id", "node", "revenue"
     )
-    orders = (
-        lookup(per_order, tree, "node", "inner", spread_by="pedido_id")
-        .selectExpr("explode(line) AS category_id", "pedido_id")
-        .distinct()
-    )
+    placed = lookup(per_order, tree, "node", "inner", spread_by="pedido_id")
+    orders = placed.selectExpr("explode(line) AS category_id", "pedido_id")
+    if partitions := partitions_for(spark, orders.count(), narrow=True):
+        orders = orders.repartition(partitions, *orders.columns)
     return (
-        union_all([members, orders])
+        union_all([members, orders.distinct()])
         .groupBy("category_id")
         .agg(
             *named(

@@ -54,3 +54,14 @@ def test_the_sales_of_a_legacy_store_are_spread_like_those_of_an_export(spark, m
 
 def test_category_revenue_spreads_lines_by_their_number(spark, messy):
     assert_lines_are_spread(spark, reports.category_revenue, messy)
+
+
+def test_the_orders_of_subtrees_are_spread_however_deep_the_tree(spark, shop):
+    source = shop(
+        categoria=[{"cat_id": n, "cat_pai": n - 1 or None} for n in range(1, 21)],
+        produto=[{"id_produto": 1, "categoria_id": 20}],
+        pedido=[{"id_pedido": n} for n in range(100)],
+        item_pedido=[{"id_item": n, "pedido_id": n} for n in range(100)],
+    )
+    stages = run_in_small_tasks(spark, analytics.category_subtree_revenue, source, 25)
+    assert any(s.numTasks() >= 40 and s.shuffleReadRecords() >= 2000 for s in stages)
