@@ -1,8 +1,9 @@
 """How many rows column sets have in common, measured for all pairs of them in one pass.
 
-Each set's values are counted first, so a hot value is one row. The sets that hold a value then meet
-in a list that is no longer than the list of sets. The cost thus follows the number of sets, not of
-their pairs, as in Kruse et al., "Scaling Out the Discovery of Inclusion Dependencies" (2015).
+A hot value is counted where it is read, and any other after one shuffle by value. The sets that
+hold a value then meet in a list that is no longer than the list of sets. The cost thus follows the
+number of sets, not of their pairs, as in Kruse et al., "Scaling Out the Discovery of Inclusion
+Dependencies" (2015).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shopwright.functions.sql import named
-from shopwright.operators.stacking import ColumnSet, Tables, per_set, value_counts
+from shopwright.operators.stacking import ColumnSet, Tables, per_set, summarize_cells
 
 Pair = tuple[ColumnSet, ColumnSet]
 
@@ -55,9 +56,11 @@ def meet(tables: Tables, pairs: Collection[Pair]) -> tuple[Sequence[ColumnSet],
     for own, other in pairs:
         partners[own].append(str(ids[other]))
     listed = per_set([f"array({', '.join(partners[columns])})" for columns in sets])
-    counts = value_counts(tables, sets)
-    slots = counts.drop("set_id", "rows").columns
-    meetings = counts.groupBy(*slots).agg(*named(holders="collect_list(struct(set_id, rows))"))
-    return sets, meetings.selectExpr("*", "inline(holders)").selectExpr(
-        *slots, "struct(set_id, rows) AS own", "holders", f"{listed} AS partners"
-    )
+
+    def gather(counts: DataFrame, slots: list[str]) -> DataFrame:
+        own = "struct(set_id, rows)"
+        holders = f"collect_list({own}) OVER (PARTITION BY {', '.join(slots)})"
+        return counts.selectExpr(*slots, "set_id", f"{own} AS own", f"{holders} AS holders")
+
+    meetings = summarize_cells(tables, sets, lambda column: column != "set_id", gather)
+    return sets, meetings.selectExpr("* EXCEPT (set_id)", f"{listed} AS partners")

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from shopwright.functions.sql import all_set, labels_where, quote
 from shopwright.operators.overlaps import Pair, meet, overlaps
 from shopwright.operators.skew import lookup
-from shopwright.operators.stacking import ColumnSet, Tables, session_of
+from shopwright.operators.stacking import ColumnSet, Tables, session_of, stack
 from shopwright.runtime import inline_table, materialize
 from shopwright.schema.spec import KeyReference, Model
 
 REFERENCE = "child_table string, child_columns string, parent_table string, parent_columns string"
 
 _KEY_TYPES = ("bigint", "string")
+# How far the share of values that are tried first exceeds the tolerated share of orphans.
+_PROBE_MARGIN = Fraction(1, 20)
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,9 @@ def find_inclusions(
     """The references of ids and texts, from any table to another among ``parents``, that hold.
 
     One holds if it has rows, few enough of them are orphans, and all its parts hold too. Each width
-    takes one pass over the columns that are still in question. ``may_link`` tells which references
-    of one column may take part.
+    takes one pass over the columns that are still in question. Most wider candidates are accidents
+    that a part of their values refutes beforehand. ``may_link`` tells which references of one
+    column may take part.
     """
     tolerated = Fraction(str(max_orphan_share))
     comparable = [
@@ -107,7 +110,8 @@ def find_inclusions(
             if found.checked_rows and found.orphan_rows <= tolerated * found.checked_rows
         ]
         yield from holding
-        candidates = list(_widened([found.reference for found in holding], singles, tables))
+        wider = list(_widened([found.reference for found in holding], singles, tables))
+        candidates = _not_refuted(tables, wider, tolerated)
 
 
 def measure_references(tables: Tables, references: Collection[Reference]) -> Iterator[Inclusion]:
@@ -171,6 +175,34 @@ def orphan_rows(tables: Tables, reference: Reference) -> DataFrame:
     return found.select("row", "unknown_columns")
 
 
+def _not_refuted(
+    tables: Tables, references: list[Reference], tolerated: Fraction
+) -> list[Reference]:
+    """The references with no more orphans in a range of hashes than all their rows may have.
+
+    Equal values hash alike, so an orphan found there is real.
+    """
+    share = tolerated + _PROBE_MARGIN
+    if not references or share >= Fraction(1, 2):
+        return references
+
+    def probed(columns: ColumnSet) -> ColumnSet:
+        hashed = f"xxhash64({', '.join(map(quote, columns.columns))})"
+        within = f"{columns.where} AND {hashed} BETWEEN 0 AND {int(share * 2**64)}"
+        return replace(columns, where=within)
+
+    children = list(dict.fromkeys(reference.sets[0] for reference in references))
+    sizes = dict(stack(tables, children).groupBy("set_id").count().collect())
+    allowed = {child: tolerated * sizes.get(set_id, 0) for set_id, child in enumerate(children)}
+    pairs = [tuple(map(probed, reference.sets)) for reference in references]
+    found = overlaps(tables, [*pairs, *((own, own) for own in map(probed, children))])
+    return [
+        reference
+        for reference, (child, parent) in zip(references, pairs)
+        if found[child, child].rows - found[child, parent].rows <= allowed[reference.sets[0]]
+    ]
+
+
 def _widened(
     holding: list[Reference], singles: list[Reference], tables: Tables
 ) -> Iterator[Reference]:

@@ -7,15 +7,16 @@ scan per table and one pre-aggregated shuffle in all, instead of a job per colum
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopwright.functions.sql import all_set, named, quote, unpivot
-from shopwright.operators.frames import union_all
+from shopwright.operators.frames import count_rows, union_all
 from shopwright.operators.id_sets import bit_of, block_of
+from shopwright.operators.partitioning import summarize_by
 from shopwright.runtime import inline_table
 
 Tables = Mapping[str, DataFrame]
@@ -88,6 +89,29 @@ def value_counts(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     return cells.groupBy(*cells.columns).agg(*named(rows="count(*)"))
 
 
+def summarize_cells(
+    tables: Tables,
+    sets: Sequence[ColumnSet],
+    is_key: Callable[[str], bool],
+    summarize: Callable[[DataFrame, list[str]], DataFrame],
+) -> DataFrame:
+    """Summarize :func:`value_counts` by those columns that are keys, in tasks of bounded size.
+
+    ``summarize`` gets counts and the names of the keys, and must treat each key on its own.
+    """
+    cells, used = stack(tables, sets), {each.table: tables[each.table] for each in sets}
+    keys = list(filter(is_key, cells.columns))
+
+    def counted(some: DataFrame) -> DataFrame:
+        return summarize(some.groupBy(*cells.columns).agg(*named(rows="count(*)")), keys)
+
+    def sample(fraction: float) -> DataFrame:
+        return stack({name: rows.sample(fraction, seed=0) for name, rows in used.items()}, sets)
+
+    sizes = count_rows(used) if used else {}
+    return summarize_by(cells, keys, counted, sum(sizes[each.table] for each in sets), sample)
+
+
 def packed_counts(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
     """Like :func:`value_counts`, for when only the number of ``distinct_values`` matters.
 

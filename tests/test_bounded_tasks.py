@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
+from shopwright.operators import references
 from shopwright.operators.skew import lookup
 from shopwright.plans import analytics, facts, migration, reports, storage
 from shopwright.sources.shop import open_shop
@@ -65,3 +68,17 @@ def test_the_orders_of_subtrees_are_spread_however_deep_the_tree(spark, shop):
     )
     stages = run_in_small_tasks(spark, analytics.category_subtree_revenue, source, 25)
     assert any(s.numTasks() >= 40 and s.shuffleReadRecords() >= 2000 for s in stages)
+
+
+def test_accidental_pairings_are_refuted_on_a_part_of_their_values(spark):
+    ids = spark.range(1000, numPartitions=2)
+    tables = {
+        "parent": ids.selectExpr("id AS x", "(id + 1) % 1000 AS y"),
+        "child": ids.selectExpr("id AS a", "IF(id < 200, id, (id + 1) % 1000) AS b"),
+    }
+    measure = references.measure_references
+    with patch.object(references, "measure_references", wraps=measure) as full:
+        found = list(references.find_inclusions(tables, ["parent"], 0.2))
+    wide = references.Reference("child", "parent", (("a", "x"), ("b", "y")))
+    assert found[4:] == [(wide, 1000, 200, True)]
+    assert full.call_args.args[1] == [wide]
