@@ -5,7 +5,9 @@ from __future__ import annotations
 from unittest.mock import patch
 
 from shopwright.operators import references
+from shopwright.operators.overlaps import overlaps
 from shopwright.operators.skew import lookup
+from shopwright.operators.stacking import ColumnSet
 from shopwright.plans import analytics, facts, migration, reports, storage
 from shopwright.sources.shop import open_shop
 from tests.support import as_if_large, bag, small_tasks, stages_of
@@ -82,3 +84,15 @@ def test_accidental_pairings_are_refuted_on_a_part_of_their_values(spark):
     wide = references.Reference("child", "parent", (("a", "x"), ("b", "y")))
     assert found[4:] == [(wide, 1000, 200, True)]
     assert full.call_args.args[1] == [wide]
+
+
+def test_overlaps_shuffle_a_value_once_and_a_frequent_one_counted(spark):
+    ids = spark.range(6000, numPartitions=2)
+    tables = {"old": ids.selectExpr("greatest(id, 3000) AS n"), "new": ids.toDF("n")}
+    old, new = ColumnSet.filled("old", "n"), ColumnSet.filled("new", "n")
+    found = {}
+    with small_tasks(4000):
+        stages = stages_of(spark, lambda: found.update(overlaps(tables, [(old, new), (new, old)])))
+    assert found == {(old, new): (3000, 6000, 3000), (new, old): (3000, 3000, 3000)}
+    assert any(s.shuffleWriteRecords() == 8998 for s in stages)
+    assert not any(s.shuffleReadRecords() and s.shuffleWriteRecords() > 3000 for s in stages)
