@@ -23,7 +23,7 @@ from shopwright.operators.stacking import (
     session_of,
     set_names,
     stack,
-    value_counts,
+    summarize_cells,
 )
 from shopwright.runtime import inline_table
 
@@ -104,11 +104,14 @@ def measure_dependencies(tables: Tables, candidates: Sequence[Dependency]) -> Da
     Rows with a null determinant are skipped, and a null dependent is a value of its own.
     ``rows_to_fix`` is the least number of rows to change for the dependency to hold.
     """
-    counts = value_counts(tables, [candidate.column_set for candidate in candidates])
-    determinant = [slot for slot in counts.columns if slot != "rows" and not slot.endswith("_0")]
+    sums = named(variants="count(*)", rows="sum(rows)", agreeing="max(rows)")
     measured = (
-        counts.groupBy(*determinant)
-        .agg(*named(variants="count(*)", rows="sum(rows)", agreeing="max(rows)"))
+        summarize_cells(
+            tables,
+            [candidate.column_set for candidate in candidates],
+            lambda slot: not slot.endswith("_0"),
+            lambda counts, determinant: counts.groupBy(*determinant).agg(*sums),
+        )
         .groupBy("set_id")
         .agg(
             *named(
@@ -120,7 +123,7 @@ def measure_dependencies(tables: Tables, candidates: Sequence[Dependency]) -> Da
         )
     )
     claims = inline_table(
-        counts.sparkSession,
+        measured.sparkSession,
         [(i, c.table, ",".join(c.determinant), c.dependent) for i, c in enumerate(candidates)],
         f"set_id int, {_CLAIM}",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from unittest.mock import patch
 
-from shopwright.operators import references
+from shopwright.operators import dependencies, references
 from shopwright.operators.overlaps import overlaps
 from shopwright.operators.skew import lookup
 from shopwright.operators.stacking import ColumnSet
@@ -96,3 +96,15 @@ def test_overlaps_shuffle_a_value_once_and_a_frequent_one_counted(spark):
     assert found == {(old, new): (3000, 6000, 3000), (new, old): (3000, 3000, 3000)}
     assert any(s.shuffleWriteRecords() == 8998 for s in stages)
     assert not any(s.shuffleReadRecords() and s.shuffleWriteRecords() > 3000 for s in stages)
+
+
+def test_determinants_are_spread_by_their_number_of_rows(spark):
+    ids = spark.range(8000, numPartitions=2)
+    rows = ids.selectExpr("greatest(id div 2, 999) AS a", "id % 3 AS b")
+    claim, found = dependencies.Dependency("t", ("a",), "b"), []
+    with small_tasks(100):
+        measured = dependencies.measure_dependencies({"t": rows}, [claim])
+        stages = stages_of(spark, lambda: found.extend(measured.collect()))
+    assert found == [("t", "a", "b", 8000, 3001, 3001, 4333)]
+    assert any(s.numTasks() >= 40 and s.shuffleReadRecords() >= 6000 for s in stages)
+    assert all(s.shuffleWriteRecords() <= 6000 for s in stages)
