@@ -6,15 +6,16 @@ rule out those that cannot hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.sql import all_set, named
+from shopwright.functions.sql import all_set, named, quote
 from shopwright.operators.profiling import Frequencies, frequencies
+from shopwright.operators.repeats import possible_repeats
 from shopwright.operators.sketches import distinct_estimates
 from shopwright.operators.stacking import (
     ColumnSet,
@@ -25,10 +26,12 @@ from shopwright.operators.stacking import (
     stack,
     summarize_cells,
 )
-from shopwright.runtime import inline_table
+from shopwright.runtime import inline_table, materialize, run_each
 
 _CLAIM = "table_name string, determinant string, dependent string"
 _PROBED_HASHES = 2**64 // 32
+# Up to this share of surplus rows, picking out a column's repeats beats grouping all rows.
+_RARE_REPEATS = 0.25
 # Sixteen standard errors below a sketch's estimate, taken as a sure lower bound of the true count.
 _SURE_SHARE_OF_ESTIMATE = 0.9
 
@@ -104,14 +107,8 @@ def measure_dependencies(tables: Tables, candidates: Sequence[Dependency]) -> Da
     Rows with a null determinant are skipped, and a null dependent is a value of its own.
     ``rows_to_fix`` is the least number of rows to change for the dependency to hold.
     """
-    sums = named(variants="count(*)", rows="sum(rows)", agreeing="max(rows)")
     measured = (
-        summarize_cells(
-            tables,
-            [candidate.column_set for candidate in candidates],
-            lambda slot: not slot.endswith("_0"),
-            lambda counts, determinant: counts.groupBy(*determinant).agg(*sums),
-        )
+        _determinant_groups(tables, [candidate.column_set for candidate in candidates])
         .groupBy("set_id")
         .agg(
             *named(
@@ -134,7 +131,8 @@ def near_dependencies(tables: Tables, tolerance: float) -> DataFrame:
     """The dependencies between two columns that all but a share of the repeating rows keep.
 
     Every distinct pair of values beyond one per determinant value needs at least one fix. So
-    sketches of the pairs, which cost no shuffle, rule out most candidates.
+    sketches of the pairs, which cost no shuffle, rule out most candidates. They cannot where the
+    determinant hardly repeats, so those are first tried on the few rows in which it does.
 
     ``repeated_share`` is the share of the determinant's rows that repeat a value, and
     ``majority_share`` that of the dependent's commonest value, null included.
@@ -156,6 +154,7 @@ def near_dependencies(tables: Tables, tolerance: float) -> DataFrame:
         if extra_pairs <= tolerance * given.surplus:
             shortlist.append(candidate)
 
+    shortlist = _not_overspent(tables, shortlist, counts, tolerance)
     shares = []
     for claim in shortlist:
         given, implied = (counts[claim.table][c] for c in (*claim.determinant, claim.dependent))
@@ -193,6 +192,53 @@ def _not_refuted(tables: Tables, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
     return [column_set for set_id, column_set in enumerate(sets) if set_id not in refuted]
 
 
+def _determinant_groups(tables: Tables, sets: Sequence[ColumnSet]) -> DataFrame:
+    """Per determinant value: ``rows``, the dependent's ``variants`` and the most ``agreeing``."""
+    sums = named(variants="count(*)", rows="sum(rows)", agreeing="max(rows)")
+    return summarize_cells(
+        tables,
+        sets,
+        lambda slot: not slot.endswith("_0"),
+        lambda counts, determinant: counts.groupBy(*determinant).agg(*sums),
+    )
+
+
+def _not_overspent(
+    tables: Tables,
+    claims: list[Dependency],
+    counts: Mapping[str, Mapping[str, Frequencies]],
+    tolerance: float,
+) -> list[Dependency]:
+    """The claims, without those whose determinant rarely repeats and that need too many fixes.
+
+    A row with a determinant value of its own needs no fix, so only the others are grouped.
+    """
+
+    def given(claim: Dependency) -> Frequencies:
+        return counts[claim.table][claim.determinant[0]]
+
+    def repeating(table: str) -> DataFrame:
+        own = [claim for claim in rare if claim.table == table]
+        used = dict.fromkeys(quote(name) for claim in own for name in claim.column_set.columns)
+        rows = possible_repeats(tables[table].select(*used), sets[table], given(own[0]).row_count)
+        filled = f"array({', '.join(map(all_set, sets[table]))})[_set]"
+        return materialize(rows.where(filled), "possible-repeats")
+
+    def tried(claim: Dependency) -> ColumnSet:
+        place = sets[claim.table].index(claim.determinant)
+        return replace(claim.column_set, where=f"_set = {place}")
+
+    if not (rare := [c for c in claims if given(c).surplus <= _RARE_REPEATS * given(c).filled]):
+        return claims
+    sets = {name: sorted({c.determinant for c in rare if c.table == name}) for name in tables}
+    suspects = run_each(session_of(tables), filter(sets.get, tables), repeating)
+    groups = _determinant_groups(suspects, list(map(tried, rare))).groupBy("set_id")
+    found = groups.agg(*named(fixes="sum(rows - agreeing)")).collect()
+    fixes = {rare[set_id]: count for set_id, count in found}
+    # One row of slack leaves a claim on the boundary to the exact arithmetic of the full count.
+    return [c for c in claims if fixes.get(c, 0) <= tolerance * given(c).surplus + 1]
+
+
 def _certain_fixes(determinant: Frequencies, dependent: Frequencies) -> int:
     """A lower bound on the rows to fix: a dependent has no more values, nor smaller groups."""
     return max(

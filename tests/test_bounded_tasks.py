@@ -108,3 +108,14 @@ def test_determinants_are_spread_by_their_number_of_rows(spark):
     assert found == [("t", "a", "b", 8000, 3001, 3001, 4333)]
     assert any(s.numTasks() >= 40 and s.shuffleReadRecords() >= 6000 for s in stages)
     assert all(s.shuffleWriteRecords() <= 6000 for s in stages)
+
+
+def test_nearly_unique_determinants_are_refuted_on_a_part_of_their_values(spark):
+    rows = spark.range(40_000, numPartitions=2).selectExpr(
+        "id % 38000 AS moment", "id % 7 AS chance", "IF(id < 40, -1, id % 5) AS decided"
+    )
+    measure = dependencies.measure_dependencies
+    with patch.object(dependencies, "measure_dependencies", wraps=measure) as full:
+        found = dependencies.near_dependencies({"t": rows}, 0.02)
+    assert found.select("dependent", "rows_to_fix").collect() == [("decided", 40)]
+    assert full.call_args.args[1] == [dependencies.Dependency("t", ("moment",), "decided")]
