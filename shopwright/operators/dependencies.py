@@ -32,6 +32,8 @@ _CLAIM = "table_name string, determinant string, dependent string"
 _PROBED_HASHES = 2**64 // 32
 # Up to this share of surplus rows, picking out a column's repeats beats grouping all rows.
 _RARE_REPEATS = 0.25
+# A claim that most repeats break exceeds its tolerance within a few times that share of groups.
+_PROBED_TOLERANCES = 4
 # Sixteen standard errors below a sketch's estimate, taken as a sure lower bound of the true count.
 _SURE_SHARE_OF_ESTIMATE = 0.9
 
@@ -209,9 +211,10 @@ def _not_overspent(
     counts: Mapping[str, Mapping[str, Frequencies]],
     tolerance: float,
 ) -> list[Dependency]:
-    """The claims, without those whose determinant rarely repeats and that need too many fixes.
+    """The claims, without those of which some rows need more fixes than the table may have.
 
-    A row with a determinant value of its own needs no fix, so only the others are grouped.
+    Where a determinant rarely repeats, its repeats are tried, since no other row needs a fix. Else
+    its values in a range of hashes are. Groups stay whole either way, so the fixes are real.
     """
 
     def given(claim: Dependency) -> Frequencies:
@@ -225,16 +228,25 @@ def _not_overspent(
         return materialize(rows.where(filled), "possible-repeats")
 
     def tried(claim: Dependency) -> ColumnSet:
-        place = sets[claim.table].index(claim.determinant)
-        return replace(claim.column_set, where=f"_set = {place}")
-
-    if not (rare := [c for c in claims if given(c).surplus <= _RARE_REPEATS * given(c).filled]):
+        whole = claim.column_set
+        if claim in rare:
+            place = sets[claim.table].index(claim.determinant)
+            return replace(whole, table=f"repeats {claim.table}", where=f"_set = {place}")
+        hashed = f"xxhash64({', '.join(map(quote, claim.determinant))})"
+        highest = int(min(_PROBED_TOLERANCES * tolerance, 0.25) * 2**64)
+        within = f"{whole.where} AND {hashed} BETWEEN 0 AND {highest}"
+        return replace(whole, table=f"all {claim.table}", where=within)
+
+    if not claims:
         return claims
+    rare = [c for c in claims if given(c).surplus <= _RARE_REPEATS * given(c).filled]
     sets = {name: sorted({c.determinant for c in rare if c.table == name}) for name in tables}
     suspects = run_each(session_of(tables), filter(sets.get, tables), repeating)
-    groups = _determinant_groups(suspects, list(map(tried, rare))).groupBy("set_id")
+    frames = {f"all {name}": rows for name, rows in tables.items()}
+    frames |= {f"repeats {name}": rows for name, rows in suspects.items()}
+    groups = _determinant_groups(frames, list(map(tried, claims))).groupBy("set_id")
     found = groups.agg(*named(fixes="sum(rows - agreeing)")).collect()
-    fixes = {rare[set_id]: count for set_id, count in found}
+    fixes = {claims[set_id]: count for set_id, count in found}
     # One row of slack leaves a claim on the boundary to the exact arithmetic of the full count.
     return [c for c in claims if fixes.get(c, 0) <= tolerance * given(c).surplus + 1]
 
