@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import product
@@ -10,8 +10,10 @@ from math import inf
 from typing import NamedTuple
 
 from shopwright.operators.frames import count_rows
-from shopwright.operators.overlaps import overlaps
-from shopwright.operators.stacking import ColumnSet, Tables, single_columns
+from shopwright.operators.histograms import paired_numbers
+from shopwright.operators.overlaps import Pair, overlaps
+from shopwright.operators.stacking import ColumnSet, Tables, session_of, single_columns
+from shopwright.runtime import run_each
 
 
 class ColumnMatch(NamedTuple):
@@ -46,11 +48,10 @@ def match_tables(later: Tables, earlier: Tables) -> dict[str, TableMatch]:
     types = {c: kind for name in tables for c, (_, kind) in zip(columns[name], tables[name].dtypes)}
     sources = [column for name in old for column in columns[name]]
     sought = [column for name in new for column in columns[name]]
-    pairs = [(a, b) for a, b in product(sought, sources) if types[a] == types[b]]
-    measured, sizes = overlaps(tables, pairs), count_rows(tables)
+    measured, sizes = _paired_rows(tables, sought, sources, types), count_rows(tables)
 
     def overlap(column: ColumnSet, source: ColumnSet | None) -> int:
-        return measured[column, source].paired_rows if (column, source) in measured else 0
+        return measured.get((column, source), 0)
 
     def described(column: ColumnSet, source: ColumnSet | None) -> ColumnMatch:
         rival = max((overlap(column, other) for other in sources if other != source), default=0)
@@ -86,6 +87,25 @@ def best_pairing(weights: Sequence[Sequence[int]]) -> list[int | None]:
     return [chosen[row] if costs[row][chosen[row]] else None for row in range(height)]
 
 
+def _paired_rows(
+    tables: Tables,
+    sought: Sequence[ColumnSet],
+    sources: Sequence[ColumnSet],
+    types: Mapping[ColumnSet, str],
+) -> dict[Pair, int]:
+    """The overlaps of columns of one type: from histograms where those pay off, else by value."""
+
+    def from_histograms(kind: str) -> dict[Pair, int] | None:
+        sides = ([column for column in side if types[column] == kind] for side in (sought, sources))
+        return paired_numbers(tables, *sides)
+
+    pairs = [(a, b) for a, b in product(sought, sources) if types[a] == types[b]]
+    counted = run_each(session_of(tables), {types[a] for a, _ in pairs}, from_histograms)
+    by_value = overlaps(tables, [(a, b) for a, b in pairs if counted[types[a]] is None])
+    found = {pair: rows for some in counted.values() if some for pair, rows in some.items()}
+    return found | {pair: overlap.paired_rows for pair, overlap in by_value.items()}
+
+
 def _cheapest_assignment(costs: list[list[int]]) -> dict[int, int]:
     """Seat the rows one by one, each along the cheapest chain of moves to a free column."""
     columns, seated = range(len(costs[0])), {}
