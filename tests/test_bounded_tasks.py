@@ -119,3 +119,13 @@ def test_nearly_unique_determinants_are_refuted_on_a_part_of_their_values(spark)
         found = dependencies.near_dependencies({"t": rows}, 0.02)
     assert found.select("dependent", "rows_to_fix").collect() == [("decided", 40)]
     assert full.call_args.args[1] == [dependencies.Dependency("t", ("moment",), "decided")]
+
+
+def test_a_best_seller_is_sliced_by_the_given_partitions_rather_than_the_sessions(spark):
+    lines = spark.range(12_000).selectExpr("id", "IF(id % 16 = 0, -1, id) AS product")
+    products = spark.range(-1, 12_000).toDF("product")
+    with as_if_large(spark):
+        joined = lookup(lines, products, "product", "inner", spread_by="id", partitions=60)
+        tasks = bag(joined.selectExpr("spark_partition_id()"))
+    assert tasks.total() == 12_000
+    assert max(tasks.values()) < 2 * 12_000 / 60
