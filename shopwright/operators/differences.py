@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from shopwright.functions.sql import labels_where, named, quote
 from shopwright.operators.frames import union_all
 
 INSERTED, CHANGED, DELETED, UNCHANGED = "inserted", "changed", "deleted", "unchanged"
 
+_IDS_PER_BLOCK = 8
+
 
 def compare_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key: the ``old`` and the ``new`` row, the ``changed_columns`` and the ``change``.
@@ -43,5 +46,32 @@ def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
         rows.selectExpr(*keys, f"xxhash64({cells}) AS _hash", f"{sign} AS _sign")
         for rows, sign in ((old, -1), (new, 1))
     ]
-    balances = union_all(sides).groupBy(*keys, "_hash").agg(*named(_balance="sum(_sign)"))
+    hashes = union_all(sides)
+    if len(keys) == 1 and isinstance(hashes.schema[0].dataType, IntegralType):
+        return _unbalanced_ids(hashes, keys[0])
+    balances = hashes.groupBy(*keys, "_hash").agg(*named(_balance="sum(_sign)"))
     return balances.where("_balance != 0").select(*keys).distinct()
+
+
+def _unbalanced_ids(hashes: DataFrame, name: str) -> DataFrame:
+    """The ids, null included, whose signed hashes don't add up to zero.
+
+    Neighbouring ids share a row of sums, so serial ones make few groups to hold and to shuffle. A
+    hash is added up in two halves, which leaves room for two billion rows of one id.
+    """
+    halves = {"high": "shiftright(_hash, 32) * _sign", "low": "(_hash & 4294967295) * _sign"}
+    places = range(_IDS_PER_BLOCK)
+    position = named(
+        block=f"bigint({name}) & -{_IDS_PER_BLOCK}",
+        place=f"coalesce({name} & {_IDS_PER_BLOCK - 1}, 0)",
+    )
+    sums = {f"{half}_{at}": f"sum(IF(place = {at}, {half}, 0))" for at in places for half in halves}
+    differing = ", ".join(f"high_{at} != 0 OR low_{at} != 0" for at in places)
+    return (
+        hashes.select(*position, *named(**halves))
+        .groupBy("block")
+        .agg(*named(**sums))
+        .selectExpr("block", f"posexplode(array({differing})) AS (place, differs)")
+        .where("differs")
+        .selectExpr(f"CAST(block + place AS {hashes.dtypes[0][1]}) AS {name}")
+    )

@@ -66,7 +66,11 @@ def refresh_migrated_model(
     state, first = _State(out), open_shop(spark, source)
     model = as_exported(STRICT, first)
     refresh = _Refresh(state, model, first, after, now)
-    run_parents_first(spark, model.without(*(t.name for t in model.code_lists)), refresh.apply)
+    data = model.without(*(table.name for table in model.code_lists))
+    exported = run_each(spark, [name for name in data if name in after], refresh.exported_changes)
+    run_parents_first(
+        spark, data, lambda table, parents: refresh.apply(table, exported.get(table.name), parents)
+    )
 
     if updated := [table.name for table in NORMALIZED.data_tables if state.is_new(table.name)]:
         at_risk = _rules_around(as_exported(NORMALIZED, first), updated)
@@ -177,9 +181,10 @@ class _Refresh:
         self._surviving_ids = cache(self._packed_ids)
         self.reports: list[DataFrame] = []
 
-    def apply(self, table: Table, parents: Mapping[str, Change]) -> Change:
+    def apply(
+        self, table: Table, exported: DataFrame | None, parents: Mapping[str, Change]
+    ) -> Change:
         table = self._model[table.name]
-        exported = self._exported_changes(table) if table.name in self._later else None
         keys = affected_keys(table, self._after[table.name], exported, parents)
         if keys is None or (changes := self._judge_again(table, keys, list(parents))) is None:
             return Change(exported, None)
@@ -187,7 +192,9 @@ class _Refresh:
         flipped = changes.where(f"change != '{CHANGED}'").drop("change")
         return Change(exported, None if flipped.isEmpty() else flipped)
 
-    def _exported_changes(self, table: Table) -> DataFrame | None:
+    def exported_changes(self, name: str) -> DataFrame | None:
+        """Both versions of each legacy row that differs. This need not wait for any parent."""
+        table = self._model[name]
         sides = self._before[table.name], self._after[table.name]
         if (keys := unless_empty(changed_keys(*sides, table.primary_key), "changed-keys")) is None:
             return None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shopwright.functions.sql import literal, named
 from shopwright.operators.frames import count_rows
+from shopwright.operators.partitioning import needs_shuffle
 from shopwright.operators.rules import broken_rules
 from shopwright.operators.skew import is_small
 from shopwright.plans.integrity.table_checks import ValidationFailed
@@ -111,9 +112,10 @@ def migrate_model(
 def split_outcomes(table: Table, triaged: DataFrame, source: DataFrame) -> dict[str, DataFrame]:
     """The rows to write for each outcome: normalized ones, or legacy ones with their reasons.
 
-    The triage of a large source runs once, into a folder per outcome.
+    A large triage that shuffles runs once, into a folder per outcome. Any other is only a scan, and
+    repeating that costs less than sorting all rows and writing them twice.
     """
-    if not is_small(source):
+    if not is_small(source) and needs_shuffle(triaged):
         triaged = materialize(triaged, "triaged", ["outcome"])
     rows = {name: triaged.where(f"outcome = {literal(name)}") for name in outcomes_of(table)}
     left_behind = {name: kept.select(*table.column_names, "reasons") for name, kept in rows.items()}
