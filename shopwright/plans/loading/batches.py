@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from shopwright.functions.sql import named
 from shopwright.operators.frames import count_rows, union_all
 from shopwright.operators.ordering import latest_per_key
-from shopwright.operators.skew import is_small, lookup
+from shopwright.operators.partitioning import partitions_for
+from shopwright.operators.skew import estimated_bytes, is_small, lookup
 from shopwright.plans.loading.derivations import with_new_ids
 from shopwright.plans.loading.labels import LABEL_COLUMNS
 from shopwright.plans.loading.rows import new_rows
@@ -50,6 +51,9 @@ _WITH_REASONS = (*RAW_FEED.column_names, "concat(flaws, conflicts) AS reasons")
 # A file that is written anew under its old name counts as another one.
 _FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
                      unix_micros(_metadata.file_modification_time))"""
+# Sorting a parsed record takes the memory of several table rows. Long ones count by stored size.
+_RECORD_WEIGHT = 4
+_STORED_BYTES_PER_ROW = 32
 
 
 class LateFault(RuntimeError):
@@ -246,8 +250,15 @@ def _stage(
 
 
 def _with_records(verdicts: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Each verdict beside one copy of its record. This is the only join of whole records."""
-    return parsed.drop("lote_id", "tabela").join(verdicts, ["id_registro", "copy"])
+    """Each verdict beside one copy of its record. This is the only join of whole records.
+
+    A task gets a bounded share of them, since it sorts them to join and again to write them.
+    """
+    key, records = ["id_registro", "copy"], parsed.drop("lote_id", "tabela")
+    size = max(_RECORD_WEIGHT * parsed.count(), estimated_bytes(parsed) // _STORED_BYTES_PER_ROW)
+    if tasks := partitions_for(parsed.sparkSession, size):
+        records, verdicts = records.repartition(tasks, *key), verdicts.repartition(tasks, *key)
+    return records.join(verdicts, key)
 
 
 def _commit(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from shopwright.functions.sql import all_set, is_in, labels_where, literal, named, unpivot
 from shopwright.operators.frames import union_all
+from shopwright.operators.partitioning import partitions_for, summarize_by
 from shopwright.operators.pruning import possibly_among
 from shopwright.operators.skew import is_small, lookup
 from shopwright.plans.loading.labels import LABEL_COLUMNS
@@ -19,6 +20,9 @@ from shopwright.sources.shop import Shop
 
 _RECORD = ("id_registro", "lote_id", "tabela")
 _LABEL = ["field", "text", "number"]
+_BATCH_LABEL = ["lote_id", *_LABEL]
+# A record is screened as one row of its own and up to three mentions.
+_ROWS_PER_RECORD = 4
 
 # The record type that claims each of these fields as a key of its own, rather than naming a row.
 _CLAIMED_BY = {"email": "tb_cliente", "cpf": "tb_cliente", "pedido_id": "pedido"}
@@ -67,27 +71,32 @@ def screen(parsed: DataFrame, stored: Shop, journalled: DataFrame | None = None)
         .groupBy(*_LABEL)
         .agg(*named(stored_id="min(stored_id)", first_claim="min(id_registro)"))
     )
-    in_batch = claims.groupBy("lote_id", *_LABEL).agg(*named(batch_claim="min(id_registro)"))
-    found = lookup(mentions, holders, _LABEL, spread_by="copy")
-    found = lookup(found, in_batch, ["lote_id", *_LABEL], spread_by="copy", keys_from=mentions)
+    in_batch = claims.groupBy(*_BATCH_LABEL).agg(*named(batch_claim="min(id_registro)"))
+    size = _ROWS_PER_RECORD * parsed.count()
+    tasks = partitions_for(parsed.sparkSession, size)
+    found = lookup(mentions, holders, _LABEL, spread_by="copy", partitions=tasks)
+    found = lookup(
+        found, in_batch, _BATCH_LABEL, spread_by="copy", keys_from=mentions, partitions=tasks
+    )
 
     taken = "own AND (stored_id IS NOT NULL OR first_claim < id_registro)"
     unknown = "NOT own AND stored_id IS NULL AND batch_claim IS NULL"
     conflicts = {f"{f}: taken": f"bool_or(field = '{f}' AND {taken})" for f in _CLAIMED_BY}
     conflicts |= {f"{f}: unknown": f"bool_or(field = '{f}' AND {unknown})" for f in LABEL_COLUMNS}
     ids = {name: f"max(IF(field = '{f}', stored_id, NULL))" for f, name in _ID_COLUMNS.items()}
-    return (
-        union_all([parsed.selectExpr(*_RECORD, "copy", "size(flaws) > 0 AS flawed"), found])
-        .groupBy(*_RECORD)
-        .agg(
-            *named(
-                copy="min(copy)",
-                faulty=f"bool_or(coalesce(flawed, {taken} OR {unknown}))",
-                conflicts=labels_where(conflicts),
-                created_by="max(IF(field = 'email', batch_claim, NULL))",
-                **ids,
-            )
-        )
+    verdict = named(
+        copy="min(copy)",
+        faulty=f"bool_or(coalesce(flawed, {taken} OR {unknown}))",
+        conflicts=labels_where(conflicts),
+        created_by="max(IF(field = 'email', batch_claim, NULL))",
+        **ids,
+    )
+    return summarize_by(
+        union_all([parsed.selectExpr(*_RECORD, "copy", "size(flaws) > 0 AS flawed"), found]),
+        ["id_registro"],
+        lambda rows: rows.groupBy(*_RECORD).agg(*verdict),
+        size,
+        lambda fraction: parsed.select("id_registro").sample(fraction, seed=0),
     )
 
 
