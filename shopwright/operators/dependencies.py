@@ -6,14 +6,15 @@ rule out those that cannot hold.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.sql import all_set, named, quote
+from shopwright.functions.sql import all_set, is_in, named, quote
+from shopwright.operators.id_sets import bit_of, block_of
 from shopwright.operators.profiling import Frequencies, frequencies
 from shopwright.operators.repeats import possible_repeats
 from shopwright.operators.sketches import distinct_estimates
@@ -27,9 +28,11 @@ from shopwright.operators.stacking import (
     summarize_cells,
 )
 from shopwright.runtime import inline_table, materialize, run_each
+from shopwright.schema.spec import INTEGER_TYPES
 
 _CLAIM = "table_name string, determinant string, dependent string"
 _PROBED_HASHES = 2**64 // 32
+_PROBED_ROWS = 1 / 256
 # Up to this share of surplus rows, picking out a column's repeats beats grouping all rows.
 _RARE_REPEATS = 0.25
 # A claim that most repeats break exceeds its tolerance within a few times that share of groups.
@@ -174,22 +177,43 @@ def near_dependencies(tables: Tables, tolerance: float) -> DataFrame:
 
 
 def unique_sets(tables: Tables, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
-    """The sets in which no value repeats. Only those that pass a quick search are shuffled."""
-    likely = _not_refuted(tables, sets)
-    repeating = repetition(tables, likely).where("surplus_rows > 0").collect()
+    """The sets in which no value repeats. Only those that pass a quick search are shuffled.
+
+    An integer in a table's first column would mostly pass, so the search takes all its values. A
+    table is then read again only if another of its sets looks unique.
+    """
+
+    def is_leading_integer(columns: ColumnSet) -> bool:
+        name, data_type = tables[columns.table].dtypes[0]
+        return columns.columns == (name,) and data_type in INTEGER_TYPES
+
+    ids = list(filter(is_leading_integer, sets))
+    likely = _not_refuted(tables, sets, in_full=ids)
+    unconfirmed = [columns for columns in likely if columns not in ids]
+    repeating = repetition(tables, unconfirmed).where("surplus_rows > 0").collect()
     refuted = {(row.table_name, row.column_names) for row in repeating}
     return [columns for columns in likely if (columns.table, columns.name) not in refuted]
 
 
-def _not_refuted(tables: Tables, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
+def _not_refuted(
+    tables: Tables, sets: Sequence[ColumnSet], in_full: Collection[ColumnSet] = ()
+) -> list[ColumnSet]:
     """The sets that show no repeat in a narrow range of hashes, and so still need the full test.
 
     Equal values hash alike, so a repeat found there is real. In a large table this settles nearly
-    every set that isn't unique, for a small part of its shuffle.
+    every set that isn't unique, for a small part of its shuffle. A set of few values may have none
+    in that range, so some rows are also drawn at random. The sets ``in_full`` get the full test in
+    the same scan. Integers travel packed, as in :func:`packed_counts`.
     """
     cells = stack(tables, sets)
-    probed = cells.where(f"xxhash64({', '.join(cells.columns)}) BETWEEN 0 AND {_PROBED_HASHES}")
-    repeats = probed.groupBy(*cells.columns).count().where("count > 1")
+    in_range = f"xxhash64({', '.join(cells.columns)}) BETWEEN 0 AND {_PROBED_HASHES}"
+    whole = is_in("set_id", map(sets.index, in_full))
+    repeats = (
+        cells.where(f"{whole} OR {in_range} OR rand(0) < {_PROBED_ROWS}")
+        .groupBy(*cells.drop("integer_0").columns, *named(block=block_of("integer_0")))
+        .agg(*named(rows="count(*)", mask=f"bit_or({bit_of('integer_0')})"))
+        .where("rows > coalesce(bit_count(mask), 1)")
+    )
     refuted = {row.set_id for row in repeats.select("set_id").distinct().collect()}
     return [column_set for set_id, column_set in enumerate(sets) if set_id not in refuted]
 

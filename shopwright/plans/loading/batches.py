@@ -113,6 +113,12 @@ def load_batches_twice(
     return loads[-1].read("report")
 
 
+def rows_after_load(store: Folder) -> dict[str, int]:
+    """The rows of the tables that loads append to, as counted when the store's last load closed."""
+    counts = _committed(store)[-1].read("row_counts", "table_name string, row_count bigint")
+    return dict(counts.collect())
+
+
 def _since_first_load(loads: list[Folder]) -> DataFrame:
     first = _batch_report(loads[:1])
     first = first.selectExpr("batch_id", "records AS early", "rows_written AS rows")

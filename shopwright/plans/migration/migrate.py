@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,6 +61,7 @@ def migrate_model(
     namespace: str | None = None,
     now: datetime = MIGRATION_TIME,
     must_pass: bool = False,
+    row_counts: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Migrate the legacy tables to the normalized model, and account for every row.
 
@@ -70,7 +72,8 @@ def migrate_model(
     The source is counted on its own, and the job fails unless the three outcomes add up to that.
     The written tables are then validated again, and ``violations`` lists the broken rules. Only a
     repeated id can be among them: it means a damaged export, which a person must settle. It is
-    logged, or with ``must_pass`` fails the job.
+    logged, or with ``must_pass`` fails the job. A caller that has just counted some of the source's
+    tables can pass their ``row_counts``, and only the others are counted here.
 
     The source is only read and every output is replaced, so a stopped run is simply started again.
     """
@@ -88,10 +91,15 @@ def migrate_model(
     def write_code_list(table: Table) -> None:
         tables.replace(table.name, inline_table(spark, table.rows, table.schema))
 
-    exported = as_exported(STRICT, shop).data_tables
+    def count_source() -> dict[str, int]:
+        known, names = row_counts or {}, [t.name for t in as_exported(STRICT, shop).data_tables]
+        uncounted = {name: shop[name] for name in names if name not in known}
+        counts = {**known, **count_rows(uncounted)} if uncounted else known
+        return {name: counts[name] for name in names}
+
     sizes, *_ = run_together(
         spark,
-        lambda: count_rows({table.name: shop[table.name] for table in exported}),
+        count_source,
         lambda: triage_model(spark, shop, STRICT, now, keep),
         lambda: run_each(spark, NORMALIZED.code_lists, write_code_list),
     )

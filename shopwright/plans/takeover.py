@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.plans.discovery import extract_catalog
-from shopwright.plans.loading import load_batches
+from shopwright.plans.loading.batches import load_batches, rows_after_load
 from shopwright.plans.migration import create_normalized_schema, migrate_model
 from shopwright.plans.reports import publish_reports
 from shopwright.plans.storage import create_legacy_store
@@ -28,20 +29,24 @@ def full_cycle(spark: SparkSession, source: Source, target: Location | None = No
     out = output_folder(spark, target, "takeover", source)
     legacy, normalized = (out / "legacy").path, (out / "normalized").path
     finished = out / "stages"
-    for job, reads, writes in (
-        (create_legacy_store, source, legacy),
-        (load_batches, source, legacy),
-        (extract_catalog, legacy, (out / "catalog").path),
-        (create_normalized_schema, legacy, normalized),
-        (migrate_model, legacy, normalized),
-        (publish_reports, legacy, (out / "reports").path),
-    ):
+
+    def run(job: Callable[..., DataFrame], reads: Source, writes: str, **options: object) -> None:
         if finished.has(job.__name__):
             log.info("%s has already finished", job.__name__)
         else:
-            finished.write(job.__name__, job(spark, reads, writes))
-
-    # Both stages counted written tables: the first before the load, the second after it.
+            finished.write(job.__name__, job(spark, reads, writes, **options))
+
+    loaded_earlier = finished.has(load_batches.__name__)
+    run(create_legacy_store, source, legacy)
+    run(load_batches, source, legacy)
+    # A load ends by counting its tables. After a stop the store may have changed since.
+    row_counts = None if loaded_earlier else rows_after_load(out / "legacy")
+    run(extract_catalog, legacy, (out / "catalog").path)
+    run(create_normalized_schema, legacy, normalized)
+    run(migrate_model, legacy, normalized, row_counts=row_counts)
+    run(publish_reports, legacy, (out / "reports").path)
+
+    # Both counts are of written tables: the first before the load, the second after it.
     exported = finished.read(create_legacy_store.__name__)
     migrated = finished.read(migrate_model.__name__)
     return exported.join(migrated, "table_name").selectExpr(
