@@ -35,6 +35,11 @@ def partitions_for(spark: SparkSession, size: int, narrow: bool = False) -> int
     return max(min(wanted, _STREAMED_PARTITIONS), fewest)
 
 
+def sampled_share() -> float:
+    """The share of a large input that :func:`summarize_by` needs to find its frequent keys."""
+    return min(_SAMPLED_PER_TASK / (2 * _ROWS_PER_TASK), 1.0)
+
+
 def needs_shuffle(frame: DataFrame) -> bool:
     """Whether Spark plans to deal rows by a key in order to compute the frame."""
     return "Exchange hashpartitioning" in frame._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ and n-ary Inclusion Dependency Discovery in Relational Databases" (2009).
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import combinations, product
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.sql import all_set, labels_where, quote
 from shopwright.operators.overlaps import Pair, meet, overlaps
+from shopwright.operators.samples import SampledTables
 from shopwright.operators.skew import lookup
-from shopwright.operators.stacking import ColumnSet, Tables, session_of, stack
+from shopwright.operators.stacking import ColumnSet, Tables, session_of
 from shopwright.runtime import inline_table, materialize
 from shopwright.schema.spec import KeyReference, Model
 
@@ -57,6 +58,11 @@ class Reference:
         _, own, parent, referred = self.names
         return f"{own} -> {parent}({referred})"
 
+    @property
+    def parts(self) -> list[Reference]:
+        """The references of one column less."""
+        return [replace(self, links=part) for part in combinations(self.links, len(self.links) - 1)]
+
     @property
     def rule(self) -> KeyReference:
         """The reference as the child's table declares it."""
@@ -82,6 +88,11 @@ def declared_references(model: Model) -> list[Reference]:
     ]
 
 
+def with_sample(tables: Tables) -> SampledTables:
+    """The tables with one sample of their ids and texts, which all passes over them share."""
+    return SampledTables(tables, _KEY_TYPES)
+
+
 def find_inclusions(
     tables: Tables,
     parents: Collection[str],
@@ -110,8 +121,10 @@ def find_inclusions(
             if found.checked_rows and found.orphan_rows <= tolerated * found.checked_rows
         ]
         yield from holding
-        wider = list(_widened([found.reference for found in holding], singles, tables))
-        candidates = _not_refuted(tables, wider, tolerated)
+        sizes = {found.reference: found.checked_rows for found in holding}
+        wider = _widened(list(sizes), singles, tables)
+        most_rows = {wide: min(sizes[part] for part in wide.parts) for wide in wider}
+        candidates = _not_refuted(tables, most_rows, tolerated)
 
 
 def measure_references(tables: Tables, references: Collection[Reference]) -> Iterator[Inclusion]:
@@ -176,13 +189,14 @@ def orphan_rows(tables: Tables, reference: Reference) -> DataFrame:
 
 
 def _not_refuted(
-    tables: Tables, references: list[Reference], tolerated: Fraction
+    tables: Tables, most_rows: Mapping[Reference, int], tolerated: Fraction
 ) -> list[Reference]:
     """The references with no more orphans in a range of hashes than all their rows may have.
 
-    Equal values hash alike, so an orphan found there is real.
+    Equal values hash alike, so an orphan found there is real. ``most_rows`` bounds the rows of each
+    reference, which cannot have more than any of its parts.
     """
-    share = tolerated + _PROBE_MARGIN
+    references, share = list(most_rows), tolerated + _PROBE_MARGIN
     if not references or share >= Fraction(1, 2):
         return references
 
@@ -192,14 +206,12 @@ def _not_refuted(
         return replace(columns, where=within)
 
     children = list(dict.fromkeys(reference.sets[0] for reference in references))
-    sizes = dict(stack(tables, children).groupBy("set_id").count().collect())
-    allowed = {child: tolerated * sizes.get(set_id, 0) for set_id, child in enumerate(children)}
     pairs = [tuple(map(probed, reference.sets)) for reference in references]
     found = overlaps(tables, [*pairs, *((own, own) for own in map(probed, children))])
     return [
         reference
         for reference, (child, parent) in zip(references, pairs)
-        if found[child, child].rows - found[child, parent].rows <= allowed[reference.sets[0]]
+        if found[child, child].rows - found[child, parent].rows <= tolerated * most_rows[reference]
     ]
 
 
@@ -215,6 +227,5 @@ def _widened(
         for own, referred in links[narrow.child, narrow.parent]:
             if order.index(own) > order.index(child.columns[-1]) and referred not in parent.columns:
                 wide = replace(narrow, links=(*narrow.links, (own, referred)))
-                parts = combinations(wide.links, len(narrow.links))
-                if all(replace(wide, links=part) in known for part in parts):
+                if known.issuperset(wide.parts):
                     yield wide

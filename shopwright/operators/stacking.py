@@ -17,6 +17,7 @@ from shopwright.functions.sql import all_set, named, quote, unpivot
 from shopwright.operators.frames import count_rows, union_all
 from shopwright.operators.id_sets import bit_of, block_of
 from shopwright.operators.partitioning import summarize_by
+from shopwright.operators.samples import SampledTables
 from shopwright.runtime import inline_table
 
 Tables = Mapping[str, DataFrame]
@@ -98,6 +99,7 @@ def summarize_cells(
     """Summarize :func:`value_counts` by those columns that are keys, in tasks of bounded size.
 
     ``summarize`` gets counts and the names of the keys, and must treat each key on its own.
+    Tables are counted and sampled to plan the tasks, unless they bring their own sample.
     """
     cells, used = stack(tables, sets), {each.table: tables[each.table] for each in sets}
     keys = list(filter(is_key, cells.columns))
@@ -106,9 +108,14 @@ def summarize_cells(
         return summarize(some.groupBy(*cells.columns).agg(*named(rows="count(*)")), keys)
 
     def sample(fraction: float) -> DataFrame:
+        if isinstance(tables, SampledTables):
+            return stack({name: tables.sample(name, fraction) for name in used}, sets)
         return stack({name: rows.sample(fraction, seed=0) for name, rows in used.items()}, sets)
 
-    sizes = count_rows(used) if used else {}
+    if isinstance(tables, SampledTables):
+        sizes = tables.sizes
+    else:
+        sizes = count_rows(used) if used else {}
     return summarize_by(cells, keys, counted, sum(sizes[each.table] for each in sets), sample)
 
 

@@ -16,6 +16,7 @@ from shopwright.operators.references import (
     find_inclusions,
     orphan_rows,
     orphans,
+    with_sample,
 )
 from shopwright.plans.discovery.catalog import infer_model, with_references
 from shopwright.runtime import inline_table, materialize, run_each
@@ -61,9 +62,10 @@ def discover_inclusions(
         types = [dict(frames[child.table].dtypes)[column] for column in child.columns]
         return found.to_key and types != ["bigint"]
 
-    listed = list(filter(is_listed, find_inclusions(frames, parents, max_orphan_share)))
+    sampled = with_sample(frames)
+    listed = list(filter(is_listed, find_inclusions(sampled, parents, max_orphan_share)))
     out = output_folder(spark, target, "inclusions", source)
-    out.write("orphans", orphans(frames, [found.reference for found in listed]))
+    out.write("orphans", orphans(sampled, [each.reference for each in listed if each.orphan_rows]))
     rows = [(*found.reference.names, found.checked_rows, found.orphan_rows) for found in listed]
     return inline_table(spark, rows, f"{REFERENCE}, checked_rows bigint, orphan_rows bigint")
 
