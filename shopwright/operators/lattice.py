Share the scans of synthesize_third_normal_form's key search

Symptom: synthesize_third_normal_form read its tables about fourteen times over.
Evidence: At ten times sf0.1 it read 95.7 M rows of a 6.8 M row input. Counting sets that hardly repeat takes up to five scans, and ran up to three times per table: for the empty set and few-valued columns that the probe had missed, and again for every wider candidate.
Fix: Those counts now wait and share one pass. Probes also draw a few random rows, which refutes few-valued sets at once, and the rows that may repeat are kept to settle wider candidates without the table. Whatever is reported is still counted on all rows that can repeat.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3209 -> 2372 s, shuffle 6.26 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 14.84 -> 7.28 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 13530 -> 9662 s, shuffle 41.14 -> 27.14 GB, spill 0.00 -> 0.00 GB, read 96.25 -> 43.19 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 3002 -> 2092 s, shuffle 6.02 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 13.75 -> 6.47 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,9 +6,11 @@ the columns in which they agree is a key, or decides a column in which they diff
 of the lattice are skipped, as in Papenbrock and Naumann, "A Hybrid Approach to Functional
 Dependency Discovery" (2016).
 
-In a large table, a candidate is first tried on the groups in a narrow range of hashes. Only if it
-survives is it shuffled in full, and nothing is reported that has not been counted on all rows. Of a
-candidate that hardly repeats, only hashes are shuffled, and then the rows whose hash is shared.
+In a large table, a candidate is first tried on the groups in a narrow range of hashes, and on a few
+random rows in case it has too few values for that. Only if it survives is it shuffled in full, and
+nothing is reported that has not been counted on all rows. Of a candidate that hardly repeats, only
+hashes are shuffled, and then the rows whose hash is shared. No other row can repeat in a wider set,
+so those rows are kept to settle the wider candidates without the table.
 
 Column sets are bit masks here, with the table's first column as the lowest bit.
 """
@@ -26,6 +28,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from shopwright.functions.sql import all_set, named, quote
+from shopwright.operators.frames import union_all
 from shopwright.operators.partitioning import partitions_for
 from shopwright.operators.repeats import possible_repeats
 from shopwright.operators.stacking import Tables, session_of
@@ -38,7 +41,10 @@ MAX_COLUMNS = 63
 _KEYS = """table_name string, column_names string, width int, counted_rows bigint,
            primary_candidate boolean"""
 _PROBED_GROUPS = 10_000
+_GROUPS_PER_DRAWN_ROW = 4
 _TRIALS_PER_PASS = 256
+# The hashes of rare sets are nearly all groups of their own, so a task takes half as many.
+_HASH_WEIGHT = 2
 # How many different agree sets each candidate reports. Fewer would only mean more passes.
 _WITNESSES = 64
 
@@ -134,6 +140,7 @@ class _Search:
         self._probed: set[int] = set()
         self._rare: set[int] = set()
         self._seemingly_rare: set[int] = set()
+        self._suspects: list[tuple[list[int], DataFrame]] = []
         if skip_nulls:
             self._keys.refute(0)
         while trials := self._open_trials()[:_TRIALS_PER_PASS]:
@@ -156,18 +163,40 @@ class _Search:
         return tuple(name for place, name in enumerate(self._names) if columns >> place & 1)
 
     def _open_trials(self) -> list[_Trial]:
-        """Narrowest first. A set that seems to repeat rarely is counted to rule out wider ones."""
-        borders = self._determinants.items()
-        wanted = self._keys.sets.union(*(border.sets for _, border in borders))
-        wanted |= {found for found in self._seemingly_rare if not _holds_any(found, self._rare)}
+        """Narrowest first. A set that seems to repeat rarely is counted to rule out wider ones.
+
+        Such counts take several scans, so they wait to share them until nothing else is open.
+        """
+        borders, counted = self._determinants.items(), self._repeats.keys()
+        doubtful = sorted(self._seemingly_rare - counted, key=int.bit_count)
+        wanted = self._keys.sets | {
+            next((part for part in doubtful if not part & ~found), found)
+            for _, border in borders
+            for found in border.sets - counted
+        }
+        if wanted == {0} and not self._probed:
+            # The single columns are bound to follow the empty set.
+            wanted.update(_bits(self._all))
 
         def trial(columns: int) -> _Trial:
+            if self._kept_part(columns) is not None:
+                return _Trial(columns, self._all & ~columns, 1)
             if columns not in self._probed:
                 return _Trial(columns, self._all & ~columns, self._stride)
             undecided = sum(bit for bit, border in borders if _holds_any(columns, border.sets))
             return _Trial(columns, undecided & ~columns, 1)
 
-        return list(map(trial, sorted(wanted - self._repeats.keys(), key=int.bit_count)))
+        trials = list(map(trial, sorted(wanted - counted, key=int.bit_count)))
+        return [each for each in trials if not self._needs_suspects(each)] or trials
+
+    def _kept_part(self, columns: int) -> int | None:
+        """A part of the set whose repeating rows are kept, and are no more than a probe takes."""
+        parts = [part for parts, _ in self._suspects for part in parts if not part & ~columns]
+        few = [part for part in parts if 2 * self._repeats[part] <= _PROBED_GROUPS]
+        return min(few, key=self._repeats.get, default=None)
+
+    def _needs_suspects(self, trial: _Trial) -> bool:
+        return trial.columns in self._seemingly_rare and self._kept_part(trial.columns) is None
 
     def _learn(self, trials: list[_Trial], summaries: list[Row]) -> None:
         by_set, evidence = defaultdict(list), set()
@@ -204,7 +233,7 @@ class _Search:
             self._tried_rows(trials)
             .select("*", *named(**keys))
             .where("columns & skipped = 0")
-            .where(f"stride = 1 OR xxhash64({', '.join(keys)}) % stride = 0")
+            .where(f"stride = 1 OR drawn OR xxhash64({', '.join(keys)}) % stride = 0")
             .groupBy("columns", *keys)
             .agg(*named(rows="count(*)", agreed=agreed))
         )
@@ -218,11 +247,15 @@ class _Search:
         return groups.groupBy("columns", *lane).agg(*summary).collect()
 
     def _tried_rows(self, trials: list[_Trial]) -> DataFrame:
-        """The rows once per trial. One that is alone in its group proves nothing, and may lack."""
+        """The rows once per trial. One that is alone in its group proves nothing, and may lack.
+
+        Rare sets have a pass to themselves. In a large table it keeps their possible repeats.
+        """
         bits = list(_bits(self._all))
         nulls = " + ".join(f"IF(c{bit} IS NULL, {bit}L, 0L)" for bit in bits)
         hashes = {f"h{bit}": f"xxhash64(c{bit})" for bit in bits}
-        derived = named(**hashes, skipped=nulls if self._skip_nulls else "0L")
+        drawn = f"rand(0) * {_GROUPS_PER_DRAWN_ROW * self._stride} < 1"
+        derived = named(**hashes, skipped=nulls if self._skip_nulls else "0L", drawn=drawn)
 
         def listed(some: list[_Trial]) -> str:
             return f"array({', '.join('({}L, {}L, {}L)'.format(*trial) for trial in some)})"
@@ -231,14 +264,22 @@ class _Search:
             each = f"inline({array}) AS (columns, watched, stride)"
             return rows.select("*", *derived).selectExpr("*", each).drop("_set")
 
-        rare = [t for t in trials if t.stride == 1 and t.columns in self._seemingly_rare]
-        if not partitions_for(self._rows.sparkSession, self._size * len(rare), narrow=True):
-            return tried(self._rows, listed(trials))
-        sets = [[f"c{bit}" for bit in _bits(trial.columns)] for trial in rare]
-        suspects = possible_repeats(self._rows, sets, self._size)
-        found = tried(suspects, f"array({listed(rare)}[_set])")
-        others = [trial for trial in trials if trial not in rare]
-        return found.union(tried(self._rows, listed(others))) if others else found
+        by_part = defaultdict(list)
+        for trial in trials:
+            by_part[self._kept_part(trial.columns)].append(trial)
+        rare = [trial.columns for trial in trials if self._needs_suspects(trial)]
+        if partitions_for(self._rows.sparkSession, self._size * len(rare), narrow=True):
+            sets = [[f"c{bit}" for bit in _bits(columns)] for columns in rare]
+            suspects = possible_repeats(self._rows, sets, _HASH_WEIGHT * self._size)
+            self._suspects.append((rare, materialize(suspects, "suspects")))
+            by_part = {trial.columns: [trial] for trial in trials}
+
+        found = [tried(self._rows, listed(by_part[None]))] if None in by_part else []
+        for parts, suspects in self._suspects:
+            if places := [place for place, part in enumerate(parts) if part in by_part]:
+                cases = (f"WHEN {place} THEN {listed(by_part[parts[place]])}" for place in places)
+                found.append(tried(suspects, f"CASE _set {' '.join(cases)} END"))
+        return union_all(found)
 
 
 def _bits(columns: int) -> Iterator[int]:
